@@ -13,30 +13,33 @@ FALSE_WORDS = ("false", "0", "no", "n")
 
 _PLAIN_AMOUNT = r"^-?[0-9]++\.[0-9]++\z"
 _PARENTHESISED = r"(?sU)^\s*+\([\s$,]*+[+-]?+(.*)\)\s*+\z"
-_NUMBER = r"(?U)^\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+\z"
+_DIGITS = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+# Casting a decimal like 1e-999999999 would exhaust memory, so an exponent of over five digits never gets that far.
+_NUMBER = rf"(?U)^\s*+([+-]?{_DIGITS}(?:[eE][+-]?0*[0-9]{{1,5}})?)\s*+\z"
+_VANISHING = rf"(?U)^\s*+[+-]?(?:(?=[0.]++[eE]){_DIGITS}[eE][+-]?[0-9]++|{_DIGITS}[eE]-0*+[0-9]{{6,}})\s*+\z"
 _ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
+def _if_matching(text: ColumnOrName, regex: str) -> Column:
+    return F.when(F.rlike(text, F.lit(regex)), as_column(text))
+
+
 def parse_amount(text: ColumnOrName) -> Column:
     """Money from text such as ``-12.5``, ``$1,200``, ``1e3`` or ``(45.00)``, where parentheses mean an expense.
 
     Cents are rounded half away from zero. Plain numbers, the bulk of any ledger, skip the rewriting.
     """
-    text = as_column(text)
-    number = F.regexp_extract(F.translate(F.regexp_replace(text, _PARENTHESISED, "-$1"), "$,", ""), _NUMBER, 1)
-    # Rescaling a decimal like 1e-999999999 would take minutes, so whatever rounds to zero is caught as a double.
-    vanishes = F.abs(number.try_cast("double")) < 0.001
-    return F.when(F.rlike(text, F.lit(_PLAIN_AMOUNT)), text).when(vanishes, "0").otherwise(number).try_cast(MONEY)
+    bare = F.translate(F.regexp_replace(text, _PARENTHESISED, "-$1"), "$,", "")
+    number = F.regexp_extract(F.regexp_replace(bare, _VANISHING, "0"), _NUMBER, 1)
+    return F.coalesce(_if_matching(text, _PLAIN_AMOUNT), number).try_cast(MONEY)
 
 
 def parse_date(text: ColumnOrName) -> Column:
     """A real day written yyyy-M-d, M/d/yyyy or M/d/yy. Two-digit years run from 1969 to 2068."""
-    text = as_column(text)
     rewritten = F.regexp_replace(trimmed(text), r"/(69|[7-9][0-9])\z", "/19$1")
     rewritten = F.regexp_replace(rewritten, r"/([0-9]{2})\z", "/20$1")
     rewritten = F.regexp_replace(rewritten, r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z", "$3-$1-$2")
-    iso = F.coalesce(F.when(F.rlike(text, F.lit(_ISO_DATE)), text), F.regexp_extract(rewritten, _ISO_DATE, 0))
-    return iso.try_cast("date")
+    return F.coalesce(_if_matching(text, _ISO_DATE), F.regexp_extract(rewritten, _ISO_DATE, 0)).try_cast("date")
 
 
 def parse_flag(text: ColumnOrName) -> Column:

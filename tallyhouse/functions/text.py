@@ -17,7 +17,12 @@ WHITE_SPACE = (
 
 def trimmed(text: ColumnOrName) -> Column:
     """Text without leading and trailing Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    stripped = F.btrim(text, F.lit(WHITE_SPACE))
+    if not isinstance(text, str):
+        return stripped
+    # Trimming by a character list decodes the whole text. Most cells begin and end in visible ASCII and can skip it.
+    plain_ends = f"{text} >= '!' and {text} < '~' and substr(binary({text}), -1) > X'20' and substr(binary({text}), -1) < X'7F'"
+    return F.coalesce(F.expr(f"if({plain_ends}, {text}, null)"), stripped)
 
 
 def empty_as_null(text: ColumnOrName) -> Column:

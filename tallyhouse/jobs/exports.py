@@ -12,6 +12,7 @@ from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schema import CELLS, HOUSEHOLD
 from tallyhouse.sources import pages
 from tallyhouse.sources.books import ACCOUNT_TYPES, ACCOUNTS, CATEGORIES, LEDGER, PAGES, QUEUE, TAGS, Books
+from tallyhouse.sources.files import read_name_id_map
 from tallyhouse.sources.formats import ACCOUNT_HEADERS, CATEGORY_GROUP_HEADERS, with_headers
 
 PAGE_QUARANTINE = "quarantine/pages"
@@ -75,19 +76,26 @@ def refresh_unreviewed(books: Books) -> JobResult:
 
 
 def export_name_id_maps(books: Books) -> JobResult:
-    """Publish the maps from category and tag names to ids, each as one JSON object and as CSV sorted by name."""
-    maps = {kind: dimensions.name_id_map(books.read(table), kind) for kind, table in (("category", CATEGORIES), ("tag", TAGS))}
-    entries = materialize(maps["category"].union(maps["tag"]))
+    """Publish the maps from category and tag names to ids, each as one JSON object and as CSV sorted by name.
+
+    Besides each map's size, the job reports how many usable names it yields when it is loaded back.
+    """
+    names = {"category": "categories", "tag": "tags"}
+    categories = dimensions.name_id_map(books.read(CATEGORIES), "category")
+    entries = materialize(categories.union(dimensions.name_id_map(books.read(TAGS), "tag")))
     with Outputs(books) as out:
-        out.measure(entries, categories="count_if(kind = 'category')", tags="count_if(kind = 'tag')")
+        out.measure(entries, **{name: f"count_if(kind = '{kind}')" for kind, name in names.items()})
     if max(out.figures.values()) > MAX_MAP_ENTRIES:
         raise SetupError(f"a name map with more than {MAX_MAP_ENTRIES} entries cannot be one JSON object")
     as_object = F.expr("to_json(map_from_entries(sort_array(collect_list(struct(entry_name, entry_id)))))")
     with out:
-        for kind, name in (("category", "categories"), ("tag", "tags")):
-            own = entries.where(F.col("kind") == kind).orderBy("pos").select("entry_name", "entry_id")
+        for kind, name in names.items():
+            own = entries.where(F.col("kind") == kind).select("entry_name", "entry_id")
             out.write(f"{name}.json", own.agg(as_object), "text")
-            out.write(f"{name}.csv", own.toDF(f"{kind.title()} Name", f"{kind.title()} ID"), "csv")
+            out.write(f"{name}.csv", own.orderBy("entry_name").toDF(f"{kind.title()} Name", f"{kind.title()} ID"), "csv")
+    with out:
+        for name in names.values():
+            out.measure(read_name_id_map(books.spark, out.written[f"{name}.json"]), **{f"usable_{name}": "count(*)"})
     return out.result(entries)
 
 

@@ -29,14 +29,13 @@ def suggest_categories(books: Books, *, retrain: bool = True) -> JobResult:
     ledger, categories = books.ledger(["category", "needs_review"]), books.read(CATEGORIES)
     training = suggestions.training_rows(ledger, categories)
     stored = books.stored(CATEGORY_MODEL)
-    with Outputs(books) as out:
-        if retrain or not stored.current():
+    out = Outputs(books)
+    if retrain or not stored.current():
+        if training.isEmpty():
+            raise EmptySelectionError("no reviewed row has a known category to learn from")
+        with out:
             out.write(CATEGORY_MODEL, suggestions.train(training))
-    model = stored.read()
-    if model.isEmpty():
-        raise EmptySelectionError("no reviewed row has a known category to learn from")
-    awaiting = suggestions.with_usable_category(unreviewed(ledger), categories)
-    scored = suggestions.suggest(awaiting, model)
+    scored = suggestions.suggest(suggestions.with_usable_category(unreviewed(ledger), categories), stored.read())
     scored = materialize(scored.select("row_no", HOUSEHOLD, "txn_id", "merchant", "filed_as", "suggested_category", "score"))
     with out:
         edit_file = identified(scored).orderBy(HOUSEHOLD, "row_no").select(HOUSEHOLD, TXN_KEY, "suggested_category", "score")

@@ -81,7 +81,8 @@ def business_report(
     exclude_groups: leave out groups that contain one of these terms
     """
     ledger, categories = books.ledger(_REPORTED_CELLS), books.read(CATEGORIES)
-    groups = select_groups(categories, include_groups, exclude_groups)
+    if not (groups := select_groups(categories, include_groups, exclude_groups)):
+        raise EmptySelectionError(f"no category group is selected by {list(include_groups)}")
     rows = materialize(business.business_rows(ledger, categories, groups, fiscal_year))
     folder = f"business_{fiscal_year}"
     with Outputs(books) as out:

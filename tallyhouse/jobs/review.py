@@ -12,6 +12,7 @@ from tallyhouse.operators import review
 from tallyhouse.operators.cleaning import conform
 from tallyhouse.operators.keyed import look_up
 from tallyhouse.operators.merchants.term_cover import term_cover
+from tallyhouse.operators.ordered import highest
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schema import CELLS, HOUSEHOLD
 from tallyhouse.sources.books import CATEGORIES, ID_REQUESTS, Books
@@ -41,7 +42,7 @@ def _continuing(batch: DataFrame, staged: DataFrame | None) -> DataFrame:
     if staged is None:
         return batch.withColumn("run_no", F.lit(1))
     ends = staged.groupBy(HOUSEHOLD).agg(F.max("pos").alias("_end"))
-    run_no = staged.agg(F.expr("coalesce(max(run_no), 0) + 1")).scalar()
+    run_no = highest(staged, "run_no") + 1
     return look_up(batch, ends, [HOUSEHOLD]).withColumns({"pos": F.expr("pos + coalesce(_end, 0)"), "run_no": run_no}).drop("_end")
 
 
@@ -54,11 +55,11 @@ def review_filter(
     return review.ReviewFilter({name: books.terms(name) for name in lists}, exact, case_sensitive)
 
 
-def _searched_table(books: Books, source: str, wanted: review.ReviewFilter) -> tuple[DataFrame, str]:
+def _searched_table(books: Books, scan: str, wanted: review.ReviewFilter) -> tuple[DataFrame, str]:
     """The table to pick from, checked for the columns that the filter needs, and its order column."""
-    if source not in ("queue", "ledger"):
-        raise SetupError(f"source must be 'queue' or 'ledger', not {source!r}")
-    read, order = (books.queue, "queue_no") if source == "queue" else (books.ledger, "row_no")
+    if scan not in ("queue", "ledger"):
+        raise SetupError(f"scan must be 'queue' or 'ledger', not {scan!r}")
+    read, order = (books.queue, "queue_no") if scan == "queue" else (books.ledger, "row_no")
     required = ["txn_id", *(dimension for dimension in wanted.dimensions if dimension != "group")]
     if "group" in wanted.dimensions and "category" not in required and "group_name" not in read().columns:
         required.append("category")
@@ -68,7 +69,7 @@ def _searched_table(books: Books, source: str, wanted: review.ReviewFilter) -> t
 def build_review_batch(
     books: Books,
     *,
-    source: Literal["queue", "ledger"] = "queue",
+    scan: Literal["queue", "ledger"] = "queue",
     filter_type: Sequence[str] = ("all",),
     exact: bool = False,
     case_sensitive: bool = False,
@@ -77,7 +78,7 @@ def build_review_batch(
 ) -> JobResult:
     """Stage the transactions that match any term for editing, as CSV in the order to work through them.
 
-    source: pick from the review queue, or from the whole ledger
+    scan: pick from the review queue, or from the whole ledger
     filter_type: the term lists to use: merchants, accounts, categories, groups, or all
     exact: a value must equal a term instead of containing it
     case_sensitive: case matters when matching and sorting
@@ -87,7 +88,9 @@ def build_review_batch(
     if write_mode not in ("overwrite", "append"):
         raise SetupError(f"write_mode must be 'overwrite' or 'append', not {write_mode!r}")
     wanted = review_filter(books, filter_type, exact=exact, case_sensitive=case_sensitive)
-    rows, order = _searched_table(books, source, wanted)
+    if not wanted.dimensions:
+        raise EmptySelectionError(f"no term is given for {', '.join(wanted.terms)}")
+    rows, order = _searched_table(books, scan, wanted)
     staged = read_batch(books) if write_mode == "append" else None
     matches = review.review_batch(rows, order, wanted, books.read(CATEGORIES, optional=True), staged)
     marked = materialize(_continuing(matches, staged))
@@ -100,10 +103,23 @@ def build_review_batch(
     return out.result(batch, rows_written=0 if dry_run else out.figures["rows_selected"])
 
 
-def copy_requested_rows(books: Books) -> JobResult:
-    """Stage the transactions that were requested by id, in request order, and list the ids that were not found."""
+def _requests(books: Books, ids: Sequence[str], household_id: int | None) -> DataFrame:
+    if not ids:
+        return books.read(ID_REQUESTS, optional=True)
+    if household_id is None:
+        raise SetupError("an id means something only within a household: name one")
+    request = {"request_no": F.lit(1), HOUSEHOLD: F.lit(household_id).cast("bigint"), "id_list": F.lit(" ".join(ids))}
+    return books.spark.range(0, 1, 1, 1).withColumns(request)
+
+
+def copy_requested_rows(books: Books, *, ids: Sequence[str] = (), household_id: int | None = None) -> JobResult:
+    """Stage the transactions that were requested by id, in request order, and list the ids that were not found.
+
+    ids: the transaction ids; by default those in the table id_requests
+    household_id: whose transactions the given ids are
+    """
     ledger = books.ledger(["txn_id"])
-    requested = materialize(review.requested_ids(books.read(ID_REQUESTS)))
+    requested = materialize(review.requested_ids(_requests(books, ids, household_id)))
     if requested.isEmpty():
         raise EmptySelectionError("no transaction id is requested")
     answers = materialize(review.rows_for_ids(ledger, requested))

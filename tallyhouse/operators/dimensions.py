@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import EmptySelectionError, SetupError
+from tallyhouse.errors import SetupError
 from tallyhouse.functions.matching import matches_any
 from tallyhouse.functions.text import cleaned, empty_as_null, label, null_as_empty, title_case, trimmed
 from tallyhouse.operators.keyed import first_per_key, last_per_key, look_up
@@ -78,7 +78,7 @@ def only_grouped(rows: DataFrame, categories: DataFrame) -> DataFrame:
 
 def in_groups(rows: DataFrame, categories: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Repeat each row for every one of ``groups`` that lists its category, not only the last."""
-    listings = group_listings(categories).where(F.col("group_name").isin(*groups)).drop("category_no").distinct()
+    listings = group_listings(categories).where(F.col("group_name").isin(list(groups))).drop("category_no").distinct()
     return _join_on_category(rows, listings, "inner")
 
 
@@ -99,10 +99,7 @@ def select_groups(categories: DataFrame, include: Sequence[str], exclude: Sequen
     wanted = [term for term in include if term.strip() not in marked]
     unwanted = [term for term in exclude if term.strip() not in marked] + [term[1:] for term in marked]
     names = categories.select(cleaned("category_group.name").alias("group_name"))
-    groups = group_names(names.where(matches_any("group_name", wanted) & ~matches_any("group_name", unwanted)))
-    if not groups:
-        raise EmptySelectionError(f"no category group contains one of {wanted} and none of {unwanted}")
-    return groups
+    return group_names(names.where(matches_any("group_name", wanted) & ~matches_any("group_name", unwanted)))
 
 
 def flatten_accounts(accounts: DataFrame, type_options: DataFrame) -> DataFrame:

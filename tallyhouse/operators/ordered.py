@@ -161,7 +161,16 @@ def aggregate_with_median(
     return _route(rows, by, ordinary, crowded)
 
 
+def highest(rows: DataFrame, column: str) -> Column:
+    """The greatest value of a column, or 0 if there is none, for use in expressions on other tables."""
+    return rows.agg(F.coalesce(F.max(column), F.lit(0))).scalar()
+
+
 def append_numbered(existing: DataFrame, fresh: DataFrame, column: str, order: Order) -> DataFrame:
-    """Number ``fresh`` rows in ``column`` so that they follow all ``existing`` rows."""
-    highest = existing.agg(F.max(column)).first()[0] or 0
-    return with_position(fresh, [], order, "_number").withColumn(column, F.col("_number") + highest).drop("_number")
+    """Give ``fresh`` rows numbers in ``column`` that follow all ``existing`` ones and grow in ``order``.
+
+    The numbers leave gaps between sorted ranges, so no task waits for a count of the others. They are fixed by
+    writing the result: use the written table from then on.
+    """
+    number = highest(existing, column) + F.expr("monotonically_increasing_id() + 1")
+    return fresh.orderBy(*order).withColumn(column, number)

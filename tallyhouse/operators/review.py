@@ -42,8 +42,6 @@ class ReviewFilter:
     def __post_init__(self) -> None:
         if unknown := sorted(set(self.terms) - set(DIMENSIONS)):
             raise SetupError(f"unknown filter types {unknown}; choose from {list(DIMENSIONS)}")
-        if not self.dimensions:
-            raise EmptySelectionError(f"no term is given for {', '.join(self.terms) or 'any list'}")
 
     @property
     def dimensions(self) -> dict[str, Sequence[str]]:

@@ -8,73 +8,73 @@ from tallyhouse.jobs.cycle import run_review_cycle
 from tallyhouse.operators import edit_audits
 from tallyhouse.operators.edits import raw_id_plan, valid_edits, winning_edits
 from tallyhouse.schema import CELLS, HOUSEHOLD
-from tallyhouse.sources.books import ACKS, CATEGORIES, Books
+from tallyhouse.sources.books import ACKS, CATEGORIES, Books, Source
 
 
-def edit_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def edit_dry_run(spark: SparkSession, source: Source) -> DataFrame:
     """Every edit as a typed change, or with the field for which it is rejected."""
-    return edits.apply_edits(Books(spark, data_dir)).rows.withColumn("tag_ids", F.array_join("tag_ids", ","))
+    return edits.apply_edits(Books(spark, source)).rows.withColumn("tag_ids", F.array_join("tag_ids", ","))
 
 
-def edit_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+def edit_outbox(spark: SparkSession, source: Source) -> DataFrame:
     """The service calls that valid, undelivered edits still need."""
-    calls = edits.build_outbox(Books(spark, data_dir)).rows
+    calls = edits.build_outbox(Books(spark, source)).rows
     return calls.withColumn("tag_ids", F.array_join("tag_ids", ",")).drop("payload")
 
 
-def apply_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_edits(spark: SparkSession, source: Source) -> DataFrame:
     """The ledger after the valid, delivered edits, with the edit applied to each row."""
-    result = edits.apply_edits(Books(spark, data_dir), dry_run=False, update_local=True)
+    result = edits.apply_edits(Books(spark, source), dry_run=False, update_local=True)
     return result.rows.select("row_no", HOUSEHOLD, "edit_no", *CELLS)
 
 
-def reconcile_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_review_queue(spark: SparkSession, source: Source) -> DataFrame:
     """The review queue after the valid, delivered edits."""
-    return edits.reconcile_queue(Books(spark, data_dir)).rows.select("origin", "source_no", HOUSEHOLD, *CELLS)
+    return edits.reconcile_queue(Books(spark, source)).rows.select("origin", "source_no", HOUSEHOLD, *CELLS)
 
 
-def recover_local_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+def recover_local_edits(spark: SparkSession, source: Source) -> DataFrame:
     """Ledger and queue after a local update that stopped between the two and was run again."""
-    books = Books(spark, data_dir)
+    books = Books(spark, source)
     edits.replay_edits(books, update_id="recovery", ledger_only=True)
     return edits.replay_edits(books, update_id="recovery").rows.select("target", "source_no", HOUSEHOLD, *CELLS)
 
 
-def apply_raw_id_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_raw_id_edits(spark: SparkSession, source: Source) -> DataFrame:
     """The ledger after the delivered older-style edits, with how many matched each row."""
-    result = edits.apply_raw_id_edits(Books(spark, data_dir), dry_run=False, update_local=True)
+    result = edits.apply_raw_id_edits(Books(spark, source), dry_run=False, update_local=True)
     return result.rows.select("row_no", HOUSEHOLD, "edit_count", *CELLS)
 
 
-def raw_id_edit_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_id_edit_plan(spark: SparkSession, source: Source) -> DataFrame:
     """The service updates that older-style edits ask for."""
-    return raw_id_plan(Books(spark, data_dir).edits())
+    return raw_id_plan(Books(spark, source).edits())
 
 
-def edit_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def edit_outcome_counts(spark: SparkSession, source: Source) -> DataFrame:
     """How the edits of each batch ended."""
-    books = Books(spark, data_dir)
+    books = Books(spark, source)
     return edit_audits.outcome_counts(edits.validated_edits(books), books.read(ACKS), books.ledger())
 
 
-def edit_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def edit_change_log(spark: SparkSession, source: Source) -> DataFrame:
     """The ledger cells whose meaning the delivered edits change."""
-    books = Books(spark, data_dir)
+    books = Books(spark, source)
     return edit_audits.change_log(books.ledger(), edits.accepted_edits(books, edits.validated_edits(books)))
 
 
-def edit_impact_on_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def edit_impact_on_totals(spark: SparkSession, source: Source) -> DataFrame:
     """How the valid edits would move the yearly group totals."""
-    books = Books(spark, data_dir)
+    books = Books(spark, source)
     winners = winning_edits(valid_edits(edits.validated_edits(books)))
     return edit_audits.impact_on_totals(books.ledger(), winners, books.read(CATEGORIES))
 
 
-def edit_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def edit_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """The cells on which valid edits disagree, or whose edit would be discarded."""
-    return edit_audits.conflicts(edits.validated_edits(Books(spark, data_dir)))
+    return edit_audits.conflicts(edits.validated_edits(Books(spark, source)))
 
 
-def review_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_cycle(spark: SparkSession, source: Source) -> DataFrame:
     """Yearly group totals and open reviews after a refresh and the delivered edits."""
-    return run_review_cycle(Books(spark, data_dir)).rows
+    return run_review_cycle(Books(spark, source)).rows

@@ -7,61 +7,61 @@ from tallyhouse.jobs import exports, upkeep
 from tallyhouse.operators.cleaning import with_types
 from tallyhouse.schema import CELLS, EDITABLE_CELLS, HOUSEHOLD
 from tallyhouse.sources import uploads
-from tallyhouse.sources.books import UPLOADS, Books
+from tallyhouse.sources.books import UPLOADS, Books, Source
 
 
-def export_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_transactions(spark: SparkSession, source: Source) -> DataFrame:
     """Every result of the full pulls as a typed, flat row."""
-    return exports.export_transactions(Books(spark, data_dir)).rows
+    return exports.export_transactions(Books(spark, source)).rows
 
 
-def refresh_unreviewed(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_unreviewed(spark: SparkSession, source: Source) -> DataFrame:
     """The ledger after upserting the unreviewed pulls, each row marked kept, updated or appended."""
-    return exports.refresh_unreviewed(Books(spark, data_dir)).rows
+    return exports.refresh_unreviewed(Books(spark, source)).rows
 
 
-def export_name_id_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_name_id_maps(spark: SparkSession, source: Source) -> DataFrame:
     """The id of every category and tag name."""
-    return exports.export_name_id_maps(Books(spark, data_dir)).rows
+    return exports.export_name_id_maps(Books(spark, source)).rows
 
 
-def export_category_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_category_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Every category record with its group."""
-    return exports.export_category_groups(Books(spark, data_dir)).rows
+    return exports.export_category_groups(Books(spark, source)).rows
 
 
-def export_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_account_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Every account record, flat and with missing type details filled in."""
-    return exports.export_account_groups(Books(spark, data_dir)).rows
+    return exports.export_account_groups(Books(spark, source)).rows
 
 
-def import_ledger_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_ledger_files(spark: SparkSession, source: Source) -> DataFrame:
     """The records of all usable uploaded ledger files, as text cells."""
-    return upkeep.import_ledger_files(Books(spark, data_dir)).rows.drop("extras")
+    return upkeep.import_ledger_files(Books(spark, source)).rows.drop("extras")
 
 
-def upload_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def upload_file_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Each uploaded ledger file's encoding, size and header problems."""
-    return uploads.audit_ledger_files(uploads.open_ledger_files(Books(spark, data_dir).read(UPLOADS)))
+    return uploads.audit_ledger_files(uploads.open_ledger_files(Books(spark, source).read(UPLOADS)))
 
 
-def import_edit_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_edit_files(spark: SparkSession, source: Source) -> DataFrame:
     """The edits in all usable uploaded edit files, typed, with the cells that each carries."""
-    edits = upkeep.import_edit_files(Books(spark, data_dir)).rows
+    edits = upkeep.import_edit_files(Books(spark, source)).rows
     return with_types(edits, ("txn_id", *EDITABLE_CELLS)).withColumn("present", F.array_join("present", ","))
 
 
-def typed_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """Every ledger row typed and tidied, with its group and the names of its invalid cells."""
-    rows = upkeep.clean_ledger(Books(spark, data_dir)).rows
+    rows = upkeep.clean_ledger(Books(spark, source)).rows
     return rows.select("row_no", HOUSEHOLD, *CELLS, "group_name", "txn_year", "invalid_fields")
 
 
-def ledger_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_csv_round_trip(spark: SparkSession, source: Source) -> DataFrame:
     """The ledger as it reads back from its CSV export."""
-    return upkeep.export_ledger_csv(Books(spark, data_dir)).rows
+    return upkeep.export_ledger_csv(Books(spark, source)).rows
 
 
-def compact_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """The last row of each transaction, with how many copies it had and whether they disagreed."""
-    return upkeep.compact_ledger(Books(spark, data_dir)).rows.select("row_no", HOUSEHOLD, "copies", "conflicting", *CELLS)
+    return upkeep.compact_ledger(Books(spark, source)).rows.select("row_no", HOUSEHOLD, "copies", "conflicting", *CELLS)

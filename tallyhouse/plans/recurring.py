@@ -9,7 +9,7 @@ from tallyhouse.operators.recurring.analysis import RecurringSpend
 from tallyhouse.operators.recurring.options import RecurringOptions
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schema import HOUSEHOLD
-from tallyhouse.sources.books import CATEGORIES, Books
+from tallyhouse.sources.books import CATEGORIES, Books, Source
 
 BY_GROUP = RecurringOptions()
 BY_CATEGORY = RecurringOptions(selection="categories")
@@ -21,118 +21,118 @@ _RANKING = (
 )
 
 
-def _analysis(spark: SparkSession, data_dir: str) -> RecurringSpend:
-    return reports.recurring_analysis(Books(spark, data_dir), BY_GROUP)
+def _analysis(spark: SparkSession, source: Source) -> RecurringSpend:
+    return reports.recurring_analysis(Books(spark, source), BY_GROUP)
 
 
-def recurring_expense_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def recurring_expense_rows(spark: SparkSession, source: Source) -> DataFrame:
     """The visible expenses of the last 36 months in the chosen groups."""
-    return _analysis(spark, data_dir).selected.select(*selection.EXPENSE_COLUMNS)
+    return _analysis(spark, source).selected.select(*selection.EXPENSE_COLUMNS)
 
 
-def payment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Each payment's distance in days and amount from the one before it."""
-    return series.payment_gaps(_analysis(spark, data_dir).selected, BY_GROUP)
+    return series.payment_gaps(_analysis(spark, source).selected, BY_GROUP)
 
 
-def recurring_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def recurring_series(spark: SparkSession, source: Source) -> DataFrame:
     """The merchants that a household pays repeatedly, with the spacing of the payments."""
-    return series.series_timing(_analysis(spark, data_dir).selected, BY_GROUP).select(
+    return series.series_timing(_analysis(spark, source).selected, BY_GROUP).select(
         *_SERIES, "txn_count", "months_seen", "first_date", "last_date", "idle_days", "coverage", "median_gap", "gap_cv"
     )
 
 
-def recurring_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+def recurring_cadence(spark: SparkSession, source: Source) -> DataFrame:
     """How often each recurring charge comes, and how well it keeps that rhythm."""
-    cadences = scoring.with_cadence(recurring_series(spark, data_dir))
+    cadences = scoring.with_cadence(recurring_series(spark, source))
     return cadences.select(*_SERIES, "cadence", "payments_per_year", "cadence_score")
 
 
-def recurring_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def recurring_amounts(spark: SparkSession, source: Source) -> DataFrame:
     """Each recurring charge's typical amount, stability, price change and recent spend."""
-    return series.series_measures(recurring_expense_rows(spark, data_dir), BY_GROUP).select(
+    return series.series_measures(recurring_expense_rows(spark, source), BY_GROUP).select(
         *(*_SERIES, "typical_amount", "mean_amount", "amount_cv", "stability", "first_amount", "last_amount"),
         *("price_change", "lookback_spend", "trailing_12", "recent_average"),
     )
 
 
-def recurring_annual_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def recurring_annual_spend(spark: SparkSession, source: Source) -> DataFrame:
     """Each recurring charge's projected yearly cost, and what cutting it would save."""
-    measured = series.series_measures(recurring_expense_rows(spark, data_dir), BY_GROUP)
+    measured = series.series_measures(recurring_expense_rows(spark, source), BY_GROUP)
     return scoring.with_annual_spend(scoring.with_cadence(measured)).select(*_SERIES, "annual_spend", *scoring.SAVINGS)
 
 
-def recurring_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def recurring_confidence(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each recurring charge is still active, and how surely it recurs."""
-    measured = series.series_measures(recurring_expense_rows(spark, data_dir), BY_GROUP)
+    measured = series.series_measures(recurring_expense_rows(spark, source), BY_GROUP)
     rated = scoring.with_confidence(scoring.with_cadence(measured), BY_GROUP)
     return rated.select(*_SERIES, "status", "recency", "amount_signal", "confidence")
 
 
-def recurring_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def recurring_top_values(spark: SparkSession, source: Source) -> DataFrame:
     """The categories and accounts that each recurring charge mostly uses."""
-    expenses = _analysis(spark, data_dir).expenses
+    expenses = _analysis(spark, source).expenses
     described = series.with_top_values(series.series_timing(expenses, BY_GROUP), expenses, BY_GROUP)
     return described.select(*_SERIES, "top_categories", "top_accounts", "main_category", "category_focus")
 
 
-def recurring_controllability(spark: SparkSession, data_dir: str) -> DataFrame:
+def recurring_controllability(spark: SparkSession, source: Source) -> DataFrame:
     """How much control a household has over each recurring charge, going by keywords."""
-    rated = scoring.with_controllability(recurring_top_values(spark, data_dir))
+    rated = scoring.with_controllability(recurring_top_values(spark, source))
     return rated.select(*_SERIES, *scoring.KEYWORDS, "category_score")
 
 
-def recurring_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
+def recurring_opportunity(spark: SparkSession, source: Source) -> DataFrame:
     """Every recurring charge's opportunity score and priority."""
-    scored = _analysis(spark, data_dir).scored
+    scored = _analysis(spark, source).scored
     return scored.select(*_SERIES, "confidence", "estimated_annual", "opportunity_score", "priority")
 
 
-def recurring_spend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def recurring_spend_report(spark: SparkSession, source: Source) -> DataFrame:
     """Each household's recurring expenses in the chosen groups, ranked by savings opportunity."""
-    return reports.recurring_spend_report(Books(spark, data_dir), options=BY_GROUP).rows.select(*_SERIES, *_RANKING)
+    return reports.recurring_spend_report(Books(spark, source), options=BY_GROUP).rows.select(*_SERIES, *_RANKING)
 
 
-def recurring_spend_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def recurring_spend_by_category(spark: SparkSession, source: Source) -> DataFrame:
     """The same ranking for the categories chosen by substring and wildcard terms."""
-    candidates = reports.recurring_spend_report(Books(spark, data_dir), options=BY_CATEGORY).rows
+    candidates = reports.recurring_spend_report(Books(spark, source), options=BY_CATEGORY).rows
     return candidates.select(*BY_CATEGORY.series_key, "group_name", *_RANKING)
 
 
-def recurring_action_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def recurring_action_plan(spark: SparkSession, source: Source) -> DataFrame:
     """What kind of opportunity each ranked charge is, and what to do about it."""
-    plan = views.action_plan(_analysis(spark, data_dir).candidates)
+    plan = views.action_plan(_analysis(spark, source).candidates)
     return plan.select(*_SERIES, "pos", "priority", "estimated_annual", "optimization_type", "action_code", "advice")
 
 
-def recurring_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def recurring_group_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The ranked charges totalled by group, with each group's top merchants."""
-    return views.group_summary(_analysis(spark, data_dir).candidates)
+    return views.group_summary(_analysis(spark, source).candidates)
 
 
-def recurring_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def recurring_category_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The spend behind the ranked charges, by category."""
-    return views.category_summary(_analysis(spark, data_dir).candidate_rows, BY_GROUP)
+    return views.category_summary(_analysis(spark, source).candidate_rows, BY_GROUP)
 
 
-def recurring_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def recurring_monthly_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Each ranked charge's spend month by month."""
-    return views.monthly_trend(_analysis(spark, data_dir).candidate_rows, BY_GROUP).drop("candidate_id")
+    return views.monthly_trend(_analysis(spark, source).candidate_rows, BY_GROUP).drop("candidate_id")
 
 
-def recurring_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def recurring_transactions(spark: SparkSession, source: Source) -> DataFrame:
     """The transactions behind the ranked charges."""
-    return views.transactions(_analysis(spark, data_dir).candidate_rows, BY_GROUP)
+    return views.transactions(_analysis(spark, source).candidate_rows, BY_GROUP)
 
 
-def recurring_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def recurring_run_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Per household, the rows read and analysed, the period, the matched groups and the candidates."""
-    return reports.recurring_run_summary(Books(spark, data_dir), options=BY_GROUP).rows.drop("unmatched_terms")
+    return reports.recurring_run_summary(Books(spark, source), options=BY_GROUP).rows.drop("unmatched_terms")
 
 
-def selection_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def selection_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Which groups and categories each recurring-spend term matches in a household, and which match nothing."""
-    books = Books(spark, data_dir)
+    books = Books(spark, source)
     ledger = books.ledger()
     expenses = selection.recent_expenses(ledger, books.read(CATEGORIES), selection.household_anchors(ledger), BY_GROUP)
     counts = materialize(expenses.groupBy(HOUSEHOLD, "group_name", "category").agg(F.count("*").alias("txn_count")))

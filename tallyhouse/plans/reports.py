@@ -7,31 +7,31 @@ from tallyhouse.operators.dimensions import select_groups
 from tallyhouse.operators.reports import backlog, business, tags, totals
 from tallyhouse.plans.period import AS_OF
 from tallyhouse.schema import CELLS, HOUSEHOLD
-from tallyhouse.sources.books import ACCOUNTS, CATEGORIES, Books
+from tallyhouse.sources.books import ACCOUNTS, CATEGORIES, Books, Source
 
 BUSINESS_GROUP_TERMS = ("business", "travel", "-personal")
 
 
-def group_net_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_net_by_year(spark: SparkSession, source: Source) -> DataFrame:
     """Net income or expense per category group and year."""
-    return reports.group_net_report(Books(spark, data_dir), as_of_year=AS_OF.year).rows
+    return reports.group_net_report(Books(spark, source), as_of_year=AS_OF.year).rows
 
 
-def yearly_pivot_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_pivot_report(spark: SparkSession, source: Source) -> DataFrame:
     """The last three years' amounts on eleven sheets, without transfers and internal adjustments."""
     years = [AS_OF.year - back for back in range(3)]
-    books = Books(spark, data_dir)
+    books = Books(spark, source)
     return reports.yearly_pivot_report(books, years=years, exclude_groups=["transfers"], exclude_categories=["internal"]).rows
 
 
-def business_year_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_year_report(spark: SparkSession, source: Source) -> DataFrame:
     """This year's counts and totals of the business and travel groups on eleven sheets."""
-    return reports.business_report(Books(spark, data_dir), fiscal_year=AS_OF.year, include_groups=BUSINESS_GROUP_TERMS).rows
+    return reports.business_report(Books(spark, source), fiscal_year=AS_OF.year, include_groups=BUSINESS_GROUP_TERMS).rows
 
 
-def business_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_detail(spark: SparkSession, source: Source) -> DataFrame:
     """The transactions behind the business report."""
-    books = Books(spark, data_dir)
+    books = Books(spark, source)
     categories = books.read(CATEGORIES)
     rows = business.business_rows(books.ledger(), categories, select_groups(categories, BUSINESS_GROUP_TERMS), AS_OF.year)
     return business.business_detail(rows).select(
@@ -40,64 +40,64 @@ def business_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tag_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_activity_report(spark: SparkSession, source: Source) -> DataFrame:
     """Counts and totals per tag over each household's last three calendar years."""
-    return reports.tag_activity_report(Books(spark, data_dir)).rows
+    return reports.tag_activity_report(Books(spark, source)).rows
 
 
-def _tagged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    ledger = Books(spark, data_dir).ledger()
+def _tagged_rows(spark: SparkSession, source: Source) -> DataFrame:
+    ledger = Books(spark, source).ledger()
     return tags.tagged_rows(ledger, tags.date_windows(ledger))
 
 
-def tag_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_year_pivot(spark: SparkSession, source: Source) -> DataFrame:
     """Net amount per tag in each of the last three calendar years."""
-    return tags.tag_year_pivot(_tagged_rows(spark, data_dir))
+    return tags.tag_year_pivot(_tagged_rows(spark, source))
 
 
-def tag_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_breakdowns(spark: SparkSession, source: Source) -> DataFrame:
     """Each tag's counts and totals by year, merchant and category."""
-    return tags.tag_breakdowns(_tagged_rows(spark, data_dir)).withColumnRenamed("key1", "tag")
+    return tags.tag_breakdowns(_tagged_rows(spark, source)).withColumnRenamed("key1", "tag")
 
 
-def tag_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_detail(spark: SparkSession, source: Source) -> DataFrame:
     """Each tag's transactions, numbered by amount, by merchant and by date."""
-    return tags.tag_detail(_tagged_rows(spark, data_dir))
+    return tags.tag_detail(_tagged_rows(spark, source))
 
 
-def backlog_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def backlog_report(spark: SparkSession, source: Source) -> DataFrame:
     """Counts and totals of the review queue on seven sheets."""
-    return reports.backlog_report(Books(spark, data_dir)).rows
+    return reports.backlog_report(Books(spark, source)).rows
 
 
-def backlog_count_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def backlog_count_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """Two-way counts of the review queue with their margins."""
-    return backlog.count_matrices(Books(spark, data_dir).queue())
+    return backlog.count_matrices(Books(spark, source).queue())
 
 
-def backlog_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def backlog_detail(spark: SparkSession, source: Source) -> DataFrame:
     """The queued transactions in working order, with their account subtype."""
-    books = Books(spark, data_dir)
+    books = Books(spark, source)
     detail = backlog.backlog_detail(backlog.backlog_rows(books.queue(), books.read(ACCOUNTS)))
     return detail.select(HOUSEHOLD, "queue_no", "pos", "account_subtype", *CELLS)
 
 
-def backlog_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+def backlog_aging(spark: SparkSession, source: Source) -> DataFrame:
     """How long each account's unreviewed transactions have been waiting."""
-    return backlog.backlog_aging(Books(spark, data_dir).queue(), AS_OF)
+    return backlog.backlog_aging(Books(spark, source).queue(), AS_OF)
 
 
-def wide_pivot_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def wide_pivot_export(spark: SparkSession, source: Source) -> DataFrame:
     """The backlog count matrices and the recurring monthly trend as zero-filled grids."""
-    return reports.export_wide_pivots(Books(spark, data_dir)).rows
+    return reports.export_wide_pivots(Books(spark, source)).rows
 
 
-def monthly_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_cash_flow(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly income, spending and running net per household."""
-    books = Books(spark, data_dir)
+    books = Books(spark, source)
     return totals.monthly_cash_flow(books.ledger(), books.read(CATEGORIES))
 
 
-def net_worth_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_worth_by_type(spark: SparkSession, source: Source) -> DataFrame:
     """Assets, debts and net worth per household and account type."""
-    return totals.net_worth_by_type(Books(spark, data_dir).read(ACCOUNTS))
+    return totals.net_worth_by_type(Books(spark, source).read(ACCOUNTS))

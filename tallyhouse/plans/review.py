@@ -5,45 +5,45 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.jobs import review
 from tallyhouse.operators.review import filter_hit_counts
 from tallyhouse.schema import CELLS, HOUSEHOLD
-from tallyhouse.sources.books import CATEGORIES, Books
+from tallyhouse.sources.books import CATEGORIES, Books, Source
 
 
-def review_batch_from_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_batch_from_queue(spark: SparkSession, source: Source) -> DataFrame:
     """The queued transactions that contain any merchant, account, category or group term."""
-    return review.build_review_batch(Books(spark, data_dir)).rows.select(HOUSEHOLD, "queue_no", "pos", *CELLS)
+    return review.build_review_batch(Books(spark, source)).rows.select(HOUSEHOLD, "queue_no", "pos", *CELLS)
 
 
-def review_batch_from_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_batch_from_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """The ledger's transactions whose category equals a category term."""
-    result = review.build_review_batch(Books(spark, data_dir), source="ledger", filter_type=["categories"], exact=True)
+    result = review.build_review_batch(Books(spark, source), scan="ledger", filter_type=["categories"], exact=True)
     return result.rows.select(HOUSEHOLD, "row_no", "pos", *CELLS)
 
 
-def review_batch_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_batch_append(spark: SparkSession, source: Source) -> DataFrame:
     """A stored batch that is started by account terms and extended by group terms. Repeating a run adds nothing."""
-    books = Books(spark, data_dir)
+    books = Books(spark, source)
     for term_list, write_mode in (("accounts", "overwrite"), ("groups", "append"), ("groups", "append")):
-        review.build_review_batch(books, source="ledger", filter_type=[term_list], write_mode=write_mode)
+        review.build_review_batch(books, scan="ledger", filter_type=[term_list], write_mode=write_mode)
     return review.read_batch(books).selectExpr(HOUSEHOLD, "source_no as row_no", "run_no", "pos", *CELLS)
 
 
-def review_batch_from_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_batch_from_ids(spark: SparkSession, source: Source) -> DataFrame:
     """Every requested id in request order, with its ledger row if there is one."""
-    rows = review.copy_requested_rows(Books(spark, data_dir)).rows
+    rows = review.copy_requested_rows(Books(spark, source)).rows
     return rows.select(HOUSEHOLD, "requested_id", "pos", "found", "row_no", *CELLS)
 
 
-def search_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_all_fields(spark: SparkSession, source: Source) -> DataFrame:
     """The ledger rows that contain a search pattern anywhere."""
-    return review.search_ledger(Books(spark, data_dir)).rows.select(HOUSEHOLD, "row_no", "matched_patterns", *CELLS)
+    return review.search_ledger(Books(spark, source)).rows.select(HOUSEHOLD, "row_no", "matched_patterns", *CELLS)
 
 
-def review_filter_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_filter_dry_run(spark: SparkSession, source: Source) -> DataFrame:
     """How many queued rows each term list would select, per household."""
-    books = Books(spark, data_dir)
+    books = Books(spark, source)
     return filter_hit_counts(books.queue(), "queue_no", review.review_filter(books), books.read(CATEGORIES))
 
 
-def review_term_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_term_cover(spark: SparkSession, source: Source) -> DataFrame:
     """The twenty merchant words that clear the most of the queue."""
-    return review.propose_merchant_terms(Books(spark, data_dir)).rows
+    return review.propose_merchant_terms(Books(spark, source)).rows

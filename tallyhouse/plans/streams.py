@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import with_types
 from tallyhouse.schema import CELLS, DETAIL_CELLS, HOUSEHOLD, TXN_KEY
-from tallyhouse.sources.books import ACKS, EDITS, LEDGER, PAGES, Books
+from tallyhouse.sources.books import ACKS, EDITS, LEDGER, PAGES, Books, Source
 from tallyhouse.sources.pages import ARRIVAL
 from tallyhouse.streaming import edits, pulls, series
 from tallyhouse.streaming.replay import replay
@@ -13,52 +13,52 @@ from tallyhouse.streaming.replay import replay
 _PAGES_IN_ORDER = {PAGES: "page_id"}
 
 
-def export_transactions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_transactions_stream(spark: SparkSession, source: Source) -> DataFrame:
     """The ledger and the queue that the full pulls were streamed into."""
-    books = Books(spark, data_dir)
+    books = Books(spark, source)
     replay(books, pulls.start_export, _PAGES_IN_ORDER)
     return with_types(pulls.read_export(books).where("sink <> 'quarantine'").select("sink", HOUSEHOLD, *ARRIVAL, *CELLS))
 
 
-def refresh_unreviewed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_unreviewed_stream(spark: SparkSession, source: Source) -> DataFrame:
     """The stored ledger after the unreviewed pages were streamed into it. Added rows show no row number."""
-    books = Books(spark, data_dir)
+    books = Books(spark, source)
     last_original = books.ledger(optional=True).agg(F.max("row_no")).scalar()
     replay(books, pulls.start_refresh, _PAGES_IN_ORDER)
     row_no = F.when(F.col("row_no") <= last_original, F.col("row_no")).alias("row_no")
     return with_types(books.ledger().select(HOUSEHOLD, row_no, "page_id", *CELLS))
 
 
-def stream_group_net(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_group_net(spark: SparkSession, source: Source) -> DataFrame:
     """Yearly group totals of the last pulled version of every transaction."""
-    books = Books(spark, data_dir)
+    books = Books(spark, source)
     replay(books, pulls.start_group_net, _PAGES_IN_ORDER)
     return pulls.read_group_net(books)
 
 
-def stream_review_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_review_batch(spark: SparkSession, source: Source) -> DataFrame:
     """The pulled unreviewed transactions that match a merchant term, each as first seen."""
-    books = Books(spark, data_dir)
+    books = Books(spark, source)
     replay(books, pulls.start_staging, _PAGES_IN_ORDER)
     return pulls.read_staged(books).selectExpr(HOUSEHOLD, "page_id", "term", f"{TXN_KEY} as txn_id", *DETAIL_CELLS)
 
 
-def stream_apply_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_apply_edits(spark: SparkSession, source: Source) -> DataFrame:
     """The stored ledger after the edit batches were applied one after the other."""
-    books = Books(spark, data_dir)
+    books = Books(spark, source)
     replay(books, edits.start_editing, {EDITS: "batch_id"})
     return books.ledger().selectExpr("row_no", HOUSEHOLD, "coalesce(edits_applied, 0) as edits_applied", *CELLS)
 
 
-def stream_edit_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_edit_delivery(spark: SparkSession, source: Source) -> DataFrame:
     """Whether the service confirmed each edit within an hour."""
-    books = Books(spark, data_dir)
+    books = Books(spark, source)
     replay(books, edits.start_delivery_matching, {EDITS: "edit_no", ACKS: "ack_id"})
     return edits.settle_deliveries(books).rows
 
 
-def stream_series_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_series_state(spark: SparkSession, source: Source) -> DataFrame:
     """Each household's repeat merchants, with the last price and the next expected charge."""
-    books = Books(spark, data_dir)
+    books = Books(spark, source)
     replay(books, series.start_series_tracking, {LEDGER: "row_no"})
     return series.read_repeat_merchants(books)

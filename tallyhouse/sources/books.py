@@ -86,16 +86,23 @@ class Books:
     A table is read from ``<source>/<table>.parquet``, or from its entry in ``locations``. The inputs are never
     changed: a job that updates the ledger or the queue stores the new state in ``home``, and later jobs with
     the same ``home`` continue from there. Without a ``home``, results go to scratch space and last as long as
-    the Spark application.
+    the Spark application. The source may itself be books, which gives a sandbox on top of their current state.
     """
 
     def __init__(
-        self, spark: SparkSession, source: str, home: str | None = None, locations: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        source: "Source",
+        home: str | None = None,
+        locations: Mapping[str, str] | None = None,
     ):
         self.spark = spark
-        self.source = str(source)
+        self.source = source
         self._home = home
-        self._locations = {table: str(location) for table, location in (locations or {}).items()}
+        self._locations = dict(locations or {})
+        self._inputs: dict[str, DataFrame | None] = {}
+        if unknown := sorted(set(self._locations) - set(SCHEMAS)):
+            raise SetupError(f"unknown tables {unknown}; choose from {list(SCHEMAS)}")
 
     @property
     def home(self) -> str:
@@ -103,31 +110,33 @@ class Books:
         self._home = self._home or new_folder(self.spark)
         return str(self._home)
 
-    def location(self, table: str) -> str:
-        """Where the input for a table lies."""
-        return self._locations.get(table, f"{self.source}/{table}.parquet")
-
     def stored(self, name: str, file_format: str = "parquet", keys: Sequence[str] = ()) -> StoredTable:
         """A table or report in ``home``."""
         return StoredTable(self.spark, f"{self.home}/{name}", file_format, keys or _PATCH_KEYS.get(name, ()))
 
     def _input(self, table: str) -> DataFrame | None:
-        if not filesystem.exists(self.spark, self.location(table)):
+        if isinstance(self.source, Books) and table not in self._locations:
+            return self.source.find(table)
+        location = str(self._locations.get(table) or f"{self.source}/{table}.parquet")
+        if not filesystem.exists(self.spark, location):
             return None
         reader = self.spark.read if table in _HAND_KEPT else self.spark.read.schema(SCHEMAS[table])
-        rows = reader.parquet(self.location(table))
+        rows = reader.parquet(location)
         return spread(rows, order_column(table)) if order_column(table) in rows.columns else rows
 
+    def find(self, table: str, before: str | None = None) -> DataFrame | None:
+        """A table as it stands, or as it stood ``before`` a labelled write; None if it does not exist."""
+        if table not in self._inputs:
+            self._inputs[table] = self._input(table)
+        return self.stored(table).read(self._inputs[table], before) if self._home else self._inputs[table]
+
     def read(self, table: str, *, optional: bool = False, before: str | None = None) -> DataFrame:
-        """A table as it stands, or as it stood ``before`` a labelled write. If ``optional``, a missing one is empty."""
-        rows = self._input(table)
-        if self._home:
-            rows = self.stored(table).read(rows, before)
-        if rows is not None:
+        """Like :meth:`find`, but a missing table is an error, or counts as empty if it is ``optional``."""
+        if (rows := self.find(table, before)) is not None:
             return rows
         if optional:
             return self.spark.range(0).select(null(f"struct<{SCHEMAS[table]}>").alias("row")).select("row.*")
-        raise SetupError(f"there is no {table} table at {self.location(table)}")
+        raise SetupError(f"the books have no {table} table")
 
     def ledger(self, required: Sequence[str] = (), *, optional: bool = False, before: str | None = None) -> DataFrame:
         """The ledger with all eleven cells. It is an error if one of the ``required`` cells has no column."""
@@ -157,3 +166,6 @@ class Books:
     def terms(self, list_name: str, *, comments: bool = True) -> list[str]:
         """The terms of a list, in order and with repeats."""
         return [line.text for line in self.term_lines(list_name, comments=comments)]
+
+
+Source = str | Books

@@ -4,6 +4,8 @@ Spark's CSV reader takes one encoding and one layout per scan, which would mean
 up front. Here each file is a row, and is decoded, split and bound to its own header by column expressions.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -134,6 +136,29 @@ def ledger_records(opened: DataFrame) -> DataFrame:
     )
 
 
+def _named_cells() -> Column:
+    """Each CSV record of a file as the header's ``names`` beside its own ``values``."""
+    return F.transform("records", lambda record: F.struct(F.expr("header as names"), csv_cells(record).alias("values")))
+
+
+def _value(name: str) -> Column:
+    return F.try_element_at("record.values", _place_of("record.names", name))
+
+
+def _pick_cells(records: DataFrame, headers: Mapping[str, str], *others: Column) -> DataFrame:
+    """The cells under exactly the given headers. A file of no one household names each record's in a column."""
+    household = F.coalesce(HOUSEHOLD, _value(HOUSEHOLD).try_cast("bigint")).alias(HOUSEHOLD)
+    cells = [_value(header).alias(name) for name, header in headers.items()]
+    return records.select("file_id", household, "record_no", *others, *cells)
+
+
+def csv_table(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """The records of CSV files as text, with a column for each of ``headers``. Empty and absent cells are null."""
+    split = _split_csv(decode_files(files), "text").select("file_id", HOUSEHOLD, _named_cells().alias("records"))
+    records = _pick_cells(_explode_records(split, "records"), headers)
+    return records.withColumns({name: empty_as_null(name) for name in headers})
+
+
 def open_edit_files(uploads: DataFrame) -> DataFrame:
     """One row per edit file, with its ``edits`` as lists of names and values, or the ``reason`` for rejecting it."""
     suffix = F.lower(F.regexp_extract("file_name", r"\.([^.]*)\z", 1))
@@ -141,7 +166,6 @@ def open_edit_files(uploads: DataFrame) -> DataFrame:
     envelope = F.expr("""if(suffix = 'json', '{"edits":' || text || ',"whole":true}', null)""")
     files = evaluate_once(files, json=F.from_json(envelope, _JSON_EDITS, _STRICT_JSON))
     files = _split_csv(files, F.expr("if(suffix = 'csv', text, '')"))
-    from_csv = F.transform("records", lambda record: F.struct(F.expr("header as names"), csv_cells(record).alias("values")))
     from_json = F.expr("transform(json.edits, edit -> struct(map_keys(edit) as names, map_values(edit) as values))")
     reason = F.expr(
         """case when suffix = 'csv' then null
@@ -149,7 +173,7 @@ def open_edit_files(uploads: DataFrame) -> DataFrame:
                 when json.whole and json.damage is null and forall(json.edits, edit -> edit is not null) then null
                 else 'not a valid JSON array of objects' end"""
     )
-    edits = F.when(F.expr("suffix = 'csv'"), from_csv).otherwise(from_json)
+    edits = F.when(F.expr("suffix = 'csv'"), _named_cells()).otherwise(from_json)
     return files.select("file_id", HOUSEHOLD, "file_name", "encoding", reason.alias("reason"), edits.alias("edits"))
 
 
@@ -159,16 +183,10 @@ def edit_records(opened: DataFrame, *, raw_ids: bool = False) -> DataFrame:
     With ``raw_ids``, the files are read under the headers of the older style.
     """
     headers = RAW_ID_HEADERS if raw_ids else EDIT_HEADERS
-
-    def value(header: str) -> Column:
-        return F.try_element_at("record.values", _place_of("record.names", header))
-
     present = [F.when(F.array_contains("record.names", header), cell) for cell, header in headers.items()]
-    return _explode_records(opened.where("reason is null"), "edits").select(
-        "file_id",
-        HOUSEHOLD,
-        "record_no",
-        F.coalesce(empty_as_null(value(HEADERS["txn_id"])), value("id")).alias("txn_id"),
+    return _pick_cells(
+        _explode_records(opened.where("reason is null"), "edits"),
+        headers,
+        F.coalesce(empty_as_null(_value(HEADERS["txn_id"])), _value("id")).alias("txn_id"),
         F.array_compact(F.array(*present)).alias("present"),
-        *[value(header).alias(cell) for cell, header in headers.items()],
     )

@@ -3,7 +3,8 @@
 import csv
 import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -11,7 +12,7 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,6 +23,34 @@ Record = Mapping[str, Any]
 NOON = datetime(2026, 10, 1, 12, tzinfo=UTC)
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: Record) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def evaluate(spark: SparkSession, texts: Sequence[str | None], expression: Column) -> list[Any]:
+    """The value of an expression over the column ``text`` for each of the texts."""
+    rows = spark.createDataFrame(pa.table({"number": range(len(texts)), "text": pa.array(texts, pa.string())}))
+    return [value for _, value in sorted(rows.repartition(2).select("number", expression).collect())]
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan as it was after running."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def write_table(path: Path, table: str, records: Iterable[Record], without: Sequence[str] = ()) -> None:
     """Write one table. Rows are numbered in order and belong to household 1 unless they say otherwise."""
     rows = [{order_column(table): number, "household_id": 1, **record} for number, record in enumerate(records, 1)]
