@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import EmptySelectionError, SetupError
-from tallyhouse.functions.cells import is_invalid, names_where
 from tallyhouse.jobs.outputs import JobResult, Outputs
-from tallyhouse.operators.cleaning import evaluate_once
+from tallyhouse.operators.cleaning import invalid_rows
 from tallyhouse.operators.dimensions import category_groups, select_groups
 from tallyhouse.operators.recurring import views
 from tallyhouse.operators.recurring.analysis import RecurringSpend
@@ -37,9 +36,8 @@ def group_net_report(books: Books, *, as_of_year: int | None = None, include_unm
     include_unmapped: report rows whose category has no group as "Unmapped" instead of dropping them
     """
     ledger, categories = books.ledger(_REPORTED_CELLS), books.read(CATEGORIES)
-    checked = evaluate_once(ledger, invalid_fields=names_where({cell: is_invalid(cell) for cell in ("txn_date", "amount")}))
     with Outputs(books) as out:
-        out.write("quarantine/group_net_rows", checked.where("invalid_fields <> ''"))
+        out.write("quarantine/group_net_rows", invalid_rows(ledger, ("txn_date", "amount")))
         out.measure(ledger, rows_read="count(*)")
         out.measure(category_groups(categories), mappings_loaded="count(*)")
         report = materialize(totals.group_net_by_year(ledger, categories, as_of_year, include_unmapped=include_unmapped))

@@ -12,6 +12,9 @@ from tallyhouse.sources.books import CATEGORIES, LEDGER, PAGES, UPLOADS, Books
 from tallyhouse.sources.formats import read_ledger_export, with_headers
 from tallyhouse.sources.pages import parse_pages
 
+TYPED_LEDGER = "typed_ledger"
+ROW_QUARANTINE = "quarantine/ledger_rows"
+
 _FILE = ("file_id", HOUSEHOLD, "file_name", "encoding")
 
 
@@ -42,15 +45,22 @@ def import_edit_files(books: Books, *, raw_ids: bool = False) -> JobResult:
 
 
 def clean_ledger(books: Books) -> JobResult:
-    """Write the ledger as a typed table split by year, and quarantine rows with invalid cells as they were written."""
-    ledger = attach_group(books.ledger(CORE_CELLS), books.read(CATEGORIES, optional=True))
-    rows = materialize(cleaning.clean_ledger(ledger))
+    """Write the ledger as a typed table split by year, and quarantine rows with invalid cells as written.
+
+    The result holds the rows of both, typed as far as they can be.
+    """
+    ledger, categories = books.ledger(CORE_CELLS), books.read(CATEGORIES, optional=True)
+    typed = cleaning.clean_ledger(attach_group(ledger, categories)).where("invalid_fields = ''").drop("invalid_fields")
     with Outputs(books) as out:
-        out.write("typed_ledger", rows.where("invalid_fields = ''").drop("invalid_fields", "original"), partition_by=["txn_year"])
-        rejected = rows.where("invalid_fields <> ''")
-        out.write("quarantine/ledger_rows", rejected.select("row_no", HOUSEHOLD, "invalid_fields", "original.*"))
-        out.measure(rows, rows_read="count(*)", quarantined="count_if(invalid_fields <> '')")
-    return out.result(rows.drop("original"))
+        out.write(TYPED_LEDGER, typed, partition_by=["txn_year"])
+        out.write(ROW_QUARANTINE, cleaning.invalid_rows(ledger))
+    accepted = books.spark.read.schema(typed.schema).parquet(out.written[TYPED_LEDGER])
+    rejected = books.stored(ROW_QUARANTINE).read()
+    with out:
+        out.measure(accepted, typed="count(*)")
+        out.measure(rejected, quarantined="count(*)")
+    salvaged = cleaning.clean_ledger(attach_group(rejected, categories))
+    return out.result(accepted.withColumn("invalid_fields", F.lit("")).unionByName(salvaged))
 
 
 def export_ledger_csv(books: Books) -> JobResult:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import MissingColumnsError
-from tallyhouse.functions.cells import is_true, names_where, typed_cell
+from tallyhouse.functions.cells import is_invalid, is_true, names_where, typed_cell
 from tallyhouse.functions.literals import null, quoted
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.text import WHITE_SPACE, cleaned, first_spellings, is_filled, label, tag_list
@@ -53,7 +53,8 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     extended = rows.withColumns(columns)
     others = [quoted(name) for name in extended.columns if name not in columns]
-    return extended.select(*others, F.inline(F.array(F.struct(*columns)))).select(*map(quoted, extended.columns))
+    generated = extended.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
+    return generated if generated.columns == extended.columns else generated.select(*map(quoted, extended.columns))
 
 
 def with_types(rows: DataFrame, cells: Sequence[str] = CELLS) -> DataFrame:
@@ -105,19 +106,20 @@ def explode_tags(rows: DataFrame, *, distinct: bool = False) -> DataFrame:
     return listed.withColumn("tag", F.explode(first_spellings("_tags") if distinct else "_tags")).drop("_tags")
 
 
-def clean_ledger(ledger: DataFrame) -> DataFrame:
-    """Type and tidy every cell.
+def invalid_rows(ledger: DataFrame, cells: Sequence[str] = PARSED_CELLS) -> DataFrame:
+    """The rows, as written, in which one of ``cells`` is filled in but unreadable. ``invalid_fields`` says which."""
+    invalid = names_where({cell: is_invalid(cell) for cell in cells})
+    return evaluate_once(ledger, invalid_fields=invalid).where("invalid_fields <> ''")
 
-    ``invalid_fields`` names the cells that were filled in but unreadable; where there are any, ``original``
-    keeps the row's text so that it can be repaired.
-    """
-    parsed = ledger.withColumns({f"_{cell}": typed_cell(cell) for cell in PARSED_CELLS})
-    invalid = names_where({cell: F.isnull(f"_{cell}") & is_filled(cell) for cell in PARSED_CELLS})
-    tidied = parsed.withColumn("invalid_fields", invalid).withColumns(
+
+def clean_ledger(ledger: DataFrame) -> DataFrame:
+    """Type and tidy every cell. ``invalid_fields`` names the cells that were filled in but unreadable."""
+    parsed = evaluate_once(ledger, **{f"_{cell}": typed_cell(cell) for cell in PARSED_CELLS})
+    tidied = parsed.withColumns(
         {
-            "original": F.when(F.col("invalid_fields") != "", F.struct(*CELLS)),
             "tags": F.array_join(tag_list("tags"), ","),
             "txn_year": F.year("_txn_date"),
+            "invalid_fields": names_where({cell: F.isnull(f"_{cell}") & is_filled(cell) for cell in PARSED_CELLS}),
             **{cell: cleaned(cell) for cell in ("txn_id", "raw_name", "notes")},
             **{cell: F.col(f"_{cell}") for cell in PARSED_CELLS},
         }

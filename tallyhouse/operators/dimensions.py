@@ -5,7 +5,7 @@ No join here carries a broadcast hint. Spark broadcasts a side when it measures
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import SetupError
@@ -71,9 +71,10 @@ def attach_group(rows: DataFrame, categories: DataFrame, default: str | None = U
     return joined if default is None else joined.withColumn("group_name", F.coalesce("group_name", F.lit(default)))
 
 
-def only_grouped(rows: DataFrame, categories: DataFrame) -> DataFrame:
-    """Add ``group_name`` and drop the rows that have none."""
-    return _join_on_category(rows, category_groups(categories), "inner")
+def only_grouped(rows: DataFrame, categories: DataFrame, where: Column | None = None) -> DataFrame:
+    """Add ``group_name`` and drop the rows that have none. A ``where`` on the group is tested once per category."""
+    groups = category_groups(categories)
+    return _join_on_category(rows, groups if where is None else groups.where(where), "inner")
 
 
 def in_groups(rows: DataFrame, categories: DataFrame, groups: Sequence[str]) -> DataFrame:

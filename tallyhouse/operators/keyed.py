@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.literals import quoted
 from tallyhouse.functions.text import cleaned
+from tallyhouse.runtime.scratch import materialize
+from tallyhouse.runtime.sizing import is_scan, is_small
 from tallyhouse.schema import TXN_KEY
 
+# Trimming decodes the whole text. Nearly every id begins and ends in visible ASCII, and can skip that.
+_PLAIN_ENDS = "txn_id between '!' and '~' and substr(binary(txn_id), -1) between X'21' and X'7E'"
+
 
 def with_txn_key(rows: DataFrame) -> DataFrame:
     """Add the trimmed transaction id, which is null where the id is blank."""
-    return rows.withColumn(TXN_KEY, cleaned("txn_id"))
+    return rows.withColumn(TXN_KEY, F.coalesce(F.expr(f"if({_PLAIN_ENDS}, txn_id, null)"), cleaned("txn_id")))
 
 
 def identified(rows: DataFrame) -> DataFrame:
@@ -40,14 +45,17 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be very frequent, to a ``table`` with few rows per key.
 
-    Spark broadcasts the table if it measures small. Otherwise adaptive execution splits the oversized
-    partitions of ``rows``, but only when both sides come straight from a shuffle, and a table that was just
-    aggregated by the same keys does not. Joining on a hash of the keys as well gives it that shuffle.
+    If ``rows`` is large, the table is written out first, so that Spark knows its true size. A small one is then
+    broadcast and ``rows`` is never shuffled. For a large one, adaptive execution splits the oversized partitions
+    of ``rows``, which it cannot do while the other side is still an aggregation by the same keys.
     """
-    key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn("_hash", key_hash).join(table.withColumn("_hash", key_hash), ["_hash", *keys], how)
-    added = [name for name in joined.columns[len(keys) + 1 :] if name not in rows.columns]
-    return joined.select(*map(quoted, rows.columns + added))
+    if how in ("left_semi", "left_anti") and table.columns != list(keys) and not is_scan(table):
+        table = table.select(*keys)
+    if not (is_scan(table) or is_small(rows)):
+        table = materialize(table)
+    joined = rows.join(table, list(keys), how)
+    in_order = rows.columns + [name for name in joined.columns if name not in rows.columns]
+    return joined if joined.columns == in_order else joined.select(*map(quoted, in_order))
 
 
 def overlay(rows: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,7 +9,6 @@ from tallyhouse.operators.cleaning import with_named_merchant
 from tallyhouse.operators.keyed import look_up
 from tallyhouse.operators.ordered import with_group_totals
 from tallyhouse.runtime.scratch import materialize
-from tallyhouse.runtime.sizing import share
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.where("a <> b").distinct())
     for seed in count():
         ends = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) as (node, choice)")
-        merged = share(ends.groupBy("node").agg(F.expr(f"min_by(choice, struct(xxhash64({seed}, choice), choice)) as component")))
+        merged = materialize(ends.groupBy("node").agg(F.expr(f"min_by(choice, struct(xxhash64({seed}, choice), choice)) as component")))
         merges.append(merged)
         for end in "ab":
             edges = look_up(edges, merged.toDF(end, f"new_{end}"), [end], "inner")
@@ -33,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
     labels = merges.pop()
     for merged in reversed(merges):
-        onward = look_up(merged, share(labels).toDF("component", "final"), ["component"])
+        onward = look_up(merged, labels.toDF("component", "final"), ["component"])
         labels = onward.selectExpr("node", "coalesce(final, component) as component")
     return labels
 

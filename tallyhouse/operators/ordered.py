@@ -129,7 +129,7 @@ def with_group_totals(rows: DataFrame, by: Sequence[str], **aggregates: Column)
 
     def crowded(part: DataFrame) -> DataFrame:
         totals = part.groupBy(*by).agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
-        return look_up(part, materialize(totals), by)
+        return look_up(part, totals, by)
 
     return _route(rows, by, ordinary, crowded)
 
@@ -144,7 +144,8 @@ def aggregate_with_median(
     """
 
     def ordinary(part: DataFrame) -> DataFrame:
-        return part.groupBy(*by).agg(F.median(value).alias(name), *aggregates)
+        # A partial median is no smaller than its rows, so bounded groups are brought together first.
+        return part.repartition(*by).groupBy(*by).agg(F.median(value).alias(name), *aggregates)
 
     def crowded(part: DataFrame) -> DataFrame:
         counts = part.groupBy(*by, as_column(value).alias("_value")).agg(F.count("*").alias("_count"))

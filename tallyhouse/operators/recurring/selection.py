@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.cells import parse_amount, parse_date
 from tallyhouse.functions.literals import constant
 from tallyhouse.functions.matching import matches_any_regex, name_regex, wildcard_regex
-from tallyhouse.functions.text import cleaned, label, normalized
+from tallyhouse.functions.text import cleaned, label, normalized, normalized_term
 from tallyhouse.operators.cleaning import evaluate_once, visible, with_labels, with_valid
-from tallyhouse.operators.dimensions import attach_group
+from tallyhouse.operators.dimensions import attach_group, only_grouped
 from tallyhouse.operators.keyed import look_up
 from tallyhouse.operators.recurring.options import RecurringOptions
 from tallyhouse.runtime.sizing import share
-from tallyhouse.schema import BLANK, HOUSEHOLD
+from tallyhouse.schema import BLANK, HOUSEHOLD, UNMAPPED_GROUP
 from tallyhouse.sources.terms import TermLine
 
 EXPENSE_COLUMNS = ("row_no", HOUSEHOLD, "merchant", "group_name", "anchor_date", "txn_date", "account", "category", "flow")
@@ -35,6 +35,16 @@ def _regexes(lines: Sequence[TermLine], options: RecurringOptions) -> list[str]:
     return [to_regex(line.text) for line in lines]
 
 
+def _selected_rows(
+    ledger: DataFrame, categories: DataFrame, lines: Sequence[TermLine], options: RecurringOptions
+) -> DataFrame:
+    regexes = _regexes(lines, options)
+    wants_unmapped = any(normalized_term(line.text) == normalized_term(UNMAPPED_GROUP) for line in lines)
+    if options.selection == "groups" and not wants_unmapped:
+        return only_grouped(ledger, categories, where=matches_any_regex("group_name", regexes))
+    return attach_group(ledger, categories).where(matches_any_regex(label(options.selected_column), regexes))
+
+
 def recent_expenses(
     ledger: DataFrame,
     categories: DataFrame,
@@ -46,17 +56,14 @@ def recent_expenses(
 
     ``flow`` is the absolute amount. A row without merchant goes by its bank statement text.
     """
-    rows = with_labels(attach_group(ledger, categories), ("account", "category"))
-    if lines is not None:
-        rows = evaluate_once(rows, _selected=matches_any_regex(options.selected_column, _regexes(lines, options)))
-        rows = rows.where("_selected")
+    rows = attach_group(ledger, categories) if lines is None else _selected_rows(ledger, categories, lines, options)
     rows = with_valid(rows if options.include_hidden else visible(rows), "txn_date", "amount")
     spent = rows.where("amount < 0" if options.expense_sign == "negative" else "amount > 0").withColumns(
         {"merchant": F.coalesce(F.nullif(cleaned("merchant"), F.lit(BLANK)), label("raw_name")), "flow": F.abs("amount")}
     )
-    anchored = look_up(spent, anchors.select(HOUSEHOLD, "anchor_date"), [HOUSEHOLD], "inner")
+    anchored = look_up(spent, anchors, [HOUSEHOLD], "inner")
     in_period = anchored.where(f"txn_date >= add_months(anchor_date, -{options.lookback_months})")
-    return in_period.select(*EXPENSE_COLUMNS, "amount", "txn_id", "tags", "notes")
+    return with_labels(in_period, ("account", "category")).select(*EXPENSE_COLUMNS, "amount", "txn_id", "tags", "notes")
 
 
 def audit_terms(counts: DataFrame, lines: Sequence[TermLine], options: RecurringOptions) -> DataFrame:

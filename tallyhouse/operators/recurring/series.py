@@ -13,9 +13,7 @@ TOP_VALUES = 3
 
 def derive(rows: DataFrame, **formulas: str) -> DataFrame:
     """Add columns from SQL formulas, each of which may use the ones before it."""
-    for name, formula in formulas.items():
-        rows = rows.withColumn(name, F.expr(formula))
-    return rows
+    return rows.selectExpr("*", *[f"{formula} as {name}" for name, formula in formulas.items()])
 
 
 def payment_gaps(expenses: DataFrame, options: RecurringOptions) -> DataFrame:

@@ -30,6 +30,9 @@ _SORT_KEYS = {
 HITS = [f"{dimension}_hit" for dimension in DIMENSIONS.values()]
 _SEPARATOR = " | "
 
+# From about this many patterns, one combined regex rules a row out faster than trying each in turn.
+_MANY_PATTERNS = 150
+
 
 @dataclass(frozen=True)
 class ReviewFilter:
@@ -121,6 +124,8 @@ def search_cells(
         raise EmptySelectionError("no search pattern is given")
     line = F.concat_ws(_SEPARATOR, *[cleaned(quoted(name)) for name in columns])
     searchable = evaluate_once(rows, _line=line if case_sensitive else F.lower(line))
+    if len(patterns) > _MANY_PATTERNS:
+        searchable = searchable.where(matches_any("_line", patterns, case_sensitive=case_sensitive))
     found = evaluate_once(searchable, _found=terms_within("_line", patterns, case_sensitive=case_sensitive))
     matched = found.where("size(_found) > 0").withColumn("matched_patterns", F.array_join("_found", _SEPARATOR))
     return matched.drop("_line", "_found")

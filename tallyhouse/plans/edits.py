@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs import edits
 from tallyhouse.jobs.cycle import run_review_cycle
 from tallyhouse.operators import edit_audits
-from tallyhouse.operators.edits import raw_id_plan, valid_edits, winning_edits
+from tallyhouse.operators.edits import raw_id_plan, rejected_edits, valid_edits, winning_edits
 from tallyhouse.schema import CELLS, HOUSEHOLD
 from tallyhouse.sources.books import ACKS, CATEGORIES, Books, Source
 
@@ -16,6 +16,12 @@ def edit_dry_run(spark: SparkSession, source: Source) -> DataFrame:
     return edits.apply_edits(Books(spark, source)).rows.withColumn("tag_ids", F.array_join("tag_ids", ","))
 
 
+def edit_rejections(spark: SparkSession, source: Source) -> DataFrame:
+    """The invalid edits, each with the field and the value that someone has to correct."""
+    rejected = rejected_edits(edits.validated_edits(Books(spark, source)))
+    return rejected.select("edit_no", HOUSEHOLD, "batch_id", "txn_id", "reject_field", "reject_value")
+
+
 def edit_outbox(spark: SparkSession, source: Source) -> DataFrame:
     """The service calls that valid, undelivered edits still need."""
     calls = edits.build_outbox(Books(spark, source)).rows
@@ -46,6 +52,13 @@ def apply_raw_id_edits(spark: SparkSession, source: Source) -> DataFrame:
     return result.rows.select("row_no", HOUSEHOLD, "edit_count", *CELLS)
 
 
+def raw_id_review_queue(spark: SparkSession, source: Source) -> DataFrame:
+    """The review queue after the delivered older-style edits."""
+    books = Books(spark, source)
+    edits.apply_raw_id_edits(books, dry_run=False, update_local=True)
+    return books.queue().select("queue_no", HOUSEHOLD, *CELLS)
+
+
 def raw_id_edit_plan(spark: SparkSession, source: Source) -> DataFrame:
     """The service updates that older-style edits ask for."""
     return raw_id_plan(Books(spark, source).edits())

@@ -11,6 +11,7 @@ from tallyhouse.plans.common_sql import (
     last_of_each,
     meaning,
     patched_cells,
+    tag_list,
     typed,
 )
 
@@ -52,6 +53,14 @@ FROM edits LEFT JOIN (
     FROM valid_edits) changes USING (edit_no)
 """
 
+EDIT_REJECTIONS_SQL = f"""{TABLES_SQL}
+SELECT edit_no, household_id, batch_id, txn_id, reject_field,
+       CASE reject_field WHEN 'txn_id' THEN txn_id WHEN 'category' THEN category WHEN 'amount' THEN amount
+            WHEN 'txn_date' THEN txn_date WHEN 'hidden' THEN hidden WHEN 'needs_review' THEN needs_review
+            ELSE list_filter({tag_list("tags")}, lambda tag: NOT list_contains(known, tag))[1] END AS reject_value
+FROM (SELECT *, (SELECT coalesce(list(name), []) FROM known_tags) AS known FROM edits WHERE reject_field IS NOT NULL)
+"""
+
 EDIT_OUTBOX_SQL = f"""{TABLES_SQL},
 pending AS (
     SELECT *, NOT {_carried("needs_review", flag("needs_review"))} AS reviewed FROM valid_edits WHERE NOT delivered),
@@ -90,10 +99,19 @@ _FILLED_CELLS = ", ".join(
     for cell in CELLS
 )
 
-APPLY_RAW_ID_EDITS_SQL = f"""{TABLES_SQL}
-SELECT row_no, l.household_id, count(edit_no) AS edit_count, {_FILLED_CELLS}
-FROM ledger_rows l LEFT JOIN {_REVIEWED_EDITS} e ON e.delivered AND e.household_id = l.household_id AND e.txn_id = l.txn_id
-GROUP BY row_no, l.household_id
+
+def _filled(table: str, order: str) -> str:
+    return f"""(
+        SELECT {order}, l.household_id, count(edit_no) AS edit_count, {_FILLED_CELLS}
+        FROM {table} l LEFT JOIN {_REVIEWED_EDITS} e
+            ON e.delivered AND e.household_id = l.household_id AND e.txn_id = l.txn_id
+        GROUP BY {order}, l.household_id)"""
+
+
+APPLY_RAW_ID_EDITS_SQL = f"{TABLES_SQL} SELECT * FROM {_filled('ledger_rows', 'row_no')}"
+
+RAW_ID_REVIEW_QUEUE_SQL = f"""{TABLES_SQL}
+SELECT * EXCLUDE (edit_count) FROM {_filled("review_queue", "queue_no")} WHERE {flag("needs_review")} IS NOT false
 """
 
 

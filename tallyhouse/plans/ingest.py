@@ -20,6 +20,13 @@ def refresh_unreviewed(spark: SparkSession, source: Source) -> DataFrame:
     return exports.refresh_unreviewed(Books(spark, source)).rows
 
 
+def refreshed_review_queue(spark: SparkSession, source: Source) -> DataFrame:
+    """The review queue after a refresh: each pulled household's latest unreviewed pull, and the others' old rows."""
+    books = Books(spark, source)
+    exports.refresh_unreviewed(books)
+    return with_types(books.queue().select(HOUSEHOLD, *CELLS))
+
+
 def export_name_id_maps(spark: SparkSession, source: Source) -> DataFrame:
     """The id of every category and tag name."""
     return exports.export_name_id_maps(Books(spark, source)).rows

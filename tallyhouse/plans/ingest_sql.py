@@ -13,6 +13,14 @@ SELECT household_id, row_no,
 FROM refreshed r
 """
 
+REFRESHED_REVIEW_QUEUE_SQL = f"""{TABLES_SQL},
+latest AS (
+    SELECT household_id, pull_kind, max(run_id) AS run_id
+    FROM readable_pages WHERE pull_kind = 'unreviewed' GROUP BY ALL)
+SELECT household_id, {typed_cells("q")} FROM review_queue q ANTI JOIN latest USING (household_id)
+UNION ALL SELECT household_id, {typed_cells("r")} FROM results r JOIN latest USING (household_id, pull_kind, run_id)
+"""
+
 EXPORT_NAME_ID_MAPS_SQL = """
 SELECT kind, entry_name, last(id ORDER BY number) AS entry_id,
        row_number() OVER (PARTITION BY kind ORDER BY entry_name) AS pos

@@ -16,9 +16,13 @@ BY_CATEGORY = RecurringOptions(selection="categories")
 
 _SERIES = BY_GROUP.series_key
 _RANKING = (
-    *("pos", "priority", "opportunity_score", "estimated_annual", "confidence", "status", "cadence", "stability"),
-    *("typical_amount", "price_change", "txn_count", "last_date"),
-)
+    "pos priority opportunity_score estimated_annual confidence status cadence stability typical_amount price_change "
+    "txn_count last_date"
+).split()
+_EVIDENCE = (
+    "first_date months_seen coverage idle_days median_gap gap_cv payments_per_year mean_amount amount_cv last_amount "
+    "recent_average trailing_12 lookback_spend top_categories top_accounts category_focus category_score"
+).split()
 
 
 def _analysis(spark: SparkSession, source: Source) -> RecurringSpend:
@@ -88,6 +92,11 @@ def recurring_opportunity(spark: SparkSession, source: Source) -> DataFrame:
     return scored.select(*_SERIES, "confidence", "estimated_annual", "opportunity_score", "priority")
 
 
+def recurring_candidates(spark: SparkSession, source: Source) -> DataFrame:
+    """The ranked charges with every measure behind their rank, for a reader who wants to check the reasoning."""
+    return _analysis(spark, source).candidates.select(*_SERIES, *_RANKING, *_EVIDENCE)
+
+
 def recurring_spend_report(spark: SparkSession, source: Source) -> DataFrame:
     """Each household's recurring expenses in the chosen groups, ranked by savings opportunity."""
     return reports.recurring_spend_report(Books(spark, source), options=BY_GROUP).rows.select(*_SERIES, *_RANKING)

@@ -160,6 +160,13 @@ RECURRING_OPPORTUNITY_SQL = f"""{_BY_GROUP_SQL}
 SELECT {_SERIES}, confidence, estimated_annual, opportunity_score, priority FROM scored
 """
 
+RECURRING_CANDIDATES_SQL = f"""{_BY_GROUP_SQL}
+SELECT {_SERIES}, {_RANKING}, first_date, months_seen, coverage, idle_days, median_gap, gap_cv, payments_per_year,
+       mean_amount, amount_cv, last_amount, recent_average, trailing_12, lookback_spend, top_categories, top_accounts,
+       category_focus, category_score
+FROM candidates
+"""
+
 RECURRING_SPEND_REPORT_SQL = f"{_BY_GROUP_SQL} SELECT {_SERIES}, {_RANKING} FROM candidates"
 
 RECURRING_SPEND_BY_CATEGORY_SQL = f"""{_analysis("category")}

@@ -32,10 +32,14 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) < limit(rows, SMALL_INPUT_BYTES)
 
 
+def is_scan(rows: DataFrame) -> bool:
+    """Whether the rows come straight from storage, so that reading them again repeats no work."""
+    return rows._jdf.queryExecution().analyzed().children().isEmpty()
+
+
 def share(rows: DataFrame) -> DataFrame:
     """Prepare rows for being read several times. Large ones are written once; small ones are simply recomputed."""
-    is_plain_scan = rows._jdf.queryExecution().analyzed().children().isEmpty()
-    return rows if is_plain_scan or is_small(rows) else materialize(rows)
+    return rows if is_scan(rows) or is_small(rows) else materialize(rows)
 
 
 def spread(table: DataFrame, unique_column: str) -> DataFrame:

@@ -138,6 +138,12 @@ class Books:
             return self.spark.range(0).select(null(f"struct<{SCHEMAS[table]}>").alias("row")).select("row.*")
         raise SetupError(f"the books have no {table} table")
 
+    def fold_patches(self, name: str, keys: Sequence[str], at_most: int) -> None:
+        """Store a table whole again once it is made of more than ``at_most`` versions, so that reading stays cheap."""
+        table = self.stored(name, keys=keys)
+        if len(table.current()) > at_most:
+            table.replace(self.read(name) if name in SCHEMAS else table.read())
+
     def ledger(self, required: Sequence[str] = (), *, optional: bool = False, before: str | None = None) -> DataFrame:
         """The ledger with all eleven cells. It is an error if one of the ``required`` cells has no column."""
         return conform(self.read(LEDGER, optional=optional, before=before), ["row_no", HOUSEHOLD, *required], LEDGER)

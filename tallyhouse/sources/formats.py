@@ -3,7 +3,8 @@
 from collections.abc import Mapping, Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.literals import quoted
@@ -55,6 +56,17 @@ _WRITE_OPTIONS = {
 # Without enforceSchema=false, Spark would bind the columns of a reordered file by position.
 _CSV_READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "enforceSchema": "false"}
 
+# Standard JSON only. Text that does not parse, or does not fit the schema, fills the field "damage".
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+
+
+def json_envelope(text: str, field: str) -> Column:
+    """Wrap the JSON in the column ``text`` as ``field`` of an object whose last field is ``whole``.
+
+    Spark ignores whatever follows a JSON value. Only if nothing does will the parser get as far as ``whole``.
+    """
+    return F.concat(F.lit(f'{{"{field}":'), text, F.lit(',"whole":true}'))
+
 
 def write_files(rows: DataFrame, folder: str, file_format: str, partition_by: Sequence[str] = ()) -> None:
     """Write to a folder that must not exist yet, and mark it with ``_SUCCESS`` once it is complete."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.cells import parse_amount, parse_flag
 from tallyhouse.functions.text import empty_as_null
 from tallyhouse.operators.cleaning import evaluate_once
+from tallyhouse.sources.formats import STRICT_JSON, json_envelope
 
 FULL = "full"
 UNREVIEWED = "unreviewed"
@@ -17,28 +18,33 @@ PAGE_SIZES = {FULL: 100, UNREVIEWED: 400}
 
 ARRIVAL = ("page_id", "result_no")
 
+# Amounts are read as variants, which keep every digit. As text, Spark would pass them through a double.
 _NAMED = "struct<id:string,name:string>"
 RESULT_SCHEMA = (
-    "struct<id:string,date:string,amount:string,plaidName:string,originalName:string,merchantName:string,"
+    "struct<id:string,date:string,amount:{amount},plaidName:string,originalName:string,merchantName:string,"
     f"notes:string,hideFromReports:string,needsReview:string,category:{_NAMED},merchant:{_NAMED},"
     f"account:struct<id:string,displayName:string>,tags:array<{_NAMED}>>"
 )
 _ENVELOPE_SCHEMA = (
-    f"struct<body:struct<allTransactions:struct<totalCount:bigint,results:array<{RESULT_SCHEMA}>>>,whole:boolean>"
+    f"struct<body:struct<allTransactions:struct<totalCount:bigint,results:array<{RESULT_SCHEMA}>>>,"
+    "whole:boolean,damage:string>"
 )
 
 
 def parse_pages(pages: DataFrame, pull_kind: str | None = None) -> DataFrame:
     """Add each page's ``results`` and ``total_count``, optionally keeping one kind of pull only.
 
-    ``results`` is null on an unreadable page, and only such a page keeps its ``body``. Going through a variant
-    makes the syntax check strict and keeps amounts exact, while a field of an unexpected type costs only that
-    field. The envelope exposes text after the end of the JSON, which Spark would ignore.
+    ``results`` is null on an unreadable page, and only such a page keeps its ``body``. A page that does not fit
+    the declared schema gets a second, slower reading as a variant. That tells broken JSON from a field of an
+    unexpected type, which then costs only that field.
     """
     if pull_kind:
         pages = pages.where(F.col("pull_kind") == pull_kind)
-    envelope = F.try_parse_json(F.concat(F.lit('{"body":'), "body", F.lit(',"whole":true}')))
-    parsed = evaluate_once(pages, _page=F.try_variant_get(envelope, "$", _ENVELOPE_SCHEMA))
+    envelope, schema = json_envelope("body", "body"), _ENVELOPE_SCHEMA.format(amount="string")
+    quick = F.from_json(envelope, _ENVELOPE_SCHEMA.format(amount="variant"), STRICT_JSON)
+    lenient = F.try_variant_get(F.try_parse_json(envelope), "$", schema)
+    page = F.when(F.isnull("_page.damage"), F.col("_page").cast(schema)).otherwise(lenient)
+    parsed = evaluate_once(evaluate_once(pages, _page=quick), _page=page)
     readable = "_page.whole and _page.body.allTransactions.results is not null"
     return parsed.withColumns(
         {

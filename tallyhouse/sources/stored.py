@@ -14,11 +14,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import SetupError
 from tallyhouse.operators.keyed import look_up, overlay
 from tallyhouse.runtime import filesystem
 from tallyhouse.sources.formats import read_csv, write_files
 
-_VERSION = re.compile(r"v(\d+)-(full|patch)(?:-(.+))?")
+_LABEL = re.compile(r"[A-Za-z0-9_.-]+")
+_VERSION = re.compile(rf"v(\d+)-(full|patch)(?:-({_LABEL.pattern}))?")
 
 
 class Version(NamedTuple):
@@ -67,6 +69,8 @@ class StoredTable:
         return versions
 
     def _write(self, rows: DataFrame, kind: str, label: str | None, partition_by: Sequence[str] = ()) -> str:
+        if label and not _LABEL.fullmatch(label):
+            raise SetupError(f"the name {label!r} may hold only letters, digits, dots, hyphens and underscores")
         if label and (done := self.find(label)):
             return done.folder
         number = max((attempt.number for attempt in self._attempts()), default=0) + 1
@@ -82,22 +86,27 @@ class StoredTable:
         """Change or add only ``rows``, and return the folder that holds them."""
         return self._write(rows, "patch", label)
 
-    def _load(self, version: Version) -> DataFrame:
+    def _load(self, versions: Sequence[Version]) -> DataFrame:
+        folders = [version.folder for version in versions]
         if self.file_format == "csv":
-            return read_csv(self.spark, version.folder, keep_empty=True)
-        return self.spark.read.format(self.file_format).load(version.folder)
+            return reduce(_union, (read_csv(self.spark, folder, keep_empty=True) for folder in folders))
+        return self.spark.read.format(self.file_format).option("mergeSchema", len(folders) > 1).load(folders)
+
+    def _newest_per_key(self, patches: DataFrame) -> DataFrame:
+        number = F.regexp_extract("_metadata.file_path", r"/v([0-9]+)-patch[^/]*/[^/]*\z", 1).cast("bigint")
+        numbered = patches.withColumn("_version", number)
+        newest = numbered.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
+        return look_up(numbered, newest, newest.columns, "left_semi").drop("_version")
 
     def read(self, initial: DataFrame | None = None, before: str | None = None) -> DataFrame | None:
-        """The table's rows. ``initial`` stands in for a full version until one is stored."""
+        """The table's rows, or None if it has no version. ``initial`` stands in for a full one until that is stored."""
         versions = self.current(before)
-        base = self._load(versions.pop(0)) if versions and versions[0].kind == "full" else initial
+        base = self._load([versions.pop(0)]) if versions and versions[0].kind == "full" else initial
         if not versions:
             return base
-        patches = reduce(_union, (self._load(each).withColumn("_version", F.lit(each.number)) for each in versions))
+        patches = self._load(versions)
         if self.keys and len(versions) > 1:
-            newest = patches.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
-            patches = look_up(patches, newest, [*self.keys, "_version"], "left_semi")
-        patches = patches.drop("_version")
+            patches = self._newest_per_key(patches)
         if base is None:
             return patches
         return overlay(base, patches, self.keys) if self.keys else _union(base, patches)

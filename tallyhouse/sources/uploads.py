@@ -14,6 +14,7 @@ from tallyhouse.functions.literals import ColumnOrName, constant
 from tallyhouse.functions.text import empty_as_null, match_key
 from tallyhouse.operators.cleaning import evaluate_once
 from tallyhouse.schema import CELLS, CORE_CELLS, EDITABLE_CELLS, HEADERS, HOUSEHOLD, accepted_headers
+from tallyhouse.sources.formats import STRICT_JSON, json_envelope
 
 # Older edit files carry the service's own field names and name a category by its id.
 RAW_ID_HEADERS = {
@@ -36,7 +37,6 @@ _FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+"
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 _JSON_EDITS = "edits array<map<string,string>>, whole boolean, damage string"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
 
 def decode_files(files: DataFrame) -> DataFrame:
@@ -163,8 +163,8 @@ def open_edit_files(uploads: DataFrame) -> DataFrame:
     """One row per edit file, with its ``edits`` as lists of names and values, or the ``reason`` for rejecting it."""
     suffix = F.lower(F.regexp_extract("file_name", r"\.([^.]*)\z", 1))
     files = decode_files(uploads.where("file_kind = 'edits'")).withColumn("suffix", suffix)
-    envelope = F.expr("""if(suffix = 'json', '{"edits":' || text || ',"whole":true}', null)""")
-    files = evaluate_once(files, json=F.from_json(envelope, _JSON_EDITS, _STRICT_JSON))
+    envelope = F.when(F.expr("suffix = 'json'"), json_envelope("text", "edits"))
+    files = evaluate_once(files, json=F.from_json(envelope, _JSON_EDITS, STRICT_JSON))
     files = _split_csv(files, F.expr("if(suffix = 'csv', text, '')"))
     from_json = F.expr("transform(json.edits, edit -> struct(map_keys(edit) as names, map_values(edit) as values))")
     reason = F.expr(

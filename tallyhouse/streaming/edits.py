@@ -56,9 +56,9 @@ def editing_batch(out: Outputs, edits: DataFrame) -> None:
     """Validate the edit files of one stream batch and patch the ledger. A file that was seen before is ignored."""
     books = out.books
     edit_file = [HOUSEHOLD, "batch_id"]
-    seen = books.stored(SEEN_BATCHES).read(edits.select(*edit_file).limit(0), before=out.label)
-    unseen = look_up(edits, seen, edit_file, "left_anti")
-    validated = materialize(validate_edits(unseen, books.read(CATEGORIES), books.read(TAGS)))
+    if (seen := books.stored(SEEN_BATCHES).read(before=out.label)) is not None:
+        edits = look_up(edits, seen, edit_file, "left_anti")
+    validated = materialize(validate_edits(edits, books.read(CATEGORIES), books.read(TAGS)))
     out.patch(EDIT_QUARANTINE, rejected_edits(validated))
     out.patch(SEEN_BATCHES, validated.select(*edit_file).distinct())
     out.patch(LEDGER, _rows_after_batches(books.ledger(["txn_id"], before=out.label), valid_edits(validated)))
@@ -99,15 +99,13 @@ def settle_deliveries(books: Books, *, complete_until: datetime | None = None) -
     events = books.spark.read.schema(_EVENTS).parquet(f"{books.home}/{DELIVERY_EVENTS}")
     if complete_until:
         events = events.where(F.expr(f"submitted_at + {ANSWER_DEADLINE}") <= F.lit(complete_until))
-    settled = books.stored(DELIVERY_OUTCOMES).read(events.select("edit_no").limit(0))
-    outcomes = (
-        look_up(events, settled, ["edit_no"], "left_anti")
-        .groupBy("edit_no", HOUSEHOLD, "batch_id")
-        .agg(
-            F.expr("case when bool_or(ok) then 'confirmed' when count(ack_id) > 0 then 'failed' else 'overdue' end as outcome"),
-            F.expr("count(distinct ack_id) as timely_acks"),
-            F.expr("min(if(ok, unix_micros(acked_at) - unix_micros(submitted_at), null)) div 1000 as wait_ms"),
-        )
+    if (settled := books.stored(DELIVERY_OUTCOMES).read()) is not None:
+        events = look_up(events, settled, ["edit_no"], "left_anti")
+    outcome = "case when bool_or(ok) then 'confirmed' when count(ack_id) > 0 then 'failed' else 'overdue' end"
+    outcomes = events.groupBy("edit_no", HOUSEHOLD, "batch_id").agg(
+        F.expr(f"{outcome} as outcome"),
+        F.expr("count(distinct ack_id) as timely_acks"),
+        F.expr("min(if(ok, unix_micros(acked_at) - unix_micros(submitted_at), null)) div 1000 as wait_ms"),
     )
     with Outputs(books) as out:
         out.patch(DELIVERY_OUTCOMES, outcomes)

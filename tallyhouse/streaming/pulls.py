@@ -101,25 +101,34 @@ def start_refresh(books: Books, *, landing: str, options: StreamOptions = Stream
     return start_batches(books, "refresh", parsed, refresh_batch, options)
 
 
-def group_net_batch(out: Outputs, parsed: DataFrame) -> None:
+def _newer_entries(incoming: DataFrame, counted: DataFrame | None) -> DataFrame:
+    """The incoming entries that arrived after what was counted for their transaction, with that as ``previous``."""
+    if counted is None:
+        return incoming.withColumn("previous", F.expr("if(false, entry, null)"))
+    incoming = share(incoming)
+    affected = look_up(counted, incoming, TRANSACTION, "left_semi")
+    previous = affected.groupBy(*TRANSACTION).agg(F.max("entry").alias("previous"))
+    return incoming.join(previous, list(TRANSACTION), "left").where("previous is null or entry > previous")
+
+
+def group_net_batch(out: Outputs, sightings: DataFrame) -> None:
     """Move the totals by one batch: a newer version of a transaction adds itself and withdraws the one before."""
     books = out.books
-    pulled = attach_group(with_types(merges.latest_pulled(parsed), ("txn_date", "amount")), books.read(CATEGORIES))
+    latest = with_types(last_per_key(sightings, TRANSACTION, *ARRIVAL), ("txn_date", "amount"))
+    # An entry starts with its arrival, so entries compare by it.
     entry = F.expr("struct(page_id, result_no, year(txn_date) as txn_year, group_name, amount) as entry")
-    incoming = share(pulled.select(*TRANSACTION, entry))
-    counted = books.stored(COUNTED).read(incoming.limit(0), before=out.label)
-    previous = last_per_key(look_up(counted, incoming, TRANSACTION, "left_semi"), TRANSACTION, "entry.page_id", "entry.result_no")
-    compared = incoming.join(previous.withColumnRenamed("entry", "previous"), list(TRANSACTION), "left")
-    newer = materialize(compared.where("previous is null or (entry.page_id, entry.result_no) > (previous.page_id, previous.result_no)"))
+    incoming = attach_group(latest, books.read(CATEGORIES)).select(*TRANSACTION, entry)
+    newer = materialize(_newer_entries(incoming, books.stored(COUNTED).read(before=out.label)))
+    out.patch(COUNTED, newer.drop("previous"))
     moves = (
-        newer.selectExpr(HOUSEHOLD, "stack(2, 1L, entry, -1L, previous) as (sign, entry)")
+        newer.selectExpr(HOUSEHOLD, "stack(2, 1L, entry, -1L, previous) as (txn_count, entry)")
         .where("entry.txn_year is not null and entry.amount is not null")
-        .selectExpr(HOUSEHOLD, "entry.txn_year", "entry.group_name", "sign as txn_count", "sign * entry.amount as net_amount")
+        .selectExpr(HOUSEHOLD, "entry.txn_year", "entry.group_name", "txn_count", "txn_count * entry.amount as net_amount")
     )
-    totals = books.stored(GROUP_TOTALS, keys=GROUP_YEAR).read(moves.limit(0), before=out.label)
-    moved = look_up(totals, moves.select(*GROUP_YEAR).distinct(), GROUP_YEAR, "left_semi").unionByName(moves)
-    out.patch(GROUP_TOTALS, moved.groupBy(*GROUP_YEAR).agg(F.sum("txn_count").alias("txn_count"), money_sum("net_amount").alias("net_amount")))
-    out.patch(COUNTED, newer.drop("previous"))
+    if (totals := books.stored(GROUP_TOTALS, keys=GROUP_YEAR).read(before=out.label)) is not None:
+        moves = moves.unionByName(look_up(totals, moves.select(*GROUP_YEAR).distinct(), GROUP_YEAR, "left_semi"))
+    sums = [F.sum("txn_count").alias("txn_count"), money_sum("net_amount").alias("net_amount")]
+    out.patch(GROUP_TOTALS, moves.groupBy(*GROUP_YEAR).agg(*sums))
 
 
 def start_group_net(books: Books, *, landing: str, options: StreamOptions = StreamOptions()) -> StreamingQuery:
@@ -127,7 +136,10 @@ def start_group_net(books: Books, *, landing: str, options: StreamOptions = Stre
 
     landing: the folder whose subfolder export_pages receives the pages
     """
-    return start_batches(books, "group_net", pages.parse_pages(read_landed(books, landing, PAGES, options)), group_net_batch, options)
+    rows = identified(pages.pulled_rows(pages.parse_pages(read_landed(books, landing, PAGES, options))))
+    sightings = rows.select(*TRANSACTION, *ARRIVAL, "txn_date", "amount", "category")
+    keys = {GROUP_TOTALS: GROUP_YEAR, COUNTED: TRANSACTION}
+    return start_batches(books, "group_net", sightings, group_net_batch, options, keys=keys)
 
 
 def read_group_net(books: Books) -> DataFrame:
@@ -138,8 +150,9 @@ def read_group_net(books: Books) -> DataFrame:
 def staging_batch(out: Outputs, matches: DataFrame) -> None:
     """Append the first sighting of each matching transaction that no earlier batch has staged."""
     first = first_per_key(matches, TRANSACTION, *ARRIVAL)
-    staged = out.books.stored(STAGED).read(first.limit(0), before=out.label)
-    out.patch(STAGED, first.join(staged, list(TRANSACTION), "left_anti"))
+    if (staged := out.books.stored(STAGED).read(before=out.label)) is not None:
+        first = look_up(first, staged, TRANSACTION, "left_anti")
+    out.patch(STAGED, first)
 
 
 def start_staging(books: Books, *, landing: str, options: StreamOptions = StreamOptions()) -> StreamingQuery:

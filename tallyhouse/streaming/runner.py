@@ -1,6 +1,6 @@
 """Starting streams, and handing their batches to idempotent writers."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,11 +20,13 @@ class StreamOptions:
     every: keep running and look for files at this interval, such as "1 minute", instead of stopping when done
     files_per_batch: most landed files per batch
     state_partitions: partitions of a stream's state, fixed at its first start; by default the shuffle partitions
+    max_patches: batches after which a table's patches are folded into one full version
     """
 
     every: str | None = None
     files_per_batch: int | None = None
     state_partitions: int | None = None
+    max_patches: int = 200
 
 
 def read_landed(books: Books, landing: str, table: str, options: StreamOptions) -> DataFrame:
@@ -56,12 +58,15 @@ def start_batches(
     stream: DataFrame,
     handle: Callable[[Outputs, DataFrame], None],
     options: StreamOptions,
+    *,
+    keys: Mapping[str, Sequence[str]] | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``handle`` with each batch, and with outputs that are labelled by the batch's number.
 
     A write whose label is already stored is skipped. If ``handle`` also reads tables as they were ``before`` its
-    label, a batch that is repeated after a crash completes exactly the writes that were missing.
+    label, a batch that is repeated after a crash completes exactly the writes that were missing. ``keys`` names
+    the keys of those outputs whose patches replace rows instead of adding them.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -69,6 +74,8 @@ def start_batches(
             rows = materialize(batch, books.spark)
             with Outputs(books, f"{name}-{batch_id}") as out:
                 handle(out, rows)
+            for table in out.written:
+                books.fold_patches(table, (keys or {}).get(table, ()), options.max_patches)
             log.info("%s: %s", out.label, out.figures)
 
     return start(books, name, stream.writeStream.outputMode(output_mode).foreachBatch(on_batch), options)

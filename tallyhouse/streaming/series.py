@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.numbers import money_sum, month_number
+from tallyhouse.jobs.outputs import Outputs
 from tallyhouse.operators.cleaning import expenses, visible, with_named_merchant
 from tallyhouse.schema import HOUSEHOLD
 from tallyhouse.sources.books import LEDGER, Books
@@ -33,13 +34,18 @@ def repeat_merchants(ledger: DataFrame, min_months: int = 3) -> DataFrame:
     return series.where(f"months_seen >= {min_months}").withColumn("next_expected", F.expr(f"date_add(last_date, {mean_gap})"))
 
 
+def _publish(out: Outputs, changed: DataFrame) -> None:
+    out.patch(REPEAT_MERCHANTS, changed)
+
+
 def start_series_tracking(books: Books, *, landing: str, options: StreamOptions = StreamOptions()) -> StreamingQuery:
     """Publish the repeat merchants whose figures each batch of ledger rows changes.
 
     landing: the folder whose subfolder ledger_rows receives the rows, in any order
     """
     changed = repeat_merchants(read_landed(books, landing, LEDGER, options))
-    return start_batches(books, "series", changed, lambda out, rows: out.patch(REPEAT_MERCHANTS, rows), options, "update")
+    keys = {REPEAT_MERCHANTS: _SERIES}
+    return start_batches(books, "series", changed, _publish, options, keys=keys, output_mode="update")
 
 
 def read_repeat_merchants(books: Books) -> DataFrame:

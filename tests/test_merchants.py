@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.jobs.review import propose_merchant_terms
-from tallyhouse.operators.charges import transfer_pairs
+from tallyhouse.operators.charges import duplicate_charges, transfer_pairs
 from tallyhouse.operators.merchants.aliases import connected_components
 from tallyhouse.operators.merchants.renames import follow_rules
 from tallyhouse.operators.merchants.similarity import similar_names
@@ -98,3 +98,9 @@ def test_crowds_of_equal_transfers_pair_as_all_pairs_would(make_books):
     books = make_books(ledger_rows=legs, category_records=categories(Transfers=["Transfer"]))
     paired = transfer_pairs(books.ledger(), books.read(CATEGORIES))
     assert_same_rows(paired.toArrow(), run_sql(audits_sql.TRANSFER_PAIRS_SQL, books.source))
+
+
+def test_a_crowd_of_equal_charges_gives_every_pair_once(make_books):
+    charges = [txn(f"t{number}", txn_date=f"2026-01-{1 + number % 4}") for number in range(1200)]
+    pairs = duplicate_charges(make_books(ledger_rows=charges).ledger())
+    assert values(pairs, "count(*)", "count(distinct first_row_no, second_row_no)") == [(1200 * 1199 // 2,) * 2]

@@ -100,3 +100,9 @@ def test_a_search_covers_every_column_to_its_end(make_books):
     assert [row["Matched Patterns"] for row in matches] == ["refund", "#12 | refund"]
     assert job.figures == {"patterns": 2, "matches": 2}
     assert values(review.search_ledger(books, patterns=["Refund"], case_sensitive=True).rows, "txn_id") == ["a"]
+
+
+def test_a_long_pattern_list_finds_the_same_rows(make_books):
+    books = make_books(ledger_rows=[txn("a", notes="Order 123."), txn("b", notes="Order 1234."), txn("c")])
+    job = review.search_ledger(books, patterns=[f"order {number}." for number in range(1000)])
+    assert values(job.rows, "txn_id", "matched_patterns") == [("a", "order 123.")]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import ordered
 from tallyhouse.operators.keyed import first_per_key, last_per_key, look_up, overlay
 from tallyhouse.runtime.scratch import materialize
+from tallyhouse.runtime.sizing import SMALL_INPUT_BYTES
 from tests.support import final_plan, settings, values
 
 
@@ -104,6 +105,7 @@ def test_a_hot_key_is_split_when_it_looks_up_an_aggregate(spark):
     rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, id, 0) as key", "sha1(string(id)) as payload")
     table = spark.range(60_000).groupBy((F.col("id") % 50_000).alias("key")).count()
     tight = {
+        SMALL_INPUT_BYTES: 0,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",

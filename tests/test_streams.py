@@ -87,6 +87,16 @@ def test_each_queue_follows_its_households_latest_run(make_books):
     assert [txn_id for _, txn_id in values(books.queue(), "queue_no", "txn_id")] == ["not pulled", "first", "second"]
 
 
+def test_folding_patches_changes_no_row(make_books):
+    books = make_books(ledger_rows=[txn("a"), txn("kept")], review_queue=[txn("emptied", household_id=2)])
+    feed = Feed(books, pulls.start_refresh, options=StreamOptions(max_patches=1))
+    feed.land(PAGES, page([result("a", amount=-1)], page_id=1), page([], page_id=2, household_id=2)).run()
+    feed.land(PAGES, page([result("a", amount=-2)], page_id=3, run_id=2)).run().crash_and_resume()
+    assert [version.kind for version in books.stored(LEDGER).current()] == ["full"]
+    assert values(books.ledger(), "txn_id", "amount") == [("a", "-2"), ("kept", "-10.00")]
+    assert values(books.queue(), "txn_id", "amount") == [("a", "-2")]
+
+
 def test_a_correction_withdraws_the_earlier_version(make_books):
     books = make_books(category_records=categories(Food=["Groceries"]))
     feed = Feed(books, pulls.start_group_net)

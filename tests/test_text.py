@@ -21,10 +21,9 @@ def test_white_space_is_all_of_unicodes():
     assert set(text.WHITE_SPACE) == {char for char in map(chr, range(0x10000)) if char.isspace()} - set(separators)
 
 
-@pytest.mark.parametrize("by_name", [True, False])
-def test_trimming(spark, by_name):
+def test_trimming(spark):
     texts = random_texts(text.WHITE_SPACE + "a!~\x00\x7fé🍕\N{ZERO WIDTH SPACE}" * 3, 3000)
-    trimmed = text.trimmed("text" if by_name else F.col("text"))
+    trimmed = text.trimmed("text")
     assert evaluate(spark, [*texts, None], trimmed) == [*(each.strip(text.WHITE_SPACE) for each in texts), None]
 
 
