@@ -122,7 +122,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = inspect.getdoc(job).splitlines()[0]
         command = commands.add_parser(name, help=summary, description=summary)
         command.add_argument("--home", required=True, help="the folder for results and updated tables")
-        command.add_argument("--source", help="the folder of input tables, for those that are not stored in the home folder")
+        command.add_argument("--source", help="the folder of the input tables that the home folder does not hold")
         command.add_argument(
             "--location",
             action="append",

@@ -64,7 +64,9 @@ def store_reconciled_queue(out: Outputs, queue: DataFrame, ledger: DataFrame, wi
     return reconciled
 
 
-def apply_edits(books: Books, *, dry_run: bool = True, update_local: bool = False, local_only: bool = False) -> JobResult:
+def apply_edits(
+    books: Books, *, dry_run: bool = True, update_local: bool = False, local_only: bool = False
+) -> JobResult:
     """Validate the edits and, if asked, patch the ledger and the queue with those that the service accepted.
 
     dry_run: only write the change plan and the rejects
@@ -96,7 +98,8 @@ def reconcile_queue(books: Books) -> JobResult:
     """Bring the review queue in step with the accepted edits: patch it, drop reviewed rows, add reopened ones."""
     winners = materialize(accepted_edits(books, validated_edits(books)))
     with Outputs(books) as out:
-        reconciled = store_reconciled_queue(out, books.queue(["txn_id"], optional=True), books.ledger(["txn_id"]), winners)
+        queue = books.queue(["txn_id"], optional=True)
+        reconciled = store_reconciled_queue(out, queue, books.ledger(["txn_id"]), winners)
     return out.result(reconciled)
 
 
@@ -116,7 +119,8 @@ def replay_edits(books: Books, *, update_id: str | None = None, ledger_only: boo
     rows = ledger.withColumnRenamed("row_no", "source_no").withColumn("target", F.lit("ledger"))
     if not ledger_only:
         with out:
-            reconciled = store_reconciled_queue(out, books.queue(["txn_id"], optional=True, before=update_id), ledger, winners)
+            queue = books.queue(["txn_id"], optional=True, before=update_id)
+            reconciled = store_reconciled_queue(out, queue, ledger, winners)
         queued = reconciled.withColumn("target", F.expr("if(origin = 'queue', 'queue', 'requeued')")).drop("origin")
         rows = rows.unionByName(queued, allowMissingColumns=True)
     return out.result(rows, complete={LEDGER, QUEUE} <= set(out.written))

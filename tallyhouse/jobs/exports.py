@@ -35,7 +35,8 @@ def export_transactions(books: Books, *, replace_ledger: bool = False) -> JobRes
         for name, rows in (("all_transactions", ledger), ("unreviewed_transactions", queue)):
             out.write(f"{name}.csv", with_headers(rows.select(*place, *CELLS), place), "csv")
             out.write(f"{name}.json", pages.nested_results(rows, place), "json")
-        out.measure(parsed, total="coalesce(sum(array_size(results.id)), 0)", unreadable_pages="count_if(results.id is null)")
+        sizes = parsed.selectExpr("array_size(results.id) as size")
+        out.measure(sizes, total="coalesce(sum(size), 0)", unreadable_pages="count_if(size is null)")
         out.measure(queue, unreviewed="count(*)")
         if replace_ledger:
             runs = merges.latest_runs(parsed)
@@ -92,7 +93,8 @@ def export_name_id_maps(books: Books) -> JobResult:
         for kind, name in names.items():
             own = entries.where(F.col("kind") == kind).select("entry_name", "entry_id")
             out.write(f"{name}.json", own.agg(as_object), "text")
-            out.write(f"{name}.csv", own.orderBy("entry_name").toDF(f"{kind.title()} Name", f"{kind.title()} ID"), "csv")
+            headers = (f"{kind.title()} Name", f"{kind.title()} ID")
+            out.write(f"{name}.csv", own.orderBy("entry_name").toDF(*headers), "csv")
     with out:
         for name in names.values():
             out.measure(read_name_id_map(books.spark, out.written[f"{name}.json"]), **{f"usable_{name}": "count(*)"})

@@ -18,6 +18,8 @@ from tallyhouse.sources.books import CATEGORIES, Books
 
 CATEGORY_MODEL = "category_model"
 
+_SUGGESTION = ("suggested_category", "score")
+
 
 def suggest_categories(books: Books, *, retrain: bool = True) -> JobResult:
     """Suggest a category for every row that awaits review, and write the suggestions as an edit file.
@@ -36,16 +38,16 @@ def suggest_categories(books: Books, *, retrain: bool = True) -> JobResult:
         with out:
             out.write(CATEGORY_MODEL, suggestions.train(training))
     scored = suggestions.suggest(suggestions.with_usable_category(unreviewed(ledger), categories), stored.read())
-    scored = materialize(scored.select("row_no", HOUSEHOLD, "txn_id", "merchant", "filed_as", "suggested_category", "score"))
+    scored = materialize(scored.select("row_no", HOUSEHOLD, "txn_id", "merchant", "filed_as", *_SUGGESTION))
     with out:
-        edit_file = identified(scored).orderBy(HOUSEHOLD, "row_no").select(HOUSEHOLD, TXN_KEY, "suggested_category", "score")
-        out.write("suggested_edits.csv", edit_file.toDF(HOUSEHOLD, HEADERS["txn_id"], HEADERS["category"], "Score"), "csv")
+        edits = identified(scored).orderBy(HOUSEHOLD, "row_no").select(HOUSEHOLD, TXN_KEY, *_SUGGESTION)
+        out.write("suggested_edits.csv", edits.toDF(HOUSEHOLD, HEADERS["txn_id"], HEADERS["category"], "Score"), "csv")
         out.measure(
             suggestions.with_baseline(scored.where("filed_as is not null"), training),
             model_accuracy="avg(int(suggested_category = filed_as))",
             baseline_accuracy="avg(int(baseline_category = filed_as))",
         )
-    return out.result(scored.select("row_no", HOUSEHOLD, "suggested_category", "score"))
+    return out.result(scored.select("row_no", HOUSEHOLD, *_SUGGESTION))
 
 
 def forecast_spend(books: Books, *, quarter_start: date) -> JobResult:
@@ -76,9 +78,10 @@ def segment_households(books: Books, *, segment_count: int = 5) -> JobResult:
     profiles = materialize(segments.spending_profiles(books.ledger(["amount", "category"]), categories, groups))
     segmented = materialize(segments.with_segment(profiles, segment_count))
     means = segments.segment_means(segmented, groups)
-    households = segments.with_distance(segmented, means).select(HOUSEHOLD, "total_spend", "top_group", "segment", "distance")
-    shares = F.explode(F.map_from_arrays(constant(groups, "array<string>"), "mean_profile")).alias("group_name", "mean_share")
+    households = segments.with_distance(segmented, means).drop("profile")
+    by_group = F.map_from_arrays(constant(groups, "array<string>"), "mean_profile")
+    shares = means.select("segment", "households", F.explode(by_group).alias("group_name", "mean_share"))
     with Outputs(books) as out:
-        out.write("segment_profiles.csv", means.select("segment", "households", shares).orderBy("segment", "group_name"), "csv")
+        out.write("segment_profiles.csv", shares.orderBy("segment", "group_name"), "csv")
         out.write("household_segments", households)
     return out.result(households)

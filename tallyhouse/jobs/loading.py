@@ -26,7 +26,8 @@ def _in_layout(rows: DataFrame, table: str) -> DataFrame:
         (F.col(field.name) if field.name in rows.columns else F.lit(None)).try_cast(field.dataType).alias(field.name)
         for field in layout
     ]
-    return rows.select(*standard, *[quoted(name) for name in rows.columns if name not in (*layout.names, *files.FILE_ORDER)])
+    extras = [quoted(name) for name in rows.columns if name not in (*layout.names, *files.FILE_ORDER)]
+    return rows.select(*standard, *extras)
 
 
 def load_files(
@@ -68,7 +69,7 @@ def load_files(
         raise SetupError(f"files can be loaded into {', '.join(readers)}, but not into {table!r}")
     records = materialize(readers[table](files.read_files(books.spark, paths, household_id)))
     if HOUSEHOLD in records.columns and not records.where(F.isnull(HOUSEHOLD)).isEmpty():
-        raise SetupError("some rows belong to no household: name one, or put each household's files in a folder with its number")
+        raise SetupError("some rows belong to no household: name one, or put the files in a folder with its number")
     existing = books.read(table, optional=True)
     existing = existing if append else existing.limit(0)
     if table == tables.EDITS:

@@ -63,7 +63,7 @@ class Outputs:
         table = self.books.stored(name, file_format)
         self._start(self.written, lambda: {name: table.patch(rows, self.label)})
 
-    def write_report(self, report: str, sheets: Mapping[str, DataFrame]) -> None:
+    def write_report(self, report: str, /, **sheets: DataFrame) -> None:
         """Write each sheet of a report as its own CSV table."""
         for sheet, rows in sheets.items():
             self.write(f"{report}/{sheet}", rows, "csv")

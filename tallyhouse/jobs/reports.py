@@ -40,13 +40,16 @@ def group_net_report(books: Books, *, as_of_year: int | None = None, include_unm
         out.write("quarantine/group_net_rows", invalid_rows(ledger, ("txn_date", "amount")))
         out.measure(ledger, rows_read="count(*)")
         out.measure(category_groups(categories), mappings_loaded="count(*)")
-        report = materialize(totals.group_net_by_year(ledger, categories, as_of_year, include_unmapped=include_unmapped))
+        net = totals.group_net_by_year(ledger, categories, as_of_year, include_unmapped=include_unmapped)
+        report = materialize(net)
         out.write("group_net_by_year.csv", _in_order(report), "csv")
     return out.result(report)
 
 
 def yearly_pivot_report(
-    books: Books, *, years: Sequence[int] = (), exclude_groups: Sequence[str] = (), exclude_categories: Sequence[str] = ()
+    books: Books, *, years: Sequence[int] = (), exclude_groups: Sequence[str] = (), exclude_categories: Sequence[
+        str
+    ] = ()
 ) -> JobResult:
     """Write yearly amounts by group, category, merchant, account and tag, with totals.
 
@@ -65,7 +68,7 @@ def yearly_pivot_report(
             rows_included="coalesce(sum(row_count) filter (where txn_year is not null and not excluded), 0)",
         )
         report = materialize(yearly.yearly_pivots(amounts, years))
-        out.write_report("yearly_pivots", split_sheets(report, LEDGER_SHEETS | TAG_SHEETS))
+        out.write_report("yearly_pivots", **split_sheets(report, LEDGER_SHEETS | TAG_SHEETS))
     return out.result(report, years=years)
 
 
@@ -84,10 +87,10 @@ def business_report(
     rows = materialize(business.business_rows(ledger, categories, groups, fiscal_year))
     folder = f"business_{fiscal_year}"
     with Outputs(books) as out:
-        out.write_report(folder, {"transactions": _in_order(business.business_detail(rows))})
+        out.write_report(folder, transactions=_in_order(business.business_detail(rows)))
         out.measure(rows, transactions="count(*)")
         report = materialize(business.business_summary(rows, ledger, groups))
-        out.write_report(folder, split_sheets(report, LEDGER_SHEETS | TAG_SHEETS))
+        out.write_report(folder, **split_sheets(report, LEDGER_SHEETS | TAG_SHEETS))
     return out.result(report, groups=groups)
 
 
@@ -114,10 +117,11 @@ def tag_activity_report(
         out.measure(tags.in_window(ledger, windows), rows_in_window="count(*)")
         out.measure(tagged, rows_tagged="count(distinct row_no)", distinct_tags="count(distinct tag)")
         summary = share(tags.tag_summary(tagged))
-        out.write_report("tag_activity", {"summary": _in_order(summary), "year_pivot": _in_order(tags.tag_year_pivot(tagged, years))})
+        pivot = tags.tag_year_pivot(tagged, years)
+        out.write_report("tag_activity", summary=_in_order(summary), year_pivot=_in_order(pivot))
         breakdowns = split_sheets(materialize(tags.tag_breakdowns(tagged)), tags.BREAKDOWN_SHEETS, fold_keys=False)
-        out.write_report("tag_activity", {f"by_{sheet}": rows for sheet, rows in breakdowns.items()})
-        out.write_report("tag_activity", {f"detail_{name}": rows for name, rows in tags.sorted_details(tagged).items()})
+        out.write_report("tag_activity", **{f"by_{sheet}": rows for sheet, rows in breakdowns.items()})
+        out.write_report("tag_activity", **tags.sorted_details(tagged))
     return out.result(summary)
 
 
@@ -126,18 +130,21 @@ def backlog_report(books: Books) -> JobResult:
     queue = books.queue(["txn_id", "account", "merchant", "category", "amount"])
     rows = materialize(backlog.backlog_rows(queue, books.read(ACCOUNTS, optional=True)))
     with Outputs(books) as out:
-        out.write_report("backlog", {"transactions": _in_order(backlog.with_household_total(backlog.backlog_detail(rows)))})
+        detail = backlog.with_household_total(backlog.backlog_detail(rows))
+        out.write_report("backlog", transactions=_in_order(detail))
         out.measure(rows, rows_read="count(*)")
         report = materialize(backlog.backlog_summary(rows))
-        out.write_report("backlog", split_sheets(report, backlog.BACKLOG_SHEETS))
+        out.write_report("backlog", **split_sheets(report, backlog.BACKLOG_SHEETS))
         matrices = materialize(backlog.count_matrices(queue))
         for matrix in backlog.MATRICES:
             cells = matrices.where(F.col("matrix") == matrix).drop("matrix")
-            out.write_report("backlog", {f"{matrix}_matrix": _in_order(cells, "row_pos", "col_key")})
+            out.write(f"backlog/{matrix}_matrix", _in_order(cells, "row_pos", "col_key"), "csv")
     return out.result(report)
 
 
-def recurring_analysis(books: Books, options: RecurringOptions = RecurringOptions(), terms: Sequence[str] = ()) -> RecurringSpend:
+def recurring_analysis(
+    books: Books, options: RecurringOptions = RecurringOptions(), terms: Sequence[str] = ()
+) -> RecurringSpend:
     """The recurring-spend analysis of the books, selected by ``terms`` or else by the options' term list."""
     lines = numbered(terms) or books.term_lines(options.term_list)
     return RecurringSpend(books.ledger(_REPORTED_CELLS), books.read(CATEGORIES, optional=True), lines, options)
@@ -166,35 +173,44 @@ def recurring_spend_report(
             "candidates": _in_order(candidates),
             "action_plan": _in_order(views.action_plan(candidates)),
         }
-        out.write_report("recurring_spend", {name: views.for_reading(sheet) for name, sheet in sheets.items()})
+        out.write_report("recurring_spend", **{name: views.for_reading(sheet) for name, sheet in sheets.items()})
         out.measure(analysis.expenses, rows_analyzed="count(*)")
         out.measure(candidates, candidates="count(*)", high_priority="count_if(priority = 'High')")
     return out.result(candidates)
 
 
-def recurring_run_summary(books: Books, *, options: RecurringOptions = RecurringOptions(), terms: Sequence[str] = ()) -> JobResult:
+def recurring_run_summary(
+    books: Books, *, options: RecurringOptions = RecurringOptions(), terms: Sequence[str] = ()
+) -> JobResult:
     """Write only the figures and options of a recurring-spend run, as a table of settings and values.
 
     terms: the groups or category terms to analyse; by default the list recurring_groups or recurring_categories
     """
     summary = materialize(replace(recurring_analysis(books, options, terms), keep=materialize).run_summary)
     with Outputs(books) as out:
-        out.write_report("recurring_spend", {"summary": _in_order(views.settings_table(summary, options))})
+        out.write_report("recurring_spend", summary=_in_order(views.settings_table(summary, options)))
     return out.result(summary)
 
 
-def export_wide_pivots(books: Books, *, width: int = 40, options: RecurringOptions = RecurringOptions()) -> JobResult:
+def export_wide_pivots(
+    books: Books, *, width: int = 40, household_id: int | None = None, options: RecurringOptions = RecurringOptions()
+) -> JobResult:
     """Write the backlog count matrices and the recurring monthly trend as zero-filled grids for a spreadsheet.
 
     width: most value columns side by side; a wider grid continues in further panels below
+    household_id: also write this household's grids as ordinary tables, each column under its own header
     """
     if width < 1:
         raise SetupError("a grid must be at least one column wide")
     trend = views.monthly_trend(replace(recurring_analysis(books, options), keep=materialize).candidate_rows, options)
     matrices = materialize(backlog.count_matrices(books.queue(["txn_id", "account", "merchant", "category"])))
-    grids = materialize(wide.to_grids(materialize(wide.matrix_cells(matrices).unionByName(wide.trend_cells(trend))), width))
+    cells = materialize(wide.matrix_cells(matrices).unionByName(wide.trend_cells(trend)))
+    grids = materialize(wide.to_grids(cells, width))
     with Outputs(books) as out:
         for grid in (*backlog.MATRICES, "monthly_trend"):
-            lines = grids.where(F.col("grid") == grid).drop("grid")
-            out.write_report("wide_pivots", {grid: _in_order(lines, "panel", "row_pos")})
+            in_grid = F.col("grid") == grid
+            out.write(f"wide_pivots/{grid}", _in_order(grids.where(in_grid).drop("grid"), "panel", "row_pos"), "csv")
+            if household_id is not None:
+                table = wide.to_table(cells.where(in_grid & (F.col(HOUSEHOLD) == household_id)))
+                out.write(f"wide_pivots_{household_id}/{grid}", table, "csv")
     return out.result(grids)

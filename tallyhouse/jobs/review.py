@@ -43,7 +43,8 @@ def _continuing(batch: DataFrame, staged: DataFrame | None) -> DataFrame:
         return batch.withColumn("run_no", F.lit(1))
     ends = staged.groupBy(HOUSEHOLD).agg(F.max("pos").alias("_end"))
     run_no = highest(staged, "run_no") + 1
-    return look_up(batch, ends, [HOUSEHOLD]).withColumns({"pos": F.expr("pos + coalesce(_end, 0)"), "run_no": run_no}).drop("_end")
+    continued = {"pos": F.expr("pos + coalesce(_end, 0)"), "run_no": run_no}
+    return look_up(batch, ends, [HOUSEHOLD]).withColumns(continued).drop("_end")
 
 
 def review_filter(
@@ -124,8 +125,10 @@ def copy_requested_rows(books: Books, *, ids: Sequence[str] = (), household_id:
         raise EmptySelectionError("no transaction id is requested")
     answers = materialize(review.rows_for_ids(ledger, requested))
     with Outputs(books) as out:
-        out.write(BATCH, _as_file(_continuing(answers.where("found").drop("found", "requested_id"), None), "row_no"), "csv")
-        out.write("missing_ids.csv", answers.where("not found").select(HOUSEHOLD, "pos", "requested_id").orderBy(HOUSEHOLD, "pos"), "csv")
+        found = answers.where("found").drop("found", "requested_id")
+        missing = answers.where("not found").select(HOUSEHOLD, "pos", "requested_id")
+        out.write(BATCH, _as_file(_continuing(found, staged=None), "row_no"), "csv")
+        out.write("missing_ids.csv", missing.orderBy(HOUSEHOLD, "pos"), "csv")
         out.measure(answers, requested="count(*)", copied="count_if(found)", missing="count_if(not found)")
     return out.result(answers)
 
@@ -139,7 +142,8 @@ def search_ledger(books: Books, *, patterns: Sequence[str] = (), case_sensitive:
     patterns = patterns or books.terms("patterns", comments=False)
     ledger = books.ledger()
     extras = [name for name, data_type in ledger.dtypes if name not in CELLS and data_type == "string"]
-    matches = materialize(review.search_cells(ledger, patterns, case_sensitive=case_sensitive, columns=[*CELLS, *extras]))
+    columns = [*CELLS, *extras]
+    matches = materialize(review.search_cells(ledger, patterns, case_sensitive=case_sensitive, columns=columns))
     with Outputs(books) as out:
         listing = matches.orderBy(HOUSEHOLD, "row_no").withColumnRenamed("matched_patterns", "Matched Patterns")
         out.write("pattern_matches.csv", with_headers(listing, (HOUSEHOLD, "row_no", "Matched Patterns")), "csv")

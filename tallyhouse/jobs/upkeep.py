@@ -40,7 +40,9 @@ def import_edit_files(books: Books, *, raw_ids: bool = False) -> JobResult:
     with Outputs(books) as out:
         out.write("imported_edits", uploads.edit_records(opened, raw_ids=raw_ids))
         out.write("quarantine/edit_files", opened.where("reason is not null").select(*_FILE, "reason"))
-        out.measure(opened, edits="coalesce(sum(if(reason is null, size(edits), 0)), 0)", rejected_files="count(reason)")
+        out.measure(
+            opened, edits="coalesce(sum(if(reason is null, size(edits), 0)), 0)", rejected_files="count(reason)"
+        )
     return out.result(books.stored("imported_edits").read())
 
 

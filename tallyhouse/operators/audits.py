@@ -67,13 +67,14 @@ def export_diff(ledger: DataFrame, parsed: DataFrame) -> DataFrame:
     """Where the ledger and a full pull differ in meaning, for the households that were pulled."""
     pages = share(readable_pages(parsed))
     households = pages.select(HOUSEHOLD).distinct()
-    ours = look_up(identified(ledger).select(*TRANSACTION, "row_no", *DETAIL_CELLS), households, [HOUSEHOLD], "left_semi")
+    keyed = identified(ledger).select(*TRANSACTION, "row_no", *DETAIL_CELLS)
+    ours = look_up(keyed, households, [HOUSEHOLD], "left_semi")
     local = last_per_key(ours, TRANSACTION, "row_no")
     remote = latest_pulled(pages).select(*TRANSACTION, "page_id", F.struct(*DETAIL_CELLS).alias("remote"))
     changed = names_where({cell: differs(cell, cell, f"remote.{cell}") for cell in DETAIL_CELLS})
     compared = evaluate_once(
         local.join(remote, list(TRANSACTION), "full"),
-        status=F.expr("case when page_id is null then 'only_local' when row_no is null then 'only_remote' else 'changed' end"),
+        status=F.expr("if(page_id is null, 'only_local', if(row_no is null, 'only_remote', 'changed'))"),
         changed_fields=F.when(F.expr("page_id is null or row_no is null"), "").otherwise(changed),
     )
     return compared.where("status <> 'changed' or changed_fields <> ''").selectExpr(

@@ -129,7 +129,8 @@ def flatten_accounts(accounts: DataFrame, type_options: DataFrame) -> DataFrame:
         }
     )
     order = [*map(F.lower, ("account_group", "account_type", "institution", "account")), "record_no"]
-    return with_position(flat.drop("display_name", "subtype", "option_no", "_caption", "_group_key"), [HOUSEHOLD], order)
+    helpers = ("display_name", "subtype", "option_no", "_caption", "_group_key")
+    return with_position(flat.drop(*helpers), [HOUSEHOLD], order)
 
 
 def attach_account_subtype(rows: DataFrame, accounts: DataFrame) -> DataFrame:

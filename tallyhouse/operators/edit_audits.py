@@ -81,7 +81,11 @@ def conflicts(validated: DataFrame) -> DataFrame:
         carried.groupBy(*TRANSACTION, "field", _meaning_by_field("text"))
         .agg(F.expr("count(*) as edits"), F.expr("max(edit_no) as edit_no"))
         .groupBy(*TRANSACTION, "field")
-        .agg(F.expr("sum(edits) as edit_count"), F.expr("count(*) as value_count"), F.expr("max(edit_no) as last_edit_no"))
+        .agg(
+            F.expr("sum(edits) as edit_count"),
+            F.expr("count(*) as value_count"),
+            F.expr("max(edit_no) as last_edit_no"),
+        )
     )
     winner = F.max("last_edit_no").over(Window.partitionBy(*TRANSACTION))
     flagged = fields.withColumn("discarded", winner > F.col("last_edit_no"))

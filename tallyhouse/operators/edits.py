@@ -66,9 +66,8 @@ def validate_edits(edits: DataFrame, categories: DataFrame, tags: DataFrame) ->
         **{cell: is_invalid(cell) for cell in ("amount", "txn_date", "hidden", "needs_review")},
         "tags": F.expr("size(array_compact(resolved_tags)) < size(resolved_tags)"),
     }
-    first_failure = F.coalesce(
-        F.when(F.isnull(TXN_KEY), "txn_id"), *[F.when(carries(cell) & failed, cell) for cell, failed in failures.items()]
-    )
+    verdicts = [F.when(carries(cell) & failed, cell) for cell, failed in failures.items()]
+    first_failure = F.coalesce(F.when(F.isnull(TXN_KEY), "txn_id"), *verdicts)
     return evaluate_once(look_up(keyed, category_ids, ["_category"]), reject_field=first_failure).drop("_category")
 
 
@@ -93,7 +92,9 @@ def change_plan(validated: DataFrame) -> DataFrame:
 
     A rejected edit keeps its row, with nothing but its ``reject_field``.
     """
-    is_set = {cell: carries(cell) & is_filled(cell) if cell in _NOT_CLEARABLE else carries(cell) for cell in PLAN_FIELDS}
+    is_set = {
+        cell: carries(cell) & is_filled(cell) if cell in _NOT_CLEARABLE else carries(cell) for cell in PLAN_FIELDS
+    }
     values = {
         "category": F.col("resolved_category"),
         "merchant": cleaned("merchant"),
@@ -112,7 +113,9 @@ def change_plan(validated: DataFrame) -> DataFrame:
 
 def with_delivery(edits: DataFrame, acks: DataFrame) -> DataFrame:
     """Add how many distinct answers each edit got (``attempts``), and whether one accepted it (``delivered``)."""
-    answers = acks.groupBy("edit_no").agg(F.count_distinct("ack_id").alias("attempts"), F.bool_or("ok").alias("delivered"))
+    answers = acks.groupBy("edit_no").agg(
+        F.count_distinct("ack_id").alias("attempts"), F.bool_or("ok").alias("delivered")
+    )
     return edits.join(answers, "edit_no", "left").fillna({"attempts": 0, "delivered": False})
 
 

@@ -22,7 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.where("a <> b").distinct())
     for seed in count():
         ends = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) as (node, choice)")
-        merged = materialize(ends.groupBy("node").agg(F.expr(f"min_by(choice, struct(xxhash64({seed}, choice), choice)) as component")))
+        lowest = F.min_by("choice", F.struct(F.xxhash64(F.lit(seed), "choice"), "choice"))
+        merged = materialize(ends.groupBy("node").agg(lowest.alias("component")))
         merges.append(merged)
         for end in "ab":
             edges = look_up(edges, merged.toDF(end, f"new_{end}"), [end], "inner")

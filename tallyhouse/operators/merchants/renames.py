@@ -20,8 +20,8 @@ def rename_rules(edits: DataFrame, ledger: DataFrame) -> DataFrame:
     names = identified(ledger).select(*TRANSACTION, "row_no", cleaned("merchant").alias("old_name"))
     edited = look_up(names, naming.select(*TRANSACTION).distinct(), TRANSACTION, "left_semi")
     renames = look_up(naming, last_per_key(edited, TRANSACTION, "row_no"), TRANSACTION, "inner")
-    latest = last_per_key(renames.where("old_name <> next_name").select(*_RULE, "edit_no", "next_name"), _RULE, "edit_no")
-    return latest.drop("edit_no")
+    changes = renames.where("old_name <> next_name").select(*_RULE, "edit_no", "next_name")
+    return last_per_key(changes, _RULE, "edit_no").drop("edit_no")
 
 
 def follow_rules(rules: DataFrame) -> DataFrame:
@@ -46,7 +46,10 @@ def follow_rules(rules: DataFrame) -> DataFrame:
         if unfinished == before:
             break
     return progress.selectExpr(
-        *rules.columns, "if(finished, reached, null) as final_name", "int(if(finished, hops, null)) as hops", "not finished as looped"
+        *rules.columns,
+        "if(finished, reached, null) as final_name",
+        "int(if(finished, hops, null)) as hops",
+        "not finished as looped",
     )
 
 

@@ -22,6 +22,11 @@ from tallyhouse.schema import HOUSEHOLD
 _LONGEST_PAIRED = 64
 
 
+def _at_least(part: str, whole: str, share: Fraction) -> str:
+    """SQL that compares a ratio with ``share`` in whole numbers, and so exactly."""
+    return f"{part} * {share.denominator}L >= {whole} * {share.numerator}L"
+
+
 def _ranked_trigrams(ledger: DataFrame) -> DataFrame:
     """Each distinct name with its row count and its trigrams, those rarest in the household first."""
     names = with_named_merchant(ledger, fold=True).groupBy(HOUSEHOLD, "merchant").agg(F.count("*").alias("rows"))
@@ -53,7 +58,7 @@ def similar_names(ledger: DataFrame, min_similarity: float = 0.7) -> DataFrame:
     names = materialize(_ranked_trigrams(ledger))
     signed = _signatures(names, threshold)
     sides = [signed.toDF(HOUSEHOLD, "signature", f"name_{side}", f"size_{side}") for side in "ab"]
-    close_in_size = f"least(size_a, size_b) * {threshold.denominator}L >= greatest(size_a, size_b) * {threshold.numerator}L"
+    close_in_size = _at_least("least(size_a, size_b)", "greatest(size_a, size_b)", threshold)
     pairs = sides[0].join(sides[1], [HOUSEHOLD, "signature"]).where(f"name_a < name_b and {close_in_size}")
     pairs = pairs.select(HOUSEHOLD, "name_a", "name_b").distinct()
     for side in "ab":
@@ -62,6 +67,6 @@ def similar_names(ledger: DataFrame, min_similarity: float = 0.7) -> DataFrame:
     return (
         evaluate_once(pairs, shared=F.size(F.array_intersect("grams_a", "grams_b")))
         .withColumn("either", F.expr("size(grams_a) + size(grams_b) - shared"))
-        .where(f"shared * {threshold.denominator}L >= either * {threshold.numerator}L")
+        .where(_at_least("shared", "either", threshold))
         .selectExpr(HOUSEHOLD, "name_a", "name_b", "shared / either as similarity", "rows_a", "rows_b")
     )

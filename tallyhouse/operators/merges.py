@@ -153,4 +153,5 @@ def repeated_transactions(ledger: DataFrame) -> DataFrame:
 def mark_copies(ledger: DataFrame, repeated: DataFrame) -> DataFrame:
     """Add ``copies``, ``conflicting`` and ``kept_row_no``, the row that supersedes this one or the row itself."""
     marked = look_up(with_txn_key(ledger), repeated, TRANSACTION).drop(TXN_KEY)
-    return marked.fillna({"copies": 1, "conflicting": False}).withColumn("kept_row_no", F.coalesce("kept_row_no", "row_no"))
+    completed = marked.fillna({"copies": 1, "conflicting": False})
+    return completed.withColumn("kept_row_no", F.coalesce("kept_row_no", "row_no"))

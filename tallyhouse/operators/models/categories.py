@@ -38,7 +38,8 @@ def with_usable_category(ledger: DataFrame, categories: DataFrame) -> DataFrame:
     """Add ``filed_as``: the row's category if it is a known one that says something, else null."""
     usable = known_names(categories, "category").where(F.col("entry_name") != UNCATEGORIZED)
     keyed = ledger.withColumn("_category", cleaned("category"))
-    return look_up(keyed, usable.selectExpr("entry_name as _category", "entry_name as filed_as"), ["_category"]).drop("_category")
+    names = usable.selectExpr("entry_name as _category", "entry_name as filed_as")
+    return look_up(keyed, names, ["_category"]).drop("_category")
 
 
 def training_rows(ledger: DataFrame, categories: DataFrame) -> DataFrame:
@@ -73,14 +74,17 @@ def _traits() -> Column:
 def train(training: DataFrame) -> DataFrame:
     """The model: per ``trait``, the ``votes`` for the categories most often seen with it."""
     profiles = _with_profile(training).groupBy(*_PROFILE, "filed_as").agg(F.count("*").alias("rows"))
-    seen = profiles.select(_traits(), "filed_as", "rows").groupBy("trait", "weight", "filed_as").agg(F.sum("rows").alias("rows"))
+    sightings = profiles.select(_traits(), "filed_as", "rows")
+    seen = sightings.groupBy("trait", "weight", "filed_as").agg(F.sum("rows").alias("rows"))
     # The list has at most one entry per known category.
+    commonest_first = "sort_array(collect_list(struct(-rows, filed_as, rows)))"
     traits = seen.groupBy("trait", "weight").agg(
-        F.expr(f"slice(sort_array(collect_list(struct(-rows, filed_as, rows))), 1, {_CATEGORIES_PER_TRAIT}) as leaders"),
+        F.expr(f"slice({commonest_first}, 1, {_CATEGORIES_PER_TRAIT}) as leaders"),
         F.expr("sum(rows) as total"),
     )
     vote = f"ceil({_VOTE_UNIT} * weight * pow(leaders[0].rows / total, 2) * leader.rows / (total + 1))"
-    return traits.selectExpr("trait", f"transform(leaders, leader -> struct(leader.filed_as as category, {vote} as vote)) as votes")
+    votes = f"transform(leaders, leader -> struct(leader.filed_as as category, {vote} as vote))"
+    return traits.selectExpr("trait", f"{votes} as votes")
 
 
 def suggest(rows: DataFrame, model: DataFrame) -> DataFrame:
@@ -106,6 +110,7 @@ def with_baseline(rows: DataFrame, training: DataFrame) -> DataFrame:
     counts = share(training.groupBy(merchant.alias("_merchant"), "filed_as").agg(F.count("*").alias("rows")))
     commonest = [F.desc("rows"), "filed_as"]
     by_merchant = top_per_group(counts, ["_merchant"], commonest, 1).selectExpr("_merchant", "filed_as as _usual")
-    overall = counts.groupBy("filed_as").agg(F.sum("rows").alias("rows")).orderBy(*commonest).limit(1).select("filed_as")
+    by_category = counts.groupBy("filed_as").agg(F.sum("rows").alias("rows"))
+    overall = by_category.orderBy(*commonest).limit(1).select("filed_as")
     joined = look_up(rows.withColumn("_merchant", merchant), by_merchant, ["_merchant"])
     return joined.withColumn("baseline_category", F.coalesce("_usual", overall.scalar())).drop("_merchant", "_usual")

@@ -53,7 +53,10 @@ def quarterly_spend(ledger: DataFrame, categories: DataFrame, quarter_start: dat
 
 def _year_before(target: int) -> list[str]:
     quarters = [f"q{target + lag}" for lag in range(1, _LAGS + 1)]
-    return [f"cast(array({', '.join(quarters)}) as array<double>) as lags", f"double({' + '.join(quarters)}) / {_LAGS} as level"]
+    return [
+        f"cast(array({', '.join(quarters)}) as array<double>) as lags",
+        f"double({' + '.join(quarters)}) / {_LAGS} as level",
+    ]
 
 
 def fit(quarters: DataFrame) -> ForecastModel:

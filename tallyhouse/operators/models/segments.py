@@ -17,7 +17,8 @@ _PROFILES_PER_TASK = 200_000
 
 def spending_profiles(ledger: DataFrame, categories: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per household: its total spend, its top group, and its ``profile``, the share of each of ``groups``."""
-    spend = group_spending(ledger, categories, dated=False).groupBy(HOUSEHOLD, "group_name").agg(F.sum("flow").alias("spend"))
+    expenses = group_spending(ledger, categories, dated=False)
+    spend = expenses.groupBy(HOUSEHOLD, "group_name").agg(F.sum("flow").alias("spend"))
     households = spend.groupBy(HOUSEHOLD).agg(
         money_sum("spend").alias("total_spend"),
         F.expr("min_by(group_name, struct(-spend, group_name)) as top_group"),
@@ -54,4 +55,4 @@ def with_distance(segmented: DataFrame, means: DataFrame) -> DataFrame:
     """Add each household's Euclidean ``distance`` from the mean of its segment. There is one mean per segment."""
     squares = "zip_with(profile, mean_profile, (own, mean) -> pow(own - mean, 2))"
     distance = F.expr(f"sqrt(aggregate({squares}, 0D, (sum, square) -> sum + square))")
-    return segmented.join(F.broadcast(means), "segment").withColumn("distance", distance)
+    return segmented.join(F.broadcast(means), "segment").select(*segmented.columns, distance.alias("distance"))

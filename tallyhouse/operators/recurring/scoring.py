@@ -97,7 +97,8 @@ def with_cadence(series: DataFrame) -> DataFrame:
         payments_per_year="""case when median_gap = 0 then 0D when _unnamed then 365 / median_gap
                                   when _band.fit > 0 then _band.payments else 12D end""",
         expected_gap="if(_unnamed, median_gap, try_divide(365, payments_per_year))",
-        _fit="case when _unnamed then 0.35D * _regularity when _band.fit > 0 then _band.fit else least(1, coverage) end",
+        _fit="""case when _unnamed then 0.35D * _regularity when _band.fit > 0 then _band.fit
+                     else least(1, coverage) end""",
         _floor=f"if({_IS_MONTHLY}, 0.8D * least(1, coverage / 0.75D), 0D)",
         cadence_score="if(median_gap = 0, 0D, greatest(0.65D * _fit + 0.35D * _regularity, _floor))",
     ).drop("_band", "_regularity", "_unnamed", "_fit", "_floor")
@@ -107,10 +108,10 @@ def with_annual_spend(series: DataFrame) -> DataFrame:
     """Project a year's cost, never below that of the last twelve months, and what cutting it would save."""
     projected = derive(
         series,
-        annual_spend=f"""greatest(
-            if(payments_per_year = 0 or cadence = '{FREQUENT}', 12 * recent_average, typical_amount * payments_per_year),
-            double(trailing_12))""",
-    )
+        _by_habit=f"payments_per_year = 0 or cadence = '{FREQUENT}'",
+        _projection="if(_by_habit, 12 * recent_average, typical_amount * payments_per_year)",
+        annual_spend="greatest(_projection, double(trailing_12))",
+    ).drop("_by_habit", "_projection")
     shares = zip(SAVINGS, SAVING_PERCENTAGES, strict=True)
     return projected.withColumns({name: F.expr(f"annual_spend * {percentage / 100}D") for name, percentage in shares})
 
@@ -159,12 +160,14 @@ def with_action(series: DataFrame) -> DataFrame:
     """Say what kind of opportunity a charge is, and what to do about it."""
     rules = " ".join(f"when {condition} then array('{kind}', '{action}')" for condition, kind, action in ACTION_RULES)
     decided = derive(series, _rule=f"case {rules} end", optimization_type="_rule[0]", action_code="_rule[1]")
-    return decided.drop("_rule").withColumn("advice", F.try_element_at(constant(ADVICE, "map<string,string>"), "action_code"))
+    advice = F.try_element_at(constant(ADVICE, "map<string,string>"), "action_code")
+    return decided.drop("_rule").withColumn("advice", advice)
 
 
 def rank_candidates(series: DataFrame, options: RecurringOptions) -> DataFrame:
     """Each household's best opportunities that pass the thresholds, numbered in ``pos``."""
-    passing = series.where(f"confidence >= {float(options.min_confidence)}D and estimated_annual >= {float(options.min_annual_spend)}D")
+    sure_enough = F.col("confidence") >= options.min_confidence
+    passing = series.where(sure_enough & (F.col("estimated_annual") >= options.min_annual_spend))
     urgency = F.expr("array_position(array('High', 'Medium', 'Watch'), priority)")
     order = [urgency, F.desc("opportunity_score"), F.desc("estimated_annual"), "merchant", options.selected_column]
     return derive(

@@ -17,7 +17,7 @@ from tallyhouse.runtime.sizing import share
 from tallyhouse.schema import BLANK, HOUSEHOLD, UNMAPPED_GROUP
 from tallyhouse.sources.terms import TermLine
 
-EXPENSE_COLUMNS = ("row_no", HOUSEHOLD, "merchant", "group_name", "anchor_date", "txn_date", "account", "category", "flow")
+EXPENSE_COLUMNS = "row_no household_id merchant group_name anchor_date txn_date account category flow".split()
 
 
 def household_anchors(ledger: DataFrame) -> DataFrame:
@@ -58,9 +58,9 @@ def recent_expenses(
     """
     rows = attach_group(ledger, categories) if lines is None else _selected_rows(ledger, categories, lines, options)
     rows = with_valid(rows if options.include_hidden else visible(rows), "txn_date", "amount")
-    spent = rows.where("amount < 0" if options.expense_sign == "negative" else "amount > 0").withColumns(
-        {"merchant": F.coalesce(F.nullif(cleaned("merchant"), F.lit(BLANK)), label("raw_name")), "flow": F.abs("amount")}
-    )
+    merchant = F.coalesce(F.nullif(cleaned("merchant"), F.lit(BLANK)), label("raw_name"))
+    is_expense = "amount < 0" if options.expense_sign == "negative" else "amount > 0"
+    spent = rows.where(is_expense).withColumns({"merchant": merchant, "flow": F.abs("amount")})
     anchored = look_up(spent, anchors, [HOUSEHOLD], "inner")
     in_period = anchored.where(f"txn_date >= add_months(anchor_date, -{options.lookback_months})")
     return with_labels(in_period, ("account", "category")).select(*EXPENSE_COLUMNS, "amount", "txn_id", "tags", "notes")
@@ -71,9 +71,8 @@ def audit_terms(counts: DataFrame, lines: Sequence[TermLine], options: Recurring
 
     A term that matches nothing has one row with an empty ``matched_value``.
     """
-    values = share(
-        counts.groupBy(HOUSEHOLD, F.col(options.selected_column).alias("matched_value")).agg(F.sum("txn_count").alias("txn_count"))
-    )
+    value = F.col(options.selected_column).alias("matched_value")
+    values = share(counts.groupBy(HOUSEHOLD, value).agg(F.sum("txn_count").alias("txn_count")))
     hits = [F.when(F.rlike("_text", F.lit(regex)), place) for place, regex in enumerate(_regexes(lines, options))]
     matches = (
         evaluate_once(values, _text=normalized("matched_value"))
@@ -91,5 +90,12 @@ def audit_terms(counts: DataFrame, lines: Sequence[TermLine], options: Recurring
     return (
         matches.unionByName(misses)
         .withColumn("line", F.get(listed, "place"))
-        .selectExpr(HOUSEHOLD, f"'{options.term_list}' as list_name", "line.line_no", "line.text as term", "matched_value", "txn_count")
+        .selectExpr(
+            HOUSEHOLD,
+            f"'{options.term_list}' as list_name",
+            "line.line_no",
+            "line.text as term",
+            "matched_value",
+            "txn_count",
+        )
     )

@@ -12,7 +12,10 @@ TOP_VALUES = 3
 
 
 def derive(rows: DataFrame, **formulas: str) -> DataFrame:
-    """Add columns from SQL formulas, each of which may use the ones before it."""
+    """Add columns from SQL formulas, each of which may use the ones before it.
+
+    A number such as ``0.35D`` is a double. Without the suffix it would be a decimal, and quotients would be rounded.
+    """
     return rows.selectExpr("*", *[f"{formula} as {name}" for name, formula in formulas.items()])
 
 
@@ -43,7 +46,11 @@ def spend_windows(options: RecurringOptions) -> list[Column]:
 
 def _calendar_aggregates(options: RecurringOptions) -> list[Column]:
     # The lookback has about 1,100 days, which bounds the set however many payments there are.
-    aggregates = ["count(*) as txn_count", "sort_array(collect_set(txn_date)) as _days", "max(anchor_date) as anchor_date"]
+    aggregates = [
+        "count(*) as txn_count",
+        "sort_array(collect_set(txn_date)) as _days",
+        "max(anchor_date) as anchor_date",
+    ]
     if "group_name" not in options.series_key:
         aggregates.append("min(group_name) as group_name")
     return [F.expr(aggregate) for aggregate in aggregates]
@@ -69,9 +76,10 @@ def _with_timing(grouped: DataFrame, options: RecurringOptions) -> DataFrame:
         coverage=f"months_seen / least(_months, {options.lookback_months})",
         _gaps="sort_array(transform(slice(_days, 2, size(_days)), (day, index) -> datediff(day, _days[index])))",
         median_gap=f"({gap_at('txn_count div 2')} + {gap_at('(txn_count + 1) div 2')}) / 2",
-        _scatter="(txn_count - 1) * aggregate(_gaps, 0D, (sum, gap) -> sum + gap * gap) - pow(datediff(last_date, first_date), 2)",
+        _gap_squares="aggregate(_gaps, 0D, (sum, gap) -> sum + gap * gap)",
+        _scatter="(txn_count - 1) * _gap_squares - pow(datediff(last_date, first_date), 2)",
         gap_cv="if(median_gap = 0, 0D, sqrt(_scatter) / ((txn_count - 1) * median_gap))",
-    ).drop("_days", "_months", "_gaps", "_scatter")
+    ).drop("_days", "_months", "_gaps", "_gap_squares", "_scatter")
 
 
 def series_timing(expenses: DataFrame, options: RecurringOptions) -> DataFrame:

@@ -22,7 +22,7 @@ from tallyhouse.sources.terms import TermLine
 
 TOP_MERCHANTS = 5
 
-_RATIOS = ("coverage", "gap_cv", "amount_cv", "price_change", "category_focus", "cadence_score", "recency", "amount_signal")
+_RATIOS = "coverage gap_cv amount_cv price_change category_focus cadence_score recency amount_signal".split()
 
 
 def _place_in_household(*order: Column | str) -> Column:
@@ -31,12 +31,11 @@ def _place_in_household(*order: Column | str) -> Column:
 
 def action_plan(candidates: DataFrame) -> DataFrame:
     """The candidates with just what is needed to decide: what to do, to whom, what it is worth, and the evidence."""
-    return candidates.select(
-        *(HOUSEHOLD, "pos", "priority", "optimization_type", "action_code", "advice"),
-        *("merchant", "group_name", "top_categories", "selection_type", "selection_match"),
-        *("opportunity_score", "estimated_annual", *SAVINGS, "trailing_12", "recent_average"),
-        *("cadence", "status", "confidence", "stability", "typical_amount", "price_change", "last_amount", "last_date"),
-    )
+    what = "pos priority optimization_type action_code advice".split()
+    whom = "merchant group_name top_categories selection_type selection_match".split()
+    worth = ["opportunity_score", "estimated_annual", *SAVINGS, "trailing_12", "recent_average"]
+    evidence = "cadence status confidence stability typical_amount price_change last_amount last_date".split()
+    return candidates.select(HOUSEHOLD, *what, *whom, *worth, *evidence)
 
 
 def candidate_rows(expenses: DataFrame, candidates: DataFrame, options: RecurringOptions) -> DataFrame:
@@ -87,12 +86,10 @@ def monthly_trend(rows: DataFrame, options: RecurringOptions) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("month", "spend"))).alias("by_month"),
         money_sum("spend").alias("series_total"),
     )
-    months = F.array_distinct(F.flatten(F.collect_list(F.map_keys("by_month"))))
-    observed = series.groupBy(HOUSEHOLD).agg(months.alias("months"), F.collect_list(F.struct(*series.columns[1:])).alias("series"))
-    place = _place_in_household(F.desc("opportunity_score"), F.desc("series_total"), options.selected_column, "merchant")
+    months = F.collect_list(F.map_keys("by_month")).over(Window.partitionBy(HOUSEHOLD))
+    order = [F.desc("opportunity_score"), F.desc("series_total"), options.selected_column, "merchant"]
     return (
-        observed.select(HOUSEHOLD, "months", F.inline("series"))
-        .withColumn("pos", place)
+        series.withColumns({"pos": _place_in_household(*order), "months": F.array_distinct(F.flatten(months))})
         .withColumn("month", F.explode("months"))
         .select(
             *options.series_key,
@@ -108,10 +105,9 @@ def monthly_trend(rows: DataFrame, options: RecurringOptions) -> DataFrame:
 def transactions(rows: DataFrame, options: RecurringOptions) -> DataFrame:
     """The transactions behind the candidates, series by series and newest first."""
     order = [options.selected_column, "merchant", F.desc("txn_date"), F.desc("flow"), "row_no"]
-    return with_position(rows.withColumn("tags", label("tags")), [HOUSEHOLD], order).select(
-        *("row_no", "pos", "candidate_id", HOUSEHOLD, "merchant", "group_name"),
-        *("txn_id", "txn_date", "account", "category", "amount", "flow", "tags", "notes"),
-    )
+    cells = "merchant group_name txn_id txn_date account category amount flow tags notes".split()
+    numbered = with_position(rows.withColumn("tags", label("tags")), [HOUSEHOLD], order)
+    return numbered.select("row_no", "pos", "candidate_id", HOUSEHOLD, *cells)
 
 
 def run_summary(
@@ -127,7 +123,8 @@ def run_summary(
     # Each matched value is listed under the first term that selects it, and each idle term under its first line.
     names = (
         audit_terms(counts, lines, options)
-        .groupBy(HOUSEHOLD, F.expr("txn_count > 0 as matched"), F.expr("if(txn_count > 0, matched_value, term) as name"))
+        .withColumns({"matched": F.expr("txn_count > 0"), "name": F.expr("if(txn_count > 0, matched_value, term)")})
+        .groupBy(HOUSEHOLD, "matched", "name")
         .agg(F.min("line_no").alias("line_no"), F.max("txn_count").alias("txn_count"))
     )
 
@@ -143,9 +140,11 @@ def run_summary(
     for name, rows in (("series_count", series), ("candidate_count", candidates)):
         summary = summary.join(rows.groupBy(HOUSEHOLD).agg(F.count("*").alias(name)), HOUSEHOLD, "left")
     counted = ("rows_analyzed", "series_count", "candidate_count")
-    texts = {f"matched_{options.selection}": "", "unmatched_terms": ", ".join(dict.fromkeys(line.text for line in lines))}
+    all_terms = ", ".join(dict.fromkeys(line.text for line in lines))
+    texts = {f"matched_{options.selection}": "", "unmatched_terms": all_terms}
     start = F.add_months("anchor_date", -options.lookback_months).alias("start_date")
-    return summary.fillna(dict.fromkeys(counted, 0) | texts).select(HOUSEHOLD, "rows_read", *counted, start, "anchor_date", *texts)
+    completed = summary.fillna(dict.fromkeys(counted, 0) | texts)
+    return completed.select(HOUSEHOLD, "rows_read", *counted, start, "anchor_date", *texts)
 
 
 def settings_table(summary: DataFrame, options: RecurringOptions) -> DataFrame:

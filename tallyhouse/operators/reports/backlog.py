@@ -42,7 +42,8 @@ def backlog_summary(rows: DataFrame) -> DataFrame:
     """Counts and totals on the seven backlog sheets, each numbered with its biggest pile first."""
     sheets = sum_sheets(with_activity(rows, count_only_identified=True), BACKLOG_SHEETS, ACTIVITY)
     keys = ["key1", "key2", "key3"]
-    numbered = with_position(sheets, [HOUSEHOLD, "sheet"], ["is_total", F.desc("txn_count"), F.desc("gross_amount"), *keys])
+    order = ["is_total", F.desc("txn_count"), F.desc("gross_amount"), *keys]
+    numbered = with_position(sheets, [HOUSEHOLD, "sheet"], order)
     return numbered.select(HOUSEHOLD, "sheet", *keys, "is_total", "pos", *ACTIVITY)
 
 
@@ -80,7 +81,8 @@ def backlog_aging(queue: DataFrame, as_of: date) -> DataFrame:
     bands = " ".join(f"when age <= {oldest} then '{band}'" for band, oldest in AGE_BANDS.items())
     banded = (
         rows.withColumn("age", F.datediff(F.lit(as_of), "txn_date"))
-        .groupBy(HOUSEHOLD, "account", F.expr(f"case when age is null then 'undated' {bands} else 'older' end as age_band"))
+        .withColumn("age_band", F.expr(f"case when age is null then 'undated' {bands} else 'older' end"))
+        .groupBy(HOUSEHOLD, "account", "age_band")
         .agg(
             F.count("*").alias("row_count"),
             money_sum(F.abs("amount")).alias("gross_amount"),

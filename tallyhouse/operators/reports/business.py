@@ -24,7 +24,8 @@ def business_summary(rows: DataFrame, ledger: DataFrame, groups: Sequence[str])
     """Counts and totals on every sheet. The group sheet shows every group for every household, if only as zeros."""
     activity = with_activity(rows, count_only_identified=False)
     every_group = F.explode(constant(list(groups), "array<string>")).alias("group_name")
-    zeros = ledger.select(HOUSEHOLD).distinct().select(HOUSEHOLD, every_group, *[F.lit(0).alias(name) for name in ACTIVITY])
+    households = ledger.select(HOUSEHOLD).distinct()
+    zeros = households.select(HOUSEHOLD, every_group).withColumns(dict.fromkeys(ACTIVITY, F.lit(0)))
     group_sheet = sum_sheets(activity.select(*zeros.columns).union(zeros), {"group": ["group_name", None]}, ACTIVITY)
     return group_sheet.unionByName(sum_ledger_sheets(activity, ACTIVITY).where("sheet <> 'group'"))
 

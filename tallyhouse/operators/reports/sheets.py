@@ -79,7 +79,8 @@ def sum_ledger_sheets(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """
     grain = [HOUSEHOLD, "group_name", "category", "merchant", "account", "tags"]
     finest = share(rows.groupBy(*grain).agg(*[F.sum(name).alias(name) for name in measures]))
-    return sum_sheets(finest, LEDGER_SHEETS, measures).unionByName(sum_sheets(explode_tags(finest), TAG_SHEETS, measures))
+    by_tag = sum_sheets(explode_tags(finest), TAG_SHEETS, measures)
+    return sum_sheets(finest, LEDGER_SHEETS, measures).unionByName(by_tag)
 
 
 def split_sheets(report: DataFrame, sheets: Sheets, *, fold_keys: bool = True) -> dict[str, DataFrame]:

@@ -15,7 +15,7 @@ from tallyhouse.operators.reports.sheets import ACTIVITY, sum_sheets, with_activ
 from tallyhouse.schema import HOUSEHOLD
 
 BREAKDOWN_SHEETS = {"year": ("tag", "txn_year"), "merchant": ("tag", "merchant"), "category": ("tag", "category")}
-DETAIL_COLUMNS = ("row_no", "tag", "txn_id", "txn_date", "account", "merchant", "raw_name", "amount", "category", "notes")
+DETAIL_COLUMNS = "row_no tag txn_id txn_date account merchant raw_name amount category notes".split()
 
 
 def date_windows(
@@ -26,7 +26,8 @@ def date_windows(
         raise SetupError("the lookback must be at least one year")
     if start_date and end_date and start_date > end_date:
         raise SetupError(f"the start {start_date} lies after the end {end_date}")
-    ends = ledger.groupBy(HOUSEHOLD).agg(F.max(F.lit(end_date) if end_date else parse_date("txn_date")).alias("end_date"))
+    end = F.lit(end_date) if end_date else F.max(parse_date("txn_date"))
+    ends = ledger.groupBy(HOUSEHOLD).agg(end.alias("end_date"))
     start = F.lit(start_date) if start_date else F.expr(f"make_date(year(end_date) - {lookback_years - 1}, 1, 1)")
     return ends.withColumn("start_date", start)
 
@@ -41,7 +42,8 @@ def tagged_rows(ledger: DataFrame, windows: DataFrame) -> DataFrame:
     """One row per transaction in the period and distinct tag, with the period's ``end_year``."""
     rows = with_amount_or_zero(in_window(ledger.where("tags <> ''"), windows))
     labelled = with_labels(rows, ("account", "merchant", "raw_name", "category", "notes"))
-    return explode_tags(labelled, distinct=True).select(HOUSEHOLD, *DETAIL_COLUMNS, F.year("end_date").alias("end_year"))
+    end_year = F.year("end_date").alias("end_year")
+    return explode_tags(labelled, distinct=True).select(HOUSEHOLD, *DETAIL_COLUMNS, end_year)
 
 
 def _by_tag_with_total(tagged: DataFrame, *measures: Column) -> DataFrame:
@@ -73,7 +75,9 @@ def tag_summary(tagged: DataFrame) -> DataFrame:
 def tag_year_pivot(tagged: DataFrame, years: int = 3) -> DataFrame:
     """Net amount per tag and year. Households end in different years, so ``net_1`` means one before ``end_year``."""
     nets = {f"net_{back}": money_sum("amount", F.expr(f"end_year - year(txn_date) = {back}")) for back in range(years)}
-    pivot = _by_tag_with_total(tagged, *[net.alias(name) for name, net in nets.items()], money_sum("amount").alias("total"))
+    pivot = _by_tag_with_total(
+        tagged, *[net.alias(name) for name, net in nets.items()], money_sum("amount").alias("total")
+    )
     numbered = with_position(pivot, [HOUSEHOLD], ["is_total", F.desc("total"), "tag"])
     return numbered.select(HOUSEHOLD, "tag", "is_total", "pos", "end_year", *nets, "total")
 
@@ -96,7 +100,7 @@ def _detail_orders() -> dict[str, list[Column | str]]:
 def sorted_details(tagged: DataFrame) -> dict[str, DataFrame]:
     """Each tag's transactions, sorted in three ways: by size, by merchant and by date."""
     rows = tagged.select(HOUSEHOLD, *DETAIL_COLUMNS)
-    return {name: rows.orderBy(HOUSEHOLD, *order) for name, order in _detail_orders().items()}
+    return {f"detail_{name}": rows.orderBy(HOUSEHOLD, *order) for name, order in _detail_orders().items()}
 
 
 def tag_detail(tagged: DataFrame) -> DataFrame:

@@ -5,14 +5,19 @@ So a grid names its columns in heading rows instead of in its schema, and is cut
 like a sheet printed over several pages.
 """
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import SetupError
 from tallyhouse.operators.keyed import look_up
 from tallyhouse.operators.ordered import with_position
 from tallyhouse.runtime.sizing import share
 from tallyhouse.schema import HOUSEHOLD
 
+MAX_TABLE_COLUMNS = 2_000
+
 _GRID = [HOUSEHOLD, "grid"]
 _PANEL = [*_GRID, "panel"]
 
@@ -20,7 +25,8 @@ _PANEL = [*_GRID, "panel"]
 def matrix_cells(matrices: DataFrame) -> DataFrame:
     """Count matrices as grid cells. The margin row has an empty ``row_key``, and the margin column is ``total``."""
     line = [*_GRID, "row_key"]
-    cells = share(matrices.selectExpr(HOUSEHOLD, "matrix as grid", "row_pos", "row_key", "col_key", "string(txn_count) as value"))
+    texts = matrices.withColumnRenamed("matrix", "grid").withColumn("value", F.expr("string(txn_count)"))
+    cells = share(texts.drop("txn_count"))
     totals = cells.where("col_key = ''").selectExpr(*line, "value as total", "'0' as zero")
     return look_up(cells.where("col_key <> ''"), totals, line)
 
@@ -54,8 +60,26 @@ def to_grids(cells: DataFrame, width: int = 40) -> DataFrame:
         .groupBy(*_PANEL, "row_pos", "row_key", "total", "zero")
         .agg(F.map_from_entries(F.collect_list(F.struct("col_key", "value"))).alias("by_name"))
     )
-    filled = look_up(lines, headings, _PANEL).selectExpr(
-        *_PANEL, "row_pos", "row_key", "total", "transform(names, name -> coalesce(try_element_at(by_name, name), zero)) as texts"
-    )
+    texts = "transform(names, name -> coalesce(try_element_at(by_name, name), zero))"
+    filled = look_up(lines, headings, _PANEL).selectExpr(*_PANEL, "row_pos", "row_key", "total", f"{texts} as texts")
     grid = filled.union(headings.selectExpr(*_PANEL, "0", "null", "'Total'", "names"))
     return grid.selectExpr(*filled.columns[:-1], *[f"get(texts, {place}) as c{place + 1}" for place in range(width)])
+
+
+def to_table(cells: DataFrame) -> DataFrame:
+    """Pivot the cells of one household's grid into a sorted table with a named, zero-filled column per key.
+
+    A header that repeats an earlier one in any case, like a merchant called "Total", gets a number.
+    """
+    keys = sorted(row.col_key for row in cells.select("col_key").distinct().take(MAX_TABLE_COLUMNS + 1))
+    if len(keys) > MAX_TABLE_COLUMNS:
+        raise SetupError(f"a table of more than {MAX_TABLE_COLUMNS} columns can only be written in panels")
+    pivoted = cells.groupBy("row_pos", "zero", "row_key", "total").pivot("col_key", keys).agg(F.first("value"))
+    columns = [f"c{place}" for place in range(len(keys))]
+    ordered = pivoted.toDF(*pivoted.columns[:4], *columns).orderBy("row_pos")
+    filled = ordered.select("row_key", "total", *[F.coalesce(column, "zero") for column in columns])
+    headers, uses = [], Counter()
+    for header in ("Name", "Total", *keys):
+        uses[header.lower()] += 1
+        headers.append(header if uses[header.lower()] == 1 else f"{header} ({uses[header.lower()]})")
+    return filled.toDF(*headers)

@@ -29,7 +29,8 @@ LEDGER_QUALITY_PROFILE_SQL = " UNION ALL ".join(
 
 PULL_COMPLETENESS_SQL = f"""{TABLES_SQL},
 pulls AS (
-    SELECT p.household_id, p.run_id, p.pull_kind, count(*) AS page_count, count(*) - count(r.page_id) AS unreadable_count,
+    SELECT p.household_id, p.run_id, p.pull_kind, count(*) AS page_count,
+           count(*) - count(r.page_id) AS unreadable_count,
            max(try_cast(content ->> '$.totalCount' AS BIGINT)) AS expected_count, list(r.page_offset) AS offsets
     FROM export_pages p LEFT JOIN readable_pages r USING (page_id) GROUP BY ALL),
 gaps AS (
@@ -48,7 +49,8 @@ _CHANGED_FIELDS = ", ".join(
 
 LEDGER_EXPORT_DIFF_SQL = f"""{TABLES_SQL},
 remote AS {last_of_each("(FROM results WHERE pull_kind = 'full')", "page_id", "result_no")}
-SELECT household_id, id AS txn_id, if(page_id IS NULL, 'only_local', if(row_no IS NULL, 'only_remote', 'changed')) AS status,
+SELECT household_id, id AS txn_id, if(page_id IS NULL, 'only_local', if(row_no IS NULL, 'only_remote', 'changed'))
+       AS status,
        row_no, page_id, if(status = 'changed', concat_ws(',', {_CHANGED_FIELDS}), '') AS changed_fields
 FROM current_rows l FULL JOIN remote r USING (household_id, id)
 WHERE household_id IN (SELECT household_id FROM readable_pages WHERE pull_kind = 'full')
@@ -71,11 +73,13 @@ sightings AS (
            row_number() OVER (PARTITION BY household_id, id ORDER BY fetched_at, page_id, result_no) AS place
     FROM results r WHERE id IS NOT NULL),
 versions AS (
-    SELECT household_id, id, {_DETAILS}, stretch, min(place) AS place, min(fetched_at) AS valid_from, count(*) AS sightings
+    SELECT household_id, id, {_DETAILS}, stretch, min(place) AS place, min(fetched_at) AS valid_from,
+           count(*) AS sightings
     FROM (SELECT *, place - row_number() OVER (PARTITION BY household_id, id, {_DETAILS} ORDER BY place) AS stretch
           FROM sightings)
     GROUP BY ALL)
-SELECT household_id, (row_number() OVER in_order)::INT AS version_no, valid_from, lead(valid_from) OVER in_order AS valid_to,
+SELECT household_id, (row_number() OVER in_order)::INT AS version_no, valid_from,
+       lead(valid_from) OVER in_order AS valid_to,
        sightings, id AS txn_id, {_DETAILS}
 FROM versions WINDOW in_order AS (PARTITION BY household_id, id ORDER BY place)
 """
@@ -98,9 +102,11 @@ GROUP BY ALL HAVING count(*) FILTER (name = used_name) = 0
 
 DUPLICATE_CHARGES_SQL = f"""{TABLES_SQL},
 charges AS (
-    SELECT household_id, row_no, day, money, lower({label("account")}) AS account, lower({clean("merchant")}) AS merchant
+    SELECT household_id, row_no, day, money, lower({label("account")}) AS account,
+           lower({clean("merchant")}) AS merchant
     FROM current_rows WHERE day IS NOT NULL AND money < 0)
-SELECT household_id, a.row_no AS first_row_no, b.row_no AS second_row_no, merchant, money AS amount, a.day AS first_date,
+SELECT household_id, a.row_no AS first_row_no, b.row_no AS second_row_no, merchant, money AS amount,
+       a.day AS first_date,
        (b.day - a.day)::INT AS days_apart
 FROM charges a JOIN charges b USING (household_id, money, account, merchant)
 WHERE (a.day, a.row_no) < (b.day, b.row_no) AND b.day - a.day <= 3

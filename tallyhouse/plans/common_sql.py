@@ -63,7 +63,8 @@ def day(text: str) -> str:
 def flag(text: str) -> str:
     """The flag in a cell, or null."""
     word = fold(text)
-    return f"CASE WHEN {word} IN ('true', '1', 'yes', 'y') THEN true WHEN {word} IN ('false', '0', 'no', 'n') THEN false END"
+    return f"""CASE WHEN {word} IN ('true', '1', 'yes', 'y') THEN true
+                    WHEN {word} IN ('false', '0', 'no', 'n') THEN false END"""
 
 
 PARSERS = {"txn_date": day, "amount": amount, "hidden": flag, "needs_review": flag}
@@ -179,7 +180,8 @@ accepted_edits AS {last_of_each("(SELECT * FROM valid_edits WHERE delivered)", "
 current_rows AS {last_of_each("ledger", "row_no")},
 incoming AS {last_of_each("(SELECT * FROM results WHERE pull_kind = 'unreviewed')", "page_id", "result_no")},
 upserted AS (
-    SELECT i.household_id, c.row_no, i.page_id, {cells("i")} FROM incoming i LEFT JOIN current_rows c USING (household_id, id)),
+    SELECT i.household_id, c.row_no, i.page_id, {cells("i")}
+    FROM incoming i LEFT JOIN current_rows c USING (household_id, id)),
 refreshed AS (
     SELECT * FROM upserted UNION ALL
     SELECT household_id, row_no, NULL, {cells("l")} FROM ledger_rows l ANTI JOIN upserted USING (row_no))

@@ -46,10 +46,12 @@ EDIT_DRY_RUN_SQL = f"""{TABLES_SQL}
 SELECT edit_no, household_id, reject_field, changes.* EXCLUDE (edit_no)
 FROM edits LEFT JOIN (
     SELECT edit_no, id AS txn_id, concat_ws(',', {_SET_FIELDS}) AS set_fields,
-           {_carried("category", "resolved_category")} AS category_id, {_carried("merchant", clean("merchant"))} AS merchant,
+           {_carried("category", "resolved_category")} AS category_id,
+           {_carried("merchant", clean("merchant"))} AS merchant,
            {_carried("amount", typed("amount"))} AS amount, {_carried("txn_date", typed("txn_date"))} AS txn_date,
            {_carried("hidden", typed("hidden"))} AS hidden, {_carried("notes", clean("notes"))} AS notes,
-           {_carried("needs_review", typed("needs_review"))} AS needs_review, {_carried("tags", "resolved_tags")} AS tag_ids
+           {_carried("needs_review", typed("needs_review"))} AS needs_review,
+           {_carried("tags", "resolved_tags")} AS tag_ids
     FROM valid_edits) changes USING (edit_no)
 """
 
@@ -150,7 +152,8 @@ EDIT_CHANGE_LOG_SQL = TABLES_SQL + " UNION ALL ".join(
     f"""
     SELECT row_no, '{cell}' AS field, household_id, id AS txn_id, edit_no, l.{cell} AS old_value, e.{cell} AS new_value
     FROM ledger l JOIN accepted_edits e USING (household_id, id)
-    WHERE list_contains(present, '{cell}') AND {meaning(cell, f"l.{cell}")} IS DISTINCT FROM {meaning(cell, f"e.{cell}")}
+    WHERE list_contains(present, '{cell}') AND {meaning(cell, f"l.{cell}")} IS DISTINCT
+    FROM {meaning(cell, f"e.{cell}")}
     """
     for cell in EDITABLE
 )

@@ -1,6 +1,17 @@
-"""The results of :mod:`tallyhouse.plans.ingest` in DuckDB's SQL. Uploaded files are checked against Python's parsers."""
+"""The results of :mod:`tallyhouse.plans.ingest` in DuckDB's SQL. Uploaded files are checked in plain Python."""
 
-from tallyhouse.plans.common_sql import CELLS, PARSERS, TABLES_SQL, cells, clean, invalid, label, tag_list, trim, typed_cells
+from tallyhouse.plans.common_sql import (
+    CELLS,
+    PARSERS,
+    TABLES_SQL,
+    cells,
+    clean,
+    invalid,
+    label,
+    tag_list,
+    trim,
+    typed_cells,
+)
 
 EXPORT_TRANSACTIONS_SQL = f"""{TABLES_SQL}
 SELECT household_id, page_id, result_no, {typed_cells("r")} FROM results r WHERE pull_kind = 'full'
@@ -61,7 +72,8 @@ FROM titled
 
 TYPED_LEDGER_SQL = f"""{TABLES_SQL}
 SELECT row_no, household_id, id AS txn_id, {label("account")} AS account, day AS txn_date,
-       {label("merchant")} AS merchant, {clean("raw_name")} AS raw_name, money AS amount, {label("category")} AS category,
+       {label("merchant")} AS merchant, {clean("raw_name")} AS raw_name, money AS amount,
+       {label("category")} AS category,
        coalesce(array_to_string({tag_list("tags")}, ','), '') AS tags, {clean("notes")} AS notes, is_hidden AS hidden,
        is_open AS needs_review, group_name, year(day)::INT AS txn_year,
        concat_ws(',', {", ".join(f"CASE WHEN {invalid(cell, f'l.{cell}')} THEN '{cell}' END" for cell in PARSERS)})

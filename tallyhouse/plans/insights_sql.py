@@ -4,11 +4,13 @@ from tallyhouse.plans.common_sql import TABLES_SQL, clean
 
 SIMILAR_MERCHANT_NAMES_SQL = f"""
 WITH names AS (
-    SELECT *, list_distinct(list_transform(range(1, length(name) - 1), lambda start: substring(name, start, 3))) AS grams
+    SELECT *, list_distinct(list_transform(range(1, length(name) - 1), lambda start: substring(name, start, 3)))
+           AS grams
     FROM (SELECT household_id, lower({clean("merchant")}) AS name, count(*) AS n FROM ledger_rows GROUP BY ALL)
     WHERE length(name) >= 3)
 SELECT household_id, a.name AS name_a, b.name AS name_b,
-       len(list_intersect(a.grams, b.grams)) / list_unique(a.grams || b.grams) AS similarity, a.n AS rows_a, b.n AS rows_b
+       len(list_intersect(a.grams, b.grams)) / list_unique(a.grams || b.grams) AS similarity, a.n AS rows_a,
+       b.n AS rows_b
 FROM names a JOIN names b USING (household_id) WHERE a.name < b.name AND similarity >= 0.7
 """
 

@@ -54,10 +54,9 @@ def recurring_cadence(spark: SparkSession, source: Source) -> DataFrame:
 
 def recurring_amounts(spark: SparkSession, source: Source) -> DataFrame:
     """Each recurring charge's typical amount, stability, price change and recent spend."""
-    return series.series_measures(recurring_expense_rows(spark, source), BY_GROUP).select(
-        *(*_SERIES, "typical_amount", "mean_amount", "amount_cv", "stability", "first_amount", "last_amount"),
-        *("price_change", "lookback_spend", "trailing_12", "recent_average"),
-    )
+    amounts = "typical_amount mean_amount amount_cv stability first_amount last_amount price_change".split()
+    measured = series.series_measures(recurring_expense_rows(spark, source), BY_GROUP)
+    return measured.select(*_SERIES, *amounts, "lookback_spend", "trailing_12", "recent_average")
 
 
 def recurring_annual_spend(spark: SparkSession, source: Source) -> DataFrame:
@@ -146,6 +145,7 @@ def selection_audit(spark: SparkSession, source: Source) -> DataFrame:
     expenses = selection.recent_expenses(ledger, books.read(CATEGORIES), selection.household_anchors(ledger), BY_GROUP)
     counts = materialize(expenses.groupBy(HOUSEHOLD, "group_name", "category").agg(F.count("*").alias("txn_count")))
     groups, categories = (
-        selection.audit_terms(counts, books.term_lines(options.term_list), options) for options in (BY_GROUP, BY_CATEGORY)
+        selection.audit_terms(counts, books.term_lines(options.term_list), options)
+        for options in (BY_GROUP, BY_CATEGORY)
     )
     return groups.union(categories)

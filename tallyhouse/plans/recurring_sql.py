@@ -36,9 +36,11 @@ def _analysis(column: str) -> str:
 
     return f"""{TABLES_SQL},
 usable AS (
-    SELECT *, max(day) OVER (PARTITION BY household_id) AS anchor_date FROM ledger WHERE day IS NOT NULL AND money <> 0),
+    SELECT *, max(day) OVER (PARTITION BY household_id) AS anchor_date FROM ledger
+    WHERE day IS NOT NULL AND money <> 0),
 spending AS MATERIALIZED (
-    SELECT row_no, household_id, if({label("merchant")} = '(blank)', {label("raw_name")}, {label("merchant")}) AS merchant,
+    SELECT row_no, household_id, if({label("merchant")} = '(blank)', {label("raw_name")}, {label("merchant")})
+           AS merchant,
            group_name, anchor_date, day AS txn_date, {label("account")} AS account, {label("category")} AS category,
            -money AS flow
     FROM usable WHERE day >= anchor_date - INTERVAL 36 MONTH AND money < 0 AND is_hidden IS NOT true),
@@ -54,11 +56,13 @@ series AS (
            months_seen / least(36, date_diff('month', first_date, max(anchor_date)) + 1) AS coverage,
            median(gap_days) AS median_gap, coalesce(stddev_pop(gap_days) / nullif(median_gap, 0), 0) AS gap_cv,
            median(cents) / 100 AS typical_amount, avg(cents) / 100 AS mean_amount,
-           sqrt(txn_count * sum(cents::HUGEINT * cents) - sum(cents) * sum(cents)) / (txn_count * median(cents)) AS amount_cv,
+           sqrt(txn_count * sum(cents::HUGEINT * cents) - sum(cents) * sum(cents)) / (txn_count * median(cents))
+               AS amount_cv,
            CASE WHEN amount_cv <= 0.2 THEN 'Stable' WHEN amount_cv <= 0.4 THEN 'Slightly Variable' ELSE 'Variable' END
                AS stability,
            arg_min(flow, payment_no) AS first_amount, arg_max(flow, payment_no) AS last_amount,
-           (arg_max(cents, payment_no) - arg_min(cents, payment_no)) / arg_min(cents, payment_no) AS price_change, {_SPEND}
+           (arg_max(cents, payment_no) - arg_min(cents, payment_no)) / arg_min(cents, payment_no) AS price_change,
+           {_SPEND}
     FROM payments GROUP BY {key} HAVING txn_count >= 3 AND months_seen >= 3),
 bands(band, target, tolerance, payments) AS (
     VALUES ('Weekly', 7, 2, 52), ('Biweekly or Semimonthly', 14, 4, 26), ('Monthly', 30.4375, 10, 12),
@@ -74,7 +78,8 @@ cadences AS MATERIALIZED (
            cadence = 'Frequent Monthly Spend' AS frequent, frequent OR cadence = 'Monthly' AS monthly,
            if(median_gap = 0, 0, coalesce(payments, if(frequent, 12, 365 / median_gap))) AS payments_per_year,
            coalesce(band_fit, if(frequent, least(1, coverage), 0.35 * regularity)) AS fit,
-           if(median_gap = 0, 0, greatest(0.65 * fit + 0.35 * regularity, if(monthly, 0.8 * least(1, coverage / 0.75), 0)))
+           if(median_gap = 0, 0, greatest(0.65 * fit + 0.35 * regularity,
+                                          if(monthly, 0.8 * least(1, coverage / 0.75), 0)))
                AS cadence_score
     FROM fitted),
 signals AS MATERIALIZED (
@@ -84,8 +89,10 @@ signals AS MATERIALIZED (
                 WHEN idle_days <= round(1.5 * 365 / payments_per_year + 14, 9) THEN 'Active'
                 WHEN idle_days <= round(2.5 * 365 / payments_per_year + 30, 9) THEN 'Watch'
                 ELSE 'Possibly Ended' END AS status,
-           greatest(1 - least(idle_days / 182.625, 1), if(status = 'Active', 0.65, if(status = 'Watch', 0.35, 0))) AS recency,
-           greatest(1 - 0.4 * least(amount_cv / 0.5, 1), if(frequent AND stability = 'Variable', 0.75, 0)) AS amount_signal
+           greatest(1 - least(idle_days / 182.625, 1), if(status = 'Active', 0.65, if(status = 'Watch', 0.35, 0)))
+               AS recency,
+           greatest(1 - 0.4 * least(amount_cv / 0.5, 1), if(frequent AND stability = 'Variable', 0.75, 0))
+               AS amount_signal
     FROM cadences),
 described AS MATERIALIZED (
     SELECT s.*, {_rounded("45 * cadence_score + 25 * recency + 20 * least(1, txn_count / 12) + 10 * amount_signal", 1)}
@@ -106,12 +113,14 @@ scored AS MATERIALIZED (
     SELECT *, annual_spend * confidence / 100 * (0.65 + 0.35 * recency) * category_score * (0.9 + 0.1 * category_focus)
               * if(stability = 'Variable' AND coverage >= 0.45, 1.1, 1) * if(price_change > 0.15, 1.1, 1) AS score,
            CASE WHEN confidence >= 65 AND (score >= 500 OR annual_spend >= 1200) THEN 'High'
-                WHEN confidence >= 50 AND (score >= 150 OR annual_spend >= 300) THEN 'Medium' ELSE 'Watch' END AS priority,
+                WHEN confidence >= 50 AND (score >= 150 OR annual_spend >= 300) THEN 'Medium'
+                ELSE 'Watch' END AS priority,
            {_rounded("score", 2)} AS opportunity_score, {_rounded("annual_spend", 2)} AS estimated_annual
     FROM described),
 candidates AS (
     SELECT *, row_number() OVER (PARTITION BY household_id
-                                 ORDER BY priority, opportunity_score DESC, estimated_annual DESC, merchant, {column}) AS pos
+                                 ORDER BY priority, opportunity_score DESC, estimated_annual DESC, merchant,
+                                 {column}) AS pos
     FROM scored WHERE confidence >= 45 AND estimated_annual >= 50 QUALIFY pos <= 250),
 candidate_rows AS (SELECT e.*, opportunity_score FROM expenses e JOIN candidates USING ({key}))
 """
@@ -119,8 +128,8 @@ candidate_rows AS (SELECT e.*, opportunity_score FROM expenses e JOIN candidates
 
 _BY_GROUP_SQL = _analysis("group_name")
 _SERIES = "household_id, merchant, group_name"
-_RANKING = """pos, priority, opportunity_score, estimated_annual, confidence, status, cadence, stability, typical_amount,
-              price_change, txn_count, last_date"""
+_RANKING = """pos, priority, opportunity_score, estimated_annual, confidence, status, cadence, stability,
+              typical_amount, price_change, txn_count, last_date"""
 
 RECURRING_EXPENSE_ROWS_SQL = f"{_BY_GROUP_SQL} SELECT * FROM expenses"
 
@@ -146,7 +155,9 @@ SELECT {_SERIES}, annual_spend, annual_spend * 0.1 AS saving_10, annual_spend /
 FROM signals
 """
 
-RECURRING_CONFIDENCE_SQL = f"{_BY_GROUP_SQL} SELECT {_SERIES}, status, recency, amount_signal, confidence FROM described"
+RECURRING_CONFIDENCE_SQL = f"""{_BY_GROUP_SQL}
+SELECT {_SERIES}, status, recency, amount_signal, confidence FROM described
+"""
 
 RECURRING_TOP_VALUES_SQL = f"""{_BY_GROUP_SQL}
 SELECT {_SERIES}, top_categories, top_accounts, main_category, category_focus FROM described
@@ -202,12 +213,14 @@ FROM decided JOIN rules USING (rule)
 
 RECURRING_GROUP_SUMMARY_SQL = f"""{_BY_GROUP_SQL}
 SELECT household_id, group_name,
-       row_number() OVER (PARTITION BY household_id ORDER BY opportunity_score DESC, estimated_annual DESC, group_name) AS pos,
+       row_number() OVER (PARTITION BY household_id ORDER BY opportunity_score DESC, estimated_annual DESC, group_name)
+           AS pos,
        * EXCLUDE (household_id, group_name)
 FROM (SELECT household_id, group_name, count(*) AS candidates, count(*) FILTER (priority = 'High') AS high_priority,
              round(sum(c.estimated_annual), 2) AS estimated_annual,
              round(sum({_rounded("annual_spend / 4", 2)}), 2) AS saving_25,
-             round(sum(c.opportunity_score), 2) AS opportunity_score, round(sum(confidence), 1) / count(*) AS mean_confidence,
+             round(sum(c.opportunity_score), 2) AS opportunity_score,
+             round(sum(confidence), 1) / count(*) AS mean_confidence,
              array_to_string(list(merchant ORDER BY c.opportunity_score DESC, c.estimated_annual DESC, pos)[:5], ', ')
                  AS top_merchants
       FROM candidates c GROUP BY household_id, group_name)
@@ -215,7 +228,8 @@ FROM (SELECT household_id, group_name, count(*) AS candidates, count(*) FILTER (
 
 RECURRING_CATEGORY_SUMMARY_SQL = f"""{_BY_GROUP_SQL}
 SELECT household_id, group_name, category,
-       row_number() OVER (PARTITION BY household_id ORDER BY trailing_12 DESC, lookback_spend DESC, group_name, category)
+       row_number() OVER (PARTITION BY household_id
+                          ORDER BY trailing_12 DESC, lookback_spend DESC, group_name, category)
            AS pos,
        merchants, txn_count, months_seen, recent_average, trailing_12, lookback_spend, last_date
 FROM (SELECT household_id, group_name, category, count(DISTINCT merchant) AS merchants, count(*) AS txn_count,
@@ -237,7 +251,8 @@ LEFT JOIN dated USING ({_SERIES}, txn_month) GROUP BY ALL
 
 RECURRING_TRANSACTIONS_SQL = f"""{_BY_GROUP_SQL}
 SELECT row_no,
-       row_number() OVER (PARTITION BY c.household_id ORDER BY group_name, c.merchant, c.txn_date DESC, flow DESC, row_no)
+       row_number() OVER (PARTITION BY c.household_id
+                          ORDER BY group_name, c.merchant, c.txn_date DESC, flow DESC, row_no)
            AS pos,
        c.merchant || ' | Group | ' || group_name AS candidate_id, c.household_id, c.merchant, group_name, txn_id,
        c.txn_date, c.account, c.category, -flow AS amount, flow, {label("tags")} AS tags, notes
@@ -255,7 +270,8 @@ SELECT household_id, rows_read,
        (anchor_date - INTERVAL 36 MONTH)::DATE AS start_date, anchor_date,
        coalesce((SELECT string_agg(group_name, ', ' ORDER BY line_no, group_name)
                  FROM matched x WHERE x.household_id = h.household_id), '') AS matched_groups
-FROM (SELECT household_id, count(*) AS rows_read, max(day) FILTER (money <> 0) AS anchor_date FROM ledger GROUP BY ALL) h
+FROM (SELECT household_id, count(*) AS rows_read, max(day) FILTER (money <> 0) AS anchor_date
+FROM ledger GROUP BY ALL) h
 """
 
 SELECTION_AUDIT_SQL = _BY_GROUP_SQL + " UNION ALL ".join(

@@ -21,23 +21,25 @@ def yearly_pivot_report(spark: SparkSession, source: Source) -> DataFrame:
     """The last three years' amounts on eleven sheets, without transfers and internal adjustments."""
     years = [AS_OF.year - back for back in range(3)]
     books = Books(spark, source)
-    return reports.yearly_pivot_report(books, years=years, exclude_groups=["transfers"], exclude_categories=["internal"]).rows
+    return reports.yearly_pivot_report(
+        books, years=years, exclude_groups=["transfers"], exclude_categories=["internal"]
+    ).rows
 
 
 def business_year_report(spark: SparkSession, source: Source) -> DataFrame:
     """This year's counts and totals of the business and travel groups on eleven sheets."""
-    return reports.business_report(Books(spark, source), fiscal_year=AS_OF.year, include_groups=BUSINESS_GROUP_TERMS).rows
+    books = Books(spark, source)
+    return reports.business_report(books, fiscal_year=AS_OF.year, include_groups=BUSINESS_GROUP_TERMS).rows
 
 
 def business_detail(spark: SparkSession, source: Source) -> DataFrame:
     """The transactions behind the business report."""
     books = Books(spark, source)
     categories = books.read(CATEGORIES)
-    rows = business.business_rows(books.ledger(), categories, select_groups(categories, BUSINESS_GROUP_TERMS), AS_OF.year)
-    return business.business_detail(rows).select(
-        *(HOUSEHOLD, "pos", "row_no", "group_name", "txn_id", "category", "account"),
-        *("txn_date", "merchant", "amount", "tags", "notes", "raw_name"),
-    )
+    groups = select_groups(categories, BUSINESS_GROUP_TERMS)
+    rows = business.business_rows(books.ledger(), categories, groups, AS_OF.year)
+    cells = "txn_id category account txn_date merchant amount tags notes raw_name".split()
+    return business.business_detail(rows).select(HOUSEHOLD, "pos", "row_no", "group_name", *cells)
 
 
 def tag_activity_report(spark: SparkSession, source: Source) -> DataFrame:

@@ -64,8 +64,10 @@ GROUP BY ALL
 
 BUSINESS_DETAIL_SQL = f"""{_BUSINESS_SQL}
 SELECT household_id,
-       row_number() OVER (PARTITION BY household_id ORDER BY lower("group"), "group", category, day, merchant, row_no) AS pos,
-       row_no, "group" AS group_name, nullif(txn_id, '') AS txn_id, category, account, day AS txn_date, merchant, amount,
+       row_number() OVER (PARTITION BY household_id ORDER BY lower("group"), "group", category, day, merchant, row_no)
+           AS pos,
+       row_no, "group" AS group_name, nullif(txn_id, '') AS txn_id, category, account, day AS txn_date, merchant,
+       amount,
        nullif(tags, '') AS tags, nullif(notes, '') AS notes, nullif(raw_name, '') AS raw_name
 FROM business
 """
@@ -93,7 +95,8 @@ FROM (SELECT household_id, tag, is_total, {_ACTIVITY}, avg(amount) FILTER (NOT i
 """
 
 TAG_YEAR_PIVOT_SQL = f"""{_TAGGED_SQL}
-SELECT household_id, tag, is_total, row_number() OVER (PARTITION BY household_id ORDER BY is_total, total DESC, tag) AS pos,
+SELECT household_id, tag, is_total, row_number() OVER (PARTITION BY household_id ORDER BY is_total, total DESC, tag)
+       AS pos,
        * EXCLUDE (household_id, tag, is_total)
 FROM (SELECT household_id, tag, is_total, end_year, sum(if(year(txn_date) = end_year, amount, 0)) AS net_0,
              sum(if(year(txn_date) = end_year - 1, amount, 0)) AS net_1,
@@ -160,7 +163,8 @@ FROM backlog
 BACKLOG_AGING_SQL = f"""{_BACKLOG_SQL}
 SELECT *, row_count / sum(row_count) OVER (PARTITION BY household_id, account) AS account_share
 FROM (SELECT household_id, account,
-             CASE WHEN age < 0 THEN 'future' WHEN age BETWEEN 0 AND 30 THEN '0-30' WHEN age BETWEEN 31 AND 90 THEN '31-90'
+             CASE WHEN age < 0 THEN 'future' WHEN age BETWEEN 0 AND 30 THEN '0-30'
+                  WHEN age BETWEEN 31 AND 90 THEN '31-90'
                   WHEN age BETWEEN 91 AND 365 THEN '91-365' WHEN age > 365 THEN 'older' ELSE 'undated' END AS age_band,
              count(*) AS row_count, sum(abs(amount)) AS gross_amount, min(day) AS oldest_date
       FROM (SELECT *, DATE '2026-09-30' - day AS age FROM backlog WHERE is_open IS NOT false) GROUP BY ALL)
@@ -172,7 +176,8 @@ months AS (
            sum(greatest(-money, 0)) AS spending
     FROM ledger WHERE day IS NOT NULL AND money IS NOT NULL AND is_hidden IS NOT true AND group_name <> 'Transfers'
     GROUP BY ALL)
-SELECT m.household_id, strftime(m.month, '%Y-%m') AS txn_month, m.income, m.spending, m.income - m.spending AS net_amount,
+SELECT m.household_id, strftime(m.month, '%Y-%m') AS txn_month, m.income, m.spending,
+       m.income - m.spending AS net_amount,
        sum(e.income - e.spending) AS running_net,
        sum(e.spending) FILTER (date_diff('month', e.month, m.month) < 12) AS spending_12m
 FROM months m JOIN months e ON e.household_id = m.household_id AND e.month <= m.month GROUP BY ALL
@@ -185,7 +190,8 @@ WITH considered AS (
          OR row_number() OVER (PARTITION BY household_id, {clean("account_id")} ORDER BY record_no) = 1)
 SELECT household_id, type_key, type_key = '' AS is_total, count(*) AS account_count,
        sum(if(balance > 0, balance, 0)) AS assets, sum(if(balance < 0, -balance, 0)) AS debts, sum(balance) AS net_worth
-FROM (SELECT household_id, unnest([{label("account_type.name")}, '']) AS type_key, coalesce(current_balance, 0) AS balance
+FROM (SELECT household_id, unnest([{label("account_type.name")}, '']) AS type_key,
+             coalesce(current_balance, 0) AS balance
       FROM considered WHERE coalesce(include_in_net_worth, true) AND coalesce(include_balance_in_net_worth, true))
 GROUP BY ALL
 """

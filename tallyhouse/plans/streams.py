@@ -17,7 +17,8 @@ def export_transactions_stream(spark: SparkSession, source: Source) -> DataFrame
     """The ledger and the queue that the full pulls were streamed into."""
     books = Books(spark, source)
     replay(books, pulls.start_export, _PAGES_IN_ORDER)
-    return with_types(pulls.read_export(books).where("sink <> 'quarantine'").select("sink", HOUSEHOLD, *ARRIVAL, *CELLS))
+    exported = pulls.read_export(books).where("sink <> 'quarantine'")
+    return with_types(exported.select("sink", HOUSEHOLD, *ARRIVAL, *CELLS))
 
 
 def refresh_unreviewed_stream(spark: SparkSession, source: Source) -> DataFrame:

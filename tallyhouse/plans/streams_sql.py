@@ -3,11 +3,14 @@
 from tallyhouse.plans.common_sql import CELLS, EDITABLE, TABLES_SQL, clean, fold, last_of_each, typed_cells
 
 EXPORT_TRANSACTIONS_STREAM_SQL = f"""{TABLES_SQL}
-SELECT unnest(if(is_open, ['ledger', 'queue'], ['ledger'])) AS sink, household_id, page_id, result_no, {typed_cells("r")}
+SELECT unnest(if(is_open, ['ledger', 'queue'], ['ledger'])) AS sink, household_id, page_id, result_no,
+       {typed_cells("r")}
 FROM results r WHERE pull_kind = 'full'
 """
 
-REFRESH_UNREVIEWED_STREAM_SQL = f"{TABLES_SQL} SELECT household_id, row_no, page_id, {typed_cells('r')} FROM refreshed r"
+REFRESH_UNREVIEWED_STREAM_SQL = f"""{TABLES_SQL}
+SELECT household_id, row_no, page_id, {typed_cells("r")} FROM refreshed r
+"""
 
 STREAM_GROUP_NET_SQL = f"""{TABLES_SQL}
 SELECT household_id, year(day)::INT AS txn_year, group_name, count(*) AS txn_count, sum(money) AS net_amount
@@ -22,7 +25,8 @@ QUALIFY row_number() OVER (PARTITION BY household_id, id ORDER BY page_id, resul
 """
 
 _LAST_WRITTEN_CELLS = ", ".join(
-    f"""coalesce(arg_max([e.{cell}], batch_id) FILTER (list_contains(present, '{cell}')), [min(l.{cell})])[1] AS {cell}"""
+    f"""coalesce(arg_max([e.{cell}], batch_id) FILTER (list_contains(present, '{cell}')), [min(l.{cell})])[1]
+        AS {cell}"""
     if cell in EDITABLE
     else f"min(l.{cell}) AS {cell}"
     for cell in CELLS
@@ -38,7 +42,8 @@ FROM ledger l LEFT JOIN effective e USING (household_id, id) GROUP BY row_no, ho
 STREAM_EDIT_DELIVERY_SQL = """
 SELECT e.edit_no, household_id, batch_id,
        if(count(ack_id) = 0, 'overdue', if(bool_or(ok), 'confirmed', 'failed')) AS outcome,
-       count(DISTINCT ack_id) AS timely_acks, min(epoch_us(acked_at) - epoch_us(submitted_at)) FILTER (ok) // 1000 AS wait_ms
+       count(DISTINCT ack_id) AS timely_acks, min(epoch_us(acked_at) - epoch_us(submitted_at)) FILTER (ok) // 1000
+           AS wait_ms
 FROM edit_rows e LEFT JOIN delivery_acks a
     ON a.edit_no = e.edit_no AND epoch_us(acked_at) - epoch_us(submitted_at) BETWEEN 0 AND 3600000000
 GROUP BY ALL

@@ -117,7 +117,8 @@ def _named_records(files: DataFrame, kind: str, headers: Mapping[str, str]) -> D
     is_json = F.lower("file_name").endswith(".json")
     mapped = name_id_entries(uploads.decode_files(files.where(is_json)))
     mapped = mapped.selectExpr(*FILE_ORDER, f"entry_name as {kind}_name", f"entry_id as {kind}_id")
-    return uploads.csv_table(files.where(~is_json), headers).drop(HOUSEHOLD).unionByName(mapped, allowMissingColumns=True)
+    listed = uploads.csv_table(files.where(~is_json), headers).drop(HOUSEHOLD)
+    return listed.unionByName(mapped, allowMissingColumns=True)
 
 
 def tag_records(files: DataFrame) -> DataFrame:

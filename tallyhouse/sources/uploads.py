@@ -91,7 +91,8 @@ def open_ledger_files(uploads: DataFrame) -> DataFrame:
     """One row per ledger file: its encoding, header and records, and the ``places`` of the cells in a record."""
     files = _split_csv(decode_files(uploads.where("file_kind = 'ledger'")), "text").drop("text")
     places = F.struct(*[_place_of("_names", *accepted_headers(cell)).alias(cell) for cell in CELLS])
-    bound = evaluate_once(evaluate_once(files, _names=F.transform("header", lambda name: match_key(name))), places=places)
+    named = evaluate_once(files, _names=F.transform("header", lambda name: match_key(name)))
+    bound = evaluate_once(named, places=places)
     used = F.array(*[f"places.{cell}" for cell in CELLS])
     return bound.drop("_names").withColumns(
         {

@@ -34,9 +34,13 @@ def _rows_after_batches(ledger: DataFrame, edits: DataFrame) -> DataFrame:
     """
     if "edited_in" not in ledger.columns:
         batches = ", ".join(f"{cell}:bigint" for cell in EDITABLE_CELLS)
-        ledger = ledger.selectExpr("*", f"cast(null as struct<{batches}>) as edited_in", "bigint(null) as edits_applied")
+        ledger = ledger.selectExpr(
+            "*", f"cast(null as struct<{batches}>) as edited_in", "bigint(null) as edits_applied"
+        )
     columns = edits.select(*TRANSACTION, "batch_id", "edit_no", "present", *EDITABLE_CELLS)
-    writes = [F.max(F.when(carries(cell), F.expr(f"struct(batch_id, {cell} as text)"))).alias(cell) for cell in EDITABLE_CELLS]
+    writes = [
+        F.max(F.when(carries(cell), F.expr(f"struct(batch_id, {cell} as text)"))).alias(cell) for cell in EDITABLE_CELLS
+    ]
     combined = (
         last_per_key(columns, [*TRANSACTION, "batch_id"], "edit_no")
         .groupBy(*TRANSACTION)

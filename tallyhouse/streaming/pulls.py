@@ -45,13 +45,15 @@ def start_export(books: Books, *, landing: str, options: StreamOptions = StreamO
     sinks = {"quarantine": F.isnotnull("reason"), "ledger": F.isnotnull("result_no"), "queue": is_true("needs_review")}
     sink = F.explode(F.array(*[F.when(belongs, name) for name, belongs in sinks.items()])).alias("sink")
     routed = rows.select(sink, HOUSEHOLD, *ARRIVAL, *CELLS, "reason", "body").where("sink is not null")
-    return start(books, "export", routed.writeStream.partitionBy("sink").option("path", f"{books.home}/{EXPORT}"), options)
+    writer = routed.writeStream.partitionBy("sink").option("path", f"{books.home}/{EXPORT}")
+    return start(books, "export", writer, options)
 
 
 def read_export(books: Books) -> DataFrame:
     """Everything that :func:`start_export` has committed, with its ``sink``."""
     text = ", ".join(f"{name} string" for name in (*CELLS, "reason", "body", "sink"))
-    return books.spark.read.schema(f"{HOUSEHOLD} bigint, page_id bigint, result_no int, {text}").parquet(f"{books.home}/{EXPORT}")
+    schema = f"{HOUSEHOLD} bigint, page_id bigint, result_no int, {text}"
+    return books.spark.read.schema(schema).parquet(f"{books.home}/{EXPORT}")
 
 
 def _with_arrival(rows: DataFrame) -> DataFrame:
@@ -123,7 +125,9 @@ def group_net_batch(out: Outputs, sightings: DataFrame) -> None:
     moves = (
         newer.selectExpr(HOUSEHOLD, "stack(2, 1L, entry, -1L, previous) as (txn_count, entry)")
         .where("entry.txn_year is not null and entry.amount is not null")
-        .selectExpr(HOUSEHOLD, "entry.txn_year", "entry.group_name", "txn_count", "txn_count * entry.amount as net_amount")
+        .selectExpr(
+            HOUSEHOLD, "entry.txn_year", "entry.group_name", "txn_count", "txn_count * entry.amount as net_amount"
+        )
     )
     if (totals := books.stored(GROUP_TOTALS, keys=GROUP_YEAR).read(before=out.label)) is not None:
         moves = moves.unionByName(look_up(totals, moves.select(*GROUP_YEAR).distinct(), GROUP_YEAR, "left_semi"))

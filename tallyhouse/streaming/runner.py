@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,6 +12,7 @@ from tallyhouse.runtime.scratch import materialize, scratch_scope
 from tallyhouse.sources.books import SCHEMAS, Books
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -44,12 +46,13 @@ def start(books: Books, name: str, writer: DataStreamWriter, options: StreamOpti
     if not options.state_partitions:
         return paced.start()
     # A query copies the session's settings as it starts, so the change does not outlast this call.
-    usual = books.spark.conf.get(_SHUFFLE_PARTITIONS)
-    books.spark.conf.set(_SHUFFLE_PARTITIONS, options.state_partitions)
-    try:
-        return paced.start()
-    finally:
-        books.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+    with _STARTING:
+        usual = books.spark.conf.get(_SHUFFLE_PARTITIONS)
+        books.spark.conf.set(_SHUFFLE_PARTITIONS, options.state_partitions)
+        try:
+            return paced.start()
+        finally:
+            books.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def start_batches(

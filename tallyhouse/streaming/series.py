@@ -31,7 +31,8 @@ def repeat_merchants(ledger: DataFrame, min_months: int = 3) -> DataFrame:
         F.max_by("flow", F.struct("txn_date", "row_no")).alias("last_amount"),
     )
     mean_gap = "int(ceil(try_divide(datediff(last_date, first_date), txn_count - 1)))"
-    return series.where(f"months_seen >= {min_months}").withColumn("next_expected", F.expr(f"date_add(last_date, {mean_gap})"))
+    next_expected = F.expr(f"date_add(last_date, {mean_gap})")
+    return series.where(f"months_seen >= {min_months}").withColumn("next_expected", next_expected)
 
 
 def _publish(out: Outputs, changed: DataFrame) -> None:

@@ -9,9 +9,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyhouse import Books, build_session
-from tallyhouse.runtime import sizing
 from tests.odd_tables import write_odd_tables
-from tests.support import settings, write_tables
+from tests.support import AS_IF_LARGE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.driver.memory": "4g",
             # Tests compile thousands of small plans and run each only briefly, which suits the quick compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
@@ -58,8 +59,7 @@ def make_books(spark: SparkSession, tmp_path: Path) -> Callable[..., Books]:
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make every size check answer as it would for huge tables, so that the scalable routes are taken."""
-    limits = {sizing.SMALL_INPUT_BYTES: 0, sizing.MAX_GROUP_ROWS: 20, sizing.MAX_INLINE_ROWS: 3}
-    with settings(spark, {**limits, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

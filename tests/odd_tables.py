@@ -27,7 +27,16 @@ CATEGORIES = [
     *("Auto  Insurance", "Internal Fix", "Mystery", "Uncategorized", "Draft", "Vacation", "Dental"),
 ]
 TAGS = ["Work", "Work,work, WORK", "Trip, Work,,Trip", " , ,", "Été,ÉTÉ", "Total", "Nope", "Work ,\xa0Trip\t", "旅行"]
-NOTES = ["refund #12", "line\nbreak", "crlf\r\nbreak", 'a "quote", a comma', "back\\", " padded ", "NA", "x" * 3000 + " REFUND"]
+NOTES = [
+    "refund #12",
+    "line\nbreak",
+    "crlf\r\nbreak",
+    'a "quote", a comma',
+    "back\\",
+    " padded ",
+    "NA",
+    "x" * 3000 + " REFUND",
+]
 AMOUNTS = [
     *("-10", "-10.00", "-10.00", "10.00", "(10)", "-12.5", "-8", "($1,234.50)", "(-5)", "$-10", "1e1", "-1000e-2", "0"),
     *("-0.004", "-0.005", "-10.", "-.5", " -10\n", "( 10 )", "-900", "NaN", "--1", "1 0", "$(5)", "1e16", "(", "٣"),
@@ -80,7 +89,9 @@ class _Dice(random.Random):
             "originalName": self.text(RAW_NAMES),
             "category": {"name": cells["category"]},
             "account": {"displayName": cells["account"]},
-            "tags": self.choice([None, [], [{"name": "Work"}, None, {"name": ""}, {"name": " "}, {}, {"name": "Trip"}]]),
+            "tags": self.choice(
+                [None, [], [{"name": "Work"}, None, {"name": ""}, {"name": " "}, {}, {"name": "Trip"}]]
+            ),
             "notes": cells["notes"],
             "hideFromReports": self.choice([True, False, None]),
             "needsReview": self.choice([True, True, False, None, "yes", 1]),
@@ -90,9 +101,20 @@ class _Dice(random.Random):
         return self.choices([damaged, {"id": "hot", "amount": -1, "date": "2026-01-01"}, None], [30, 15, 1])[0]
 
     def page(self) -> dict[str, Any]:
-        content = {"totalCount": self.choice([0, 250, 900, None]), "results": [self.result() for _ in range(self.randint(0, 14))]}
+        content = {
+            "totalCount": self.choice([0, 250, 900, None]),
+            "results": [self.result() for _ in range(self.randint(0, 14))],
+        }
         body = json.dumps({"allTransactions": content})
-        broken = [None, "", "timed out", body[:-1], body + "x", '{"allTransactions":null}', '{"allTransactions":{"results":{}}}']
+        broken = [
+            None,
+            "",
+            "timed out",
+            body[:-1],
+            body + "x",
+            '{"allTransactions":null}',
+            '{"allTransactions":{"results":{}}}',
+        ]
         return page(
             body if self.random() < 0.8 else self.choice(broken),
             self.choice(["full", "unreviewed"]),
@@ -110,7 +132,12 @@ class _Dice(random.Random):
 
     def ack(self, ack_id: int) -> dict[str, Any]:
         wait = timedelta(microseconds=self.choice([-1, 0, 1_999, 60_000_000, 3_600_000_000, 3_600_000_001]))
-        return {"ack_id": ack_id, "edit_no": self.randint(1, 520), "acked_at": NOON + wait, "ok": self.choice([True, True, False, None])}
+        return {
+            "ack_id": ack_id,
+            "edit_no": self.randint(1, 520),
+            "acked_at": NOON + wait,
+            "ok": self.choice([True, True, False, None]),
+        }
 
     def account_type(self) -> dict[str, Any] | None:
         fields = {
@@ -139,10 +166,18 @@ def _bills(dice: _Dice) -> list[dict[str, Any]]:
     rows = []
     for gap in (0, 7, 9, 14, 30, 44, 45, 61, 73, 74, 91, 146, 182, 365):
         for idle in (0, 2 * gap + 10, 400):
-            day, category = date(2026, 8, 31) - timedelta(days=idle), dice.choice(["Streaming", "Dental", "Groceries", "Fees"])
+            day, category = date(2026, 8, 31) - timedelta(days=idle), dice.choice(
+                ["Streaming", "Dental", "Groceries", "Fees"]
+            )
             for payment in range(dice.choice([4, 9, 16])):
-                cells = {"merchant": f"Bill {gap} {idle}", "txn_date": f"{day}", "amount": dice.choice(["-100"] * 5 + ["-115", "-300"])}
-                rows.append({"household_id": 2, "txn_id": f"b{len(rows)}", "category": category, "needs_review": "no", **cells})
+                cells = {
+                    "merchant": f"Bill {gap} {idle}",
+                    "txn_date": f"{day}",
+                    "amount": dice.choice(["-100"] * 5 + ["-115", "-300"]),
+                }
+                rows.append(
+                    {"household_id": 2, "txn_id": f"b{len(rows)}", "category": category, "needs_review": "no", **cells}
+                )
                 day -= timedelta(days=gap or (31 if payment % 3 == 2 else 0))
     return rows
 
@@ -176,20 +211,41 @@ def write_odd_tables(folder: Path, seed: int) -> str:
         edit_rows=[dice.edit() for _ in range(500)],
         delivery_acks=acks + dice.sample(acks, 60),
         id_requests=[
-            {"household_id": dice.household(), "id_list": dice.text([f"{dice.txn_id()},;{dice.txn_id()}\N{EM SPACE}t3\nnope"])}
+            {
+                "household_id": dice.household(),
+                "id_list": dice.text([f"{dice.txn_id()},;{dice.txn_id()}\N{EM SPACE}t3\nnope"]),
+            }
             for _ in range(60)
         ],
         account_records=[dice.account() for _ in range(70)],
         account_type_options=[{"account_type": dice.account_type()} for _ in range(8)],
-        category_records=[*categories(**listed), {"category_name": "Draft"}, {"category_name": "Fees", "category_id": " "}],
-        tag_records=[*tags("Work", "Trip", "work", " Été ", "ÉTÉ", "", "Total", "旅行", "WORK"), {"tag_name": "Trip"}, {}],
+        category_records=[
+            *categories(**listed),
+            {"category_name": "Draft"},
+            {"category_name": "Fees", "category_id": " "},
+        ],
+        tag_records=[
+            *tags("Work", "Trip", "work", " Été ", "ÉTÉ", "", "Total", "旅行", "WORK"),
+            {"tag_name": "Trip"},
+            {},
+        ],
         term_lines=terms(
             merchants=["# shops", "CORNER SHOP", "corner", "50%", "été", None, "食", "\\", " corner ", "a_"],
             accounts=["\tstore", "# checking"],
             categories=["groceries", "insurance", "auto insurance", "FEES "],
             groups=["unmapped", "travel", "Subscriptions"],
             patterns=["#12", "refund", "Refund", "refund", "work | ", ".*", "k\\", "", '"quote'],
-            recurring_groups=["food", "# Other", "SUBSCRIPTIONS", "getting around", "Health", "Food", "Business", "unmapped", "yacht"],
+            recurring_groups=[
+                "food",
+                "# Other",
+                "SUBSCRIPTIONS",
+                "getting around",
+                "Health",
+                "Food",
+                "Business",
+                "unmapped",
+                "yacht",
+            ],
             recurring_categories=["*insurance", "insurance*", "stream", "[f-g]*", "[!a-l]?s*", "d?ntal", "[ab]", "(bl"],
         ),
     )

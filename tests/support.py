@@ -16,12 +16,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.runtime import sizing
 from tallyhouse.sources.books import SCHEMAS, order_column
 
 Record = Mapping[str, Any]
 
 NOON = datetime(2026, 10, 1, 12, tzinfo=UTC)
 
+AS_IF_LARGE = {
+    sizing.SMALL_INPUT_BYTES: 0,
+    sizing.MAX_GROUP_ROWS: 20,
+    sizing.MAX_INLINE_ROWS: 3,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
 
 @contextmanager
 def settings(spark: SparkSession, changes: Record) -> Iterator[None]:
@@ -70,7 +78,13 @@ def write_tables(folder: Path, **tables: Iterable[Record]) -> str:
 
 def txn(txn_id: str | None, **cells: Any) -> dict[str, Any]:
     """A ledger or queue row with unremarkable cells."""
-    usual = {"account": "Checking", "txn_date": "2026-01-15", "merchant": "Shop", "amount": "-10.00", "category": "Groceries"}
+    usual = {
+        "account": "Checking",
+        "txn_date": "2026-01-15",
+        "merchant": "Shop",
+        "amount": "-10.00",
+        "category": "Groceries",
+    }
     return {"txn_id": txn_id, **usual, "hidden": "False", "needs_review": "False", **cells}
 
 
@@ -165,7 +179,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Both tables have the same columns and, in any order, the same rows. Doubles may differ by rounding noise."""
     assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
     names = sorted(actual.column_names, key=lambda name: pa.types.is_floating(actual.schema.field(name).type))
-    ours, theirs = (sorted(zip(*(table[name].to_pylist() for name in names)), key=_sort_key) for table in (actual, expected))
+    ours, theirs = (
+        sorted(zip(*(table[name].to_pylist() for name in names)), key=_sort_key) for table in (actual, expected)
+    )
     for left, right in zip(ours, theirs):
         differences = {name: pair for name, *pair in zip(names, left, right) if not _same(*pair)}
         assert not differences, f"{differences} in {dict(zip(names, left))}"

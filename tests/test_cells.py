@@ -32,7 +32,22 @@ def test_amounts(spark):
         "0e99": "0.00",
         "1e-999999999": "0.00",
     }
-    unusable = [None, "", " ", "abc", "NaN", "Infinity", "1d", "--1", "(- 5)", "$(5)", "()", "٣", "\x015", "1e2147483647"]
+    unusable = [
+        None,
+        "",
+        " ",
+        "abc",
+        "NaN",
+        "Infinity",
+        "1d",
+        "--1",
+        "(- 5)",
+        "$(5)",
+        "()",
+        "٣",
+        "\x015",
+        "1e2147483647",
+    ]
     cases = {text: Decimal(value) for text, value in valid.items()} | dict.fromkeys([*unusable, "9999999999999999.995"])
     check(spark, parse_amount("text"), cases)
 
@@ -57,7 +72,18 @@ def test_random_amounts_agree_with_plain_python(spark):
 def test_dates(spark):
     same_day = dict.fromkeys(["2024-01-02", "2024-1-2", "1/2/2024", "01/02/24", "\t1/2/24\xa0"], date(2024, 1, 2))
     centuries = {"1/2/68": date(2068, 1, 2), "1/2/69": date(1969, 1, 2), "2/29/00": date(2000, 2, 29)}
-    unusable = [None, "", "2024-02-30", "2024", "2024-01", "2024-01-02T00:00", "2024-01-02 x", "24-1-2", "1/2/024", "0000-01-01"]
+    unusable = [
+        None,
+        "",
+        "2024-02-30",
+        "2024",
+        "2024-01",
+        "2024-01-02T00:00",
+        "2024-01-02 x",
+        "24-1-2",
+        "1/2/024",
+        "0000-01-01",
+    ]
     check(spark, parse_date("text"), same_day | centuries | {"0224-3-4": date(224, 3, 4)} | dict.fromkeys(unusable))
 
 

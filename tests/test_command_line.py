@@ -45,7 +45,9 @@ def test_from_loose_files_to_a_report(run, tmp_path):
     files = {
         "ledger_rows": saved(tmp_path / "7" / "all.csv", LEDGER_FILE, "cp1252"),
         "review_queue": saved(tmp_path / "7" / "open.csv", "\n".join(LEDGER_FILE.splitlines()[:2])),
-        "category_records": saved(tmp_path / "groups.csv", "Category Name,Category ID,Group Name\nGroceries,1,Food\nCoffee,2,Food"),
+        "category_records": saved(
+            tmp_path / "groups.csv", "Category Name,Category ID,Group Name\nGroceries,1,Food\nCoffee,2,Food"
+        ),
         "tag_records": saved(tmp_path / "tags.json", '{\n  "Treat": "9"\n}'),
         "term_lines": saved(tmp_path / "merchants.txt", "# drinks\r\nCAFÉ\r\n", "utf-8-sig"),
     }
@@ -84,7 +86,9 @@ def test_exported_lookups_load_back(spark, sample_dir, tmp_path):
     accounts = exports.export_account_groups(original)
     load_files(copy, table=ACCOUNTS, paths=accounts.written.values())
     listing = ("category_name", "category_id", "group_name", "group_id")
-    assert values(exports.export_category_groups(copy).rows, *listing) == values(exports.export_category_groups(original).rows, *listing)
+    assert values(exports.export_category_groups(copy).rows, *listing) == values(
+        exports.export_category_groups(original).rows, *listing
+    )
     details = accounts.rows.columns[1:]
     assert values(exports.export_account_groups(copy).rows, *details) == values(accounts.rows, *details)
 
@@ -93,14 +97,18 @@ def test_saved_pages_and_older_edit_files_are_appended_in_order(spark, tmp_path)
     books = Books(spark, str(tmp_path / "nothing"))
     for run_id in (1, 2):
         pages = saved(tmp_path / f"run{run_id}" / "page-400.json", page([result("a", amount=-run_id)])["body"])
-        load_files(books, table=PAGES, paths=[pages], household_id=5, append=True, pull_kind="unreviewed", run_id=run_id)
+        load_files(
+            books, table=PAGES, paths=[pages], household_id=5, append=True, pull_kind="unreviewed", run_id=run_id
+        )
         older = saved(tmp_path / f"edits{run_id}.csv", f"id,category_id,needs_review\na,c-{run_id},false")
         load_files(books, table=EDITS, paths=[older], household_id=5, append=True, raw_ids=True)
         load_files(books, table=QUEUE, paths=[saved(tmp_path / "queue.csv", LEDGER_FILE)], household_id=5, append=True)
     assert values(books.queue(), "queue_no", "txn_id") == [(1, "a"), (2, "b"), (3, "a"), (4, "b")]
     assert values(books.read(PAGES), "page_id", "run_id", "page_offset") == [(1, 1, 400), (2, 2, 400)]
     assert values(exports.refresh_unreviewed(books).rows, "household_id", "amount") == [(5, -2)]
-    assert values(books.edits(), "edit_no", "batch_id", "category_id", "merchant") == [(1, 1, "c-1", None), (2, 2, "c-2", None)]
+    assert values(
+        books.edits(), "edit_no", "batch_id", "category_id", "merchant"
+    ) == [(1, 1, "c-1", None), (2, 2, "c-2", None)]
 
 
 def test_files_that_cannot_be_placed_are_refused(spark, tmp_path):

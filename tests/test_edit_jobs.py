@@ -86,13 +86,19 @@ def test_older_edits_combine_and_never_clear(make_books):
     books = make_books(
         ledger_rows=[row, txn(" a")],
         review_queue=[row, txn("b", needs_review="")],
-        edit_rows=[edit("a", merchant="New", needs_review="no"), edit("a", merchant="", notes=None, hidden="1", needs_review="0")],
+        edit_rows=[
+            edit("a", merchant="New", needs_review="no"),
+            edit("a", merchant="", notes=None, hidden="1", needs_review="0"),
+        ],
         delivery_acks=[ack(1), ack(2)],
     )
     assert edits.apply_raw_id_edits(books).figures == {"planned": 2}
     job = edits.apply_raw_id_edits(books, dry_run=False, update_local=True)
     assert job.figures == {"pushed": 2, "matched": 1, "removed": 1, "remaining": 1}
-    assert values(books.ledger(), "row_no", "merchant", "notes", "hidden") == [(1, "New", "old", "1"), (2, "Shop", None, "False")]
+    assert values(books.ledger(), "row_no", "merchant", "notes", "hidden") == [
+        (1, "New", "old", "1"),
+        (2, "Shop", None, "False"),
+    ]
     assert values(books.queue(), "txn_id") == ["b"]
 
 

@@ -46,7 +46,10 @@ def test_pulled_amounts_keep_every_digit(make_books):
 def test_a_full_pull_can_replace_the_pulled_households(make_books):
     books = make_books(
         ledger_rows=[txn("stale"), txn("theirs", household_id=2)],
-        export_pages=[page([result("old")], "full"), page([result("a"), result("b", needsReview=False)], "full", run_id=2)],
+        export_pages=[
+            page([result("old")], "full"),
+            page([result("a"), result("b", needsReview=False)], "full", run_id=2),
+        ],
     )
     exports.export_transactions(books, replace_ledger=True)
     assert [txn_id for _, txn_id in values(books.ledger(), "row_no", "txn_id")] == ["theirs", "a", "b"]
@@ -58,7 +61,12 @@ def test_a_refresh_keeps_extra_columns_and_can_be_repeated(make_books):
         ledger_rows=[txn("a", notes="first"), txn(" a", notes="last", receipt="r-1"), txn(None, amount="oops")],
         export_pages=[page([result("a", amount=-1), result("a", amount=-2), result("new"), result(" ")])],
     )
-    expected = [(1, "a", "-10.00", "first", None), (2, "a", "-2", None, "r-1"), (3, None, "oops", None, None), (4, "new", "-10", None, None)]
+    expected = [
+        (1, "a", "-10.00", "first", None),
+        (2, "a", "-2", None, "r-1"),
+        (3, None, "oops", None, None),
+        (4, "new", "-10", None, None),
+    ]
     for counts in ((1, 1), (2, 0)):
         figures = exports.refresh_unreviewed(books).figures
         assert (figures["updated"], figures["appended"]) == counts
@@ -77,7 +85,9 @@ def test_a_refresh_renews_only_the_pulled_queues(make_books):
     )
     job = exports.refresh_unreviewed(books)
     assert values(books.queue(), "txn_id") == ["latest", "not pulled"]
-    assert {row["Transaction ID"] for row in read_csv(job.written["unreviewed_transactions.csv"])} == {"latest", "not pulled"}
+    assert {
+        row["Transaction ID"] for row in read_csv(job.written["unreviewed_transactions.csv"])
+    } == {"latest", "not pulled"}
     assert {row["merchant"] for row in read_json(job.written["unreviewed_transactions.json"])} == {"Shop"}
 
 
@@ -90,7 +100,9 @@ def test_a_refresh_needs_no_ledger_to_start_from(spark, tmp_path):
 
 def test_name_maps_load_back_as_lookups(spark, make_books):
     records = [("Work", "1"), (" Trip ", " 2 "), ("", "3"), ("Work", "4"), ("Gone", None), (None, "5")]
-    job = exports.export_name_id_maps(make_books(tag_records=[{"tag_name": name, "tag_id": key} for name, key in records]))
+    job = exports.export_name_id_maps(
+        make_books(tag_records=[{"tag_name": name, "tag_id": key} for name, key in records])
+    )
     assert job.figures == {"categories": 0, "tags": 4, "usable_categories": 0, "usable_tags": 2}
     assert json.loads(read_text(job.written["tags.json"])) == {"": "3", " Trip ": " 2 ", "Gone": None, "Work": "4"}
     assert json.loads(read_text(job.written["categories.json"])) == {}
@@ -119,7 +131,9 @@ def test_category_and_account_files_are_sorted(make_books):
 def test_cleaning_splits_by_year_and_quarantines_the_original_text(make_books):
     books = make_books(ledger_rows=[txn("a"), txn("b", txn_date="1/2/24"), txn(" c ", amount="ten", hidden="t")])
     job = upkeep.clean_ledger(books)
-    assert sorted(path.name for path in Path(job.written["typed_ledger"]).glob("txn_year=*")) == ["txn_year=2024", "txn_year=2026"]
+    assert sorted(
+        path.name for path in Path(job.written["typed_ledger"]).glob("txn_year=*")
+    ) == ["txn_year=2024", "txn_year=2026"]
     assert values(books.stored("typed_ledger").read(), "txn_id") == ["a", "b"]
     rejected = books.stored("quarantine/ledger_rows").read()
     assert values(rejected, "txn_id", "amount", "invalid_fields") == [(" c ", "ten", "amount,hidden")]
@@ -132,11 +146,28 @@ def test_cleaning_names_all_missing_columns(spark, tmp_path):
 
 
 def test_awkward_text_survives_the_csv_export(make_books):
-    notes = ["a\r\nb", "a\rb", "\n", " a ", "\\", '\\"', '"', '""', "\x00", "#a", "\N{BYTE ORDER MARK}a", "null", "=1+1", "é" * 70_000]
+    notes = [
+        "a\r\nb",
+        "a\rb",
+        "\n",
+        " a ",
+        "\\",
+        '\\"',
+        '"',
+        '""',
+        "\x00",
+        "#a",
+        "\N{BYTE ORDER MARK}a",
+        "null",
+        "=1+1",
+        "é" * 70_000,
+    ]
     books = make_books(ledger_rows=[txn("a", notes=note, needs_review=note) for note in notes])
     upkeep.export_ledger_csv(books)
     again = upkeep.export_ledger_csv(books).rows
-    assert values(again, "row_no", "notes", "needs_review") == [(number, note, note) for number, note in enumerate(notes, 1)]
+    assert values(again, "row_no", "notes", "needs_review") == [
+        (number, note, note) for number, note in enumerate(notes, 1)
+    ]
 
 
 def test_an_export_with_swapped_columns_is_refused(spark, tmp_path):

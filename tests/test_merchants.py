@@ -50,7 +50,9 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
 def test_long_rename_chains_and_loops(spark):
     chain = [(1, f"n{step}", f"n{step + 1}") for step in range(300)]
     loop = [(2, "n0", "n1"), (2, "n1", "n2"), (2, "n2", "n3"), (2, "n3", "n1")]
-    followed = follow_rules(spark.createDataFrame(chain + loop, "household_id bigint, old_name string, next_name string"))
+    followed = follow_rules(
+        spark.createDataFrame(chain + loop, "household_id bigint, old_name string, next_name string")
+    )
     expected = [(1, f"n{step}", "n300", 300 - step, False) for step in range(300)]
     expected += [(2, old, None, None, True) for _, old, _ in loop]
     assert values(followed, "household_id", "old_name", "final_name", "hops", "looped") == sorted(expected)
@@ -70,7 +72,9 @@ def greedy_cover(merchants):
 def test_term_cover_is_the_plain_greedy_choice(spark, request, folder):
     folder = request.getfixturevalue(folder)
     picks = review_term_cover(spark, folder)
-    assert values(picks, *picks.columns) == greedy_cover(pq.read_table(f"{folder}/review_queue.parquet")["merchant"].to_pylist())
+    assert values(picks, *picks.columns) == greedy_cover(
+        pq.read_table(f"{folder}/review_queue.parquet")["merchant"].to_pylist()
+    )
 
 
 def test_term_cover_with_many_overlapping_and_tied_words(make_books):

@@ -55,7 +55,9 @@ def test_suggestions_beat_the_merchant_baseline_without_seeing_the_answers(spark
 
 
 def test_a_stored_model_scores_later_rows(make_books):
-    reviewed = [txn("r", merchant="North Bakery")] * 5 + [txn("r", merchant="City Taxi", category="Taxi", amount="-40")] * 3
+    reviewed = [txn("r", merchant="North Bakery")] * 5 + [
+        txn("r", merchant="City Taxi", category="Taxi", amount="-40")
+    ] * 3
     awaiting = [txn("seen", merchant="CITY TAXI"), txn("new", merchant="Harbour Taxi"), {"txn_id": None}]
     books = make_books(
         ledger_rows=reviewed + [row | {"needs_review": "yes"} for row in awaiting],
@@ -77,7 +79,8 @@ def test_a_stored_model_scores_later_rows(make_books):
 def test_the_forecast_is_near_the_baseline_without_seeing_the_quarter(spark, sample_dir):
     truth = run_sql(
         f"""{TABLES_SQL}
-        SELECT household_id, group_name, (sum(-money) FILTER (day BETWEEN '2025-07-01' AND '2026-06-30'))::DOUBLE / 4 AS mean,
+        SELECT household_id, group_name, (sum(-money) FILTER (day BETWEEN '2025-07-01' AND '2026-06-30'))::DOUBLE / 4
+               AS mean,
                sum(if(day BETWEEN '2026-07-01' AND '2026-09-30', -money, 0)) AS actual
         {SPENDING} GROUP BY ALL HAVING mean IS NOT NULL ORDER BY ALL""",
         sample_dir,
@@ -94,7 +97,9 @@ def test_the_forecast_is_near_the_baseline_without_seeing_the_quarter(spark, sam
     assert errors["model_rmse"] != errors["baseline_rmse"]
     assert errors["model_rmse"] <= 1.2 * errors["baseline_rmse"]
 
-    blinded = altered(spark, sample_dir, amount=F.when(parse_date("txn_date") >= F.lit(QUARTER), "-999").otherwise(F.col("amount")))
+    blinded = altered(
+        spark, sample_dir, amount=F.when(parse_date("txn_date") >= F.lit(QUARTER), "-999").otherwise(F.col("amount"))
+    )
     again = sorted(learning.forecast_spend(blinded, quarter_start=QUARTER).rows.collect())
     assert [row.forecast_spend for row in again] == [row.forecast_spend for row in rows]
 
@@ -102,7 +107,12 @@ def test_the_forecast_is_near_the_baseline_without_seeing_the_quarter(spark, sam
 @pytest.mark.parametrize("growth", [1.0, 1.3])
 def test_the_forecast_learns_steady_growth(make_books, growth):
     rows = [
-        txn("t", household_id=household, txn_date=f"{2023 + quarter // 4}-{quarter % 4 * 3 + 1}-1", amount=f"{-100 * household * growth**quarter}")
+        txn(
+            "t",
+            household_id=household,
+            txn_date=f"{2023 + quarter // 4}-{quarter % 4 * 3 + 1}-1",
+            amount=f"{-100 * household * growth**quarter}",
+        )
         for household in range(1, 21)
         for quarter in range(15)
     ]
@@ -112,7 +122,10 @@ def test_the_forecast_learns_steady_growth(make_books, growth):
 
 
 def test_segments_explain_much_of_the_spending_mix(spark, sample_dir):
-    spend = run_sql(f"{TABLES_SQL} SELECT household_id, group_name, sum(-money)::DOUBLE AS spend {SPENDING} GROUP BY ALL", sample_dir)
+    spend = run_sql(
+        f"{TABLES_SQL} SELECT household_id, group_name, sum(-money)::DOUBLE AS spend {SPENDING} GROUP BY ALL",
+        sample_dir,
+    )
     totals = spend.to_pandas().pivot(index="household_id", columns="group_name", values="spend").fillna(0)
     profiles = totals.div(totals.sum(axis=1), axis=0)
     job = learning.segment_households(Books(spark, sample_dir))
@@ -120,7 +133,9 @@ def test_segments_explain_much_of_the_spending_mix(spark, sample_dir):
     assert set(rows.segment) == set(range(5))
     assert rows.top_group.to_dict() == profiles.idxmax(axis=1).to_dict()
     assert np.allclose(rows.total_spend.astype(float), totals.sum(axis=1))
-    assert np.allclose(rows.distance, np.linalg.norm(profiles - profiles.groupby(rows.segment).transform("mean"), axis=1))
+    assert np.allclose(
+        rows.distance, np.linalg.norm(profiles - profiles.groupby(rows.segment).transform("mean"), axis=1)
+    )
     assert (rows.distance**2).sum() <= 0.7 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
     means = profiles.groupby(rows.segment).mean()

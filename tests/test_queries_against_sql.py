@@ -1,11 +1,15 @@
-"""Every query that SQL can state gives the same rows as that SQL does in DuckDB."""
+"""Every query that SQL can state gives the same rows as that SQL does in DuckDB.
 
+Each runs on realistic tables as it normally would, and on hostile ones by the routes that huge tables take.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from tallyhouse.plans.catalog import all_queries
-from tests.support import assert_same_rows, run_sql
+from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, settings
 
 QUERIES = all_queries()
 STATED = {
@@ -17,21 +21,31 @@ STATED = {
 UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_realistic_tables(spark, sample_dir, name):
-    rows = QUERIES[name](spark, sample_dir)
-    expected = run_sql(STATED[name], sample_dir)
-    assert expected.num_rows
-    assert_same_rows(rows.toArrow(), expected)
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
+@pytest.fixture(scope="module")
+def runs(request, spark, sample_dir, odd_dir):
+    """The selected cases, started several at a time: on tables this small, a query spends its time planning."""
 
+    def run(name, tables):
+        folder, limits = (sample_dir, {}) if tables == "realistic" else (odd_dir, AS_IF_LARGE)
+        session = spark.newSession()
+        with settings(session, limits):
+            rows = QUERIES[name](session, folder)
+            return folder, rows.toArrow(), rows._jdf.queryExecution().executedPlan().toString()
 
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["realistic", "hostile"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_hostile_tables_by_the_scalable_routes(spark, odd_dir, as_if_large, name):
-    expected = run_sql(STATED[name], odd_dir)
+def test_same_rows(runs, name, tables):
+    folder, actual, plan = runs.pop((name, tables)).result()
+    expected = run_sql(STATED[name], folder)
     assert expected.num_rows
-    assert_same_rows(QUERIES[name](spark, odd_dir).toArrow(), expected)
+    assert_same_rows(actual, expected)
+    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
 
 
 def test_only_file_parsing_estimates_and_models_lack_sql():

@@ -18,7 +18,10 @@ ANCHOR = date(2024, 12, 15)
 
 def monthly(merchant="Streamly", amounts=("-10",) * 11 + ("-12",), **cells):
     dated = zip(range(1, 13), amounts)
-    return [txn("t", merchant=merchant, category="Streaming", txn_date=f"2024-{month}-15", amount=amount, **cells) for month, amount in dated]
+    return [
+        txn("t", merchant=merchant, category="Streaming", txn_date=f"2024-{month}-15", amount=amount, **cells)
+        for month, amount in dated
+    ]
 
 
 def spaced(merchant, gaps, idle=0, amounts=None):
@@ -29,10 +32,14 @@ def spaced(merchant, gaps, idle=0, amounts=None):
 
 @pytest.fixture
 def analyse(make_books):
-    return lambda rows, **options: recurring_analysis(make_books(ledger_rows=rows, **LOOKUPS), RecurringOptions(**options))
+    return lambda rows, **options: recurring_analysis(
+        make_books(ledger_rows=rows, **LOOKUPS), RecurringOptions(**options)
+    )
 
 
-@pytest.mark.parametrize(("selection", "candidate_id"), [("groups", "Group | Subscriptions"), ("categories", "Category | Streaming")])
+@pytest.mark.parametrize(
+    ("selection", "candidate_id"), [("groups", "Group | Subscriptions"), ("categories", "Category | Streaming")]
+)
 def test_a_subscription_that_got_dearer(make_books, selection, candidate_id):
     job = recurring_spend_report(make_books(ledger_rows=monthly(), **LOOKUPS), options=RecurringOptions(selection))
     sheets = {name.removeprefix("recurring_spend/"): read_csv(folder) for name, folder in job.written.items()}
@@ -120,7 +127,9 @@ def test_huge_amounts_do_not_overflow(analyse):
     ],
 )
 def test_options(analyse, options, expected):
-    rows = monthly() + monthly("Big", ["-200"] * 12) + monthly("Hidden", ["-9"] * 12, hidden="yes") + monthly("Refunds", ["9"] * 12)
+    rows = monthly() + monthly("Big", ["-200"] * 12) + monthly(
+        "Hidden", ["-9"] * 12, hidden="yes"
+    ) + monthly("Refunds", ["9"] * 12)
     assert values(analyse(rows, **options).candidates, "merchant", "txn_count") == expected
 
 

@@ -41,7 +41,9 @@ def test_group_net_options(books):
         ("2023", "Travel", "-10.00"),
     ]
     assert job.figures == {"rows_read": 6, "mappings_loaded": 3}
-    assert values(books.stored("quarantine/group_net_rows").read(), "txn_date", "invalid_fields") == [("soon", "txn_date")]
+    assert values(
+        books.stored("quarantine/group_net_rows").read(), "txn_date", "invalid_fields"
+    ) == [("soon", "txn_date")]
 
 
 def test_yearly_pivots_default_to_the_years_present(books):
@@ -88,7 +90,11 @@ def test_the_business_report_shows_idle_groups_as_zeros(books):
 def test_the_tag_report_period(books, period, in_window, pivot):
     job = reports.tag_activity_report(books, **period)
     assert len(job.written) == 8
-    assert (job.figures["rows_read"], job.figures["rows_in_window"], job.figures["distinct_tags"]) == (6, in_window, len(pivot) - 1)
+    assert (
+        job.figures["rows_read"],
+        job.figures["rows_in_window"],
+        job.figures["distinct_tags"],
+    ) == (6, in_window, len(pivot) - 1)
     assert sheet(job, "tag_activity/year_pivot", "tag", "total") == pivot
     for row in read_csv(job.written["tag_activity/year_pivot"]):
         assert sum(float(value) for name, value in row.items() if name.startswith("net_")) == float(row["total"])
@@ -96,7 +102,11 @@ def test_the_tag_report_period(books, period, in_window, pivot):
 
 @pytest.mark.parametrize(
     "period",
-    [{"lookback_years": 0}, {"start_date": date(2026, 3, 2)}, {"start_date": date(2025, 1, 2), "end_date": date(2025, 1, 1)}],
+    [
+        {"lookback_years": 0},
+        {"start_date": date(2026, 3, 2)},
+        {"start_date": date(2025, 1, 2), "end_date": date(2025, 1, 1)},
+    ],
 )
 def test_an_impossible_period_is_refused(books, period):
     with pytest.raises(SetupError):
@@ -153,3 +163,13 @@ def test_wide_grids_read_back_as_the_long_tables(spark, odd_dir, either_size):
             found.update({(*line, heading[column]): float(value) for column, value in cells.items()})
             found[*line, ""] = float(row["total"])
     assert found == expected
+
+
+def test_one_households_grids_get_named_columns(make_books):
+    queue = [txn("a", merchant="total"), txn("b", merchant="a.b", account="Card"), txn("c", household_id=2)]
+    job = reports.export_wide_pivots(make_books(review_queue=queue), household_id=1)
+    assert read_csv(job.written["wide_pivots_1/account_merchant"]) == [
+        {"Name": "Card", "Total": "1", "a.b": "1", "total (2)": "0"},
+        {"Name": "Checking", "Total": "1", "a.b": "0", "total (2)": "1"},
+        {"Name": "", "Total": "2", "a.b": "1", "total (2)": "1"},
+    ]

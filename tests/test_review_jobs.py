@@ -81,7 +81,9 @@ def test_a_group_column_beats_the_lookup_even_when_blank(make_books):
 
 
 def test_rows_are_copied_in_request_order(make_books):
-    books = make_books(ledger_rows=[txn("a"), txn("b"), txn("theirs", household_id=2)], id_requests=[{"id_list": " ,; "}])
+    books = make_books(
+        ledger_rows=[txn("a"), txn("b"), txn("theirs", household_id=2)], id_requests=[{"id_list": " ,; "}]
+    )
     with pytest.raises(EmptySelectionError):
         review.copy_requested_rows(books)
     job = review.copy_requested_rows(books, ids=["b;theirs", "a, b"], household_id=1)

@@ -62,7 +62,9 @@ def test_neighbours(rows, records, either_size):
     for group in groups(records):
         numbers = {pos: record["number"] for pos, record in enumerate(group, 1)}
         expected += [(numbers[pos], pos, numbers.get(pos - 2), numbers.get(pos + 1), len(group)) for pos in numbers]
-    found = ordered.with_neighbours(rows, ["key"], order(), {"back": ("number", -2), "ahead": ("number", 1)}, size="size")
+    found = ordered.with_neighbours(
+        rows, ["key"], order(), {"back": ("number", -2), "ahead": ("number", 1)}, size="size"
+    )
     assert values(found, "number", "pos", "back", "ahead", "size") == sorted(expected)
 
 
@@ -73,7 +75,9 @@ def test_group_totals(rows, records, either_size):
 
 @pytest.mark.parametrize("column", ["value", "number"])
 def test_medians(rows, records, either_size, column):
-    expected = [(group[0]["key"], statistics.median(each[column] for each in group), len(group)) for group in groups(records)]
+    expected = [
+        (group[0]["key"], statistics.median(each[column] for each in group), len(group)) for group in groups(records)
+    ]
     medians = ordered.aggregate_with_median(rows, ["key"], column, "median", F.count("*").alias("size"))
     assert values(medians, "key", "median", "size") == expected
 
@@ -84,13 +88,17 @@ def test_a_crowded_group_is_spread_over_tasks(rows, as_if_large):
 
 
 def test_appended_rows_follow_the_existing_ones_in_order(rows, as_if_large):
-    appended = values(ordered.append_numbered(rows, rows.withColumnRenamed("number", "old"), "number", ["old"]), "number", "old")
+    appended = values(
+        ordered.append_numbered(rows, rows.withColumnRenamed("number", "old"), "number", ["old"]), "number", "old"
+    )
     assert [old for _, old in appended] == list(range(len(appended)))
     assert appended[0][0] >= len(appended) == len({number for number, _ in appended})
 
 
 def test_first_and_last_keep_whole_rows_with_their_nulls(spark):
-    rows = spark.createDataFrame([("a", 2, "x"), ("a", 3, None), ("a", 1, None), ("b", 4, "y")], "key string, n int, v string")
+    rows = spark.createDataFrame(
+        [("a", 2, "x"), ("a", 3, None), ("a", 1, None), ("b", 4, "y")], "key string, n int, v string"
+    )
     assert values(first_per_key(rows, ["key"], "n"), "n", "v") == [(1, None), (4, "y")]
     assert values(last_per_key(rows, ["key"], "n"), "n", "v") == [(3, None), (4, "y")]
 
@@ -98,7 +106,11 @@ def test_first_and_last_keep_whole_rows_with_their_nulls(spark):
 def test_overlay_replaces_all_rows_of_a_key(spark):
     rows = spark.createDataFrame([("a", 1, "x"), ("a", 2, "x"), ("b", 3, "x")], "key string, n int, `odd.name` string")
     changed = spark.createDataFrame([("a", 9), ("c", 8)], "key string, n int")
-    assert values(overlay(rows, changed, ["key"]), "key", "n", "`odd.name`") == [("a", 9, None), ("b", 3, "x"), ("c", 8, None)]
+    assert values(overlay(rows, changed, ["key"]), "key", "n", "`odd.name`") == [
+        ("a", 9, None),
+        ("b", 3, "x"),
+        ("c", 8, None),
+    ]
 
 
 def test_a_hot_key_is_split_when_it_looks_up_an_aggregate(spark):

@@ -89,9 +89,13 @@ def test_an_input_of_unknown_size_is_not_small(spark):
 
 
 def test_headers_are_conformed_and_extras_kept(spark):
-    rows = spark.createDataFrame([("x", "t1", 5, "Food", "r")], ["id", " transaction ID ", "AMOUNT", "Group Name", "Receipt no."])
+    rows = spark.createDataFrame(
+        [("x", "t1", 5, "Food", "r")], ["id", " transaction ID ", "AMOUNT", "Group Name", "Receipt no."]
+    )
     conformed = conform(rows, ["txn_id", "amount"])
-    assert values(conformed, "txn_id", "id", "amount", "group_name", "notes", "`Receipt no.`") == [("t1", "x", "5", "Food", None, "r")]
+    assert values(
+        conformed, "txn_id", "id", "amount", "group_name", "notes", "`Receipt no.`"
+    ) == [("t1", "x", "5", "Food", None, "r")]
 
 
 def test_all_missing_columns_are_named(spark):

@@ -62,7 +62,9 @@ def test_a_late_page_does_not_undo_a_newer_one(make_books):
     feed = Feed(books, pulls.start_refresh)
     feed.land(PAGES, page([result("a", amount=-9), result("new", amount=-9)], page_id=9)).run()
     feed.crash_and_resume(pulls.REFRESH_COUNTS)
-    feed.land(PAGES, page([result("a", amount=-5), result("new", amount=-5), result("late", amount=-5)], page_id=5)).run()
+    feed.land(
+        PAGES, page([result("a", amount=-5), result("new", amount=-5), result("late", amount=-5)], page_id=5)
+    ).run()
     feed.crash_and_resume(LEDGER)
     assert values(books.ledger(), "row_no", "txn_id", "amount", "receipt") == [
         (1, "a", "-9", "r-1"),
@@ -103,7 +105,9 @@ def test_a_correction_withdraws_the_earlier_version(make_books):
     columns = ("txn_year", "group_name", "txn_count", "net_amount")
     feed.land(PAGES, page([result("a", date="2020-01-01"), result("b")], page_id=2)).run()
     assert values(pulls.read_group_net(books), *columns) == [(2020, "Food", 1, -10), (2026, "Food", 1, -10)]
-    feed.land(PAGES, page([result("a", category=None, amount=-3)], page_id=3), page([result("b", amount=-99)], page_id=1)).run()
+    feed.land(
+        PAGES, page([result("a", category=None, amount=-3)], page_id=3), page([result("b", amount=-99)], page_id=1)
+    ).run()
     feed.crash_and_resume(pulls.GROUP_TOTALS).crash_and_resume(pulls.COUNTED)
     assert values(pulls.read_group_net(books), *columns) == [(2026, "Food", 1, -10), (2026, "Unmapped", 1, -3)]
 
@@ -111,7 +115,9 @@ def test_a_correction_withdraws_the_earlier_version(make_books):
 def test_a_transaction_is_staged_once(make_books):
     books = make_books(term_lines=terms(merchants=["nothing", " HOP ", "shop"]))
     feed = Feed(books, pulls.start_staging)
-    feed.land(PAGES, page([result("a", amount=-1), result("a", amount=-2), result("b", needsReview=False)], page_id=1)).run()
+    feed.land(
+        PAGES, page([result("a", amount=-1), result("a", amount=-2), result("b", needsReview=False)], page_id=1)
+    ).run()
     feed.land(PAGES, page([result(" a", amount=-3), result("b", amount=-4)], page_id=2)).run().crash_and_resume()
     assert values(pulls.read_staged(books), "txn_key", "amount", "term") == [("a", -1, "HOP"), ("b", -4, "HOP")]
 
@@ -121,7 +127,9 @@ def test_edit_batches_build_on_each_other_in_any_order(make_books):
     feed = Feed(books, edits.start_editing)
     newest = edit("a", batch_id=3, notes=None) | {"edit_no": 30}
     feed.land(EDITS, newest, edit("b", batch_id=3, amount="ten") | {"edit_no": 31}).run().crash_and_resume(LEDGER)
-    feed.land(EDITS, edit("a", amount="-1"), edit("a", notes="early", merchant="Early"), newest).run().crash_and_resume()
+    feed.land(
+        EDITS, edit("a", amount="-1"), edit("a", notes="early", merchant="Early"), newest
+    ).run().crash_and_resume()
     assert values(books.ledger(), "txn_id", "notes", "merchant", "amount", "edits_applied") == [
         ("a", None, "Early", "-10.00", 2),
         ("b", None, "Shop", "-10.00", None),
@@ -135,7 +143,9 @@ def test_each_delivery_is_settled_once(make_books, max_lateness):
     feed = Feed(books, edits.start_delivery_matching, max_lateness=max_lateness)
     feed.land(EDITS, edit("a"), edit("b")).land(ACKS, ack(3, seconds=7200.0019), ack(1, ok=False)).run()
     afternoon = edit("c") | {"edit_no": 3, "submitted_at": NOON + timedelta(hours=2)}
-    feed.land(EDITS, afternoon).land(ACKS, ack(2, seconds=3601) | {"ack_id": 3}, ack(1, ok=False)).run().crash_and_resume()
+    feed.land(EDITS, afternoon).land(
+        ACKS, ack(2, seconds=3601) | {"ack_id": 3}, ack(1, ok=False)
+    ).run().crash_and_resume()
     expected = [(1, "failed", 1, None), (2, "overdue", 0, None), (3, "confirmed", 1, 1)]
     for complete_until, settled in ((NOON + timedelta(hours=1), 2), (None, 3), (None, 3)):
         outcomes = edits.settle_deliveries(books, complete_until=complete_until).rows
@@ -146,10 +156,14 @@ def test_a_series_survives_restarts_and_only_changes_are_published(make_books):
     books = make_books()
     feed = Feed(books, series.start_series_tracking)
     days = ["2026-01-01", "2026-02-01", "2026-03-02"]
-    feed.land(LEDGER, *(txn("t", merchant=merchant, txn_date=day) for merchant in ("Gym", "Rent") for day in days)).run()
+    feed.land(
+        LEDGER, *(txn("t", merchant=merchant, txn_date=day) for merchant in ("Gym", "Rent") for day in days)
+    ).run()
     feed.crash_and_resume()
     feed.land(LEDGER, txn("t", merchant="Gym", txn_date="2025-12-01", amount="-7", row_no=99)).run().crash_and_resume()
-    assert values(series.read_repeat_merchants(books), "merchant", "txn_count", "total_spend", "last_amount", "next_expected") == [
+    assert values(
+        series.read_repeat_merchants(books), "merchant", "txn_count", "total_spend", "last_amount", "next_expected"
+    ) == [
         ("Gym", 4, 37, 10, date(2026, 4, 2)),
         ("Rent", 3, 30, 10, date(2026, 4, 1)),
     ]

@@ -26,8 +26,20 @@ def upload(content, kind="ledger", name="file.csv"):
 
 def hostile_files():
     dice = random.Random(0)
-    spellings = [*HEADERS.values(), "id", " NOTES ", "transaction_id", "Merchant_Name", "Receipt", "", '"Amount"', "Date"]
-    files = [upload(content) for content in (None, b"", codecs.BOM_UTF8, "\n\r\n", CORE_HEADER, codecs.BOM_UTF8 + b"\xe9")]
+    spellings = [
+        *HEADERS.values(),
+        "id",
+        " NOTES ",
+        "transaction_id",
+        "Merchant_Name",
+        "Receipt",
+        "",
+        '"Amount"',
+        "Date",
+    ]
+    files = [
+        upload(content) for content in (None, b"", codecs.BOM_UTF8, "\n\r\n", CORE_HEADER, codecs.BOM_UTF8 + b"\xe9")
+    ]
     files.append(upload(CORE_HEADER + ',Notes\na,b,c,d,"' + 'long ""cell"",\r\n' * 5000 + '"'))
     for _ in range(300):
         header = ",".join(dice.sample(CORE_HEADER.split(","), dice.choice([3, 4, 4, 4])) + dice.choices(spellings, k=3))
@@ -38,7 +50,14 @@ def hostile_files():
         '[{"id": 12, "Amount": -1.5, "Needs Review": false, "Notes": null, "notes": "ignored"}, {}]',
         '[{"Transaction ID": "", "id": "a", "Tags": ""}, {"Transaction ID": " ", "id": "b"}]\n',
         *("[]", "", "null", '{"id": "a"}', '[{"id": "a"}', '[{"id": "a"}] x', '[{"id": "a"},]', "[{'id': 'a'}]"),
-        *('[{"id": "a"}, null]', '[{"id": "a"}, 5]', '[{"id": "a"}, []]', '[{"Amount": NaN}]', '[{"id": "a"}]}', '[""]'),
+        *(
+            '[{"id": "a"}, null]',
+            '[{"id": "a"}, 5]',
+            '[{"id": "a"}, []]',
+            '[{"Amount": NaN}]',
+            '[{"id": "a"}]}',
+            '[""]',
+        ),
     ]
     return files + [upload(text, "edits", name) for text in edits for name in ("e.JSON", "e.json.txt", "json")]
 
@@ -93,7 +112,9 @@ def test_ledger_file_audit(spark, folder):
         places = bound_places(header)
         ragged = sum(len(record) != len(header) for record in records)
         missing = ",".join(cell for cell in CORE_CELLS if cell not in places)
-        expected.append((file["file_id"], file["household_id"], encoding, len(records), ragged, len(header) - len(places), missing))
+        expected.append(
+            (file["file_id"], file["household_id"], encoding, len(records), ragged, len(header) - len(places), missing)
+        )
     audit = ingest.upload_file_audit(spark, folder)
     assert values(audit, *audit.columns) == expected
 
@@ -106,9 +127,14 @@ def edits_in(name, text):
         parsed = json.loads(text, parse_constant=int)
     except ValueError:
         return []
-    if not (name.lower().endswith(".json") and isinstance(parsed, list) and all(isinstance(each, dict) for each in parsed)):
+    if not (
+        name.lower().endswith(".json") and isinstance(parsed, list) and all(isinstance(each, dict) for each in parsed)
+    ):
         return []
-    return [{key: value if isinstance(value, str | None) else json.dumps(value) for key, value in each.items()} for each in parsed]
+    return [
+        {key: value if isinstance(value, str | None) else json.dumps(value) for key, value in each.items()}
+        for each in parsed
+    ]
 
 
 def test_edit_records(spark, folder):
@@ -117,7 +143,9 @@ def test_edit_records(spark, folder):
         for number, fields in enumerate(edits_in(file["file_name"], text), 1):
             present = [cell for cell in EDITABLE_CELLS if HEADERS[cell] in fields]
             cells = [fields.get(HEADERS[cell]) for cell in EDITABLE_CELLS]
-            expected.append((file["file_id"], number, fields.get("Transaction ID") or fields.get("id"), present, *cells))
+            expected.append(
+                (file["file_id"], number, fields.get("Transaction ID") or fields.get("id"), present, *cells)
+            )
     edits = upkeep.import_edit_files(Books(spark, folder)).rows
     assert values(edits, "file_id", "record_no", "txn_id", "present", *EDITABLE_CELLS) == expected
 
