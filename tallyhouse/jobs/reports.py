@@ -17,7 +17,7 @@ from tallyhouse.operators.recurring.options import RecurringOptions
 from tallyhouse.operators.reports import backlog, business, tags, totals, wide, yearly
 from tallyhouse.operators.reports.sheets import LEDGER_SHEETS, TAG_SHEETS, split_sheets
 from tallyhouse.runtime.scratch import materialize
-from tallyhouse.runtime.sizing import share
+from tallyhouse.runtime.sizing import materialize_split, share
 from tallyhouse.schema import HOUSEHOLD
 from tallyhouse.sources.books import ACCOUNTS, CATEGORIES, Books
 from tallyhouse.sources.terms import numbered
@@ -67,7 +67,7 @@ def yearly_pivot_report(
             rows_excluded="coalesce(sum(row_count) filter (where txn_year is not null and excluded), 0)",
             rows_included="coalesce(sum(row_count) filter (where txn_year is not null and not excluded), 0)",
         )
-        report = materialize(yearly.yearly_pivots(amounts, years))
+        report = materialize_split(yearly.yearly_pivots(amounts, years), "sheet")
         out.write_report("yearly_pivots", **split_sheets(report, LEDGER_SHEETS | TAG_SHEETS))
     return out.result(report, years=years)
 
@@ -89,7 +89,7 @@ def business_report(
     with Outputs(books) as out:
         out.write_report(folder, transactions=_in_order(business.business_detail(rows)))
         out.measure(rows, transactions="count(*)")
-        report = materialize(business.business_summary(rows, ledger, groups))
+        report = materialize_split(business.business_summary(rows, ledger, groups), "sheet")
         out.write_report(folder, **split_sheets(report, LEDGER_SHEETS | TAG_SHEETS))
     return out.result(report, groups=groups)
 
@@ -119,9 +119,10 @@ def tag_activity_report(
         summary = share(tags.tag_summary(tagged))
         pivot = tags.tag_year_pivot(tagged, years)
         out.write_report("tag_activity", summary=_in_order(summary), year_pivot=_in_order(pivot))
-        breakdowns = split_sheets(materialize(tags.tag_breakdowns(tagged)), tags.BREAKDOWN_SHEETS, fold_keys=False)
-        out.write_report("tag_activity", **{f"by_{sheet}": rows for sheet, rows in breakdowns.items()})
         out.write_report("tag_activity", **tags.sorted_details(tagged))
+        breakdowns = materialize_split(tags.tag_breakdowns(tagged), "sheet")
+        for sheet, rows in split_sheets(breakdowns, tags.BREAKDOWN_SHEETS, fold_keys=False).items():
+            out.write(f"tag_activity/by_{sheet}", rows, "csv")
     return out.result(summary)
 
 
@@ -133,9 +134,9 @@ def backlog_report(books: Books) -> JobResult:
         detail = backlog.with_household_total(backlog.backlog_detail(rows))
         out.write_report("backlog", transactions=_in_order(detail))
         out.measure(rows, rows_read="count(*)")
-        report = materialize(backlog.backlog_summary(rows))
+        report = materialize_split(backlog.backlog_summary(rows), "sheet")
         out.write_report("backlog", **split_sheets(report, backlog.BACKLOG_SHEETS))
-        matrices = materialize(backlog.count_matrices(queue))
+        matrices = materialize_split(backlog.count_matrices(queue), "matrix")
         for matrix in backlog.MATRICES:
             cells = matrices.where(F.col("matrix") == matrix).drop("matrix")
             out.write(f"backlog/{matrix}_matrix", _in_order(cells, "row_pos", "col_key"), "csv")

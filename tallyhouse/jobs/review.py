@@ -47,13 +47,10 @@ def _continuing(batch: DataFrame, staged: DataFrame | None) -> DataFrame:
     return look_up(batch, ends, [HOUSEHOLD]).withColumns(continued).drop("_end")
 
 
-def review_filter(
-    books: Books, filter_type: Sequence[str] = ("all",), *, exact: bool = False, case_sensitive: bool = False
-) -> review.ReviewFilter:
-    """The filter made of the named term lists, or of ``all`` four."""
+def term_lists(books: Books, filter_type: Sequence[str] = ("all",)) -> dict[str, Sequence[str]]:
+    """The terms of the named lists, or of ``all`` four."""
     names = [filter_type] if isinstance(filter_type, str) else filter_type
-    lists = review.DIMENSIONS if "all" in names else names
-    return review.ReviewFilter({name: books.terms(name) for name in lists}, exact, case_sensitive)
+    return {name: books.terms(name) for name in (review.DIMENSIONS if "all" in names else names)}
 
 
 def _searched_table(books: Books, scan: str, wanted: review.ReviewFilter) -> tuple[DataFrame, str]:
@@ -72,6 +69,7 @@ def build_review_batch(
     *,
     scan: Literal["queue", "ledger"] = "queue",
     filter_type: Sequence[str] = ("all",),
+    terms: Sequence[str] = (),
     exact: bool = False,
     case_sensitive: bool = False,
     write_mode: Literal["overwrite", "append"] = "overwrite",
@@ -81,6 +79,7 @@ def build_review_batch(
 
     scan: pick from the review queue, or from the whole ledger
     filter_type: the term lists to use: merchants, accounts, categories, groups, or all
+    terms: look for these instead of the terms in those lists
     exact: a value must equal a term instead of containing it
     case_sensitive: case matters when matching and sorting
     write_mode: start a new batch, or add to the stored one the transactions that it lacks
@@ -88,7 +87,8 @@ def build_review_batch(
     """
     if write_mode not in ("overwrite", "append"):
         raise SetupError(f"write_mode must be 'overwrite' or 'append', not {write_mode!r}")
-    wanted = review_filter(books, filter_type, exact=exact, case_sensitive=case_sensitive)
+    lists = {name: terms or listed for name, listed in term_lists(books, filter_type).items()}
+    wanted = review.ReviewFilter(lists, exact, case_sensitive)
     if not wanted.dimensions:
         raise EmptySelectionError(f"no term is given for {', '.join(wanted.terms)}")
     rows, order = _searched_table(books, scan, wanted)

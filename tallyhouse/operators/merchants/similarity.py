@@ -1,7 +1,8 @@
 """Near-identical merchant spellings within a household, by the Jaccard similarity of their trigrams.
 
 This is an exact similarity join with an extended prefix filter (Wang, Li and Feng, "Can we beat the prefix
-filtering?", 2012). With a name's trigrams sorted rarest first, two similar names must share *two* trigrams near
+filtering?", 2012) and a positional filter (Xiao et al., "Efficient similarity joins for near duplicate
+detection", 2008). With a name's trigrams sorted rarest first, two similar names must share *two* trigrams near
 the front. Names therefore meet only under pairs of their rarest trigrams, never under common ones like "the".
 """
 
@@ -36,17 +37,36 @@ def _ranked_trigrams(ledger: DataFrame) -> DataFrame:
 
 
 def _signatures(names: DataFrame, threshold: Fraction) -> DataFrame:
-    """The keys under which a name looks for partners. Any two names that are similar enough share one."""
+    """The keys under which a name looks for partners. Any two names that are similar enough share one.
+
+    ``room`` is the most that the name can share with another if the key holds their first common trigrams.
+    """
     overlap = f"int((size * {threshold.numerator}L + {threshold.denominator - 1}) div {threshold.denominator})"
-    pairs = "flatten(transform(front, (a, i) -> transform(slice(front, i + 2, size(front)), b -> xxhash64(a, b))))"
-    singles = "transform(slice(front, 1, size - overlap + 1), a -> xxhash64(a))"
-    needs_singles = f"overlap = 1 or size * {threshold.denominator}L > {_LONGEST_PAIRED * threshold.numerator}"
+    with_later = "transform(slice(front, i + 2, size), (b, j) -> struct(xxhash64(a, b), size - i - j))"
+    pairs = f"flatten(transform(front, (a, i) -> {with_later}))"
+    singles = "transform(slice(front, 1, size - overlap + 1), (a, i) -> struct(xxhash64(a), size - i))"
+    needs_singles = f"overlap = 1 or {_at_least('size', str(_LONGEST_PAIRED), threshold)}"
     signatures = f"concat(if(size <= {_LONGEST_PAIRED}, {pairs}, array()), if({needs_singles}, {singles}, array()))"
     return (
         names.withColumn("size", F.size("grams"))
         .withColumn("overlap", F.expr(overlap))
         .withColumn("front", F.expr("slice(grams, 1, size - overlap + 2)"))
-        .selectExpr(HOUSEHOLD, f"explode({signatures}) as signature", "merchant", "size")
+        .selectExpr(HOUSEHOLD, f"inline({signatures}) as (signature, room)", "size", "merchant")
+    )
+
+
+def _candidate_pairs(names: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs that share a key and have room enough after it. The shorter name of a pair needs fewer keys."""
+    signed = _signatures(names, threshold)
+    of_both_sizes = threshold / (1 + threshold)
+    shorter = signed.where(_at_least("room", "2 * size", of_both_sizes))
+    longer = signed.toDF(HOUSEHOLD, "signature", "other_room", "other_size", "other")
+    return (
+        shorter.join(longer, [HOUSEHOLD, "signature"])
+        .where("size < other_size or (size = other_size and merchant < other)")
+        .where(_at_least("least(room, other_room)", "(size + other_size)", of_both_sizes))
+        .selectExpr(HOUSEHOLD, "least(merchant, other) as name_a", "greatest(merchant, other) as name_b")
+        .distinct()
     )
 
 
@@ -56,11 +76,7 @@ def similar_names(ledger: DataFrame, min_similarity: float = 0.7) -> DataFrame:
         raise SetupError("the similarity must be above 0 and at most 1")
     threshold = Fraction(min_similarity).limit_denominator(1_000_000)
     names = materialize(_ranked_trigrams(ledger))
-    signed = _signatures(names, threshold)
-    sides = [signed.toDF(HOUSEHOLD, "signature", f"name_{side}", f"size_{side}") for side in "ab"]
-    close_in_size = _at_least("least(size_a, size_b)", "greatest(size_a, size_b)", threshold)
-    pairs = sides[0].join(sides[1], [HOUSEHOLD, "signature"]).where(f"name_a < name_b and {close_in_size}")
-    pairs = pairs.select(HOUSEHOLD, "name_a", "name_b").distinct()
+    pairs = _candidate_pairs(names, threshold)
     for side in "ab":
         details = names.toDF(HOUSEHOLD, f"name_{side}", f"rows_{side}", f"grams_{side}")
         pairs = look_up(pairs, details, [HOUSEHOLD, f"name_{side}"], "inner")

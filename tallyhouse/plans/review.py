@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import review
-from tallyhouse.operators.review import filter_hit_counts
+from tallyhouse.operators.review import ReviewFilter, filter_hit_counts
 from tallyhouse.schema import CELLS, HOUSEHOLD
 from tallyhouse.sources.books import CATEGORIES, Books, Source
 
@@ -41,7 +41,8 @@ def search_all_fields(spark: SparkSession, source: Source) -> DataFrame:
 def review_filter_dry_run(spark: SparkSession, source: Source) -> DataFrame:
     """How many queued rows each term list would select, per household."""
     books = Books(spark, source)
-    return filter_hit_counts(books.queue(), "queue_no", review.review_filter(books), books.read(CATEGORIES))
+    wanted = ReviewFilter(review.term_lists(books))
+    return filter_hit_counts(books.queue(), "queue_no", wanted, books.read(CATEGORIES))
 
 
 def review_term_cover(spark: SparkSession, source: Source) -> DataFrame:

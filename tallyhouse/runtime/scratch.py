@@ -5,7 +5,7 @@ its true size. Only folders that this module created under a random name are eve
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -61,9 +61,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(path, True)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows now, and continue from the written copy, in their own session or in ``spark``."""
     spark = spark or rows.sparkSession
     folder = new_folder(spark)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+    written = spark.read.schema(rows.schema).parquet(folder)
+    return written.select(*rows.columns) if partition_by else written

@@ -49,3 +49,8 @@ def spread(table: DataFrame, unique_column: str) -> DataFrame:
     if tasks < 2 or size >= limit(table, SMALL_INPUT_BYTES) or len(table.inputFiles()) * 2 > tasks:
         return table
     return table.repartition(tasks, unique_column)
+
+
+def materialize_split(rows: DataFrame, column: str) -> DataFrame:
+    """Materialize rows that will be read once per value of ``column``. Large ones get a folder for each value."""
+    return materialize(rows, partition_by=() if is_small(rows) else [column])

@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.errors import SetupError
 from tallyhouse.functions.literals import null
@@ -12,6 +13,7 @@ from tallyhouse.runtime import filesystem
 from tallyhouse.runtime.scratch import new_folder
 from tallyhouse.runtime.sizing import spread
 from tallyhouse.schema import CELLS, EDITABLE_CELLS, HOUSEHOLD, MONEY
+from tallyhouse.sources.formats import read_csv
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.terms import TermLine, load_term_lists, without_comments
 
@@ -80,13 +82,21 @@ def order_column(table: str) -> str:
     return SCHEMAS[table].split()[0]
 
 
+def _is_csv(spark: SparkSession, location: str) -> bool:
+    if location.endswith(".parquet"):
+        return False
+    return any(name.lower().endswith(".csv") for name in filesystem.list_names(spark, location))
+
+
 class Books:
     """The input tables in ``source``, and everything that jobs have written to ``home``.
 
-    A table is read from ``<source>/<table>.parquet``, or from its entry in ``locations``. The inputs are never
-    changed: a job that updates the ledger or the queue stores the new state in ``home``, and later jobs with
-    the same ``home`` continue from there. Without a ``home``, results go to scratch space and last as long as
-    the Spark application. The source may itself be books, which gives a sandbox on top of their current state.
+    A table is read from ``<source>/<table>.parquet``, or from its entry in ``locations``, where the ledger and the
+    queue may also be CSV exports. The source may itself be books, which gives a sandbox on their current state.
+
+    The inputs are never changed: a job that updates the ledger or the queue stores the new state in ``home``, and
+    later jobs with the same ``home`` continue from there. Without a ``home``, results go to scratch space and last
+    as long as the Spark application.
     """
 
     def __init__(
@@ -120,6 +130,10 @@ class Books:
         location = str(self._locations.get(table) or f"{self.source}/{table}.parquet")
         if not filesystem.exists(self.spark, location):
             return None
+        if table in (LEDGER, QUEUE) and _is_csv(self.spark, location):
+            rows = read_csv(self.spark, location, keep_empty=True)
+            numbers = [name for name in (order_column(table), HOUSEHOLD) if name in rows.columns]
+            return rows.withColumns({name: F.col(name).cast("bigint") for name in numbers})
         reader = self.spark.read if table in _HAND_KEPT else self.spark.read.schema(SCHEMAS[table])
         rows = reader.parquet(location)
         return spread(rows, order_column(table)) if order_column(table) in rows.columns else rows

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from tallyhouse import Books, build_session
 from tests.odd_tables import write_odd_tables
-from tests.support import AS_IF_LARGE, settings, write_tables
+from tests.support import AS_IF_LARGE, INTERPRETED, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -20,7 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # Tests compile thousands of small plans and run each only briefly, which suits the quick compiler.
+            # Tests run thousands of plans on a few rows each, where compiling costs more than it saves.
+            **INTERPRETED,
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.ui.explainMode": "simple",

@@ -1,4 +1,4 @@
-"""Building small tables, running the reference SQL, and comparing results."""
+"""Building small tables, running SQL over them, and comparing results."""
 
 import csv
 import json
@@ -23,6 +23,8 @@ Record = Mapping[str, Any]
 
 NOON = datetime(2026, 10, 1, 12, tzinfo=UTC)
 
+INTERPRETED = {"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"}
+COMPILED = {"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"}
 AS_IF_LARGE = {
     sizing.SMALL_INPUT_BYTES: 0,
     sizing.MAX_GROUP_ROWS: 20,
@@ -50,7 +52,8 @@ def settings(spark: SparkSession, changes: Record) -> Iterator[None]:
 def evaluate(spark: SparkSession, texts: Sequence[str | None], expression: Column) -> list[Any]:
     """The value of an expression over the column ``text`` for each of the texts."""
     rows = spark.createDataFrame(pa.table({"number": range(len(texts)), "text": pa.array(texts, pa.string())}))
-    return [value for _, value in sorted(rows.repartition(2).select("number", expression).collect())]
+    with settings(spark, COMPILED):
+        return [value for _, value in sorted(rows.repartition(2).select("number", expression).collect())]
 
 
 def final_plan(rows: DataFrame) -> str:

@@ -170,6 +170,12 @@ def test_awkward_text_survives_the_csv_export(make_books):
     ]
 
 
+def test_a_csv_export_can_serve_as_the_ledger(spark, make_books):
+    books = make_books(ledger_rows=[txn("a", notes=""), txn("b", notes="two\nlines")])
+    exported = Books(spark, books, locations={LEDGER: upkeep.export_ledger_csv(books).written["ledger.csv"]})
+    assert sorted(exported.ledger().collect()) == sorted(books.ledger().collect())
+
+
 def test_an_export_with_swapped_columns_is_refused(spark, tmp_path):
     headers = ["row_no", "household_id", *reversed(HEADERS.values())]
     (tmp_path / "edited.csv").write_text(",".join(headers) + "\n1,1" + ",x" * 11)

@@ -9,7 +9,7 @@ from importlib import import_module
 import pytest
 
 from tallyhouse.plans.catalog import all_queries
-from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, settings
+from tests.support import AS_IF_LARGE, COMPILED, assert_same_rows, run_sql, settings
 
 QUERIES = all_queries()
 STATED = {
@@ -26,9 +26,9 @@ def runs(request, spark, sample_dir, odd_dir):
     """The selected cases, started several at a time: on tables this small, a query spends its time planning."""
 
     def run(name, tables):
-        folder, limits = (sample_dir, {}) if tables == "realistic" else (odd_dir, AS_IF_LARGE)
+        folder, changes = (sample_dir, COMPILED) if tables == "realistic" else (odd_dir, AS_IF_LARGE)
         session = spark.newSession()
-        with settings(session, limits):
+        with settings(session, changes):
             rows = QUERIES[name](session, folder)
             return folder, rows.toArrow(), rows._jdf.queryExecution().executedPlan().toString()
 

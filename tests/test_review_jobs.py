@@ -34,7 +34,10 @@ def test_a_batch_is_written_in_working_order(books):
     assert job.figures == {"rows_scanned": 6, "rows_selected": 4, "rows_written": 4, **hits}
 
 
-@pytest.mark.parametrize(("options", "expected"), [({"exact": True}, ["d"]), ({"case_sensitive": True}, ["d", "b"])])
+@pytest.mark.parametrize(
+    ("options", "expected"),
+    [({"exact": True}, ["d"]), ({"case_sensitive": True}, ["d", "b"]), ({"terms": ["TEA"]}, ["a"])],
+)
 def test_matching_options(books, options, expected):
     assert staged_ids(review.build_review_batch(books, filter_type=["merchants"], **options)) == expected
 
