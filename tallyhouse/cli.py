@@ -95,7 +95,8 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., Any]) -> No
             _add_options(parser, option.annotation)
             continue
         required = option.default is option.empty
-        usual = "" if required or option.default in (None, ()) else f" (default: {option.default})"
+        shown = " ".join(option.default) if isinstance(option.default, tuple) else option.default
+        usual = "" if required or shown in (None, "") else f" (default: {shown})"
         parser.add_argument(
             f"--{option.name.replace('_', '-')}",
             required=required,

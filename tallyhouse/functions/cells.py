@@ -11,6 +11,9 @@ from tallyhouse.schema import MONEY
 TRUE_WORDS = ("true", "1", "yes", "y")
 FALSE_WORDS = ("false", "0", "no", "n")
 
+# How exports and spreadsheets write flags. These are looked up as they are, without trimming and folding.
+_EXPORTED_FLAGS = {"False": False, "True": True, "FALSE": False, "TRUE": True}
+
 _PLAIN_AMOUNT = r"^-?[0-9]++\.[0-9]++\z"
 _PARENTHESISED = r"(?sU)^\s*+\([\s$,]*+[+-]?+(.*)\)\s*+\z"
 _DIGITS = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
@@ -44,8 +47,9 @@ def parse_date(text: ColumnOrName) -> Column:
 
 def parse_flag(text: ColumnOrName) -> Column:
     """True, false or null. Stricter than a cast, which would also accept ``t`` and ``f``."""
-    meanings = dict.fromkeys(TRUE_WORDS, True) | dict.fromkeys(FALSE_WORDS, False)
-    return F.try_element_at(constant(meanings, "map<string,boolean>"), F.lower(trimmed(text)))
+    meanings = constant(dict.fromkeys(TRUE_WORDS, True) | dict.fromkeys(FALSE_WORDS, False), "map<string,boolean>")
+    as_exported = F.try_element_at(constant(_EXPORTED_FLAGS, "map<string,boolean>"), text)
+    return F.coalesce(as_exported, F.try_element_at(meanings, F.lower(trimmed(text))))
 
 
 def is_true(text: ColumnOrName) -> Column:

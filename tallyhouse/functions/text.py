@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.literals import ColumnOrName
 from tallyhouse.schema import BLANK
 
-# The characters with Unicode's White_Space property. Spark's plain trim only removes the first.
+# The characters with Unicode's White_Space property, which is what (?U)\s means in Spark's regexes.
 WHITE_SPACE = (
     " \t\n\v\f\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
@@ -16,8 +16,8 @@ WHITE_SPACE = (
 
 
 def trimmed(text: ColumnOrName) -> Column:
-    """Text without leading and trailing Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Text without leading and trailing Unicode white space. Spark's own ``trim`` removes only spaces."""
+    return F.regexp_extract(text, r"(?sU)\S.*(?<!\s)", 0)
 
 
 def empty_as_null(text: ColumnOrName) -> Column:
@@ -37,7 +37,7 @@ def cleaned(text: ColumnOrName) -> Column:
 
 def is_filled(text: ColumnOrName) -> Column:
     """Whether the text holds more than white space. Never null."""
-    return null_as_empty(trimmed(text)) != ""
+    return F.rlike(null_as_empty(text), F.lit(r"(?U)\S"))
 
 
 def label(text: ColumnOrName) -> Column:

@@ -47,9 +47,11 @@ def group_net_report(books: Books, *, as_of_year: int | None = None, include_unm
 
 
 def yearly_pivot_report(
-    books: Books, *, years: Sequence[int] = (), exclude_groups: Sequence[str] = (), exclude_categories: Sequence[
-        str
-    ] = ()
+    books: Books,
+    *,
+    years: Sequence[int] = (),
+    exclude_groups: Sequence[str] = (),
+    exclude_categories: Sequence[str] = (),
 ) -> JobResult:
     """Write yearly amounts by group, category, merchant, account and tag, with totals.
 
@@ -171,7 +173,7 @@ def recurring_spend_report(
             "monthly_trend": _in_order(views.monthly_trend(rows, options), "pos", "txn_month"),
             "category_summary": _in_order(views.category_summary(rows, options)),
             "group_summary": _in_order(views.group_summary(candidates)),
-            "candidates": _in_order(candidates),
+            "candidates": _in_order(views.candidate_sheet(candidates)),
             "action_plan": _in_order(views.action_plan(candidates)),
         }
         out.write_report("recurring_spend", **{name: views.for_reading(sheet) for name, sheet in sheets.items()})

@@ -8,7 +8,7 @@ from tallyhouse.operators.dimensions import attach_group
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schema import CELLS, CORE_CELLS, HOUSEHOLD
 from tallyhouse.sources import uploads
-from tallyhouse.sources.books import CATEGORIES, LEDGER, PAGES, UPLOADS, Books
+from tallyhouse.sources.books import CATEGORIES, LEDGER, PAGES, SUPERSEDED, UPLOADS, Books
 from tallyhouse.sources.formats import read_ledger_export, with_headers
 from tallyhouse.sources.pages import parse_pages
 
@@ -81,7 +81,7 @@ def compact_ledger(books: Books) -> JobResult:
     kept = marked.where("row_no = kept_row_no").drop("kept_row_no")
     # The side table comes first, so that a stop in between cannot lose a row.
     with Outputs(books) as out:
-        out.patch("superseded_rows", marked.where("row_no <> kept_row_no"))
+        out.patch(SUPERSEDED, marked.where("row_no <> kept_row_no"))
         out.measure(repeated, superseded="coalesce(sum(copies - 1), 0)", conflicting="count_if(conflicting)")
     with out:
         out.write(LEDGER, kept.drop("copies", "conflicting"))

@@ -32,9 +32,9 @@ PLAN_FIELDS = {
 _NOT_CLEARABLE = ("hidden", "notes", "needs_review")
 
 
-def carries(cell: str, present: str = "present") -> Column:
+def carries(cell: str) -> Column:
     """Whether an edit says anything about ``cell``. Never null."""
-    return F.expr(f"array_contains({present}, '{cell}') <=> true")
+    return F.expr(f"array_contains(present, '{cell}') <=> true")
 
 
 def _with_tag_ids(edits: DataFrame, tags: DataFrame) -> DataFrame:
@@ -92,9 +92,6 @@ def change_plan(validated: DataFrame) -> DataFrame:
 
     A rejected edit keeps its row, with nothing but its ``reject_field``.
     """
-    is_set = {
-        cell: carries(cell) & is_filled(cell) if cell in _NOT_CLEARABLE else carries(cell) for cell in PLAN_FIELDS
-    }
     values = {
         "category": F.col("resolved_category"),
         "merchant": cleaned("merchant"),
@@ -102,13 +99,18 @@ def change_plan(validated: DataFrame) -> DataFrame:
         "tags": F.col("resolved_tags"),
         **{cell: typed_cell(cell) for cell in PARSED_CELLS},
     }
-    change = F.struct(
-        F.col(TXN_KEY).alias("txn_id"),
-        names_where(is_set).alias("set_fields"),
-        *[F.when(carries(cell), values[cell]).alias(column) for cell, column in PLAN_FIELDS.items()],
+    accepted = F.isnull("reject_field")
+    carried = validated.withColumn("present", F.when(accepted, F.col("present")))
+    planned = carried.withColumns({column: F.when(carries(cell), values[cell]) for cell, column in PLAN_FIELDS.items()})
+    is_set = {cell: F.isnotnull(cell) if cell in _NOT_CLEARABLE else carries(cell) for cell in PLAN_FIELDS}
+    return planned.select(
+        "edit_no",
+        HOUSEHOLD,
+        "reject_field",
+        F.when(accepted, F.col(TXN_KEY)).alias("txn_id"),
+        F.when(accepted, names_where(is_set)).alias("set_fields"),
+        *PLAN_FIELDS.values(),
     )
-    planned = validated.withColumn("_change", F.when(F.isnull("reject_field"), change))
-    return planned.select("edit_no", HOUSEHOLD, "reject_field", "_change.*")
 
 
 def with_delivery(edits: DataFrame, acks: DataFrame) -> DataFrame:

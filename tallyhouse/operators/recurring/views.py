@@ -38,6 +38,12 @@ def action_plan(candidates: DataFrame) -> DataFrame:
     return candidates.select(HOUSEHOLD, *what, *whom, *worth, *evidence)
 
 
+def candidate_sheet(candidates: DataFrame) -> DataFrame:
+    """The columns of the action plan, followed by all other measures."""
+    leading = action_plan(candidates).columns
+    return candidates.select(*leading, *[name for name in candidates.columns if name not in leading])
+
+
 def candidate_rows(expenses: DataFrame, candidates: DataFrame, options: RecurringOptions) -> DataFrame:
     """The expenses behind the candidates, with their candidate's id and score."""
     ranked = candidates.select(*options.series_key, "candidate_id", "opportunity_score")

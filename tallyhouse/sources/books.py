@@ -30,6 +30,9 @@ CATEGORIES = "category_records"
 TAGS = "tag_records"
 TERMS = "term_lines"
 
+# Where compacting puts the ledger rows that it removes.
+SUPERSEDED = "superseded_rows"
+
 EDIT_TEXT = ("txn_id", *EDITABLE_CELLS, "category_id")
 
 _ACCOUNT_TYPE = "account_type struct<name:string,display:string,group_key:string>"
@@ -73,8 +76,8 @@ SCHEMAS = {
 # People add and remove columns in these, so their layout is read from the files and checked.
 _HAND_KEPT = (LEDGER, QUEUE, EDITS)
 
-# Streams patch single ledger rows, and whole households of the queue.
-_PATCH_KEYS = {LEDGER: ["row_no"], QUEUE: [HOUSEHOLD]}
+# Ledger rows are patched one by one, and the queue by whole households.
+_PATCH_KEYS = {LEDGER: ["row_no"], SUPERSEDED: ["row_no"], QUEUE: [HOUSEHOLD]}
 
 
 def order_column(table: str) -> str:

@@ -69,7 +69,12 @@ def json_envelope(text: str, field: str) -> Column:
 
 
 def write_files(rows: DataFrame, folder: str, file_format: str, partition_by: Sequence[str] = ()) -> None:
-    """Write to a folder that must not exist yet, and mark it with ``_SUCCESS`` once it is complete."""
+    """Write to a folder that must not exist yet, and mark it with ``_SUCCESS`` once it is complete.
+
+    CSV has no nested values, so those are written as JSON text.
+    """
+    if file_format == "csv" and (nested := [name for name, data_type in rows.dtypes if "<" in data_type]):
+        rows = rows.withColumns({name: F.to_json(quoted(name)) for name in nested})
     writer = rows.write.format(file_format).options(**_WRITE_OPTIONS.get(file_format, {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)

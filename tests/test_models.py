@@ -55,9 +55,8 @@ def test_suggestions_beat_the_merchant_baseline_without_seeing_the_answers(spark
 
 
 def test_a_stored_model_scores_later_rows(make_books):
-    reviewed = [txn("r", merchant="North Bakery")] * 5 + [
-        txn("r", merchant="City Taxi", category="Taxi", amount="-40")
-    ] * 3
+    bakery, taxi = txn("r", merchant="North Bakery"), txn("r", merchant="City Taxi", category="Taxi", amount="-40")
+    reviewed = [bakery] * 5 + [taxi] * 3
     awaiting = [txn("seen", merchant="CITY TAXI"), txn("new", merchant="Harbour Taxi"), {"txn_id": None}]
     books = make_books(
         ledger_rows=reviewed + [row | {"needs_review": "yes"} for row in awaiting],

@@ -127,9 +127,8 @@ def test_huge_amounts_do_not_overflow(analyse):
     ],
 )
 def test_options(analyse, options, expected):
-    rows = monthly() + monthly("Big", ["-200"] * 12) + monthly(
-        "Hidden", ["-9"] * 12, hidden="yes"
-    ) + monthly("Refunds", ["9"] * 12)
+    rows = monthly() + monthly("Big", ["-200"] * 12)
+    rows += monthly("Hidden", ["-9"] * 12, hidden="yes") + monthly("Refunds", ["9"] * 12)
     assert values(analyse(rows, **options).candidates, "merchant", "txn_count") == expected
 
 

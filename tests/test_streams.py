@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse.jobs.review import search_ledger
 from tallyhouse.sources.books import ACKS, EDITS, LEDGER, PAGES
 from tallyhouse.streaming import edits, pulls, series
 from tallyhouse.streaming.runner import StreamOptions
@@ -135,6 +136,7 @@ def test_edit_batches_build_on_each_other_in_any_order(make_books):
         ("b", None, "Shop", "-10.00", None),
     ]
     assert values(books.stored("quarantine/edits").read(), "edit_no", "reject_field") == [(31, "amount")]
+    assert search_ledger(books, patterns=["early"]).figures["matches"] == 1
 
 
 @pytest.mark.parametrize("max_lateness", [None, "7 days"])
