@@ -78,9 +78,9 @@ def apply_edits(
     if dry_run:
         return plan_edits(books)
     ledger = books.ledger(["txn_id"])
-    validated = materialize(edits.with_delivery(validated_edits(books), books.read(ACKS)))
+    validated = materialize(edits.with_delivery(validated_edits(books), books.read(ACKS)).drop("attempts"))
     with Outputs(books) as out:
-        out.write(EDIT_QUARANTINE, edits.rejected_edits(validated).drop("attempts", "delivered"))
+        out.write(EDIT_QUARANTINE, edits.rejected_edits(validated).drop("delivered"))
         out.measure(
             validated,
             pushed="count_if(reject_field is null and delivered)",

@@ -12,7 +12,6 @@ from tallyhouse.operators import review
 from tallyhouse.operators.cleaning import conform
 from tallyhouse.operators.keyed import look_up
 from tallyhouse.operators.merchants.term_cover import term_cover
-from tallyhouse.operators.ordered import highest
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schema import CELLS, HOUSEHOLD
 from tallyhouse.sources.books import CATEGORIES, ID_REQUESTS, Books
@@ -33,18 +32,15 @@ def read_batch(books: Books) -> DataFrame | None:
     return batch.withColumns({name: F.col(name).cast(data_type) for name, data_type in _BATCH_PLACE.items()})
 
 
-def _as_file(batch: DataFrame, order: str) -> DataFrame:
-    return with_headers(batch.withColumnRenamed(order, "source_no").orderBy(HOUSEHOLD, "pos"), list(_BATCH_PLACE))
+def _as_file(batch: DataFrame, order: str, run_no: int = 1) -> DataFrame:
+    placed = batch.withColumnRenamed(order, "source_no").withColumn("run_no", F.lit(run_no))
+    return with_headers(placed.orderBy(HOUSEHOLD, "pos"), list(_BATCH_PLACE))
 
 
-def _continuing(batch: DataFrame, staged: DataFrame | None) -> DataFrame:
-    """Number a batch as the run that follows the ``staged`` rows."""
-    if staged is None:
-        return batch.withColumn("run_no", F.lit(1))
+def _following(batch: DataFrame, staged: DataFrame) -> DataFrame:
+    """Let a batch's positions continue after each household's ``staged`` rows."""
     ends = staged.groupBy(HOUSEHOLD).agg(F.max("pos").alias("_end"))
-    run_no = highest(staged, "run_no") + 1
-    continued = {"pos": F.expr("pos + coalesce(_end, 0)"), "run_no": run_no}
-    return look_up(batch, ends, [HOUSEHOLD]).withColumns(continued).drop("_end")
+    return look_up(batch, ends, [HOUSEHOLD]).withColumn("pos", F.expr("pos + coalesce(_end, 0)")).drop("_end")
 
 
 def term_lists(books: Books, filter_type: Sequence[str] = ("all",)) -> dict[str, Sequence[str]]:
@@ -94,11 +90,14 @@ def build_review_batch(
     rows, order = _searched_table(books, scan, wanted)
     staged = read_batch(books) if write_mode == "append" else None
     matches = review.review_batch(rows, order, wanted, books.read(CATEGORIES, optional=True), staged)
-    marked = materialize(_continuing(matches, staged))
+    marked = materialize(matches if staged is None else _following(matches, staged))
     batch = marked.drop(*review.HITS)
     with Outputs(books) as out:
-        if not dry_run:
-            (out.write if staged is None else out.patch)(BATCH, _as_file(batch, order), "csv")
+        if not dry_run and staged is None:
+            out.write(BATCH, _as_file(batch, order), "csv")
+        elif not dry_run:
+            earlier_runs = len(books.stored(BATCH).current())
+            out.patch(BATCH, _as_file(batch, order, earlier_runs + 1), "csv")
         out.measure(rows, rows_scanned="count(*)")
         out.measure(marked, rows_selected="count(*)", **{f"{hit}s": f"count_if({hit})" for hit in review.HITS})
     return out.result(batch, rows_written=0 if dry_run else out.figures["rows_selected"])
@@ -127,7 +126,7 @@ def copy_requested_rows(books: Books, *, ids: Sequence[str] = (), household_id:
     with Outputs(books) as out:
         found = answers.where("found").drop("found", "requested_id")
         missing = answers.where("not found").select(HOUSEHOLD, "pos", "requested_id")
-        out.write(BATCH, _as_file(_continuing(found, staged=None), "row_no"), "csv")
+        out.write(BATCH, _as_file(found, "row_no"), "csv")
         out.write("missing_ids.csv", missing.orderBy(HOUSEHOLD, "pos"), "csv")
         out.measure(answers, requested="count(*)", copied="count_if(found)", missing="count_if(not found)")
     return out.result(answers)

@@ -27,14 +27,10 @@ OUTCOMES = {
 def outcome_counts(validated: DataFrame, acks: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per edit batch, how many edits ended in each of ``OUTCOMES``, and how many ledger rows they patched."""
     edits = share(with_delivery(validated.select("edit_no", "batch_id", *TRANSACTION, "reject_field"), acks))
-    winners = valid_edits(edits).where("delivered").groupBy(*TRANSACTION).agg(F.max("edit_no").alias("edit_no"))
-    reached = look_up(identified(ledger).select(*TRANSACTION), winners, TRANSACTION, "inner")
-    reach = (
-        winners.selectExpr("edit_no", "0 as hit")
-        .unionByName(reached.selectExpr("edit_no", "1 as hit"))
-        .groupBy("edit_no")
-        .agg(F.sum("hit").alias("ledger_rows"))
-    )
+    accepted = valid_edits(edits).where("delivered")
+    winners = share(accepted.groupBy(*TRANSACTION).agg(F.max("edit_no").alias("edit_no")))
+    reached = look_up(identified(ledger).select(*TRANSACTION), winners, TRANSACTION, "inner").groupBy("edit_no").count()
+    reach = winners.join(reached, "edit_no", "left").selectExpr("edit_no", "coalesce(count, 0) as ledger_rows")
     outcome = " ".join(f"when {condition} then '{name}'" for name, condition in OUTCOMES.items())
     return (
         edits.join(reach, "edit_no", "left")

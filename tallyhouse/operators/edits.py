@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import is_false, is_invalid, names_where, parse_flag, typed_cell
 from tallyhouse.functions.literals import constant
-from tallyhouse.functions.text import cleaned, empty_as_null, is_filled, tag_list
+from tallyhouse.functions.text import cleaned, empty_as_null, tag_list
 from tallyhouse.operators.cleaning import evaluate_once
 from tallyhouse.operators.dimensions import known_names
 from tallyhouse.operators.keyed import identified, last_per_key, look_up, with_txn_key

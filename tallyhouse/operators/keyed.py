@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.literals import quoted
 from tallyhouse.functions.text import cleaned
+from tallyhouse.operators.cleaning import evaluate_once
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.runtime.sizing import is_scan, is_small
 from tallyhouse.schema import TXN_KEY
@@ -47,13 +48,15 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 
     If ``rows`` is large, the table is written out first, so that Spark knows its true size. A small one is then
     broadcast and ``rows`` is never shuffled. For a large one, adaptive execution splits the oversized partitions
-    of ``rows``, which it cannot do while the other side is still an aggregation by the same keys.
+    of ``rows``. It would not if the table were still an aggregation by the same keys, nor if a later step counted
+    on the join's partitioning, which is why the keys leave the join as new columns.
     """
-    if how in ("left_semi", "left_anti") and table.columns != list(keys) and not is_scan(table):
-        table = table.select(*keys)
-    if not (is_scan(table) or is_small(rows)):
-        table = materialize(table)
-    joined = rows.join(table, list(keys), how)
+    if is_small(rows):
+        joined = rows.join(table, list(keys), how)
+    else:
+        if not is_scan(table):
+            table = materialize(table.select(*keys) if how in ("left_semi", "left_anti") else table)
+        joined = evaluate_once(rows.join(table, list(keys), how), **{key: F.col(key) for key in keys})
     in_order = rows.columns + [name for name in joined.columns if name not in rows.columns]
     return joined if joined.columns == in_order else joined.select(*map(quoted, in_order))
 

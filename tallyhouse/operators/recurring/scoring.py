@@ -34,15 +34,53 @@ FREQUENT = "Frequent Monthly Spend"
 # Words in a group or category name that tell how much say a household has over a cost. They match anywhere.
 KEYWORDS = {
     "is_subscription": (
-        "subscription software saas cloud hosting storage streaming membership gym fitness phone wireless "
-        "internet utilities"
-    ).split(),
-    "is_negotiable": "insurance utility utilities internet phone wireless bank fee interest loan rent mortgage".split(),
+        "subscription",
+        "software",
+        "saas",
+        "cloud",
+        "hosting",
+        "storage",
+        "streaming",
+        "membership",
+        "gym",
+        "fitness",
+        "phone",
+        "wireless",
+        "internet",
+        "utilities",
+    ),
+    "is_negotiable": (
+        "insurance",
+        "utility",
+        "utilities",
+        "internet",
+        "phone",
+        "wireless",
+        "bank",
+        "fee",
+        "interest",
+        "loan",
+        "rent",
+        "mortgage",
+    ),
     "is_shopping": (
-        "shopping retail amazon household restaurants dining coffee delivery groceries grocery gas fuel rideshare "
-        "transport travel"
-    ).split(),
-    "is_low_control": "tax tuition medical health donation charity".split(),
+        "shopping",
+        "retail",
+        "amazon",
+        "household",
+        "restaurants",
+        "dining",
+        "coffee",
+        "delivery",
+        "groceries",
+        "grocery",
+        "gas",
+        "fuel",
+        "rideshare",
+        "transport",
+        "travel",
+    ),
+    "is_low_control": ("tax", "tuition", "medical", "health", "donation", "charity"),
 }
 
 SAVING_PERCENTAGES = (10, 25, 50, 100)

@@ -59,6 +59,12 @@ def test_appending_skips_staged_ids_and_overwriting_forgets_them(books):
     assert values(review.read_batch(books), "txn_id") == ["d"]
 
 
+def test_a_run_that_stages_nothing_still_counts(books):
+    review.build_review_batch(books, terms=["no such thing"])
+    review.build_review_batch(books, terms=["tea"], write_mode="append")
+    assert values(review.read_batch(books), "run_no", "pos", "txn_id") == [(2, 1, "a")]
+
+
 def test_a_filter_needs_terms_and_a_known_type(books):
     with pytest.raises(EmptySelectionError):
         review.build_review_batch(books, filter_type=["categories", "groups"])

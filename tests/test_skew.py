@@ -113,7 +113,7 @@ def test_overlay_replaces_all_rows_of_a_key(spark):
     ]
 
 
-def test_a_hot_key_is_split_when_it_looks_up_an_aggregate(spark):
+def test_a_hot_key_is_split_between_two_aggregations_by_it(spark):
     rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, id, 0) as key", "sha1(string(id)) as payload")
     table = spark.range(60_000).groupBy((F.col("id") % 50_000).alias("key")).count()
     tight = {
@@ -123,6 +123,11 @@ def test_a_hot_key_is_split_when_it_looks_up_an_aggregate(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
+
+    def is_split(joined):
+        return "skew=true" in final_plan(joined.groupBy("key").agg(F.max("payload"), F.max("count")))
+
     with settings(spark, tight):
-        assert "skew=true" not in final_plan(rows.join(table, "key", "left"))
-        assert "skew=true" in final_plan(look_up(rows, table, ["key"]))
+        assert not is_split(rows.join(table, "key", "left"))
+        assert not is_split(rows.join(materialize(table), "key", "left"))
+        assert is_split(look_up(rows, table, ["key"]))
