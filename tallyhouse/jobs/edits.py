@@ -48,11 +48,12 @@ def build_outbox(books: Books) -> JobResult:
     return out.result(calls)
 
 
-def store_patched_ledger(out: Outputs, ledger: DataFrame, winners: DataFrame) -> DataFrame:
-    """Replace the stored ledger by its patched form, and return that with each row's ``edit_no``."""
-    patched = merges.patch_rows(ledger, winners)
-    out.write(LEDGER, patched.drop("edit_no"))
-    return patched
+def store_patched_ledger(out: Outputs, ledger: DataFrame, winners: DataFrame, *, as_patch: bool = False) -> None:
+    """Store the ledger as the winning edits leave it, either whole or as just the rows that they touch."""
+    if as_patch:
+        out.patch(LEDGER, merges.patch_rows(ledger, winners, "inner").drop("edit_no"))
+    else:
+        out.write(LEDGER, merges.patch_rows(ledger, winners).drop("edit_no"))
 
 
 def store_reconciled_queue(out: Outputs, queue: DataFrame, ledger: DataFrame, winners: DataFrame) -> DataFrame:
@@ -65,13 +66,14 @@ def store_reconciled_queue(out: Outputs, queue: DataFrame, ledger: DataFrame, wi
 
 
 def apply_edits(
-    books: Books, *, dry_run: bool = True, update_local: bool = False, local_only: bool = False
+    books: Books, *, dry_run: bool = True, update_local: bool = False, local_only: bool = False, as_patch: bool = False
 ) -> JobResult:
     """Validate the edits and, if asked, patch the ledger and the queue with those that the service accepted.
 
     dry_run: only write the change plan and the rejects
     update_local: store the patched ledger and queue, instead of only accounting for the delivery
     local_only: skip validation and delivery, and replay all edits on the stored tables
+    as_patch: store only the changed ledger rows, instead of a complete new version
     """
     if local_only:
         return replay_edits(books)
@@ -89,7 +91,7 @@ def apply_edits(
         )
         winners = materialize(edits.winning_edits(edits.valid_edits(validated).where("delivered")))
         if update_local:
-            store_patched_ledger(out, ledger, winners)
+            store_patched_ledger(out, ledger, winners, as_patch=as_patch)
             store_reconciled_queue(out, books.queue(["txn_id"], optional=True), ledger, winners)
     return out.result(merges.patch_rows(ledger, winners))
 

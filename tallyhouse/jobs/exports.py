@@ -46,19 +46,25 @@ def export_transactions(books: Books, *, replace_ledger: bool = False) -> JobRes
     return out.result(with_types(ledger.select(*place, *CELLS)))
 
 
-def store_refreshed_ledger(out: Outputs, ledger: DataFrame, parsed: DataFrame) -> DataFrame:
+def store_refreshed_ledger(out: Outputs, ledger: DataFrame, parsed: DataFrame, *, as_patch: bool = False) -> DataFrame:
     """Upsert the results of parsed pages into the stored ledger, and return the rows that changed."""
     out.write(PAGE_QUARANTINE, pages.unreadable_pages(parsed))
     changes = materialize(merges.upsert_changes(ledger, merges.latest_pulled(parsed)))
-    out.write(LEDGER, overlay(ledger, merges.number_appended(ledger, changes).drop("action"), ["row_no"]))
+    numbered = merges.number_appended(ledger, changes).drop("action")
+    if as_patch:
+        out.patch(LEDGER, numbered)
+    else:
+        out.write(LEDGER, overlay(ledger, numbered, ["row_no"]))
     out.measure(changes, updated="count_if(action = 'updated')", appended="count_if(action = 'appended')")
     return changes
 
 
-def refresh_unreviewed(books: Books) -> JobResult:
+def refresh_unreviewed(books: Books, *, as_patch: bool = False) -> JobResult:
     """Upsert freshly pulled unreviewed transactions into the ledger, and renew the pulled households' queues.
 
     A missing ledger or queue counts as empty. A transaction's absence from a pull changes nothing in the ledger.
+
+    as_patch: store only the changed ledger rows, instead of a complete new version
     """
     ledger = books.ledger(["txn_id"], optional=True)
     parsed = materialize(pages.parse_pages(books.read(PAGES), pages.UNREVIEWED))
@@ -66,7 +72,7 @@ def refresh_unreviewed(books: Books) -> JobResult:
     queue = merges.replace_households(books.queue(optional=True), "queue_no", merges.rows_of_runs(parsed, runs), runs)
     with Outputs(books) as out:
         out.write(QUEUE, queue)
-        changes = store_refreshed_ledger(out, ledger, parsed)
+        changes = store_refreshed_ledger(out, ledger, parsed, as_patch=as_patch)
     with out:
         stored_queue = books.queue()
         out.write("unreviewed_transactions.csv", with_headers(stored_queue, ("queue_no", HOUSEHOLD)), "csv")

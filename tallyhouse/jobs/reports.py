@@ -160,7 +160,7 @@ def recurring_spend_report(
 
     terms: the groups or category terms to analyse; by default the list recurring_groups or recurring_categories
     """
-    analysis = replace(recurring_analysis(books, options, terms), keep=materialize)
+    analysis = replace(recurring_analysis(books, options, terms), keep=materialize, with_cells=True)
     if not analysis.lines:
         raise EmptySelectionError(f"no term is given in {options.term_list}")
     if analysis.expenses.isEmpty():

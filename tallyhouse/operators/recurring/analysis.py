@@ -14,13 +14,17 @@ from tallyhouse.sources.terms import TermLine
 
 @dataclass(eq=False)
 class RecurringSpend:
-    """The stages are built on demand. ``keep`` is applied to those that several others read."""
+    """The stages are built on demand. ``keep`` is applied to those that several others read.
+
+    Only a listing of transactions needs their ids, tags and notes, so those are kept only ``with_cells``.
+    """
 
     ledger: DataFrame
     categories: DataFrame
     lines: Sequence[TermLine]
     options: RecurringOptions = RecurringOptions()
     keep: Callable[[DataFrame], DataFrame] = share
+    with_cells: bool = False
 
     @cached_property
     def anchors(self) -> DataFrame:
@@ -30,7 +34,8 @@ class RecurringSpend:
     @cached_property
     def selected(self) -> DataFrame:
         """The expenses under analysis, for a single reader."""
-        return selection.recent_expenses(self.ledger, self.categories, self.anchors, self.options, self.lines)
+        rows = selection.recent_expenses(self.ledger, self.categories, self.anchors, self.options, self.lines)
+        return rows if self.with_cells else rows.select(*selection.EXPENSE_COLUMNS)
 
     @cached_property
     def expenses(self) -> DataFrame:

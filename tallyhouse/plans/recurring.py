@@ -1,5 +1,7 @@
 """The recurring-spend analysis, stage by stage and as a whole."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ def _analysis(spark: SparkSession, source: Source) -> RecurringSpend:
 
 def recurring_expense_rows(spark: SparkSession, source: Source) -> DataFrame:
     """The visible expenses of the last 36 months in the chosen groups."""
-    return _analysis(spark, source).selected.select(*selection.EXPENSE_COLUMNS)
+    return _analysis(spark, source).selected
 
 
 def payment_gaps(spark: SparkSession, source: Source) -> DataFrame:
@@ -130,7 +132,7 @@ def recurring_monthly_trend(spark: SparkSession, source: Source) -> DataFrame:
 
 def recurring_transactions(spark: SparkSession, source: Source) -> DataFrame:
     """The transactions behind the ranked charges."""
-    return views.transactions(_analysis(spark, source).candidate_rows, BY_GROUP)
+    return views.transactions(replace(_analysis(spark, source), with_cells=True).candidate_rows, BY_GROUP)
 
 
 def recurring_run_summary(spark: SparkSession, source: Source) -> DataFrame:

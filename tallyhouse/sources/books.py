@@ -143,7 +143,8 @@ class Books:
 
     def find(self, table: str, before: str | None = None) -> DataFrame | None:
         """A table as it stands, or as it stood ``before`` a labelled write; None if it does not exist."""
-        if table not in self._inputs:
+        # Lookups are listed anew each time, so that a long-running stream sees them change.
+        if table not in _HAND_KEPT or self._inputs.get(table) is None:
             self._inputs[table] = self._input(table)
         return self.stored(table).read(self._inputs[table], before) if self._home else self._inputs[table]
 

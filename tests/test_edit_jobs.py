@@ -48,8 +48,9 @@ def test_without_update_local_the_tables_stay(books):
     assert not {LEDGER, QUEUE} & set(job.written)
 
 
-def test_accepted_edits_reach_ledger_and_queue_once(books):
-    job = edits.apply_edits(books, dry_run=False, update_local=True)
+@pytest.mark.parametrize("as_patch", [False, True])
+def test_accepted_edits_reach_ledger_and_queue_once(books, as_patch):
+    job = edits.apply_edits(books, dry_run=False, update_local=True, as_patch=as_patch)
     assert job.figures == {"pushed": 3, "skipped": 2, "failed": 1, "removed": 1, "added_back": 1, "remaining": 2}
     assert values(books.ledger(), "row_no", "merchant", "notes", "needs_review", "receipt") == [
         (1, "Shop", None, "n", None),

@@ -56,7 +56,8 @@ def test_a_full_pull_can_replace_the_pulled_households(make_books):
     assert values(books.queue(), "txn_id") == ["a"]
 
 
-def test_a_refresh_keeps_extra_columns_and_can_be_repeated(make_books):
+@pytest.mark.parametrize("as_patch", [False, True])
+def test_a_refresh_keeps_extra_columns_and_can_be_repeated(make_books, as_patch):
     books = make_books(
         ledger_rows=[txn("a", notes="first"), txn(" a", notes="last", receipt="r-1"), txn(None, amount="oops")],
         export_pages=[page([result("a", amount=-1), result("a", amount=-2), result("new"), result(" ")])],
@@ -68,7 +69,7 @@ def test_a_refresh_keeps_extra_columns_and_can_be_repeated(make_books):
         (4, "new", "-10", None, None),
     ]
     for counts in ((1, 1), (2, 0)):
-        figures = exports.refresh_unreviewed(books).figures
+        figures = exports.refresh_unreviewed(books, as_patch=as_patch).figures
         assert (figures["updated"], figures["appended"]) == counts
         assert values(books.ledger(), "row_no", "txn_id", "amount", "notes", "receipt") == expected
 
