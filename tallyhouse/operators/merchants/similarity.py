@@ -61,8 +61,9 @@ def _candidate_pairs(names: DataFrame, threshold: Fraction) -> DataFrame:
     of_both_sizes = threshold / (1 + threshold)
     shorter = signed.where(_at_least("room", "2 * size", of_both_sizes))
     longer = signed.toDF(HOUSEHOLD, "signature", "other_room", "other_size", "other")
+    # Spark sizes the keys like the names they come from, and could broadcast many times what it expects.
     return (
-        shorter.join(longer, [HOUSEHOLD, "signature"])
+        shorter.join(longer.hint("merge"), [HOUSEHOLD, "signature"])
         .where("size < other_size or (size = other_size and merchant < other)")
         .where(_at_least("least(room, other_room)", "(size + other_size)", of_both_sizes))
         .selectExpr(HOUSEHOLD, "least(merchant, other) as name_a", "greatest(merchant, other) as name_b")

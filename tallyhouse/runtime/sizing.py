@@ -11,7 +11,8 @@ SMALL_INPUT_BYTES = "spark.tallyhouse.smallInputBytes"
 MAX_GROUP_ROWS = "spark.tallyhouse.maxGroupRows"
 MAX_INLINE_ROWS = "spark.tallyhouse.maxInlineRows"
 
-DEFAULT_LIMITS = {SMALL_INPUT_BYTES: 32 * 2**20, MAX_GROUP_ROWS: 500_000, MAX_INLINE_ROWS: 1_000}
+# 8 MiB of Parquet hold roughly as many ledger rows as the largest group that one task is given.
+DEFAULT_LIMITS = {SMALL_INPUT_BYTES: 8 * 2**20, MAX_GROUP_ROWS: 250_000, MAX_INLINE_ROWS: 1_000}
 
 _BYTES_WORTH_A_TASK = 192 * 2**10
 
