@@ -60,6 +60,7 @@ _TEMPLATES = {
         "{#|##|###|####|#####|19##|20##|#######|#########|##########}",
         "{#.#|#.##|#.#.#|##.#.###|#,###|#,###,###|$##.##|##%|##:##|##:##:##|#/#|##-##|19##-20##|(19##)|[#]}",
         "{Name}{|,} {Name} {#|#.#|##|20##}",
+        "{#|##|####} {Name} {Name} {Name} {Name} {Name}{| Name Name| Name Name Name Name Name Name Name Name}",
         "{XX|XX XX-XX|XXX} {#.#|####|####-#}",
         "{|on }{##/##/20##|20##-##-##|##.##.19##}",
         "{Month} {#|##}, 20##",

@@ -1,19 +1,21 @@
 """Scoring toxicity by multiple-instance learning: labels are given for documents, and learned for sentences.
 
-A logistic model over words scores each sentence. A document is toxic if any sentence is, or for an unseen reason
-whose chance is the *leak*: P = 1 - (1 - leak) * product of (1 - p). Training maximises the likelihood of the document
-labels under this noisy-or, so the blame settles on sentences, and the leak absorbs wrong labels.
+A logistic model over words and their stems scores each sentence. A document is toxic if any sentence is, or for an
+unseen reason whose chance is the *leak*: P = 1 - (1 - leak) * product of (1 - p). Training maximises the likelihood of
+the document labels under this noisy-or, so the blame settles on sentences, and the leak absorbs wrong labels.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import offsets_of, run_starts, struct_lists
+from tallyhouse.llm.arrays import binary_buffers, offsets_of, run_starts, scramble, struct_lists
 from tallyhouse.llm.documents import keyed_texts
 from tallyhouse.llm.optimizer import Adam
 from tallyhouse.llm.storage import working_space
@@ -25,8 +27,12 @@ from tallyhouse.runtime.scratch import materialize
 _SENTENCE_ENDS = bytes(chr(byte) in ".!?\n" for byte in range(256))
 _SCORES = "score double, predicted int, offending array<struct<start: long, end: long, score: double>>"
 
-# Training starts from the belief that nearly all sentences are harmless and nearly all labels are right.
-_INITIAL_BIAS, _INITIAL_LEAK = -8.0, -3.5
+# A word's first so many bytes stand for its stem, which lets unseen inflections share what others were taught.
+_STEM_BYTES = (4, 5, 6, 7)
+
+# A Gaussian prior on the log-odds of a plain sentence and of the leak: nearly all sentences are harmless, and nearly
+# all labels are right. It keeps a small sample from putting every toxic document down to the leak.
+_PRIOR_ODDS, _PRIOR_PRECISION = np.array([-7.0, -6.0]), 5.0
 
 
 @dataclass(frozen=True)
@@ -34,28 +40,41 @@ class Training:
     """How a model is fitted.
 
     max_documents, max_bytes: bounds on the pseudo-random sample of labelled documents, which is fitted in one process
-    max_words: the size of the model; it takes the words that lean most towards toxic documents
+    max_features: the size of the model; it takes the words and stems that lean most towards toxic documents
     sparsity: the L1 penalty, which keeps a rare word from being blamed for a wrong label
+    dropout: the share of sentences hidden in the first steps, lest one insult explain away all its neighbours
     """
 
     max_documents: int = 20_000
     max_bytes: int = 32 * 2**20
-    max_words: int = 5_000
-    sparsity: float = 0.6
+    max_features: int = 5_000
+    sparsity: float = 0.4
+    dropout: float = 0.6
     steps: int = 400
     rate: float = 0.3
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted word hashes and their weights, the log-odds of a sentence without those words, and those of the leak."""
+    """Sorted feature hashes and their weights, the log-odds of a sentence without any, and those of the leak."""
 
-    words: np.ndarray
+    features: np.ndarray
     weights: np.ndarray
     bias: float
     leak: float
 
 
+def _features(words: Words) -> np.ndarray:
+    """A row of hashes for each distinct word: its own, and one for each stem length; zero if it is too short."""
+    data, offsets = binary_buffers(words.vocabulary)
+    stem, columns = np.zeros(len(offsets) - 1, np.int64), [words.vocabulary_hashes()]
+    for length in range(1, max(_STEM_BYTES) + 1):
+        stem = stem << 8 | data.take(offsets[:-1] + length - 1, mode="clip")
+        if length in _STEM_BYTES:
+            columns.append(scramble(stem) * (np.diff(offsets) > length))
+    return np.stack(columns, axis=1)
+
+
 @dataclass(frozen=True)
 class _Sentences:
     """The sentences of some texts. Sentence i has the words from ``offsets[i]`` up to the next offset."""
@@ -75,12 +94,12 @@ class _Sentences:
         return self.words.owners[self.offsets[:-1]]
 
     def occurrences(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each occurrence of a word whose hash is ``known``: its sentence, and its place among the known."""
-        hashes = self.words.vocabulary_hashes()
-        places = np.searchsorted(known, hashes)
-        is_known = np.append(known, ~np.uint64(0))[places] == hashes
-        found = np.flatnonzero(is_known[self.words.codes])
-        return np.searchsorted(self.offsets, found, side="right") - 1, places[self.words.codes[found]]
+        """For each occurrence of a feature whose hash is ``known``: its sentence, and its place among the known."""
+        features = _features(self.words)
+        places = pc.index_in(features.ravel(), pa.array(known)).fill_null(-1).to_numpy().reshape(features.shape)
+        found = np.flatnonzero((places >= 0).any(axis=1)[self.words.codes])
+        places = places[self.words.codes[found]]
+        return np.searchsorted(self.offsets, found[np.nonzero(places >= 0)[0]], side="right") - 1, places[places >= 0]
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -92,31 +111,39 @@ def _hazard(logits: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, logits)
 
 
-def _leaning_words(texts: pa.Array, is_toxic: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the words that lean clearly towards toxic documents, and by how many standard errors."""
-    held = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
-    for chunk in chunks(texts):
-        words = split_words(texts[chunk], LETTERS_AND_DIGITS, lower=True)
-        pairs = np.sort(words.owners << 32 | words.codes)
-        pairs = pairs[run_starts(pairs)]
-        hashes, toxic = words.vocabulary_hashes()[pairs & 0xFFFFFFFF], is_toxic[chunk][pairs >> 32]
-        held[0].append(hashes[~toxic])
-        held[1].append(hashes[toxic])
-    harmless = np.sort(np.concatenate(held[0]))
-    hashes, in_toxic = np.unique(np.concatenate(held[1]), return_counts=True)
-    in_any = in_toxic + np.searchsorted(harmless, hashes, side="right") - np.searchsorted(harmless, hashes)
-
-    share = (in_toxic.sum() + 1) / (in_toxic.sum() + len(harmless) + 2)
+def _leaning_features(texts: pa.Array, is_toxic: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the features that lean clearly towards toxic documents, and by how many standard errors."""
+
+    def sightings(chosen: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Chunk by chunk: the features of each distinct word, and the number of documents that hold the word."""
+        for chunk in chunks(chosen):
+            words = split_words(chosen[chunk], LETTERS_AND_DIGITS, lower=True)
+            pairs, features = np.sort(words.owners << 32 | words.codes), _features(words)
+            holders = np.bincount(pairs[run_starts(pairs)] & 0xFFFFFFFF)
+            yield features[features > 0], holders[np.nonzero(features)[0]]
+
+    def counts(chosen: pa.Array) -> np.ndarray:
+        total = np.zeros(len(hashes) + 1)
+        for features, holders in sightings(chosen):
+            total += np.bincount(pc.index_in(features, hashes).fill_null(len(hashes)), holders, len(total))
+        return total[:-1]
+
+    toxic, harmless = texts.filter(is_toxic), texts.filter(~is_toxic)
+    hashes = pa.chunked_array([features for features, _ in sightings(toxic)], pa.uint64()).unique().sort()
+    in_toxic = counts(toxic)
+    in_any = in_toxic + counts(harmless)
+
+    share = (toxic.nbytes + 1) / (toxic.nbytes + harmless.nbytes + 2)
     leaning = (in_toxic - share * in_any) / np.sqrt(in_any * share * (1 - share) + 1)
     best = np.argsort(-leaning, kind="stable")[:limit]
     best = np.sort(best[leaning[best] > 1.5])
-    return hashes[best], leaning[best]
+    return hashes.to_numpy()[best], leaning[best]
 
 
 def fit_noisy_or(texts: pa.Array, is_toxic: np.ndarray, training: Training = Training()) -> ToxicityModel:
     """Fit the sentence model to the labels of some texts by projected gradient descent; weights are never negative."""
-    known, leaning = _leaning_words(texts, is_toxic, training.max_words)
-    # Sentences without any known word all score alike, so they are only counted.
+    known, leaning = _leaning_features(texts, is_toxic, training.max_features)
+    # Sentences without any known feature all score alike, so they are only counted.
     nothing = np.empty(0, np.int64)
     parts, seen = [(nothing,) * 4], 0
     for chunk in chunks(texts):
@@ -128,18 +155,20 @@ def fit_noisy_or(texts: pa.Array, is_toxic: np.ndarray, training: Training = Tra
         seen += len(marked)
     numbers, features, owners, plain = map(np.concatenate, zip(*parts))
 
-    parameters = np.append(leaning.clip(max=-_INITIAL_BIAS), [_INITIAL_BIAS, _INITIAL_LEAK])
-    weights, optimizer = parameters[:-2], Adam(parameters)
+    parameters = np.append(leaning.clip(max=-_PRIOR_ODDS[0]), _PRIOR_ODDS)
+    weights, optimizer, random = parameters[:-2], Adam(parameters), np.random.default_rng(0)
     for step in range(training.steps):
         bias, leak = parameters[-2:]
-        logits = bias + np.bincount(numbers, weights[features], len(owners))
+        remaining = 1 - step / training.steps
+        shown = (random.random(len(owners)) >= training.dropout * remaining)[numbers]
+        logits = bias + np.bincount(numbers, weights[features] * shown, len(owners))
         hazards = _hazard(leak) + plain * _hazard(bias) + np.bincount(owners, _hazard(logits), len(texts))
         by_hazard = np.where(is_toxic, -1 / np.expm1(hazards.clip(1e-9, 50)), 1)
         by_logit = by_hazard[owners] * _sigmoid(logits)
-        by_weight = np.bincount(features, by_logit[numbers], len(known)) + training.sparsity
+        by_weight = np.bincount(features, by_logit[numbers] * shown, len(known)) + training.sparsity
         by_bias = by_logit.sum() + (by_hazard * plain).sum() * _sigmoid(bias)
-        gradient = np.append(by_weight, [by_bias, by_hazard.sum() * _sigmoid(leak)])
-        optimizer.step(gradient, training.rate * (1 - step / training.steps))
+        by_odds = [by_bias, by_hazard.sum() * _sigmoid(leak)] + _PRIOR_PRECISION * (parameters[-2:] - _PRIOR_ODDS)
+        optimizer.step(np.append(by_weight, by_odds), training.rate * remaining)
         weights.clip(min=0, out=weights)
     return ToxicityModel(known[weights > 0], weights[weights > 0], *parameters[-2:])
 
@@ -170,7 +199,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training
 def _score(texts: pa.Array, model: ToxicityModel, threshold: float) -> Columns:
     sentences = _Sentences.of(texts)
     words, owners = sentences.words, sentences.owners
-    numbers, features = sentences.occurrences(model.words)
+    numbers, features = sentences.occurrences(model.features)
     logits = model.bias + np.bincount(numbers, model.weights[features], len(owners))
     scores = -np.expm1(-_hazard(model.leak) - np.bincount(owners, _hazard(logits), len(texts)))
 
