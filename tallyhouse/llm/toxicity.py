@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import binary_buffers, offsets_of, run_starts, scramble, struct_lists
+from tallyhouse.llm.arrays import binary_buffers, expand, offsets_of, run_starts, scramble, struct_lists
 from tallyhouse.llm.documents import keyed_texts
 from tallyhouse.llm.optimizer import Adam
 from tallyhouse.llm.storage import working_space
@@ -27,6 +27,9 @@ from tallyhouse.runtime.scratch import materialize
 _SENTENCE_ENDS = bytes(chr(byte) in ".!?\n" for byte in range(256))
 _SCORES = "score double, predicted int, offending array<struct<start: long, end: long, score: double>>"
 
+# Text without punctuation is cut after so many words, lest many faint weights add up to one toxic sentence.
+_LONGEST_SENTENCE = 80
+
 # A word's first so many bytes stand for its stem, which lets unseen inflections share what others were taught.
 _STEM_BYTES = (4, 5, 6, 7)
 
@@ -87,7 +90,8 @@ class _Sentences:
         words = split_words(texts, LETTERS_AND_DIGITS, lower=True)
         marks = np.flatnonzero(np.frombuffer(words.source.translate(_SENTENCE_ENDS), bool))
         offsets = np.append(0, np.searchsorted(words.source_starts, marks))
-        return cls(words, offsets[run_starts(offsets)])
+        sentences, parts = expand(-(-np.diff(offsets) // _LONGEST_SENTENCE))
+        return cls(words, np.append(offsets[sentences] + parts * _LONGEST_SENTENCE, len(words)))
 
     @property
     def owners(self) -> np.ndarray:
