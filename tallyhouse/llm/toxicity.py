@@ -3,6 +3,8 @@
 A logistic model over words and their stems scores each sentence. A document is toxic if any sentence is, or for an
 unseen reason whose chance is the *leak*: P = 1 - (1 - leak) * product of (1 - p). Training maximises the likelihood of
 the document labels under this noisy-or, so the blame settles on sentences, and the leak absorbs wrong labels.
+
+A sentence's p is measured from that of a sentence without any telling word, so mere length makes no document toxic.
 """
 
 from collections.abc import Iterator
@@ -35,7 +37,7 @@ _STEM_BYTES = (4, 5, 6, 7)
 
 # A Gaussian prior on the log-odds of a plain sentence and of the leak: nearly all sentences are harmless, and nearly
 # all labels are right. It keeps a small sample from putting every toxic document down to the leak.
-_PRIOR_ODDS, _PRIOR_PRECISION = np.array([-7.0, -6.0]), 5.0
+_PRIOR_ODDS, _PRIOR_PRECISION = np.array([-7.0, -5.0]), np.array([5.0, 0.3])
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,7 @@ class Training:
     max_documents: int = 20_000
     max_bytes: int = 32 * 2**20
     max_features: int = 5_000
-    sparsity: float = 0.4
+    sparsity: float = 0.5
     dropout: float = 0.6
     steps: int = 400
     rate: float = 0.3
@@ -147,17 +149,14 @@ def _leaning_features(texts: pa.Array, is_toxic: np.ndarray, limit: int) -> tupl
 def fit_noisy_or(texts: pa.Array, is_toxic: np.ndarray, training: Training = Training()) -> ToxicityModel:
     """Fit the sentence model to the labels of some texts by projected gradient descent; weights are never negative."""
     known, leaning = _leaning_features(texts, is_toxic, training.max_features)
-    # Sentences without any known feature all score alike, so they are only counted.
-    nothing = np.empty(0, np.int64)
-    parts, seen = [(nothing,) * 4], 0
+    parts, seen = [(np.empty(0, np.int64),) * 3], 0
     for chunk in chunks(texts):
         sentences = _Sentences.of(texts[chunk])
         numbers, features = sentences.occurrences(known)
         marked, numbers = np.unique(numbers, return_inverse=True)
-        plain = np.bincount(np.delete(sentences.owners, marked), minlength=chunk.stop - chunk.start)
-        parts.append((numbers + seen, features, sentences.owners[marked] + chunk.start, plain))
+        parts.append((numbers + seen, features, sentences.owners[marked] + chunk.start))
         seen += len(marked)
-    numbers, features, owners, plain = map(np.concatenate, zip(*parts))
+    numbers, features, owners = map(np.concatenate, zip(*parts))
 
     parameters = np.append(leaning.clip(max=-_PRIOR_ODDS[0]), _PRIOR_ODDS)
     weights, optimizer, random = parameters[:-2], Adam(parameters), np.random.default_rng(0)
@@ -166,11 +165,11 @@ def fit_noisy_or(texts: pa.Array, is_toxic: np.ndarray, training: Training = Tra
         remaining = 1 - step / training.steps
         shown = (random.random(len(owners)) >= training.dropout * remaining)[numbers]
         logits = bias + np.bincount(numbers, weights[features] * shown, len(owners))
-        hazards = _hazard(leak) + plain * _hazard(bias) + np.bincount(owners, _hazard(logits), len(texts))
+        hazards = _hazard(leak) + np.bincount(owners, _hazard(logits) - _hazard(bias), len(texts))
         by_hazard = np.where(is_toxic, -1 / np.expm1(hazards.clip(1e-9, 50)), 1)
         by_logit = by_hazard[owners] * _sigmoid(logits)
         by_weight = np.bincount(features, by_logit[numbers] * shown, len(known)) + training.sparsity
-        by_bias = by_logit.sum() + (by_hazard * plain).sum() * _sigmoid(bias)
+        by_bias = by_logit.sum() - by_hazard[owners].sum() * _sigmoid(bias)
         by_odds = [by_bias, by_hazard.sum() * _sigmoid(leak)] + _PRIOR_PRECISION * (parameters[-2:] - _PRIOR_ODDS)
         optimizer.step(np.append(by_weight, by_odds), training.rate * remaining)
         weights.clip(min=0, out=weights)
@@ -185,7 +184,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training
     """
     require_columns(labels, ("doc_id", "toxic"), "the table of labels")
     labels = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean")).dropna()
-    labels = labels.join(docs.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs, "doc_id", "left_semi")
     chosen = labels.orderBy(F.xxhash64("doc_id")).limit(training.max_documents)
     texts = keyed_texts(docs).select("doc.doc_id", F.xxhash64("doc").alias("draw"), "text")
 
@@ -205,11 +204,12 @@ def _score(texts: pa.Array, model: ToxicityModel, threshold: float) -> Columns:
     words, owners = sentences.words, sentences.owners
     numbers, features = sentences.occurrences(model.features)
     logits = model.bias + np.bincount(numbers, model.weights[features], len(owners))
-    scores = -np.expm1(-_hazard(model.leak) - np.bincount(owners, _hazard(logits), len(texts)))
+    hazards = _hazard(logits) - _hazard(model.bias)
+    scores = -np.expm1(-_hazard(model.leak) - np.bincount(owners, hazards, len(texts)))
 
     worst = np.full(len(texts), -np.inf)
     np.maximum.at(worst, owners, logits)
-    chances = _sigmoid(logits)
+    chances = -np.expm1(-hazards)
     blamed = np.flatnonzero((chances >= threshold) | (scores[owners] >= threshold) & (logits == worst[owners]))
     firsts, lasts = sentences.offsets[blamed], sentences.offsets[blamed + 1] - 1
     ends = words.source_starts[lasts] + words.spaced_offsets[lasts + 1] - words.spaced_offsets[lasts] - 1

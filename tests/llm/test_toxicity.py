@@ -14,7 +14,7 @@ def labelled(count):
     """Documents of which every fourth has one insulting sentence, with that sentence."""
     dice = random.Random(0)
     for doc_id in range(count):
-        sentences = [prose(dice.randrange(10**9), dice.randint(3, 12), vocabulary=300) for _ in range(dice.randint(1, 30))]
+        sentences = [prose(dice.randrange(10**9), dice.randint(3, 12), 300) for _ in range(dice.randint(1, 30))]
         insult = f"{prose(doc_id, 3, vocabulary=300)} {dice.choice(INSULTS)} é1" if doc_id % 4 == 0 else None
         sentences.insert(dice.randint(0, len(sentences)), insult or "")
         yield doc_id, dice.choice([". ", "!\n"]).join(sentences), insult
@@ -42,12 +42,11 @@ def test_document_labels_teach_which_sentences_offend(spark):
 
 def test_the_sample_is_bounded_and_the_same_however_rows_are_laid_out(spark):
     rows = list(labelled(200))
-    known, training = labels(spark, [(doc_id, int(bool(insult))) for doc_id, _, insult in rows]), Training(max_bytes=60_000)
-    first, second = (
-        train_toxicity_model(documents(spark, [row[:2] for row in each]), known, training) for each in (rows, rows[::-1])
-    )
+    known = labels(spark, [(doc_id, int(bool(insult))) for doc_id, _, insult in rows])
+    forwards, backwards = (documents(spark, [row[:2] for row in each]) for each in (rows, rows[::-1]))
+    first, second = (train_toxicity_model(docs, known, Training(max_bytes=60_000)) for docs in (forwards, backwards))
     assert len(first.weights) and first.weights == pytest.approx(second.weights)
-    assert not len(train_toxicity_model(documents(spark, [row[:2] for row in rows]), known, Training(max_documents=2)).weights)
+    assert not len(train_toxicity_model(forwards, known, Training(max_documents=2)).weights)
 
 
 def test_without_labels_everything_scores_low(spark):
