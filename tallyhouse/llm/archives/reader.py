@@ -35,7 +35,8 @@ def _entries(package: str) -> Iterator[dict[str, Any]]:
         indexes = [name for name in members if name.startswith("indexes/") and name.endswith(_INDEX_SUFFIXES)]
         if not indexes:
             raise ArchiveError("there is no index")
-        for entry in filter(None, (parse_index_line(line) for name in indexes for line in read_lines(file, members[name]))):
+        lines = (line for name in indexes for line in read_lines(file, members[name]))
+        for entry in filter(None, map(parse_index_line, lines)):
             archive = members.get(f"archive/{entry['filename']}")
             offset, length = int(entry["offset"]), int(entry["length"])
             if archive is None or archive.method != STORED or not 0 <= offset < offset + length <= archive.size:

@@ -75,7 +75,8 @@ def list_members(file: pa.NativeFile) -> Iterator[Member]:
     """The members that the central directory lists. Only the directory and their local headers are read."""
     directory, place = file.read_at(*_locate_directory(file)), 0
     while place < len(directory):
-        flags, method, size, full_size, *lengths, header = _fields(_CENTRAL_HEADER, _CENTRAL_SIGNATURE, directory, place)
+        entry = _fields(_CENTRAL_HEADER, _CENTRAL_SIGNATURE, directory, place)
+        flags, method, size, full_size, *lengths, header = entry
         name_start = place + _CENTRAL_HEADER.size
         extra_start = name_start + lengths[0]
         name = directory[name_start:extra_start].decode("utf-8" if flags & _UTF8_FLAG else "cp437")

@@ -175,7 +175,8 @@ def _findings(docs: DataFrame, benchmark: DataFrame, rules: ContaminationRules)
     rows = probed.drop("probes").join(materialize(spans.join(item_ids, "doc")), "doc", "left")
     rows = rows.withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "item_ids")})
     rows = rows.withColumn("n_hit", _words_covered(F.col("spans")))
-    return rows.withColumn("contaminated", F.expr(f"n_hit > 0 and 100 * n_hit >= {rules.contaminated_percent} * n_words"))
+    is_much = 100 * F.col("n_hit") >= rules.contaminated_percent * F.col("n_words")
+    return rows.withColumn("contaminated", (F.col("n_hit") > 0) & is_much)
 
 
 def find_contamination(

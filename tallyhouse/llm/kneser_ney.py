@@ -83,7 +83,7 @@ def train_language_model(
     """
     if order < 1:
         raise SetupError("order must be at least 1")
-    spark, texts = docs.sparkSession, docs.select("text")
+    spark, texts = docs.sparkSession, docs.select(F.col("text").cast("string"))
     folder = folder or new_folder(spark)
     documents, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     shards = shard_count(texts, size or 0, shard_bytes)

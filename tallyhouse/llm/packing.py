@@ -68,7 +68,8 @@ class _Encoder:
         unknown = [word for word in vocabulary if word not in known]
         for start in range(0, len(unknown), _WORDS_PER_CALL):
             self._learn(unknown[start : start + _WORDS_PER_CALL])
-        data, offsets = binary_buffers(pa.array([known[word] for word in vocabulary], pa.large_binary()).take(words.codes))
+        encoded = pa.array([known[word] for word in vocabulary], pa.large_binary())
+        data, offsets = binary_buffers(encoded.take(words.codes))
         return data.view(TOKEN_TYPE), offsets[words.offsets] // TOKEN_TYPE.itemsize
 
     def _learn(self, words: list[str]) -> None:
@@ -88,7 +89,8 @@ def decompose(totals: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarr
     lengths = max_length >> np.arange(max_length.bit_length())
     counts = totals[:, None] // lengths
     counts[:, 1:] %= 2
-    return np.repeat(np.arange(len(totals)), counts.sum(axis=1)), np.repeat(np.tile(lengths, len(totals)), counts.ravel())
+    owners, powers = np.divmod(np.repeat(np.arange(counts.size), counts.ravel()), len(lengths))
+    return owners, lengths[powers]
 
 
 def _cut(chunk: pa.RecordBatch, tokenization: Tokenization, max_length: int) -> Columns:

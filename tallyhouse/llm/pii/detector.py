@@ -31,7 +31,8 @@ def train_detector(sentences: DataFrame, *, max_examples: int = 5_000, max_lengt
     require_columns(sentences, ("text", "spans"), "the table of labelled sentences")
     sample = sentences.where(F.length("text") <= max_length).orderBy(F.xxhash64("text")).limit(max_examples)
     rows = sample.select("text", "spans").collect()
-    return fit_semi_crf([(text, [Span(span.kind, span.start, span.end) for span in spans or ()]) for text, spans in rows])
+    examples = [(text, [Span(span.kind, span.start, span.end) for span in spans or ()]) for text, spans in rows]
+    return fit_semi_crf(examples)
 
 
 def _merge(text: str, learned: list[Span]) -> list[tuple[str, int, int, bool]]:

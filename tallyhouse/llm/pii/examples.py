@@ -46,8 +46,15 @@ _TEMPLATES = {
         "{BIRTH}{:|} <{##/##/19##|19##-##-##}>",
         "{birth}{:|| on} <{#|##} {Month} 19##>",
     ),
-    "national_id": ("{|SSN |ssn: }<###-##-####>", "{identity}{:|| is} <{#########|X########}>", "{IDENTITY}: <#########>"),
-    "bank_account": ("{|IBAN }<XX## {####|XXXX} #### #### ####{| ##| #### ###}>", "{|IBAN: }<XX##{####|XXXX}##############>"),
+    "national_id": (
+        "{|SSN |ssn: }<###-##-####>",
+        "{identity}{:|| is} <{#########|X########}>",
+        "{IDENTITY}: <#########>",
+    ),
+    "bank_account": (
+        "{|IBAN }<XX## {####|XXXX} #### #### ####{| ##| #### ###}>",
+        "{|IBAN: }<XX##{####|XXXX}##############>",
+    ),
     "secret": (
         "{|api_|access_}{secret}{=| = |: |:}<{code}>",
         '{|api_|auth_}{secret}{=| = |: }"<{code}>"',

@@ -82,7 +82,8 @@ def _kinds(tokens: pa.Array) -> np.ndarray:
     unusual = pc.indices_nonzero(pc.match_substring_regex(tokens, _UNUSUAL)).to_numpy()
     tokens = tokens.take(unusual)
     for number, form in reversed(list(enumerate(_FORMS))):
-        kinds[unusual[pc.match_substring_regex(tokens, f"^({form})$").to_numpy(zero_copy_only=False)]] = _FIRST_FORM + number
+        has_form = pc.match_substring_regex(tokens, f"^({form})$").to_numpy(zero_copy_only=False)
+        kinds[unusual[has_form]] = _FIRST_FORM + number
     return kinds
 
 
@@ -117,10 +118,11 @@ class Tokens:
         filled = np.flatnonzero(classes[boundaries[:-1]])
         starts, ends = boundaries[filled], boundaries[filled + 1]
 
-        encoded = binary_array(np.frombuffer(source, np.uint8)[classes > 0], offsets_of(ends - starts)).dictionary_encode()
+        unspaced = np.frombuffer(source, np.uint8)[classes > 0]
+        encoded = binary_array(unspaced, offsets_of(ends - starts)).dictionary_encode()
         kinds = _kinds(encoded.dictionary.view(pa.large_string()))[encoded.indices.to_numpy()]
         triggers, reach = np.flatnonzero(_IS_TRIGGER[kinds]), MAX_TOKENS + CONTEXT + 2
-        near = np.flatnonzero(covered((triggers - reach).clip(min=0), (triggers + reach).clip(max=len(kinds)), len(kinds)))
+        near = covered((triggers - reach).clip(min=0), (triggers + reach).clip(max=len(kinds)), len(kinds))
         return cls(source, source_offsets, starts[near], ends[near], kinds[near])
 
     def __len__(self) -> int:
@@ -154,7 +156,8 @@ class Tokens:
         values = np.frombuffer(self.source, np.uint8) - np.uint8(ord("0"))
         places = np.flatnonzero(values < 10)
         parities = np.arange(len(places)) % 2
-        sums = [offsets_of(np.where(parities == last, values[places], np.take(LUHN_DOUBLED, values[places]))) for last in (0, 1)]
+        plain, doubled = values[places], np.take(LUHN_DOUBLED, values[places])
+        sums = [offsets_of(np.where(parities == last, plain, doubled)) for last in (0, 1)]
         return np.searchsorted(places, self.starts), np.searchsorted(places, self.ends), np.stack(sums)
 
     @cached_property

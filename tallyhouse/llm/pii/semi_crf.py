@@ -165,7 +165,7 @@ class _Batch:
 
 
 def fit_semi_crf(examples: Sequence[Example], epochs: int = 3, batch_size: int = 50, rate: float = 0.15) -> SemiCRF:
-    """Maximise the conditional likelihood of short texts with labelled spans. Spans that are no candidate are skipped."""
+    """Maximise the likelihood of the labelled spans of short texts. Spans that are no candidate are skipped."""
     # Slightly negative weights make "no entity" the likeliest labelling of anything that training never shows.
     model = SemiCRF(np.full((FEATURES + len(KINDS), len(KINDS)), -0.3, np.float32))
     optimizer = Adam(model.weights)

@@ -60,7 +60,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _documents(spark, folder).withColumn("held_out", _in_fold(2, folds=7))
     model = train_language_model(docs.where("not held_out"), order=3)
     scored = with_perplexity(docs, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+    counts = ("n_tokens", "n_known", "train_tokens")
+    return scored.select("doc_id", "held_out", *counts, "base_score", "score", "perplexity")
 
 
 def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:

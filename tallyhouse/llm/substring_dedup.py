@@ -185,7 +185,8 @@ def drop_repeated_passages(
         passages = map_chunks(texts.join(suspects, "doc"), cut, f"anchor long, text string, doc {KEY_TYPE}, start int")
         routed = _route(materialize(_earliest(passages, "anchor", "text")), window, max_crowd, shard_bytes)
         runs = map_shards(routed, partial(_search_shard, window=window), _RUN)
-        originals = materialize(runs.groupBy("doc").agg(F.collect_list(F.struct("start", "windows")).alias("originals")))
+        listed = F.collect_list(F.struct("start", "windows")).alias("originals")
+        originals = materialize(runs.groupBy("doc").agg(listed))
         unanchored = F.transform("suspects", lambda run: run.dropFields("anchor"))
         return suspects.withColumn("suspects", unanchored).join(originals, "doc", "left")
 

@@ -63,7 +63,7 @@ def per_text(
         results = [function(*(column[chunk] for column in columns)) for chunk in chunks(columns[0], max_bytes)]
         return pa.concat_batches([pa.record_batch(result, schema=arrow_schema) for result in results]).to_struct_array()
 
-    result = F.arrow_udf(apply, schema)("text", *others)
+    result = F.arrow_udf(apply, schema)(F.col("text").cast("string"), *others)
     return {name: result[name] for name in arrow_schema.names}
 
 

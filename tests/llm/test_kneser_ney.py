@@ -33,7 +33,8 @@ def ngrams_of(text, order):
 class Textbook:
     def __init__(self, texts, order):
         self.order = order
-        plain = {size: Counter(gram for text in texts for gram in ngrams_of(text, size)) for size in range(1, order + 1)}
+        sizes = range(1, order + 1)
+        plain = {size: Counter(gram for text in texts for gram in ngrams_of(text, size)) for size in sizes}
         self.unigrams, self.followers, self.discounts = plain[1], defaultdict(Counter), {}
         for size, counts in plain.items():
             preceded = Counter(gram[1:] for gram in plain.get(size + 1, ()))
@@ -98,5 +99,6 @@ def test_the_model_is_a_distribution_that_beats_unigrams_on_held_out_text(spark)
 
 def test_a_model_of_nothing_knows_nothing(spark):
     model = train_language_model(documents(spark, []))
-    assert rows_of(with_perplexity(documents(spark, [(1, "a b")]), model), "n_tokens", "n_known", "score") == [(3, 0, 0)]
+    scored = with_perplexity(documents(spark, [(1, "a b")]), model)
+    assert rows_of(scored, "n_tokens", "n_known", "score") == [(3, 0, 0)]
     assert with_perplexity(documents(spark, []), model).collect() == []

@@ -37,7 +37,8 @@ def borderline():
     def twice(size, filler):
         return f"{prose(1, size)} {prose(2, filler)} {prose(1, size)}"
 
-    return list(enumerate([prose(0, 49), prose(0, 50), twice(10, 60), twice(20, 60), twice(200, 3000), twice(201, 3000)]))
+    texts = [prose(0, 49), prose(0, 50), twice(10, 60), twice(20, 60), twice(200, 3000), twice(201, 3000)]
+    return list(enumerate(texts))
 
 
 def test_each_limit_decides_at_its_boundary(spark, borderline):

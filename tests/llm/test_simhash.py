@@ -31,7 +31,7 @@ def groups_by_all_pairs(rows):
 
 
 def test_groups_are_those_of_all_pairs_even_if_buckets_must_be_split(spark):
-    near_copies = [(seed, f"{prose(0, 250).upper()}\n{prose(seed, 1 + seed % 7)}") for seed in range(1, 120)]
+    near_copies = [(seed, f"{prose(0, 250).upper()}\n{prose(seed, 4 + seed % 12)}") for seed in range(1, 200)]
     rows = [*near_copies, (200, "Two words"), (201, "two\tWORDS"), *odd_rows()]
     expected = groups_by_all_pairs(rows)
     assert len({row[2] for row in expected}) + 40 < len({row[1] for row in expected})
@@ -56,7 +56,7 @@ def test_long_chains_and_hubs_end_in_their_smallest_node(spark):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     text = prose(1, 80)
-    rows = [(None, text), (7, text), (3, f" {text}"), (3, f" {text}"), (3, "Other"), (None, "alone"), (8, None), (9, "")]
+    rows = [(None, text), (7, text), *[(3, f" {text}")] * 2, (3, "Other"), (None, "alone"), (8, None), (9, "")]
     kept = drop_near_duplicates(documents(spark, rows))
     assert rows_of(kept, "doc_id", "text") == in_order([(3, f" {text}"), (3, "Other"), (None, "alone"), (8, None)])
     assert_passes_through(kept)

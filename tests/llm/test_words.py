@@ -51,7 +51,8 @@ def test_suffixes_are_sorted_and_their_repeats_maximal(text):
     array = SuffixArray(np.array(text, np.int64))
     order = sorted(range(len(text)), key=lambda start: text[start:])
     assert array.order.tolist() == order
-    assert array.common_prefixes().tolist() == [len(commonprefix([text[a:], text[b:]])) for a, b in zip(order, order[1:])]
+    shared = [len(commonprefix([text[one:], text[other:]])) for one, other in zip(order, order[1:])]
+    assert array.common_prefixes().tolist() == shared
     spans = {(a, b) for a in order for b in range(a + 1, len(text) + 1) if occurrences(text, text[a:b]) > 1}
     maximal = sorted((a, b - a) for a, b in spans if not {(a - 1, b), (a, b + 1)} & spans)
     assert list(zip(*array.maximal_repeats())) == maximal
@@ -64,7 +65,8 @@ def test_matching_statistics_are_the_longest_matches(text, stream, min_count):
     ends = np.arange(1, len(stream) + 1)
     lengths, rows = FMIndex(np.array(text)).matching_statistics(np.array(stream, np.int64), ends, 6, min_count)
     for end, length in zip(ends, lengths):
-        fitting = [size for size in range(1, min(end, 6) + 1) if occurrences(text, stream[end - size : end]) >= min_count]
+        sizes = range(1, min(end, 6) + 1)
+        fitting = [size for size in sizes if occurrences(text, stream[end - size : end]) >= min_count]
         assert length == max(fitting, default=0)
     matches = [tuple(stream[end - length : end]) for end, length in zip(ends, lengths)]
     assert len(set(matches)) == len(set(zip(lengths, rows))) == len(set(zip(matches, rows)))
