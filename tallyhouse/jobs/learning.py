@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import EmptySelectionError
 from tallyhouse.functions.literals import constant
-from tallyhouse.jobs.outputs import JobResult, Outputs
+from tallyhouse.jobs.outputs import JobResult, Outputs, log
 from tallyhouse.operators.cleaning import unreviewed
 from tallyhouse.operators.dimensions import category_groups, group_names
 from tallyhouse.operators.keyed import identified
@@ -57,7 +57,10 @@ def forecast_spend(books: Books, *, quarter_start: date) -> JobResult:
     """
     ledger = books.ledger(["txn_date", "amount", "category"])
     quarters = materialize(forecast.quarterly_spend(ledger, books.read(CATEGORIES), quarter_start))
-    forecasts = forecast.predict(quarters, forecast.fit(quarters))
+    model = forecast.fit(quarters)
+    if not model.examples:
+        log.warning("no earlier quarter follows a year with spending, so the forecast is the baseline")
+    forecasts = forecast.predict(quarters, model)
     with Outputs(books) as out:
         out.write("spend_forecast", forecasts)
         out.measure(
@@ -65,7 +68,7 @@ def forecast_spend(books: Books, *, quarter_start: date) -> JobResult:
             model_rmse="sqrt(avg(pow(forecast_spend - actual_spend, 2)))",
             baseline_rmse="sqrt(avg(pow(baseline_spend - actual_spend, 2)))",
         )
-    return out.result(forecasts)
+    return out.result(forecasts, examples=model.examples)
 
 
 def segment_households(books: Books, *, segment_count: int = 5) -> JobResult:

@@ -31,7 +31,6 @@ _TRAITS = {
 }
 _WORD_WEIGHT = 1.5
 _VOTE_UNIT = 1_000_000
-_CATEGORIES_PER_TRAIT = 3
 
 
 def with_usable_category(ledger: DataFrame, categories: DataFrame) -> DataFrame:
@@ -72,14 +71,14 @@ def _traits() -> Column:
 
 
 def train(training: DataFrame) -> DataFrame:
-    """The model: per ``trait``, the ``votes`` for the categories most often seen with it."""
+    """The model: per ``trait``, the ``votes`` for every category seen with it."""
     profiles = _with_profile(training).groupBy(*_PROFILE, "filed_as").agg(F.count("*").alias("rows"))
     sightings = profiles.select(_traits(), "filed_as", "rows")
     seen = sightings.groupBy("trait", "weight", "filed_as").agg(F.sum("rows").alias("rows"))
     # The list has at most one entry per known category.
     commonest_first = "sort_array(collect_list(struct(-rows, filed_as, rows)))"
     traits = seen.groupBy("trait", "weight").agg(
-        F.expr(f"slice({commonest_first}, 1, {_CATEGORIES_PER_TRAIT}) as leaders"),
+        F.expr(f"{commonest_first} as leaders"),
         F.expr("sum(rows) as total"),
     )
     vote = f"ceil({_VOTE_UNIT} * weight * pow(leaders[0].rows / total, 2) * leader.rows / (total + 1))"

@@ -1,91 +1,103 @@
 """Next quarter's spending per household and category group.
 
-The baseline is the mean of the last four quarters. One ridge regression, pooled over all households and earlier
-quarters, learns by what factor to correct it given the *shape* of those four quarters. Since only shapes and
+The baseline is the mean of the last four quarters. One robust ridge regression, pooled over all households and all
+earlier quarters, learns by what factor to correct it given the *shape* of those four quarters. Since only shapes and
 factors are learned, a firm and a student inform the same model.
 """
 
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import money_sum
 from tallyhouse.operators.models.spending import group_spending
 from tallyhouse.schema import HOUSEHOLD
 
-HISTORY_QUARTERS = 12
 _LAGS = 4
 
-# Fewer examples than this teach nothing that the baseline does not know.
-_MIN_EXAMPLES = 50
+# The belief that the baseline needs no correction weighs as much as this many average examples.
+_PRIOR_EXAMPLES = 0.5
 
-# A rare huge purchase should not teach that everyone's spending explodes.
-_MAX_FACTOR = 5
+# Huber's loss: an error of more than this many baselines, such as a rare huge purchase, counts only linearly.
+_HUBER_WIDTH = 2
+_REWEIGHTINGS = 3
 
 _SHAPE = (
-    "lags[0] / level",
-    "lags[1] / level",
-    "lags[3] / level",
-    "(sort_array(lags)[1] + sort_array(lags)[2]) / (2 * level)",
-    "array_min(lags) / level",
+    "1D",
+    "lags[0] / level - 1",
+    "lags[1] / level - 1",
+    "lags[3] / level - 1",
+    "(sort_array(lags)[1] + sort_array(lags)[2]) / (2 * level) - 1",
+    "array_min(lags) / level - 1",
+    f"{_LAGS} / quarters_kept - 1",
 )
 
 
 @dataclass(frozen=True)
 class ForecastModel:
-    """The factor on the baseline, as a linear function of the shape of the last four quarters."""
+    """The relative correction of the baseline, as a linear function of the shape, and the examples that taught it."""
 
-    intercept: float = 1.0
     coefficients: tuple[float, ...] = (0.0,) * len(_SHAPE)
+    examples: int = 0
+
+    @property
+    def correction(self) -> str:
+        """The function as SQL over the column ``shape``."""
+        return " + ".join(f"{weight}D * shape[{place}]" for place, weight in enumerate(self.coefficients))
 
 
 def quarterly_spend(ledger: DataFrame, categories: DataFrame, quarter_start: date) -> DataFrame:
-    """Spend in the three months from the month of ``quarter_start`` (``q0``), and in each quarter before it."""
+    """Every quarter that follows a year with spending: what was ``spent``, and that year's ``level`` and ``shape``.
+
+    ``back`` is 0 for the three months from the month of ``quarter_start``, and counts the quarters before them.
+    """
     months_before = f"{quarter_start.year * 12 + quarter_start.month} - 12 * year(txn_date) - month(txn_date)"
     rows = group_spending(ledger, categories, dated=True).withColumn("back", F.expr(f"ceil(({months_before}) / 3)"))
-    quarters = [money_sum("flow", F.expr(f"back = {back}")).alias(f"q{back}") for back in range(HISTORY_QUARTERS + 1)]
-    return rows.where(f"back between 0 and {HISTORY_QUARTERS}").groupBy(HOUSEHOLD, "group_name").agg(*quarters)
-
-
-def _year_before(target: int) -> list[str]:
-    quarters = [f"q{target + lag}" for lag in range(1, _LAGS + 1)]
-    return [
-        f"cast(array({', '.join(quarters)}) as array<double>) as lags",
-        f"double({' + '.join(quarters)}) / {_LAGS} as level",
-    ]
+    quarters = rows.where("back >= 0").groupBy(HOUSEHOLD, "group_name", "back").agg(F.sum("flow").alias("flow"))
+
+    lagged = quarters.withColumn("lag", F.explode(F.expr(f"sequence(0, least(back, {_LAGS}))")))
+    years = lagged.groupBy(HOUSEHOLD, "group_name", F.expr("back - lag as back")).agg(
+        money_sum("flow", F.expr("lag = 0")).alias("spent"),
+        F.array(*[money_sum("flow", F.col("lag") == lag + 1).cast("double") for lag in range(_LAGS)]).alias("lags"),
+        (money_sum("flow", F.expr("lag > 0")).cast("double") / _LAGS).alias("level"),
+        F.max("lag").alias("reach"),
+    )
+    # A household that has only just begun to keep books spends more than its four-quarter mean suggests.
+    kept = years.withColumn("quarters_kept", F.max("reach").over(Window.partitionBy(HOUSEHOLD, "back")))
+    shape = f"array({', '.join(_SHAPE)}) as shape"
+    return kept.where("level > 0").selectExpr(HOUSEHOLD, "group_name", "back", "spent", "level", shape)
 
 
 def fit(quarters: DataFrame) -> ForecastModel:
-    """Learn from every earlier quarter and the four before it. ``q0`` is never looked at."""
-    cases = ", ".join(
-        f"struct(double(q{target}) as spent, {', '.join(_year_before(target))})"
-        for target in range(1, HISTORY_QUARTERS - _LAGS + 1)
-    )
-    examples = quarters.selectExpr(f"inline(array({cases}))").where("level > 0")
-    if examples.limit(_MIN_EXAMPLES).count() < _MIN_EXAMPLES:
-        return ForecastModel()
-    training = examples.select(
-        array_to_vector(F.expr(f"array({', '.join(_SHAPE)})")).alias("features"),
-        F.expr(f"least(spent / level, {_MAX_FACTOR}) as label"),
-        "level",
-    )
-    fitted = LinearRegression(weightCol="level", regParam=0.1, solver="normal").fit(training)
-    # Rounding drops the last digits, which depend on the order in which partial sums arrive.
-    return ForecastModel(round(fitted.intercept, 4), tuple(round(float(each), 4) for each in fitted.coefficients))
+    """Learn from every earlier quarter by iteratively reweighted least squares. Quarter 0 is never looked at.
+
+    Few examples move the model only a little from the baseline, and none leave it there.
+    """
+    size, model = len(_SHAPE), ForecastModel()
+    examples = quarters.where("back > 0").selectExpr("level", "array_append(shape, spent / level - 1) as shape")
+    moments = [f"sum(weight * shape[{row}] * shape[{column}])" for row in range(size) for column in range(size + 1)]
+    for _ in range(_REWEIGHTINGS):
+        weight = F.expr(f"level / greatest(1, abs({model.correction} - shape[{size}]) / {_HUBER_WIDTH})")
+        weighted = examples.withColumn("weight", weight)
+        count, mean_weight, *sums = weighted.selectExpr("count(*)", "avg(weight)", *moments).first()
+        if not count:
+            break
+        sums = np.reshape(sums, (size, size + 1))
+        solution = np.linalg.solve(sums[:, :size] + _PRIOR_EXAMPLES * mean_weight * np.eye(size), sums[:, size])
+        # Rounding drops the last digits, which depend on the order in which partial sums arrive.
+        model = ForecastModel(tuple(solution.round(4).tolist()), count)
+    return model
 
 
 def predict(quarters: DataFrame, model: ForecastModel) -> DataFrame:
     """Baseline, actual and forecast spend for every household and group with an expense in the last four quarters."""
-    terms = [f"{weight}D * ({feature})" for weight, feature in zip(model.coefficients, _SHAPE, strict=True)]
-    active = quarters.selectExpr(HOUSEHOLD, "group_name", "q0", *_year_before(0)).where("level > 0")
-    return active.selectExpr(
+    return quarters.where("back = 0").selectExpr(
         HOUSEHOLD,
         "group_name",
         "level as baseline_spend",
-        "q0 as actual_spend",
-        f"level * greatest(0, {model.intercept}D + {' + '.join(terms)}) as forecast_spend",
+        "spent as actual_spend",
+        f"level * greatest(0, 1 + {model.correction}) as forecast_spend",
     )

@@ -92,7 +92,7 @@ def test_the_forecast_is_near_the_baseline_without_seeing_the_quarter(spark, sam
         f"{name}_rmse": math.sqrt(np.mean([(row[column] - float(row.actual_spend)) ** 2 for row in rows]))
         for name, column in (("model", "forecast_spend"), ("baseline", "baseline_spend"))
     }
-    assert job.figures == pytest.approx(errors)
+    assert {name: job.figures[name] for name in errors} == pytest.approx(errors)
     assert errors["model_rmse"] != errors["baseline_rmse"]
     assert errors["model_rmse"] <= 1.2 * errors["baseline_rmse"]
 
@@ -120,6 +120,34 @@ def test_the_forecast_learns_steady_growth(make_books, growth):
     assert values(forecasts, "forecast_spend / actual_spend") == pytest.approx([1] * 20, abs=0.01)
 
 
+def test_one_series_is_learned_from_however_old_or_short(make_books):
+    def forecast(amounts):
+        days = [f"{2026 - (back + 2) // 4}-{(1 - back) % 4 * 3 + 1}-1" for back in range(len(amounts))]
+        rows = [txn("t", txn_date=day, amount=f"-{amount}") for day, amount in zip(days, reversed(amounts))]
+        books = make_books(ledger_rows=rows, category_records=categories(Food=["Groceries"]))
+        job = learning.forecast_spend(books, quarter_start=QUARTER)
+        return *values(job.rows, "forecast_spend", "baseline_spend")[0], job.figures["examples"]
+
+    rising = list(range(100, 1900, 100))
+    ahead, baseline, examples = forecast(rising)
+    assert (baseline, examples) == (1650, 17) and ahead > 1750
+    assert forecast([900, *rising[1:]])[0] != ahead
+    assert forecast([100]) == (25, 25, 0)
+
+
+def test_a_fourth_ranked_category_still_votes(make_books):
+    def rows(word, *names):
+        return [txn("r", merchant=None, raw_name=word, category=name) for name in (*names, *names, "Fourth")]
+
+    words = {word: [f"{word}{rank}" for rank in range(3)] for word in ("alpha", "beta", "gamma")}
+    awaiting = txn("new", merchant="Unseen", raw_name="alpha beta gamma", amount="-9999", needs_review="yes")
+    books = make_books(
+        ledger_rows=[*(row for word, names in words.items() for row in rows(word, *names)), awaiting],
+        category_records=categories(Daily=["Fourth", *(name for names in words.values() for name in names)]),
+    )
+    assert values(learning.suggest_categories(books).rows, "suggested_category") == ["Fourth"]
+
+
 def test_segments_explain_much_of_the_spending_mix(spark, sample_dir):
     spend = run_sql(
         f"{TABLES_SQL} SELECT household_id, group_name, sum(-money)::DOUBLE AS spend {SPENDING} GROUP BY ALL",
