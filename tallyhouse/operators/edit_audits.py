@@ -8,7 +8,7 @@ from tallyhouse.functions.numbers import money_sum
 from tallyhouse.operators.cleaning import with_valid
 from tallyhouse.operators.dimensions import attach_group
 from tallyhouse.operators.edits import carries, valid_edits, with_delivery
-from tallyhouse.operators.keyed import identified, look_up
+from tallyhouse.operators.keyed import identified
 from tallyhouse.operators.merges import edited_cell, with_edit
 from tallyhouse.runtime.sizing import share
 from tallyhouse.schema import EDITABLE_CELLS, HOUSEHOLD, MONEY_SUM, TRANSACTION, TXN_KEY
@@ -28,9 +28,9 @@ def outcome_counts(validated: DataFrame, acks: DataFrame, ledger: DataFrame) ->
     """Per edit batch, how many edits ended in each of ``OUTCOMES``, and how many ledger rows they patched."""
     edits = share(with_delivery(validated.select("edit_no", "batch_id", *TRANSACTION, "reject_field"), acks))
     accepted = valid_edits(edits).where("delivered")
-    winners = share(accepted.groupBy(*TRANSACTION).agg(F.max("edit_no").alias("edit_no")))
-    reached = look_up(identified(ledger).select(*TRANSACTION), winners, TRANSACTION, "inner").groupBy("edit_no").count()
-    reach = winners.join(reached, "edit_no", "left").selectExpr("edit_no", "coalesce(count, 0) as ledger_rows")
+    winners = accepted.groupBy(*TRANSACTION).agg(F.max("edit_no").alias("edit_no"))
+    copies = identified(ledger).groupBy(*TRANSACTION).count()
+    reach = winners.join(copies, list(TRANSACTION), "left").selectExpr("edit_no", "coalesce(count, 0) as ledger_rows")
     outcome = " ".join(f"when {condition} then '{name}'" for name, condition in OUTCOMES.items())
     return (
         edits.join(reach, "edit_no", "left")

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.literals import quoted
 from tallyhouse.functions.text import cleaned
-from tallyhouse.operators.cleaning import evaluate_once
 from tallyhouse.runtime.scratch import materialize
-from tallyhouse.runtime.sizing import is_scan, is_small
+from tallyhouse.runtime.sizing import MAX_GROUP_ROWS, is_broadcast, is_scan, is_small, limit
 from tallyhouse.schema import TXN_KEY
 
 # Trimming decodes the whole text. Nearly every id begins and ends in visible ASCII, and can skip that.
 _PLAIN_ENDS = "txn_id between '!' and '~' and substr(binary(txn_id), -1) between X'21' and X'7E'"
 
+# So many of the most frequent keys are salted. Any other holds less than this share of the rows.
+_SALTED_KEYS = 10_000
+
 
 def with_txn_key(rows: DataFrame) -> DataFrame:
     """Add the trimmed transaction id, which is null where the id is blank."""
@@ -43,20 +45,36 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame
     return _one_per_key(rows, keys, order, F.max_by)
 
 
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Deal the rows of each crowded key over several tasks, each of which gets a copy of the key's part of ``table``.
+
+    Keys are counted because adaptive execution goes by compressed bytes, and overlooks a crowd of alike rows.
+    """
+    parts = F.ceil(F.count("*") / limit(rows, MAX_GROUP_ROWS)).alias("_parts")
+    crowded = rows.dropna(subset=keys).groupBy(*keys).agg(parts).where("_parts > 1")
+    crowded = F.broadcast(materialize(crowded.orderBy(F.desc("_parts")).limit(_SALTED_KEYS)))
+    draw = F.xxhash64(*[quoted(name) for name, data_type in rows.dtypes if "<" not in data_type])
+    # Rows with a null key match nothing, so they may go to any task.
+    is_keyless = F.array_contains(F.array(*map(F.isnull, keys)), True)
+    salt = F.when(is_keyless, draw).otherwise(F.coalesce(F.pmod(draw, F.col("_parts")), F.lit(0)))
+    dealt = rows.join(crowded, keys, "left").withColumn("_salt", salt)
+    copied = table.join(crowded, keys, "left").withColumn("_salt", F.expr("explode(sequence(0, nvl(_parts, 1) - 1))"))
+    return dealt.drop("_parts").join(copied.drop("_parts"), [*keys, "_salt"], how).drop("_salt")
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be very frequent, to a ``table`` with few rows per key.
 
-    If ``rows`` is large, the table is written out first, so that Spark knows its true size. A small one is then
-    broadcast and ``rows`` is never shuffled. For a large one, adaptive execution splits the oversized partitions
-    of ``rows``. It would not if the table were still an aggregation by the same keys, nor if a later step counted
-    on the join's partitioning, which is why the keys leave the join as new columns.
+    If ``rows`` is large, the table is written out first, so that Spark knows its true size, unless it is plainly
+    small. A small one is broadcast and ``rows`` is never shuffled. For a large one, crowded keys are salted.
     """
-    if is_small(rows):
-        joined = rows.join(table, list(keys), how)
-    else:
+    join = DataFrame.join
+    if not is_small(rows) and not (is_small(table) and is_broadcast(table)):
         if not is_scan(table):
             table = materialize(table.select(*keys) if how in ("left_semi", "left_anti") else table)
-        joined = evaluate_once(rows.join(table, list(keys), how), **{key: F.col(key) for key in keys})
+        if not is_broadcast(table):
+            join = _salted_join
+    joined = join(rows, table, list(keys), how)
     in_order = rows.columns + [name for name in joined.columns if name not in rows.columns]
     return joined if joined.columns == in_order else joined.select(*map(quoted, in_order))
 

@@ -22,6 +22,8 @@ from tallyhouse.schema import HOUSEHOLD
 # Beyond this many trigrams, a name would have too many pairs. It is rare enough to meet under single trigrams.
 _LONGEST_PAIRED = 64
 
+_NAMES_PER_TASK = 250
+
 
 def _at_least(part: str, whole: str, share: Fraction) -> str:
     """SQL that compares a ratio with ``share`` in whole numbers, and so exactly."""
@@ -55,15 +57,29 @@ def _signatures(names: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def meetings(signed: DataFrame, seeking: str) -> DataFrame:
+    """Join the names for which ``seeking`` holds with all names under the same key.
+
+    Keys are counted first. Those of a single name, nearly all, drop out, and crowded ones are split over many tasks.
+    """
+    key = [HOUSEHOLD, "signature"]
+    shared = with_group_totals(signed, key, names=F.count("*")).where("names > 1")
+    shared = materialize(shared.withColumn("parts", F.ceil(F.col("names") / _NAMES_PER_TASK)))
+    part = F.pmod(F.xxhash64("merchant"), F.col("parts")).alias("part")
+    seekers = shared.where(seeking).select(*key, part, "room", "size", "merchant")
+    others = shared.selectExpr(
+        *key, "explode(sequence(0, parts - 1)) as part", "room as other_room", "size as other_size", "merchant as other"
+    )
+    # A crowd takes few bytes but much work, so Spark must neither broadcast it nor merge its partitions by size.
+    tasks = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return seekers.repartition(tasks, *key, "part").join(others.hint("merge"), [*key, "part"])
+
+
 def _candidate_pairs(names: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs that share a key and have room enough after it. The shorter name of a pair needs fewer keys."""
-    signed = _signatures(names, threshold)
     of_both_sizes = threshold / (1 + threshold)
-    shorter = signed.where(_at_least("room", "2 * size", of_both_sizes))
-    longer = signed.toDF(HOUSEHOLD, "signature", "other_room", "other_size", "other")
-    # Spark sizes the keys like the names they come from, and could broadcast many times what it expects.
     return (
-        shorter.join(longer.hint("merge"), [HOUSEHOLD, "signature"])
+        meetings(_signatures(names, threshold), _at_least("room", "2 * size", of_both_sizes))
         .where("size < other_size or (size = other_size and merchant < other)")
         .where(_at_least("least(room, other_room)", "(size + other_size)", of_both_sizes))
         .selectExpr(HOUSEHOLD, "least(merchant, other) as name_a", "greatest(merchant, other) as name_b")

@@ -77,6 +77,27 @@ def with_position(rows: DataFrame, by: Sequence[str], order: Order, name: str =
     )
 
 
+def with_positions(rows: DataFrame, by: Sequence[str], key: Sequence[str], orders: Mapping[str, Order]) -> DataFrame:
+    """Number the rows of each group in several orders. The columns in ``key`` identify a row and are never null.
+
+    Groups are counted once, and ordinary ones shuffled once. Of crowded ones, only the ``key`` is sorted, so it must
+    hold all that the orders use.
+    """
+
+    def ordinary(part: DataFrame) -> DataFrame:
+        for name, order in orders.items():
+            part = _number_ordinary(part, by, order, name, None)
+        return part
+
+    def crowded(part: DataFrame) -> DataFrame:
+        narrow = part.select(*by, *key)
+        for name, order in orders.items():
+            narrow = _number_crowded(narrow, by, order, name, None)
+        return part.join(narrow, [*by, *key])
+
+    return _route(rows, by, ordinary, crowded)
+
+
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, count: int, name: str = "pos") -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1."""
     if count <= _PRUNED_RANKS:

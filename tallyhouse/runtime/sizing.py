@@ -1,20 +1,23 @@
 """Size checks that choose between a short plan and one that holds up under skew.
 
-Both plans give the same rows. The checks read file sizes from the plan and start no Spark job.
+Both plans give the same rows. The checks read the plan and the footers of a few files, and start no Spark job.
 """
 
+from typing import Any
+
 from pyspark.sql import DataFrame
 
+from tallyhouse.runtime.filesystem import parquet_rows
 from tallyhouse.runtime.scratch import materialize
 
 SMALL_INPUT_BYTES = "spark.tallyhouse.smallInputBytes"
 MAX_GROUP_ROWS = "spark.tallyhouse.maxGroupRows"
 MAX_INLINE_ROWS = "spark.tallyhouse.maxInlineRows"
 
-# 8 MiB of Parquet hold roughly as many ledger rows as the largest group that one task is given.
 DEFAULT_LIMITS = {SMALL_INPUT_BYTES: 8 * 2**20, MAX_GROUP_ROWS: 250_000, MAX_INLINE_ROWS: 1_000}
 
 _BYTES_WORTH_A_TASK = 192 * 2**10
+_MAX_FOOTERS = 64
 
 
 def limit(rows: DataFrame, setting: str) -> int:
@@ -22,15 +25,42 @@ def limit(rows: DataFrame, setting: str) -> int:
     return int(rows.sparkSession.conf.get(setting, str(DEFAULT_LIMITS[setting])))
 
 
+def _inputs(rows: DataFrame) -> list[Any]:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(index) for index in range(leaves.size())]
+
+
+def _bytes(plan: Any) -> int:
+    """Spark reports an unknown size as enormous."""
+    return int(str(plan.stats().sizeInBytes()))
+
+
 def input_bytes(rows: DataFrame) -> int:
-    """The size of the largest input behind ``rows``. Spark reports an unknown size as enormous."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+    """The size of the largest input behind ``rows``."""
+    return max(map(_bytes, _inputs(rows)))
+
+
+def _has_few_rows(rows: DataFrame, source: Any) -> bool:
+    """Compression hides how many rows a Parquet file holds, so its footer is asked. Elsewhere a row takes a byte."""
+    most = limit(rows, MAX_GROUP_ROWS)
+    if source.nodeName() != "LogicalRelation" or source.relation().toString() != "parquet":
+        return _bytes(source) <= most
+    files = source.relation().inputFiles()
+    if len(files) > _MAX_FOOTERS:
+        return False
+    return parquet_rows(rows.sparkSession.sparkContext, tuple(files), _bytes(source)) <= most
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the inputs are so small that one task could take all their rows, and so any one group."""
-    return input_bytes(rows) < limit(rows, SMALL_INPUT_BYTES)
+    """Whether each input has so few bytes and rows that one task could take them all, and so any one group."""
+    most_bytes = limit(rows, SMALL_INPUT_BYTES)
+    return all(_bytes(source) < most_bytes and _has_few_rows(rows, source) for source in _inputs(rows))
+
+
+def is_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would, by its own estimate and threshold, send these rows to every task of a join."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _bytes(rows._jdf.queryExecution().optimizedPlan()) <= threshold
 
 
 def is_scan(rows: DataFrame) -> bool:

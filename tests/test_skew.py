@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from collections import Counter
 from itertools import groupby
 
 import pyarrow as pa
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import ordered
 from tallyhouse.operators.keyed import first_per_key, last_per_key, look_up, overlay
+from tallyhouse.operators.merchants.similarity import meetings
 from tallyhouse.runtime.scratch import materialize
-from tallyhouse.runtime.sizing import SMALL_INPUT_BYTES
-from tests.support import final_plan, settings, values
+from tests.support import settings, values
 
 
 @pytest.fixture(scope="module")
@@ -113,21 +114,26 @@ def test_overlay_replaces_all_rows_of_a_key(spark):
     ]
 
 
-def test_a_hot_key_is_split_between_two_aggregations_by_it(spark):
-    rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, id, 0) as key", "sha1(string(id)) as payload")
-    table = spark.range(60_000).groupBy((F.col("id") % 50_000).alias("key")).count()
-    tight = {
-        SMALL_INPUT_BYTES: 0,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-
-    def is_split(joined):
-        return "skew=true" in final_plan(joined.groupBy("key").agg(F.max("payload"), F.max("count")))
-
-    with settings(spark, tight):
-        assert not is_split(rows.join(table, "key", "left"))
-        assert not is_split(rows.join(materialize(table), "key", "left"))
-        assert is_split(look_up(rows, table, ["key"]))
+def test_several_orders_agree_with_one_at_a_time(rows, either_size):
+    both = ordered.with_positions(rows, ["key"], ["value", "number"], {"pos": order(), "arrival": ["number"]})
+    assert values(both, "number", "pos") == values(ordered.with_position(rows, ["key"], order()), "number", "pos")
+    assert values(both.where("key = 'hot'"), "arrival - number") == [1] * 400
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_hot_key_of_alike_rows_is_spread_when_the_table_is_too_large_to_broadcast(spark, as_if_large, how):
+    rows = spark.range(0, 900, 1, 4).selectExpr("case id % 3 when 0 then 0 when 1 then id end as key", "id")
+    table = spark.range(600).groupBy((F.col("id") % 500).alias("key")).count()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = look_up(rows, table, ["key"], how)
+        found = values(joined, *joined.columns, "spark_partition_id()")
+    assert [row[:-1] for row in found] == values(rows.join(table, "key", how), *joined.columns)
+    assert max(Counter((row[0], row[-1]) for row in found).values()) < 150
+
+
+def test_a_crowd_of_alike_names_is_compared_in_several_tasks(spark):
+    signed = spark.range(1500).selectExpr(
+        "1L as household_id", "if(id % 3 = 0, id, 1) as signature", "9 as room", "9 as size", "string(id) as merchant"
+    )
+    per_task = values(meetings(signed, "true").groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 1000 * 1000 and max(per_task) < 600 * 1000
