@@ -17,22 +17,26 @@ from typing import Any, Literal, get_args, get_origin
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.errors import SetupError
-from tallyhouse.jobs import cycle, edits, exports, learning, loading, reports, review, upkeep
+from tallyhouse.jobs import cycle, edit_rounds, edits, exports, learning, loading, reports, review, upkeep
 from tallyhouse.plans.catalog import run_query
 from tallyhouse.runtime.session import build_session
 from tallyhouse.sources.books import SCHEMAS, Books
+from tallyhouse.streaming import delivery, pulls, series
 from tallyhouse.streaming import edits as edit_streams
-from tallyhouse.streaming import pulls, series
 
 JOBS: dict[str, Callable[..., Any]] = {
     "load-files": loading.load_files,
     "export-transactions": exports.export_transactions,
+    "back-up-transactions": exports.back_up_transactions,
     "refresh-unreviewed": exports.refresh_unreviewed,
     "export-name-maps": exports.export_name_id_maps,
     "export-category-groups": exports.export_category_groups,
     "export-account-groups": exports.export_account_groups,
     "import-ledger-files": upkeep.import_ledger_files,
     "import-edit-files": upkeep.import_edit_files,
+    "import-older-edit-files": upkeep.import_older_edit_files,
+    "reload-ledgers": upkeep.reload_ledgers,
+    "restore-lost-ids": upkeep.restore_lost_ids,
     "clean-ledger": upkeep.clean_ledger,
     "export-ledger": upkeep.export_ledger_csv,
     "compact-ledger": upkeep.compact_ledger,
@@ -43,6 +47,8 @@ JOBS: dict[str, Callable[..., Any]] = {
     "propose-terms": review.propose_merchant_terms,
     "apply-edits": edits.apply_edits,
     "outbox": edits.build_outbox,
+    "rebase-edits": edits.rebase_edits,
+    "edit-round": edit_rounds.run_edit_round,
     "reconcile-queue": edits.reconcile_queue,
     "replay-edits": edits.replay_edits,
     "apply-raw-id-edits": edits.apply_raw_id_edits,
@@ -53,6 +59,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "tag-report": reports.tag_activity_report,
     "backlog-report": reports.backlog_report,
     "recurring-report": reports.recurring_spend_report,
+    "screen-files": reports.screen_files,
     "wide-pivots": reports.export_wide_pivots,
     "suggest-categories": learning.suggest_categories,
     "forecast": learning.forecast_spend,
@@ -62,8 +69,8 @@ JOBS: dict[str, Callable[..., Any]] = {
     "stream-group-net": pulls.start_group_net,
     "stream-review-batch": pulls.start_staging,
     "stream-edits": edit_streams.start_editing,
-    "stream-delivery": edit_streams.start_delivery_matching,
-    "settle-deliveries": edit_streams.settle_deliveries,
+    "stream-delivery": delivery.start_delivery_matching,
+    "settle-deliveries": delivery.settle_deliveries,
     "stream-series": series.start_series_tracking,
     "query": run_query,
 }

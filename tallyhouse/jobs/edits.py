@@ -7,15 +7,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import is_false
+from tallyhouse.functions.literals import quoted
 from tallyhouse.jobs.outputs import JobResult, Outputs
-from tallyhouse.operators import edits, merges
+from tallyhouse.operators import edits, merges, reconciliation
+from tallyhouse.operators.keyed import overlay
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.runtime.sizing import share
-from tallyhouse.schema import HOUSEHOLD
-from tallyhouse.sources.books import ACKS, CATEGORIES, LEDGER, QUEUE, TAGS, Books
+from tallyhouse.schema import HOUSEHOLD, TXN_KEY
+from tallyhouse.sources.books import ACKS, CATEGORIES, LEDGER, PAGES, QUEUE, TAGS, Books
+from tallyhouse.sources.pages import parse_pages
+from tallyhouse.sources.stored import NOTE
 
 EDIT_QUARANTINE = "quarantine/edits"
 
+# Stored with the patched ledger, so that a job's result is read back instead of being joined again.
+_APPLIED, _MATCHED = f"{NOTE}edit_no", f"{NOTE}edit_count"
+
 
 def validated_edits(books: Books) -> DataFrame:
     """All edits, checked against the categories and tags."""
@@ -48,12 +55,23 @@ def build_outbox(books: Books) -> JobResult:
     return out.result(calls)
 
 
+def rebase_edits(books: Books) -> JobResult:
+    """Hold unsent edits against the latest pull, so that sending them undoes nothing that changed at the service."""
+    submitted = edits.with_delivery(edits.valid_edits(validated_edits(books)), books.read(ACKS, optional=True))
+    pending = materialize(submitted.where("not delivered").select(*map(quoted, books.edits().columns), TXN_KEY))
+    pulled = merges.latest_pulled(parse_pages(books.read(PAGES)))
+    judged = materialize(reconciliation.rebase(pending, books.ledger(["txn_id"]), pulled))
+    with Outputs(books) as out:
+        out.write("rebased_edits", reconciliation.ready_to_send(pending, judged).drop(TXN_KEY))
+        out.write("held_edits", judged.where("held").drop("held"))
+        out.measure(judged, **{verdict: f"count_if(verdict = '{verdict}')" for verdict in reconciliation.VERDICTS})
+    return out.result(judged)
+
+
 def store_patched_ledger(out: Outputs, ledger: DataFrame, winners: DataFrame, *, as_patch: bool = False) -> None:
     """Store the ledger as the winning edits leave it, either whole or as just the rows that they touch."""
-    if as_patch:
-        out.patch(LEDGER, merges.patch_rows(ledger, winners, "inner").drop("edit_no"))
-    else:
-        out.write(LEDGER, merges.patch_rows(ledger, winners).drop("edit_no"))
+    patched = merges.patch_rows(ledger, winners, "inner" if as_patch else "left").withColumnRenamed("edit_no", _APPLIED)
+    (out.patch if as_patch else out.write)(LEDGER, patched)
 
 
 def store_reconciled_queue(out: Outputs, queue: DataFrame, ledger: DataFrame, winners: DataFrame) -> DataFrame:
@@ -80,7 +98,8 @@ def apply_edits(
     if dry_run:
         return plan_edits(books)
     ledger = books.ledger(["txn_id"])
-    validated = materialize(edits.with_delivery(validated_edits(books), books.read(ACKS)).drop("attempts"))
+    acks = books.read(ACKS, optional=True)
+    validated = materialize(edits.with_delivery(validated_edits(books), acks).drop("attempts"))
     with Outputs(books) as out:
         out.write(EDIT_QUARANTINE, edits.rejected_edits(validated).drop("delivered"))
         out.measure(
@@ -92,8 +111,15 @@ def apply_edits(
         winners = materialize(edits.winning_edits(edits.valid_edits(validated).where("delivered")))
         if update_local:
             store_patched_ledger(out, ledger, winners, as_patch=as_patch)
-            store_reconciled_queue(out, books.queue(["txn_id"], optional=True), ledger, winners)
-    return out.result(merges.patch_rows(ledger, winners))
+    if not update_local:
+        return out.result(merges.patch_rows(ledger, winners))
+
+    # The queue follows only once the ledger is stored, so no row leaves it whose review was not kept.
+    stored = books.spark.read.parquet(out.written[LEDGER]).withColumnRenamed(_APPLIED, "edit_no")
+    with out:
+        changed = stored.where("edit_no is not null").drop("edit_no")
+        store_reconciled_queue(out, books.queue(["txn_id"], optional=True), changed, winners)
+    return out.result(overlay(ledger, stored, ["row_no"]) if as_patch else stored)
 
 
 def reconcile_queue(books: Books) -> JobResult:
@@ -146,11 +172,14 @@ def apply_raw_id_edits(books: Books, *, dry_run: bool = True, update_local: bool
     patched = merges.patch_filled_cells(books.ledger(["txn_id"]), accepted)
     with out:
         out.measure(accepted, pushed="count(*)")
-        out.measure(patched, matched="count_if(edit_count > 0)")
         if update_local:
+            out.write(LEDGER, patched.withColumnRenamed("edit_count", _MATCHED))
+    with out:
+        if update_local:
+            patched = books.spark.read.parquet(out.written[LEDGER]).withColumnRenamed(_MATCHED, "edit_count")
             queue = merges.patch_filled_cells(books.queue(["txn_id"], optional=True), accepted).drop("edit_count")
-            out.write(LEDGER, patched.drop("edit_count"))
             out.write(QUEUE, merges.prune_queue(queue))
             reviewed = is_false("needs_review")
             out.measure(queue, removed=F.count_if(reviewed), remaining=F.count_if(~reviewed))
+        out.measure(patched, matched="count_if(edit_count > 0)")
     return out.result(patched)

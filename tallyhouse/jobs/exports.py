@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import SetupError
+from tallyhouse.functions.cells import is_true
 from tallyhouse.jobs.outputs import JobResult, Outputs
 from tallyhouse.operators import dimensions, merges
 from tallyhouse.operators.cleaning import unreviewed, with_types
@@ -14,9 +15,13 @@ from tallyhouse.sources import pages
 from tallyhouse.sources.books import ACCOUNT_TYPES, ACCOUNTS, CATEGORIES, LEDGER, PAGES, QUEUE, TAGS, Books
 from tallyhouse.sources.files import read_name_id_map
 from tallyhouse.sources.formats import ACCOUNT_HEADERS, CATEGORY_GROUP_HEADERS, with_headers
+from tallyhouse.sources.stored import NOTE
 
 PAGE_QUARANTINE = "quarantine/pages"
 
+# Stored with the refreshed ledger, so that the job's result is read back instead of being merged again.
+_ACTION = f"{NOTE}action"
+
 # A JSON object is one value and is built by one task, so its size must be bounded.
 MAX_MAP_ENTRIES = 1_000_000
 
@@ -46,17 +51,32 @@ def export_transactions(books: Books, *, replace_ledger: bool = False) -> JobRes
     return out.result(with_types(ledger.select(*place, *CELLS)))
 
 
-def store_refreshed_ledger(out: Outputs, ledger: DataFrame, parsed: DataFrame, *, as_patch: bool = False) -> DataFrame:
-    """Upsert the results of parsed pages into the stored ledger, and return the rows that changed."""
+def back_up_transactions(books: Books) -> JobResult:
+    """Keep every result of the full pulls as nested JSON, with all its fields, known or not, and all their digits.
+
+    The result is the backup as it reads back: a row for each value in each transaction.
+    """
+    split = materialize(pages.split_pages(books.read(PAGES).where(F.col("pull_kind") == pages.FULL)))
+    results = pages.explode_results(split)
+    needs_review = is_true(F.from_json("result", "needsReview string")["needsReview"])
+    with Outputs(books) as out:
+        out.write(PAGE_QUARANTINE, pages.unreadable_pages(split))
+        out.write("backup/all_transactions.json", pages.backup_lines(results), "text")
+        out.write("backup/unreviewed_transactions.json", pages.backup_lines(results.where(needs_review)), "text")
+        out.measure(results, total="count(*)", unreviewed=F.count_if(needs_review))
+    return out.result(pages.backup_leaves(books.spark.read.text(out.written["backup/all_transactions.json"])))
+
+
+def store_refreshed_ledger(out: Outputs, ledger: DataFrame, parsed: DataFrame, *, as_patch: bool = False) -> None:
+    """Upsert the results of parsed pages into the stored ledger."""
     out.write(PAGE_QUARANTINE, pages.unreadable_pages(parsed))
     changes = materialize(merges.upsert_changes(ledger, merges.latest_pulled(parsed)))
-    numbered = merges.number_appended(ledger, changes).drop("action")
+    numbered = merges.number_appended(ledger, changes).withColumnRenamed("action", _ACTION)
     if as_patch:
         out.patch(LEDGER, numbered)
     else:
         out.write(LEDGER, overlay(ledger, numbered, ["row_no"]))
     out.measure(changes, updated="count_if(action = 'updated')", appended="count_if(action = 'appended')")
-    return changes
 
 
 def refresh_unreviewed(books: Books, *, as_patch: bool = False) -> JobResult:
@@ -71,15 +91,19 @@ def refresh_unreviewed(books: Books, *, as_patch: bool = False) -> JobResult:
     runs = merges.latest_runs(parsed)
     queue = merges.replace_households(books.queue(optional=True), "queue_no", merges.rows_of_runs(parsed, runs), runs)
     with Outputs(books) as out:
-        out.write(QUEUE, queue)
-        changes = store_refreshed_ledger(out, ledger, parsed, as_patch=as_patch)
+        renewed = out.prepare(queue)
+        store_refreshed_ledger(out, ledger, parsed, as_patch=as_patch)
+    # The queue follows only once the ledger is stored, so it never lists a row that the ledger lacks.
     with out:
-        stored_queue = books.queue()
-        out.write("unreviewed_transactions.csv", with_headers(stored_queue, ("queue_no", HOUSEHOLD)), "csv")
-        out.write("unreviewed_transactions.json", with_types(stored_queue), "json")
-        out.measure(stored_queue, queued="count(*)")
-    merged = overlay(ledger.withColumn("action", F.lit("kept")), changes, ["row_no"])
-    return out.result(with_types(merged).select(HOUSEHOLD, "row_no", "action", *CELLS))
+        queue = renewed.result()
+        out.write(QUEUE, queue)
+        out.write("unreviewed_transactions.csv", with_headers(queue, ("queue_no", HOUSEHOLD)), "csv")
+        out.write("unreviewed_transactions.json", with_types(queue), "json")
+        out.measure(queue, queued="count(*)")
+        stored = books.spark.read.parquet(out.written[LEDGER])
+    merged = with_types(overlay(ledger, stored, ["row_no"]) if as_patch else stored)
+    row_no, action = f"if({_ACTION} = 'appended', null, row_no) as row_no", f"coalesce({_ACTION}, 'kept') as action"
+    return out.result(merged.selectExpr(HOUSEHOLD, row_no, action, *CELLS))
 
 
 def export_name_id_maps(books: Books) -> JobResult:

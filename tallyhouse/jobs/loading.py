@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.errors import SetupError
 from tallyhouse.functions.literals import quoted
 from tallyhouse.jobs.outputs import JobResult, Outputs
+from tallyhouse.operators.keyed import look_up
 from tallyhouse.operators.ordered import append_numbered, highest
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schema import HOUSEHOLD
@@ -18,6 +19,9 @@ from tallyhouse.sources import books as tables
 from tallyhouse.sources import files
 from tallyhouse.sources.books import Books
 
+# The highest numbers of the edits that were replaced. Their acknowledgements may still be around, or yet to come.
+RETIRED_NUMBERS = "retired_edit_numbers"
+
 
 def _in_layout(rows: DataFrame, table: str) -> DataFrame:
     """The table's columns with their types, null where the files lack them, followed by any extra columns."""
@@ -26,10 +30,25 @@ def _in_layout(rows: DataFrame, table: str) -> DataFrame:
         (F.col(field.name) if field.name in rows.columns else F.lit(None)).try_cast(field.dataType).alias(field.name)
         for field in layout
     ]
-    extras = [quoted(name) for name in rows.columns if name not in (*layout.names, *files.FILE_ORDER)]
+    extras = [quoted(name) for name in rows.columns if name not in layout.names]
     return rows.select(*standard, *extras)
 
 
+def _used_numbers(books: Books) -> DataFrame:
+    """One row with the highest ``edit_no`` and ``batch_id`` that were ever stored or acknowledged."""
+    used = _in_layout(books.read(tables.EDITS, optional=True), tables.EDITS).select("edit_no", "batch_id")
+    for others in (books.read(tables.ACKS, optional=True).select("edit_no"), books.stored(RETIRED_NUMBERS).read()):
+        used = used if others is None else used.unionByName(others, allowMissingColumns=True)
+    return used.agg(*[F.max(name).alias(name) for name in used.columns])
+
+
+def numbered_edits(books: Books, records: DataFrame) -> DataFrame:
+    """The records of some files as edits, a batch for each file, under numbers that no acknowledgement can mean."""
+    used = materialize(_used_numbers(books))
+    batched = records.withColumn("batch_id", F.col("file_id") + highest(used, "batch_id"))
+    return _in_layout(append_numbered(used, batched, "edit_no", files.FILE_ORDER), tables.EDITS)
+
+
 def load_files(
     books: Books,
     *,
@@ -48,7 +67,7 @@ def load_files(
         tag_records or term_lines
     paths: files, folders or globs
     household_id: whose files these are; by default the number that names a file's folder, or its household_id column
-    append: add to the table instead of replacing it
+    append: add to the table, instead of replacing the rows of the files' households, or a shared table whole
     list_name: for term files, the list they form; by default each file's name
     raw_ids: for edit files, they are of the older style
     pull_kind: for pages, the kind of pull that fetched them
@@ -57,7 +76,7 @@ def load_files(
     readers = {
         tables.LEDGER: files.ledger_rows,
         tables.QUEUE: files.ledger_rows,
-        tables.EDITS: partial(files.edit_rows, raw_ids=raw_ids),
+        tables.EDITS: files.older_edit_rows if raw_ids else files.edit_rows,
         tables.PAGES: partial(files.export_pages, pull_kind=pull_kind, run_id=run_id),
         tables.ID_REQUESTS: files.id_requests,
         tables.ACCOUNTS: files.account_records,
@@ -67,19 +86,33 @@ def load_files(
     }
     if table not in readers:
         raise SetupError(f"files can be loaded into {', '.join(readers)}, but not into {table!r}")
-    records = materialize(readers[table](files.read_files(books.spark, paths, household_id)))
+    found = files.read_files(books.spark, paths, household_id)
+    records = materialize(readers[table](found))
     if HOUSEHOLD in records.columns and not records.where(F.isnull(HOUSEHOLD)).isEmpty():
         raise SetupError("some rows belong to no household: name one, or put the files in a folder with its number")
     existing = books.read(table, optional=True)
-    existing = existing if append else existing.limit(0)
     if table == tables.EDITS:
-        records = records.withColumn("batch_id", F.col("batch_id") + highest(existing, "batch_id"))
-    fresh = _in_layout(append_numbered(existing, records, tables.order_column(table), files.FILE_ORDER), table)
+        books.stored(RETIRED_NUMBERS).replace(_used_numbers(books))
+        fresh = numbered_edits(books, records)
+    else:
+        fresh = _in_layout(append_numbered(existing, records, tables.order_column(table), files.FILE_ORDER), table)
+    fresh = fresh.drop(*files.FILE_ORDER)
     with Outputs(books) as out:
         # A patch to the queue replaces whole households, so adding to it means writing it whole.
         if append and table != tables.QUEUE:
             out.patch(table, fresh)
         else:
-            out.write(table, existing.unionByName(fresh, allowMissingColumns=True) if append else fresh)
+            kept = existing if append else _not_replaced(existing, records, found)
+            out.write(table, kept.unionByName(fresh, allowMissingColumns=True))
         out.measure(records, files="count(distinct file_id)", rows="count(*)")
     return out.result(books.read(table))
+
+
+def _not_replaced(existing: DataFrame, records: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows of other households, or of other term lists. A file without records still empties its household."""
+    if HOUSEHOLD in records.columns:
+        households = records.select(HOUSEHOLD).union(found.select(HOUSEHOLD)).distinct()
+        return look_up(existing, households, [HOUSEHOLD], "left_anti")
+    if "list_name" in records.columns:
+        return existing.join(records, "list_name", "left_anti")
+    return existing.limit(0)

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 from typing import Any, Self
 
@@ -10,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.sources.books import Books
 
 log = logging.getLogger("tallyhouse")
@@ -53,6 +55,11 @@ class Outputs:
     def _start(self, target: dict[str, Any], action: Callable[[], Mapping[str, Any]]) -> None:
         self._pending.append((target, self._pool.submit(inheritable_thread_target(self.books.spark)(action))))
 
+    def prepare(self, rows: DataFrame) -> Future[DataFrame]:
+        """Compute rows into scratch space now, for an output that may only be written after the others."""
+        context = copy_context()
+        return self._pool.submit(inheritable_thread_target(self.books.spark)(lambda: context.run(materialize, rows)))
+
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
         """Replace the output ``name`` by ``rows``."""
         table = self.books.stored(name, file_format)

@@ -7,19 +7,24 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import EmptySelectionError, SetupError
+from tallyhouse.errors import EmptySelectionError, MissingColumnsError, SetupError
+from tallyhouse.functions.cells import names_where
 from tallyhouse.jobs.outputs import JobResult, Outputs
 from tallyhouse.operators.cleaning import invalid_rows
 from tallyhouse.operators.dimensions import category_groups, select_groups
+from tallyhouse.operators.ordered import with_position
 from tallyhouse.operators.recurring import views
 from tallyhouse.operators.recurring.analysis import RecurringSpend
 from tallyhouse.operators.recurring.options import RecurringOptions
+from tallyhouse.operators.recurring.selection import SCREENING_VERDICTS, screen_records
 from tallyhouse.operators.reports import backlog, business, tags, totals, wide, yearly
 from tallyhouse.operators.reports.sheets import LEDGER_SHEETS, TAG_SHEETS, split_sheets
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.runtime.sizing import materialize_split, share
 from tallyhouse.schema import HOUSEHOLD
-from tallyhouse.sources.books import ACCOUNTS, CATEGORIES, Books
+from tallyhouse.sources import uploads
+from tallyhouse.sources.books import ACCOUNTS, CATEGORIES, UPLOADS, Books
+from tallyhouse.sources.files import FILE_ORDER
 from tallyhouse.sources.terms import numbered
 
 _REPORTED_CELLS = ("txn_date", "amount", "category")
@@ -60,14 +65,14 @@ def yearly_pivot_report(
     exclude_categories: leave out categories that contain one of these terms
     """
     ledger, categories = books.ledger(_REPORTED_CELLS), books.read(CATEGORIES, optional=True)
-    amounts = materialize(yearly.yearly_amounts(ledger, categories, exclude_groups, exclude_categories))
-    years = list(years) or yearly.years_present(amounts)
+    years = list(years) or yearly.years_present(ledger, categories, exclude_groups, exclude_categories)
+    amounts = materialize(yearly.yearly_amounts(ledger, categories, years, exclude_groups, exclude_categories))
     with Outputs(books) as out:
         out.measure(
             amounts,
-            rows_read="coalesce(sum(row_count), 0)",
-            rows_excluded="coalesce(sum(row_count) filter (where txn_year is not null and excluded), 0)",
-            rows_included="coalesce(sum(row_count) filter (where txn_year is not null and not excluded), 0)",
+            rows_read="coalesce(sum(rows), 0)",
+            rows_excluded="coalesce(sum(dated_rows) filter (where excluded), 0)",
+            rows_included="coalesce(sum(dated_rows) filter (where not excluded), 0)",
         )
         report = materialize_split(yearly.yearly_pivots(amounts, years), "sheet")
         out.write_report("yearly_pivots", **split_sheets(report, LEDGER_SHEETS | TAG_SHEETS))
@@ -148,9 +153,40 @@ def backlog_report(books: Books) -> JobResult:
 def recurring_analysis(
     books: Books, options: RecurringOptions = RecurringOptions(), terms: Sequence[str] = ()
 ) -> RecurringSpend:
-    """The recurring-spend analysis of the books, selected by ``terms`` or else by the options' term list."""
+    """The recurring-spend analysis of the books, selected by ``terms`` or else by the options' term list.
+
+    In a ledger without an id column, each household's rows go by their place from 0.
+    """
+    lines = numbered(terms) or books.term_lines(options.term_list)
+    try:
+        ledger = books.ledger(["txn_id", *_REPORTED_CELLS])
+    except MissingColumnsError:
+        placed = with_position(books.ledger(_REPORTED_CELLS), [HOUSEHOLD], ["row_no"], "_place")
+        ledger = placed.withColumn("txn_id", F.expr("string(_place - 1)")).drop("_place")
+    return RecurringSpend(ledger, books.read(CATEGORIES, optional=True), lines, options)
+
+
+def screen_files(
+    books: Books, *, options: RecurringOptions = RecurringOptions(), terms: Sequence[str] = ()
+) -> JobResult:
+    """Tell for each record of the uploaded ledger files whether the recurring-spend analysis takes it, or why not.
+
+    Each file counts as a ledger of its own. The records that are taken are written in the layout of a ledger.
+
+    terms: the groups or category terms to analyse; by default the list recurring_groups or recurring_categories
+    """
     lines = numbered(terms) or books.term_lines(options.term_list)
-    return RecurringSpend(books.ledger(_REPORTED_CELLS), books.read(CATEGORIES, optional=True), lines, options)
+    missing = names_where({cell: F.isnull(f"places.{cell}") for cell in _REPORTED_CELLS})
+    opened = uploads.open_ledger_files(books.read(UPLOADS)).withColumn("missing_required", missing)
+    records = materialize(uploads.all_ledger_records(opened).drop("extras"))
+    screened = materialize(screen_records(records, books.read(CATEGORIES, optional=True), lines, options))
+    analyzed = with_position(screened.where("verdict = 'analyzed'"), [], FILE_ORDER, "row_no")
+    with Outputs(books) as out:
+        incomplete = opened.select("file_id", HOUSEHOLD, "missing_required").where("missing_required <> ''")
+        out.write("screened_files/incomplete", incomplete)
+        out.write("screened_files/analyzed", analyzed.select("row_no", HOUSEHOLD, "cells.*", *FILE_ORDER))
+        out.measure(screened, **{verdict: f"count_if(verdict = '{verdict}')" for verdict in SCREENING_VERDICTS})
+    return out.result(screened.drop("cells"))
 
 
 def recurring_spend_report(

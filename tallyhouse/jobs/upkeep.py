@@ -1,20 +1,31 @@
 """Keeping the ledger in shape: importing files, cleaning, compacting, exporting for editing, and history."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import SetupError
+from tallyhouse.functions.literals import null
+from tallyhouse.functions.text import trimmed
+from tallyhouse.jobs.loading import numbered_edits
 from tallyhouse.jobs.outputs import JobResult, Outputs
-from tallyhouse.operators import audits, cleaning, merges
+from tallyhouse.operators import audits, cleaning, merges, reconciliation
 from tallyhouse.operators.dimensions import attach_group
+from tallyhouse.operators.keyed import look_up
+from tallyhouse.operators.ordered import append_numbered, with_position
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schema import CELLS, CORE_CELLS, HOUSEHOLD
-from tallyhouse.sources import uploads
-from tallyhouse.sources.books import CATEGORIES, LEDGER, PAGES, SUPERSEDED, UPLOADS, Books
+from tallyhouse.sources import files, uploads
+from tallyhouse.sources.books import CATEGORIES, EDITS, LEDGER, PAGES, SUPERSEDED, UPLOADS, Books
 from tallyhouse.sources.formats import read_ledger_export, with_headers
 from tallyhouse.sources.pages import parse_pages
+from tallyhouse.sources.stored import NOTE
 
 TYPED_LEDGER = "typed_ledger"
 ROW_QUARANTINE = "quarantine/ledger_rows"
+FILE_QUARANTINE = "quarantine/ledger_files"
 
+_SOURCE = f"{NOTE}source"
 _FILE = ("file_id", HOUSEHOLD, "file_name", "encoding")
 
 
@@ -23,22 +34,88 @@ def import_ledger_files(books: Books) -> JobResult:
     opened = uploads.open_ledger_files(books.read(UPLOADS))
     with Outputs(books) as out:
         out.write("imported_ledger_rows", uploads.ledger_records(opened))
-        out.write("quarantine/ledger_files", opened.where("missing_required <> ''").select(*_FILE, "missing_required"))
+        out.write(FILE_QUARANTINE, opened.where("missing_required <> ''").select(*_FILE, "missing_required"))
     records = books.stored("imported_ledger_rows").read()
     with out:
         out.measure(records, records="count(*)")
-        out.measure(books.stored("quarantine/ledger_files").read(), rejected_files="count(*)")
+        out.measure(books.stored(FILE_QUARANTINE).read(), rejected_files="count(*)")
     return out.result(records)
 
 
-def import_edit_files(books: Books, *, raw_ids: bool = False) -> JobResult:
-    """Read uploaded CSV and JSON edit files into one table with their text as written, setting other files aside.
+def reload_ledgers(books: Books, *, paths: Sequence[str] = (), household_id: int | None = None) -> JobResult:
+    """Replace the ledger rows of each household that has a usable ledger file, and leave the other households alone.
+
+    The result is the new ledger, with where each row came from and its group.
 
-    raw_ids: the files are of the older style, with the service's field names and category ids
+    paths: files, folders or globs to read instead of the uploaded files
+    household_id: whose files those are; by default the number that names a file's folder
     """
+    if paths:
+        found = files.read_files(books.spark, paths, household_id).withColumn("file_kind", F.lit("ledger"))
+        if not found.where(F.isnull(HOUSEHOLD)).isEmpty():
+            raise SetupError("some files belong to no household: name one, or put them in a folder with its number")
+    opened = materialize(uploads.open_ledger_files(found if paths else books.read(UPLOADS)))
+    households = opened.where("missing_required = ''").select(HOUSEHOLD).distinct()
+    ledger = books.ledger(optional=True)
+    kept = look_up(ledger, households, [HOUSEHOLD], "left_anti")
+    records = materialize(files.complete_ledger_rows(opened))
+    loaded = append_numbered(ledger, records, "row_no", files.FILE_ORDER)
+    loaded = loaded.withColumn(_SOURCE, F.struct(*files.FILE_ORDER)).drop(*files.FILE_ORDER)
+    with Outputs(books) as out:
+        out.write(FILE_QUARANTINE, opened.where("missing_required <> ''").select(*_FILE, "missing_required"))
+        out.write(LEDGER, kept.unionByName(loaded, allowMissingColumns=True))
+        out.measure(households, households_replaced="count(*)")
+        out.measure(kept, households_kept=F.count_distinct(HOUSEHOLD))
+        out.measure(records, rows_loaded="count(*)")
+
+    stored = books.spark.read.parquet(out.written[LEDGER])
+    rows = stored.select(
+        F.expr(f"if({_SOURCE} is null, 'kept', 'loaded') as origin"),
+        F.coalesce(f"{_SOURCE}.file_id", "row_no").alias("source_no"),
+        F.coalesce(f"{_SOURCE}.record_no", F.lit(0)).alias("record_no"),
+        HOUSEHOLD,
+        (trimmed("group_name") if "group_name" in stored.columns else null("string")).alias("own_group"),
+        *CELLS,
+    )
+    grouped = attach_group(rows, books.read(CATEGORIES, optional=True), default="")
+    group = F.coalesce("own_group", "group_name").alias("group_name")
+    placed = with_position(grouped, [HOUSEHOLD], ["source_no", "record_no"])
+    return out.result(placed.select("origin", "source_no", "record_no", HOUSEHOLD, "pos", group, *CELLS))
+
+
+def restore_lost_ids(books: Books) -> JobResult:
+    """Give ledger rows whose id a spreadsheet blanked or mangled the id of the pulled transaction that they must be."""
+    ledger = books.ledger(["txn_id", "txn_date", "amount"])
+    findings = materialize(reconciliation.lost_ids(ledger, merges.latest_pulled(parse_pages(books.read(PAGES)))))
+    with Outputs(books) as out:
+        out.write(LEDGER, reconciliation.with_restored_ids(ledger, findings))
+        out.write("lost_ids", findings)
+        out.measure(findings, **{status: f"count_if(status = '{status}')" for status in reconciliation.ID_STATUSES})
+    return out.result(findings)
+
+
+def import_older_edit_files(books: Books) -> JobResult:
+    """Add the records of all uploaded CSV files to the stored edits as older-style edits, under either header style.
+
+    A file without an id or a review column is set aside. The result has one row for it, which names the problem.
+    """
+    opened = materialize(uploads.open_older_edit_files(books.read(UPLOADS)))
+    records, refused = materialize(uploads.older_edit_records(opened)), opened.where("problem is not null")
+    missing = F.expr("if(places.txn_id is null, 'txn_id', 'needs_review') as missing_required")
+    with Outputs(books) as out:
+        out.patch(EDITS, numbered_edits(books, records).drop("to_push", *files.FILE_ORDER))
+        out.write("quarantine/older_edit_files", refused.select(*_FILE, missing))
+        out.measure(records, records="count(*)", to_push="count_if(to_push)")
+        out.measure(refused, refused_files="count(*)")
+    refusals = refused.selectExpr("file_id", "0L as record_no", HOUSEHOLD, "problem")
+    return out.result(refusals.unionByName(records, allowMissingColumns=True))
+
+
+def import_edit_files(books: Books) -> JobResult:
+    """Read uploaded CSV and JSON edit files into one table with their text as written, setting other files aside."""
     opened = materialize(uploads.open_edit_files(books.read(UPLOADS)))
     with Outputs(books) as out:
-        out.write("imported_edits", uploads.edit_records(opened, raw_ids=raw_ids))
+        out.write("imported_edits", uploads.edit_records(opened))
         out.write("quarantine/edit_files", opened.where("reason is not null").select(*_FILE, "reason"))
         out.measure(
             opened, edits="coalesce(sum(if(reason is null, size(edits), 0)), 0)", rejected_files="count(reason)"

@@ -29,7 +29,7 @@ PLAN_FIELDS = {
 }
 
 # The service cannot clear these, so a blank leaves them alone.
-_NOT_CLEARABLE = ("hidden", "notes", "needs_review")
+NOT_CLEARABLE = ("hidden", "notes", "needs_review")
 
 
 def carries(cell: str) -> Column:
@@ -102,7 +102,7 @@ def change_plan(validated: DataFrame) -> DataFrame:
     accepted = F.isnull("reject_field")
     carried = validated.withColumn("present", F.when(accepted, F.col("present")))
     planned = carried.withColumns({column: F.when(carries(cell), values[cell]) for cell, column in PLAN_FIELDS.items()})
-    is_set = {cell: F.isnotnull(cell) if cell in _NOT_CLEARABLE else carries(cell) for cell in PLAN_FIELDS}
+    is_set = {cell: F.isnotnull(cell) if cell in NOT_CLEARABLE else carries(cell) for cell in PLAN_FIELDS}
     return planned.select(
         "edit_no",
         HOUSEHOLD,

@@ -2,22 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.cells import parse_amount, parse_date
+from tallyhouse.functions.cells import is_true, parse_amount, parse_date
 from tallyhouse.functions.literals import constant
 from tallyhouse.functions.matching import matches_any_regex, name_regex, wildcard_regex
 from tallyhouse.functions.text import cleaned, label, normalized, normalized_term
-from tallyhouse.operators.cleaning import evaluate_once, visible, with_labels, with_valid
+from tallyhouse.operators.cleaning import evaluate_once, visible, with_labels, with_types, with_valid
 from tallyhouse.operators.dimensions import attach_group, only_grouped
 from tallyhouse.operators.keyed import look_up
+from tallyhouse.operators.ordered import with_group_totals
 from tallyhouse.operators.recurring.options import RecurringOptions
 from tallyhouse.runtime.sizing import share
-from tallyhouse.schema import BLANK, HOUSEHOLD, UNMAPPED_GROUP
+from tallyhouse.schema import BLANK, CELLS, HOUSEHOLD, UNMAPPED_GROUP
 from tallyhouse.sources.terms import TermLine
 
 EXPENSE_COLUMNS = "row_no household_id merchant group_name anchor_date txn_date account category flow".split()
+SCREENING_VERDICTS = ("missing_columns", "unusable", "too_old", "hidden", "not_expense", "not_selected", "analyzed")
 
 
 def household_anchors(ledger: DataFrame) -> DataFrame:
@@ -35,6 +37,18 @@ def _regexes(lines: Sequence[TermLine], options: RecurringOptions) -> list[str]:
     return [to_regex(line.text) for line in lines]
 
 
+def _payee() -> Column:
+    return F.coalesce(F.nullif(cleaned("merchant"), F.lit(BLANK)), label("raw_name"))
+
+
+def _is_expense(options: RecurringOptions) -> Column:
+    return F.expr("amount < 0" if options.expense_sign == "negative" else "amount > 0")
+
+
+def _is_recent(options: RecurringOptions) -> Column:
+    return F.expr(f"txn_date >= add_months(anchor_date, -{options.lookback_months})")
+
+
 def _selected_rows(
     ledger: DataFrame, categories: DataFrame, lines: Sequence[TermLine], options: RecurringOptions
 ) -> DataFrame:
@@ -58,14 +72,35 @@ def recent_expenses(
     """
     rows = attach_group(ledger, categories) if lines is None else _selected_rows(ledger, categories, lines, options)
     rows = with_valid(rows if options.include_hidden else visible(rows), "txn_date", "amount")
-    merchant = F.coalesce(F.nullif(cleaned("merchant"), F.lit(BLANK)), label("raw_name"))
-    is_expense = "amount < 0" if options.expense_sign == "negative" else "amount > 0"
-    spent = rows.where(is_expense).withColumns({"merchant": merchant, "flow": F.abs("amount")})
-    anchored = look_up(spent, anchors, [HOUSEHOLD], "inner")
-    in_period = anchored.where(f"txn_date >= add_months(anchor_date, -{options.lookback_months})")
+    spent = rows.where(_is_expense(options)).withColumns({"merchant": _payee(), "flow": F.abs("amount")})
+    in_period = look_up(spent, anchors, [HOUSEHOLD], "inner").where(_is_recent(options))
     return with_labels(in_period, ("account", "category")).select(*EXPENSE_COLUMNS, "amount", "txn_id", "tags", "notes")
 
 
+def screen_records(
+    records: DataFrame, categories: DataFrame, lines: Sequence[TermLine], options: RecurringOptions
+) -> DataFrame:
+    """Give each record of some ledger files the first of the ``SCREENING_VERDICTS`` that holds for it.
+
+    The tests are those of :func:`recent_expenses`, with an anchor for each file. ``cells`` keeps the record as written.
+    """
+    typed = with_types(records.withColumn("cells", F.struct(*CELLS)), ("txn_date", "amount"))
+    is_usable = F.isnotnull("txn_date") & (F.col("amount") != 0).eqNullSafe(True)
+    anchored = with_group_totals(typed, ["file_id"], anchor_date=F.max(F.when(is_usable, F.col("txn_date"))))
+    reasons = [
+        F.col("missing_required") != "",
+        ~is_usable,
+        ~_is_recent(options),
+        is_true("hidden") & F.lit(not options.include_hidden),
+        ~_is_expense(options),
+        ~matches_any_regex(label(options.selected_column), _regexes(lines, options)),
+        F.lit(True),
+    ]
+    verdict = F.coalesce(*map(F.when, reasons, SCREENING_VERDICTS)).alias("verdict")
+    shown = ["txn_id", "txn_date", "amount", _payee().alias("merchant"), "group_name", "anchor_date"]
+    return attach_group(anchored, categories).select("file_id", "record_no", HOUSEHOLD, *shown, verdict, "cells")
+
+
 def audit_terms(counts: DataFrame, lines: Sequence[TermLine], options: RecurringOptions) -> DataFrame:
     """What each term matches among a household's expenses, given their ``txn_count`` by group or category.
 
@@ -73,12 +108,12 @@ def audit_terms(counts: DataFrame, lines: Sequence[TermLine], options: Recurring
     """
     value = F.col(options.selected_column).alias("matched_value")
     values = share(counts.groupBy(HOUSEHOLD, value).agg(F.sum("txn_count").alias("txn_count")))
-    hits = [F.when(F.rlike("_text", F.lit(regex)), place) for place, regex in enumerate(_regexes(lines, options))]
-    matches = (
-        evaluate_once(values, _text=normalized("matched_value"))
-        .select(*values.columns, F.explode(F.array(*hits).cast("array<int>")).alias("place"))
-        .where("place is not null")
-    )
+    # Households share their groups and categories, so each distinct one is matched only once.
+    names = evaluate_once(values.select("matched_value").distinct(), _text=normalized("matched_value"))
+    regexes = constant(_regexes(lines, options), "array<string>")
+    places = F.array_compact(F.transform(regexes, lambda regex, place: F.when(F.rlike("_text", regex), place)))
+    matched = look_up(values, names.select("matched_value", places.alias("places")), ["matched_value"], "inner")
+    matches = matched.select(*values.columns, F.explode("places").alias("place"))
     every_term = F.explode(constant(list(range(len(lines))), "array<int>")).alias("place")
     misses = (
         values.select(HOUSEHOLD)

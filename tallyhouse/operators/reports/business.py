@@ -9,20 +9,24 @@ from tallyhouse.functions.literals import constant
 from tallyhouse.operators.cleaning import with_labels, with_types
 from tallyhouse.operators.dimensions import in_groups
 from tallyhouse.operators.ordered import with_position
-from tallyhouse.operators.reports.sheets import ACTIVITY, sum_ledger_sheets, sum_sheets, with_activity
+from tallyhouse.operators.reports.sheets import ACTIVITY, FINEST_GRAIN, sum_ledger_sheets, sum_sheets, with_activity
 from tallyhouse.operators.reports.totals import dated_amounts
+from tallyhouse.runtime.sizing import share
 from tallyhouse.schema import HOUSEHOLD
 
 
 def business_rows(ledger: DataFrame, categories: DataFrame, groups: Sequence[str], fiscal_year: int) -> DataFrame:
     """The year's rows with a valid amount, once for each of ``groups`` that lists their category."""
-    rows = dated_amounts(in_groups(ledger, categories, groups)).where(F.col("txn_year") == fiscal_year)
+    # Every spelling of a date holds the last two digits of its year, and that much the scan itself can test.
+    plausible = ledger.where(F.col("txn_date").contains(f"{fiscal_year % 100:02d}"))
+    rows = dated_amounts(in_groups(plausible, categories, groups)).where(F.col("txn_year") == fiscal_year)
     return with_labels(rows).drop("txn_year", "hidden", "needs_review")
 
 
 def business_summary(rows: DataFrame, ledger: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Counts and totals on every sheet. The group sheet shows every group for every household, if only as zeros."""
-    activity = with_activity(rows, count_only_identified=False)
+    sums = [F.sum(name).alias(name) for name in ACTIVITY]
+    activity = share(with_activity(rows, count_only_identified=False).groupBy(*FINEST_GRAIN, "group_name").agg(*sums))
     every_group = F.explode(constant(list(groups), "array<string>")).alias("group_name")
     households = ledger.select(HOUSEHOLD).distinct()
     zeros = households.select(HOUSEHOLD, every_group).withColumns(dict.fromkeys(ACTIVITY, F.lit(0)))

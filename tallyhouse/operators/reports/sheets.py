@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import money_sum
 from tallyhouse.operators.cleaning import explode_tags
-from tallyhouse.runtime.sizing import share
 from tallyhouse.schema import HOUSEHOLD
 
 Sheets = Mapping[str, Sequence[str]]
@@ -32,6 +31,9 @@ LEDGER_SHEETS = {
 }
 TAG_SHEETS = {"tag": ("tag",), "tag_category": ("tag", "category")}
 
+# The cells that the keys of all those sheets follow from.
+FINEST_GRAIN = (HOUSEHOLD, "category", "merchant", "account", "tags")
+
 ACTIVITY = ("txn_count", "net_amount", "gross_amount")
 
 
@@ -72,13 +74,11 @@ def sum_sheets(rows: DataFrame, sheets: Sheets, measures: Sequence[str]) -> Data
     return sum_layouts(rows, [*sheets.items(), *((sheet, ()) for sheet in sheets)], measures)
 
 
-def sum_ledger_sheets(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+def sum_ledger_sheets(finest: DataFrame, measures: Sequence[str]) -> DataFrame:
     """The nine ledger sheets and the two tag sheets. Each entry of a row's tag list gets the row's full amount.
 
-    Rows are summed at the finest grain first, so that only those sums are fanned out to the sheets.
+    The input is read twice and fanned out to every sheet, so it should already be summed at the finest grain.
     """
-    grain = [HOUSEHOLD, "group_name", "category", "merchant", "account", "tags"]
-    finest = share(rows.groupBy(*grain).agg(*[F.sum(name).alias(name) for name in measures]))
     by_tag = sum_sheets(explode_tags(finest), TAG_SHEETS, measures)
     return sum_sheets(finest, LEDGER_SHEETS, measures).unionByName(by_tag)
 

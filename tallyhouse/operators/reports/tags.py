@@ -10,7 +10,7 @@ from tallyhouse.functions.cells import parse_date
 from tallyhouse.functions.numbers import cents, money_sum
 from tallyhouse.operators.cleaning import explode_tags, with_amount_or_zero, with_labels, with_valid
 from tallyhouse.operators.keyed import look_up
-from tallyhouse.operators.ordered import with_position
+from tallyhouse.operators.ordered import with_position, with_positions
 from tallyhouse.operators.reports.sheets import ACTIVITY, sum_sheets, with_activity
 from tallyhouse.schema import HOUSEHOLD
 
@@ -105,7 +105,6 @@ def sorted_details(tagged: DataFrame) -> dict[str, DataFrame]:
 
 def tag_detail(tagged: DataFrame) -> DataFrame:
     """Each tag's transactions, with their position in each of the three orders of :func:`sorted_details`."""
-    rows = tagged.select(HOUSEHOLD, *DETAIL_COLUMNS)
-    for name, order in _detail_orders().items():
-        rows = with_position(rows, [HOUSEHOLD], order, f"pos_{name}")
-    return rows
+    orders = {f"pos_{name}": order for name, order in _detail_orders().items()}
+    key = ["row_no", "tag", "txn_date", "merchant", "amount"]
+    return with_positions(tagged.select(HOUSEHOLD, *DETAIL_COLUMNS), [HOUSEHOLD], key, orders)

@@ -7,36 +7,50 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import parse_date
 from tallyhouse.functions.matching import matches_any
-from tallyhouse.operators.cleaning import with_amount_or_zero, with_labels
+from tallyhouse.functions.numbers import money_sum
+from tallyhouse.operators.cleaning import evaluate_once, with_amount_or_zero, with_labels
 from tallyhouse.operators.dimensions import attach_group
-from tallyhouse.operators.reports.sheets import sum_ledger_sheets
-from tallyhouse.schema import HOUSEHOLD, MONEY_SUM
+from tallyhouse.operators.reports.sheets import FINEST_GRAIN, sum_ledger_sheets
+from tallyhouse.schema import MONEY_SUM
 
 
-def yearly_amounts(
-    ledger: DataFrame, categories: DataFrame, exclude_groups: Sequence[str] = (), exclude_categories: Sequence[str] = ()
+def _with_exclusion(
+    sums: DataFrame, categories: DataFrame, exclude_groups: Sequence[str], exclude_categories: Sequence[str]
 ) -> DataFrame:
-    """The ledger summed by year and all report dimensions: small enough to keep, and all that the pivots need.
-
-    Undated rows have a null ``txn_year``. Sums whose group or category contains an exclusion term are ``excluded``.
-    """
-    sums = (
-        with_amount_or_zero(ledger)
-        .groupBy(HOUSEHOLD, F.year(parse_date("txn_date")).alias("txn_year"), "category", "merchant", "account", "tags")
-        .agg(F.sum("amount").alias("amount"), F.count("*").alias("row_count"))
-    )
     excluded = matches_any("group_name", exclude_groups) | matches_any("category", exclude_categories)
-    return with_labels(attach_group(sums, categories)).withColumn("excluded", excluded)
+    return attach_group(sums, categories).withColumn("excluded", excluded)
+
 
+def years_present(
+    ledger: DataFrame, categories: DataFrame, exclude_groups: Sequence[str] = (), exclude_categories: Sequence[str] = ()
+) -> list[int]:
+    """The years with a row that is not excluded, newest first. A year has four digits, which bounds the list."""
+    years = ledger.select("category", F.year(parse_date("txn_date")).alias("txn_year")).distinct()
+    included = _with_exclusion(years, categories, exclude_groups, exclude_categories).where("not excluded")
+    return sorted(included.agg(F.collect_set("txn_year")).first()[0], reverse=True)
 
-def included(amounts: DataFrame) -> DataFrame:
-    """The yearly amounts that the report covers."""
-    return amounts.where("txn_year is not null and not excluded")
 
+def _year_columns(years: Sequence[int]) -> dict[str, int]:
+    return {f"y{year}": year for year in map(int, years)}
 
-def years_present(amounts: DataFrame) -> list[int]:
-    """The years that the report covers, newest first. A year has four digits, which bounds the list."""
-    return sorted((row.txn_year for row in included(amounts).select("txn_year").distinct().collect()), reverse=True)
+
+def yearly_amounts(
+    ledger: DataFrame,
+    categories: DataFrame,
+    years: Sequence[int],
+    exclude_groups: Sequence[str] = (),
+    exclude_categories: Sequence[str] = (),
+) -> DataFrame:
+    """The ledger summed by all report dimensions with a column per year: small enough to keep, and all a pivot needs.
+
+    Sums whose group or category contains an exclusion term are ``excluded``.
+    """
+    columns = _year_columns(years)
+    amounts = [money_sum("amount", F.col("txn_year") == year).alias(name) for name, year in columns.items()]
+    rows = evaluate_once(with_amount_or_zero(ledger), txn_year=F.year(parse_date("txn_date")))
+    counts = F.count("*").alias("rows"), F.count("txn_year").alias("dated_rows")
+    sums = rows.groupBy(*FINEST_GRAIN).agg(*counts, *amounts)
+    return with_labels(_with_exclusion(sums, categories, exclude_groups, exclude_categories))
 
 
 def yearly_pivots(amounts: DataFrame, years: Sequence[int]) -> DataFrame:
@@ -44,6 +58,6 @@ def yearly_pivots(amounts: DataFrame, years: Sequence[int]) -> DataFrame:
 
     ``years`` picks columns, not rows: a key that is active only in other years still appears, with zeros.
     """
-    columns = {f"y{year}": F.expr(f"if(txn_year = {year}, amount, null)") for year in map(int, years)}
-    pivots = sum_ledger_sheets(included(amounts).withColumns(columns), [*columns] or ["amount"]).drop("amount")
+    columns = list(_year_columns(years))
+    pivots = sum_ledger_sheets(amounts.where("dated_rows > 0 and not excluded"), columns or ["rows"]).drop("rows")
     return pivots.withColumn("total", F.expr(f"cast({' + '.join(columns) or 0} as {MONEY_SUM})"))

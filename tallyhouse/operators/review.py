@@ -60,12 +60,12 @@ class ReviewFilter:
 def first_matches(rows: DataFrame, order: str, wanted: ReviewFilter, categories: DataFrame) -> DataFrame:
     """Each transaction's first matching row, with a ``*_hit`` flag per dimension. Rows without id never match.
 
-    The group is the table's own ``group_name`` where it has one, and is otherwise looked up by category.
+    The group is the row's own ``group_name`` if it has one, even a blank one, and is otherwise looked up by category.
     """
-    if "group_name" in rows.columns:
-        rows = rows.withColumn("group", F.col("group_name"))
-    elif "group" in wanted.dimensions:
-        rows = attach_group(rows, categories, default=None).withColumnRenamed("group_name", "group")
+    if "group" in wanted.dimensions:
+        own = F.col("group_name") if "group_name" in rows.columns else F.lit(None).cast("string")
+        looked_up = attach_group(rows.withColumn("group", own), categories, default=None)
+        rows = looked_up.withColumns({"group": F.coalesce("group", "group_name"), "group_name": F.col("group")})
     hits = dict.fromkeys(HITS, F.lit(False)) | {
         f"{dimension}_hit": matches_any(dimension, terms, exact=wanted.exact, case_sensitive=wanted.case_sensitive)
         for dimension, terms in wanted.dimensions.items()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.jobs import edits
 from tallyhouse.jobs.cycle import run_review_cycle
+from tallyhouse.jobs.edit_rounds import run_edit_round
 from tallyhouse.operators import edit_audits
 from tallyhouse.operators.edits import raw_id_plan, rejected_edits, valid_edits, winning_edits
 from tallyhouse.schema import CELLS, HOUSEHOLD
@@ -34,6 +35,18 @@ def apply_edits(spark: SparkSession, source: Source) -> DataFrame:
     return result.rows.select("row_no", HOUSEHOLD, "edit_no", *CELLS)
 
 
+def next_edit_round(spark: SparkSession, source: Source) -> DataFrame:
+    """The state of every edit after the routine ran on the stored edits, and again with the uploaded edit files."""
+    books = Books(spark, source)
+    run_edit_round(books, take_uploads=False)
+    return run_edit_round(books).rows
+
+
+def rebase_pending_edits(spark: SparkSession, source: Source) -> DataFrame:
+    """Each cell that an unsent edit sets, judged against the ledger and the latest pull."""
+    return edits.rebase_edits(Books(spark, source)).rows
+
+
 def reconcile_review_queue(spark: SparkSession, source: Source) -> DataFrame:
     """The review queue after the valid, delivered edits."""
     return edits.reconcile_queue(Books(spark, source)).rows.select("origin", "source_no", HOUSEHOLD, *CELLS)

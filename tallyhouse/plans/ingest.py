@@ -15,6 +15,11 @@ def export_transactions(spark: SparkSession, source: Source) -> DataFrame:
     return exports.export_transactions(Books(spark, source)).rows
 
 
+def backup_pulled_transactions(spark: SparkSession, source: Source) -> DataFrame:
+    """Every value in every result of the full pulls, as it reads back from their nested JSON backup."""
+    return exports.back_up_transactions(Books(spark, source)).rows
+
+
 def refresh_unreviewed(spark: SparkSession, source: Source) -> DataFrame:
     """The ledger after upserting the unreviewed pulls, each row marked kept, updated or appended."""
     return exports.refresh_unreviewed(Books(spark, source)).rows
@@ -58,6 +63,22 @@ def import_edit_files(spark: SparkSession, source: Source) -> DataFrame:
     return with_types(edits, ("txn_id", *EDITABLE_CELLS)).withColumn("present", F.array_join("present", ","))
 
 
+def import_older_edit_files(spark: SparkSession, source: Source) -> DataFrame:
+    """The records of all uploaded CSV files as older-style edits, and the files that lack an id or a review column."""
+    edits = upkeep.import_older_edit_files(Books(spark, source)).rows
+    return edits.withColumn("present", F.array_join("present", ","))
+
+
+def reload_household_ledgers(spark: SparkSession, source: Source) -> DataFrame:
+    """The ledger after the households that uploaded ledger files had their rows replaced by those files."""
+    return upkeep.reload_ledgers(Books(spark, source)).rows
+
+
+def restore_lost_ids(spark: SparkSession, source: Source) -> DataFrame:
+    """The ledger rows whose id is blank or mangled, with the id that the pulls show them to have had."""
+    return upkeep.restore_lost_ids(Books(spark, source)).rows
+
+
 def typed_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """Every ledger row typed and tidied, with its group and the names of its invalid cells."""
     rows = upkeep.clean_ledger(Books(spark, source)).rows

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs import reports
-from tallyhouse.operators.recurring import scoring, selection, series, views
+from tallyhouse.operators.recurring import calendar, scoring, selection, series, views
 from tallyhouse.operators.recurring.analysis import RecurringSpend
 from tallyhouse.operators.recurring.options import RecurringOptions
 from tallyhouse.runtime.scratch import materialize
@@ -140,6 +140,17 @@ def recurring_run_summary(spark: SparkSession, source: Source) -> DataFrame:
     return reports.recurring_run_summary(Books(spark, source), options=BY_GROUP).rows.drop("unmatched_terms")
 
 
+def bill_calendar(spark: SparkSession, source: Source) -> DataFrame:
+    """When each active recurring charge is due in the next twelve months, and the money needed by then."""
+    measured = series.series_measures(recurring_expense_rows(spark, source), BY_GROUP)
+    return calendar.bill_calendar(scoring.with_confidence(scoring.with_cadence(measured), BY_GROUP), BY_GROUP)
+
+
+def screen_files_for_recurring(spark: SparkSession, source: Source) -> DataFrame:
+    """Why each record of an uploaded ledger file enters the recurring-spend analysis, or does not."""
+    return reports.screen_files(Books(spark, source), options=BY_GROUP).rows
+
+
 def selection_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Which groups and categories each recurring-spend term matches in a household, and which match nothing."""
     books = Books(spark, source)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import reports
 from tallyhouse.operators.dimensions import select_groups
-from tallyhouse.operators.reports import backlog, business, tags, totals
+from tallyhouse.operators.reports import backlog, balances, business, tags, totals
 from tallyhouse.plans.period import AS_OF
 from tallyhouse.schema import CELLS, HOUSEHOLD
-from tallyhouse.sources.books import ACCOUNTS, CATEGORIES, Books, Source
+from tallyhouse.sources.books import ACCOUNTS, CATEGORIES, PAGES, Books, Source
+from tallyhouse.sources.pages import FULL, parse_pages
 
 BUSINESS_GROUP_TERMS = ("business", "travel", "-personal")
 
@@ -103,3 +104,9 @@ def monthly_cash_flow(spark: SparkSession, source: Source) -> DataFrame:
 def net_worth_by_type(spark: SparkSession, source: Source) -> DataFrame:
     """Assets, debts and net worth per household and account type."""
     return totals.net_worth_by_type(Books(spark, source).read(ACCOUNTS))
+
+
+def account_balance_history(spark: SparkSession, source: Source) -> DataFrame:
+    """Each account's month-end balances, worked back from its current balance through the full pulls."""
+    books = Books(spark, source)
+    return balances.balance_history(parse_pages(books.read(PAGES), FULL), books.read(ACCOUNTS))

@@ -7,7 +7,7 @@ from tallyhouse.operators.cleaning import with_types
 from tallyhouse.schema import CELLS, DETAIL_CELLS, HOUSEHOLD, TXN_KEY
 from tallyhouse.sources.books import ACKS, EDITS, LEDGER, PAGES, Books, Source
 from tallyhouse.sources.pages import ARRIVAL
-from tallyhouse.streaming import edits, pulls, series
+from tallyhouse.streaming import delivery, edits, pulls, series
 from tallyhouse.streaming.replay import replay
 
 _PAGES_IN_ORDER = {PAGES: "page_id"}
@@ -54,8 +54,8 @@ def stream_apply_edits(spark: SparkSession, source: Source) -> DataFrame:
 def stream_edit_delivery(spark: SparkSession, source: Source) -> DataFrame:
     """Whether the service confirmed each edit within an hour."""
     books = Books(spark, source)
-    replay(books, edits.start_delivery_matching, {EDITS: "edit_no", ACKS: "ack_id"})
-    return edits.settle_deliveries(books).rows
+    replay(books, delivery.start_delivery_matching, {EDITS: "edit_no", ACKS: "ack_id"})
+    return delivery.settle_deliveries(books).rows
 
 
 def stream_series_state(spark: SparkSession, source: Source) -> DataFrame:

@@ -54,6 +54,7 @@ BLANK = "(blank)"
 UNMAPPED_GROUP = "Unmapped"
 UNMAPPED_ACCOUNT = "(unmapped)"
 TRANSFER_GROUP = "Transfers"
+INCOME_GROUP = "Income"
 
 
 def accepted_headers(cell: str) -> list[str]:

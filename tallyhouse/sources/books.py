@@ -1,6 +1,7 @@
 """The tables that jobs work on, and where their results go."""
 
 from collections.abc import Mapping, Sequence
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from tallyhouse.runtime.scratch import new_folder
 from tallyhouse.runtime.sizing import spread
 from tallyhouse.schema import CELLS, EDITABLE_CELLS, HOUSEHOLD, MONEY
 from tallyhouse.sources.formats import read_csv
-from tallyhouse.sources.stored import StoredTable
+from tallyhouse.sources.stored import Buckets, StoredTable
 from tallyhouse.sources.terms import TermLine, load_term_lists, without_comments
 
 LEDGER = "ledger_rows"
@@ -112,6 +113,7 @@ class Books:
         self.spark = spark
         self.source = source
         self._home = home
+        self._buckets: Buckets | None = None
         self._locations = dict(locations or {})
         self._inputs: dict[str, DataFrame | None] = {}
         if unknown := sorted(set(self._locations) - set(SCHEMAS)):
@@ -125,7 +127,14 @@ class Books:
 
     def stored(self, name: str, file_format: str = "parquet", keys: Sequence[str] = ()) -> StoredTable:
         """A table or report in ``home``."""
-        return StoredTable(self.spark, f"{self.home}/{name}", file_format, keys or _PATCH_KEYS.get(name, ()))
+        keys = keys or _PATCH_KEYS.get(name, ())
+        return StoredTable(self.spark, f"{self.home}/{name}", file_format, keys, self._buckets)
+
+    def by_bucket(self, buckets: Buckets | None) -> "Books":
+        """The same books, which store tables by buckets of households and read only the wanted ones; or neither."""
+        view = copy(self)
+        view._home, view._buckets = self.home, buckets
+        return view
 
     def _input(self, table: str) -> DataFrame | None:
         if isinstance(self.source, Books) and table not in self._locations:
@@ -156,12 +165,6 @@ class Books:
             return self.spark.range(0).select(null(f"struct<{SCHEMAS[table]}>").alias("row")).select("row.*")
         raise SetupError(f"the books have no {table} table")
 
-    def fold_patches(self, name: str, keys: Sequence[str], at_most: int) -> None:
-        """Store a table whole again once it is made of more than ``at_most`` versions, so that reading stays cheap."""
-        table = self.stored(name, keys=keys)
-        if len(table.current()) > at_most:
-            table.replace(self.read(name) if name in SCHEMAS else table.read())
-
     def ledger(self, required: Sequence[str] = (), *, optional: bool = False, before: str | None = None) -> DataFrame:
         """The ledger with all eleven cells. It is an error if one of the ``required`` cells has no column."""
         return conform(self.read(LEDGER, optional=optional, before=before), ["row_no", HOUSEHOLD, *required], LEDGER)

@@ -10,16 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import MissingColumnsError, SetupError
-from tallyhouse.functions.text import cleaned
-from tallyhouse.operators.cleaning import conform
+from tallyhouse.functions.text import cleaned, match_key
 from tallyhouse.operators.ordered import with_position
 from tallyhouse.runtime.scratch import materialize
-from tallyhouse.schema import HOUSEHOLD
+from tallyhouse.schema import CELLS, HOUSEHOLD, OPTIONAL_COLUMNS, accepted_headers
 from tallyhouse.sources import uploads
 from tallyhouse.sources.formats import ACCOUNT_HEADERS, CATEGORY_GROUP_HEADERS
 
 FILE_ORDER = ("file_id", "record_no")
 
+# So many extra headers become columns of their own. The cells under all others are kept together in "extras".
 MAX_EXTRA_COLUMNS = 200
 
 # Columns that exports add to say where a row came from. They are not cells, and are assigned anew on loading.
@@ -42,34 +42,72 @@ def read_files(spark: SparkSession, paths: Sequence[str], household_id: int | No
     return materialize(files.join(with_position(files.select("path"), [], ["path"], "file_id"), "path"))
 
 
+def complete_ledger_rows(opened: DataFrame) -> DataFrame:
+    """The records of the opened ledger files that have all core columns, with all their extra columns.
+
+    An optional column, such as the group, is empty where its cell is, and null where the file does not have it.
+    """
+    optional = {column: [name.lower() for name in names] for column, names in OPTIONAL_COLUMNS.items()}
+    understood = [*_BOOKKEEPING, *(name for names in optional.values() for name in names)]
+    reserved = ["", "extras", *optional, *CELLS, *(name for cell in CELLS for name in accepted_headers(cell))]
+    extra = F.explode(F.expr("transform(extra_places, place -> element_at(header, place))"))
+    headers = (
+        opened.where("missing_required = ''")
+        .select(extra.alias("name"))
+        .groupBy(match_key("name").alias("key"))
+        .agg(F.min("name").alias("name"), F.count("*").alias("files"))
+        .orderBy(F.desc(F.col("key").isin(understood)), F.desc("files"), "key")
+        .take(len(understood) + MAX_EXTRA_COLUMNS + 1)
+    )
+    unknown = {row.key: row.name for row in headers if row.key not in understood}
+    promoted = {key: name for key, name in list(unknown.items())[:MAX_EXTRA_COLUMNS] if key not in reserved}
+
+    def last_under(*keys: str) -> Column:
+        candidates = [F.filter("extras", lambda cell: cell.key == key) for key in keys]
+        return F.coalesce(*[F.try_element_at(cells, F.lit(-1)) for cells in candidates])
+
+    columns = {name: last_under(key)["value"] for key, name in sorted(promoted.items())}
+    for column, keys in optional.items():
+        if any(row.key in keys for row in headers):
+            columns[column] = F.when(F.isnotnull(last_under(*keys)), F.coalesce(last_under(*keys)["value"], F.lit("")))
+    columns[HOUSEHOLD] = F.coalesce(HOUSEHOLD, last_under(HOUSEHOLD)["value"].try_cast("bigint"))
+    others = F.filter("extras", lambda cell: ~cell.key.isin(*understood, *promoted))
+    columns["extras"] = F.transform(others, lambda cell: cell.dropFields("key"))
+
+    keyed = F.transform("extras", lambda cell: cell.withField("key", match_key(cell.header)))
+    rows = uploads.ledger_records(opened).withColumn("extras", keyed).withColumns(columns)
+    return rows if len(promoted) < len(unknown) else rows.drop("extras")
+
+
 def ledger_rows(files: DataFrame) -> DataFrame:
-    """Ledger or queue CSV files of any encoding and layout. Their extra columns become columns of the table."""
+    """Ledger or queue CSV files of any encoding and layout. A file that lacks a core column is an error."""
     opened = materialize(uploads.open_ledger_files(files.withColumn("file_kind", F.lit("ledger"))))
     if incomplete := opened.where("missing_required <> ''").select("path", "missing_required").first():
         raise MissingColumnsError(incomplete.path, incomplete.missing_required.split(","))
-    extra = F.expr("explode(transform(extra_places, place -> element_at(header, place))) as name")
-    headers = sorted(row.name for row in opened.select(extra).distinct().take(MAX_EXTRA_COLUMNS + 1))
-    if len(headers) > MAX_EXTRA_COLUMNS:
-        raise SetupError(f"the files have more than {MAX_EXTRA_COLUMNS} different extra columns")
+    return complete_ledger_rows(opened)
 
-    def under(header: str) -> Column:
-        return F.get(F.filter("extras", lambda cell: F.lower(cell["header"]) == header.lower())["value"], 0)
 
-    records = uploads.ledger_records(opened)
-    taken = {"", *_BOOKKEEPING, *records.columns}
-    kept = {header.lower(): header for header in reversed(headers) if header.strip().lower() not in taken}
-    columns = {header: under(header) for header in sorted(kept.values())}
-    columns[HOUSEHOLD] = F.coalesce(HOUSEHOLD, under(HOUSEHOLD).try_cast("bigint"))
-    return conform(records.withColumns(columns).drop("extras"))
+def _with_submission(edits: DataFrame, files: DataFrame) -> DataFrame:
+    return edits.join(files.selectExpr("file_id", "modified_at as submitted_at"), "file_id")
 
 
-def edit_rows(files: DataFrame, *, raw_ids: bool = False) -> DataFrame:
-    """CSV and JSON edit files, each of which is one batch, submitted when the file was saved."""
+def edit_rows(files: DataFrame) -> DataFrame:
+    """CSV and JSON edit files, submitted when they were saved."""
     opened = materialize(uploads.open_edit_files(files.withColumn("file_kind", F.lit("edits"))))
     if rejected := opened.where("reason is not null").select("file_name", "reason").first():
         raise SetupError(f"{rejected.file_name} is {rejected.reason}")
-    saved = files.selectExpr("file_id", "file_id as batch_id", "modified_at as submitted_at")
-    return uploads.edit_records(opened, raw_ids=raw_ids).join(saved, "file_id")
+    return _with_submission(uploads.edit_records(opened), files)
+
+
+def older_edit_rows(files: DataFrame) -> DataFrame:
+    """Older-style CSV edit files under either style of headers. One without an id or a review column is an error."""
+    if other := files.where(~F.lower("file_name").endswith(".csv")).select("file_name").first():
+        raise SetupError(f"{other.file_name} is not a .csv file")
+    opened = materialize(uploads.open_older_edit_files(files))
+    if refused := opened.where("problem is not null").select("path", "places").first():
+        missing = [name for name in ("txn_id", "needs_review") if not refused.places[name]]
+        raise MissingColumnsError(refused.path, missing)
+    return _with_submission(uploads.older_edit_records(opened).drop("to_push"), files)
 
 
 def export_pages(files: DataFrame, pull_kind: str, run_id: int) -> DataFrame:

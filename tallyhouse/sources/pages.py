@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import parse_amount, parse_flag
 from tallyhouse.functions.text import empty_as_null
-from tallyhouse.operators.cleaning import evaluate_once
-from tallyhouse.sources.formats import STRICT_JSON, json_envelope
+from tallyhouse.schema import HOUSEHOLD
+from tallyhouse.sources.json_text import leaves, marked, unmarked, with_json
 
 FULL = "full"
 UNREVIEWED = "unreviewed"
@@ -18,41 +18,56 @@ PAGE_SIZES = {FULL: 100, UNREVIEWED: 400}
 
 ARRIVAL = ("page_id", "result_no")
 
-# Amounts are read as variants, which keep every digit. As text, Spark would pass them through a double.
 _NAMED = "struct<id:string,name:string>"
 RESULT_SCHEMA = (
-    "struct<id:string,date:string,amount:{amount},plaidName:string,originalName:string,merchantName:string,"
+    "struct<id:string,date:string,amount:string,plaidName:string,originalName:string,merchantName:string,"
     f"notes:string,hideFromReports:string,needsReview:string,category:{_NAMED},merchant:{_NAMED},"
     f"account:struct<id:string,displayName:string>,tags:array<{_NAMED}>>"
 )
-_ENVELOPE_SCHEMA = (
-    f"struct<body:struct<allTransactions:struct<totalCount:bigint,results:array<{RESULT_SCHEMA}>>>,"
-    "whole:boolean,damage:string>"
-)
+_PAGE_SCHEMA = f"struct<allTransactions:struct<totalCount:string,results:array<{RESULT_SCHEMA}>>>"
+
+# What says where a result in a backup came from.
+_BACKUP_PLACE = {HOUSEHOLD: "bigint", "page_id": "bigint", "result_no": "int"}
+
+
+def _with_results(read: DataFrame, results: str, **others: Column) -> DataFrame:
+    body = F.when(F.isnull(results), F.col("body"))
+    return read.withColumns({"results": F.col(results), **others, "body": body}).drop("_page")
 
 
 def parse_pages(pages: DataFrame, pull_kind: str | None = None) -> DataFrame:
     """Add each page's ``results`` and ``total_count``, optionally keeping one kind of pull only.
 
-    ``results`` is null on an unreadable page, and only such a page keeps its ``body``. A page that does not fit
-    the declared schema gets a second, slower reading as a variant. That tells broken JSON from a field of an
-    unexpected type, which then costs only that field.
+    ``results`` is null on an unreadable page, and only such a page keeps its ``body``. Numbers keep their text, and a
+    field of an unexpected type costs only that field.
     """
     if pull_kind:
         pages = pages.where(F.col("pull_kind") == pull_kind)
-    envelope, schema = json_envelope("body", "body"), _ENVELOPE_SCHEMA.format(amount="string")
-    quick = F.from_json(envelope, _ENVELOPE_SCHEMA.format(amount="variant"), STRICT_JSON)
-    lenient = F.try_variant_get(F.try_parse_json(envelope), "$", schema)
-    page = F.when(F.isnull("_page.damage"), F.col("_page").cast(schema)).otherwise(lenient)
-    parsed = evaluate_once(evaluate_once(pages, _page=quick), _page=page)
-    readable = "_page.whole and _page.body.allTransactions.results is not null"
-    return parsed.withColumns(
-        {
-            "results": F.expr(f"if({readable}, _page.body.allTransactions.results, null)"),
-            "total_count": F.expr(f"if({readable}, _page.body.allTransactions.totalCount, null)"),
-            "body": F.expr(f"if({readable}, null, body)"),
-        }
-    ).drop("_page")
+    results, total = "_page.allTransactions.results", F.col("_page.allTransactions.totalCount")
+    number = F.coalesce(total.try_cast("bigint"), total.try_cast("double").try_cast("bigint"))
+    count = F.when(F.isnotnull(results), number)
+    return _with_results(with_json(pages, "_page", "body", _PAGE_SCHEMA, lenient=True), results, total_count=count)
+
+
+def split_pages(pages: DataFrame) -> DataFrame:
+    """Like :func:`parse_pages`, but each of the ``results`` is its whole JSON text, with every field and digit."""
+    read = with_json(pages, "_page", marked("body"), "struct<sallTransactions:struct<sresults:array<string>>>")
+    split = _with_results(read, "_page.sallTransactions.sresults")
+    return split.withColumn("results", F.transform("results", lambda result: unmarked(result)))
+
+
+def backup_lines(results: DataFrame) -> DataFrame:
+    """One line of JSON for each exploded result of :func:`split_pages`: where it came from, and the ``result``."""
+    place = F.rtrim(F.to_json(F.struct(*_BACKUP_PLACE)), F.lit("}"))
+    return results.select(F.concat(place, F.lit(',"result":'), "result", F.lit("}")))
+
+
+def backup_leaves(lines: DataFrame) -> DataFrame:
+    """Every leaf of every result in the lines of a backup, with its path and its typed value."""
+    fields = ", ".join(f"s{name} string" for name in (*_BACKUP_PLACE, "result"))
+    place = [f"cast(substr(s{name}, 2) as {data_type}) as {name}" for name, data_type in _BACKUP_PLACE.items()]
+    records = lines.select(F.inline(F.array(F.from_json(marked("value"), fields))))
+    return leaves(records.selectExpr(*place, "sresult"), list(_BACKUP_PLACE), "sresult")
 
 
 def readable_pages(parsed: DataFrame) -> DataFrame:

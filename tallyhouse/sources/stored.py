@@ -6,25 +6,29 @@ overwritten or deleted.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import SetupError
 from tallyhouse.operators.keyed import look_up, overlay
 from tallyhouse.runtime import filesystem
+from tallyhouse.schema import HOUSEHOLD
 from tallyhouse.sources.formats import read_csv, write_files
 
+# A column whose name begins like this is a writer's note on one version, and no part of the table.
+NOTE = "tallyhouse_"
+
 _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
-_VERSION = re.compile(rf"v(\d+)-(full|patch)(?:-({_LABEL.pattern}))?")
+_VERSION = re.compile(rf"v(\d+)-(full|folded|patch)(?:-({_LABEL.pattern}))?")
 
 
 class Version(NamedTuple):
-    """One write: the whole table (``full``), or only the rows that changed (``patch``)."""
+    """One write: the whole table (``full``), the rows that changed (``patch``), or all patches so far (``folded``)."""
 
     number: int
     kind: str
@@ -32,19 +36,45 @@ class Version(NamedTuple):
     folder: str
 
 
+class Buckets(NamedTuple):
+    """A split of the households into ``count`` buckets, and those that are ``wanted`` now; by default all."""
+
+    count: int
+    wanted: Collection[int] | None = None
+
+    @property
+    def column(self) -> str:
+        """The name under which a row's bucket is stored."""
+        return f"{NOTE}bucket_of_{self.count}"
+
+    def of_row(self) -> Column:
+        """The bucket of a row's household."""
+        return F.pmod(F.xxhash64(HOUSEHOLD), F.lit(self.count)).cast("int")
+
+
 class StoredTable:
     """The newest full version in a folder, with the later patches laid over it.
 
     A patch replaces all rows of each ``keys`` value that it holds; without keys it simply adds its rows. So a
     stream pays for the rows it changes, not for the table. A write may carry a ``label``, such as a stream's
     batch number, and is skipped if that label is already there, which makes replays harmless.
+
+    With ``buckets``, rows are written by bucket, and reading is right only for the households of the wanted ones.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet", keys: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        file_format: str = "parquet",
+        keys: Sequence[str] = (),
+        buckets: Buckets | None = None,
+    ):
         self.spark = spark
         self.folder = folder
         self.file_format = file_format
         self.keys = list(keys)
+        self.buckets = buckets
 
     def _attempts(self) -> list[Version]:
         names = filter(None, map(_VERSION.fullmatch, filesystem.list_names(self.spark, self.folder)))
@@ -62,12 +92,25 @@ class StoredTable:
         stop = self.find(before) if before else None
         versions = []
         for version in reversed(list(takewhile(lambda each: each != stop, self._attempts()))):
-            if self._is_complete(version):
+            is_folded_in = version.kind != "full" and versions and versions[0].kind == "folded"
+            if not is_folded_in and self._is_complete(version):
                 versions.insert(0, version)
                 if version.kind == "full":
                     break
         return versions
 
+    def since(self, number: int) -> list[Version]:
+        """The complete writes after the one with that number."""
+        return [version for version in self._attempts() if version.number > number and self._is_complete(version)]
+
+    def _by_bucket(self, rows: DataFrame, kind: str) -> tuple[DataFrame, list[str]]:
+        """A large version gets a folder for each bucket. A patch is only sorted, and skipped by its statistics."""
+        order = [self.buckets.column, HOUSEHOLD, *rows.columns[:2]]
+        rows = rows.withColumn(self.buckets.column, self.buckets.of_row())
+        if kind == "patch" or rows.isEmpty():
+            return rows.sortWithinPartitions(*order), []
+        return rows.orderBy(*order), [self.buckets.column]
+
     def _write(self, rows: DataFrame, kind: str, label: str | None, partition_by: Sequence[str] = ()) -> str:
         if label and not _LABEL.fullmatch(label):
             raise SetupError(f"the name {label!r} may hold only letters, digits, dots, hyphens and underscores")
@@ -75,6 +118,8 @@ class StoredTable:
             return done.folder
         number = max((attempt.number for attempt in self._attempts()), default=0) + 1
         folder = f"{self.folder}/v{number:06d}-{kind}" + (f"-{label}" if label else "")
+        if self.buckets and HOUSEHOLD in rows.columns:
+            rows, partition_by = self._by_bucket(rows, kind)
         write_files(rows, folder, self.file_format, partition_by)
         return folder
 
@@ -86,11 +131,21 @@ class StoredTable:
         """Change or add only ``rows``, and return the folder that holds them."""
         return self._write(rows, "patch", label)
 
-    def _load(self, versions: Sequence[Version]) -> DataFrame:
+    def fold(self) -> None:
+        """Merge all patches into one, so that reading stays cheap. The full version under them is not rewritten."""
+        changes = [version for version in self.current() if version.kind != "full"]
+        self._write(self._combine(None, changes), "folded", None)
+
+    def load(self, *versions: Version) -> DataFrame:
+        """The rows that some versions hold, with their notes."""
         folders = [version.folder for version in versions]
         if self.file_format == "csv":
             return reduce(_union, (read_csv(self.spark, folder, keep_empty=True) for folder in folders))
-        return self.spark.read.format(self.file_format).option("mergeSchema", len(folders) > 1).load(folders)
+        rows = self.spark.read.format(self.file_format).option("mergeSchema", len(folders) > 1).load(folders)
+        if self.buckets and self.buckets.wanted is not None and self.buckets.column in rows.columns:
+            bucket = F.col(self.buckets.column)
+            return rows.where(bucket.isNull() | bucket.isin(list(self.buckets.wanted)))
+        return rows
 
     def _newest_per_key(self, patches: DataFrame) -> DataFrame:
         number = F.regexp_extract("_metadata.file_path", r"/v([0-9]+)-patch[^/]*/[^/]*\z", 1).cast("bigint")
@@ -98,18 +153,24 @@ class StoredTable:
         newest = numbered.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
         return look_up(numbered, newest, newest.columns, "left_semi").drop("_version")
 
+    def _combine(self, table: DataFrame | None, versions: Sequence[Version]) -> DataFrame | None:
+        layers = [self.load(version) for version in versions if version.kind != "patch"]
+        if patches := [version for version in versions if version.kind == "patch"]:
+            rows = self.load(*patches)
+            layers.append(self._newest_per_key(rows) if self.keys and len(patches) > 1 else rows)
+        for layer in map(_without_notes, layers):
+            table = layer if table is None else overlay(table, layer, self.keys) if self.keys else _union(table, layer)
+        return table
+
     def read(self, initial: DataFrame | None = None, before: str | None = None) -> DataFrame | None:
         """The table's rows, or None if it has no version. ``initial`` stands in for a full one until that is stored."""
         versions = self.current(before)
-        base = self._load([versions.pop(0)]) if versions and versions[0].kind == "full" else initial
-        if not versions:
-            return base
-        patches = self._load(versions)
-        if self.keys and len(versions) > 1:
-            patches = self._newest_per_key(patches)
-        if base is None:
-            return patches
-        return overlay(base, patches, self.keys) if self.keys else _union(base, patches)
+        return self._combine(None if versions and versions[0].kind == "full" else initial, versions)
+
+
+def _without_notes(rows: DataFrame) -> DataFrame:
+    notes = [name for name in rows.columns if name.startswith(NOTE)]
+    return rows.drop(*notes) if notes else rows
 
 
 def _union(first: DataFrame, second: DataFrame) -> DataFrame:

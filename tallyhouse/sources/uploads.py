@@ -4,25 +4,26 @@ Spark's CSV reader takes one encoding and one layout per scan, which would mean
 up front. Here each file is a row, and is decoded, split and bound to its own header by column expressions.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.cells import names_where
+from tallyhouse.functions.cells import is_false, names_where
 from tallyhouse.functions.literals import ColumnOrName, constant
-from tallyhouse.functions.text import empty_as_null, match_key
+from tallyhouse.functions.text import empty_as_null, is_filled, match_key
 from tallyhouse.operators.cleaning import evaluate_once
 from tallyhouse.schema import CELLS, CORE_CELLS, EDITABLE_CELLS, HEADERS, HOUSEHOLD, accepted_headers
-from tallyhouse.sources.formats import STRICT_JSON, json_envelope
-
-# Older edit files carry the service's own field names and name a category by its id.
-RAW_ID_HEADERS = {
-    "merchant": "merchant_name",
-    "category_id": "category_id",
-    "notes": "notes",
-    "hidden": "hide_from_reports",
-    "needs_review": "needs_review",
+from tallyhouse.sources.json_text import with_json
+
+# Older edit files name a category by its id, under the service's field names or an export's headers. Best first.
+OLDER_HEADERS = {
+    "txn_id": ("id", "transaction id", "transaction_id"),
+    "merchant": ("merchant_name", "merchant"),
+    "category_id": ("category_id", "category id"),
+    "notes": ("notes",),
+    "hidden": ("hide_from_reports", "hide from reports"),
+    "needs_review": ("needs_review", "needs review"),
 }
 EDIT_HEADERS = {cell: HEADERS[cell] for cell in EDITABLE_CELLS}
 
@@ -36,8 +37,6 @@ _QUOTED = r'"((?:[^"]++|"")*+)"?+'
 _FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+"
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
-_JSON_EDITS = "edits array<map<string,string>>, whole boolean, damage string"
-
 
 def decode_files(files: DataFrame) -> DataFrame:
     """Replace ``content`` by ``text``, read in the first ``encoding`` that fits: UTF-8, Windows-1252 or Latin-1."""
@@ -87,14 +86,23 @@ def _place_of(names: str, *wanted: str) -> Column:
     return (F.size(names) + 1 - F.coalesce(*from_end)).cast("int")
 
 
+def _bind_headers(files: DataFrame, headers: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Split CSV files, and add the ``places`` of the columns that bear the best of their lower-case ``headers``."""
+    split = _split_csv(decode_files(files), "text").drop("text")
+    places = F.struct(*[_place_of("_names", *names).alias(column) for column, names in headers.items()])
+    named = evaluate_once(split, _names=F.transform("header", lambda name: match_key(name)))
+    return evaluate_once(named, places=places).drop("_names")
+
+
+def _bound_cell(column: str) -> Column:
+    return empty_as_null(F.try_element_at("record", f"places.{column}"))
+
+
 def open_ledger_files(uploads: DataFrame) -> DataFrame:
     """One row per ledger file: its encoding, header and records, and the ``places`` of the cells in a record."""
-    files = _split_csv(decode_files(uploads.where("file_kind = 'ledger'")), "text").drop("text")
-    places = F.struct(*[_place_of("_names", *accepted_headers(cell)).alias(cell) for cell in CELLS])
-    named = evaluate_once(files, _names=F.transform("header", lambda name: match_key(name)))
-    bound = evaluate_once(named, places=places)
+    bound = _bind_headers(uploads.where("file_kind = 'ledger'"), {cell: accepted_headers(cell) for cell in CELLS})
     used = F.array(*[f"places.{cell}" for cell in CELLS])
-    return bound.drop("_names").withColumns(
+    return bound.withColumns(
         {
             "missing_required": names_where({cell: F.isnull(f"places.{cell}") for cell in CORE_CELLS}),
             "extra_places": F.array_except(F.expr("transform(header, (name, index) -> index + 1)"), used),
@@ -121,19 +129,50 @@ def _explode_records(files: DataFrame, records: str) -> DataFrame:
     return exploded.withColumn("record_no", F.expr("bigint(record_no + 1)"))
 
 
-def ledger_records(opened: DataFrame) -> DataFrame:
-    """The records of the files that have all core columns, as text cells. Other columns are kept in ``extras``."""
-    records = _explode_records(opened.where("missing_required = ''"), "records")
+def _split_records(files: DataFrame) -> DataFrame:
+    return evaluate_once(_explode_records(files, "records"), record=csv_cells(F.col("record")))
+
+
+def all_ledger_records(opened: DataFrame) -> DataFrame:
+    """The records of all files as text cells. Other columns are kept in ``extras``.
+
+    In a file without an id column, a record goes by its place from 0.
+    """
     extras = (
         "transform(extra_places, place -> "
         "named_struct('header', element_at(header, place), 'value', nullif(try_element_at(record, place), '')))"
     )
-    return evaluate_once(records, record=csv_cells(F.col("record"))).selectExpr(
+    cells = {cell: _bound_cell(cell) for cell in CELLS}
+    cells["txn_id"] = F.when(F.isnull("places.txn_id"), F.expr("string(record_no - 1)")).otherwise(cells["txn_id"])
+    records = _split_records(opened).withColumns(cells | {"extras": F.expr(extras)})
+    return records.select("file_id", HOUSEHOLD, "record_no", *CELLS, "extras", "missing_required")
+
+
+def ledger_records(opened: DataFrame) -> DataFrame:
+    """The records of the files that have all core columns."""
+    return all_ledger_records(opened.where("missing_required = ''")).drop("missing_required")
+
+
+def open_older_edit_files(uploads: DataFrame) -> DataFrame:
+    """One row per CSV file of any kind, with the ``problem`` that keeps it from serving as older-style edits."""
+    bound = _bind_headers(uploads.where(F.lower("file_name").endswith(".csv")), OLDER_HEADERS)
+    no_id, no_review = F.isnull("places.txn_id"), F.isnull("places.needs_review")
+    problem = F.when(no_id, "no_id_column").when(no_review, "no_review_column")
+    return bound.withColumn("problem", problem)
+
+
+def older_edit_records(opened: DataFrame) -> DataFrame:
+    """The records of the files without a problem as edits. Only those ``to_push`` name a row and mark it reviewed."""
+    bound = [F.when(F.isnotnull(f"places.{column}"), column) for column in OLDER_HEADERS if column != "txn_id"]
+    named_household = F.try_element_at("record", _place_of("header", HOUSEHOLD)).try_cast("bigint")
+    records = _split_records(opened.where("problem is null"))
+    return records.withColumns({column: _bound_cell(column) for column in OLDER_HEADERS}).select(
         "file_id",
-        HOUSEHOLD,
         "record_no",
-        *[f"nullif(try_element_at(record, places.{cell}), '') as {cell}" for cell in CELLS],
-        f"{extras} as extras",
+        F.coalesce(HOUSEHOLD, named_household).alias(HOUSEHOLD),
+        F.array_compact(F.array(*bound)).alias("present"),
+        (is_filled("txn_id") & is_false("needs_review")).alias("to_push"),
+        *OLDER_HEADERS,
     )
 
 
@@ -164,30 +203,25 @@ def open_edit_files(uploads: DataFrame) -> DataFrame:
     """One row per edit file, with its ``edits`` as lists of names and values, or the ``reason`` for rejecting it."""
     suffix = F.lower(F.regexp_extract("file_name", r"\.([^.]*)\z", 1))
     files = decode_files(uploads.where("file_kind = 'edits'")).withColumn("suffix", suffix)
-    envelope = F.when(F.expr("suffix = 'json'"), json_envelope("text", "edits"))
-    files = evaluate_once(files, json=F.from_json(envelope, _JSON_EDITS, STRICT_JSON))
+    files = with_json(files, "objects", F.expr("if(suffix = 'json', text, null)"), "array<map<string,string>>")
     files = _split_csv(files, F.expr("if(suffix = 'csv', text, '')"))
-    from_json = F.expr("transform(json.edits, edit -> struct(map_keys(edit) as names, map_values(edit) as values))")
+    from_json = F.expr("transform(objects, edit -> struct(map_keys(edit) as names, map_values(edit) as values))")
     reason = F.expr(
         """case when suffix = 'csv' then null
                 when suffix <> 'json' then 'neither a .csv nor a .json file'
-                when json.whole and json.damage is null and forall(json.edits, edit -> edit is not null) then null
+                when forall(objects, edit -> edit is not null) then null
                 else 'not a valid JSON array of objects' end"""
     )
     edits = F.when(F.expr("suffix = 'csv'"), _named_cells()).otherwise(from_json)
     return files.select("file_id", HOUSEHOLD, "file_name", "encoding", reason.alias("reason"), edits.alias("edits"))
 
 
-def edit_records(opened: DataFrame, *, raw_ids: bool = False) -> DataFrame:
-    """One row per edit with its cells as written. ``present`` tells a cleared cell from one that is left alone.
-
-    With ``raw_ids``, the files are read under the headers of the older style.
-    """
-    headers = RAW_ID_HEADERS if raw_ids else EDIT_HEADERS
-    present = [F.when(F.array_contains("record.names", header), cell) for cell, header in headers.items()]
+def edit_records(opened: DataFrame) -> DataFrame:
+    """One row per edit with its cells as written. ``present`` tells a cleared cell from one that is left alone."""
+    present = [F.when(F.array_contains("record.names", header), cell) for cell, header in EDIT_HEADERS.items()]
     return _pick_cells(
         _explode_records(opened.where("reason is null"), "edits"),
-        headers,
+        EDIT_HEADERS,
         F.coalesce(empty_as_null(_value(HEADERS["txn_id"])), _value("id")).alias("txn_id"),
         F.array_compact(F.array(*present)).alias("present"),
     )

@@ -1,116 +1,81 @@
-"""Streams over submitted edits and the service's answers to them."""
-
-from datetime import datetime
+"""A stream that applies submitted edits to the stored ledger."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.literals import null
 from tallyhouse.jobs.edits import EDIT_QUARANTINE
-from tallyhouse.jobs.outputs import JobResult, Outputs
+from tallyhouse.jobs.outputs import Outputs
 from tallyhouse.operators.edits import carries, rejected_edits, valid_edits, validate_edits
 from tallyhouse.operators.keyed import identified, last_per_key, look_up
 from tallyhouse.runtime.scratch import materialize
-from tallyhouse.schema import EDITABLE_CELLS, HOUSEHOLD, TRANSACTION, TXN_KEY
-from tallyhouse.sources.books import ACKS, CATEGORIES, EDITS, LEDGER, TAGS, Books
-from tallyhouse.streaming.runner import StreamOptions, read_landed, start, start_batches
+from tallyhouse.schema import EDITABLE_CELLS, TRANSACTION, TXN_KEY
+from tallyhouse.sources.books import CATEGORIES, EDITS, LEDGER, TAGS, Books
+from tallyhouse.streaming.runner import StreamOptions, read_landed, start_batches
+
+SEEN_EDITS = "seen_edits"
 
-SEEN_BATCHES = "seen_edit_batches"
-DELIVERY_EVENTS = "delivery_events"
-DELIVERY_OUTCOMES = "delivery_outcomes"
+_REMEMBERED = (*TRANSACTION, "batch_id", "edit_no", "reject_field", "present", *EDITABLE_CELLS)
 
-ANSWER_DEADLINE = "interval 1 hour"
 
-_EVENTS = (
-    f"edit_no bigint, {HOUSEHOLD} bigint, batch_id bigint, submitted_at timestamp, "
-    "ack_id bigint, acked_at timestamp, ok boolean"
-)
+def _per_cell(template: str) -> str:
+    return ", ".join(template.format(cell=cell) for cell in EDITABLE_CELLS)
 
 
-def _rows_after_batches(ledger: DataFrame, edits: DataFrame) -> DataFrame:
-    """The ledger rows that valid ``edits`` touch, with every cell as the highest batch that carries it left it.
+def _edited_rows(ledger: DataFrame, edits: DataFrame) -> DataFrame:
+    """The ledger rows of some transactions, given all their valid ``edits`` so far.
 
-    Each row remembers in ``edited_in`` which batch last wrote each cell, so batches may arrive in any order.
+    In a batch only a transaction's last edit counts, and each cell ends as the highest batch that carries it left it.
+    A row remembers which edit wrote each cell, and the text from before. So edits may arrive in any order and in any
+    grouping: if a late one supersedes another of its batch, what that one wrote is taken back.
     """
-    if "edited_in" not in ledger.columns:
-        batches = ", ".join(f"{cell}:bigint" for cell in EDITABLE_CELLS)
-        ledger = ledger.selectExpr(
-            "*", f"cast(null as struct<{batches}>) as edited_in", "bigint(null) as edits_applied"
-        )
-    columns = edits.select(*TRANSACTION, "batch_id", "edit_no", "present", *EDITABLE_CELLS)
+    if "edited_by" not in ledger.columns:
+        memory = {"edited_by": "{cell}:bigint", "unedited": "{cell}:string"}
+        ledger = ledger.withColumns({name: null(f"struct<{_per_cell(field)}>") for name, field in memory.items()})
+        ledger = ledger.withColumn("edits_applied", null("bigint"))
     writes = [
-        F.max(F.when(carries(cell), F.expr(f"struct(batch_id, {cell} as text)"))).alias(cell) for cell in EDITABLE_CELLS
+        F.max(F.when(carries(cell), F.expr(f"struct(batch_id, edit_no, {cell} as text)"))).alias(cell)
+        for cell in EDITABLE_CELLS
     ]
     combined = (
-        last_per_key(columns, [*TRANSACTION, "batch_id"], "edit_no")
+        last_per_key(edits, [*TRANSACTION, "batch_id"], "edit_no")
         .groupBy(*TRANSACTION)
         .agg(F.struct(F.count("*").alias("edits"), *writes).alias("_new"))
     )
-    cells = {
-        cell: f"if(_new.{cell}.batch_id >= coalesce(edited_in.{cell}, _new.{cell}.batch_id), _new.{cell}.text, {cell})"
+    changes = {
+        cell: f"""case when _new.{cell}.edit_no <=> edited_by.{cell} then {cell}
+                       when _new.{cell} is null then unedited.{cell} else _new.{cell}.text end"""
         for cell in EDITABLE_CELLS
+    } | {
+        "edited_by": f"struct({_per_cell('_new.{cell}.edit_no as {cell}')})",
+        "unedited": f"struct({_per_cell('if(edited_by.{cell} is null, {cell}, unedited.{cell}) as {cell}')})",
+        "edits_applied": "_new.edits",
     }
-    edited_in = ", ".join(f"greatest(edited_in.{cell}, _new.{cell}.batch_id) as {cell}" for cell in EDITABLE_CELLS)
-    changes = cells | {"edited_in": f"struct({edited_in})", "edits_applied": "coalesce(edits_applied, 0) + _new.edits"}
     touched = look_up(identified(ledger), combined, TRANSACTION, "inner")
     return touched.withColumns({name: F.expr(sql) for name, sql in changes.items()}).drop(TXN_KEY, "_new")
 
 
 def editing_batch(out: Outputs, edits: DataFrame) -> None:
-    """Validate the edit files of one stream batch and patch the ledger. A file that was seen before is ignored."""
-    books = out.books
-    edit_file = [HOUSEHOLD, "batch_id"]
-    if (seen := books.stored(SEEN_BATCHES).read(before=out.label)) is not None:
-        edits = look_up(edits, seen, edit_file, "left_anti")
+    """Validate the edits of one stream batch and patch the ledger. An edit that was seen before is ignored."""
+    books, edits = out.books, edits.dropDuplicates(["edit_no"])
+    if (seen := books.stored(SEEN_EDITS).read(before=out.label)) is not None:
+        edits = edits.join(seen, "edit_no", "left_anti")
     validated = materialize(validate_edits(edits, books.read(CATEGORIES), books.read(TAGS)))
     out.patch(EDIT_QUARANTINE, rejected_edits(validated))
-    out.patch(SEEN_BATCHES, validated.select(*edit_file).distinct())
-    out.patch(LEDGER, _rows_after_batches(books.ledger(["txn_id"], before=out.label), valid_edits(validated)))
+    out.patch(SEEN_EDITS, validated.select(*_REMEMBERED))
+
+    history = valid_edits(validated.select(*_REMEMBERED))
+    if seen is not None:
+        touched = history.select(*TRANSACTION).distinct()
+        history = history.unionByName(look_up(valid_edits(seen), touched, TRANSACTION, "left_semi"))
+    out.patch(LEDGER, _edited_rows(books.ledger(["txn_id"], before=out.label), history))
 
 
 def start_editing(books: Books, *, landing: str, options: StreamOptions = StreamOptions()) -> StreamingQuery:
     """Patch the stored ledger with edit batches as they are submitted, and quarantine the invalid edits.
 
-    landing: the folder whose subfolder edit_rows receives the edits, each batch_id whole
-    """
-    return start_batches(books, "editing", read_landed(books, landing, EDITS, options), editing_batch, options)
-
-
-def start_delivery_matching(
-    books: Books, *, landing: str, max_lateness: str | None = None, options: StreamOptions = StreamOptions()
-) -> StreamingQuery:
-    """Record every submitted edit, and every acknowledgement that came within an hour of its edit.
-
-    :func:`settle_deliveries` turns the record into outcomes.
-
-    landing: the folder whose subfolders edit_rows and delivery_acks receive the two streams
-    max_lateness: how late a row can land, such as "7 days"; this bounds the state, but later rows go unmatched
+    landing: the folder whose subfolder edit_rows receives the edits
     """
-    edits = read_landed(books, landing, EDITS, options).select("edit_no", HOUSEHOLD, "batch_id", "submitted_at")
-    acks = read_landed(books, landing, ACKS, options).selectExpr("edit_no as answered", "ack_id", "acked_at", "ok")
-    if max_lateness:
-        edits, acks = edits.withWatermark("submitted_at", max_lateness), acks.withWatermark("acked_at", max_lateness)
-    timely = F.expr(f"answered = edit_no and acked_at >= submitted_at and acked_at <= submitted_at + {ANSWER_DEADLINE}")
-    events = edits.join(acks, timely).drop("answered").unionByName(edits, allowMissingColumns=True)
-    return start(books, "delivery", events.writeStream.option("path", f"{books.home}/{DELIVERY_EVENTS}"), options)
-
-
-def settle_deliveries(books: Books, *, complete_until: datetime | None = None) -> JobResult:
-    """Write, once per edit, whether the service confirmed it within an hour, only failed it, or is overdue.
-
-    complete_until: the time up to which all answers have landed; by default the streams have ended
-    """
-    events = books.spark.read.schema(_EVENTS).parquet(f"{books.home}/{DELIVERY_EVENTS}")
-    if complete_until:
-        events = events.where(F.expr(f"submitted_at + {ANSWER_DEADLINE}") <= F.lit(complete_until))
-    if (settled := books.stored(DELIVERY_OUTCOMES).read()) is not None:
-        events = look_up(events, settled, ["edit_no"], "left_anti")
-    outcome = "case when bool_or(ok) then 'confirmed' when count(ack_id) > 0 then 'failed' else 'overdue' end"
-    outcomes = events.groupBy("edit_no", HOUSEHOLD, "batch_id").agg(
-        F.expr(f"{outcome} as outcome"),
-        F.expr("count(distinct ack_id) as timely_acks"),
-        F.expr("min(if(ok, unix_micros(acked_at) - unix_micros(submitted_at), null)) div 1000 as wait_ms"),
-    )
-    with Outputs(books) as out:
-        out.patch(DELIVERY_OUTCOMES, outcomes)
-    return out.result(books.stored(DELIVERY_OUTCOMES).read())
+    edits = read_landed(books, landing, EDITS, options)
+    return start_batches(books, "editing", edits, editing_batch, options, changes=[LEDGER])

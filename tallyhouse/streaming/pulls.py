@@ -22,7 +22,7 @@ from tallyhouse.schema import CELLS, DETAIL_CELLS, HOUSEHOLD, TRANSACTION
 from tallyhouse.sources import pages
 from tallyhouse.sources.books import CATEGORIES, LEDGER, PAGES, QUEUE, Books
 from tallyhouse.sources.pages import ARRIVAL
-from tallyhouse.streaming.runner import StreamOptions, read_landed, start, start_batches
+from tallyhouse.streaming.runner import StreamOptions, highest_number, read_landed, start, start_batches
 
 EXPORT = "streamed_export"
 QUEUE_RUNS = "queue_runs"
@@ -76,7 +76,7 @@ def _renew_queues(out: Outputs, parsed: DataFrame) -> None:
     kept = look_up(queue, runs.where("continued"), [HOUSEHOLD], "left_semi")
     rows = kept.unionByName(merges.rows_of_runs(parsed, runs).drop("run_id"), allowMissingColumns=True)
     # The row without number replaces a household's queue even if its latest pull is empty.
-    renewed = append_numbered(queue, rows, "queue_no", [*ARRIVAL, "queue_no"])
+    renewed = append_numbered(highest_number(out, QUEUE), rows, "queue_no", [*ARRIVAL, "queue_no"])
     out.patch(QUEUE, renewed.unionByName(runs.select(HOUSEHOLD), allowMissingColumns=True))
     out.patch(QUEUE_RUNS, runs.drop("continued"))
 
@@ -87,7 +87,7 @@ def refresh_batch(out: Outputs, parsed: DataFrame) -> None:
     _renew_queues(out, parsed)
     ledger = _with_arrival(out.books.ledger(["txn_id"], optional=True, before=out.label))
     changes = materialize(merges.upsert_changes(ledger, merges.latest_pulled(parsed)))
-    out.patch(LEDGER, merges.number_appended(ledger, changes).drop("action"))
+    out.patch(LEDGER, merges.number_appended(highest_number(out, LEDGER), changes).drop("action"))
     counts = [F.expr(f"count_if(action = '{action}') as {action}") for action in ("updated", "appended")]
     out.patch(REFRESH_COUNTS, changes.agg(F.lit(out.label).alias("batch"), *counts))
 
@@ -100,7 +100,7 @@ def start_refresh(books: Books, *, landing: str, options: StreamOptions = Stream
     landing: the folder whose subfolder export_pages receives the pages
     """
     parsed = pages.parse_pages(read_landed(books, landing, PAGES, options), pages.UNREVIEWED)
-    return start_batches(books, "refresh", parsed, refresh_batch, options)
+    return start_batches(books, "refresh", parsed, refresh_batch, options, changes=(LEDGER, QUEUE))
 
 
 def _newer_entries(incoming: DataFrame, counted: DataFrame | None) -> DataFrame:

@@ -11,8 +11,8 @@ from tallyhouse.runtime.sizing import is_small
 from tallyhouse.sources.books import Books
 from tallyhouse.streaming.runner import StreamOptions
 
-# Every state partition costs files per batch, which is all that a small replay would spend its time on.
-_SMALL_STATE_PARTITIONS = 4
+# Every state partition and bucket costs files, which is all that a small replay would spend its time on.
+_FOR_SMALL_TABLES = StreamOptions(state_partitions=4, buckets=4)
 
 
 def _slices(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
@@ -30,7 +30,7 @@ def replay(books: Books, start: Callable[..., StreamingQuery], arrival: Mapping[
     landing = new_folder(books.spark)
     tables = {table: books.read(table) for table in arrival}
     instalments = {table: _slices(rows, arrival[table], batches) for table, rows in tables.items()}
-    options = StreamOptions(state_partitions=_SMALL_STATE_PARTITIONS if all(map(is_small, tables.values())) else None)
+    options = _FOR_SMALL_TABLES if all(map(is_small, tables.values())) else StreamOptions()
     for batch in range(batches):
         for table, slices in instalments.items():
             slices[batch].write.mode("append").parquet(f"{landing}/{table}")

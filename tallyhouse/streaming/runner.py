@@ -2,14 +2,19 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from threading import Lock
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.jobs.outputs import Outputs, log
+from tallyhouse.operators.cleaning import conform
 from tallyhouse.runtime.scratch import materialize, scratch_scope
-from tallyhouse.sources.books import SCHEMAS, Books
+from tallyhouse.schema import HOUSEHOLD
+from tallyhouse.sources.books import SCHEMAS, Books, order_column
+from tallyhouse.sources.stored import Buckets
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = Lock()
@@ -17,18 +22,20 @@ _STARTING = Lock()
 
 @dataclass(frozen=True)
 class StreamOptions:
-    """How a stream is paced.
+    """How a stream is paced, and how it lays out its tables.
 
     every: keep running and look for files at this interval, such as "1 minute", instead of stopping when done
     files_per_batch: most landed files per batch
     state_partitions: partitions of a stream's state, fixed at its first start; by default the shuffle partitions
-    max_patches: batches after which a table's patches are folded into one full version
+    max_patches: batches after which a table's patches are folded into one
+    buckets: into how many groups of households the stored tables are split; a batch reads only the groups it touches
     """
 
     every: str | None = None
     files_per_batch: int | None = None
     state_partitions: int | None = None
     max_patches: int = 200
+    buckets: int = 1024
 
 
 def read_landed(books: Books, landing: str, table: str, options: StreamOptions) -> DataFrame:
@@ -55,6 +62,30 @@ def start(books: Books, name: str, writer: DataStreamWriter, options: StreamOpti
             books.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
+def _store_by_bucket(books: Books, table: str, buckets: Buckets) -> None:
+    """Write an existing table by bucket, unless it already lies so. Only now does a stream read all of it."""
+    stored = books.by_bucket(buckets).stored(table)
+    base = [version for version in stored.current() if version.kind == "full"]
+    if not base or buckets.column not in stored.load(*base).columns:
+        rows = books.read(table, optional=True)
+        stored.replace(conform(rows, [order_column(table), HOUSEHOLD, "txn_id"], table))
+
+
+def highest_number(out: Outputs, table: str) -> DataFrame:
+    """One row with the highest number in a table that a stream changes, as it was before the current batch.
+
+    The number is stored with the version that it holds for, so only versions that were written since are read.
+    """
+    all_households, column = out.books.by_bucket(None), order_column(table)
+    stored, mark = all_households.stored(table), all_households.stored(f"highest_{table}")
+    versions, known = stored.current(before=out.label), mark.current()
+    checked = int(known[0].label) if known else 0
+    if newer := [stored.load(version).select(column) for version in versions if version.number > checked]:
+        numbers = reduce(DataFrame.union, [*newer, *map(mark.load, known)])
+        mark.replace(numbers.agg(F.max(column).alias(column)), str(versions[-1].number))
+    return mark.read()
+
+
 def start_batches(
     books: Books,
     name: str,
@@ -62,6 +93,7 @@ def start_batches(
     handle: Callable[[Outputs, DataFrame], None],
     options: StreamOptions,
     *,
+    changes: Sequence[str] = (),
     keys: Mapping[str, Sequence[str]] | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
@@ -70,15 +102,24 @@ def start_batches(
     A write whose label is already stored is skipped. If ``handle`` also reads tables as they were ``before`` its
     label, a batch that is repeated after a crash completes exactly the writes that were missing. ``keys`` names
     the keys of those outputs whose patches replace rows instead of adding them.
+
+    The books of those outputs read only the buckets of the batch's households. ``changes`` names the ledger or the
+    queue if the stream changes them, as they are then stored by bucket first.
     """
+    buckets = Buckets(options.buckets)
+    for table in changes:
+        _store_by_bucket(books, table, buckets)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(books.spark):
             rows = materialize(batch, books.spark)
-            with Outputs(books, f"{name}-{batch_id}") as out:
+            touched = Buckets(buckets.count, rows.agg(F.collect_set(buckets.of_row())).first()[0])
+            with Outputs(books.by_bucket(touched), f"{name}-{batch_id}") as out:
                 handle(out, rows)
             for table in out.written:
-                books.fold_patches(table, (keys or {}).get(table, ()), options.max_patches)
+                stored = books.by_bucket(buckets).stored(table, keys=(keys or {}).get(table, ()))
+                if sum(version.kind == "patch" for version in stored.current()) > options.max_patches:
+                    stored.fold()
             log.info("%s: %s", out.label, out.figures)
 
     return start(books, name, stream.writeStream.outputMode(output_mode).foreachBatch(on_batch), options)
