@@ -62,6 +62,37 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scanned_rows(rows: DataFrame) -> list[int]:
+    """Run a query, and give the number of rows that each of its file scans read."""
+    rows.collect()
+    counts, nodes = [], [rows._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            counts.append(node.metrics().apply("numOutputRows").value())
+        elif kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        for inputs in (node.children(), node.subqueries()):
+            nodes += [inputs.apply(place) for place in range(inputs.size())]
+    return counts
+
+
+def upload(content: str | bytes | None, kind: str = "ledger", name: str = "file.csv", **columns: Any) -> dict[str, Any]:
+    """An uploaded file."""
+    encoded = content.encode() if isinstance(content, str) else content
+    return {"file_kind": kind, "file_name": name, "content": encoded, **columns}
+
+
+def saved(path: Path, text: str, encoding: str = "utf-8") -> Path:
+    """Save a loose file, and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(text, encoding=encoding)
+    return path
+
+
 def write_table(path: Path, table: str, records: Iterable[Record], without: Sequence[str] = ()) -> None:
     """Write one table. Rows are numbered in order and belong to household 1 unless they say otherwise."""
     rows = [{order_column(table): number, "household_id": 1, **record} for number, record in enumerate(records, 1)]

@@ -10,7 +10,7 @@ from tallyhouse.cli import JOBS, main
 from tallyhouse.jobs import exports
 from tallyhouse.jobs.loading import load_files
 from tallyhouse.sources.books import ACCOUNTS, CATEGORIES, EDITS, LEDGER, PAGES, QUEUE
-from tests.support import page, read_csv, result, values
+from tests.support import page, read_csv, result, saved, values
 
 LEDGER_FILE = """Transaction ID,Date,merchant_name,Amount,Category,Needs Review,Receipt
 a,2026-01-05,Café Été,-4.50,Uncategorized,True,r-1
@@ -27,12 +27,6 @@ def run(spark, tmp_path, capsys):
     return run_job
 
 
-def saved(path, text, encoding="utf-8"):
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text(text, encoding=encoding)
-    return path
-
-
 @pytest.mark.parametrize("job", JOBS)
 def test_every_job_explains_itself(job, capsys):
     with pytest.raises(SystemExit) as stopped:

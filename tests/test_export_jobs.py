@@ -8,11 +8,12 @@ import pytest
 
 from tallyhouse import Books, MissingColumnsError
 from tallyhouse.jobs import exports, upkeep
+from tallyhouse.jobs.loading import load_files
 from tallyhouse.schema import HEADERS
 from tallyhouse.sources.books import LEDGER, PAGES
 from tallyhouse.sources.files import read_name_id_map
 from tallyhouse.sources.formats import read_ledger_export
-from tests.support import categories, page, read_csv, read_json, read_text, result, txn, values, write_table
+from tests.support import categories, page, read_csv, read_json, read_text, result, saved, txn, values, write_table
 
 
 def test_a_full_pull_becomes_flat_and_nested_files(make_books):
@@ -37,10 +38,66 @@ def test_a_full_pull_becomes_flat_and_nested_files(make_books):
     assert reasons == [(2, "empty body"), (3, "not valid JSON"), (4, "no results array")]
 
 
-def test_pulled_amounts_keep_every_digit(make_books):
-    body = '{"allTransactions": {"results": [{"id": 200000000000186558, "amount": 1234567890123456.78}]}}'
-    rows = exports.export_transactions(make_books(export_pages=[page(body, "full")])).rows
-    assert values(rows, "txn_id", "amount") == [("200000000000186558", Decimal("1234567890123456.78"))]
+def test_pulled_numbers_keep_their_text_even_beside_a_field_of_the_wrong_type(make_books):
+    results = [
+        '{"id": 200000000000186558, "amount": 1234567890123456.78, "plaidName": 12345678.5}',
+        '{"id": "b", "amount": 1.00499999999999999999, "plaidName": 12.50, "category": 7, "tags": {}}',
+    ]
+    pages = [page(f'{{"allTransactions": {{"results": [{each}]}}}}', "full") for each in results]
+    assert values(exports.export_transactions(make_books(export_pages=pages)).rows, "txn_id", "amount", "raw_name") == [
+        ("200000000000186558", Decimal("1234567890123456.78"), "12345678.5"),
+        ("b", Decimal("1.00"), "12.50"),
+    ]
+
+
+@pytest.mark.parametrize("job", [exports.export_transactions, exports.back_up_transactions])
+def test_a_page_must_be_one_whole_json_value(make_books, job):
+    whole = '{"allTransactions":{"results":[{"id":"b"}]}}'
+    endings = [',"x":1', f',"value":{whole}', '},"x":{"y":null', "}}", ',"whole":true}', " x", f" {whole}", "]", ","]
+    books = make_books(export_pages=[page(f" {whole}{ending}\n", "full") for ending in ("", *endings)])
+    assert values(job(books).rows, "page_id") == [1]
+    assert values(books.stored(exports.PAGE_QUARANTINE).read(), "page_id") == list(range(2, len(endings) + 2))
+
+
+def test_a_backup_loses_no_field_and_no_digit(spark, tmp_path):
+    results = [
+        r'{"id": "a", "pending": true, "Pending": "true", "amount": 1234567890123456.780, "needsReview": "yes", '
+        r'"a/b~": {"deep": [[], {}, [null, "{}", -1e2]], "": "x"}, "twice": 1, "twice": " s\"n1\u00e9\n"}',
+        '"n5"',
+        "7.50",
+        "null",
+        "{}",
+    ]
+    body = f'{{"allTransactions": {{"results": [{", ".join(results)}]}}}}'
+    books = Books(spark, str(tmp_path))
+    load_files(books, table=PAGES, paths=[saved(tmp_path / "7" / "page.json", body)])
+    job = exports.back_up_transactions(books)
+    assert job.figures == {"total": 5, "unreviewed": 1}
+
+    def exactly(text):
+        return json.loads(text, parse_float=lambda number: (number,))
+
+    lines = read_text(job.written["backup/all_transactions.json"]).splitlines()
+    assert [exactly(line)["result"] for line in lines] == list(map(exactly, results))
+    assert read_text(job.written["backup/unreviewed_transactions.json"]).splitlines() == lines[:1]
+    assert values(job.rows, "result_no", "path", "json_type", "text_value", "number_value") == [
+        (1, "/Pending", "string", "true", None),
+        (1, "/amount", "number", None, 1234567890123456.78),
+        (1, "/a~1b~0/", "string", "x", None),
+        (1, "/a~1b~0/deep/0", "array", None, None),
+        (1, "/a~1b~0/deep/1", "object", None, None),
+        (1, "/a~1b~0/deep/2/0", "null", None, None),
+        (1, "/a~1b~0/deep/2/1", "string", "{}", None),
+        (1, "/a~1b~0/deep/2/2", "number", None, -100),
+        (1, "/id", "string", "a", None),
+        (1, "/needsReview", "string", "yes", None),
+        (1, "/pending", "boolean", "true", None),
+        (1, "/twice", "string", ' s"n1é\n', None),
+        (2, "", "string", "n5", None),
+        (3, "", "number", None, 7.5),
+        (4, "", "null", None, None),
+        (5, "", "object", None, None),
+    ]
 
 
 def test_a_full_pull_can_replace_the_pulled_households(make_books):

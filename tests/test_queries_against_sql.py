@@ -7,9 +7,12 @@ from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.plans.catalog import all_queries
+from tallyhouse.runtime.sizing import SMALL_INPUT_BYTES
 from tests.support import AS_IF_LARGE, COMPILED, assert_same_rows, run_sql, settings
+from tests.worked_examples import WORKED_EXAMPLES
 
 QUERIES = all_queries()
 STATED = {
@@ -21,6 +24,22 @@ STATED = {
 UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
+def unwanted_operators(rows):
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    return [operator for operator in UNWANTED_OPERATORS if operator in plan]
+
+
+def checking_the_plan(write):
+    """Most work happens in the tables that a job writes on its way, so their plans are checked like the last one."""
+
+    def checked(writer, *arguments, **options):
+        if writer._spark.conf.get(SMALL_INPUT_BYTES, None) == "0":
+            assert not unwanted_operators(writer._df)
+        write(writer, *arguments, **options)
+
+    return checked
+
+
 @pytest.fixture(scope="module")
 def runs(request, spark, sample_dir, odd_dir):
     """The selected cases, started several at a time: on tables this small, a query spends its time planning."""
@@ -30,26 +49,31 @@ def runs(request, spark, sample_dir, odd_dir):
         session = spark.newSession()
         with settings(session, changes):
             rows = QUERIES[name](session, folder)
-            return folder, rows.toArrow(), rows._jdf.queryExecution().executedPlan().toString()
+            return folder, rows.toArrow(), unwanted_operators(rows)
 
     cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patches:
+        for method in ("save", "parquet"):
+            patches.setattr(DataFrameWriter, method, checking_the_plan(getattr(DataFrameWriter, method)))
+        pool = ThreadPoolExecutor(4)
+        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["realistic", "hostile"])
 @pytest.mark.parametrize("name", STATED)
 def test_same_rows(runs, name, tables):
-    folder, actual, plan = runs.pop((name, tables)).result()
+    folder, actual, unwanted = runs.pop((name, tables)).result()
     expected = run_sql(STATED[name], folder)
     assert expected.num_rows
     assert_same_rows(actual, expected)
-    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
+    assert not unwanted
 
 
-def test_only_file_parsing_estimates_and_models_lack_sql():
-    assert set(QUERIES) - set(STATED) == {
+def test_every_other_query_is_checked_in_another_way():
+    assert set(QUERIES) - set(STATED) - set(WORKED_EXAMPLES) == {
+        "backup_pulled_transactions",
+        "import_older_edit_files",
         "import_ledger_files",
         "upload_file_audit",
         "import_edit_files",

@@ -11,7 +11,7 @@ from tallyhouse import Books, MissingColumnsError, SetupError
 from tallyhouse.operators.cleaning import conform
 from tallyhouse.operators.reports.totals import group_net_by_year
 from tallyhouse.runtime.scratch import materialize, scratch_scope, shared_folder
-from tallyhouse.runtime.sizing import is_small
+from tallyhouse.runtime.sizing import input_bytes, is_small
 from tallyhouse.sources.books import CATEGORIES, LEDGER, PAGES
 from tallyhouse.sources.pages import parse_pages
 from tallyhouse.sources.stored import StoredTable
@@ -56,6 +56,10 @@ def test_the_newest_patch_of_a_key_wins(table, pairs):
     table.patch(pairs(("c", 6), ("c", 7)), "two")
     assert values(table.read(initial), "value") == [3, 4, 6, 7]
     assert values(table.read(initial, before="two"), "value") == [3, 4, 5]
+    table.fold()
+    table.patch(pairs(("b", 8)))
+    assert [version.kind for version in table.current()] == ["folded", "patch"]
+    assert values(table.read(initial), "value") == [4, 6, 7, 8]
     table.replace(pairs(("z", 0)))
     assert values(table.read(initial), "value") == [0]
 
@@ -88,6 +92,11 @@ def test_an_input_of_unknown_size_is_not_small(spark):
     assert is_small(materialize(unknown))
 
 
+def test_a_table_that_compresses_well_is_not_small(spark):
+    repetitive = materialize(spark.range(2_000_000).selectExpr("'the same in every row' as text"))
+    assert input_bytes(repetitive) < 100_000 and not is_small(repetitive)
+
+
 def test_headers_are_conformed_and_extras_kept(spark):
     rows = spark.createDataFrame(
         [("x", "t1", 5, "Food", "r")], ["id", " transaction ID ", "AMOUNT", "Group Name", "Receipt no."]

@@ -5,12 +5,13 @@ from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.jobs.review import search_ledger
 from tallyhouse.sources.books import ACKS, EDITS, LEDGER, PAGES
-from tallyhouse.streaming import edits, pulls, series
+from tallyhouse.streaming import delivery, edits, pulls, series
 from tallyhouse.streaming.runner import StreamOptions
-from tests.support import NOON, ack, categories, edit, page, result, terms, txn, values, write_table
+from tests.support import NOON, ack, categories, edit, page, result, scanned_rows, terms, txn, values, write_table
 
 
 class Feed:
@@ -20,7 +21,7 @@ class Feed:
         self.books = books
         self.start = start
         self.landing = Path(books.home).parent / "landing"
-        self.arguments = {"options": StreamOptions(state_partitions=2)} | arguments
+        self.arguments = {"options": StreamOptions(state_partitions=2, buckets=8)} | arguments
         self.numbers = count()
 
     def land(self, table, *rows):
@@ -95,7 +96,7 @@ def test_folding_patches_changes_no_row(make_books):
     feed = Feed(books, pulls.start_refresh, options=StreamOptions(max_patches=1))
     feed.land(PAGES, page([result("a", amount=-1)], page_id=1), page([], page_id=2, household_id=2)).run()
     feed.land(PAGES, page([result("a", amount=-2)], page_id=3, run_id=2)).run().crash_and_resume()
-    assert [version.kind for version in books.stored(LEDGER).current()] == ["full"]
+    assert [version.kind for version in books.stored(LEDGER).current()] == ["full", "folded"]
     assert values(books.ledger(), "txn_id", "amount") == [("a", "-2"), ("kept", "-10.00")]
     assert values(books.queue(), "txn_id", "amount") == [("a", "-2")]
 
@@ -139,19 +140,59 @@ def test_edit_batches_build_on_each_other_in_any_order(make_books):
     assert search_ledger(books, patterns=["early"]).figures["matches"] == 1
 
 
-@pytest.mark.parametrize("max_lateness", [None, "7 days"])
-def test_each_delivery_is_settled_once(make_books, max_lateness):
+def test_an_edit_batch_that_is_split_over_stream_batches_loses_nothing(make_books):
+    books = make_books(ledger_rows=[txn("a", notes="old"), txn("b")])
+    feed = Feed(books, edits.start_editing, options=StreamOptions(files_per_batch=1))
+    feed.land(EDITS, edit("a", notes="superseded", amount="-1"), edit("b", merchant="First file"))
+    feed.land(EDITS, edit("a", amount="-2") | {"edit_no": 3}).run()
+    assert values(books.ledger(), "txn_id", "notes", "merchant", "amount", "edits_applied") == [
+        ("a", "old", "Shop", "-2", 1),
+        ("b", None, "First file", "-10.00", 1),
+    ]
+
+
+@pytest.mark.parametrize("table, start", [(PAGES, pulls.start_refresh), (EDITS, edits.start_editing)])
+def test_a_batch_reads_only_the_bucket_of_its_household(make_books, monkeypatch, table, start):
+    def change(number):
+        if table == PAGES:
+            return page([result("t0", amount=-number), result(f"new {number}")], page_id=number)
+        return edit("t0", batch_id=number, amount=f"-{number}") | {"edit_no": number}
+
+    books = make_books(ledger_rows=[txn(f"t{row % 25}", household_id=row // 25) for row in range(2000)])
+    feed, scanned, save = Feed(books, start).land(table, change(1)).run(), [], DataFrameWriter.save
+
+    def measured_save(writer, path, **options):
+        scanned.extend(scanned_rows(writer._df))
+        save(writer, path, **options)
+
+    for method in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, method, measured_save)
+    feed.land(table, change(2)).run()
+    assert 25 <= max(scanned) <= 2000 / 4
+    assert values(books.ledger().where("amount = '-2'"), "household_id", "txn_id") == [(1, "t0")]
+    assert books.ledger().select("row_no").distinct().count() == 2000 + 2 * (table == PAGES)
+
+
+def test_each_delivery_is_settled_once_and_only_open_events_are_kept(make_books):
     books = make_books()
-    feed = Feed(books, edits.start_delivery_matching, max_lateness=max_lateness)
+    feed = Feed(books, delivery.start_delivery_matching)
+    expected = [(1, "failed", 1, None), (2, "overdue", 0, None), (3, "confirmed", 1, 1)]
+
+    def settle(complete_until=None):
+        outcomes = delivery.settle_deliveries(books, complete_until=complete_until).rows
+        still_open = books.stored(delivery.SETTLEMENT).read().where("outcome is null")
+        return values(outcomes, "edit_no", "outcome", "timely_acks", "wait_ms"), values(still_open, "edit_no")
+
     feed.land(EDITS, edit("a"), edit("b")).land(ACKS, ack(3, seconds=7200.0019), ack(1, ok=False)).run()
+    feed.land(ACKS, ack(2, seconds=3601) | {"ack_id": 3}, ack(1, ok=False)).run().crash_and_resume()
+    assert settle(NOON + timedelta(minutes=30)) == ([], [1, 1, 2, 2, 3])
+    assert settle(NOON + timedelta(minutes=90)) == (expected[:2], [3])
+
     afternoon = edit("c") | {"edit_no": 3, "submitted_at": NOON + timedelta(hours=2)}
-    feed.land(EDITS, afternoon).land(
-        ACKS, ack(2, seconds=3601) | {"ack_id": 3}, ack(1, ok=False)
-    ).run().crash_and_resume()
-    expected = [(1, "failed", 1, None), (2, "overdue", 0, None), (3, "confirmed", 1, 1)]
-    for complete_until, settled in ((NOON + timedelta(hours=1), 2), (None, 3), (None, 3)):
-        outcomes = edits.settle_deliveries(books, complete_until=complete_until).rows
-        assert values(outcomes, "edit_no", "outcome", "timely_acks", "wait_ms") == expected[:settled]
+    feed.land(EDITS, edit("a"), afternoon).run()
+    Path(books.stored(delivery.DELIVERY_OUTCOMES).current()[-1].folder, "_SUCCESS").unlink()
+    assert settle() == settle() == (expected, [])
+    assert not list(Path(books.home).glob("checkpoints/delivery/state"))
 
 
 def test_a_series_survives_restarts_and_only_changes_are_published(make_books):

@@ -15,15 +15,11 @@ from tallyhouse import Books
 from tallyhouse.jobs import upkeep
 from tallyhouse.plans import ingest
 from tallyhouse.schema import ALIASES, CELLS, CORE_CELLS, EDITABLE_CELLS, HEADERS
-from tests.support import values, write_tables
+from tests.support import upload, values, write_tables
 
 CORE_HEADER = "Transaction ID,Date,Amount,Category"
 
 
-def upload(content, kind="ledger", name="file.csv"):
-    return {"file_kind": kind, "file_name": name, "content": content.encode() if isinstance(content, str) else content}
-
-
 def hostile_files():
     dice = random.Random(0)
     spellings = [
@@ -36,6 +32,8 @@ def hostile_files():
         "",
         '"Amount"',
         "Date",
+        "Category ID",
+        "needs_review",
     ]
     files = [
         upload(content) for content in (None, b"", codecs.BOM_UTF8, "\n\r\n", CORE_HEADER, codecs.BOM_UTF8 + b"\xe9")
@@ -49,6 +47,9 @@ def hostile_files():
     edits = [
         '[{"id": 12, "Amount": -1.5, "Needs Review": false, "Notes": null, "notes": "ignored"}, {}]',
         '[{"Transaction ID": "", "id": "a", "Tags": ""}, {"Transaction ID": " ", "id": "b"}]\n',
+        '[{"id": 9007199254740993, "Amount": 1234567890123456.78, "Merchant": 12345678.5, "Notes": 12.50 }]',
+        '[{"Amount": 1.00499999999999999999, "Notes": "a \\" 5, \\\\", "Tags": -0.0e+7}]',
+        *('[{"id":"9","Notes":"x"}],"other":1', '[{"id":"9"}],"value":[]', '[{"id": 01}]', "[{1: 2}]", '[{"id": 1.}]'),
         *("[]", "", "null", '{"id": "a"}', '[{"id": "a"}', '[{"id": "a"}] x', '[{"id": "a"},]', "[{'id': 'a'}]"),
         *(
             '[{"id": "a"}, null]',
@@ -124,7 +125,7 @@ def edits_in(name, text):
         header, records = header_and_records(text)
         return [dict(zip(header, record + [None] * len(header))) for record in records]
     try:
-        parsed = json.loads(text, parse_constant=int)
+        parsed = json.loads(text, parse_constant=int, parse_float=str, parse_int=str)
     except ValueError:
         return []
     if not (
@@ -150,6 +151,29 @@ def test_edit_records(spark, folder):
     assert values(edits, "file_id", "record_no", "txn_id", "present", *EDITABLE_CELLS) == expected
 
 
+def test_older_edit_records(spark, folder):
+    headers = ["id,transaction id,transaction_id", "merchant_name,merchant", "category_id,category id", "notes"]
+    headers += ["hide_from_reports,hide from reports", "needs_review,needs review"]
+    columns, expected = ["txn_id", "merchant", "category_id", "notes", "hidden", "needs_review"], []
+    for file, _, text in (each for kind in ("ledger", "edits") for each in decoded_files(folder, kind)):
+        if not file["file_name"].lower().endswith(".csv"):
+            continue
+        header, records = header_and_records(text)
+        found = {name.strip().lower(): place for place, name in enumerate(header)}
+        places = [next((found[name] for name in names.split(",") if name in found), None) for names in headers]
+        if None in (places[0], places[-1]):
+            problem = "no_id_column" if places[0] is None else "no_review_column"
+            expected.append((file["file_id"], 0, problem, *[None] * 8))
+            continue
+        present = ",".join(column for column, place in zip(columns[1:], places[1:]) if place is not None)
+        for number, record in enumerate(records, 1):
+            cells = [dict(enumerate(record)).get(place) or None for place in places]
+            to_push = bool((cells[0] or "").strip()) and (cells[-1] or "").strip().lower() in ("false", "0", "no", "n")
+            expected.append((file["file_id"], number, None, present, to_push, *cells))
+    edits = ingest.import_older_edit_files(spark, folder)
+    assert values(edits, "file_id", "record_no", "problem", "present", "to_push", *columns) == sorted(expected)
+
+
 def test_typed_edits_tell_cleared_from_absent(spark, make_books):
     text = '[{"id": 7, "Needs Review": 1, "Notes": "", "Amount": 1e3, "Date": "1/2/24"}, {"id": "b"}]'
     edits = ingest.import_edit_files(spark, make_books(uploaded_files=[upload(text, "edits", "e.json")]))
