@@ -1,10 +1,9 @@
 """Looking at folders through Hadoop, so that local paths, HDFS and object stores behave alike."""
 
+from collections.abc import Iterable
 from contextlib import closing
-from functools import lru_cache
 from typing import Any
 
-from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -28,12 +27,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-@lru_cache(maxsize=1024)
-def parquet_rows(context: SparkContext, files: tuple[str, ...], total_bytes: int) -> int:
-    """The rows that the footers of some Parquet files declare. Their size tells rewritten files from known ones."""
-    names = ("hadoop.fs.Path", "parquet.hadoop.ParquetFileReader")
-    (path, reader), uri = (getattr(context._jvm, f"org.apache.{name}") for name in names), context._jvm.java.net.URI
-    configuration, total = context._jsc.hadoopConfiguration(), 0
+def parquet_rows(spark: SparkSession, files: Iterable[str]) -> int:
+    """The rows that the footers of some Parquet files, given by their URIs, declare."""
+    names = ("java.net.URI", "org.apache.hadoop.fs.Path", "org.apache.parquet.hadoop.ParquetFileReader")
+    uri, path, reader = (getattr(spark._jvm, name) for name in names)
+    configuration, total = spark._jsc.hadoopConfiguration(), 0
     for file in files:
         with closing(reader.open(configuration, path(uri(file)))) as footer:
             total += footer.getRecordCount()

@@ -3,6 +3,7 @@
 Both plans give the same rows. The checks read the plan and the footers of a few files, and start no Spark job.
 """
 
+from math import inf
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,9 @@ DEFAULT_LIMITS = {SMALL_INPUT_BYTES: 8 * 2**20, MAX_GROUP_ROWS: 250_000, MAX_INL
 
 _BYTES_WORTH_A_TASK = 192 * 2**10
 _MAX_FOOTERS = 64
+_MAX_KNOWN_INPUTS = 10_000
+
+_known_rows: dict[tuple[int, int], float] = {}
 
 
 def limit(rows: DataFrame, setting: str) -> int:
@@ -40,21 +44,26 @@ def input_bytes(rows: DataFrame) -> int:
     return max(map(_bytes, _inputs(rows)))
 
 
-def _has_few_rows(rows: DataFrame, source: Any) -> bool:
-    """Compression hides how many rows a Parquet file holds, so its footer is asked. Elsewhere a row takes a byte."""
-    most = limit(rows, MAX_GROUP_ROWS)
-    if source.nodeName() != "LogicalRelation" or source.relation().toString() != "parquet":
-        return _bytes(source) <= most
-    files = source.relation().inputFiles()
-    if len(files) > _MAX_FOOTERS:
-        return False
-    return parquet_rows(rows.sparkSession.sparkContext, tuple(files), _bytes(source)) <= most
+def _most_rows(rows: DataFrame, source: Any, size: int) -> float:
+    """Compression hides how many rows Parquet files hold, so their footers are asked. Elsewhere a row takes a byte."""
+    if source.nodeName() != "LogicalRelation":
+        return size
+    files = source.relation()
+    if (identity := (files.hashCode(), size)) not in _known_rows:
+        if len(_known_rows) >= _MAX_KNOWN_INPUTS:
+            _known_rows.clear()
+        if files.toString() != "parquet":
+            return size
+        paths = files.inputFiles()
+        _known_rows[identity] = parquet_rows(rows.sparkSession, paths) if len(paths) <= _MAX_FOOTERS else inf
+    return _known_rows.get(identity, inf)
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether each input has so few bytes and rows that one task could take them all, and so any one group."""
-    most_bytes = limit(rows, SMALL_INPUT_BYTES)
-    return all(_bytes(source) < most_bytes and _has_few_rows(rows, source) for source in _inputs(rows))
+    most_bytes, most_rows = limit(rows, SMALL_INPUT_BYTES), limit(rows, MAX_GROUP_ROWS)
+    sized = ((source, _bytes(source)) for source in _inputs(rows))
+    return all(size < most_bytes and _most_rows(rows, source, size) <= most_rows for source, size in sized)
 
 
 def is_broadcast(rows: DataFrame) -> bool:
