@@ -1,6 +1,6 @@
 """Ready-made queries: each takes a session and a folder of tables (or books), and returns one DataFrame.
 
 A query that stands for a whole job runs that job with its usual options, leaves the job's files in scratch
-space, and returns its main table. Beside each module lies a ``*_sql`` module that states the same results in
+space, and returns its main table. Beside each module lies a ``*_sql`` module that states most of its results in
 DuckDB's SQL, written independently as a check on the Spark code.
 """
