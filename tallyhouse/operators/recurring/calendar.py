@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.literals import constant
+from tallyhouse.operators.cleaning import evaluate_once
 from tallyhouse.operators.keyed import look_up
 from tallyhouse.operators.recurring.options import RecurringOptions
 from tallyhouse.operators.recurring.scoring import CADENCE_BANDS
@@ -24,7 +25,7 @@ def bill_calendar(series: DataFrame, options: RecurringOptions, months_ahead: in
     ``needed_by_then`` sums all of the household's bills up to and including that day.
     """
     step = F.try_element_at(constant(_STEPS, "map<string,struct<days:int,months:int>>"), "cadence")
-    bills = series.where("status = 'Active'").withColumn("step", step).where("step is not null")
+    bills = evaluate_once(series, step=F.when(F.col("status") == "Active", step)).where("step is not null")
     turns = F.expr(f"sequence(1, int((idle_days + {31 * months_ahead}) div (step.days + 28 * step.months)) + 1)")
     due = materialize(
         bills.withColumn("turn", F.explode(turns))

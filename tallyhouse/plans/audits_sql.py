@@ -100,11 +100,26 @@ FROM used u LEFT JOIN accepted a
 GROUP BY ALL HAVING count(*) FILTER (name = used_name) = 0
 """
 
-DUPLICATE_CHARGES_SQL = f"""{TABLES_SQL},
+_CHARGES_SQL = f"""{TABLES_SQL},
 charges AS (
     SELECT household_id, row_no, day, money, lower({label("account")}) AS account,
            lower({clean("merchant")}) AS merchant
-    FROM current_rows WHERE day IS NOT NULL AND money < 0)
+    FROM current_rows WHERE day IS NOT NULL AND money < 0)"""
+
+DUPLICATE_CHARGE_RUNS_SQL = f"""{_CHARGES_SQL},
+breaks AS (
+    SELECT *, coalesce(day - lag(day) OVER alike > 3, true) AS starts_run FROM charges WHERE merchant IS NOT NULL
+    WINDOW alike AS (PARTITION BY household_id, money, account, merchant ORDER BY day, row_no)),
+runs AS (
+    SELECT *, count_if(starts_run) OVER (ORDER BY household_id, money, account, merchant, day, row_no) AS run_no
+    FROM breaks)
+SELECT row_no, household_id, merchant, day AS txn_date, money AS amount, first(row_no) OVER run AS first_row_no,
+       first(day) OVER run AS first_date, row_number() OVER run AS run_pos,
+       count(*) OVER (PARTITION BY run_no) AS run_size
+FROM runs WINDOW run AS (PARTITION BY run_no ORDER BY day, row_no)
+"""
+
+DUPLICATE_CHARGES_SQL = f"""{_CHARGES_SQL}
 SELECT household_id, a.row_no AS first_row_no, b.row_no AS second_row_no, merchant, money AS amount,
        a.day AS first_date,
        (b.day - a.day)::INT AS days_apart

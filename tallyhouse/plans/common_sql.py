@@ -152,7 +152,7 @@ result_cells AS (
     SELECT * EXCLUDE (r), r ->> '$.id' AS txn_id, r ->> '$.account.displayName' AS account, r ->> '$.date' AS txn_date,
            coalesce(nullif(r ->> '$.merchant.name', ''), r ->> '$.merchantName') AS merchant,
            coalesce(nullif(r ->> '$.plaidName', ''), r ->> '$.originalName') AS raw_name,
-           r ->> '$.amount' AS amount, r ->> '$.category.name' AS category,
+           r ->> '$.amount' AS amount, r ->> '$.category.name' AS category, r ->> '$.account.id' AS account_id,
            array_to_string(list_filter(json_extract_string(r, '$.tags[*].name'), lambda tag: tag <> ''), ',') AS tags,
            r ->> '$.notes' AS notes, r ->> '$.hideFromReports' AS hidden, r ->> '$.needsReview' AS needs_review
     FROM (SELECT page_id, household_id, run_id, pull_kind, fetched_at,

@@ -186,3 +186,24 @@ SELECT household_id, year(day)::INT AS txn_year, group_name, count(*) AS txn_cou
 FROM {interpreted(_patched(interpreted("refreshed"), "row_no", "accepted_edits"))}
 WHERE day IS NOT NULL AND money IS NOT NULL GROUP BY ALL
 """
+
+
+def _three_way(cell: str) -> str:
+    edit, base, remote = (meaning(cell, f"{side}.{cell}") for side in "elr")
+    is_set = f"({clean(f'e.{cell}')} IS NOT NULL OR '{cell}' NOT IN ('hidden', 'notes', 'needs_review'))"
+    return f"""
+    SELECT edit_no, '{cell}' AS field, household_id, id AS txn_id, row_no, page_id, nullif(e.{cell}, '') AS edit_value,
+           nullif(l.{cell}, '') AS base_value, nullif(r.{cell}, '') AS remote_value,
+           CASE WHEN row_no IS NULL OR page_id IS NULL THEN 'unchecked'
+                WHEN {edit} IS NOT DISTINCT FROM {remote} THEN 'agreed'
+                WHEN {remote} IS NOT DISTINCT FROM {base} THEN 'send'
+                WHEN {edit} IS NOT DISTINCT FROM {base} THEN 'stale' ELSE 'conflict' END AS verdict
+    FROM valid_edits e LEFT JOIN current_rows l USING (household_id, id) LEFT JOIN pulled r USING (household_id, id)
+    WHERE NOT delivered AND list_contains(present, '{cell}') AND {is_set}"""
+
+
+REBASE_PENDING_EDITS_SQL = f"""{TABLES_SQL},
+pulled AS {last_of_each("results", "page_id", "result_no")}
+SELECT *, bool_or(verdict = 'conflict') OVER (PARTITION BY edit_no) AS held
+FROM ({" UNION ALL ".join(map(_three_way, EDITABLE))})
+"""

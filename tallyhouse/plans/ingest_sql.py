@@ -8,6 +8,7 @@ from tallyhouse.plans.common_sql import (
     clean,
     invalid,
     label,
+    last_of_each,
     tag_list,
     trim,
     typed_cells,
@@ -91,3 +92,21 @@ FROM (SELECT max(row_no) AS row_no, count(*) AS copies, count(DISTINCT [{", ".jo
       FROM ledger GROUP BY household_id, id, CASE WHEN id IS NULL THEN ledger.row_no END)
 JOIN ledger l USING (row_no)
 """
+
+_LIKENESS = f"household_id, day, money, lower({label('account')}) AS account, lower({label('raw_name')}) AS raw_name"
+
+RESTORE_LOST_IDS_SQL = rf"""{TABLES_SQL},
+damaged AS (
+    SELECT row_no, txn_id, {_LIKENESS} FROM ledger WHERE id IS NULL OR regexp_full_match(id, '\d+(\.\d+)?[Ee]\+\d+')),
+candidates AS (
+    SELECT id, {_LIKENESS}
+    FROM {last_of_each("results", "page_id", "result_no")} ANTI JOIN ledger USING (household_id, id)),
+matches AS (
+    SELECT row_no, household_id, txn_id, id, count(*) OVER (PARTITION BY household_id, id) AS rivals
+    FROM damaged LEFT JOIN candidates USING (household_id, day, money, account, raw_name))
+SELECT row_no, household_id, txn_id AS old_id, count(id) AS match_count,
+       CASE WHEN match_count = 0 THEN 'unmatched' WHEN match_count = 1 AND max(rivals) = 1 THEN 'restored'
+            ELSE 'ambiguous' END AS status,
+       if(status = 'restored', max(id), NULL) AS restored_id
+FROM matches GROUP BY row_no, household_id, txn_id
+"""

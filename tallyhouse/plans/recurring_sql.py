@@ -284,3 +284,16 @@ SELECTION_AUDIT_SQL = _BY_GROUP_SQL + " UNION ALL ".join(
     """
     for list_name, column in (("recurring_groups", "group_name"), ("recurring_categories", "category"))
 )
+
+BILL_CALENDAR_SQL = f"""{_BY_GROUP_SQL},
+steps(cadence, step) AS (
+    VALUES ('Weekly', INTERVAL 7 DAY), ('Biweekly or Semimonthly', INTERVAL 14 DAY), ('Monthly', INTERVAL 1 MONTH),
+           ('Every 2 Months', INTERVAL 2 MONTH), ('Quarterly', INTERVAL 3 MONTH), ('Semiannual', INTERVAL 6 MONTH),
+           ('Annual', INTERVAL 12 MONTH)),
+turns AS (
+    SELECT *, last_date + idle_days AS anchor_date, unnest(range(1, 100)) AS turn
+    FROM signals JOIN steps USING (cadence) WHERE status = 'Active')
+SELECT {_SERIES}, (last_date + step * turn)::DATE AS due_date, cadence, typical_amount AS expected_amount,
+       sum(typical_amount) OVER (PARTITION BY household_id ORDER BY due_date) AS needed_by_then
+FROM turns WHERE due_date > anchor_date AND due_date <= anchor_date + INTERVAL 12 MONTH
+"""

@@ -1,6 +1,6 @@
 """The results of :mod:`tallyhouse.plans.reports` in DuckDB's SQL."""
 
-from tallyhouse.plans.common_sql import TABLES_SQL, clean, label, tag_list
+from tallyhouse.plans.common_sql import TABLES_SQL, clean, label, last_of_each, tag_list
 
 _LEDGER_SHEETS = (
     "group group_category merchant category account account_group account_category merchant_category "
@@ -195,3 +195,24 @@ FROM (SELECT household_id, unnest([{label("account_type.name")}, '']) AS type_ke
       FROM considered WHERE coalesce(include_in_net_worth, true) AND coalesce(include_balance_in_net_worth, true))
 GROUP BY ALL
 """
+
+ACCOUNT_BALANCE_HISTORY_SQL = f"""{TABLES_SQL},
+counted AS (
+    SELECT household_id, {clean("account_id")} AS account_key, date_trunc('month', day) AS month, money
+    FROM {last_of_each("(FROM results WHERE pull_kind = 'full')", "page_id", "result_no")}
+    WHERE day IS NOT NULL AND money IS NOT NULL AND account_key IS NOT NULL),
+spans AS (
+    SELECT household_id, account_key, min(month) AS opened, max(max(month)) OVER (PARTITION BY household_id) AS latest
+    FROM counted GROUP BY household_id, account_key),
+months AS (SELECT *, unnest(generate_series(opened, latest, INTERVAL 1 MONTH)) AS shown FROM spans),
+records AS (
+    SELECT household_id, {clean("account_id")} AS account_key, current_balance, {label("subtype.display")} AS kind
+    FROM account_records QUALIFY row_number() OVER (PARTITION BY household_id, account_key ORDER BY record_no) = 1)
+SELECT household_id, account_key AS account_id, strftime(shown, '%Y-%m') AS txn_month,
+       coalesce(kind, '(unmapped)') AS account_subtype, count(*) FILTER (month = shown) AS txn_count,
+       sum(if(month = shown AND money > 0, money, 0)) AS inflow,
+       sum(if(month = shown AND money < 0, -money, 0)) AS outflow,
+       max(current_balance) - sum(if(month > shown, money, 0)) AS closing_balance
+FROM months JOIN counted USING (household_id, account_key) LEFT JOIN records USING (household_id, account_key)
+GROUP BY ALL
+"""

@@ -88,7 +88,7 @@ class _Dice(random.Random):
             "plaidName": self.text(RAW_NAMES, 0.5),
             "originalName": self.text(RAW_NAMES),
             "category": {"name": cells["category"]},
-            "account": {"displayName": cells["account"]},
+            "account": {"displayName": cells["account"], "id": cells["account"] and f"a{len(cells['account']) % 6} "},
             "tags": self.choice(
                 [None, [], [{"name": "Work"}, None, {"name": ""}, {"name": " "}, {}, {"name": "Trip"}]]
             ),

@@ -1,9 +1,12 @@
 """What the export and upkeep jobs write and report."""
 
 import json
+from collections import Counter
+from contextlib import suppress
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import Books, MissingColumnsError
@@ -100,6 +103,25 @@ def test_a_backup_loses_no_field_and_no_digit(spark, tmp_path):
     ]
 
 
+def test_a_backup_reads_back_as_python_reads_the_pages(spark, sample_dir):
+    kinds = {str: "string", float: "number", bool: "boolean", type(None): "null", dict: "object", list: "array"}
+
+    def leaves(value, path=""):
+        if not (isinstance(value, dict | list) and value):
+            text = json.dumps(value) if isinstance(value, bool) else value if isinstance(value, str) else None
+            return [(path, kinds[type(value)], text, value if isinstance(value, float) else None)]
+        members = value.items() if isinstance(value, dict) else enumerate(value)
+        return [leaf for key, member in members for leaf in leaves(member, f"{path}/{key}")]
+
+    expected = Counter()
+    for landed in pq.read_table(f"{sample_dir}/{PAGES}.parquet", filters=[("pull_kind", "=", "full")]).to_pylist():
+        with suppress(ValueError, TypeError, KeyError):
+            for number, each in enumerate(json.loads(landed["body"], parse_int=float)["allTransactions"]["results"], 1):
+                expected.update((landed["household_id"], landed["page_id"], number, *leaf) for leaf in leaves(each))
+    found = exports.back_up_transactions(Books(spark, sample_dir)).rows.toArrow()
+    assert expected and Counter(zip(*found.to_pydict().values())) == expected
+
+
 def test_a_full_pull_can_replace_the_pulled_households(make_books):
     books = make_books(
         ledger_rows=[txn("stale"), txn("theirs", household_id=2)],
