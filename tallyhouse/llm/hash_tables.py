@@ -9,10 +9,10 @@ from functools import lru_cache
 
 import numpy as np
 
-from tallyhouse.llm.arrays import combine, offsets_of, run_starts, scramble
-from tallyhouse.llm.storage import create_file, map_file
+from tallyhouse.llm.arrays import combine, run_starts, scramble
+from tallyhouse.llm.storage import map_file, publish_file
 
-_HEADER_BYTES = 32
+_HEADER_BYTES = 40
 
 # Linux lets a process keep about 65,000 mappings.
 _MAPPED_SHARDS = 30_000
@@ -25,45 +25,46 @@ def shard_ranges(sorted_keys: np.ndarray, shards: int) -> list[tuple[int, slice]
     return list(zip(numbers[starts].tolist(), map(slice, starts, [*starts[1:], len(numbers)])))
 
 
-def write_shard(folder: str, sorted_keys: np.ndarray, values: np.ndarray) -> str:
-    """Store distinct keys with their columns of ``values``, and return the file's location."""
-    _, examples, codes = np.unique(combine(map(scramble, values)), return_index=True, return_inverse=True)
-    codes = codes.astype(np.min_scalar_type(len(examples)).newbyteorder("<"))
-    header = np.array([len(sorted_keys), len(values), len(examples), codes.itemsize], "<i8")
-    location, file = create_file(folder, ".hashes")
-    with file:
-        for part in (header, sorted_keys.astype("<u8"), values[:, examples].astype("<i8"), codes):
-            file.write(part.tobytes())
-    return location
+def _narrowest(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)).newbyteorder("<"))
 
 
 @lru_cache(maxsize=_MAPPED_SHARDS)
 def _map_shard(location: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     content = map_file(location)
-    size, width, distinct, code_bytes = np.frombuffer(content, "<i8", 4).tolist()
+    size, width, distinct, value_bytes, code_bytes = np.frombuffer(content, "<i8", 5).tolist()
     keys = np.frombuffer(content, "<u8", size, _HEADER_BYTES)
-    values = np.frombuffer(content, "<i8", width * distinct, _HEADER_BYTES + keys.nbytes).reshape(width, distinct)
-    return keys, values, np.frombuffer(content, f"<u{code_bytes}", size, _HEADER_BYTES + keys.nbytes + values.nbytes)
+    values = np.frombuffer(content, f"<u{value_bytes}", width * distinct, _HEADER_BYTES + keys.nbytes)
+    codes = np.frombuffer(content, f"<u{code_bytes}", size, _HEADER_BYTES + keys.nbytes + values.nbytes)
+    return keys, values.reshape(width, distinct), codes
 
 
 @dataclass(frozen=True)
 class HashTable:
-    """Where a table's shards are, how many keys each holds, and how many values a key has."""
+    """A folder with one file for each of ``shards``, even an empty one, in which a key has ``width`` values."""
 
-    locations: list[str | None]
-    sizes: list[int]
+    folder: str
+    shards: int
     width: int
 
-    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each key's place in the whole table, and its column of values; -1 and zeros if it is absent."""
+    def _location(self, shard: int) -> str:
+        return f"{self.folder}/{shard:08d}.hashes"
+
+    def write_shard(self, shard: int, sorted_keys: np.ndarray, values: np.ndarray) -> None:
+        """Store a shard's distinct keys with their columns of ``values``, none of which is negative."""
+        _, examples, codes = np.unique(combine(map(scramble, values)), return_index=True, return_inverse=True)
+        values, codes = _narrowest(values[:, examples]), _narrowest(codes)
+        header = np.array([len(sorted_keys), *values.shape, values.itemsize, codes.itemsize], "<i8")
+        parts = (header, sorted_keys.astype("<u8"), values, codes)
+        publish_file(self._location(shard), (part.tobytes() for part in parts))
+
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        """A column of values for each key; zeros if it is absent."""
         distinct, inverse = np.unique(keys, return_inverse=True)
-        places, values = np.full(len(distinct), -1), np.zeros((self.width, len(distinct)), np.int64)
-        firsts = offsets_of(np.array(self.sizes))
-        for shard, asked in shard_ranges(distinct, len(self.sizes)):
-            if self.sizes[shard]:
-                stored_keys, stored_values, codes = _map_shard(self.locations[shard])
+        values = np.zeros((self.width, len(distinct)), np.int64)
+        for shard, asked in shard_ranges(distinct, self.shards):
+            stored_keys, stored_values, codes = _map_shard(self._location(shard))
+            if len(stored_keys):
                 nearest = np.searchsorted(stored_keys, distinct[asked]).clip(max=len(stored_keys) - 1)
-                found = stored_keys[nearest] == distinct[asked]
-                places[asked] = np.where(found, firsts[shard] + nearest, -1)
-                values[:, asked] = stored_values.take(codes[nearest], axis=1) * found
-        return places[inverse], values.take(inverse, axis=1)
+                values[:, asked] = stored_values.take(codes[nearest], 1) * (stored_keys[nearest] == distinct[asked])
+        return values.take(inverse, axis=1)

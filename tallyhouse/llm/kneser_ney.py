@@ -4,7 +4,9 @@ The model is counted in Spark and stored in shared files as sorted arrays of has
 those files into memory, so scoring shuffles nothing and holds no copy of the model on any heap.
 """
 
-from dataclasses import dataclass
+import json
+from collections.abc import Sequence
+from dataclasses import astuple, dataclass
 from functools import partial
 
 import numpy as np
@@ -22,44 +24,51 @@ from tallyhouse.llm.ngram_counts import (
     END,
     FOLLOWER_KINDS,
     FOLLOWERS,
+    Tally,
     Tokens,
     count_ngrams,
     count_vocabulary,
     ngram_keys,
     tokenize,
 )
-from tallyhouse.llm.storage import working_space
+from tallyhouse.llm.storage import open_file, publish_file, working_space
 from tallyhouse.llm.tasks import Columns, per_text, shard_count
+from tallyhouse.runtime.filesystem import list_names
 from tallyhouse.runtime.scratch import new_folder
 
+_DESCRIPTION = "model.json"
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The locations of a model's tables, and the few numbers that go with them.
-
-    tables, discounts: for each order from one up; discounts are for adjusted counts of 1, 2, and 3 or more
-    empty_context: the values that a table would hold for the n-gram of no words
-    """
+    """A model's tables of words and of each order from one up, with the tallies of their counts."""
 
+    documents: int
     vocabulary: HashTable
+    word_tally: Tally
     tables: list[HashTable]
-    discounts: list[list[float]]
-    empty_context: list[int]
-    documents: int
-    words: int
+    tallies: list[Tally]
 
     @property
     def tokens(self) -> int:
         """The number of training tokens: all words, and an end for each document."""
-        return self.words + self.documents
+        return self.word_tally.total + self.documents
 
     @property
     def outcomes(self) -> int:
         """The number of distinct training tokens, and one more that stands for all unknown ones."""
-        return sum(self.vocabulary.sizes) + (self.documents > 0) + 1
+        return sum(self.word_tally[1:]) + (self.documents > 0) + 1
+
+    @classmethod
+    def load(cls, folder: str) -> "LanguageModel":
+        """The model that was trained into a folder."""
+        with open_file(f"{folder}/{_DESCRIPTION}") as file:
+            documents, vocabulary, word_tally, tables, tallies = json.loads(file.read())
+        tables, tallies = [HashTable(*table) for table in tables], [Tally(*tally) for tally in tallies]
+        return cls(documents, HashTable(*vocabulary), Tally(*word_tally), tables, tallies)
 
 
-def estimate_discounts(frequencies: list[int]) -> list[float]:
+def estimate_discounts(frequencies: Sequence[int]) -> list[float]:
     """The three discounts from the numbers of n-grams seen one to four times.
 
     Where too little text gives no estimate between zero and the count, half the count is taken.
@@ -78,31 +87,36 @@ def train_language_model(
     """Count every n-gram of the column ``text``. Tokens are the words, with A to Z in lower case, and an end mark.
 
     A null or empty text is just an end mark, and a repeated row counts each time. With no rows at all, everything is
-    unknown and has probability one. The files go to ``folder``, by default to shared scratch space that lasts as long
-    as the application. There is a shard for every ``shard_bytes`` of text, which bounds a task's memory.
+    unknown and has probability one. The files go to ``folder``, which must be empty; by default to shared scratch space
+    that lasts as long as the application. There is a shard for every ``shard_bytes`` of text, which bounds a task.
     """
     if order < 1:
         raise SetupError("order must be at least 1")
     spark, texts = docs.sparkSession, docs.select(F.col("text").cast("string"))
     folder = folder or new_folder(spark)
+    if list_names(spark, folder):
+        raise SetupError(f"{folder} is not empty")
     documents, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     shards = shard_count(texts, size or 0, shard_bytes)
     with working_space(spark):
-        vocabulary, words = count_vocabulary(texts, shards, folder)
-        tables, summaries = zip(*count_ngrams(texts, vocabulary, order, shards, folder))
-    total, once, twice, *more = summaries[0]
-    discounts = [estimate_discounts(summary[1:5]) for summary in summaries]
-    return LanguageModel(vocabulary, list(tables), discounts, [0, total, once, twice, sum(more)], documents, words)
+        vocabulary, word_tally = count_vocabulary(texts, shards, folder)
+        tables, tallies = zip(*count_ngrams(texts, vocabulary, order, folder))
+    model = LanguageModel(documents, vocabulary, word_tally, list(tables), list(tallies))
+    publish_file(f"{folder}/{_DESCRIPTION}", [json.dumps(astuple(model)).encode()])
+    return model
 
 
 def token_probabilities(model: LanguageModel, tokens: Tokens) -> np.ndarray:
     """The probability of each token after those before it, interpolated from the uniform distribution upwards."""
     probabilities = np.full(len(tokens.ids), 1 / model.outcomes)
-    shorter = np.array(model.empty_context)[:, None]
-    for order, (table, discounts) in enumerate(zip(model.tables, model.discounts), start=1):
+    total, ones, twos, *larger = model.tallies[0]
+    # What a table would hold for the n-gram of no words.
+    shorter = np.array([0, total, ones, twos, sum(larger)])[:, None]
+    for order, (table, tally) in enumerate(zip(model.tables, model.tallies), start=1):
+        discounts = estimate_discounts(tally[1:5])
         followers = np.roll(shorter[FOLLOWERS], 1)
         freed = np.roll(sum(discount * kinds for discount, kinds in zip(discounts, shorter[FOLLOWER_KINDS])), 1)
-        _, shorter = table.look_up(ngram_keys(tokens.ngrams(order)))
+        shorter = table.look_up(ngram_keys(tokens.ngrams(order)))
         discounted = shorter[COUNT] - np.array([0, *discounts])[shorter[COUNT].clip(max=3)]
         np.divide(discounted + freed * probabilities, followers, out=probabilities, where=followers > 0)
     return probabilities

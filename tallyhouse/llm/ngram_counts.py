@@ -8,9 +8,10 @@ Counts are summed within each chunk of text and then dealt out by the hash of th
 phrase can crowd a shard. They travel as compressed blocks, which are a fraction of the size of Spark rows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import combine, expand, offsets_of, run_starts, scramble
-from tallyhouse.llm.hash_tables import HashTable, shard_ranges, write_shard
+from tallyhouse.llm.hash_tables import HashTable, shard_ranges
 from tallyhouse.llm.tasks import Columns, map_chunks, map_shards
 from tallyhouse.llm.words import split_words
 from tallyhouse.runtime.scratch import materialize
@@ -34,7 +35,18 @@ CHUNK_BYTES = 3 * 2**20
 
 _SIGNS = np.array([[-1], [-1], [-1], [1], [1]])
 _BLOCKS = "shard int, block binary"
-_REDUCED = f"{_BLOCKS}, location string, size long, summary array<long>"
+_NO_BLOCKS = {"shard": [], "block": []}
+
+
+class Tally(NamedTuple):
+    """The sum of a table's counts, and how many of them have each size."""
+
+    total: int
+    ones: int
+    twos: int
+    threes: int
+    fours: int
+    larger: int
 
 
 @dataclass(frozen=True)
@@ -56,11 +68,11 @@ class Tokens:
 def tokenize(texts: pa.Array, vocabulary: HashTable, begin_marks: int) -> Tokens:
     """Replace words, with A to Z in lower case, by their numbers in the vocabulary."""
     words = split_words(texts, lower=True)
-    places, values = vocabulary.look_up(words.vocabulary_hashes())
+    word_counts, numbers = vocabulary.look_up(words.vocabulary_hashes())
     offsets = offsets_of(words.counts + begin_marks + 1)
     slots = np.arange(len(words)) + words.owners * (begin_marks + 1) + begin_marks
     ids, counts = np.full(offsets[-1], BEGIN), np.zeros(offsets[-1], np.int64)
-    ids[slots], counts[slots] = (places + UNKNOWN + 1)[words.codes], values[COUNT][words.codes]
+    ids[slots], counts[slots] = (UNKNOWN + numbers)[words.codes], word_counts[words.codes]
     ids[offsets[1:] - 1] = END
     return Tokens(ids, counts, offsets)
 
@@ -70,31 +82,37 @@ def ngram_keys(ngrams: np.ndarray) -> np.ndarray:
     return combine(map(scramble, ngrams))
 
 
-def _pack(records: np.ndarray, sorted_keys: np.ndarray, shards: int) -> Columns:
-    """Cut columns of unsigned numbers into a block for each shard.
+def _compress(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
+    """A block: how many bytes each field needs, then the bytes of each field and weight together.
 
-    A block names the bytes that each field needs. Bytes of one field and weight then follow together, as they
-    compress best that way.
+    Records are sorted by their first field, of which only the steps are kept.
     """
-    sizes = [(int(field.max(initial=1)).bit_length() + 7) // 8 for field in records]
-    planes = [(field >> 8 * byte).astype(np.uint8) for field, size in zip(records, sizes) for byte in range(size)]
-    compressor, ranges, blocks = zstandard.ZstdCompressor(level=1), shard_ranges(sorted_keys, shards), []
-    for _, part in ranges:
-        stream = compressor.compressobj()
-        pieces = [stream.compress(plane[part]) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-        blocks.append(b"".join([bytes([len(sizes), *sizes]), *pieces, stream.flush()]))
-    return {"shard": [shard for shard, _ in ranges], "block": blocks}
+    records = records.take(np.argsort(records[0]), axis=1).astype("<u8")
+    records[0, 1:] = np.diff(records[0])
+    sizes = [(largest.bit_length() + 7) // 8 for largest in records.max(axis=1, initial=1).tolist()]
+    stream, pieces = compressor.compressobj(), [bytes([len(sizes), *sizes])]
+    for field, size in zip(records.view(np.uint8), sizes):
+        for byte in range(size):
+            pieces += [stream.compress(field[byte::8].tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    return b"".join([*pieces, stream.flush()])
+
+
+def _pack(records: np.ndarray, sorted_keys: np.ndarray, shards: int) -> Columns:
+    """Cut columns of unsigned numbers, which are in the order of their keys, into a block for each shard."""
+    compressor, ranges = zstandard.ZstdCompressor(level=1), dict(shard_ranges(sorted_keys, shards))
+    return {"shard": list(ranges), "block": [_compress(records[:, part], compressor) for part in ranges.values()]}
 
 
 def _unpack(blocks: pa.ChunkedArray) -> Iterator[np.ndarray]:
     decompressor = zstandard.ZstdDecompressor()
-    for block in (scalar.as_py() for scalar in blocks):
+    for block in (scalar.as_py() for scalar in blocks.drop_null()):
         sizes, compressed = block[1 : 1 + block[0]], block[1 + block[0] :]
         planes = np.frombuffer(decompressor.decompressobj().decompress(compressed), np.uint8).reshape(sum(sizes), -1)
-        records = np.zeros((len(sizes), planes.shape[1]), np.uint64 if max(sizes) > 4 else np.uint32)
+        records = np.zeros((len(sizes), planes.shape[1]), "<u8")
         for plane, field, byte in zip(planes, *expand(np.array(list(sizes)))):
-            records[field] |= plane.astype(records.dtype) << int(8 * byte)
-        yield records
+            records.view(np.uint8)[field, byte::8] = plane
+        np.cumsum(records[0], out=records[0])
+        yield records if records.max() >> 32 else records.astype(np.uint32)
 
 
 def _sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,25 +122,20 @@ def _sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nd
     return order[heads], np.add.reduceat(values.take(order, axis=-1), heads, axis=-1, dtype=np.int64)
 
 
-def _reduced(shard: pa.Table, location: str, size: int, summary: list[int], corrections: Columns) -> Columns:
-    """A row that describes the shard's file, followed by the blocks for the next lower order."""
+def _with_tally(corrections: Columns, counts: np.ndarray) -> Columns:
+    """The blocks for the next lower order, and one more row with the :class:`Tally` of a shard's counts."""
+    tally = [counts.sum(), *np.bincount(counts.clip(max=5), minlength=6)[1:]]
     blanks = [None] * len(corrections["shard"])
-    return {
-        "shard": [shard["shard"][0].as_py(), *corrections["shard"]],
-        "block": [None, *corrections["block"]],
-        "location": [location, *blanks],
-        "size": [size, *blanks],
-        "summary": [summary, *blanks],
-    }
+    return {name: [*values, None] for name, values in corrections.items()} | {"tally": [*blanks, tally]}
 
 
-def _gather(reduced: DataFrame, shards: int, width: int, summary_size: int) -> tuple[HashTable, list[int]]:
-    """The table that the shards wrote, and the sum of their summaries. One short row per file reaches the driver."""
-    locations, sizes, summary = [None] * shards, [0] * shards, np.zeros(summary_size, np.int64)
-    for row in reduced.where(F.isnotnull("location")).drop("block").collect():
-        locations[row.shard], sizes[row.shard] = row.location, row.size
-        summary += row.summary
-    return HashTable(locations, sizes, width), summary.tolist()
+def _reduce(blocks: DataFrame, table: HashTable, store: Callable[..., Columns]) -> tuple[DataFrame, Tally]:
+    """Have every shard of the table stored from its blocks, if it has any. Gives the corrections and the tally."""
+    every_shard = blocks.sparkSession.range(table.shards).selectExpr("int(id)", "binary(null)")
+    reduced = map_shards(blocks.union(every_shard), partial(store, table=table), f"{_BLOCKS}, tally array<long>")
+    reduced = materialize(reduced)
+    tally = reduced.agg(*[F.sum(F.col("tally")[place]) for place in range(len(Tally._fields))]).first()
+    return reduced.where(F.isnotnull("shard")).drop("tally"), Tally(*tally)
 
 
 def _count_words(chunk: pa.RecordBatch, shards: int) -> Columns:
@@ -132,19 +145,21 @@ def _count_words(chunk: pa.RecordBatch, shards: int) -> Columns:
     return _pack(np.stack([hashes[order], np.bincount(words.codes).astype(np.uint64)[order]]), hashes[order], shards)
 
 
-def _store_words(shard: pa.Table, folder: str) -> Columns:
-    hashes, counts = np.hstack(list(_unpack(shard["block"])), dtype=np.uint64)
+def _store_words(shard: pa.Table, table: HashTable) -> Columns:
+    number = shard["shard"][0].as_py()
+    hashes, counts = np.hstack([np.empty((2, 0), np.uint64), *_unpack(shard["block"])])
     places, counts = _sum_by_key(hashes, counts)
-    location = write_shard(folder, hashes[places], counts[None])
-    return _reduced(shard, location, len(places), [counts.sum()], {"shard": [], "block": []})
+    # Frequent words get small numbers, so that blocks of n-grams compress well. The shards' numbers interleave.
+    word_numbers = np.argsort(np.argsort(-counts, kind="stable")) * table.shards + number + 1
+    table.write_shard(number, hashes[places], np.stack([counts, word_numbers]))
+    return _with_tally(_NO_BLOCKS, counts)
 
 
-def count_vocabulary(texts: DataFrame, shards: int, folder: str) -> tuple[HashTable, int]:
-    """A table of the count of every word, and the sum of the counts."""
+def count_vocabulary(texts: DataFrame, shards: int, folder: str) -> tuple[HashTable, Tally]:
+    """A table with the count and a distinct positive number of every word, and the tally of the counts."""
+    table = HashTable(f"{folder}/words", shards, width=2)
     blocks = map_chunks(texts, partial(_count_words, shards=shards), _BLOCKS, CHUNK_BYTES)
-    reduced = materialize(map_shards(blocks, partial(_store_words, folder=folder), _REDUCED))
-    table, (total,) = _gather(reduced, shards, width=1, summary_size=1)
-    return table, total
+    return table, _reduce(blocks, table, _store_words)[1]
 
 
 def _count_ngrams(chunk: pa.RecordBatch, vocabulary: HashTable, order: int, shards: int) -> Columns:
@@ -167,41 +182,36 @@ def _corrections(ngrams: np.ndarray, plain: np.ndarray, adjusted: np.ndarray, sh
     return _pack(np.vstack([shorter.take(places, axis=1), changes]), keys[places], shards)
 
 
-def _store_ngrams(shard: pa.Table, order: int, width: int, shards: int, folder: str) -> Columns:
+def _store_ngrams(shard: pa.Table, table: HashTable, order: int) -> Columns:
     blocks = list(_unpack(shard["block"]))
-    counted = np.hstack([records for records in blocks if len(records) == order + 1])
+    counted = np.hstack([np.empty((order + 1, 0), np.uint32), *(each for each in blocks if len(each) == order + 1)])
     blocks = [records for records in blocks if len(records) > order + 1]
     keys = ngram_keys(counted[:order])
     places, plain = _sum_by_key(keys, counted[order])
     keys, ngrams = keys[places], counted[:order].take(places, axis=1)
 
     is_predicted = ngrams[-1] != BEGIN
-    values = np.zeros((width, len(keys)), np.int64)
+    values = np.zeros((table.width, len(keys)), np.int64)
     values[COUNT] = plain * is_predicted
     values[FOLLOWERS : FOLLOWERS + 2] = plain * (ngrams[-1] != END)
     for records in blocks:
         values[:, np.searchsorted(keys, ngram_keys(records[:order]))] += records[order:].astype(np.int64) * _SIGNS
+    table.write_shard(shard["shard"][0].as_py(), keys, values)
 
-    adjusted = values[COUNT]
-    repeated = np.flatnonzero((plain > 1) & is_predicted)
-    corrections = {"shard": [], "block": []}
+    adjusted, repeated, corrections = values[COUNT], np.flatnonzero((plain > 1) & is_predicted), _NO_BLOCKS
     if order > 1 and len(repeated):
-        corrections = _corrections(ngrams[:, repeated], plain[repeated], adjusted[repeated], shards)
-    summary = [adjusted.sum(), *np.bincount(adjusted.clip(max=5), minlength=6)[1:]]
-    return _reduced(shard, write_shard(folder, keys, values), len(keys), summary, corrections)
+        corrections = _corrections(ngrams[:, repeated], plain[repeated], adjusted[repeated], table.shards)
+    return _with_tally(corrections, adjusted)
 
 
-def count_ngrams(
-    texts: DataFrame, vocabulary: HashTable, max_order: int, shards: int, folder: str
-) -> list[tuple[HashTable, list[int]]]:
-    """For each order from one up: its table, and the sum of its adjusted counts with how many are 1 to 4, and more."""
-    tables, corrections = [], None
+def count_ngrams(texts: DataFrame, vocabulary: HashTable, max_order: int, folder: str) -> list[tuple[HashTable, Tally]]:
+    """For each order from one up: its table, and the tally of its adjusted counts."""
+    tables, corrections, shards = [], None, vocabulary.shards
     for order in range(max_order, 0, -1):
+        table = HashTable(f"{folder}/order-{order}", shards, width=1 if order == max_order else len(_SIGNS))
         count = partial(_count_ngrams, vocabulary=vocabulary, order=order, shards=shards)
         blocks = map_chunks(texts, count, _BLOCKS, CHUNK_BYTES)
-        width = 1 if order == max_order else len(_SIGNS)
-        store = partial(_store_ngrams, order=order, width=width, shards=shards, folder=folder)
-        reduced = materialize(map_shards(blocks if order == max_order else blocks.union(corrections), store, _REDUCED))
-        corrections = reduced.where(F.isnull("location")).select("shard", "block")
-        tables.append(_gather(reduced, shards, width, summary_size=6))
+        blocks = blocks if order == max_order else blocks.union(corrections)
+        corrections, tally = _reduce(blocks, table, partial(_store_ngrams, order=order))
+        tables.append((table, tally))
     return tables[::-1]

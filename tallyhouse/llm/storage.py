@@ -2,7 +2,7 @@
 
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from uuid import uuid4
@@ -61,6 +61,15 @@ def create_file(folder: str, suffix: str) -> tuple[str, pa.NativeFile]:
     return f"{folder}/{name}", file_system.open_output_stream(f"{path}/{name}", compression=None, buffer_size=2**20)
 
 
+def publish_file(location: str, parts: Iterable[bytes]) -> None:
+    """Write a file that appears whole or not at all. Attempts of a task that write the same bytes may race."""
+    unfinished, file = create_file(location.rpartition("/")[0], ".unfinished")
+    with file:
+        file.writelines(parts)
+    file_system, path = _locate(location)
+    file_system.move(_locate(unfinished)[1], path)
+
+
 def open_file(location: str) -> pa.NativeFile:
     """Open a file for reading ranges of bytes."""
     file_system, path = _locate(location)

@@ -8,7 +8,13 @@ from functools import cache
 import pyarrow as pa
 import pytest
 
-from tallyhouse.llm.kneser_ney import estimate_discounts, token_probabilities, train_language_model, with_perplexity
+from tallyhouse.llm.kneser_ney import (
+    LanguageModel,
+    estimate_discounts,
+    token_probabilities,
+    train_language_model,
+    with_perplexity,
+)
 from tallyhouse.llm.ngram_counts import tokenize
 from tests.llm.corpus import assert_passes_through, documents, in_order, lower, odd_rows, rows_of, words_of
 
@@ -84,9 +90,10 @@ def test_scores_are_those_of_the_definition(spark, order):
     assert_passes_through(scored)
 
 
-def test_the_model_is_a_distribution_that_beats_unigrams_on_held_out_text(spark):
+def test_the_model_is_a_distribution_that_beats_unigrams_on_held_out_text(spark, tmp_path):
     texts = list(sentences(400, seed=1))
-    model = train_language_model(documents(spark, enumerate(texts)))
+    train_language_model(documents(spark, enumerate(texts)), folder=str(tmp_path))
+    model = LanguageModel.load(str(tmp_path))
     outcomes = [*{word for text in texts for word in lower(text).split()}, "", "unknown"]
     for context in ([], ["w0"], ["w0", "w1"], ["w59", "w59"], ["unknown", "w1"]):
         tokens = tokenize(pa.array([" ".join([*context, word]) for word in outcomes]), model.vocabulary, 3)

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tallyhouse.llm.components import UnionFind
 from tallyhouse.llm.fm_index import FMIndex, WaveletTree
-from tallyhouse.llm.hash_tables import HashTable, shard_ranges, write_shard
+from tallyhouse.llm.hash_tables import HashTable, shard_ranges
 from tallyhouse.llm.suffix_arrays import SuffixArray
 from tallyhouse.llm.tasks import chunks
 from tallyhouse.llm.words import LETTERS_AND_DIGITS, split_words
@@ -89,10 +89,10 @@ def test_union_find_names_each_set_by_its_smallest_member():
 def test_a_hash_table_finds_just_its_keys(tmp_path):
     keys = np.sort(np.random.default_rng(0).integers(0, 2**63, 1000, np.uint64))
     values = np.stack([np.arange(1000), np.full(1000, 2**40)])
-    locations, sizes = [None] * 4, [0] * 4
-    for shard, part in shard_ranges(keys, 4):
-        locations[shard], sizes[shard] = write_shard(f"file:{tmp_path}", keys[part], values[:, part]), len(keys[part])
+    table, parts = HashTable(f"file:{tmp_path}", shards=4, width=2), dict(shard_ranges(keys, 4))
+    for shard in range(4):
+        part = parts.get(shard, slice(0))
+        table.write_shard(shard, keys[part], values[:, part])
     asked = np.array([keys[999], 0, keys[3], 2**64 - 1, keys[3]], np.uint64)
-    places, found = HashTable(locations, sizes, 2).look_up(asked)
-    assert places.tolist() == [999, -1, 3, -1, 3]
+    found = table.look_up(asked)
     assert found.T.tolist() == [[999, 2**40], [0, 0], [3, 2**40], [0, 0], [3, 2**40]]
