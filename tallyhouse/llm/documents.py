@@ -12,11 +12,16 @@ from tallyhouse.operators.cleaning import require_columns
 KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 
 
+def _filled(text: str) -> Column:
+    return F.coalesce(F.col(text).cast("string"), F.lit(""))
+
+
 def _key_and_text(docs: DataFrame) -> list[Column]:
     require_columns(docs, ("doc_id", "text"), "the table of documents")
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    text = _filled("text")
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"))
-    return [key.alias("doc"), text.alias("text")]
+    # With exactly the type of a stored key, a join needs no cast, which would cost a second shuffle after a grouping.
+    return [key.cast(KEY_TYPE).alias("doc"), text.alias("text")]
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -24,9 +29,16 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*_key_and_text(docs))
 
 
-def attach(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
-    """Join facts by ``doc`` to rows of ``doc``, ``text`` and ``row``, which holds the original columns."""
-    return docs.select(*_key_and_text(docs), F.struct("*").alias("row")).join(facts, "doc", how)
+def attach(docs: DataFrame, facts: DataFrame, how: str = "left", *, once: bool = False) -> DataFrame:
+    """Join facts by ``doc`` to rows of ``doc``, ``text`` and ``row``, which holds the original columns.
+
+    With ``once``, only one of the rows that share a key stays. Facts about documents grow with the corpus, so they are
+    never broadcast, and each text is shuffled exactly once.
+    """
+    key, _ = _key_and_text(docs)
+    rows = docs.select(key, F.struct("*").alias("row"))
+    joined = (rows.dropDuplicates(["doc"]) if once else rows).join(facts.hint("merge"), "doc", how)
+    return joined.withColumn("text", _filled("row.text"))
 
 
 def restore(rows: DataFrame, **results: Column) -> DataFrame:

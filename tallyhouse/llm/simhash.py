@@ -143,4 +143,4 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each component, one with the smallest id, even if that id or that row is repeated."""
     leaders = _group(docs, shingle_words, max_distance, max_bucket).where("doc = leader").select("doc")
-    return restore(attach(docs, leaders, "left_semi").select("doc", "row").dropDuplicates(["doc"]))
+    return restore(attach(docs, leaders.distinct(), "inner", once=True))
