@@ -15,7 +15,7 @@ from tallyhouse.runtime.scratch import new_folder
 from tallyhouse.runtime.sizing import spread
 from tallyhouse.schema import CELLS, EDITABLE_CELLS, HOUSEHOLD, MONEY
 from tallyhouse.sources.formats import read_csv
-from tallyhouse.sources.stored import Buckets, StoredTable
+from tallyhouse.sources.stored import Buckets, StoredTable, without_notes
 from tallyhouse.sources.terms import TermLine, load_term_lists, without_comments
 
 LEDGER = "ledger_rows"
@@ -147,7 +147,7 @@ class Books:
             numbers = [name for name in (order_column(table), HOUSEHOLD) if name in rows.columns]
             return rows.withColumns({name: F.col(name).cast("bigint") for name in numbers})
         reader = self.spark.read if table in _HAND_KEPT else self.spark.read.schema(SCHEMAS[table])
-        rows = reader.parquet(location)
+        rows = without_notes(reader.parquet(location))
         return spread(rows, order_column(table)) if order_column(table) in rows.columns else rows
 
     def find(self, table: str, before: str | None = None) -> DataFrame | None:

@@ -158,7 +158,7 @@ class StoredTable:
         if patches := [version for version in versions if version.kind == "patch"]:
             rows = self.load(*patches)
             layers.append(self._newest_per_key(rows) if self.keys and len(patches) > 1 else rows)
-        for layer in map(_without_notes, layers):
+        for layer in map(without_notes, layers):
             table = layer if table is None else overlay(table, layer, self.keys) if self.keys else _union(table, layer)
         return table
 
@@ -168,7 +168,8 @@ class StoredTable:
         return self._combine(None if versions and versions[0].kind == "full" else initial, versions)
 
 
-def _without_notes(rows: DataFrame) -> DataFrame:
+def without_notes(rows: DataFrame) -> DataFrame:
+    """The rows of a version with the table's own columns only."""
     notes = [name for name in rows.columns if name.startswith(NOTE)]
     return rows.drop(*notes) if notes else rows
 
