@@ -5,8 +5,6 @@ return the columns that they were given. Null and empty texts fail the quality r
 the near-duplicate stage; and an empty table passes through all stages.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,8 +55,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = distill(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's ``documents``. Each result is written to the shared folder and read again.
+
+    A result is made in the working space of the stage that reads it, and goes with that. So the shared folder never
+    holds more than two versions of the corpus.
+    """
+
+    def after(count: int) -> DataFrame:
+        if count == 0:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[count - 1]
+        return distill(spark, lambda: stage(spark, after(count - 1), sf_dir))
+
+    return after(len(STAGES))

@@ -2,6 +2,7 @@
 
 import hashlib
 import zlib
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ import pytest
 
 import corpus_pipeline
 from tallyhouse.llm import queries
-from tallyhouse.runtime.scratch import materialize
+from tallyhouse.runtime.scratch import materialize, new_folder, scratch_scope
 from tests.llm.corpus import CLASHING, prose, rows_of
 
 FOOTER, ITEM = prose(100, 40), prose(101, 20)
@@ -60,6 +61,22 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     assert all(piece.ids_crc32 == zlib.crc32(piece.ids) for piece in pieces)
 
 
+def test_a_result_is_removed_once_the_next_stage_has_read_it(spark, tmp_path, monkeypatch):
+    def stored_tables():
+        return len(list(scratch.rglob("_SUCCESS")))
+
+    def count_up(spark, docs, sf_dir):
+        seen.append(stored_tables())
+        return docs.selectExpr("doc_id + 1 as doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("count_up", count_up)] * 4)
+    with scratch_scope(spark):
+        scratch, seen = Path(new_folder(spark)).parent, []
+        result = corpus_pipeline.run(spark, write_folder(tmp_path, [(1, "a")]))
+        assert rows_of(result, "doc_id") == [(5,)]
+        assert [*seen, stored_tables()] == [0, 1, 1, 1, 1]
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     sequences = corpus_pipeline.run(spark, write_folder(tmp_path, []))
     assert sequences.collect() == [] and "sequence_id" in sequences.columns
