@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.archives.records import RECORD_FIELDS, parse_index_line, parse_record
+from tallyhouse.llm.archives.writer import PACKAGE_LIST
 from tallyhouse.llm.archives.zip_directory import STORED, ArchiveError, list_members, read_lines
 from tallyhouse.llm.storage import open_file
 from tallyhouse.llm.tasks import Columns, map_partitions
+from tallyhouse.runtime.filesystem import exists
 
 _INDEX_SUFFIXES = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
 _ENTRY_FIELDS = "package string, url string, timestamp string, mime string, digest string, offset long, length long"
@@ -24,7 +26,15 @@ def _in_batches(rows: Iterator[dict[str, Any]]) -> Iterator[Columns]:
 
 
 def find_packages(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``package`` files under a folder that other tools have filled."""
+    """The ``package`` files under a folder.
+
+    Where the folder has a list of its packages, that decides, as lost attempts of a task may have left more files.
+    A list that was begun but not finished is an error.
+    """
+    if exists(spark, listing := f"{folder}/{PACKAGE_LIST}"):
+        if not exists(spark, f"{listing}/_SUCCESS"):
+            raise ArchiveError(f"the writing of {folder} was not finished")
+        return spark.read.parquet(listing).select("package")
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.wacz", recursiveFileLookup=True)
     return files.select(F.col("path").alias("package"))
 
@@ -65,22 +75,23 @@ def read_index(packages: DataFrame) -> DataFrame:
     return map_partitions(dealt, _read_indexes, _ENTRY_FIELDS)
 
 
-def _records(package: str, ranges: Iterator[list[dict[str, int]]]) -> Iterator[dict[str, Any]]:
-    with open_file(package) as file:
-        for places in ranges:
-            start = places[0]["offset"]
-            data = file.read_at(max(place["offset"] + place["length"] for place in places) - start, start)
-            for offset, length in (place.values() for place in places):
-                try:
-                    yield parse_record(data[offset - start : offset - start + length])
-                except (ValueError, OSError, EOFError, zlib.error) as error:
-                    raise ArchiveError(f"{package}, at byte {offset}: {error}") from error
+def _records(package: str, file: pa.NativeFile, places: list[dict[str, int]]) -> Iterator[dict[str, Any]]:
+    start = places[0]["offset"]
+    data = file.read_at(max(place["offset"] + place["length"] for place in places) - start, start)
+    for offset, length in (place.values() for place in places):
+        try:
+            yield parse_record(data[offset - start : offset - start + length])
+        except (ValueError, OSError, EOFError, zlib.error) as error:
+            raise ArchiveError(f"{package}, at byte {offset}: {error}") from error
 
 
 def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """No batch holds records of two ranges, so large payloads never pile up in a task."""
     ranges = (row for batch in batches for row in zip(batch["package"].to_pylist(), batch["places"]))
     for package, rows in groupby(ranges, key=lambda row: row[0]):
-        yield from _in_batches(_records(package, (places.as_py() for _, places in rows)))
+        with open_file(package) as file:
+            for _, places in rows:
+                yield from _in_batches(_records(package, file, places.as_py()))
 
 
 def read_records(entries: DataFrame, range_bytes: int = 2**20) -> DataFrame:

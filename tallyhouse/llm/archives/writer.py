@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.archives.records import format_index_line, format_record
-from tallyhouse.llm.storage import create_file, working_space
+from tallyhouse.llm.storage import create_file, qualify, working_space
 from tallyhouse.llm.tasks import Columns, chunks, map_partitions
 from tallyhouse.operators.cleaning import require_columns
 from tallyhouse.runtime.scratch import materialize
+from tallyhouse.sources.formats import write_files
 
 UNKNOWN_TIME = datetime(1970, 1, 1, tzinfo=UTC)
+PACKAGE_LIST = "packages.parquet"
 
 _ARCHIVE_NAME = "data.warc.gz"
 _PACKAGES = "package string, records long"
@@ -82,16 +84,17 @@ def write_packages(
     Of equal payloads of at least ``min_revisit_bytes``, those with the largest id are responses and the others are
     revisits of it; a null id is the smallest. Null html is empty, a null URL is ``about:blank``, and characters that
     a URL cannot hold are percent-encoded. No rows give no packages. The returned list is also stored under
-    ``folder/packages``, which must be new. Only files on that list are complete.
+    ``folder/packages.parquet``, which must be new. Only files on that list are complete.
     """
     require_columns(pages, ("page_id", "url", "html"), "the table of pages")
     spark, payload = pages.sparkSession, F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
+    folder = qualify(spark, folder)
     write = partial(_write_partition, folder=folder, captured_at=captured_at.astimezone(UTC), max_bytes=max_bytes)
     with working_space(spark):
         eligible = rows.where(F.octet_length("payload") >= min_revisit_bytes)
         groups = eligible.groupBy("digest").agg(F.max("page_id").alias("original_id"), F.count("*").alias("copies"))
         marked = rows.join(materialize(groups.where("copies > 1").drop("copies")), "digest", "left")
         marked = marked.withColumn("is_revisit", F.expr("original_id is not null and not page_id <=> original_id"))
-        map_partitions(marked, write, _PACKAGES).write.parquet(f"{folder}/packages")
-    return spark.read.schema(_PACKAGES).parquet(f"{folder}/packages")
+        write_files(map_partitions(marked, write, _PACKAGES), f"{folder}/{PACKAGE_LIST}", "parquet")
+    return spark.read.schema(_PACKAGES).parquet(f"{folder}/{PACKAGE_LIST}")

@@ -31,7 +31,7 @@ from tallyhouse.llm.ngram_counts import (
     ngram_keys,
     tokenize,
 )
-from tallyhouse.llm.storage import open_file, publish_file, working_space
+from tallyhouse.llm.storage import open_file, publish_file, qualify, working_space
 from tallyhouse.llm.tasks import Columns, per_text, shard_count
 from tallyhouse.runtime.filesystem import list_names
 from tallyhouse.runtime.scratch import new_folder
@@ -61,7 +61,7 @@ class LanguageModel:
 
     @classmethod
     def load(cls, folder: str) -> "LanguageModel":
-        """The model that was trained into a folder."""
+        """The model that was trained into a folder, given as a URI or as the absolute path of a mounted one."""
         with open_file(f"{folder}/{_DESCRIPTION}") as file:
             documents, vocabulary, word_tally, tables, tallies = json.loads(file.read())
         tables, tallies = [HashTable(*table) for table in tables], [Tally(*tally) for tally in tallies]
@@ -93,7 +93,7 @@ def train_language_model(
     if order < 1:
         raise SetupError("order must be at least 1")
     spark, texts = docs.sparkSession, docs.select(F.col("text").cast("string"))
-    folder = folder or new_folder(spark)
+    folder = qualify(spark, folder or new_folder(spark))
     if list_names(spark, folder):
         raise SetupError(f"{folder} is not empty")
     documents, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()

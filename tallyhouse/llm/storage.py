@@ -13,6 +13,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from xxhash import xxh3_128_hexdigest
 
+from tallyhouse.runtime.filesystem import resolve
 from tallyhouse.runtime.scratch import new_folder, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -42,6 +43,15 @@ def distill(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def qualify(spark: SparkSession, location: str) -> str:
+    """Spell a location so that every task takes it for the place that Spark does.
+
+    Spark looks for a path without a scheme in the cluster's default file system; a task would look on its own disk.
+    """
+    file_system, path = resolve(spark, location)
+    return file_system.makeQualified(path).toString().removeprefix("file:")
+
+
 def _locate(location: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path of a location that is spelled as Hadoop spells it."""
     if location.startswith(("/", "file:")):
