@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import EmptySelectionError, MissingColumnsError, SetupError
 from tallyhouse.functions.cells import names_where
 from tallyhouse.jobs.outputs import JobResult, Outputs
+from tallyhouse.jobs.upkeep import cleaned_rows
 from tallyhouse.operators.cleaning import invalid_rows
 from tallyhouse.operators.dimensions import category_groups, select_groups
 from tallyhouse.operators.ordered import with_position
@@ -80,18 +81,26 @@ def yearly_pivot_report(
 
 
 def business_report(
-    books: Books, *, fiscal_year: int, include_groups: Sequence[str], exclude_groups: Sequence[str] = ()
+    books: Books,
+    *,
+    fiscal_year: int,
+    include_groups: Sequence[str],
+    exclude_groups: Sequence[str] = (),
+    from_cleaned: bool = False,
 ) -> JobResult:
     """Write one year's counts and totals for the selected groups by every dimension, and the transactions behind them.
 
     fiscal_year: the calendar year to report
     include_groups: select groups that contain one of these terms; a leading - or ! excludes instead
     exclude_groups: leave out groups that contain one of these terms
+    from_cleaned: take the year's rows as clean-ledger last stored them, tidied and without later changes
     """
-    ledger, categories = books.ledger(_REPORTED_CELLS), books.read(CATEGORIES)
+    ledger = cleaned_rows(books) if from_cleaned else books.ledger(_REPORTED_CELLS)
+    categories = books.read(CATEGORIES)
     if not (groups := select_groups(categories, include_groups, exclude_groups)):
         raise EmptySelectionError(f"no category group is selected by {list(include_groups)}")
-    rows = materialize(business.business_rows(ledger, categories, groups, fiscal_year))
+    select_rows = business.typed_business_rows if from_cleaned else business.business_rows
+    rows = materialize(select_rows(ledger, categories, groups, fiscal_year))
     folder = f"business_{fiscal_year}"
     with Outputs(books) as out:
         out.write_report(folder, transactions=_in_order(business.business_detail(rows)))

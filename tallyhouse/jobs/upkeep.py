@@ -1,7 +1,9 @@
 """Keeping the ledger in shape: importing files, cleaning, compacting, exporting for editing, and history."""
 
 from collections.abc import Sequence
+from uuid import uuid4
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import SetupError
@@ -130,16 +132,29 @@ def clean_ledger(books: Books) -> JobResult:
     """
     ledger, categories = books.ledger(CORE_CELLS), books.read(CATEGORIES, optional=True)
     typed = cleaning.clean_ledger(attach_group(ledger, categories)).where("invalid_fields = ''").drop("invalid_fields")
-    with Outputs(books) as out:
+    with Outputs(books, label=uuid4().hex) as out:
         out.write(TYPED_LEDGER, typed, partition_by=["txn_year"])
         out.write(ROW_QUARANTINE, cleaning.invalid_rows(ledger))
-    accepted = books.spark.read.schema(typed.schema).parquet(out.written[TYPED_LEDGER])
-    rejected = books.stored(ROW_QUARANTINE).read()
+    rows = cleaned_rows(books)
     with out:
-        out.measure(accepted, typed="count(*)")
-        out.measure(rejected, quarantined="count(*)")
-    salvaged = cleaning.clean_ledger(attach_group(rejected, categories))
-    return out.result(accepted.withColumn("invalid_fields", F.lit("")).unionByName(salvaged))
+        out.measure(rows, typed="count_if(invalid_fields = '')", quarantined="count_if(invalid_fields <> '')")
+    return out.result(rows)
+
+
+def cleaned_rows(books: Books) -> DataFrame:
+    """The ledger as :func:`clean_ledger` last stored it, with the quarantined rows typed as far as they can be.
+
+    A filter on ``txn_year`` reads only that year's files and the quarantine. Both tables come from one run, so a run
+    that wrote only one of them neither loses nor doubles a row.
+    """
+    quarantine = books.stored(ROW_QUARANTINE)
+    for typed in reversed(books.stored(TYPED_LEDGER).since(0)):
+        if typed.label and (rejected := quarantine.find(typed.label)):
+            grouped = attach_group(quarantine.load(rejected), books.read(CATEGORIES, optional=True))
+            salvaged = cleaning.clean_ledger(grouped)
+            accepted = books.spark.read.schema(salvaged.drop("invalid_fields").schema).parquet(typed.folder)
+            return accepted.withColumn("invalid_fields", F.lit("")).unionByName(salvaged)
+    raise SetupError("the ledger has not been cleaned yet")
 
 
 def export_ledger_csv(books: Books) -> JobResult:

@@ -23,6 +23,12 @@ def business_rows(ledger: DataFrame, categories: DataFrame, groups: Sequence[str
     return with_labels(rows).drop("txn_year", "hidden", "needs_review")
 
 
+def typed_business_rows(typed: DataFrame, categories: DataFrame, groups: Sequence[str], fiscal_year: int) -> DataFrame:
+    """Like :func:`business_rows`, from a cleaned ledger. If that is stored by year, no other year's rows are read."""
+    rows = typed.where(F.col("txn_year") == fiscal_year).dropna(subset="amount")
+    return in_groups(rows, categories, groups).drop("txn_year", "hidden", "needs_review", "invalid_fields")
+
+
 def business_summary(rows: DataFrame, ledger: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Counts and totals on every sheet. The group sheet shows every group for every household, if only as zeros."""
     sums = [F.sum(name).alias(name) for name in ACTIVITY]

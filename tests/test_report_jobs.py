@@ -6,10 +6,11 @@ from datetime import date
 import pytest
 
 from tallyhouse import Books, EmptySelectionError, MissingColumnsError, SetupError
-from tallyhouse.jobs import reports
+from tallyhouse.jobs import reports, upkeep
+from tallyhouse.operators.reports.business import typed_business_rows
 from tallyhouse.plans import recurring_sql, reports_sql
-from tallyhouse.sources.books import LEDGER
-from tests.support import categories, read_csv, run_sql, txn, values, write_table
+from tallyhouse.sources.books import CATEGORIES, LEDGER
+from tests.support import categories, read_csv, run_sql, scanned_rows, txn, values, write_table
 
 
 @pytest.fixture
@@ -78,6 +79,31 @@ def test_the_business_report_shows_idle_groups_as_zeros(books):
         reports.business_report(books, fiscal_year=2026, include_groups=["food"], exclude_groups=["-oo"])
 
 
+def test_the_business_report_reads_one_year_of_the_cleaned_ledger(make_books):
+    this_year = [txn("a", tags="Work"), txn("b", hidden="maybe"), txn("c", amount="ten"), txn("d", amount=" ")]
+    books = make_books(
+        ledger_rows=[*this_year, *(txn(f"old{n}", txn_date="2024-05-26", household_id=2) for n in range(50))],
+        category_records=categories(Food=["Groceries"]),
+    )
+    options = {"fiscal_year": 2026, "include_groups": ["food"]}
+    with pytest.raises(SetupError):
+        reports.business_report(books, from_cleaned=True, **options)
+
+    upkeep.clean_ledger(books)
+    raw, cleaned = (reports.business_report(books, from_cleaned=choice, **options) for choice in (False, True))
+    assert sheet(cleaned, "business_2026/transactions", "txn_id") == [("a",), ("b",)]
+    assert all(read_csv(folder) == read_csv(raw.written[name]) for name, folder in cleaned.written.items())
+    rows = typed_business_rows(upkeep.cleaned_rows(books), books.read(CATEGORIES), ["Food"], 2026)
+    assert max(scanned_rows(rows)) == 2
+
+
+def test_a_half_written_cleaning_is_ignored(books):
+    upkeep.clean_ledger(books)
+    typed = books.stored(upkeep.TYPED_LEDGER)
+    typed.replace(typed.read().limit(1), "crashed", ["txn_year"])
+    assert values(upkeep.cleaned_rows(books), "txn_id") == list("abcdef")
+
+
 @pytest.mark.parametrize(
     ("period", "in_window", "pivot"),
     [
