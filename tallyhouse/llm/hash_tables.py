@@ -58,6 +58,11 @@ class HashTable:
         parts = (header, sorted_keys.astype("<u8"), values, codes)
         publish_file(self._location(shard), (part.tobytes() for part in parts))
 
+    def read_shard(self, shard: int) -> np.ndarray:
+        """A column of values for each key of a shard."""
+        _, values, codes = _map_shard(self._location(shard))
+        return values[:, codes].astype(np.int64)
+
     def look_up(self, keys: np.ndarray) -> np.ndarray:
         """A column of values for each key; zeros if it is absent."""
         distinct, inverse = np.unique(keys, return_inverse=True)

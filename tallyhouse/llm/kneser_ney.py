@@ -100,7 +100,7 @@ def train_language_model(
     shards = shard_count(texts, size or 0, shard_bytes)
     with working_space(spark):
         vocabulary, word_tally = count_vocabulary(texts, shards, folder)
-        tables, tallies = zip(*count_ngrams(texts, vocabulary, order, folder))
+        tables, tallies = zip(*count_ngrams(texts, documents, vocabulary, order, folder))
     model = LanguageModel(documents, vocabulary, word_tally, list(tables), list(tallies))
     publish_file(f"{folder}/{_DESCRIPTION}", [json.dumps(astuple(model)).encode()])
     return model

@@ -1,8 +1,9 @@
 """Counting all n-grams of a corpus in Spark, into the tables that Kneser-Ney smoothing needs.
 
 Smoothing asks how many *different* words precede and follow each shorter n-gram. If no longer n-gram were repeated,
-both would equal its plain count. So every order is counted from the text, from the highest down, and passes on only
-corrections for its repeated n-grams, which are few. Each order takes one shuffle and no join.
+both would equal its plain count. So every order is counted on its own, from the highest down, and passes on only
+corrections for its repeated n-grams, which are few. Each order takes one shuffle and no join. The lowest does not even
+read the text, as the vocabulary holds its plain counts.
 
 Counts are summed within each chunk of text and then dealt out by the hash of the whole n-gram, so no frequent word or
 phrase can crowd a shard. They travel as compressed blocks, which are a fraction of the size of Spark rows.
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import combine, expand, offsets_of, run_starts, scramble
 from tallyhouse.llm.hash_tables import HashTable, shard_ranges
-from tallyhouse.llm.tasks import Columns, map_chunks, map_shards
+from tallyhouse.llm.tasks import Columns, map_chunks, map_partitions, map_shards
 from tallyhouse.llm.words import split_words
 from tallyhouse.runtime.scratch import materialize
 
@@ -170,6 +171,18 @@ def _count_ngrams(chunk: pa.RecordBatch, vocabulary: HashTable, order: int, shar
     return _pack(np.vstack([ngrams.take(places, axis=1), counts]), keys[places], shards)
 
 
+def _list_unigrams(batches: Iterator[pa.RecordBatch], vocabulary: HashTable, documents: int) -> Iterator[Columns]:
+    """The words of some shards of the vocabulary as unigrams. The first shard adds every document's two marks."""
+    for shard in (number for batch in batches for number in batch["id"].to_pylist()):
+        counts, numbers = vocabulary.read_shard(shard)
+        records = np.stack([UNKNOWN + numbers, counts])
+        if shard == 0 and documents:
+            records = np.hstack([records, [[BEGIN, END], [documents, documents]]])
+        keys = ngram_keys(records[:1])
+        order = np.argsort(keys)
+        yield _pack(records[:, order], keys[order], vocabulary.shards)
+
+
 def _corrections(ngrams: np.ndarray, plain: np.ndarray, adjusted: np.ndarray, shards: int) -> Columns:
     """What the values of the shorter n-grams inside some repeated n-grams lose, or in the last two rows gain."""
     prefixes, suffixes, nothing = ngrams[:-1], ngrams[1:], np.zeros_like(plain)
@@ -204,13 +217,22 @@ def _store_ngrams(shard: pa.Table, table: HashTable, order: int) -> Columns:
     return _with_tally(corrections, adjusted)
 
 
-def count_ngrams(texts: DataFrame, vocabulary: HashTable, max_order: int, folder: str) -> list[tuple[HashTable, Tally]]:
-    """For each order from one up: its table, and the tally of its adjusted counts."""
+def count_ngrams(
+    texts: DataFrame, documents: int, vocabulary: HashTable, max_order: int, folder: str
+) -> list[tuple[HashTable, Tally]]:
+    """For each order from one up: its table, and the tally of its adjusted counts.
+
+    ``documents`` is the number of the texts, and ``vocabulary`` must have been counted from them.
+    """
     tables, corrections, shards = [], None, vocabulary.shards
     for order in range(max_order, 0, -1):
         table = HashTable(f"{folder}/order-{order}", shards, width=1 if order == max_order else len(_SIGNS))
-        count = partial(_count_ngrams, vocabulary=vocabulary, order=order, shards=shards)
-        blocks = map_chunks(texts, count, _BLOCKS, CHUNK_BYTES)
+        if order > 1:
+            count = partial(_count_ngrams, vocabulary=vocabulary, order=order, shards=shards)
+            blocks = map_chunks(texts, count, _BLOCKS, CHUNK_BYTES)
+        else:
+            unigrams = partial(_list_unigrams, vocabulary=vocabulary, documents=documents)
+            blocks = map_partitions(texts.sparkSession.range(shards), unigrams, _BLOCKS)
         blocks = blocks if order == max_order else blocks.union(corrections)
         corrections, tally = _reduce(blocks, table, partial(_store_ngrams, order=order))
         tables.append((table, tally))
