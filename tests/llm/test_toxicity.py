@@ -40,6 +40,15 @@ def test_document_labels_teach_which_sentences_offend(spark):
     assert_passes_through(scored)
 
 
+def test_length_neither_hides_an_insult_nor_makes_one(spark):
+    rows = list(labelled(400))
+    known = labels(spark, [(doc_id, int(bool(insult))) for doc_id, _, insult in rows])
+    model = train_toxicity_model(documents(spark, [row[:2] for row in rows]), known)
+    harmless = ". ".join(prose(seed, 5, 300) for seed in range(2_000))
+    unseen = documents(spark, [(1, harmless), (2, f"{harmless} blorf")])
+    assert rows_of(with_toxicity(unseen, model), "doc_id", "predicted") == [(1, 0), (2, 1)]
+
+
 def test_the_sample_is_bounded_and_the_same_however_rows_are_laid_out(spark):
     rows = list(labelled(200))
     known = labels(spark, [(doc_id, int(bool(insult))) for doc_id, _, insult in rows])
