@@ -1,7 +1,8 @@
 """Ready-made reports that apply each operator to a folder of tables and return a compact row per document or piece.
 
-The folder holds ``documents`` (doc_id, text), ``benchmark`` (item_id, text), ``labels`` (doc_id, toxic) and ``pages``
-(page_id, url, html). Texts, token ids and lists are reported by their digests, so runs can be compared cheaply.
+The folder holds ``documents`` (doc_id, text, lang), ``benchmark`` (item_id, text), ``labels`` (doc_id, quality, toxic)
+and ``pages`` (page_id, url, html). Texts, token ids and lists are reported by their digests, so runs can be compared
+cheaply.
 """
 
 import os
@@ -9,8 +10,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.alignment.corpus import align_documents
+from tallyhouse.llm.alignment.tokens import TokenizerPair
 from tallyhouse.llm.archives.reader import read_index, read_records
 from tallyhouse.llm.archives.writer import write_packages
+from tallyhouse.llm.collocations import mine_collocations
 from tallyhouse.llm.decontamination import find_contamination
 from tallyhouse.llm.kneser_ney import train_language_model, with_perplexity
 from tallyhouse.llm.line_dedup import drop_common_lines
@@ -18,6 +22,7 @@ from tallyhouse.llm.packing import Tokenization, assign_sequences, split_into_pi
 from tallyhouse.llm.pii.detector import with_personal_data
 from tallyhouse.llm.pii.patterns import PATTERN_KINDS
 from tallyhouse.llm.quality import with_quality
+from tallyhouse.llm.quality_classifier import train_quality_model, with_quality_score
 from tallyhouse.llm.simhash import near_duplicate_groups
 from tallyhouse.llm.substring_dedup import drop_repeated_passages
 from tallyhouse.llm.toxicity import train_toxicity_model, with_toxicity
@@ -34,6 +39,12 @@ def word_tokenization(tokenizer_dir: str | None = None) -> Tokenization:
     return Tokenization(f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", end_id=1, by_word=True)
 
 
+def tokenizer_pair(tokenizer_dir: str | None = None) -> TokenizerPair:
+    """The byte-level BPE and the SentencePiece model from the given folder, by default that of ``TOKENIZER_DIR``."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return TokenizerPair(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model", by_word=True)
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 
@@ -124,3 +135,24 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = _documents(spark, folder), _in_fold(0, folds=5)
     model = train_toxicity_model(docs, read_table(spark, folder, "labels").where(~held_out))
     return with_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted", "offending")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 tightest phrases, found ``a`` times in ``n`` words; their parts ``l`` and ``r`` times."""
+    best = mine_collocations(read_table(spark, folder, "documents"), top=2_000)
+    counts = ("count as a", "left_count as l", "right_count as r", "total_words as n")
+    return best.selectExpr("lang", "rank", "phrase", *counts, "score")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being good, learned from the labels outside a held-out quarter."""
+    docs, held_out = _documents(spark, folder), _in_fold(2, folds=4)
+    model = train_quality_model(docs, read_table(spark, folder, "labels").where(~held_out))
+    scored = with_quality_score(docs, model, threshold=0.7)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens of each document line up, with the digest of its groups if it has any."""
+    aligned = align_documents(_documents(spark, folder), tokenizer_pair())
+    return aligned.withColumn("groups_sha256", F.expr("if(n_groups = 0, '', sha2(groups, 256))")).drop("groups")

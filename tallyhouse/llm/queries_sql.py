@@ -62,3 +62,32 @@ SELECT doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(len(it
        n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
 FROM texts LEFT JOIN found USING (doc_id)
 """
+
+COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array({_lower("text")}, '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents),
+sized AS (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words, unnest(range(1, 5)) AS size FROM pieces),
+counts AS (
+    SELECT lang, words, count(*) AS f
+    FROM (SELECT lang, unnest([words[start + 1 : start + size] FOR start IN range(len(words) - size + 1)]) AS words
+          FROM sized)
+    GROUP BY ALL),
+totals AS (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang),
+candidates AS (SELECT *, array_to_string(words, ' ') AS phrase FROM counts WHERE len(words) > 1 AND f >= 30),
+cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k FROM candidates c
+    WHERE NOT EXISTS (
+        FROM candidates longer
+        WHERE longer.lang = c.lang AND len(longer.words) > len(c.words) AND 100 * longer.f >= 80 * c.f
+          AND contains(' ' || longer.phrase || ' ', ' ' || c.phrase || ' '))),
+scored AS (
+    SELECT c.lang, phrase, c.f AS a, head.f AS l, tail.f AS r, (2000000::HUGEINT * a // (l + r))::BIGINT AS score
+    FROM cuts c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN counts tail ON tail.lang = c.lang AND tail.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang) QUALIFY rank <= 2000
+"""

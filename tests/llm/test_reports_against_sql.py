@@ -8,7 +8,7 @@ from tallyhouse.llm import queries, queries_sql
 from tests.support import COMPILED, assert_same_rows, settings
 
 
-@pytest.mark.parametrize("name", ["common_lines", "repeated_passages", "benchmark_contamination"])
+@pytest.mark.parametrize("name", ["common_lines", "repeated_passages", "benchmark_contamination", "collocations"])
 def test_same_rows(spark, sample_dir, name):
     with duckdb.connect() as connection:
         for table in ("documents", "benchmark"):
