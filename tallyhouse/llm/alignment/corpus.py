@@ -17,12 +17,12 @@ from tallyhouse.llm.alignment.links import Alignment
 from tallyhouse.llm.alignment.tokens import TokenizerPair, encoder_of
 from tallyhouse.llm.arrays import group_sums, scramble
 from tallyhouse.llm.documents import keyed_texts
-from tallyhouse.llm.hash_tables import HashTable, shard_ranges
-from tallyhouse.llm.storage import distill, qualify, working_space
-from tallyhouse.llm.tasks import Columns, chunks, map_chunks, map_partitions, map_shards
-from tallyhouse.runtime.scratch import materialize, new_folder
+from tallyhouse.llm.hash_tables import HashTable
+from tallyhouse.llm.lookup_tables import Entries, store_table
+from tallyhouse.llm.storage import distill
+from tallyhouse.llm.tasks import Columns, chunks, map_chunks, map_partitions
+from tallyhouse.runtime.scratch import materialize
 
-_PAIRS_PER_SHARD = 2**20
 _CHUNK_BYTES = 2**18
 _JUDGED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
@@ -107,35 +107,9 @@ def _keys(ids_a: np.ndarray, ids_b: np.ndarray) -> np.ndarray:
     return scramble(ids_a.astype(np.int64) << 32 | ids_b)
 
 
-def _store(counts: DataFrame, pairs_per_shard: int) -> HashTable:
-    spark = counts.sparkSession
-    table = HashTable(qualify(spark, new_folder(spark)), counts.count() // pairs_per_shard + 1, width=2)
-
-    def by_key(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, pa.RecordBatch | pa.Table]:
-        keys = _keys(rows["id_a"].to_numpy(), rows["id_b"].to_numpy())
-        order = np.argsort(keys)
-        return keys[order], rows.take(order)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for keys, rows in map(by_key, batches):
-            shards = np.empty(len(keys), np.int64)
-            for shard, members in shard_ranges(keys, table.shards):
-                shards[members] = shard
-            yield {"shard": shards, **{name: rows[name] for name in rows.column_names}}
-
-    def write(shard: pa.Table) -> Columns:
-        keys, rows = by_key(shard.drop_null())
-        values = np.stack([rows[name].to_numpy() for name in ("documents", "is_best")])
-        table.write_shard(shard["shard"][0].as_py(), keys, values)
-        return {"pairs": [len(keys)]}
-
-    counts = counts.select("id_a", "id_b", "documents", "is_best")
-    dealt = map_partitions(counts, deal, "shard long, id_a int, id_b int, documents long, is_best boolean")
-    # A row without a pair makes sure that every shard gets its file.
-    every_shard = dealt.unionByName(spark.range(0, table.shards, 1, 1).toDF("shard"), allowMissingColumns=True)
-    with working_space(spark):
-        materialize(map_shards(every_shard, write, "pairs long"))
-    return table
+def _entries(counts: pa.RecordBatch) -> Entries:
+    ids_a, ids_b, *values = (column.to_numpy(zero_copy_only=False) for column in counts.columns)
+    return _keys(ids_a, ids_b), np.stack(values)
 
 
 def _judge(doc_ids: pa.Array, alignment: Alignment, table: HashTable, pair: TokenizerPair) -> Columns:
@@ -154,16 +128,15 @@ def _judge(doc_ids: pa.Array, alignment: Alignment, table: HashTable, pair: Toke
     }
 
 
-def judge_alignments(
-    encoded: DataFrame, counts: DataFrame, pair: TokenizerPair, *, pairs_per_shard: int = _PAIRS_PER_SHARD
-) -> DataFrame:
+def judge_alignments(encoded: DataFrame, counts: DataFrame, pair: TokenizerPair) -> DataFrame:
     """For each encoded document: its ``groups``, and how usual its links are by ``counts`` of this or another corpus.
 
     ``groups`` lists the ids like ``a1,a2|b1;a3|b2,b3``. ``n_a``, ``n_b`` and ``n_groups`` count tokens and groups, and
     ``n_links`` the pairs of tokens that share a group. ``n_best`` of those link a best pair of ids, and ``count_sum``
     adds up the counts of them all. A document without tokens has zeros and an empty listing.
     """
-    return _map_aligned(encoded, pair, partial(_judge, table=_store(counts, pairs_per_shard), pair=pair), _JUDGED)
+    table = store_table(counts.select("id_a", "id_b", "documents", "is_best"), _entries, width=2)
+    return _map_aligned(encoded, pair, partial(_judge, table=table, pair=pair), _JUDGED)
 
 
 def align_documents(docs: DataFrame, pair: TokenizerPair) -> DataFrame:

@@ -1,37 +1,43 @@
-"""Mining collocations, phrases whose parts seldom occur without each other. No Python runs on the executors.
+"""Mining collocations: phrases whose parts seldom occur without each other.
 
-Only the longest windows are counted. Every word starts one window, which is padded where its piece of text ends, so a
-shorter phrase occurs exactly as often as the windows that begin with it, and one ROLLUP gives all lengths at once.
+Only the longest windows are counted. Every word starts one window of ``lead`` columns, which is padded where its piece
+of text ends. A shorter phrase occurs exactly as often as the windows that begin with it, so one ROLLUP gives them all.
 
-No phrase is more frequent than its rarest word. So a rare word ends a window just as punctuation does, and the other
-words travel as numbers. Both leave every count exact.
+Nearly all windows are unique, so two exact shortcuts pad them earlier. No phrase is more frequent than its rarest word,
+so a rare word ends a window just as punctuation does. And a beginning is rare for sure if even all the beginnings that
+fall into its hash bucket are too few together (Park, Chen and Yu, 1995).
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from tallyhouse.errors import SetupError
+from tallyhouse.llm.arrays import combine, offsets_of
+from tallyhouse.llm.hash_tables import HashTable
+from tallyhouse.llm.lookup_tables import Entries, store_table
 from tallyhouse.llm.storage import distill
-from tallyhouse.llm.tasks import shard_count
-from tallyhouse.llm.words import lower_ascii
+from tallyhouse.llm.tasks import Columns, map_chunks, map_partitions, shard_count
+from tallyhouse.llm.words import Words, split_words
 from tallyhouse.operators.cleaning import require_columns
 from tallyhouse.operators.keyed import look_up
-from tallyhouse.operators.ordered import top_per_group
+from tallyhouse.operators.ordered import top_per_group, with_position
 from tallyhouse.runtime.scratch import materialize
 
 UNKNOWN_LANGUAGE = "und"
 
-_PIECE_ENDS = r"[.,;:!?\x0A-\x0D]"
+_PIECE_ENDS = bytes(chr(byte) in ".,;:!?\n\x0b\x0c\r" for byte in range(256))
+_IN_WORD = bytes(not _PIECE_ENDS[byte] and chr(byte) not in " \t" for byte in range(256))
 _PADDING = 0
 _PHRASE = ["lang", "phrase"]
-
-# A task sorts its words and counts their windows in memory, which takes some 160 bytes a word.
-_WORDS_PER_TASK = 1_000_000
-
-# What a word is taken to cost in a broadcast besides its letters.
-_ENTRY_BYTES = 100
+_CHUNK_BYTES = 2**22
 
 
 @dataclass(frozen=True)
@@ -41,17 +47,17 @@ class PhraseRules:
     max_words: the length of the longest phrase
     min_count: the fewest occurrences
     absorbed_percent: a phrase is dropped if one longer candidate accounts for this share of its occurrences
-    max_broadcast_bytes: a larger vocabulary is joined by a salted shuffle; the result is the same
+    words_per_task: about so many windows are in a task's memory at once; it never changes the result
     """
 
     max_words: int = 4
     min_count: int = 30
     absorbed_percent: int = 80
-    max_broadcast_bytes: int = 64 * 2**20
+    words_per_task: int = 3_000_000
 
     def __post_init__(self) -> None:
-        if self.max_words < 2 or self.min_count < 1:
-            raise SetupError("max_words must be at least 2, and min_count at least 1")
+        if self.max_words < 2 or min(self.min_count, self.words_per_task) < 1:
+            raise SetupError("max_words must be at least 2, and min_count and words_per_task at least 1")
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -60,45 +66,103 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.xxhash64("doc_id", "text").alias("lot"), lang, F.col("text").cast("string").alias("text"))
 
 
-def _words(texts: DataFrame) -> DataFrame:
-    """Every ``word`` with its ``position`` in its ``piece``, whose number only tells it from its neighbours."""
-    spaced = F.replace(lower_ascii(F.col("text")), F.lit("\t"), F.lit(" "))
-    pieces = texts.select("lot", "lang", F.explode(F.split(spaced, _PIECE_ENDS)).alias("text"))
-    words = F.posexplode(F.split("text", " ")).alias("position", "word")
-    numbered = pieces.withColumn("piece", F.monotonically_increasing_id())
-    return numbered.select("lot", "lang", "piece", words).where("word <> ''")
+def _terms(chunk: pa.RecordBatch) -> tuple[Words, Columns, np.ndarray]:
+    """The words of some texts, their distinct pairs of ``lang`` and ``word``, and each word's place among those."""
+    words, langs = split_words(chunk["text"], _IN_WORD, lower=True), chunk["lang"].dictionary_encode()
+    pairs = pa.array(langs.indices.to_numpy().astype(np.int64)[words.owners] << 32 | words.codes).dictionary_encode()
+    lang_codes, word_codes = np.divmod(pairs.dictionary.to_numpy(), 2**32)
+    spellings = pc.ascii_rtrim(words.vocabulary.take(word_codes), " ").cast(chunk["lang"].type)
+    return words, {"lang": langs.dictionary.take(lang_codes), "word": spellings}, pairs.indices.to_numpy()
+
+
+def _count_words(chunk: pa.RecordBatch) -> Columns:
+    _, terms, places = _terms(chunk)
+    return {**terms, "count": np.bincount(places)}
+
+
+def _digests(terms: Columns | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """A key for each word of a language, and 63 more bits, so that not even trillions of words are mixed up."""
+    joined = pc.binary_join_element_wise(terms["lang"], terms["word"], pa.scalar(" ", terms["word"].type))
+    digests = b"".join(map(xxh3_128_digest, joined.cast(pa.large_binary()).to_numpy(zero_copy_only=False)))
+    keys, checks = np.frombuffer(digests, "<u8").reshape(-1, 2).T
+    return keys.copy(), (checks >> np.uint64(1)).view(np.int64)
+
+
+def _entries(vocabulary: pa.RecordBatch) -> Entries:
+    keys, checks = _digests(vocabulary)
+    return keys, np.stack([vocabulary["code"].to_numpy(), checks])
+
 
+def _code_words(chunk: pa.RecordBatch, vocabulary: HashTable) -> Columns:
+    """Each text's runs of two or more frequent words within a piece. The code of a run's last word is negated."""
+    words, terms, places = _terms(chunk)
+    keys, checks = _digests(terms)
+    known, known_checks = vocabulary.look_up(keys)
+    codes = np.append((known * (known_checks == checks))[places], 0).astype(np.int32)
 
-def _count_windows(words: DataFrame, vocabulary: DataFrame, rules: PhraseRules) -> DataFrame:
-    """The ``count`` of each padded window, as the numbers ``w0``, ``w1``, ... of its words."""
-    size = vocabulary.agg(F.sum(F.octet_length(F.concat("lang", "word")) + _ENTRY_BYTES)).first()[0] or 0
-    if size <= rules.max_broadcast_bytes:
-        coded = words.join(F.broadcast(vocabulary), ["lang", "word"], "left")
-    else:
-        # Piece numbers could differ in a task that is run again, so they are fixed before they cross a shuffle.
-        coded = look_up(materialize(words), vocabulary, ["lang", "word"])
-    in_piece = Window.partitionBy("piece", "lot").orderBy("position")
-    leads = [F.lead("code", ahead).over(in_piece).alias(f"w{ahead}") for ahead in range(1, rules.max_words)]
-    windows = coded.select(F.col("code").alias("w0"), *leads).where("w0 is not null")
+    continues = np.append(False, (codes[:-1] > 0) & (codes[1:] > 0))
+    piece_ends = np.flatnonzero(np.frombuffer(words.source.translate(_PIECE_ENDS), bool))
+    continues[np.searchsorted(words.source_starts, piece_ends)] = False
+    in_run = continues[:-1] | continues[1:]
+    signed = np.where(continues[1:], codes[:-1], -codes[:-1])[in_run]
+    return {"lot": chunk["lot"], "codes": pa.LargeListArray.from_arrays(offsets_of(in_run)[words.offsets], signed)}
 
-    padded, is_unbroken = [], F.lit(True)
-    for name in windows.columns:
-        is_unbroken &= F.isnotnull(name)
-        padded.append(F.when(is_unbroken, F.col(name)).otherwise(_PADDING).alias(name))
-    return windows.groupBy(*padded).count()
+
+def _lead_windows(coded: DataFrame, tasks: int, max_words: int) -> DataFrame:
+    """The padded window ``w0``, ``w1``, ... that starts at each word but the last of a run."""
+    # Once whole texts are dealt out by lot, the window over their words needs no shuffle of its own.
+    texts = coded.repartition(tasks, "lot").withColumn("text_no", F.monotonically_increasing_id())
+    words = texts.select("lot", "text_no", F.posexplode("codes").alias("position", "code"))
+    in_text = Window.partitionBy("text_no", "lot").orderBy("position")
+    leads = {f"w{ahead}": F.lead("code", ahead).over(in_text) for ahead in range(1, max_words)}
+    windows = words.withColumns(leads).where("code > 0").selectExpr("lot", "code as w0", *leads)
+
+    padded, is_unbroken = {}, F.lit(True)
+    for name in leads:
+        padded[name] = F.when(is_unbroken, F.abs(name)).otherwise(_PADDING)
+        is_unbroken &= F.col(name) > 0
+    return windows.withColumns(padded)
+
+
+def _sieve(batches: Iterator[pa.RecordBatch], hot_words: int, min_count: int) -> Iterator[Columns]:
+    """Pad a partition's windows from where they are surely rare, and drop those that keep only one word."""
+    if not (gathered := list(batches)):
+        return
+    windows = np.stack([column.to_numpy() for column in pa.Table.from_batches(gathered).columns])
+    for size in range(2, len(windows) + 1):
+        judged = np.flatnonzero((windows[size - 1] != _PADDING) & (windows[:size].max(axis=0) > hot_words))
+        buckets = combine(windows[:size, judged].astype(np.uint64)) >> np.uint64(63 - len(judged).bit_length())
+        buckets = buckets.view(np.int64)
+        windows[size - 1 :, judged[np.bincount(buckets)[buckets] < min_count]] = _PADDING
+    yield dict(zip(gathered[0].column_names, windows.compress(windows[1] != _PADDING, axis=1)))
+
+
+def _without_rare_ends(windows: DataFrame, tasks: int, hot_words: int, min_count: int) -> DataFrame:
+    """Bring windows that begin alike together, and sieve them. Codes up to ``hot_words`` could each fill a task.
+
+    Windows meet by their shortest beginning with a word that is not hot, so no group outgrows a task, and only
+    beginnings with such a word are judged. Windows of hot words alone are spread by their text and pass unchanged.
+    """
+    places = windows.columns[1:]
+    beginnings = [places[:size] for size in range(2, len(places) + 1)]
+    address = F.coalesce(*[F.when(F.greatest(*each) > hot_words, F.xxhash64(*each)) for each in beginnings], "lot")
+    sieve = partial(_sieve, hot_words=hot_words, min_count=min_count)
+    dealt = windows.select(F.pmod(address, F.lit(64 * tasks)).alias("address"), *places).repartition(tasks, "address")
+    return map_partitions(dealt.drop("address"), sieve, ", ".join(f"{name} int" for name in places))
 
 
 def _marginalize(windows: DataFrame, min_count: int) -> DataFrame:
-    """The ``codes`` and the ``count`` of every frequent beginning of a window."""
-    places = windows.columns[:-1]
+    """The ``codes`` and the ``count`` of every frequent beginning of two words or more."""
+    places = windows.columns
     # Spark tests this before it aggregates, so a beginning that runs into the padding is never shuffled.
-    is_phrase = " and ".join(["w0 is not null", *(f"not {name} <=> {_PADDING}" for name in places)])
-    sums = windows.rollup(*places).agg(F.sum("count").alias("count")).where(is_phrase)
+    is_phrase = " and ".join(["w1 is not null", *(f"not {name} <=> {_PADDING}" for name in places)])
+    sums = windows.groupBy(*places).count().rollup(*places).agg(F.sum("count").alias("count")).where(is_phrase)
     return sums.where(F.col("count") >= min_count).select(F.array_compact(F.array(*places)).alias("codes"), "count")
 
 
 def _spell(phrases: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    words = look_up(phrases.select("*", F.posexplode("codes").alias("position", "code")), vocabulary, ["code"], "inner")
+    codes = phrases.select("*", F.posexplode("codes").alias("position", "code"))
+    words = look_up(codes, vocabulary.drop("count"), ["code"], "inner")
     in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
     return words.groupBy("codes", "lang", "count").agg(F.array_join(in_order, " ").alias("phrase"))
 
@@ -113,19 +177,22 @@ def count_phrases(docs: DataFrame, rules: PhraseRules = PhraseRules()) -> DataFr
     A null text has no words, and a null ``lang`` is "und". Every row counts, whatever its id and even if it repeats
     another. Other columns are ignored, and a table without words gives no rows.
     """
-    spark, texts = docs.sparkSession, _texts(docs)
+    spark, texts, is_hot = docs.sparkSession, _texts(docs), F.col("count") > rules.words_per_task
 
     def steps() -> DataFrame:
-        counts = distill(spark, lambda: _words(texts).groupBy("lang", "word").count())
-        totals = materialize(counts.groupBy("lang").agg(F.lit("").alias("phrase"), F.sum("count").alias("count")))
-        frequent = counts.where(F.col("count") >= rules.min_count).orderBy(F.desc("count"))
-        vocabulary = materialize(frequent.select("lang", "word", (F.monotonically_increasing_id() + 1).alias("code")))
-
-        # Once whole texts are dealt out, the window over their words needs no shuffle of its own.
-        tasks = shard_count(texts, totals.agg(F.sum("count")).first()[0] or 0, _WORDS_PER_TASK)
-        windows = distill(spark, lambda: _count_windows(_words(texts.repartition(tasks, "lot")), vocabulary, rules))
-        phrases = distill(spark, lambda: _marginalize(windows, rules.min_count))
-        return totals.union(_spell(phrases, vocabulary).select(*totals.columns))
+        sightings = map_chunks(texts.drop("lot"), _count_words, "lang string, word string, count long", _CHUNK_BYTES)
+        words = distill(spark, lambda: sightings.groupBy("lang", "word").agg(F.sum("count").alias("count")))
+        frequent = words.where(F.col("count") >= rules.min_count)
+        vocabulary = materialize(with_position(frequent, [], [F.desc("count"), "lang", "word"], "code"))
+        occurrences, hot_words = vocabulary.agg(F.sum("count"), F.count_if(is_hot)).first()
+        tasks = shard_count(texts, occurrences or 0, rules.words_per_task)
+
+        code_words = partial(_code_words, vocabulary=store_table(vocabulary, _entries, width=2))
+        coded = map_chunks(texts, code_words, "lot long, codes array<int>", _CHUNK_BYTES)
+        windows = _without_rare_ends(_lead_windows(coded, tasks, rules.max_words), tasks, hot_words, rules.min_count)
+        phrases = _spell(distill(spark, lambda: _marginalize(windows, rules.min_count)), vocabulary)
+        totals = words.groupBy("lang").agg(F.lit("").alias("phrase"), F.sum("count").alias("count"))
+        return totals.union(vocabulary.select("lang", "word", "count")).union(phrases.select(*totals.columns))
 
     return distill(spark, steps)
 

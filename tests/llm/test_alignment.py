@@ -13,6 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tallyhouse import SetupError
+from tallyhouse.llm import lookup_tables
 from tallyhouse.llm.alignment import corpus
 from tallyhouse.llm.alignment.links import Alignment
 from tallyhouse.llm.alignment.sparse import SparseRows
@@ -105,10 +106,11 @@ def test_encoding_gives_the_ids_of_the_whole_texts(tokens_of, by_word):
         assert ids == [[token_id for token_id, _ in side] for side in tokens_of(text)], text
 
 
-def test_documents_are_judged_by_the_counts_of_the_whole_corpus(spark, tokens_of):
+def test_documents_are_judged_by_the_counts_of_the_whole_corpus(spark, tokens_of, monkeypatch):
+    monkeypatch.setattr(lookup_tables, "ENTRIES_PER_SHARD", 500)
     rows, pair = [*enumerate(hostile_texts(300)), *odd_rows()], tokenizer_pair()
     encoded = corpus.encode_documents(documents(spark, rows, extra=("ids_a", "groups", "doc")), pair)
-    judged = corpus.judge_alignments(encoded, corpus.count_linked_ids(encoded, pair), pair, pairs_per_shard=500)
+    judged = corpus.judge_alignments(encoded, corpus.count_linked_ids(encoded, pair), pair)
     assert rows_of(judged, "*") == plain_judgements(rows, tokens_of)
 
 

@@ -3,7 +3,6 @@
 import random
 import re
 from collections import Counter
-from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -70,12 +69,16 @@ def test_the_best_phrases_are_those_of_plain_counting(spark, rules, top):
     assert rows_of(mine_collocations(corpus(spark, rows), rules, top=top), *RESULT) == expected
 
 
-def test_a_vocabulary_too_large_to_broadcast_gives_the_same_counts(spark):
-    rows, rules = varied_rows(), PhraseRules(max_words=5, min_count=3)
+@pytest.mark.parametrize("words_per_task", [2_000, 4_000])
+def test_hot_words_are_spread_over_tasks_with_the_same_counts(spark, words_per_task):
+    dice, rules = random.Random(1), PhraseRules(max_words=5, min_count=3, words_per_task=words_per_task)
+    texts = (" ".join(f"w{int(dice.paretovariate(0.6))}" for _ in range(60)) for _ in range(300))
+    rows = [(number, text, "en") for number, text in enumerate(texts)]
     counts = plain_counts(rows, rules.max_words)
     expected = in_order((lang, " ".join(words), count) for (lang, words), count in counts.items() if count >= 3)
+    assert counts["en", ("w1",)] > words_per_task
     with settings(spark, AS_IF_LARGE | {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        assert rows_of(count_phrases(corpus(spark, rows), replace(rules, max_broadcast_bytes=0)), "*") == expected
+        assert rows_of(count_phrases(corpus(spark, rows), rules), "*") == expected
 
 
 def test_scores_are_exact_beyond_64_bits_and_the_first_weakest_cut_counts(spark):
@@ -92,7 +95,7 @@ def test_scores_are_exact_beyond_64_bits_and_the_first_weakest_cut_counts(spark)
     ]
 
 
-def test_words_are_exploded_after_the_shuffle_and_windows_are_combined_before_the_next(spark, monkeypatch):
+def test_lead_windows_are_counted_once_and_rolled_up(spark, monkeypatch):
     plans, write = [], DataFrameWriter.parquet
 
     def recorded(writer, *arguments, **options):
@@ -102,10 +105,8 @@ def test_words_are_exploded_after_the_shuffle_and_windows_are_combined_before_th
     monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
     count_phrases(corpus(spark, [(1, "a b " * 40, "en")]))
     (windows,) = (plan for plan in plans if "lead(" in plan)
-    steps = re.findall(r"Exchange hash|partial_count|Window |Generate posexplode", windows)
-    assert steps == ["Exchange hash", "partial_count", "Window ", "Generate posexplode", "Exchange hash"]
-    assert sum("Expand" in plan for plan in plans) == 1
-    assert not any("Python" in plan or "Arrow" in plan for plan in plans)
+    steps = re.findall(r"Exchange|Expand|partial_count|Window(?= )|posexplode", windows)[::-1]
+    assert steps == ["Exchange", "posexplode", "Window", "Exchange", "partial_count", "Exchange", "Expand", "Exchange"]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, "en"), (2, "", None), (None, "too rare", "en")]])
