@@ -21,9 +21,10 @@ from tallyhouse.llm.hash_tables import HashTable
 from tallyhouse.llm.lookup_tables import Entries, store_table
 from tallyhouse.llm.storage import distill
 from tallyhouse.llm.tasks import Columns, chunks, map_chunks, map_partitions
+from tallyhouse.llm.token_cache import CHUNK_BYTES
 from tallyhouse.runtime.scratch import materialize
 
-_CHUNK_BYTES = 2**18
+_ID_BYTES_AT_ONCE = 2**17
 _JUDGED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
 
@@ -39,8 +40,8 @@ def encode_documents(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
     the text. The string of a special token is plain text. Each row is a document, whatever its id and even if it
     repeats another. Other columns are not carried over.
     """
-    texts = keyed_texts(docs).select("doc.doc_id", "text")
-    return materialize(map_chunks(texts, partial(_encode, pair=pair), "doc_id long, ids_a binary, ids_b binary"))
+    texts, schema = keyed_texts(docs).select("doc.doc_id", "text"), "doc_id long, ids_a binary, ids_b binary"
+    return materialize(map_chunks(texts, partial(_encode, pair=pair), schema, CHUNK_BYTES))
 
 
 def _map_aligned(
@@ -51,7 +52,7 @@ def _map_aligned(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         a, b = encoder_of(pair).a, encoder_of(pair).b
         for batch in batches:
-            for chunk in (batch[rows] for rows in chunks(batch["ids_a"], _CHUNK_BYTES)):
+            for chunk in (batch[rows] for rows in chunks(batch["ids_a"], _ID_BYTES_AT_ONCE)):
                 yield function(chunk["doc_id"], Alignment(a.unpack(chunk["ids_a"]), b.unpack(chunk["ids_b"])))
 
     return map_partitions(encoded, apply, schema)

@@ -26,8 +26,8 @@ class SparseRows:
 
     @classmethod
     def of_occurrences(cls, rows: np.ndarray, columns: np.ndarray, height: int) -> "SparseRows":
-        """The matrix that counts how often each cell is named."""
-        cells = np.sort(rows << _COLUMN_BITS | columns)
+        """The matrix that counts how often each cell is named. It is built fastest if ``rows`` are in order."""
+        cells = np.sort(rows << _COLUMN_BITS | columns, kind="stable")
         heads = np.flatnonzero(run_starts(cells))
         return cls._of_cells(cells[heads], np.diff(heads, append=len(cells)), height)
 

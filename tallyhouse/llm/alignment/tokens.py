@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +12,20 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tallyhouse.errors import SetupError
 from tallyhouse.llm.arrays import binary_array, binary_buffers, offsets_of
 from tallyhouse.llm.storage import open_file
-from tallyhouse.llm.token_cache import Encoded, WordCache, end_to_end, load_tokenizer
-
-# A byte-level vocabulary writes each printable byte as that Latin-1 character, and the others in order from U+0100.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_TO_LATIN_1 = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), start=0x100))
-
+from tallyhouse.llm.token_cache import (
+    BYTE_SPELLINGS,
+    ID_LISTS,
+    IS_CLOSING_MARK,
+    IS_LETTER,
+    WordCache,
+    WordEncoder,
+    encode_each,
+    load_tokenizer,
+)
+
+_TO_LATIN_1 = {spelling: byte for byte, spelling in enumerate(BYTE_SPELLINGS.tolist())}
 _PIECE_SPACE = "▁"
-_TEXTS_PER_ENCODING = 100
+_PLAIN_WORD = " [A-Za-zÀ-ÖØ-öø-ÿ]+"
 
 # The first bytes in UTF-8 of all white space and of the sign that pieces have for it.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -32,8 +37,8 @@ class TokenizerPair:
 
     path_a: a byte-level BPE of the ``tokenizers`` library, which is given a space and the text
     path_b: a SentencePiece model, which puts a space before the text itself
-    by_word: a promise that neither ever looks across the place where a space follows a word. Each distinct word is
-        then encoded once, which is several times faster and gives the same ids.
+    by_word: a promise that neither looks from a word into the space or the mark after it, and that A takes each run of
+        letters by itself. Each distinct word is then encoded once, which is much faster and gives the same ids.
     """
 
     path_a: str
@@ -81,13 +86,16 @@ class Vocabulary:
         return Tokens(ids, offsets // self._id_type.itemsize, self.sizes[ids])
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """The spaces in UTF-8 text that follow a character which is surely no white space."""
+def _word_cuts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where texts start, where a space follows what is surely no white space, and where a mark closes a word."""
+    is_cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[1:] == ord(" ")) + 1
     before = spaces - 1
+    is_cut[before[IS_CLOSING_MARK[data[before]] & IS_LETTER[data[before - 1]]]] = True
     for _ in range(3):
         before -= data[before] >> 6 == 0b10
-    return spaces[~_MAY_START_SPACE[data[before]]]
+    is_cut[spaces[~_MAY_START_SPACE[data[before]]]] = is_cut[starts] = True
+    return np.flatnonzero(is_cut)
 
 
 class PairEncoder:
@@ -101,10 +109,13 @@ class PairEncoder:
         self._byte_level.encode_special_tokens = True
         with open_file(pair.path_b) as file:
             self._pieces = SentencePieceProcessor(model_proto=file.read())
+        # SentencePiece puts a space before any text but an empty one, so it cannot be asked for a lone space or mark.
+        lone = [" ", *map(chr, np.flatnonzero(IS_CLOSING_MARK))]
+        self._lone = {text: [self._pieces.piece_to_id(text.replace(" ", _PIECE_SPACE))] for text in lone}
         entries = map(self._byte_level.id_to_token, range(self._byte_level.get_vocab_size()))
         self.a = Vocabulary([entry.translate(_TO_LATIN_1).encode("latin-1", "replace") for entry in entries])
         self.b = Vocabulary(list(map(self._piece_bytes, range(self._pieces.get_piece_size()))))
-        self._cache = WordCache(self._encode_both)
+        self._words, self._cache = WordEncoder(self._byte_level, _PLAIN_WORD), WordCache(self._encode_both)
 
     def _piece_bytes(self, piece_id: int) -> bytes:
         piece = self._pieces.id_to_piece(piece_id)
@@ -112,32 +123,27 @@ class PairEncoder:
             return bytes.fromhex(piece[3:5])
         return piece.replace(_PIECE_SPACE, " ").encode()
 
-    def _encode_both(self, spaced: list[str]) -> Encoded:
+    def _encode_both(self, texts: pa.LargeBinaryArray) -> pa.LargeListArray:
         """For each text the ids of A, followed by those of B counted on from the end of A's vocabulary."""
-        parts = list(batched(spaced, _TEXTS_PER_ENCODING))
-        by_a = self._byte_level.encode_batch_fast(parts, is_pretokenized=True, add_special_tokens=False)
-        ids_a, _ = end_to_end([encoding.ids for encoding in by_a])
-        # A byte-level tokenizer keeps every byte, so the sizes of its tokens tell where each text ends.
-        _, starts = binary_buffers(pa.array(spaced, pa.large_binary()))
-        offsets_a = np.searchsorted(offsets_of(self.a.sizes[ids_a]), starts)
-
-        # To a lone space belongs an empty text, before which SentencePiece puts nothing.
-        lone_space = [self._pieces.piece_to_id(_PIECE_SPACE)]
-        by_b = self._pieces.encode([text[1:] for text in spaced], num_threads=1)
-        ids_b, offsets_b = end_to_end([ids or lone_space for ids in by_b])
-        both = np.insert(ids_a, np.repeat(offsets_a[1:], np.diff(offsets_b)), ids_b + len(self.a))
-        return both, offsets_a + offsets_b
+        a = self._words.encode(texts) if self._by_word else encode_each(self._byte_level, texts)
+        strings = texts.view(pa.large_string()).to_pylist()
+        by_b = self._pieces.encode([text[1:] for text in strings], num_threads=1)
+        b = pa.array(map(self._lone.get, strings, by_b), ID_LISTS, size=len(strings))
+        offsets_a, offsets_b = a.offsets.to_numpy(), b.offsets.to_numpy()
+        places = np.repeat(offsets_a[1:], np.diff(offsets_b))
+        both = np.insert(a.values.to_numpy(), places, b.values.to_numpy() + len(self.a))
+        return pa.LargeListArray.from_arrays(offsets_a + offsets_b, both)
 
     def encode(self, texts: pa.Array) -> list[pa.LargeBinaryArray]:
         """The stored ids of each text by A and by B; none if it is null or empty, or if either does not spell it."""
         nothing, space = (pa.scalar(value, pa.large_binary()) for value in (b"", b" "))
         spaced = pc.binary_join_element_wise(space, texts.cast(pa.large_binary()).fill_null(nothing), nothing)
         data, starts = binary_buffers(spaced)
-        cuts = np.sort(np.append(starts, _word_starts(data))) if self._by_word else starts
-        cuts = cuts[np.diff(cuts, prepend=-1) > 0]
-        ids, offsets = self._cache.encode(binary_array(data, cuts))
+        cuts = _word_cuts(data, starts) if self._by_word else starts
+        both = self._cache.encode(binary_array(data, cuts))
 
-        is_a, bounds = ids < len(self.a), offsets[np.searchsorted(cuts, starts)]
+        ids, bounds = both.values.to_numpy(), both.offsets.to_numpy()[np.searchsorted(cuts, starts)]
+        is_a = ids < len(self.a)
         bounds_a = offsets_of(is_a)[bounds]
         sides = (self.a, ids[is_a], bounds_a), (self.b, ids[~is_a] - len(self.a), bounds - bounds_a)
         is_spelled = np.diff(starts) > 1

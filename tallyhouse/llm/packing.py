@@ -6,26 +6,34 @@ sequences of one length form a bucket to draw batches from. So nothing is padded
 
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tallyhouse.errors import SetupError
-from tallyhouse.llm.arrays import binary_array, binary_buffers, offsets_of
+from tallyhouse.llm.arrays import binary_array, offsets_of
 from tallyhouse.llm.documents import keyed_texts
-from tallyhouse.llm.storage import open_file
 from tallyhouse.llm.tasks import Columns, map_chunks
+from tallyhouse.llm.token_cache import (
+    CACHE_BYTES,
+    CHUNK_BYTES,
+    IS_CLOSING_MARK,
+    IS_LETTER,
+    TOKEN_TYPE,
+    WordCache,
+    WordEncoder,
+    encode_each,
+    load_tokenizer,
+)
 from tallyhouse.llm.words import split_words
+from tallyhouse.runtime.sizing import input_bytes
 
-TOKEN_TYPE = np.dtype("<u4")
-
-_CACHED_WORDS = 600_000
-_WORDS_PER_CALL = 1_000
+_PLAIN_WORD = "[a-zß-öø-ÿ]+"
 _SHARDS_PER_PARTITION = 4
+_INPUT_BYTES_PER_SHARD = 128 * 2**20
+_MAX_SHARDS = 2**24
 _SEQUENCES_PER_SHARD = 2**32
 
 
@@ -35,53 +43,53 @@ class Tokenization:
 
     path: a file of the ``tokenizers`` library, which every executor can read
     end_id: the id that is appended to each document
-    by_word: a promise that the tokenizer drops white space and never looks across it. Each distinct word is then
-        encoded once, which is many times faster and gives the same ids.
+    by_word: a promise that the tokenizer is a byte-level BPE that ignores case, drops white space, and takes each run
+        of letters by itself. Each distinct word is then encoded once, which is much faster and gives the same ids.
+    cache_bytes: the memory in which a worker keeps the words that it uses most
     """
 
     path: str
     end_id: int
     by_word: bool = False
+    cache_bytes: int = CACHE_BYTES
+
+
+def _bare_words(texts: pa.Array) -> tuple[pa.LargeBinaryArray, np.ndarray]:
+    """Cut texts into words and closing marks, with each text's offset in them, so that "The," and "the" share an entry.
+
+    A capital is lowered and a mark cut off only beside ASCII, where no accent can change what a tokenizer makes of it.
+    """
+    words = split_words(texts)
+    data, bounds = np.frombuffer(words.spaced, np.uint8).copy(), words.spaced_offsets
+    firsts, lasts = bounds[:-1], bounds[1:] - 2
+    data[firsts[IS_LETTER[data[firsts]] & (data[firsts + 1] < 0x80)]] |= 0x20
+    is_marked = IS_CLOSING_MARK[data[lasts]] & IS_LETTER[data[lasts - 1]]
+    bounds, marked = bounds - np.arange(len(bounds)), np.flatnonzero(is_marked)
+    cuts = np.insert(bounds, marked + 1, bounds[marked + 1] - 1)
+    return binary_array(data[data != ord(" ")], cuts), words.offsets + offsets_of(is_marked)[words.offsets]
 
 
 class _Encoder:
     """A worker's tokenizer. Both methods give the ids of all texts end to end, and each text's offset in them."""
 
-    def __init__(self, path: str):
-        with open_file(path) as file:
-            self._tokenizer = Tokenizer.from_buffer(file.read())
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+    def __init__(self, tokenization: Tokenization):
+        self._tokenizer = load_tokenizer(tokenization.path)
+        if tokenization.by_word:
+            self._cache = WordCache(WordEncoder(self._tokenizer, _PLAIN_WORD).encode, tokenization.cache_bytes)
 
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-        ids = [np.array(encoding.ids, TOKEN_TYPE) for encoding in encodings]
-        return np.concatenate(ids), offsets_of(np.array([len(each) for each in ids]))
+        ids = encode_each(self._tokenizer, texts)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()
 
     def encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._known) > _CACHED_WORDS:
-            # Common words are met early, so the older entries are the ones worth keeping.
-            self._known = dict(islice(self._known.items(), _CACHED_WORDS * 3 // 4))
-        words, known = split_words(texts), self._known
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        unknown = [word for word in vocabulary if word not in known]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[start : start + _WORDS_PER_CALL])
-        encoded = pa.array([known[word] for word in vocabulary], pa.large_binary())
-        data, offsets = binary_buffers(encoded.take(words.codes))
-        return data.view(TOKEN_TYPE), offsets[words.offsets] // TOKEN_TYPE.itemsize
-
-    def _learn(self, words: list[str]) -> None:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN_TYPE).tobytes()
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * TOKEN_TYPE.itemsize
-        self._known.update(zip(words, (ids[start:end] for start, end in pairwise(offsets.tolist()))))
+        words, offsets = _bare_words(texts)
+        ids = self._cache.encode(words)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[offsets]
 
 
 @lru_cache(maxsize=1)
-def _encoder(path: str) -> _Encoder:
-    return _Encoder(path)
+def _encoder(tokenization: Tokenization) -> _Encoder:
+    return _Encoder(tokenization)
 
 
 def decompose(totals: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +102,7 @@ def decompose(totals: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _cut(chunk: pa.RecordBatch, tokenization: Tokenization, max_length: int) -> Columns:
-    encoder = _encoder(tokenization.path)
+    encoder = _encoder(tokenization)
     ids, offsets = (encoder.encode_words if tokenization.by_word else encoder.encode_texts)(chunk["text"])
     ids, totals = np.insert(ids, offsets[1:], tokenization.end_id), np.diff(offsets) + 1
     owners, lengths = decompose(totals, max_length)
@@ -120,17 +128,26 @@ def split_into_pieces(docs: DataFrame, tokenization: Tokenization, max_length: i
         keyed_texts(docs).select("doc.doc_id", "text"),
         partial(_cut, tokenization=tokenization, max_length=max_length),
         "doc_id long, start long, length long, ids binary, doc_tokens long",
+        CHUNK_BYTES,
     )
 
 
+def _default_shards(pieces: DataFrame) -> int:
+    fewest = _SHARDS_PER_PARTITION * int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_size = input_bytes(pieces) // _INPUT_BYTES_PER_SHARD
+    # Spark reports an unknown size as enormous.
+    return max(by_size, fewest) if by_size <= _MAX_SHARDS else fewest
+
+
 def assign_sequences(pieces: DataFrame, shards: int | None = None) -> DataFrame:
     """Make each piece a sequence: add ``sequence_id``, ``offset`` (always 0), ``bucket`` and ``shard``.
 
     ``bucket`` is the base-2 logarithm of the length. Each bucket is dealt over ``shards`` in a pseudo-random order,
     and the sequences of a bucket's shard have consecutive ids, so that a batch is a range of ids. The numbering
-    depends on the pieces and on ``shards`` only; by default that follows the number of shuffle partitions.
+    depends on the pieces and on ``shards`` only; by default there is one for every 128 MiB of input, and at least four
+    for each shuffle partition.
     """
-    shards = shards or _SHARDS_PER_PARTITION * int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = shards or _default_shards(pieces)
     draw = F.xxhash64(F.struct("*"))
     dealt = pieces.withColumns({"draw": draw, "bucket": F.bit_count(F.col("length") - 1)})
     dealt = dealt.withColumn("shard", F.pmod("draw", F.lit(shards)))

@@ -1,25 +1,34 @@
 """Encoding each distinct word once, for tokenizers that never look from one word into the next."""
 
 import os
-from collections.abc import Callable, Sequence
-from itertools import batched, chain, pairwise
+import string
+from collections.abc import Callable
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from tallyhouse.llm.arrays import binary_buffers, offsets_of
 from tallyhouse.llm.storage import open_file
 
 TOKEN_TYPE = np.dtype("<u4")
+ID_LISTS = pa.large_list(pa.uint32())
+CACHE_BYTES = 48 * 2**20
 
-# The ids of some texts end to end, and each text's offset in them.
-Encoded = tuple[np.ndarray, np.ndarray]
+# Every chunk searches the whole cache once, so chunks are larger than usual.
+CHUNK_BYTES = 2**21
 
-_WORDS_PER_CALL = 1_000
+IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+IS_CLOSING_MARK = np.isin(np.arange(256), list(b".,;:!?"))
 
-# What Python needs for an entry besides its letters and ids.
-_ENTRY_BYTES = 130
+# A byte-level vocabulary writes each printable byte as that Latin-1 character, and the others in order from U+0100.
+_IS_PRINTABLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
+BYTE_SPELLINGS = np.where(_IS_PRINTABLE, np.arange(256), 0xFF + np.cumsum(~_IS_PRINTABLE)).astype("<u2")
+
+_WORDS_PER_CALL = 200
 
 
 def load_tokenizer(location: str) -> Tokenizer:
@@ -32,43 +41,66 @@ def load_tokenizer(location: str) -> Tokenizer:
     return tokenizer
 
 
-def end_to_end(encodings: Sequence[Sequence[int]]) -> Encoded:
-    """Lists of ids as one array."""
-    sizes = np.fromiter(map(len, encodings), np.int64)
-    return np.fromiter(chain.from_iterable(encodings), TOKEN_TYPE), offsets_of(sizes)
+def encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.LargeListArray:
+    """The ids of each text, without special tokens."""
+    parts = map(list, batched(texts.cast(pa.large_string()).to_pylist(), _WORDS_PER_CALL))
+    encodings = (each for part in parts for each in tokenizer.encode_batch_fast(part, add_special_tokens=False))
+    return pa.array([encoding.ids for encoding in encodings], ID_LISTS)
+
+
+class WordEncoder:
+    """A byte-level tokenizer whose ``plain`` words go straight to its model, which is three times as fast.
+
+    ``plain`` is a pattern for words that the tokenizer neither changes nor splits before it merges their bytes.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, plain: str):
+        self._tokenizer, self._plain, self._model = tokenizer, f"^(?:{plain})$", Tokenizer(tokenizer.model)
+        self._model.pre_tokenizer = WhitespaceSplit()
+        entries = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        self._sizes = np.array([len(entry.removesuffix(tokenizer.model.end_of_word_suffix or "")) for entry in entries])
+
+    def _merge(self, words: pa.LargeBinaryArray) -> pa.LargeListArray:
+        data, starts = binary_buffers(words)
+        spelled = np.insert(BYTE_SPELLINGS[data], starts[1:], ord(" ")).tobytes().decode("utf-16-le")
+        cuts = (starts + np.arange(len(starts)))[::_WORDS_PER_CALL].tolist()
+        texts = pa.array([spelled[start:end] for start, end in zip(cuts, [*cuts[1:], None])])
+        ids = encode_each(self._model, texts).flatten().to_numpy()
+        return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._sizes[ids]), starts), ids)
+
+    def encode(self, words: pa.LargeBinaryArray) -> pa.LargeListArray:
+        """The ids of each word in UTF-8."""
+        is_plain = pc.match_substring_regex(words.view(pa.large_string()), self._plain).to_numpy(zero_copy_only=False)
+        parts = self._merge(words.filter(is_plain)), encode_each(self._tokenizer, words.filter(~is_plain))
+        places = np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays(parts).take(places)
 
 
 class WordCache:
     """The ids of the words in use, in about ``max_bytes`` of memory.
 
-    A word that is met enters the young generation. When that is full it becomes the old one, and the words that were
-    not met again in the meantime are forgotten.
+    When it is full it keeps the most used half, and halves their counts, so that words that go out of use fade.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Encoded], max_bytes: int = 128 * 2**20):
+    def __init__(self, encode: Callable[[pa.LargeBinaryArray], pa.LargeListArray], max_bytes: int = CACHE_BYTES):
         self._encode, self._max_bytes = encode, max_bytes
-        self._young: dict[str, bytes] = {}
-        self._old: dict[str, bytes] = {}
-        self._young_bytes = 0
-
-    def _learn(self, words: list[str]) -> None:
-        ids, offsets = self._encode(words)
-        data, places = ids.astype(TOKEN_TYPE).tobytes(), (offsets * TOKEN_TYPE.itemsize).tolist()
-        self._old.update(zip(words, [data[start:end] for start, end in pairwise(places)]))
-
-    def encode(self, words: pa.LargeBinaryArray) -> Encoded:
-        """The ids of some words in UTF-8."""
-        if 2 * self._young_bytes > self._max_bytes:
-            self._young, self._old, self._young_bytes = {}, self._young, 0
-        coded, young, old = words.dictionary_encode(), self._young, self._old
-        distinct = coded.dictionary.view(pa.large_string()).to_numpy(zero_copy_only=False)
-        entering = [word for word in distinct if word not in young]
-        for unknown in batched([word for word in entering if word not in old], _WORDS_PER_CALL):
-            self._learn(list(unknown))
-        ids = list(map(old.pop, entering))
-        young.update(zip(entering, ids))
-        self._young_bytes += sum(map(len, entering)) + sum(map(len, ids)) + _ENTRY_BYTES * len(ids)
-
-        encodings = pa.array([young[word] for word in distinct], pa.large_binary())
-        data, offsets = binary_buffers(encodings.take(coded.indices))
-        return data.view(TOKEN_TYPE), offsets // TOKEN_TYPE.itemsize
+        self._words, self._ids, self._uses = pa.array([], pa.large_binary()), pa.array([], ID_LISTS), np.empty(0)
+
+    def encode(self, words: pa.LargeBinaryArray) -> pa.LargeListArray:
+        """The ids of each word in UTF-8."""
+        coded = words.dictionary_encode()
+        asked = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        entries = np.full(len(coded.dictionary), -1)
+        entries[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+
+        unknown = coded.dictionary.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(unknown))
+        self._ids = pa.concat_arrays([self._ids, self._encode(unknown)])
+        self._words, entries = pa.concat_arrays([self._words, unknown]), entries[coded.indices.to_numpy()]
+        self._uses = np.append(self._uses, np.zeros(len(unknown))) + np.bincount(entries, minlength=len(self._words))
+
+        found = self._ids.take(entries)
+        while len(self._words) and self._words.nbytes + self._ids.nbytes > self._max_bytes:
+            kept = np.sort(np.argsort(-self._uses, kind="stable")[: len(self._words) // 2])
+            self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept] / 2
+        return found

@@ -1,17 +1,21 @@
 """Packing, against encoding each whole text with the tokenizer."""
 
 import os
+import random
 from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tallyhouse import SetupError
-from tallyhouse.llm.packing import Tokenization, decompose, pack_documents
+from tallyhouse.llm.packing import Tokenization, decompose, pack_documents, split_into_pieces
 from tallyhouse.llm.queries import word_tokenization
+from tallyhouse.llm.token_cache import ID_LISTS, WordCache
 from tests.llm.corpus import documents, odd_rows, prose, rows_of
+from tests.support import settings
 
 AWKWARD = "It's é ́ ΟΔΟΣ Σ \xa0   12,5%!! <|endoftext|>x <|endof text|> don 't \x1c\x85"
 
@@ -41,6 +45,31 @@ def test_the_sequences_hold_every_id_once_without_padding(spark, by_word):
     assert all(row.offset == 0 and row.length == 2**row.bucket for row in pieces)
 
 
+def test_words_keep_their_ids_when_they_are_bared_and_forgotten(spark):
+    dice, tokenization = random.Random(0), replace(word_tokenization(), cache_bytes=2_000)
+    parts = [*"JEaß\u030c\u0301ÉΣİ.,!?'|<7 \n", "'S", "The", "<|endoftext|>", "<|ENDOFTEXT|>", " "]
+    rows = [(number, "".join(dice.choices(parts, k=12))) for number in range(3000)]
+    tokenizer = Tokenizer.from_file(tokenization.path)
+    encodings = [tokenizer.encode(text, add_special_tokens=False) for _, text in rows]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
+        pieces = split_into_pieces(documents(spark, rows), tokenization).select("doc_id", "start", "ids").collect()
+    ids = np.frombuffer(b"".join(piece.ids for piece in sorted(pieces)), "<u4").tolist()
+    assert ids == [each for encoding in encodings for each in (*encoding.ids, tokenization.end_id)]
+
+
+def test_the_cache_forgets_only_words_that_are_out_of_use():
+    encoded = Counter()
+
+    def encode(words):
+        encoded.update(words.to_pylist())
+        return pa.array([[len(word)] for word in words.to_pylist()], ID_LISTS)
+
+    cache = WordCache(encode, max_bytes=300)
+    for words in (["early"] * 3, *(["common", f"rare {number}"] for number in range(50)), ["early"]):
+        assert cache.encode(pa.array(words, pa.large_binary())).to_pylist() == [[len(word)] for word in words]
+    assert (encoded[b"common"], encoded[b"early"]) == (1, 2)
+
+
 def test_numbering_is_consecutive_in_a_bucket_and_independent_of_partitions(spark):
     rows, tokenization = [(seed, prose(seed, 40)) for seed in range(30)], replace(word_tokenization(), end_id=7)
     columns = ("bucket", "shard", "sequence_id", "doc_id", "start")
