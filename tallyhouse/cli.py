@@ -17,7 +17,19 @@ from typing import Any, Literal, get_args, get_origin
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.errors import SetupError
-from tallyhouse.jobs import cycle, edit_rounds, edits, exports, learning, loading, reports, review, upkeep
+from tallyhouse.jobs import (
+    cycle,
+    edit_rounds,
+    edits,
+    exports,
+    intake,
+    learning,
+    loading,
+    reports,
+    review,
+    round_trip,
+    upkeep,
+)
 from tallyhouse.plans.catalog import run_query
 from tallyhouse.runtime.session import build_session
 from tallyhouse.sources.books import SCHEMAS, Books
@@ -26,6 +38,7 @@ from tallyhouse.streaming import edits as edit_streams
 
 JOBS: dict[str, Callable[..., Any]] = {
     "load-files": loading.load_files,
+    "load-ledger-file": loading.load_ledger_file,
     "export-transactions": exports.export_transactions,
     "back-up-transactions": exports.back_up_transactions,
     "refresh-unreviewed": exports.refresh_unreviewed,
@@ -34,7 +47,8 @@ JOBS: dict[str, Callable[..., Any]] = {
     "export-account-groups": exports.export_account_groups,
     "import-ledger-files": upkeep.import_ledger_files,
     "import-edit-files": upkeep.import_edit_files,
-    "import-older-edit-files": upkeep.import_older_edit_files,
+    "import-older-edit-files": intake.import_older_edit_files,
+    "push-older-edit-files": intake.push_older_edit_files,
     "reload-ledgers": upkeep.reload_ledgers,
     "restore-lost-ids": upkeep.restore_lost_ids,
     "clean-ledger": upkeep.clean_ledger,
@@ -53,6 +67,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "replay-edits": edits.replay_edits,
     "apply-raw-id-edits": edits.apply_raw_id_edits,
     "review-cycle": cycle.run_review_cycle,
+    "file-cycle": round_trip.run_file_cycle,
     "group-net": reports.group_net_report,
     "yearly-pivots": reports.yearly_pivot_report,
     "business-report": reports.business_report,

@@ -1,10 +1,12 @@
 """The edit routine as a whole, which can be repeated on the same books whenever new edit files come in."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.edits import apply_edits, build_outbox, validated_edits
-from tallyhouse.jobs.loading import numbered_edits
+from tallyhouse.jobs.intake import new_edits
 from tallyhouse.jobs.outputs import JobResult, Outputs
 from tallyhouse.jobs.upkeep import import_edit_files
 from tallyhouse.operators.edits import with_delivery
@@ -27,24 +29,25 @@ def _with_origin(edits: DataFrame) -> DataFrame:
     return edits.withColumns({name: F.expr(sql) for name, sql in known.items()})
 
 
-def _take_uploads(books: Books) -> JobResult:
+def _take_uploads(books: Books, taken_at: datetime | None) -> JobResult:
     """Add the edits of the uploaded files that were not taken before to the stored ones, under unused numbers."""
     imported, earlier = import_edit_files(books), _with_origin(books.read(EDITS, optional=True))
-    unseen = look_up(imported.rows, earlier.select("file_id").distinct(), ["file_id"], "left_anti")
+    fresh = new_edits(books, imported.rows, taken_at)
     with Outputs(books) as out:
-        out.patch(EDITS, numbered_edits(books, unseen).withColumn("round_no", highest(earlier, "round_no") + 1))
+        out.patch(EDITS, fresh.withColumn("round_no", highest(earlier, "round_no") + 1))
     return imported
 
 
-def run_edit_round(books: Books, *, take_uploads: bool = True) -> JobResult:
+def run_edit_round(books: Books, *, take_uploads: bool = True, taken_at: datetime | None = None) -> JobResult:
     """Take in new edit files, store what the service has accepted, and list the calls that are still owed.
 
     A new edit never inherits an earlier one's acknowledgement, so it reaches the ledger only once it was sent. The
     result tells each edit's state beside its transaction's stored cells.
 
     take_uploads: add the edits of uploaded files that were not taken before
+    taken_at: when those edits count as submitted; by default now
     """
-    steps = [_take_uploads(books)] if take_uploads else []
+    steps = [_take_uploads(books, taken_at)] if take_uploads else []
     steps += [apply_edits(books, dry_run=False, update_local=True), outbox := build_outbox(books)]
     edits = _with_origin(with_delivery(validated_edits(books), books.read(ACKS, optional=True)))
     states = materialize(

@@ -21,12 +21,12 @@ from tallyhouse.sources.stored import NOTE
 EDIT_QUARANTINE = "quarantine/edits"
 
 # Stored with the patched ledger, so that a job's result is read back instead of being joined again.
-_APPLIED, _MATCHED = f"{NOTE}edit_no", f"{NOTE}edit_count"
+APPLIED_EDIT, _MATCHED = f"{NOTE}edit_no", f"{NOTE}edit_count"
 
 
 def validated_edits(books: Books) -> DataFrame:
-    """All edits, checked against the categories and tags."""
-    return edits.validate_edits(books.edits(), books.read(CATEGORIES), books.read(TAGS))
+    """All edits but the older-style ones, checked against the categories and tags."""
+    return edits.validate_edits(edits.newer_edits(books.edits()), books.read(CATEGORIES), books.read(TAGS))
 
 
 def accepted_edits(books: Books, validated: DataFrame) -> DataFrame:
@@ -70,8 +70,8 @@ def rebase_edits(books: Books) -> JobResult:
 
 def store_patched_ledger(out: Outputs, ledger: DataFrame, winners: DataFrame, *, as_patch: bool = False) -> None:
     """Store the ledger as the winning edits leave it, either whole or as just the rows that they touch."""
-    patched = merges.patch_rows(ledger, winners, "inner" if as_patch else "left").withColumnRenamed("edit_no", _APPLIED)
-    (out.patch if as_patch else out.write)(LEDGER, patched)
+    patched = merges.patch_rows(ledger, winners, "inner" if as_patch else "left")
+    (out.patch if as_patch else out.write)(LEDGER, patched.withColumnRenamed("edit_no", APPLIED_EDIT))
 
 
 def store_reconciled_queue(out: Outputs, queue: DataFrame, ledger: DataFrame, winners: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def apply_edits(
         return out.result(merges.patch_rows(ledger, winners))
 
     # The queue follows only once the ledger is stored, so no row leaves it whose review was not kept.
-    stored = books.spark.read.parquet(out.written[LEDGER]).withColumnRenamed(_APPLIED, "edit_no")
+    stored = books.spark.read.parquet(out.written[LEDGER]).withColumnRenamed(APPLIED_EDIT, "edit_no")
     with out:
         changed = stored.where("edit_no is not null").drop("edit_no")
         store_reconciled_queue(out, books.queue(["txn_id"], optional=True), changed, winners)
@@ -140,7 +140,7 @@ def replay_edits(books: Books, *, update_id: str | None = None, ledger_only: boo
     update_id: a name for this update; a table that was already stored under it is not written again
     ledger_only: stop after the ledger, and leave the queue to a later run
     """
-    winners = share(edits.winning_edits(books.edits()))
+    winners = share(edits.winning_edits(edits.newer_edits(books.edits())))
     with Outputs(books, update_id) as out:
         store_patched_ledger(out, books.ledger(["txn_id"]), winners)
     ledger = books.ledger()

@@ -20,7 +20,7 @@ from tallyhouse.sources.stored import NOTE
 PAGE_QUARANTINE = "quarantine/pages"
 
 # Stored with the refreshed ledger, so that the job's result is read back instead of being merged again.
-_ACTION = f"{NOTE}action"
+ACTION = f"{NOTE}action"
 
 # A JSON object is one value and is built by one task, so its size must be bounded.
 MAX_MAP_ENTRIES = 1_000_000
@@ -71,7 +71,7 @@ def store_refreshed_ledger(out: Outputs, ledger: DataFrame, parsed: DataFrame, *
     """Upsert the results of parsed pages into the stored ledger."""
     out.write(PAGE_QUARANTINE, pages.unreadable_pages(parsed))
     changes = materialize(merges.upsert_changes(ledger, merges.latest_pulled(parsed)))
-    numbered = merges.number_appended(ledger, changes).withColumnRenamed("action", _ACTION)
+    numbered = merges.number_appended(ledger, changes).withColumnRenamed("action", ACTION)
     if as_patch:
         out.patch(LEDGER, numbered)
     else:
@@ -102,7 +102,7 @@ def refresh_unreviewed(books: Books, *, as_patch: bool = False) -> JobResult:
         out.measure(queue, queued="count(*)")
         stored = books.spark.read.parquet(out.written[LEDGER])
     merged = with_types(overlay(ledger, stored, ["row_no"]) if as_patch else stored)
-    row_no, action = f"if({_ACTION} = 'appended', null, row_no) as row_no", f"coalesce({_ACTION}, 'kept') as action"
+    row_no, action = f"if({ACTION} = 'appended', null, row_no) as row_no", f"coalesce({ACTION}, 'kept') as action"
     return out.result(merged.selectExpr(HOUSEHOLD, row_no, action, *CELLS))
 
 

@@ -12,16 +12,19 @@ from tallyhouse.errors import SetupError
 from tallyhouse.functions.literals import quoted
 from tallyhouse.jobs.outputs import JobResult, Outputs
 from tallyhouse.operators.keyed import look_up
-from tallyhouse.operators.ordered import append_numbered, highest
+from tallyhouse.operators.ordered import append_numbered, highest, with_position
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schema import HOUSEHOLD
 from tallyhouse.sources import books as tables
 from tallyhouse.sources import files
 from tallyhouse.sources.books import Books
+from tallyhouse.sources.stored import NOTE
 
 # The highest numbers of the edits that were replaced. Their acknowledgements may still be around, or yet to come.
 RETIRED_NUMBERS = "retired_edit_numbers"
 
+_RECORD = f"{NOTE}record_no"
+
 
 def _in_layout(rows: DataFrame, table: str) -> DataFrame:
     """The table's columns with their types, null where the files lack them, followed by any extra columns."""
@@ -49,6 +52,12 @@ def numbered_edits(books: Books, records: DataFrame) -> DataFrame:
     return _in_layout(append_numbered(used, batched, "edit_no", files.FILE_ORDER), tables.EDITS)
 
 
+def require_households(records: DataFrame) -> None:
+    """Refuse records that should belong to a household and do not."""
+    if HOUSEHOLD in records.columns and not records.where(F.isnull(HOUSEHOLD)).isEmpty():
+        raise SetupError("some rows belong to no household: name one, or put the files in a folder with its number")
+
+
 def load_files(
     books: Books,
     *,
@@ -66,7 +75,7 @@ def load_files(
     table: ledger_rows, review_queue, edit_rows, export_pages, id_requests, account_records, category_records,
         tag_records or term_lines
     paths: files, folders or globs
-    household_id: whose files these are; by default the number that names a file's folder, or its household_id column
+    household_id: whose files these are; by default the number that names a file's folder, or its Household column
     append: add to the table, instead of replacing the rows of the files' households, or a shared table whole
     list_name: for term files, the list they form; by default each file's name
     raw_ids: for edit files, they are of the older style
@@ -86,10 +95,9 @@ def load_files(
     }
     if table not in readers:
         raise SetupError(f"files can be loaded into {', '.join(readers)}, but not into {table!r}")
-    found = files.read_files(books.spark, paths, household_id)
+    found = files.LooseFiles(books.spark, paths, household_id)
     records = materialize(readers[table](found))
-    if HOUSEHOLD in records.columns and not records.where(F.isnull(HOUSEHOLD)).isEmpty():
-        raise SetupError("some rows belong to no household: name one, or put the files in a folder with its number")
+    require_households(records)
     existing = books.read(table, optional=True)
     if table == tables.EDITS:
         books.stored(RETIRED_NUMBERS).replace(_used_numbers(books))
@@ -102,12 +110,36 @@ def load_files(
         if append and table != tables.QUEUE:
             out.patch(table, fresh)
         else:
-            kept = existing if append else _not_replaced(existing, records, found)
+            kept = existing if append else _not_replaced(existing, records, found.listing)
             out.write(table, kept.unionByName(fresh, allowMissingColumns=True))
         out.measure(records, files="count(distinct file_id)", rows="count(*)")
     return out.result(books.read(table))
 
 
+def load_ledger_file(books: Books, *, path: str, household_id: int | None = None) -> JobResult:
+    """Load one ledger CSV file of any size, in the order of its records, in place of the rows of its households.
+
+    Every block of the file is read by a task of its own, and no record is sorted to be stored. The result is the
+    file's part of the stored ledger, with each ``record_no`` and its ``pos`` within its household.
+
+    path: the file
+    household_id: whose file it is; by default the number that names its folder, or its Household column
+    """
+    found = files.LooseFiles(books.spark, [path], household_id)
+    if (count := found.listing.count()) != 1:
+        raise SetupError(f"{path} should be one file that is not empty, but names {count}")
+    records, ledger = materialize(files.ledger_rows(found)), books.ledger(optional=True)
+    require_households(records)
+    loaded = records.withColumn("row_no", highest(ledger, "row_no") + F.col("record_no")).drop("file_id")
+    kept = _not_replaced(ledger, records, found.listing)
+    with Outputs(books) as out:
+        rows = kept.unionByName(loaded.withColumnRenamed("record_no", _RECORD), allowMissingColumns=True)
+        out.write(tables.LEDGER, rows)
+        out.measure(records, records="count(*)", households=F.count_distinct(HOUSEHOLD))
+    stored = books.spark.read.parquet(out.written[tables.LEDGER]).withColumnRenamed(_RECORD, "record_no")
+    return out.result(with_position(stored.where("record_no is not null"), [HOUSEHOLD], ["record_no"]))
+
+
 def _not_replaced(existing: DataFrame, records: DataFrame, found: DataFrame) -> DataFrame:
     """The rows of other households, or of other term lists. A file without records still empties its household."""
     if HOUSEHOLD in records.columns:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import EmptySelectionError, MissingColumnsError, SetupError
 from tallyhouse.functions.cells import names_where
+from tallyhouse.functions.user_columns import USER_COLUMNS
 from tallyhouse.jobs.outputs import JobResult, Outputs
 from tallyhouse.jobs.upkeep import cleaned_rows
 from tallyhouse.operators.cleaning import invalid_rows
@@ -187,7 +188,7 @@ def screen_files(
     lines = numbered(terms) or books.term_lines(options.term_list)
     missing = names_where({cell: F.isnull(f"places.{cell}") for cell in _REPORTED_CELLS})
     opened = uploads.open_ledger_files(books.read(UPLOADS)).withColumn("missing_required", missing)
-    records = materialize(uploads.all_ledger_records(opened).drop("extras"))
+    records = materialize(uploads.all_ledger_records(opened).drop(USER_COLUMNS))
     screened = materialize(screen_records(records, books.read(CATEGORIES, optional=True), lines, options))
     analyzed = with_position(screened.where("verdict = 'analyzed'"), [], FILE_ORDER, "row_no")
     with Outputs(books) as out:

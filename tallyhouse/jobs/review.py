@@ -1,21 +1,24 @@
 """Building the batch of transactions that someone will edit."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import EmptySelectionError, SetupError
+from tallyhouse.functions.user_columns import has_user_columns
 from tallyhouse.jobs.outputs import JobResult, Outputs
 from tallyhouse.operators import review
 from tallyhouse.operators.cleaning import conform
 from tallyhouse.operators.keyed import look_up
 from tallyhouse.operators.merchants.term_cover import term_cover
 from tallyhouse.runtime.scratch import materialize
-from tallyhouse.schema import CELLS, HOUSEHOLD
+from tallyhouse.schema import HOUSEHOLD
 from tallyhouse.sources.books import CATEGORIES, ID_REQUESTS, Books
-from tallyhouse.sources.formats import with_headers
+from tallyhouse.sources.files import read_export
+from tallyhouse.sources.formats import is_by_layout, read_csv, with_headers
 
 BATCH = "review_batch.csv"
 
@@ -25,10 +28,16 @@ _BATCH_PLACE = {HOUSEHOLD: "bigint", "pos": "bigint", "run_no": "int", "source_n
 
 def read_batch(books: Books) -> DataFrame | None:
     """The stored review batch with everything appended to it, or None if there is none."""
-    stored = books.stored(BATCH, "csv").read()
-    if stored is None:
+
+    def read(folder: str) -> DataFrame:
+        if is_by_layout(books.spark, folder):
+            return read_export(books.spark, folder, list(_BATCH_PLACE))
+        return read_csv(books.spark, folder, keep_empty=True)
+
+    runs = [conform(read(run.folder), [*_BATCH_PLACE, "txn_id"], BATCH) for run in books.stored(BATCH).current()]
+    if not runs:
         return None
-    batch = conform(stored, [*_BATCH_PLACE, "txn_id"], BATCH)
+    batch = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), runs)
     return batch.withColumns({name: F.col(name).cast(data_type) for name, data_type in _BATCH_PLACE.items()})
 
 
@@ -55,7 +64,7 @@ def _searched_table(books: Books, scan: str, wanted: review.ReviewFilter) -> tup
         raise SetupError(f"scan must be 'queue' or 'ledger', not {scan!r}")
     read, order = (books.queue, "queue_no") if scan == "queue" else (books.ledger, "row_no")
     required = ["txn_id", *(dimension for dimension in wanted.dimensions if dimension != "group")]
-    if "group" in wanted.dimensions and "category" not in required and "group_name" not in read().columns:
+    if "group" in wanted.dimensions and "category" not in required and not has_user_columns(read()):
         required.append("category")
     return read(required), order
 
@@ -139,10 +148,7 @@ def search_ledger(books: Books, *, patterns: Sequence[str] = (), case_sensitive:
     case_sensitive: case matters
     """
     patterns = patterns or books.terms("patterns", comments=False)
-    ledger = books.ledger()
-    extras = [name for name, data_type in ledger.dtypes if name not in CELLS and data_type == "string"]
-    columns = [*CELLS, *extras]
-    matches = materialize(review.search_cells(ledger, patterns, case_sensitive=case_sensitive, columns=columns))
+    matches = materialize(review.search_cells(books.ledger(), patterns, case_sensitive=case_sensitive))
     with Outputs(books) as out:
         listing = matches.orderBy(HOUSEHOLD, "row_no").withColumnRenamed("matched_patterns", "Matched Patterns")
         out.write("pattern_matches.csv", with_headers(listing, (HOUSEHOLD, "row_no", "Matched Patterns")), "csv")

@@ -7,28 +7,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import SetupError
-from tallyhouse.functions.literals import null
 from tallyhouse.functions.text import trimmed
-from tallyhouse.jobs.loading import numbered_edits
+from tallyhouse.functions.user_columns import USER_COLUMNS, user_cell
+from tallyhouse.jobs.loading import require_households
 from tallyhouse.jobs.outputs import JobResult, Outputs
 from tallyhouse.operators import audits, cleaning, merges, reconciliation
 from tallyhouse.operators.dimensions import attach_group
 from tallyhouse.operators.keyed import look_up
 from tallyhouse.operators.ordered import append_numbered, with_position
 from tallyhouse.runtime.scratch import materialize
-from tallyhouse.schema import CELLS, CORE_CELLS, HOUSEHOLD
+from tallyhouse.schema import CELLS, CORE_CELLS, HOUSEHOLD, OPTIONAL_COLUMNS
 from tallyhouse.sources import files, uploads
 from tallyhouse.sources.books import CATEGORIES, EDITS, LEDGER, PAGES, SUPERSEDED, UPLOADS, Books
-from tallyhouse.sources.formats import read_ledger_export, with_headers
+from tallyhouse.sources.formats import is_by_layout, read_ledger_export, with_headers
 from tallyhouse.sources.pages import parse_pages
 from tallyhouse.sources.stored import NOTE
+from tallyhouse.sources.uploads import FILE_COLUMNS
 
 TYPED_LEDGER = "typed_ledger"
 ROW_QUARANTINE = "quarantine/ledger_rows"
 FILE_QUARANTINE = "quarantine/ledger_files"
 
-_SOURCE = f"{NOTE}source"
-_FILE = ("file_id", HOUSEHOLD, "file_name", "encoding")
+# Stored with a reloaded ledger: the file and the record that a row came from.
+SOURCE_RECORD = f"{NOTE}source"
 
 
 def import_ledger_files(books: Books) -> JobResult:
@@ -36,7 +37,7 @@ def import_ledger_files(books: Books) -> JobResult:
     opened = uploads.open_ledger_files(books.read(UPLOADS))
     with Outputs(books) as out:
         out.write("imported_ledger_rows", uploads.ledger_records(opened))
-        out.write(FILE_QUARANTINE, opened.where("missing_required <> ''").select(*_FILE, "missing_required"))
+        out.write(FILE_QUARANTINE, opened.where("missing_required <> ''").select(*FILE_COLUMNS, "missing_required"))
     records = books.stored("imported_ledger_rows").read()
     with out:
         out.measure(records, records="count(*)")
@@ -44,39 +45,46 @@ def import_ledger_files(books: Books) -> JobResult:
     return out.result(records)
 
 
-def reload_ledgers(books: Books, *, paths: Sequence[str] = (), household_id: int | None = None) -> JobResult:
-    """Replace the ledger rows of each household that has a usable ledger file, and leave the other households alone.
-
-    The result is the new ledger, with where each row came from and its group.
-
-    paths: files, folders or globs to read instead of the uploaded files
-    household_id: whose files those are; by default the number that names a file's folder
-    """
+def store_reloaded_ledger(out: Outputs, paths: Sequence[str] = (), household_id: int | None = None) -> None:
+    """Store the ledger with the records of the files at ``paths``, or else the uploaded ones, replacing older rows."""
+    books = out.books
     if paths:
-        found = files.read_files(books.spark, paths, household_id).withColumn("file_kind", F.lit("ledger"))
-        if not found.where(F.isnull(HOUSEHOLD)).isEmpty():
-            raise SetupError("some files belong to no household: name one, or put them in a folder with its number")
-    opened = materialize(uploads.open_ledger_files(found if paths else books.read(UPLOADS)))
-    households = opened.where("missing_required = ''").select(HOUSEHOLD).distinct()
-    ledger = books.ledger(optional=True)
+        opened, records = files.open_ledgers(files.LooseFiles(books.spark, paths, household_id))
+    else:
+        opened = materialize(uploads.open_ledger_files(books.read(UPLOADS)))
+        records = uploads.ledger_records(opened)
+    records, ledger = materialize(records), books.ledger(optional=True)
+    require_households(records)
+    owners = opened.where("missing_required = ''").select(HOUSEHOLD).union(records.select(HOUSEHOLD))
+    households = owners.dropna().distinct()
     kept = look_up(ledger, households, [HOUSEHOLD], "left_anti")
-    records = materialize(files.complete_ledger_rows(opened))
     loaded = append_numbered(ledger, records, "row_no", files.FILE_ORDER)
-    loaded = loaded.withColumn(_SOURCE, F.struct(*files.FILE_ORDER)).drop(*files.FILE_ORDER)
-    with Outputs(books) as out:
-        out.write(FILE_QUARANTINE, opened.where("missing_required <> ''").select(*_FILE, "missing_required"))
+    loaded = loaded.withColumn(SOURCE_RECORD, F.struct(*files.FILE_ORDER)).drop(*files.FILE_ORDER)
+    with out:
+        out.write(FILE_QUARANTINE, opened.where("missing_required <> ''").select(*FILE_COLUMNS, "missing_required"))
         out.write(LEDGER, kept.unionByName(loaded, allowMissingColumns=True))
         out.measure(households, households_replaced="count(*)")
         out.measure(kept, households_kept=F.count_distinct(HOUSEHOLD))
         out.measure(records, rows_loaded="count(*)")
 
+
+def reload_ledgers(books: Books, *, paths: Sequence[str] = (), household_id: int | None = None) -> JobResult:
+    """Replace the ledger rows of each household that has a usable ledger file, and leave the other households alone.
+
+    The result is the new ledger, with where each row came from and its group.
+
+    paths: files, folders or globs to read instead of the uploaded files
+    household_id: whose files those are; by default the number that names a file's folder, or its Household column
+    """
+    out = Outputs(books)
+    store_reloaded_ledger(out, paths, household_id)
     stored = books.spark.read.parquet(out.written[LEDGER])
     rows = stored.select(
-        F.expr(f"if({_SOURCE} is null, 'kept', 'loaded') as origin"),
-        F.coalesce(f"{_SOURCE}.file_id", "row_no").alias("source_no"),
-        F.coalesce(f"{_SOURCE}.record_no", F.lit(0)).alias("record_no"),
+        F.expr(f"if({SOURCE_RECORD} is null, 'kept', 'loaded') as origin"),
+        F.coalesce(f"{SOURCE_RECORD}.file_id", "row_no").alias("source_no"),
+        F.coalesce(f"{SOURCE_RECORD}.record_no", F.lit(0)).alias("record_no"),
         HOUSEHOLD,
-        (trimmed("group_name") if "group_name" in stored.columns else null("string")).alias("own_group"),
+        trimmed(user_cell(stored, OPTIONAL_COLUMNS["group_name"])).alias("own_group"),
         *CELLS,
     )
     grouped = attach_group(rows, books.read(CATEGORIES, optional=True), default="")
@@ -96,29 +104,12 @@ def restore_lost_ids(books: Books) -> JobResult:
     return out.result(findings)
 
 
-def import_older_edit_files(books: Books) -> JobResult:
-    """Add the records of all uploaded CSV files to the stored edits as older-style edits, under either header style.
-
-    A file without an id or a review column is set aside. The result has one row for it, which names the problem.
-    """
-    opened = materialize(uploads.open_older_edit_files(books.read(UPLOADS)))
-    records, refused = materialize(uploads.older_edit_records(opened)), opened.where("problem is not null")
-    missing = F.expr("if(places.txn_id is null, 'txn_id', 'needs_review') as missing_required")
-    with Outputs(books) as out:
-        out.patch(EDITS, numbered_edits(books, records).drop("to_push", *files.FILE_ORDER))
-        out.write("quarantine/older_edit_files", refused.select(*_FILE, missing))
-        out.measure(records, records="count(*)", to_push="count_if(to_push)")
-        out.measure(refused, refused_files="count(*)")
-    refusals = refused.selectExpr("file_id", "0L as record_no", HOUSEHOLD, "problem")
-    return out.result(refusals.unionByName(records, allowMissingColumns=True))
-
-
 def import_edit_files(books: Books) -> JobResult:
     """Read uploaded CSV and JSON edit files into one table with their text as written, setting other files aside."""
     opened = materialize(uploads.open_edit_files(books.read(UPLOADS)))
     with Outputs(books) as out:
         out.write("imported_edits", uploads.edit_records(opened))
-        out.write("quarantine/edit_files", opened.where("reason is not null").select(*_FILE, "reason"))
+        out.write("quarantine/edit_files", opened.where("reason is not null").select(*FILE_COLUMNS, "reason"))
         out.measure(
             opened, edits="coalesce(sum(if(reason is null, size(edits), 0)), 0)", rejected_files="count(reason)"
         )
@@ -158,11 +149,17 @@ def cleaned_rows(books: Books) -> DataFrame:
 
 
 def export_ledger_csv(books: Books) -> JobResult:
-    """Export the ledger as CSV for editing by hand. The result is the export as it reads back."""
-    place = ("row_no", HOUSEHOLD)
+    """Export the ledger as CSV for editing by hand, with each user column under its own header.
+
+    The result is the export as it reads back.
+    """
+    ledger, place = books.ledger(), ("row_no", HOUSEHOLD)
     with Outputs(books) as out:
-        out.write("ledger.csv", with_headers(books.ledger().select(*place, *CELLS), place), "csv")
-    return out.result(read_ledger_export(books.spark, out.written["ledger.csv"]))
+        out.write("ledger.csv", with_headers(ledger.drop(*cleaning.stream_memory(ledger)), place), "csv")
+    if not is_by_layout(books.spark, folder := out.written["ledger.csv"]):
+        return out.result(read_ledger_export(books.spark, folder))
+    rows = files.read_export(books.spark, folder, place)
+    return out.result(rows.select(*[F.col(name).cast("bigint") for name in place], *CELLS, USER_COLUMNS))
 
 
 def compact_ledger(books: Books) -> JobResult:

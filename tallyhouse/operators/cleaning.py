@@ -10,7 +10,14 @@ from tallyhouse.functions.cells import is_invalid, is_true, names_where, typed_c
 from tallyhouse.functions.literals import null, quoted
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.text import WHITE_SPACE, cleaned, first_spellings, is_filled, label, tag_list
-from tallyhouse.schema import CELLS, OPTIONAL_COLUMNS, PARSED_CELLS, accepted_headers
+from tallyhouse.functions.user_columns import (
+    USER_COLUMNS,
+    USER_COLUMNS_TYPE,
+    has_user_columns,
+    user_column,
+    user_columns,
+)
+from tallyhouse.schema import CELLS, PARSED_CELLS, STREAM_MEMORY, accepted_headers
 
 
 def require_columns(rows: DataFrame, required: Sequence[str], table: str) -> None:
@@ -20,21 +27,48 @@ def require_columns(rows: DataFrame, required: Sequence[str], table: str) -> Non
         raise MissingColumnsError(table, missing)
 
 
-def conform(rows: DataFrame, required: Sequence[str] = (), table: str = "the ledger") -> DataFrame:
-    """Give a table the eleven text cells under their standard names, whatever headers it came with.
+def bind_columns(rows: DataFrame, own: Sequence[str] = ()) -> DataFrame:
+    """Give the cells their standard names, and move all columns but those and the table's ``own`` to the user columns.
 
-    Headers are compared trimmed and in any case. Cells that are absent and not required become null, and
-    unknown columns pass through.
+    Headers are compared trimmed and in any case, and of equal ones the last is the cell.
     """
-    found = {name.strip(WHITE_SPACE).lower(): name for name in rows.columns}
-    spellings = {cell: accepted_headers(cell) for cell in CELLS} | OPTIONAL_COLUMNS
-    renames = {}
-    for column, headers in spellings.items():
-        bound = next((found[name.lower()] for name in (column, *headers) if name.lower() in found), column)
-        if bound != column:
-            renames[bound] = column
-    if renames:
-        rows = rows.withColumnsRenamed(renames)
+    columns = rows.dtypes
+    names = {rows.columns.index(name): name for name in own if name in rows.columns and name not in CELLS}
+    found = {name.strip(WHITE_SPACE).lower(): place for place, (name, _) in enumerate(columns)}
+    exact = {name: place for place, (name, _) in enumerate(columns)}
+    for cell in CELLS:
+        places = [exact.get(cell), *(found.get(header) for header in (*accepted_headers(cell), cell))]
+        if bound := [place for place in places if place is not None]:
+            names[bound[0]] = cell
+    if has_user_columns(rows):
+        names[columns.index((USER_COLUMNS, USER_COLUMNS_TYPE))] = USER_COLUMNS
+    renamed = [names.get(place, f"_user_{place}") for place in range(len(columns))]
+    rows = rows if renamed == rows.columns else rows.toDF(*renamed)
+
+    added = []
+    for place, (header, data_type) in enumerate(columns):
+        if place not in names:
+            value = F.to_json(renamed[place]) if "<" in data_type else F.col(renamed[place]).cast("string")
+            added.append(user_column(F.lit(place + 1), F.lit(header), value))
+    if not added:
+        return rows
+    kept = [quoted(name) for _, name in sorted(names.items()) if name != USER_COLUMNS]
+    return rows.select(*kept, F.concat(user_columns(rows), F.array(*added)).alias(USER_COLUMNS))
+
+
+def stream_memory(rows: DataFrame) -> list[str]:
+    """The columns of a stored table in which streams remember what they did to a row."""
+    return [name for name, data_type in rows.dtypes if data_type.partition("<")[0] == STREAM_MEMORY.get(name)]
+
+
+def conform(
+    rows: DataFrame, required: Sequence[str] = (), table: str = "the ledger", own: Sequence[str] = ()
+) -> DataFrame:
+    """Give a table the eleven text cells, whatever headers it came with. Absent ones are null, unless ``required``.
+
+    Columns that are neither cells, nor required, nor among the table's ``own`` become user columns.
+    """
+    rows = bind_columns(rows, [*required, *own])
     require_columns(rows, required, table)
     types = dict(rows.dtypes)
     repairs = {

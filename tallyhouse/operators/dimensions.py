@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import SetupError
+from tallyhouse.functions.literals import null
 from tallyhouse.functions.matching import matches_any
 from tallyhouse.functions.text import cleaned, empty_as_null, label, null_as_empty, title_case, trimmed
+from tallyhouse.functions.user_columns import optional_cell
 from tallyhouse.operators.keyed import first_per_key, last_per_key, look_up
 from tallyhouse.operators.ordered import with_position
 from tallyhouse.schema import HOUSEHOLD, UNMAPPED_ACCOUNT, UNMAPPED_GROUP
@@ -136,14 +138,14 @@ def flatten_accounts(accounts: DataFrame, type_options: DataFrame) -> DataFrame:
 def attach_account_subtype(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add the ``account_subtype`` of the household's first account with the row's account id, or else its name.
 
-    Ids are used when both sides have an ``account_id`` column.
+    The id is used for the rows that have a column for it, even if their cell is blank.
     """
-    by_id = "account_id" in rows.columns and "account_id" in accounts.columns
-    ours, theirs = ("account_id", "account_id") if by_id else ("account", "display_name")
-    keys = [HOUSEHOLD, "_account"]
-    listed = accounts.select(
-        HOUSEHOLD, "record_no", label(theirs).alias("_account"), label("subtype.display").alias("account_subtype")
-    )
+    own_id = optional_cell(rows, "account_id") if "account_id" in accounts.columns else null("string")
+    names = {False: "display_name"} | ({True: "account_id"} if "account_id" in accounts.columns else {})
+    aliases = [F.struct(F.lit(by_id).alias("_by_id"), label(name).alias("_account")) for by_id, name in names.items()]
+    subtype, keys = label("subtype.display").alias("account_subtype"), [HOUSEHOLD, "_by_id", "_account"]
+    listed = accounts.select(HOUSEHOLD, "record_no", F.inline(F.array(*aliases)), subtype)
+    ours = {"_by_id": F.isnotnull(own_id), "_account": label(F.coalesce(own_id, "account"))}
     subtypes = first_per_key(listed, keys, "record_no").drop("record_no")
-    joined = look_up(rows.drop("account_subtype").withColumn("_account", label(ours)), subtypes, keys)
-    return joined.withColumn("account_subtype", F.coalesce("account_subtype", F.lit(UNMAPPED_ACCOUNT))).drop("_account")
+    joined = look_up(rows.drop("account_subtype").withColumns(ours), subtypes, keys).drop(*ours)
+    return joined.withColumn("account_subtype", F.coalesce("account_subtype", F.lit(UNMAPPED_ACCOUNT)))

@@ -14,7 +14,7 @@ from tallyhouse.operators.cleaning import evaluate_once
 from tallyhouse.operators.dimensions import known_names
 from tallyhouse.operators.keyed import identified, last_per_key, look_up, with_txn_key
 from tallyhouse.runtime.sizing import MAX_INLINE_ROWS, limit
-from tallyhouse.schema import EDITABLE_CELLS, HOUSEHOLD, PARSED_CELLS, TRANSACTION, TXN_KEY
+from tallyhouse.schema import EDITABLE_CELLS, HOUSEHOLD, OLDER_STYLE, PARSED_CELLS, TRANSACTION, TXN_KEY
 
 # The cells that a change plan can set, with the plan's column for each.
 PLAN_FIELDS = {
@@ -28,6 +28,9 @@ PLAN_FIELDS = {
     "tags": "tag_ids",
 }
 
+# What the update call of an older-style edit can set.
+RAW_ID_FIELDS = ("merchant", "category_id", "notes", "hidden")
+
 # The service cannot clear these, so a blank leaves them alone.
 NOT_CLEARABLE = ("hidden", "notes", "needs_review")
 
@@ -37,6 +40,11 @@ def carries(cell: str) -> Column:
     return F.expr(f"array_contains(present, '{cell}') <=> true")
 
 
+def newer_edits(edits: DataFrame) -> DataFrame:
+    """The edits that did not come from an older-style file, in which an empty cell would not mean "clear this"."""
+    return edits.where(f"{OLDER_STYLE} is not true") if OLDER_STYLE in edits.columns else edits
+
+
 def _with_tag_ids(edits: DataFrame, tags: DataFrame) -> DataFrame:
     """Add ``resolved_tags``: the id of each listed tag in order, null for an unknown one.
 
@@ -161,7 +169,7 @@ def reviewed_edits(edits: DataFrame) -> DataFrame:
     return identified(edits).where(carries("needs_review") & is_false("needs_review"))
 
 
-def raw_id_plan(edits: DataFrame) -> DataFrame:
+def raw_id_plan(edits: DataFrame, *others: str) -> DataFrame:
     """The service updates for older-style edits, which name a category by id. Null leaves a field alone."""
 
     def name(cell: str) -> Column:
@@ -176,6 +184,14 @@ def raw_id_plan(edits: DataFrame) -> DataFrame:
     }
     has_update = " or ".join(f"{field} is not null" for field in updates)
     planned = reviewed_edits(edits).withColumns(updates)
-    return planned.selectExpr(
-        "edit_no", HOUSEHOLD, f"{TXN_KEY} as txn_id", *updates, f"{has_update} as has_update", "true as reviewed"
-    )
+    flags = f"{has_update} as has_update", "true as reviewed"
+    return planned.selectExpr("edit_no", HOUSEHOLD, f"{TXN_KEY} as txn_id", *updates, *flags, *others)
+
+
+def owed_raw_id_calls(edits: DataFrame, acks: DataFrame, *others: str) -> DataFrame:
+    """The calls that undelivered older-style edits need: an update if there is anything to set, and then a review."""
+    pending = with_delivery(raw_id_plan(edits, *others), acks).where("not delivered")
+    kinds = "posexplode(if(has_update, array('update', 'review'), array('review'))) as (place, call_kind)"
+    fields = [f"if(call_kind = 'update', {name}, null) as {name}" for name in RAW_ID_FIELDS]
+    call = ["edit_no", "call_kind", "place + 1 as call_no", HOUSEHOLD, "txn_id"]
+    return pending.selectExpr("*", kinds).selectExpr(*call, *fields, "attempts as failed_attempts", *others)

@@ -10,6 +10,7 @@ from tallyhouse.errors import EmptySelectionError, SetupError
 from tallyhouse.functions.literals import quoted
 from tallyhouse.functions.matching import matches_any, term_key, terms_within
 from tallyhouse.functions.text import cleaned, match_key
+from tallyhouse.functions.user_columns import USER_COLUMNS, has_user_columns, optional_cell
 from tallyhouse.operators.cleaning import evaluate_once
 from tallyhouse.operators.dimensions import attach_group
 from tallyhouse.operators.keyed import first_per_key, identified, last_per_key, look_up
@@ -60,11 +61,10 @@ class ReviewFilter:
 def first_matches(rows: DataFrame, order: str, wanted: ReviewFilter, categories: DataFrame) -> DataFrame:
     """Each transaction's first matching row, with a ``*_hit`` flag per dimension. Rows without id never match.
 
-    The group is the row's own ``group_name`` if it has one, even a blank one, and is otherwise looked up by category.
+    The group is the row's own if it has a column for it, even a blank one, and is otherwise looked up by category.
     """
     if "group" in wanted.dimensions:
-        own = F.col("group_name") if "group_name" in rows.columns else F.lit(None).cast("string")
-        looked_up = attach_group(rows.withColumn("group", own), categories, default=None)
+        looked_up = attach_group(rows.withColumn("group", optional_cell(rows, "group_name")), categories, default=None)
         rows = looked_up.withColumns({"group": F.coalesce("group", "group_name"), "group_name": F.col("group")})
     hits = dict.fromkeys(HITS, F.lit(False)) | {
         f"{dimension}_hit": matches_any(dimension, terms, exact=wanted.exact, case_sensitive=wanted.case_sensitive)
@@ -98,7 +98,8 @@ def filter_hit_counts(rows: DataFrame, order: str, wanted: ReviewFilter, categor
 
 
 def _matched_columns(rows: DataFrame) -> list[str]:
-    return [name for name in ("txn_id", "merchant", "account", "category", "group_name") if name in rows.columns]
+    matched = ("txn_id", "merchant", "account", "category", "group_name", USER_COLUMNS)
+    return [name for name in matched if name in rows.columns]
 
 
 def requested_ids(requests: DataFrame) -> DataFrame:
@@ -122,7 +123,8 @@ def search_cells(
     """The rows whose cells, read as one line, contain a literal pattern. ``matched_patterns`` says which."""
     if not any(map(term_key, patterns)):
         raise EmptySelectionError("no search pattern is given")
-    line = F.concat_ws(_SEPARATOR, *[cleaned(quoted(name)) for name in columns])
+    own = [F.transform(USER_COLUMNS, lambda column: cleaned(column.value))] if has_user_columns(rows) else []
+    line = F.concat_ws(_SEPARATOR, *[cleaned(quoted(name)) for name in columns], *own)
     searchable = evaluate_once(rows, _line=line if case_sensitive else F.lower(line))
     if len(patterns) > _MANY_PATTERNS:
         searchable = searchable.where(matches_any("_line", patterns, case_sensitive=case_sensitive))

@@ -1,13 +1,16 @@
 """Validating, applying and auditing edits."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs import edits
+from tallyhouse.jobs import edits, intake
 from tallyhouse.jobs.cycle import run_review_cycle
 from tallyhouse.jobs.edit_rounds import run_edit_round
 from tallyhouse.operators import edit_audits
-from tallyhouse.operators.edits import raw_id_plan, rejected_edits, valid_edits, winning_edits
+from tallyhouse.operators.edits import RAW_ID_FIELDS, raw_id_plan, rejected_edits, valid_edits, winning_edits
+from tallyhouse.plans.period import INTAKE_TIME
 from tallyhouse.schema import CELLS, HOUSEHOLD
 from tallyhouse.sources.books import ACKS, CATEGORIES, Books, Source
 
@@ -77,6 +80,15 @@ def raw_id_edit_plan(spark: SparkSession, source: Source) -> DataFrame:
     return raw_id_plan(Books(spark, source).edits())
 
 
+def push_older_edit_files(spark: SparkSession, source: Source) -> DataFrame:
+    """The calls that the reviewed records of older-style files owe, after the files were taken in on two days."""
+    books = Books(spark, source)
+    intake.push_older_edit_files(books, taken_at=INTAKE_TIME, dry_run=False)
+    calls = intake.push_older_edit_files(books, taken_at=INTAKE_TIME + timedelta(days=1), dry_run=False).rows
+    call = ["file_id", "record_no", "call_kind", "call_no", "edit_no"]
+    return calls.select(*call, HOUSEHOLD, "txn_id", "submitted_at", *RAW_ID_FIELDS)
+
+
 def edit_outcome_counts(spark: SparkSession, source: Source) -> DataFrame:
     """How the edits of each batch ended."""
     books = Books(spark, source)

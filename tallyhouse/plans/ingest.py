@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs import exports, upkeep
+from tallyhouse.functions.user_columns import USER_COLUMNS
+from tallyhouse.jobs import exports, intake, upkeep
+from tallyhouse.jobs.round_trip import run_file_cycle
 from tallyhouse.operators.cleaning import with_types
 from tallyhouse.schema import CELLS, EDITABLE_CELLS, HOUSEHOLD
 from tallyhouse.sources import uploads
@@ -49,7 +51,7 @@ def export_account_groups(spark: SparkSession, source: Source) -> DataFrame:
 
 def import_ledger_files(spark: SparkSession, source: Source) -> DataFrame:
     """The records of all usable uploaded ledger files, as text cells."""
-    return upkeep.import_ledger_files(Books(spark, source)).rows.drop("extras")
+    return upkeep.import_ledger_files(Books(spark, source)).rows.drop(USER_COLUMNS)
 
 
 def upload_file_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -65,7 +67,7 @@ def import_edit_files(spark: SparkSession, source: Source) -> DataFrame:
 
 def import_older_edit_files(spark: SparkSession, source: Source) -> DataFrame:
     """The records of all uploaded CSV files as older-style edits, and the files that lack an id or a review column."""
-    edits = upkeep.import_older_edit_files(Books(spark, source)).rows
+    edits = intake.import_older_edit_files(Books(spark, source)).rows
     return edits.withColumn("present", F.array_join("present", ","))
 
 
@@ -74,6 +76,15 @@ def reload_household_ledgers(spark: SparkSession, source: Source) -> DataFrame:
     return upkeep.reload_ledgers(Books(spark, source)).rows
 
 
+def carry_user_columns(spark: SparkSession, source: Source) -> DataFrame:
+    """Each user column of each uploaded record after a refresh, the accepted edits and an export; place 0 if none."""
+    shown = ("txn_id", "merchant", "amount", "category", "needs_review")
+    columns = with_types(run_file_cycle(Books(spark, source)).rows, shown).select("*", F.inline_outer(USER_COLUMNS))
+    place = ["file_id", "record_no", "coalesce(column_no, 0) as column_no", HOUSEHOLD]
+    own = ["nullif(header, '') as header", "value as user_value"]
+    return columns.selectExpr(*place, *own, "refreshed", "edit_no", *shown)
+
+
 def restore_lost_ids(spark: SparkSession, source: Source) -> DataFrame:
     """The ledger rows whose id is blank or mangled, with the id that the pulls show them to have had."""
     return upkeep.restore_lost_ids(Books(spark, source)).rows
@@ -87,7 +98,7 @@ def typed_ledger(spark: SparkSession, source: Source) -> DataFrame:
 
 def ledger_csv_round_trip(spark: SparkSession, source: Source) -> DataFrame:
     """The ledger as it reads back from its CSV export."""
-    return upkeep.export_ledger_csv(Books(spark, source)).rows
+    return upkeep.export_ledger_csv(Books(spark, source)).rows.drop(USER_COLUMNS)
 
 
 def compact_ledger(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,6 +1,7 @@
 """The reporting period of the ready-made queries. No query reads the clock, so results can be reproduced."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 AS_OF = date(2026, 9, 30)
 LATEST_QUARTER = date(2026, 7, 1)
+INTAKE_TIME = datetime(2026, 11, 1, tzinfo=UTC)

@@ -1,7 +1,8 @@
 """Names and layouts shared by every job.
 
 A *ledger* holds one row per transaction as eleven text *cells*, exactly as people left them, plus the
-household it belongs to and a row number that says which row came first.
+household it belongs to and a row number that says which row came first. Whatever other columns people
+added travel in one array; see ``functions.user_columns``.
 """
 
 HOUSEHOLD = "household_id"
@@ -35,12 +36,27 @@ ALIASES = {
     "needs_review": ("needs_review",),
 }
 
-# Columns that a ledger need not have, but that change how it is read when it does.
+# User columns that change how a row is read, with their headers, best first.
 OPTIONAL_COLUMNS = {
     "group_name": ("Group", "Group Name", "category_group"),
     "account_id": ("Account ID",),
 }
 
+# The headers under which a file of several households names each record's, in lower case and best first.
+HOUSEHOLD_HEADERS = (HOUSEHOLD, "household")
+
+# What the streams remember of a ledger or queue row, with the beginning of each column's type.
+STREAM_MEMORY = {
+    "page_id": "bigint",
+    "result_no": "int",
+    "edited_by": "struct",
+    "unedited": "struct",
+    "edits_applied": "bigint",
+}
+
+# True on the edits that came from older-style files, which are sent and applied by rules of their own.
+OLDER_STYLE = "older_style"
+
 CELLS = tuple(HEADERS)
 DETAIL_CELLS = CELLS[1:]
 PARSED_CELLS = ("txn_date", "amount", "hidden", "needs_review")

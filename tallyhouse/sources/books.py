@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import SetupError
 from tallyhouse.functions.literals import null
-from tallyhouse.operators.cleaning import conform, require_columns
+from tallyhouse.operators.cleaning import bind_columns, conform, require_columns, stream_memory
 from tallyhouse.runtime import filesystem
 from tallyhouse.runtime.scratch import new_folder
 from tallyhouse.runtime.sizing import spread
 from tallyhouse.schema import CELLS, EDITABLE_CELLS, HOUSEHOLD, MONEY
-from tallyhouse.sources.formats import read_csv
+from tallyhouse.sources.files import read_export
+from tallyhouse.sources.formats import is_by_layout
 from tallyhouse.sources.stored import Buckets, StoredTable, without_notes
 from tallyhouse.sources.terms import TermLine, load_term_lists, without_comments
 
@@ -89,7 +90,8 @@ def order_column(table: str) -> str:
 def _is_csv(spark: SparkSession, location: str) -> bool:
     if location.endswith(".parquet"):
         return False
-    return any(name.lower().endswith(".csv") for name in filesystem.list_names(spark, location))
+    names = filesystem.list_names(spark, location)
+    return any(name.lower().endswith(".csv") for name in names) or is_by_layout(spark, location)
 
 
 class Books:
@@ -142,12 +144,16 @@ class Books:
         location = str(self._locations.get(table) or f"{self.source}/{table}.parquet")
         if not filesystem.exists(self.spark, location):
             return None
+        place = [order_column(table), HOUSEHOLD]
         if table in (LEDGER, QUEUE) and _is_csv(self.spark, location):
-            rows = read_csv(self.spark, location, keep_empty=True)
-            numbers = [name for name in (order_column(table), HOUSEHOLD) if name in rows.columns]
-            return rows.withColumns({name: F.col(name).cast("bigint") for name in numbers})
+            rows = read_export(self.spark, location, place)
+            return rows.withColumns({name: F.col(name).cast("bigint") for name in place if name in rows.columns})
         reader = self.spark.read if table in _HAND_KEPT else self.spark.read.schema(SCHEMAS[table])
-        rows = without_notes(reader.parquet(location))
+        stored = reader.parquet(location)
+        rows = without_notes(stored)
+        if table in (LEDGER, QUEUE):
+            # Only a version that a stream wrote, and so left notes on, has its memory. Other columns are the user's.
+            rows = bind_columns(rows, place if rows is stored else [*place, *stream_memory(rows)])
         return spread(rows, order_column(table)) if order_column(table) in rows.columns else rows
 
     def find(self, table: str, before: str | None = None) -> DataFrame | None:
@@ -165,18 +171,21 @@ class Books:
             return self.spark.range(0).select(null(f"struct<{SCHEMAS[table]}>").alias("row")).select("row.*")
         raise SetupError(f"the books have no {table} table")
 
+    def _conformed(self, table: str, required: Sequence[str], optional: bool, before: str | None) -> DataFrame:
+        rows = self.read(table, optional=optional, before=before)
+        return conform(rows, [order_column(table), HOUSEHOLD, *required], table, stream_memory(rows))
+
     def ledger(self, required: Sequence[str] = (), *, optional: bool = False, before: str | None = None) -> DataFrame:
         """The ledger with all eleven cells. It is an error if one of the ``required`` cells has no column."""
-        return conform(self.read(LEDGER, optional=optional, before=before), ["row_no", HOUSEHOLD, *required], LEDGER)
+        return self._conformed(LEDGER, required, optional, before)
 
     def queue(self, required: Sequence[str] = (), *, optional: bool = False, before: str | None = None) -> DataFrame:
         """The review queue, like :meth:`ledger`. A row without number only marks an emptied queue and is left out."""
-        rows = conform(self.read(QUEUE, optional=optional, before=before), ["queue_no", HOUSEHOLD, *required], QUEUE)
-        return rows.where("queue_no is not null")
+        return self._conformed(QUEUE, required, optional, before).where("queue_no is not null")
 
-    def edits(self, required: Sequence[str] = ("txn_id",)) -> DataFrame:
+    def edits(self, required: Sequence[str] = ("txn_id",), *, optional: bool = False) -> DataFrame:
         """The edits, with null for each text column that the table lacks and that is not ``required``."""
-        rows = self.read(EDITS)
+        rows = self.read(EDITS, optional=optional)
         require_columns(rows, ["edit_no", HOUSEHOLD, "present", *required], EDITS)
         absent = {name: null("string") for name in EDIT_TEXT if name not in rows.columns}
         return rows.withColumns(absent) if absent else rows

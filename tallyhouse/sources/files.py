@@ -1,119 +1,158 @@
 """Loose files as tables: the CSV, JSON and text files that a household keeps in its folder.
 
-Each reader takes the files from :func:`read_files` and returns rows in the layout of one of the books' tables,
-plus ``file_id`` and ``record_no``, which give their order.
+Each reader takes :class:`LooseFiles` and returns rows in the layout of one of the books' tables, plus ``file_id`` and
+``record_no``, which give their order. CSV files may be of any size. Other files are read whole, by one task each.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import MissingColumnsError, SetupError
+from tallyhouse.functions.literals import constant
 from tallyhouse.functions.text import cleaned, match_key
+from tallyhouse.operators.cleaning import evaluate_once
+from tallyhouse.operators.keyed import look_up
 from tallyhouse.operators.ordered import with_position
 from tallyhouse.runtime.scratch import materialize
-from tallyhouse.schema import CELLS, HOUSEHOLD, OPTIONAL_COLUMNS, accepted_headers
+from tallyhouse.schema import CELLS, HOUSEHOLD, HOUSEHOLD_HEADERS, OLDER_STYLE
 from tallyhouse.sources import uploads
+from tallyhouse.sources.csv_blocks import split_files
 from tallyhouse.sources.formats import ACCOUNT_HEADERS, CATEGORY_GROUP_HEADERS
 
 FILE_ORDER = ("file_id", "record_no")
 
-# So many extra headers become columns of their own. The cells under all others are kept together in "extras".
-MAX_EXTRA_COLUMNS = 200
+# How the library's own exports begin. These columns say where a row came from, and are assigned anew on loading.
+_EXPORT_PLACES = (
+    ("row_no", HOUSEHOLD),
+    ("queue_no", HOUSEHOLD),
+    (HOUSEHOLD, "page_id", "result_no"),
+    (HOUSEHOLD, "pos", "run_no", "source_no"),
+    (HOUSEHOLD, "row_no", "Matched Patterns"),
+)
 
-# Columns that exports add to say where a row came from. They are not cells, and are assigned anew on loading.
-_BOOKKEEPING = (HOUSEHOLD, "row_no", "queue_no", "source_no", "run_no", "pos", "page_id", "result_no", *FILE_ORDER)
+_CSV_NAME, _OTHER_NAME = r"(?i)\.csv\z", r"(?i)(?<!\.csv)\z"
+_JSON_NAME, _NOT_JSON_NAME = r"(?i)\.json\z", r"(?i)(?<!\.json)\z"
 
 
-def read_files(spark: SparkSession, paths: Sequence[str], household_id: int | None = None) -> DataFrame:
-    """The files at the given paths, folders or globs, one per row and numbered in path order.
+class LooseFiles:
+    """The files at some paths, folders or globs.
 
     A file belongs to ``household_id`` if that is given, else to the household whose number names its folder.
     """
-    folder_number = F.regexp_extract("path", r"/(?:household_id=)?([0-9]+)/[^/]*\z", 1).try_cast("bigint")
-    files = spark.read.format("binaryFile").load([str(path) for path in paths]).select(
-        "path",
-        F.coalesce(F.lit(household_id), folder_number).alias(HOUSEHOLD),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    )
-    return materialize(files.join(with_position(files.select("path"), [], ["path"], "file_id"), "path"))
-
-
-def complete_ledger_rows(opened: DataFrame) -> DataFrame:
-    """The records of the opened ledger files that have all core columns, with all their extra columns.
 
-    An optional column, such as the group, is empty where its cell is, and null where the file does not have it.
+    def __init__(self, spark: SparkSession, paths: Sequence[str], household_id: int | None = None):
+        self._spark, self._paths, self._household_id = spark, [str(path) for path in paths], household_id
+
+    def _scan(self, file_format: str, names: str = "") -> DataFrame:
+        rows = self._spark.read.load(self._paths, file_format, lineSep="\n")
+        return rows.where(F.col("_metadata.file_name").rlike(names)) if names else rows
+
+    @cached_property
+    def listing(self) -> DataFrame:
+        """A row for each file, numbered in path order. No file is opened for it."""
+        folder_number = F.regexp_extract("path", r"/(?:household_id=)?([0-9]+)/[^/]*\z", 1).try_cast("bigint")
+        files = self._scan("binaryFile").select(
+            "path",
+            F.col("_metadata.file_path").alias("uri"),
+            "length",
+            F.coalesce(F.lit(self._household_id), folder_number).alias(HOUSEHOLD),
+            F.substring_index("path", "/", -1).alias("file_name"),
+            F.col("modificationTime").alias("modified_at"),
+        )
+        return materialize(with_position(materialize(files), [], ["path"], "file_id"))
+
+    def whole(self, names: str = "") -> DataFrame:
+        """The listing with each file's ``content``; optionally only of the files whose names match a regex."""
+        contents = self._scan("binaryFile", names).selectExpr("_metadata.file_path as uri", "content")
+        return contents.join(self.listing, "uri")
+
+    def split(self, names: str = "") -> tuple[DataFrame, DataFrame]:
+        """The listing with each CSV file's ``encoding`` and ``header``, and the table of their records."""
+        records = materialize(split_files(self._scan("text", names), self.listing))
+        files = self.listing.where(F.col("file_name").rlike(names))
+        headed = files.join(records.where("record_no = 0"), "file_id", "left")
+        header = F.coalesce(uploads.csv_cells(F.col("record")), constant([], "array<string>"))
+        files = headed.select(*files.columns, "encoding", header.alias("header"))
+        return files, records.where("record_no > 0").drop("encoding")
+
+
+def _with_places(opened: DataFrame, places: Mapping[str, Column], skipped: Column | None = None) -> DataFrame:
+    """Bind further columns of ledger files, which are then no user columns. Neither are the first ``skipped`` ones."""
+    opened = opened.withColumn("places", F.struct("places.*", *(place.alias(name) for name, place in places.items())))
+    others = F.array_except("extra_places", F.array(*[f"places.{name}" for name in places]))
+    return opened.withColumn("extra_places", others if skipped is None else F.filter(others, lambda at: at > skipped))
+
+
+def open_ledgers(files: LooseFiles) -> tuple[DataFrame, DataFrame]:
+    """Ledger or queue CSV files of any encoding and layout, and the records of those that have all core columns.
+
+    A file that belongs to no one household names each record's in a column.
     """
-    optional = {column: [name.lower() for name in names] for column, names in OPTIONAL_COLUMNS.items()}
-    understood = [*_BOOKKEEPING, *(name for names in optional.values() for name in names)]
-    reserved = ["", "extras", *optional, *CELLS, *(name for cell in CELLS for name in accepted_headers(cell))]
-    extra = F.explode(F.expr("transform(extra_places, place -> element_at(header, place))"))
-    headers = (
-        opened.where("missing_required = ''")
-        .select(extra.alias("name"))
-        .groupBy(match_key("name").alias("key"))
-        .agg(F.min("name").alias("name"), F.count("*").alias("files"))
-        .orderBy(F.desc(F.col("key").isin(understood)), F.desc("files"), "key")
-        .take(len(understood) + MAX_EXTRA_COLUMNS + 1)
-    )
-    unknown = {row.key: row.name for row in headers if row.key not in understood}
-    promoted = {key: name for key, name in list(unknown.items())[:MAX_EXTRA_COLUMNS] if key not in reserved}
-
-    def last_under(*keys: str) -> Column:
-        candidates = [F.filter("extras", lambda cell: cell.key == key) for key in keys]
-        return F.coalesce(*[F.try_element_at(cells, F.lit(-1)) for cells in candidates])
-
-    columns = {name: last_under(key)["value"] for key, name in sorted(promoted.items())}
-    for column, keys in optional.items():
-        if any(row.key in keys for row in headers):
-            columns[column] = F.when(F.isnotnull(last_under(*keys)), F.coalesce(last_under(*keys)["value"], F.lit("")))
-    columns[HOUSEHOLD] = F.coalesce(HOUSEHOLD, last_under(HOUSEHOLD)["value"].try_cast("bigint"))
-    others = F.filter("extras", lambda cell: ~cell.key.isin(*understood, *promoted))
-    columns["extras"] = F.transform(others, lambda cell: cell.dropFields("key"))
+    split, records = files.split()
+    opened = uploads.open_ledger_files(split.withColumn("file_kind", F.lit("ledger")))
+    opened = evaluate_once(opened, names=F.transform("header", lambda name: match_key(name)))
+    owner = F.when(F.isnull(HOUSEHOLD), uploads.place_of("names", *HOUSEHOLD_HEADERS))
+    exported = [F.when(F.slice("header", 1, len(each)) == F.lit(list(each)), len(each)) for each in _EXPORT_PLACES]
+    opened = materialize(_with_places(opened, {"owner": owner}, F.coalesce(*exported, F.lit(0))))
+    household = F.coalesce(HOUSEHOLD, cleaned("owner").try_cast("bigint"))
+    return opened, uploads.ledger_records(opened, records).withColumn(HOUSEHOLD, household).drop("owner")
+
+
+def ledger_rows(files: LooseFiles) -> DataFrame:
+    """The records of :func:`open_ledgers`. A file that lacks a core column is an error."""
+    opened, records = open_ledgers(files)
+    if incomplete := opened.where("missing_required <> ''").select("path", "missing_required").first():
+        raise MissingColumnsError(incomplete.path, incomplete.missing_required.split(","))
+    return records
 
-    keyed = F.transform("extras", lambda cell: cell.withField("key", match_key(cell.header)))
-    rows = uploads.ledger_records(opened).withColumn("extras", keyed).withColumns(columns)
-    return rows if len(promoted) < len(unknown) else rows.drop("extras")
 
+def read_export(spark: SparkSession, location: str, leading: Sequence[str]) -> DataFrame:
+    """Read exported rows back as text: the ``leading`` columns, the cells, and each file's own user columns.
 
-def ledger_rows(files: DataFrame) -> DataFrame:
-    """Ledger or queue CSV files of any encoding and layout. A file that lacks a core column is an error."""
-    opened = materialize(uploads.open_ledger_files(files.withColumn("file_kind", F.lit("ledger"))))
-    if incomplete := opened.where("missing_required <> ''").select("path", "missing_required").first():
-        raise MissingColumnsError(incomplete.path, incomplete.missing_required.split(","))
-    return complete_ledger_rows(opened)
+    A leading column or a cell that any of the files lacks is left out. Empty cells are null.
+    """
+    split, records = LooseFiles(spark, [location]).split()
+    first_places = {name: F.nullif(F.array_position("header", name), F.lit(0)).cast("int") for name in leading}
+    opened = uploads.open_ledger_files(split.withColumn("file_kind", F.lit("ledger")))
+    opened = materialize(_with_places(opened, first_places))
+    lacking = opened.agg(*[F.bool_or(F.isnull(f"places.{name}")).alias(name) for name in (*leading, *CELLS)]).first()
+    absent = [name for name, is_lacking in lacking.asDict().items() if is_lacking]
+    return uploads.all_ledger_records(opened, records).drop(*FILE_ORDER, "missing_required", *absent)
 
 
-def _with_submission(edits: DataFrame, files: DataFrame) -> DataFrame:
-    return edits.join(files.selectExpr("file_id", "modified_at as submitted_at"), "file_id")
+def _with_submission(edits: DataFrame, files: LooseFiles) -> DataFrame:
+    return look_up(edits, files.listing.selectExpr("file_id", "modified_at as submitted_at"), ["file_id"])
 
 
-def edit_rows(files: DataFrame) -> DataFrame:
+def edit_rows(files: LooseFiles) -> DataFrame:
     """CSV and JSON edit files, submitted when they were saved."""
-    opened = materialize(uploads.open_edit_files(files.withColumn("file_kind", F.lit("edits"))))
+    opened = materialize(uploads.open_edit_files(files.whole(_OTHER_NAME).withColumn("file_kind", F.lit("edits"))))
     if rejected := opened.where("reason is not null").select("file_name", "reason").first():
         raise SetupError(f"{rejected.file_name} is {rejected.reason}")
-    return _with_submission(uploads.edit_records(opened), files)
+    edits = uploads.split_edit_records(*files.split(_CSV_NAME)).unionByName(uploads.edit_records(opened))
+    return _with_submission(edits, files)
 
 
-def older_edit_rows(files: DataFrame) -> DataFrame:
+def older_edit_rows(files: LooseFiles) -> DataFrame:
     """Older-style CSV edit files under either style of headers. One without an id or a review column is an error."""
-    if other := files.where(~F.lower("file_name").endswith(".csv")).select("file_name").first():
+    if other := files.listing.where(F.col("file_name").rlike(_OTHER_NAME)).first():
         raise SetupError(f"{other.file_name} is not a .csv file")
-    opened = materialize(uploads.open_older_edit_files(files))
+    split, records = files.split()
+    opened = materialize(uploads.open_older_edit_files(split))
     if refused := opened.where("problem is not null").select("path", "places").first():
         missing = [name for name in ("txn_id", "needs_review") if not refused.places[name]]
         raise MissingColumnsError(refused.path, missing)
-    return _with_submission(uploads.older_edit_records(opened).drop("to_push"), files)
+    edits = uploads.older_edit_records(opened, records).drop("to_push").withColumn(OLDER_STYLE, F.lit(True))
+    return _with_submission(edits, files)
 
 
-def export_pages(files: DataFrame, pull_kind: str, run_id: int) -> DataFrame:
+def export_pages(files: LooseFiles, pull_kind: str, run_id: int) -> DataFrame:
     """Saved responses of one pull, a page per file. The last number in a file's name is the page's offset."""
     offset = F.regexp_extract("file_name", r"([0-9]+)[^0-9]*\z", 1).try_cast("bigint")
-    return uploads.decode_files(files).select(
+    return uploads.decode_files(files.whole()).select(
         "file_id",
         F.lit(1).alias("record_no"),
         HOUSEHOLD,
@@ -125,16 +164,16 @@ def export_pages(files: DataFrame, pull_kind: str, run_id: int) -> DataFrame:
     )
 
 
-def term_lines(files: DataFrame, list_name: str | None = None) -> DataFrame:
+def term_lines(files: LooseFiles, list_name: str | None = None) -> DataFrame:
     """Term files, a term per line. They form the list ``list_name``, or each the list that its name says."""
     name = F.lit(list_name) if list_name else F.substring_index("file_name", ".", 1)
     lines = F.posexplode(F.split("text", r"\r\n|\r|\n")).alias("record_no", "line_text")
-    return uploads.decode_files(files).select("file_id", name.alias("list_name"), lines)
+    return uploads.decode_files(files.whole()).select("file_id", name.alias("list_name"), lines)
 
 
-def id_requests(files: DataFrame) -> DataFrame:
+def id_requests(files: LooseFiles) -> DataFrame:
     """Text files that list transaction ids."""
-    return uploads.decode_files(files).selectExpr("file_id", "1 as record_no", HOUSEHOLD, "text as id_list")
+    return uploads.decode_files(files.whole()).selectExpr("file_id", "1 as record_no", HOUSEHOLD, "text as id_list")
 
 
 def name_id_entries(texts: DataFrame) -> DataFrame:
@@ -150,27 +189,26 @@ def read_name_id_map(spark: SparkSession, location: str) -> DataFrame:
     return name_id_entries(spark.read.text(location, wholetext=True).toDF("text")).drop("record_no")
 
 
-def _named_records(files: DataFrame, kind: str, headers: Mapping[str, str]) -> DataFrame:
+def _named_records(files: LooseFiles, kind: str, headers: Mapping[str, str]) -> DataFrame:
     """Category or tag records from JSON maps, and from CSV files with the given headers."""
-    is_json = F.lower("file_name").endswith(".json")
-    mapped = name_id_entries(uploads.decode_files(files.where(is_json)))
+    mapped = name_id_entries(uploads.decode_files(files.whole(_JSON_NAME)))
     mapped = mapped.selectExpr(*FILE_ORDER, f"entry_name as {kind}_name", f"entry_id as {kind}_id")
-    listed = uploads.csv_table(files.where(~is_json), headers).drop(HOUSEHOLD)
+    listed = uploads.csv_table(*files.split(_NOT_JSON_NAME), headers).drop(HOUSEHOLD)
     return listed.unionByName(mapped, allowMissingColumns=True)
 
 
-def tag_records(files: DataFrame) -> DataFrame:
+def tag_records(files: LooseFiles) -> DataFrame:
     """Tag maps, as JSON or CSV."""
     return _named_records(files, "tag", {"tag_name": "Tag Name", "tag_id": "Tag ID"})
 
 
-def category_records(files: DataFrame) -> DataFrame:
+def category_records(files: LooseFiles) -> DataFrame:
     """Category-to-group CSV files, or category maps without groups."""
     records = _named_records(files, "category", CATEGORY_GROUP_HEADERS)
     return records.withColumn("category_group", F.struct("group_id", "group_name")).drop("group_id", "group_name")
 
 
-def account_records(files: DataFrame) -> DataFrame:
+def account_records(files: LooseFiles) -> DataFrame:
     """Account CSV files, nested again as the service lists accounts."""
     nested = {
         "display_name": F.col("account"),
@@ -179,4 +217,4 @@ def account_records(files: DataFrame) -> DataFrame:
         "institution": F.struct("institution"),
     }
     flat_only = ("account", "account_group", "group_key", "type_key", "account_subtype", "subtype_key")
-    return uploads.csv_table(files, ACCOUNT_HEADERS).withColumns(nested).drop(*flat_only)
+    return uploads.csv_table(*files.split(), ACCOUNT_HEADERS).withColumns(nested).drop(*flat_only)

@@ -3,11 +3,20 @@
 from collections.abc import Mapping, Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.literals import quoted
+from tallyhouse.functions.user_columns import (
+    USER_COLUMNS,
+    USER_COLUMNS_TYPE,
+    around_cells,
+    has_user_columns,
+    user_columns,
+)
+from tallyhouse.runtime.filesystem import list_names
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.schema import CELLS, HEADERS, HOUSEHOLD
 
 # The columns of the category and account exports, with their CSV headers.
@@ -41,14 +50,18 @@ ACCOUNT_HEADERS = {
     "holdings_count": "Holdings Count",
 }
 
+# About as many as a spreadsheet can open.
+_RECORDS_PER_FILE = 1_000_000
+
+_LAYOUT = "layout"
+_MARK = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _WRITE_OPTIONS = {
-    # Cells may hold line breaks, so a CSV file cannot be split when it is read. Bounded files keep reads parallel.
     "csv": {
         "header": "true",
         "escape": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "maxRecordsPerFile": "1000000",
+        "maxRecordsPerFile": _RECORDS_PER_FILE,
     },
     "json": {"ignoreNullFields": "false"},
 }
@@ -57,17 +70,59 @@ _WRITE_OPTIONS = {
 _CSV_READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "enforceSchema": "false"}
 
 
+def _save(rows: DataFrame, folder: str, file_format: str, partition_by: Sequence[str] = (), **options: object) -> None:
+    writer = rows.write.format(file_format).options(**_WRITE_OPTIONS.get(file_format, {})).option(_MARK, True)
+    (writer.partitionBy(*partition_by) if partition_by else writer).save(folder, **options)
+
+
+def _write_by_layout(rows: DataFrame, folder: str, user_widths: Sequence[int]) -> None:
+    """Write CSV files that each have the header of their own rows, in order and in a folder for each header.
+
+    Headers are rows like any other, so there may be any number of them. It takes a write for each number of columns.
+    """
+    names = [name for name in rows.columns if name != USER_COLUMNS]
+    first_cell = next((place for place, name in enumerate(names) if name in HEADERS.values()), len(names))
+    before, after = around_cells(user_columns(rows))
+
+    def line(own: list[Column], part: str) -> Column:
+        return F.concat(F.array(*own[:first_cell]), before[part], F.array(*own[first_cell:]), after[part])
+
+    lines = rows.select(
+        line([F.lit(name) for name in names], "header").alias("header"),
+        line([F.col(quoted(name)).cast("string") for name in names], "value").alias("cells"),
+        F.monotonically_increasing_id().alias("line_no"),
+    )
+    part = F.format_string("%013d", F.expr(f"line_no div {_RECORDS_PER_FILE}"))
+    places = {"width": F.size("header"), _LAYOUT: F.md5(F.to_json("header")), "part": part}
+    lines, file = materialize(lines.withColumns(places), partition_by=["width"]), [_LAYOUT, "part"]
+    for user_width in user_widths:
+        records = lines.where(F.col("width") == len(names) + user_width)
+        headers = records.select(*file, "header", F.lit(-1)).distinct()
+        dealt = records.select(*file, "cells", "line_no").union(headers).repartition(*file)
+        cells = [f"cells[{place}] as c{place}" for place in range(len(names) + user_width)]
+        options = {"mode": "append", "header": False, "maxRecordsPerFile": 0, _MARK: user_width == user_widths[-1]}
+        _save(dealt.sortWithinPartitions(*file, "line_no").selectExpr(*file, *cells), folder, "csv", file, **options)
+
+
+def is_by_layout(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder of CSV files has a subfolder for each header, because its rows have user columns."""
+    return any(name.startswith(f"{_LAYOUT}=") for name in list_names(spark, folder))
+
+
 def write_files(rows: DataFrame, folder: str, file_format: str, partition_by: Sequence[str] = ()) -> None:
     """Write to a folder that must not exist yet, and mark it with ``_SUCCESS`` once it is complete.
 
-    CSV has no nested values, so those are written as JSON text.
+    In CSV, user columns stand under their own headers again, and other nested values are written as JSON text.
     """
-    if file_format == "csv" and (nested := [name for name, data_type in rows.dtypes if "<" in data_type]):
-        rows = rows.withColumns({name: F.to_json(quoted(name)) for name in nested})
-    writer = rows.write.format(file_format).options(**_WRITE_OPTIONS.get(file_format, {}))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
+    if file_format == "csv":
+        nested = [name for name, data_type in rows.dtypes if "<" in data_type and data_type != USER_COLUMNS_TYPE]
+        rows = rows.withColumns({name: F.to_json(quoted(name)) for name in nested}) if nested else rows
+        if has_user_columns(rows):
+            user_widths = rows.agg(F.collect_set(F.size(user_columns(rows)))).first()[0]
+            if any(user_widths):
+                return _write_by_layout(rows, folder, user_widths)
+            rows = rows.drop(USER_COLUMNS)
+    return _save(rows, folder, file_format, partition_by)
 
 
 def read_csv(

@@ -2,6 +2,9 @@
 
 Spark's CSV reader takes one encoding and one layout per scan, which would mean listing and sorting all files
 up front. Here each file is a row, and is decoded, split and bound to its own header by column expressions.
+
+A file that lies in storage may be too large for a row. It comes here already *split*: as a row with its ``header``,
+and a second table of its ``records``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +15,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.cells import is_false, names_where
 from tallyhouse.functions.literals import ColumnOrName, constant
 from tallyhouse.functions.text import empty_as_null, is_filled, match_key
+from tallyhouse.functions.user_columns import USER_COLUMNS, user_column
 from tallyhouse.operators.cleaning import evaluate_once
+from tallyhouse.operators.keyed import look_up
 from tallyhouse.schema import CELLS, CORE_CELLS, EDITABLE_CELLS, HEADERS, HOUSEHOLD, accepted_headers
 from tallyhouse.sources.json_text import with_json
 
@@ -27,6 +32,9 @@ OLDER_HEADERS = {
 }
 EDIT_HEADERS = {cell: HEADERS[cell] for cell in EDITABLE_CELLS}
 
+# What a quarantine says of a file.
+FILE_COLUMNS = ("file_id", HOUSEHOLD, "file_name", "encoding")
+
 # Windows-1252 is Latin-1 with other characters at 0x80 to 0x9F, five of which it leaves undefined.
 _HIGH_CONTROLS = {chr(byte): bytes([byte]).decode("cp1252", errors="ignore") for byte in range(0x80, 0xA0)}
 _CP1252 = {control: char for control, char in _HIGH_CONTROLS.items() if char}
@@ -38,21 +46,32 @@ _FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+"
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 
-def decode_files(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by ``text``, read in the first ``encoding`` that fits: UTF-8, Windows-1252 or Latin-1."""
-    latin = F.decode("content", "ISO-8859-1")
-    is_utf8 = F.expr("is_valid_utf8(cast(content as string))")
-    encoding = (
-        F.when(is_utf8, F.expr("if(substring(content, 1, 3) = X'EFBBBF', 'utf-8-sig', 'utf-8')"))
-        .when(F.rlike(latin, F.lit(_UNDEFINED)), "latin-1")
-        .otherwise("cp1252")
-    )
-    text = (
-        F.when(F.expr("encoding = 'utf-8'"), F.expr("cast(content as string)"))
-        .when(F.expr("encoding = 'utf-8-sig'"), F.expr("cast(substring(content, 4) as string)"))
-        .when(F.expr("encoding = 'cp1252'"), F.translate(latin, "".join(_CP1252), "".join(_CP1252.values())))
-        .otherwise(latin)
+def is_undefined_in_cp1252(latin: ColumnOrName) -> Column:
+    """Whether bytes that were read as Latin-1 include one that Windows-1252 has no character for."""
+    return F.rlike(latin, F.lit(_UNDEFINED))
+
+
+def first_fitting_encoding(is_utf8: Column, has_mark: Column, is_undefined: Column) -> Column:
+    """UTF-8 with or without a byte-order mark, else Windows-1252, else Latin-1."""
+    unicode = F.when(has_mark, "utf-8-sig").otherwise("utf-8")
+    return F.when(is_utf8, unicode).when(is_undefined, "latin-1").otherwise("cp1252")
+
+
+def decoded(content: Column) -> Column:
+    """Bytes as text, by the column ``encoding``."""
+    latin = F.decode(content, "ISO-8859-1")
+    return (
+        F.when(F.expr("encoding = 'cp1252'"), F.translate(latin, "".join(_CP1252), "".join(_CP1252.values())))
+        .when(F.expr("encoding = 'latin-1'"), latin)
+        .otherwise(content.cast("string"))
     )
+
+
+def decode_files(files: DataFrame) -> DataFrame:
+    """Replace ``content`` by ``text``, read in the first ``encoding`` that fits."""
+    is_utf8, has_mark = F.expr("is_valid_utf8(cast(content as string))"), F.expr("substring(content, 1, 3) = X'EFBBBF'")
+    encoding = first_fitting_encoding(is_utf8, has_mark, is_undefined_in_cp1252(F.decode("content", "ISO-8859-1")))
+    text = decoded(F.expr("if(encoding = 'utf-8-sig', substring(content, 4), content)"))
     filled = files.withColumn("content", F.expr("coalesce(content, X'')"))
     return filled.withColumn("encoding", encoding).withColumn("text", text).drop("content")
 
@@ -80,7 +99,7 @@ def _split_csv(files: DataFrame, text: ColumnOrName) -> DataFrame:
     return evaluate_once(lines, header=header, records=F.expr("slice(_lines, 2, size(_lines))")).drop("_lines")
 
 
-def _place_of(names: str, *wanted: str) -> Column:
+def place_of(names: str, *wanted: str) -> Column:
     """The place, from 1, of the last column with the first of the ``wanted`` names that the array ``names`` holds."""
     from_end = [F.nullif(F.array_position(F.reverse(names), name), F.lit(0)) for name in wanted]
     return (F.size(names) + 1 - F.coalesce(*from_end)).cast("int")
@@ -88,8 +107,8 @@ def _place_of(names: str, *wanted: str) -> Column:
 
 def _bind_headers(files: DataFrame, headers: Mapping[str, Sequence[str]]) -> DataFrame:
     """Split CSV files, and add the ``places`` of the columns that bear the best of their lower-case ``headers``."""
-    split = _split_csv(decode_files(files), "text").drop("text")
-    places = F.struct(*[_place_of("_names", *names).alias(column) for column, names in headers.items()])
+    split = files if "header" in files.columns else _split_csv(decode_files(files), "text").drop("text")
+    places = F.struct(*[place_of("_names", *names).alias(column) for column, names in headers.items()])
     named = evaluate_once(split, _names=F.transform("header", lambda name: match_key(name)))
     return evaluate_once(named, places=places).drop("_names")
 
@@ -129,28 +148,31 @@ def _explode_records(files: DataFrame, records: str) -> DataFrame:
     return exploded.withColumn("record_no", F.expr("bigint(record_no + 1)"))
 
 
-def _split_records(files: DataFrame) -> DataFrame:
-    return evaluate_once(_explode_records(files, "records"), record=csv_cells(F.col("record")))
+def _split_records(files: DataFrame, records: DataFrame | None) -> DataFrame:
+    """The cells of each ``record`` beside the columns of its file."""
+    rows = _explode_records(files, "records") if records is None else look_up(records, files, ["file_id"], "inner")
+    return evaluate_once(rows, record=csv_cells(F.col("record")))
 
 
-def all_ledger_records(opened: DataFrame) -> DataFrame:
-    """The records of all files as text cells. Other columns are kept in ``extras``.
+def all_ledger_records(opened: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """The records of all files as text, with a column for each of the ``places``, and the others as user columns.
 
     In a file without an id column, a record goes by its place from 0.
     """
-    extras = (
-        "transform(extra_places, place -> "
-        "named_struct('header', element_at(header, place), 'value', nullif(try_element_at(record, place), '')))"
-    )
-    cells = {cell: _bound_cell(cell) for cell in CELLS}
+
+    def entry(place: Column) -> Column:
+        return user_column(place, F.element_at("header", place), empty_as_null(F.try_element_at("record", place)))
+
+    cells = {column: _bound_cell(column) for column in opened.schema["places"].dataType.names}
     cells["txn_id"] = F.when(F.isnull("places.txn_id"), F.expr("string(record_no - 1)")).otherwise(cells["txn_id"])
-    records = _split_records(opened).withColumns(cells | {"extras": F.expr(extras)})
-    return records.select("file_id", HOUSEHOLD, "record_no", *CELLS, "extras", "missing_required")
+    cells[USER_COLUMNS] = F.transform("extra_places", entry)
+    rows = _split_records(opened, records).withColumns(cells)
+    return rows.select(*dict.fromkeys(["file_id", HOUSEHOLD, "record_no", *cells, "missing_required"]))
 
 
-def ledger_records(opened: DataFrame) -> DataFrame:
+def ledger_records(opened: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """The records of the files that have all core columns."""
-    return all_ledger_records(opened.where("missing_required = ''")).drop("missing_required")
+    return all_ledger_records(opened.where("missing_required = ''"), records).drop("missing_required")
 
 
 def open_older_edit_files(uploads: DataFrame) -> DataFrame:
@@ -161,12 +183,12 @@ def open_older_edit_files(uploads: DataFrame) -> DataFrame:
     return bound.withColumn("problem", problem)
 
 
-def older_edit_records(opened: DataFrame) -> DataFrame:
+def older_edit_records(opened: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """The records of the files without a problem as edits. Only those ``to_push`` name a row and mark it reviewed."""
     bound = [F.when(F.isnotnull(f"places.{column}"), column) for column in OLDER_HEADERS if column != "txn_id"]
-    named_household = F.try_element_at("record", _place_of("header", HOUSEHOLD)).try_cast("bigint")
-    records = _split_records(opened.where("problem is null"))
-    return records.withColumns({column: _bound_cell(column) for column in OLDER_HEADERS}).select(
+    named_household = F.try_element_at("record", place_of("header", HOUSEHOLD)).try_cast("bigint")
+    rows = _split_records(opened.where("problem is null"), records)
+    return rows.withColumns({column: _bound_cell(column) for column in OLDER_HEADERS}).select(
         "file_id",
         "record_no",
         F.coalesce(HOUSEHOLD, named_household).alias(HOUSEHOLD),
@@ -176,13 +198,17 @@ def older_edit_records(opened: DataFrame) -> DataFrame:
     )
 
 
-def _named_cells() -> Column:
-    """Each CSV record of a file as the header's ``names`` beside its own ``values``."""
-    return F.transform("records", lambda record: F.struct(F.expr("header as names"), csv_cells(record).alias("values")))
+def _named_cells(record: Column) -> Column:
+    """A CSV record as the header's ``names`` beside its own ``values``."""
+    return F.struct(F.expr("header as names"), csv_cells(record).alias("values"))
+
+
+def _named_records(files: DataFrame, records: DataFrame) -> DataFrame:
+    return evaluate_once(look_up(records, files, ["file_id"], "inner"), record=_named_cells(F.col("record")))
 
 
 def _value(name: str) -> Column:
-    return F.try_element_at("record.values", _place_of("record.names", name))
+    return F.try_element_at("record.values", place_of("record.names", name))
 
 
 def _pick_cells(records: DataFrame, headers: Mapping[str, str], *others: Column) -> DataFrame:
@@ -192,11 +218,10 @@ def _pick_cells(records: DataFrame, headers: Mapping[str, str], *others: Column)
     return records.select("file_id", household, "record_no", *others, *cells)
 
 
-def csv_table(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """The records of CSV files as text, with a column for each of ``headers``. Empty and absent cells are null."""
-    split = _split_csv(decode_files(files), "text").select("file_id", HOUSEHOLD, _named_cells().alias("records"))
-    records = _pick_cells(_explode_records(split, "records"), headers)
-    return records.withColumns({name: empty_as_null(name) for name in headers})
+def csv_table(files: DataFrame, records: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """The records of split files as text, with a column for each of ``headers``. Empty and absent cells are null."""
+    cells = _pick_cells(_named_records(files, records), headers)
+    return cells.withColumns({name: empty_as_null(name) for name in headers})
 
 
 def open_edit_files(uploads: DataFrame) -> DataFrame:
@@ -212,16 +237,25 @@ def open_edit_files(uploads: DataFrame) -> DataFrame:
                 when forall(objects, edit -> edit is not null) then null
                 else 'not a valid JSON array of objects' end"""
     )
-    edits = F.when(F.expr("suffix = 'csv'"), _named_cells()).otherwise(from_json)
+    edits = F.when(F.expr("suffix = 'csv'"), F.transform("records", _named_cells)).otherwise(from_json)
     return files.select("file_id", HOUSEHOLD, "file_name", "encoding", reason.alias("reason"), edits.alias("edits"))
 
 
-def edit_records(opened: DataFrame) -> DataFrame:
-    """One row per edit with its cells as written. ``present`` tells a cleared cell from one that is left alone."""
+def _as_edits(named: DataFrame) -> DataFrame:
     present = [F.when(F.array_contains("record.names", header), cell) for cell, header in EDIT_HEADERS.items()]
     return _pick_cells(
-        _explode_records(opened.where("reason is null"), "edits"),
+        named,
         EDIT_HEADERS,
         F.coalesce(empty_as_null(_value(HEADERS["txn_id"])), _value("id")).alias("txn_id"),
         F.array_compact(F.array(*present)).alias("present"),
     )
+
+
+def edit_records(opened: DataFrame) -> DataFrame:
+    """One row per edit with its cells as written. ``present`` tells a cleared cell from one that is left alone."""
+    return _as_edits(_explode_records(opened.where("reason is null"), "edits"))
+
+
+def split_edit_records(files: DataFrame, records: DataFrame) -> DataFrame:
+    """Like :func:`edit_records`, for CSV files that are already split."""
+    return _as_edits(_named_records(files, records))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.jobs.outputs import Outputs, log
-from tallyhouse.operators.cleaning import conform
+from tallyhouse.operators.cleaning import conform, stream_memory
 from tallyhouse.runtime.scratch import materialize, scratch_scope
 from tallyhouse.schema import HOUSEHOLD
 from tallyhouse.sources.books import SCHEMAS, Books, order_column
@@ -68,7 +68,7 @@ def _store_by_bucket(books: Books, table: str, buckets: Buckets) -> None:
     base = [version for version in stored.current() if version.kind == "full"]
     if not base or buckets.column not in stored.load(*base).columns:
         rows = books.read(table, optional=True)
-        stored.replace(conform(rows, [order_column(table), HOUSEHOLD, "txn_id"], table))
+        stored.replace(conform(rows, [order_column(table), HOUSEHOLD, "txn_id"], table, stream_memory(rows)))
 
 
 def highest_number(out: Outputs, table: str) -> DataFrame:

@@ -184,7 +184,7 @@ def read_json(folder: str) -> list[Any]:
 def read_csv(folder: str) -> list[dict[str, str]]:
     """The CSV records that Spark wrote to a folder, in order, as another program would read them."""
     records = []
-    for path in sorted(Path(folder.removeprefix("file:")).glob("part-*")):
+    for path in sorted(Path(folder.removeprefix("file:")).rglob("part-*")):
         with path.open(newline="") as file:
             records += csv.DictReader(file)
     return records
@@ -220,3 +220,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         differences = {name: pair for name, *pair in zip(names, left, right) if not _same(*pair)}
         assert not differences, f"{differences} in {dict(zip(names, left))}"
     assert len(ours) == len(theirs), f"{len(ours)} rows instead of {len(theirs)}"
+
+
+def under(header: str) -> str:
+    """SQL for a row's cell in its last user column with exactly that header."""
+    return f"try_element_at(filter(user_columns, own -> own.header = '{header}'), -1).value"

@@ -6,7 +6,7 @@ from tallyhouse import Books, MissingColumnsError
 from tallyhouse.jobs import cycle, edits
 from tallyhouse.schema import CELLS
 from tallyhouse.sources.books import EDITS, LEDGER, QUEUE
-from tests.support import ack, categories, edit, page, read_json, result, tags, txn, values, write_table
+from tests.support import ack, categories, edit, page, read_json, result, tags, txn, under, values, write_table
 
 
 @pytest.fixture
@@ -52,7 +52,7 @@ def test_without_update_local_the_tables_stay(books):
 def test_accepted_edits_reach_ledger_and_queue_once(books, as_patch):
     job = edits.apply_edits(books, dry_run=False, update_local=True, as_patch=as_patch)
     assert job.figures == {"pushed": 3, "skipped": 2, "failed": 1, "removed": 1, "added_back": 1, "remaining": 2}
-    assert values(books.ledger(), "row_no", "merchant", "notes", "needs_review", "receipt") == [
+    assert values(books.ledger(), "row_no", "merchant", "notes", "needs_review", under("receipt")) == [
         (1, "Shop", None, "n", None),
         (2, "Shop", None, "yes", "r-1"),
         (3, "Shop", "hello", "False", None),

@@ -16,7 +16,19 @@ from tallyhouse.schema import HEADERS
 from tallyhouse.sources.books import LEDGER, PAGES
 from tallyhouse.sources.files import read_name_id_map
 from tallyhouse.sources.formats import read_ledger_export
-from tests.support import categories, page, read_csv, read_json, read_text, result, saved, txn, values, write_table
+from tests.support import (
+    categories,
+    page,
+    read_csv,
+    read_json,
+    read_text,
+    result,
+    saved,
+    txn,
+    under,
+    values,
+    write_table,
+)
 
 
 def test_a_full_pull_becomes_flat_and_nested_files(make_books):
@@ -150,7 +162,7 @@ def test_a_refresh_keeps_extra_columns_and_can_be_repeated(make_books, as_patch)
     for counts in ((1, 1), (2, 0)):
         figures = exports.refresh_unreviewed(books, as_patch=as_patch).figures
         assert (figures["updated"], figures["appended"]) == counts
-        assert values(books.ledger(), "row_no", "txn_id", "amount", "notes", "receipt") == expected
+        assert values(books.ledger(), "row_no", "txn_id", "amount", "notes", under("receipt")) == expected
 
 
 def test_a_refresh_renews_only_the_pulled_queues(make_books):

@@ -73,7 +73,9 @@ def test_same_rows(runs, name, tables):
 def test_every_other_query_is_checked_in_another_way():
     assert set(QUERIES) - set(STATED) - set(WORKED_EXAMPLES) == {
         "backup_pulled_transactions",
+        "carry_user_columns",
         "import_older_edit_files",
+        "push_older_edit_files",
         "import_ledger_files",
         "upload_file_audit",
         "import_edit_files",

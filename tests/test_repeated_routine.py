@@ -3,13 +3,12 @@
 import pytest
 
 from tallyhouse import Books, MissingColumnsError
-from tallyhouse.jobs import edits, exports, reports, upkeep
+from tallyhouse.jobs import edits, exports, intake, reports, upkeep
 from tallyhouse.jobs.edit_rounds import run_edit_round
 from tallyhouse.jobs.loading import load_files
-from tallyhouse.sources import files
 from tallyhouse.sources.books import ACKS, EDITS, LEDGER, QUEUE
 from tallyhouse.sources.stored import StoredTable
-from tests.support import ack, edit, page, result, saved, txn, upload, values, write_table
+from tests.support import ack, edit, page, result, saved, txn, under, upload, values, write_table
 from tests.worked_examples import WORKED_EXAMPLES
 
 CORE = "Transaction ID,Date,Amount,Category"
@@ -35,18 +34,17 @@ def test_an_uploaded_edit_file_is_taken_once(make_books):
         assert run_edit_round(books).figures == {"rejected": 1, "delivered": 0, "owed": 1}
 
 
-def test_loading_one_household_leaves_the_others_and_keeps_every_extra_column(make_books, tmp_path, monkeypatch):
-    monkeypatch.setattr(files, "MAX_EXTRA_COLUMNS", 1)
+def test_loading_one_household_leaves_the_others_and_keeps_every_extra_column(make_books, tmp_path):
     books = make_books(ledger_rows=[txn("stale"), txn("theirs", household_id=2)])
     path = saved(tmp_path / "all.csv", f"{CORE},A.b,Receipt\nnew,,,,first,second")
     load_files(books, table=LEDGER, paths=[path], household_id=1)
-    assert values(books.ledger(), "row_no", "household_id", "txn_id", "`A.b`", "extras") == [
-        (2, 2, "theirs", None, None),
-        (3, 1, "new", "first", [("Receipt", "second")]),
+    assert values(books.ledger(), "row_no", "household_id", "txn_id", "user_columns") == [
+        (2, 2, "theirs", None),
+        (3, 1, "new", [(5, "A.b", "first"), (6, "Receipt", "second")]),
     ]
     job = upkeep.reload_ledgers(books, paths=[path], household_id=1)
     assert job.figures == {"households_replaced": 1, "households_kept": 1, "rows_loaded": 1}
-    assert values(books.ledger(), "txn_id", "`A.b`") == [("new", "first"), ("theirs", None)]
+    assert values(books.ledger(), "txn_id", under("A.b")) == [("new", "first"), ("theirs", None)]
 
 
 @pytest.mark.parametrize(
@@ -82,7 +80,8 @@ def test_older_edit_files_may_use_either_header_style_but_need_an_id_and_a_revie
     text = "Transaction ID, MERCHANT ,Category ID,Needs Review\na,Shop,c-1,no"
     books = make_books(uploaded_files=[upload(text.replace("\na", "\nb"))])
     load_files(books, table=EDITS, paths=[saved(tmp_path / "1" / "older.csv", text)], raw_ids=True)
-    assert upkeep.import_older_edit_files(books).figures == {"records": 1, "to_push": 1, "refused_files": 0}
+    figures = intake.import_older_edit_files(books).figures
+    assert figures == {"records": 1, "to_push": 1, "taken_in": 1, "refused_files": 0}
     plan = edits.apply_raw_id_edits(books).rows
     assert values(plan, "edit_no", "txn_id", "merchant", "category_id") == [
         (1, "a", "Shop", "c-1"),

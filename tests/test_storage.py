@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse import Books, MissingColumnsError, SetupError
+from tallyhouse.functions.user_columns import optional_cell
 from tallyhouse.operators.cleaning import conform
 from tallyhouse.operators.reports.totals import group_net_by_year
 from tallyhouse.runtime.scratch import materialize, scratch_scope, shared_folder
@@ -102,9 +103,9 @@ def test_headers_are_conformed_and_extras_kept(spark):
         [("x", "t1", 5, "Food", "r")], ["id", " transaction ID ", "AMOUNT", "Group Name", "Receipt no."]
     )
     conformed = conform(rows, ["txn_id", "amount"])
-    assert values(
-        conformed, "txn_id", "id", "amount", "group_name", "notes", "`Receipt no.`"
-    ) == [("t1", "x", "5", "Food", None, "r")]
+    grouped = conformed.withColumn("group", optional_cell(conformed, "group_name"))
+    own = [(1, "id", "x"), (4, "Group Name", "Food"), (5, "Receipt no.", "r")]
+    assert values(grouped, "txn_id", "amount", "group", "notes", "user_columns") == [("t1", "5", "Food", None, own)]
 
 
 def test_all_missing_columns_are_named(spark):

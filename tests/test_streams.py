@@ -11,7 +11,20 @@ from tallyhouse.jobs.review import search_ledger
 from tallyhouse.sources.books import ACKS, EDITS, LEDGER, PAGES
 from tallyhouse.streaming import delivery, edits, pulls, series
 from tallyhouse.streaming.runner import StreamOptions
-from tests.support import NOON, ack, categories, edit, page, result, scanned_rows, terms, txn, values, write_table
+from tests.support import (
+    NOON,
+    ack,
+    categories,
+    edit,
+    page,
+    result,
+    scanned_rows,
+    terms,
+    txn,
+    under,
+    values,
+    write_table,
+)
 
 
 class Feed:
@@ -68,7 +81,7 @@ def test_a_late_page_does_not_undo_a_newer_one(make_books):
         PAGES, page([result("a", amount=-5), result("new", amount=-5), result("late", amount=-5)], page_id=5)
     ).run()
     feed.crash_and_resume(LEDGER)
-    assert values(books.ledger(), "row_no", "txn_id", "amount", "receipt") == [
+    assert values(books.ledger(), "row_no", "txn_id", "amount", under("receipt")) == [
         (1, "a", "-9", "r-1"),
         (2, "kept", "-10.00", None),
         (3, "new", "-9", None),

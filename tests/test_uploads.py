@@ -193,7 +193,7 @@ def test_rejected_files_are_quarantined_and_extra_columns_kept(make_books):
         ]
     )
     ledger = upkeep.import_ledger_files(books)
-    assert values(ledger.rows, "extras.header", "extras.value") == [(["Receipt"], ["r-1"])]
+    assert values(ledger.rows, "user_columns.header", "user_columns.value") == [(["Receipt"], ["r-1"])]
     assert ledger.figures == {"records": 1, "rejected_files": 1}
     assert values(books.stored("quarantine/ledger_files").read(), "missing_required") == ["txn_date,category"]
 
