@@ -54,14 +54,17 @@ JOBS: dict[str, Callable[..., Any]] = {
     "clean-ledger": upkeep.clean_ledger,
     "export-ledger": upkeep.export_ledger_csv,
     "compact-ledger": upkeep.compact_ledger,
+    "index-ledger": upkeep.index_ledger,
     "build-history": upkeep.build_history,
     "review-batch": review.build_review_batch,
     "copy-ids": review.copy_requested_rows,
     "search": review.search_ledger,
     "propose-terms": review.propose_merchant_terms,
+    "recognise-merchants": review.recognise_merchants,
     "apply-edits": edits.apply_edits,
     "outbox": edits.build_outbox,
     "rebase-edits": edits.rebase_edits,
+    "undo-last-batch": edits.undo_last_batch,
     "edit-round": edit_rounds.run_edit_round,
     "reconcile-queue": edits.reconcile_queue,
     "replay-edits": edits.replay_edits,
@@ -74,6 +77,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "tag-report": reports.tag_activity_report,
     "backlog-report": reports.backlog_report,
     "recurring-report": reports.recurring_spend_report,
+    "realised-savings": reports.realised_savings_report,
     "screen-files": reports.screen_files,
     "wide-pivots": reports.export_wide_pivots,
     "suggest-categories": learning.suggest_categories,

@@ -17,14 +17,14 @@ REPORT = "review_status"
 def refresh_stage(out: Outputs) -> None:
     """Upsert the unreviewed pages into the ledger."""
     parsed = materialize(parse_pages(out.books.read(PAGES), UNREVIEWED))
-    store_refreshed_ledger(out, out.books.ledger(["txn_id"], optional=True, before=out.label), parsed)
+    store_refreshed_ledger(out, out.books.indexed_ledger(optional=True, before=out.label), parsed)
 
 
 def edit_stage(out: Outputs) -> None:
     """Patch the ledger with the accepted edits."""
     validated = materialize(validated_edits(out.books))
     out.write(EDIT_QUARANTINE, rejected_edits(validated))
-    store_patched_ledger(out, out.books.ledger(), accepted_edits(out.books, validated))
+    store_patched_ledger(out, out.books.indexed_ledger(), accepted_edits(out.books, validated))
 
 
 def report_stage(out: Outputs) -> None:

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import is_false
 from tallyhouse.functions.literals import quoted
-from tallyhouse.jobs.outputs import JobResult, Outputs
-from tallyhouse.operators import edits, merges, reconciliation
-from tallyhouse.operators.keyed import overlay
+from tallyhouse.jobs.outputs import JobResult, Outputs, counts_by
+from tallyhouse.operators import edits, merges, reconciliation, undo
+from tallyhouse.operators.keyed import overlay, without_index
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.runtime.sizing import share
-from tallyhouse.schema import HOUSEHOLD, TXN_KEY
+from tallyhouse.schema import HOUSEHOLD, NOTE, TXN_KEY
 from tallyhouse.sources.books import ACKS, CATEGORIES, LEDGER, PAGES, QUEUE, TAGS, Books
 from tallyhouse.sources.pages import parse_pages
-from tallyhouse.sources.stored import NOTE
+from tallyhouse.sources.stored import without_notes
 
 EDIT_QUARANTINE = "quarantine/edits"
 
@@ -36,22 +36,22 @@ def accepted_edits(books: Books, validated: DataFrame) -> DataFrame:
 
 def plan_edits(books: Books) -> JobResult:
     """Write what the edits would change and which are rejected, leaving the ledger and the queue as they are."""
-    validated = materialize(validated_edits(books))
-    plan = edits.change_plan(validated)
     with Outputs(books) as out:
+        counts = {"planned": "count_if(reject_field is null)", "skipped": "count(reject_field)"}
+        validated = out.keep(validated_edits(books), **counts)
+        plan = edits.change_plan(validated)
         out.write("change_plan", edits.valid_edits(plan).drop("reject_field"))
         out.write(EDIT_QUARANTINE, edits.rejected_edits(validated))
-        out.measure(validated, planned="count_if(reject_field is null)", skipped="count(reject_field)")
     return out.result(plan)
 
 
 def build_outbox(books: Books) -> JobResult:
     """Write the service calls that are still owed as JSON records, so that a stopped delivery can resume."""
-    calls = materialize(edits.owed_calls(validated_edits(books), books.read(ACKS, optional=True)))
+    owed = edits.owed_calls(validated_edits(books), books.read(ACKS, optional=True))
     with Outputs(books) as out:
+        calls = out.keep(owed, edits="count_if(call_no = 1)", calls="count(*)")
         records = calls.orderBy(HOUSEHOLD, "edit_no", "call_no").withColumn("payload", F.parse_json("payload"))
         out.write("outbox.json", records, "json")
-        out.measure(calls, edits="count_if(call_no = 1)", calls="count(*)")
     return out.result(calls)
 
 
@@ -60,14 +60,30 @@ def rebase_edits(books: Books) -> JobResult:
     submitted = edits.with_delivery(edits.valid_edits(validated_edits(books)), books.read(ACKS, optional=True))
     pending = materialize(submitted.where("not delivered").select(*map(quoted, books.edits().columns), TXN_KEY))
     pulled = merges.latest_pulled(parse_pages(books.read(PAGES)))
-    judged = materialize(reconciliation.rebase(pending, books.ledger(["txn_id"]), pulled))
+    rebased = reconciliation.rebase(pending, books.ledger(["txn_id"]), pulled)
     with Outputs(books) as out:
+        judged = out.keep(rebased, **counts_by("verdict", reconciliation.VERDICTS))
         out.write("rebased_edits", reconciliation.ready_to_send(pending, judged).drop(TXN_KEY))
         out.write("held_edits", judged.where("held").drop("held"))
-        out.measure(judged, **{verdict: f"count_if(verdict = '{verdict}')" for verdict in reconciliation.VERDICTS})
     return out.result(judged)
 
 
+def undo_last_batch(books: Books) -> JobResult:
+    """Write edit files that take back each household's latest delivered batch, and list what they cannot take back.
+
+    Old values come from earlier batches, or else from the ledger, which must be as it was before any edit. The stored
+    ledger and edits stay as they are.
+    """
+    accepted = edits.delivered_edits(edits.valid_edits(validated_edits(books)), books.read(ACKS))
+    cells = undo.undo_plan(materialize(accepted), books.ledger(["txn_id"]), books.read(CATEGORIES), books.read(TAGS))
+    with Outputs(books) as out:
+        plan = out.keep(cells, **counts_by("verdict", undo.VERDICTS))
+        out.write("undo/edits.csv", undo.undoing_edits(plan), "csv")
+        by_hand = plan.where("verdict in ('stuck', 'unknown')")
+        out.write("undo/repair_by_hand.csv", by_hand.orderBy(HOUSEHOLD, "txn_id", "field"), "csv")
+    return out.result(plan)
+
+
 def store_patched_ledger(out: Outputs, ledger: DataFrame, winners: DataFrame, *, as_patch: bool = False) -> None:
     """Store the ledger as the winning edits leave it, either whole or as just the rows that they touch."""
     patched = merges.patch_rows(ledger, winners, "inner" if as_patch else "left")
@@ -76,10 +92,10 @@ def store_patched_ledger(out: Outputs, ledger: DataFrame, winners: DataFrame, *,
 
 def store_reconciled_queue(out: Outputs, queue: DataFrame, ledger: DataFrame, winners: DataFrame) -> DataFrame:
     """Replace the stored queue by its reconciled form, and return that with each row's origin."""
-    reconciled = materialize(merges.reconcile_queue(queue, ledger, winners))
+    counts = {"added_back": "count_if(origin = 'ledger')", "remaining": "count(*)"}
+    reconciled = out.keep(merges.reconcile_queue(queue, ledger, winners), **counts)
     out.write(QUEUE, merges.as_queue(reconciled, queue))
-    removed = queue.agg(F.count("*")).scalar() - F.expr("count_if(origin = 'queue')")
-    out.measure(reconciled, removed=removed, added_back="count_if(origin = 'ledger')", remaining="count(*)")
+    out.measure(queue, removed=F.count("*") - out.figures["remaining"] + out.figures["added_back"])
     return reconciled
 
 
@@ -97,29 +113,27 @@ def apply_edits(
         return replay_edits(books)
     if dry_run:
         return plan_edits(books)
-    ledger = books.ledger(["txn_id"])
-    acks = books.read(ACKS, optional=True)
-    validated = materialize(edits.with_delivery(validated_edits(books), acks).drop("attempts"))
+    ledger, acks = books.indexed_ledger(), books.read(ACKS, optional=True)
     with Outputs(books) as out:
-        out.write(EDIT_QUARANTINE, edits.rejected_edits(validated).drop("delivered"))
-        out.measure(
-            validated,
+        validated = out.keep(
+            edits.with_delivery(validated_edits(books), acks).drop("attempts"),
             pushed="count_if(reject_field is null and delivered)",
             skipped="count(reject_field)",
             failed="count_if(reject_field is null and not delivered)",
         )
+        out.write(EDIT_QUARANTINE, edits.rejected_edits(validated).drop("delivered"))
         winners = materialize(edits.winning_edits(edits.valid_edits(validated).where("delivered")))
         if update_local:
             store_patched_ledger(out, ledger, winners, as_patch=as_patch)
     if not update_local:
-        return out.result(merges.patch_rows(ledger, winners))
+        return out.result(without_index(merges.patch_rows(ledger, winners)))
 
     # The queue follows only once the ledger is stored, so no row leaves it whose review was not kept.
-    stored = books.spark.read.parquet(out.written[LEDGER]).withColumnRenamed(APPLIED_EDIT, "edit_no")
+    stored = without_notes(books.spark.read.parquet(out.written[LEDGER]).withColumnRenamed(APPLIED_EDIT, "edit_no"))
     with out:
         changed = stored.where("edit_no is not null").drop("edit_no")
         store_reconciled_queue(out, books.queue(["txn_id"], optional=True), changed, winners)
-    return out.result(overlay(ledger, stored, ["row_no"]) if as_patch else stored)
+    return out.result(overlay(without_index(ledger), stored, ["row_no"]) if as_patch else stored)
 
 
 def reconcile_queue(books: Books) -> JobResult:
@@ -142,7 +156,7 @@ def replay_edits(books: Books, *, update_id: str | None = None, ledger_only: boo
     """
     winners = share(edits.winning_edits(edits.newer_edits(books.edits())))
     with Outputs(books, update_id) as out:
-        store_patched_ledger(out, books.ledger(["txn_id"]), winners)
+        store_patched_ledger(out, books.indexed_ledger(), winners)
     ledger = books.ledger()
     rows = ledger.withColumnRenamed("row_no", "source_no").withColumn("target", F.lit("ledger"))
     if not ledger_only:
@@ -165,15 +179,15 @@ def apply_raw_id_edits(books: Books, *, dry_run: bool = True, update_local: bool
     if dry_run:
         plan = edits.raw_id_plan(submitted)
         with out:
-            out.write("raw_id_plan", plan)
-            out.measure(plan, planned="count(*)")
+            out.write("raw_id_plan", plan, planned="count(*)")
         return out.result(plan)
-    accepted = materialize(edits.delivered_edits(edits.reviewed_edits(submitted), books.read(ACKS)))
+    accepted = out.keep(edits.delivered_edits(edits.reviewed_edits(submitted), books.read(ACKS)), pushed="count(*)")
     patched = merges.patch_filled_cells(books.ledger(["txn_id"]), accepted)
     with out:
-        out.measure(accepted, pushed="count(*)")
         if update_local:
-            out.write(LEDGER, patched.withColumnRenamed("edit_count", _MATCHED))
+            out.write(LEDGER, patched.withColumnRenamed("edit_count", _MATCHED), matched=f"count_if({_MATCHED} > 0)")
+        else:
+            out.measure(patched, matched="count_if(edit_count > 0)")
     with out:
         if update_local:
             patched = books.spark.read.parquet(out.written[LEDGER]).withColumnRenamed(_MATCHED, "edit_count")
@@ -181,5 +195,4 @@ def apply_raw_id_edits(books: Books, *, dry_run: bool = True, update_local: bool
             out.write(QUEUE, merges.prune_queue(queue))
             reviewed = is_false("needs_review")
             out.measure(queue, removed=F.count_if(reviewed), remaining=F.count_if(~reviewed))
-        out.measure(patched, matched="count_if(edit_count > 0)")
     return out.result(patched)

@@ -5,17 +5,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import SetupError
 from tallyhouse.functions.cells import is_true
-from tallyhouse.jobs.outputs import JobResult, Outputs
+from tallyhouse.jobs.outputs import JobResult, Outputs, counts_by
 from tallyhouse.operators import dimensions, merges
 from tallyhouse.operators.cleaning import unreviewed, with_types
-from tallyhouse.operators.keyed import overlay
+from tallyhouse.operators.keyed import overlay, without_index
 from tallyhouse.runtime.scratch import materialize
-from tallyhouse.schema import CELLS, HOUSEHOLD
+from tallyhouse.schema import CELLS, HOUSEHOLD, NOTE
 from tallyhouse.sources import pages
 from tallyhouse.sources.books import ACCOUNT_TYPES, ACCOUNTS, CATEGORIES, LEDGER, PAGES, QUEUE, TAGS, Books
 from tallyhouse.sources.files import read_name_id_map
 from tallyhouse.sources.formats import ACCOUNT_HEADERS, CATEGORY_GROUP_HEADERS, with_headers
-from tallyhouse.sources.stored import NOTE
 
 PAGE_QUARANTINE = "quarantine/pages"
 
@@ -36,13 +35,11 @@ def export_transactions(books: Books, *, replace_ledger: bool = False) -> JobRes
     ledger = pages.flatten_results(pages.explode_results(parsed))
     queue = unreviewed(ledger)
     with Outputs(books) as out:
-        out.write(PAGE_QUARANTINE, pages.unreadable_pages(parsed))
-        for name, rows in (("all_transactions", ledger), ("unreviewed_transactions", queue)):
-            out.write(f"{name}.csv", with_headers(rows.select(*place, *CELLS), place), "csv")
-            out.write(f"{name}.json", pages.nested_results(rows, place), "json")
-        sizes = parsed.selectExpr("array_size(results.id) as size")
-        out.measure(sizes, total="coalesce(sum(size), 0)", unreadable_pages="count_if(size is null)")
-        out.measure(queue, unreviewed="count(*)")
+        out.write(PAGE_QUARANTINE, pages.unreadable_pages(parsed), unreadable_pages="count(*)")
+        for name, figure, rows in (("all", "total", ledger), ("unreviewed", "unreviewed", queue)):
+            flat = with_headers(rows.select(*place, *CELLS), place)
+            out.write(f"{name}_transactions.csv", flat, "csv", **{figure: "count(*)"})
+            out.write(f"{name}_transactions.json", pages.nested_results(rows, place), "json")
         if replace_ledger:
             runs = merges.latest_runs(parsed)
             fresh = merges.rows_of_runs(parsed, runs)
@@ -61,22 +58,22 @@ def back_up_transactions(books: Books) -> JobResult:
     needs_review = is_true(F.from_json("result", "needsReview string")["needsReview"])
     with Outputs(books) as out:
         out.write(PAGE_QUARANTINE, pages.unreadable_pages(split))
-        out.write("backup/all_transactions.json", pages.backup_lines(results), "text")
-        out.write("backup/unreviewed_transactions.json", pages.backup_lines(results.where(needs_review)), "text")
-        out.measure(results, total="count(*)", unreviewed=F.count_if(needs_review))
+        out.write("backup/all_transactions.json", pages.backup_lines(results), "text", total="count(*)")
+        waiting = pages.backup_lines(results.where(needs_review))
+        out.write("backup/unreviewed_transactions.json", waiting, "text", unreviewed="count(*)")
     return out.result(pages.backup_leaves(books.spark.read.text(out.written["backup/all_transactions.json"])))
 
 
 def store_refreshed_ledger(out: Outputs, ledger: DataFrame, parsed: DataFrame, *, as_patch: bool = False) -> None:
     """Upsert the results of parsed pages into the stored ledger."""
     out.write(PAGE_QUARANTINE, pages.unreadable_pages(parsed))
-    changes = materialize(merges.upsert_changes(ledger, merges.latest_pulled(parsed)))
+    upserts = merges.upsert_changes(ledger, merges.latest_pulled(parsed))
+    changes, ledger = out.keep(upserts, **counts_by("action", ("updated", "appended"))), without_index(ledger)
     numbered = merges.number_appended(ledger, changes).withColumnRenamed("action", ACTION)
     if as_patch:
         out.patch(LEDGER, numbered)
     else:
         out.write(LEDGER, overlay(ledger, numbered, ["row_no"]))
-    out.measure(changes, updated="count_if(action = 'updated')", appended="count_if(action = 'appended')")
 
 
 def refresh_unreviewed(books: Books, *, as_patch: bool = False) -> JobResult:
@@ -86,7 +83,7 @@ def refresh_unreviewed(books: Books, *, as_patch: bool = False) -> JobResult:
 
     as_patch: store only the changed ledger rows, instead of a complete new version
     """
-    ledger = books.ledger(["txn_id"], optional=True)
+    ledger = books.indexed_ledger(optional=True)
     parsed = materialize(pages.parse_pages(books.read(PAGES), pages.UNREVIEWED))
     runs = merges.latest_runs(parsed)
     queue = merges.replace_households(books.queue(optional=True), "queue_no", merges.rows_of_runs(parsed, runs), runs)
@@ -96,12 +93,11 @@ def refresh_unreviewed(books: Books, *, as_patch: bool = False) -> JobResult:
     # The queue follows only once the ledger is stored, so it never lists a row that the ledger lacks.
     with out:
         queue = renewed.result()
-        out.write(QUEUE, queue)
+        out.write(QUEUE, queue, queued="count(*)")
         out.write("unreviewed_transactions.csv", with_headers(queue, ("queue_no", HOUSEHOLD)), "csv")
         out.write("unreviewed_transactions.json", with_types(queue), "json")
-        out.measure(queue, queued="count(*)")
         stored = books.spark.read.parquet(out.written[LEDGER])
-    merged = with_types(overlay(ledger, stored, ["row_no"]) if as_patch else stored)
+    merged = with_types(overlay(without_index(ledger), stored, ["row_no"]) if as_patch else stored)
     row_no, action = f"if({ACTION} = 'appended', null, row_no) as row_no", f"coalesce({ACTION}, 'kept') as action"
     return out.result(merged.selectExpr(HOUSEHOLD, row_no, action, *CELLS))
 
@@ -135,9 +131,8 @@ def export_category_groups(books: Books) -> JobResult:
     """Write which group each category belongs to, as CSV sorted by group and category."""
     flat = dimensions.flatten_categories(books.read(CATEGORIES))
     with Outputs(books) as out:
-        listing = flat.orderBy("pos").select(*CATEGORY_GROUP_HEADERS)
-        out.write("category_groups.csv", with_headers(listing, (), CATEGORY_GROUP_HEADERS), "csv")
-        out.measure(flat, categories="count(*)")
+        listing = with_headers(flat.orderBy("pos").select(*CATEGORY_GROUP_HEADERS), (), CATEGORY_GROUP_HEADERS)
+        out.write("category_groups.csv", listing, "csv", categories="count(*)")
     return out.result(flat)
 
 
@@ -147,6 +142,5 @@ def export_account_groups(books: Books) -> JobResult:
     accounts = materialize(flat.select("record_no", HOUSEHOLD, "pos", *ACCOUNT_HEADERS))
     with Outputs(books) as out:
         listing = accounts.orderBy(HOUSEHOLD, "pos").drop("record_no", "pos")
-        out.write("account_groups.csv", with_headers(listing, [HOUSEHOLD], ACCOUNT_HEADERS), "csv")
-        out.measure(accounts, accounts="count(*)")
+        out.write("account_groups.csv", with_headers(listing, [HOUSEHOLD], ACCOUNT_HEADERS), "csv", accounts="count(*)")
     return out.result(accounts)

@@ -32,17 +32,15 @@ def new_edits(books: Books, records: DataFrame, taken_at: datetime | None = None
 def _take_older_files(out: Outputs, taken_at: datetime | None, *, store: bool) -> tuple[DataFrame, DataFrame]:
     """All records and refusals of the uploaded CSV files, and the new edits among them."""
     opened = materialize(uploads.open_older_edit_files(out.books.read(UPLOADS)))
-    records, refused = materialize(uploads.older_edit_records(opened)), opened.where("problem is not null")
+    records = out.keep(uploads.older_edit_records(opened), records="count(*)", to_push="count_if(to_push)")
     reviewed = records.where("to_push").withColumnRenamed("to_push", OLDER_STYLE)
-    fresh = materialize(new_edits(out.books, reviewed, taken_at))
+    fresh = out.keep(new_edits(out.books, reviewed, taken_at), taken_in="count(*)")
+    refused = opened.where("problem is not null")
     missing = F.expr("if(places.txn_id is null, 'txn_id', 'needs_review') as missing_required")
     with out:
         if store:
             out.patch(EDITS, fresh)
-        out.write(OLDER_FILE_QUARANTINE, refused.select(*uploads.FILE_COLUMNS, missing))
-        out.measure(records, records="count(*)", to_push="count_if(to_push)")
-        out.measure(fresh, taken_in="count(*)")
-        out.measure(refused, refused_files="count(*)")
+        out.write(OLDER_FILE_QUARANTINE, refused.select(*uploads.FILE_COLUMNS, missing), refused_files="count(*)")
     refusals = refused.selectExpr("file_id", "0L as record_no", HOUSEHOLD, "problem")
     return refusals.unionByName(records, allowMissingColumns=True), fresh
 
@@ -68,10 +66,10 @@ def push_older_edit_files(books: Books, *, taken_at: datetime | None = None, dry
     out, earlier = Outputs(books), books.edits(optional=True)
     _, fresh = _take_older_files(out, taken_at, store=not dry_run)
     older = earlier.unionByName(fresh, allowMissingColumns=True).where(OLDER_STYLE)
-    calls = materialize(edits.owed_raw_id_calls(older, books.read(ACKS, optional=True), *FILE_ORDER, "submitted_at"))
+    owed = edits.owed_raw_id_calls(older, books.read(ACKS, optional=True), *FILE_ORDER, "submitted_at")
+    calls = out.keep(owed, calls="count(*)")
     with out:
         name = f"preview/{OLDER_OUTBOX}" if dry_run else OLDER_OUTBOX
         out.write(name, calls.orderBy(HOUSEHOLD, "edit_no", "call_no"), "json")
-        out.measure(calls, calls="count(*)")
     records, to_push, taken_in = (out.figures[name] for name in ("records", "to_push", "taken_in"))
     return out.result(calls, not_to_push=records - to_push, already_taken=to_push - taken_in)

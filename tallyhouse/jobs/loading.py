@@ -14,11 +14,10 @@ from tallyhouse.jobs.outputs import JobResult, Outputs
 from tallyhouse.operators.keyed import look_up
 from tallyhouse.operators.ordered import append_numbered, highest, with_position
 from tallyhouse.runtime.scratch import materialize
-from tallyhouse.schema import HOUSEHOLD
+from tallyhouse.schema import HOUSEHOLD, NOTE
 from tallyhouse.sources import books as tables
 from tallyhouse.sources import files
 from tallyhouse.sources.books import Books
-from tallyhouse.sources.stored import NOTE
 
 # The highest numbers of the edits that were replaced. Their acknowledgements may still be around, or yet to come.
 RETIRED_NUMBERS = "retired_edit_numbers"

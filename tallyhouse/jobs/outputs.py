@@ -1,24 +1,37 @@
 """Writing a job's outputs and gathering the figures that it reports."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, Self
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.sources.books import Books
+from tallyhouse.sources.formats import Watcher, unwatched
 
 log = logging.getLogger("tallyhouse")
 
+Aggregates = Mapping[str, Column | str]
+
 _CONCURRENT_ACTIONS = 8
 
 
+def _named(aggregates: Aggregates) -> list[Column]:
+    return [(F.expr(each) if isinstance(each, str) else each).alias(name) for name, each in aggregates.items()]
+
+
+def counts_by(column: str, values: Iterable[str]) -> dict[str, str]:
+    """Aggregates that count the rows with each of some values in a column, under that value's name."""
+    return {value: f"count_if({column} = '{value}')" for value in values}
+
+
 @dataclass(frozen=True)
 class JobResult:
     """A job's main table, the figures it reports, and the folder of everything it wrote."""
@@ -60,15 +73,47 @@ class Outputs:
         context = copy_context()
         return self._pool.submit(inheritable_thread_target(self.books.spark)(lambda: context.run(materialize, rows)))
 
-    def write(self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
-        """Replace the output ``name`` by ``rows``."""
+    def keep(self, rows: DataFrame, /, **aggregates: Column | str) -> DataFrame:
+        """Compute rows into scratch space, and report aggregates that are taken on the way. None may be distinct."""
+        observation = Observation()
+        kept = materialize(rows.observe(observation, *_named(aggregates)))
+        self.figures.update(observation.get)
+        return kept
+
+    def _store(self, name: str, rows: DataFrame, store: Callable[[Watcher], str], aggregates: Aggregates) -> None:
+        observations = []
+
+        def watch(written: DataFrame) -> DataFrame:
+            observations.append(Observation())
+            return written.observe(observations[0], *_named(aggregates))
+
+        def action() -> dict[str, str]:
+            folder = store(watch if aggregates else unwatched)
+            if observations:
+                self.figures.update(observations[0].get)
+            elif aggregates:
+                # The label was stored before, so nothing was written now.
+                self.figures.update(rows.agg(*_named(aggregates)).first().asDict())
+            return {name: folder}
+
+        self._start(self.written, action)
+
+    def write(
+        self,
+        name: str,
+        rows: DataFrame,
+        /,
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
+        **aggregates: Column | str,
+    ) -> None:
+        """Replace the output ``name`` by ``rows``, reporting ``aggregates`` as :meth:`keep` does."""
         table = self.books.stored(name, file_format)
-        self._start(self.written, lambda: {name: table.replace(rows, self.label, partition_by)})
+        self._store(name, rows, partial(table.replace, rows, self.label, partition_by), aggregates)
 
-    def patch(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
-        """Change or add only ``rows`` in the output ``name``."""
-        table = self.books.stored(name, file_format)
-        self._start(self.written, lambda: {name: table.patch(rows, self.label)})
+    def patch(self, name: str, rows: DataFrame, /, file_format: str = "parquet", **aggregates: Column | str) -> None:
+        """Change or add only ``rows`` in the output ``name``, reporting ``aggregates`` as :meth:`keep` does."""
+        self._store(name, rows, partial(self.books.stored(name, file_format).patch, rows, self.label), aggregates)
 
     def write_report(self, report: str, /, **sheets: DataFrame) -> None:
         """Write each sheet of a report as its own CSV table."""
@@ -76,9 +121,8 @@ class Outputs:
             self.write(f"{report}/{sheet}", rows, "csv")
 
     def measure(self, rows: DataFrame, /, **aggregates: Column | str) -> None:
-        """Report aggregates of ``rows``, given as columns or SQL."""
-        named = [(F.expr(each) if isinstance(each, str) else each).alias(name) for name, each in aggregates.items()]
-        figures = rows.agg(*named)
+        """Report aggregates, given as columns or SQL, that no write can take along. It costs a job of its own."""
+        figures = rows.agg(*_named(aggregates))
         self._start(self.figures, lambda: figures.first().asDict())
 
     def result(self, rows: DataFrame, /, **figures: Any) -> JobResult:

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import EmptySelectionError, MissingColumnsError, SetupError
 from tallyhouse.functions.cells import names_where
 from tallyhouse.functions.user_columns import USER_COLUMNS
-from tallyhouse.jobs.outputs import JobResult, Outputs
-from tallyhouse.jobs.upkeep import cleaned_rows
-from tallyhouse.operators.cleaning import invalid_rows
+from tallyhouse.jobs.outputs import JobResult, Outputs, counts_by
+from tallyhouse.jobs.upkeep import cleaned_ledger, cleaned_rows
+from tallyhouse.operators.cleaning import as_written, invalid_rows
 from tallyhouse.operators.dimensions import category_groups, select_groups
 from tallyhouse.operators.ordered import with_position
-from tallyhouse.operators.recurring import views
+from tallyhouse.operators.recurring import follow_up, views
 from tallyhouse.operators.recurring.analysis import RecurringSpend
 from tallyhouse.operators.recurring.options import RecurringOptions
 from tallyhouse.operators.recurring.selection import SCREENING_VERDICTS, screen_records
@@ -23,7 +23,7 @@ from tallyhouse.operators.reports import backlog, business, tags, totals, wide,
 from tallyhouse.operators.reports.sheets import LEDGER_SHEETS, TAG_SHEETS, split_sheets
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.runtime.sizing import materialize_split, share
-from tallyhouse.schema import HOUSEHOLD
+from tallyhouse.schema import HOUSEHOLD, MONEY_SUM
 from tallyhouse.sources import uploads
 from tallyhouse.sources.books import ACCOUNTS, CATEGORIES, UPLOADS, Books
 from tallyhouse.sources.files import FILE_ORDER
@@ -68,13 +68,12 @@ def yearly_pivot_report(
     """
     ledger, categories = books.ledger(_REPORTED_CELLS), books.read(CATEGORIES, optional=True)
     years = list(years) or yearly.years_present(ledger, categories, exclude_groups, exclude_categories)
-    amounts = materialize(yearly.yearly_amounts(ledger, categories, years, exclude_groups, exclude_categories))
     with Outputs(books) as out:
-        out.measure(
-            amounts,
+        amounts = out.keep(
+            yearly.yearly_amounts(ledger, categories, years, exclude_groups, exclude_categories),
             rows_read="coalesce(sum(rows), 0)",
-            rows_excluded="coalesce(sum(dated_rows) filter (where excluded), 0)",
-            rows_included="coalesce(sum(dated_rows) filter (where not excluded), 0)",
+            rows_excluded="coalesce(sum(if(excluded, dated_rows, 0)), 0)",
+            rows_included="coalesce(sum(if(not excluded, dated_rows, 0)), 0)",
         )
         report = materialize_split(yearly.yearly_pivots(amounts, years), "sheet")
         out.write_report("yearly_pivots", **split_sheets(report, LEDGER_SHEETS | TAG_SHEETS))
@@ -101,27 +100,37 @@ def business_report(
     if not (groups := select_groups(categories, include_groups, exclude_groups)):
         raise EmptySelectionError(f"no category group is selected by {list(include_groups)}")
     select_rows = business.typed_business_rows if from_cleaned else business.business_rows
-    rows = materialize(select_rows(ledger, categories, groups, fiscal_year))
     folder = f"business_{fiscal_year}"
     with Outputs(books) as out:
+        rows = out.keep(select_rows(ledger, categories, groups, fiscal_year), transactions="count(*)")
         out.write_report(folder, transactions=_in_order(business.business_detail(rows)))
-        out.measure(rows, transactions="count(*)")
         report = materialize_split(business.business_summary(rows, ledger, groups), "sheet")
         out.write_report(folder, **split_sheets(report, LEDGER_SHEETS | TAG_SHEETS))
     return out.result(report, groups=groups)
 
 
 def tag_activity_report(
-    books: Books, *, lookback_years: int = 3, start_date: date | None = None, end_date: date | None = None
+    books: Books,
+    *,
+    lookback_years: int = 3,
+    start_date: date | None = None,
+    end_date: date | None = None,
+    from_cleaned: bool = False,
 ) -> JobResult:
     """Write the eight tables of the tag report: summary, year pivot, three breakdowns and three detail orders.
 
     lookback_years: calendar years to cover, counted back from the end
     start_date: first day to cover, instead of the lookback
     end_date: last day to cover; by default each household's latest date
+    from_cleaned: report the ledger as clean-ledger last stored it, reading only the years that are needed
     """
-    ledger = books.ledger(["txn_id", "txn_date", "amount", "tags"])
-    windows = materialize(tags.date_windows(ledger, lookback_years, start_date, end_date))
+    if from_cleaned:
+        cleaned = cleaned_ledger(books)
+        dates = cleaned.last_dates().withColumnRenamed("last_date", "txn_date")
+    else:
+        dates = books.ledger(["txn_id", "txn_date", "amount", "tags"])
+    windows = materialize(tags.date_windows(dates, lookback_years, start_date, end_date))
+    ledger = as_written(cleaned.rows(windows)) if from_cleaned else dates
     years = lookback_years
     if start_date:
         latest = windows.agg(F.max("end_date")).first()[0] or start_date
@@ -130,7 +139,7 @@ def tag_activity_report(
         years = latest.year - start_date.year + 1
     tagged = materialize(tags.tagged_rows(ledger, windows))
     with Outputs(books) as out:
-        out.measure(ledger, rows_read="count(*)")
+        out.measure(dates, rows_read="coalesce(sum(rows_read), 0)" if from_cleaned else "count(*)")
         out.measure(tags.in_window(ledger, windows), rows_in_window="count(*)")
         out.measure(tagged, rows_tagged="count(distinct row_no)", distinct_tags="count(distinct tag)")
         summary = share(tags.tag_summary(tagged))
@@ -146,11 +155,10 @@ def tag_activity_report(
 def backlog_report(books: Books) -> JobResult:
     """Write where the unreviewed transactions pile up: seven summaries, three count matrices and the rows."""
     queue = books.queue(["txn_id", "account", "merchant", "category", "amount"])
-    rows = materialize(backlog.backlog_rows(queue, books.read(ACCOUNTS, optional=True)))
     with Outputs(books) as out:
+        rows = out.keep(backlog.backlog_rows(queue, books.read(ACCOUNTS, optional=True)), rows_read="count(*)")
         detail = backlog.with_household_total(backlog.backlog_detail(rows))
         out.write_report("backlog", transactions=_in_order(detail))
-        out.measure(rows, rows_read="count(*)")
         report = materialize_split(backlog.backlog_summary(rows), "sheet")
         out.write_report("backlog", **split_sheets(report, backlog.BACKLOG_SHEETS))
         matrices = materialize_split(backlog.count_matrices(queue), "matrix")
@@ -161,19 +169,25 @@ def backlog_report(books: Books) -> JobResult:
 
 
 def recurring_analysis(
-    books: Books, options: RecurringOptions = RecurringOptions(), terms: Sequence[str] = ()
+    books: Books, options: RecurringOptions = RecurringOptions(), terms: Sequence[str] = (), from_cleaned: bool = False
 ) -> RecurringSpend:
     """The recurring-spend analysis of the books, selected by ``terms`` or else by the options' term list.
 
     In a ledger without an id column, each household's rows go by their place from 0.
     """
-    lines = numbered(terms) or books.term_lines(options.term_list)
+    lines, categories = numbered(terms) or books.term_lines(options.term_list), books.read(CATEGORIES, optional=True)
+    if from_cleaned:
+        cleaned = cleaned_ledger(books)
+        anchors = materialize(cleaned.last_dates().drop("last_date"))
+        start = f"add_months(anchor_date, -{options.lookback_months}) as start_date"
+        rows = as_written(cleaned.rows(anchors.selectExpr(HOUSEHOLD, start, "anchor_date as end_date")))
+        return RecurringSpend(rows, categories, lines, options, known_anchors=anchors)
     try:
         ledger = books.ledger(["txn_id", *_REPORTED_CELLS])
     except MissingColumnsError:
         placed = with_position(books.ledger(_REPORTED_CELLS), [HOUSEHOLD], ["row_no"], "_place")
         ledger = placed.withColumn("txn_id", F.expr("string(_place - 1)")).drop("_place")
-    return RecurringSpend(ledger, books.read(CATEGORIES, optional=True), lines, options)
+    return RecurringSpend(ledger, categories, lines, options)
 
 
 def screen_files(
@@ -200,13 +214,18 @@ def screen_files(
 
 
 def recurring_spend_report(
-    books: Books, *, options: RecurringOptions = RecurringOptions(), terms: Sequence[str] = ()
+    books: Books,
+    *,
+    options: RecurringOptions = RecurringOptions(),
+    terms: Sequence[str] = (),
+    from_cleaned: bool = False,
 ) -> JobResult:
     """Find each household's recurring expenses, rank them by what reviewing them could save, and write seven tables.
 
     terms: the groups or category terms to analyse; by default the list recurring_groups or recurring_categories
+    from_cleaned: report the ledger as clean-ledger last stored it, reading only the years that are needed
     """
-    analysis = replace(recurring_analysis(books, options, terms), keep=materialize, with_cells=True)
+    analysis = replace(recurring_analysis(books, options, terms, from_cleaned), keep=materialize, with_cells=True)
     if not analysis.lines:
         raise EmptySelectionError(f"no term is given in {options.term_list}")
     if analysis.expenses.isEmpty():
@@ -228,6 +247,26 @@ def recurring_spend_report(
     return out.result(candidates)
 
 
+def realised_savings_report(
+    books: Books, *, options: RecurringOptions = RecurringOptions(), terms: Sequence[str] = ()
+) -> JobResult:
+    """Follow up the recurring charges that ranked a year ago: which stopped, what each saved, and which are new.
+
+    terms: the groups or category terms to analyse; by default the list recurring_groups or recurring_categories
+    """
+    analysis = recurring_analysis(books, options, terms)
+    if not analysis.lines:
+        raise EmptySelectionError(f"no term is given in {options.term_list}")
+    analysis = replace(analysis, keep=materialize, known_anchors=materialize(analysis.anchors))
+    with Outputs(books) as out:
+        compared = out.keep(follow_up.realised_savings(analysis), **counts_by("outcome", follow_up.OUTCOMES))
+        sums = F.count("*").alias("series"), F.sum(F.col("saved").cast(MONEY_SUM)).alias("saved")
+        outcomes = _in_order(compared.groupBy(HOUSEHOLD, "outcome").agg(*sums), "outcome")
+        by_rank = compared.orderBy(HOUSEHOLD, F.asc_nulls_last("pos_then"), "pos_now")
+        out.write_report("realised_savings", comparison=by_rank, outcomes=outcomes)
+    return out.result(compared)
+
+
 def recurring_run_summary(
     books: Books, *, options: RecurringOptions = RecurringOptions(), terms: Sequence[str] = ()
 ) -> JobResult:

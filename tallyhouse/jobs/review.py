@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import EmptySelectionError, SetupError
 from tallyhouse.functions.user_columns import has_user_columns
-from tallyhouse.jobs.outputs import JobResult, Outputs
+from tallyhouse.jobs.outputs import JobResult, Outputs, counts_by
 from tallyhouse.operators import review
 from tallyhouse.operators.cleaning import conform
-from tallyhouse.operators.keyed import look_up
+from tallyhouse.operators.keyed import identified, look_up
+from tallyhouse.operators.merchants import recognition
 from tallyhouse.operators.merchants.term_cover import term_cover
 from tallyhouse.runtime.scratch import materialize
-from tallyhouse.schema import HOUSEHOLD
+from tallyhouse.schema import HEADERS, HOUSEHOLD, TXN_KEY
 from tallyhouse.sources.books import CATEGORIES, ID_REQUESTS, Books
 from tallyhouse.sources.files import read_export
 from tallyhouse.sources.formats import is_by_layout, read_csv, with_headers
+from tallyhouse.sources.terms import Terms, count_terms
 
 BATCH = "review_batch.csv"
 
@@ -52,10 +54,10 @@ def _following(batch: DataFrame, staged: DataFrame) -> DataFrame:
     return look_up(batch, ends, [HOUSEHOLD]).withColumn("pos", F.expr("pos + coalesce(_end, 0)")).drop("_end")
 
 
-def term_lists(books: Books, filter_type: Sequence[str] = ("all",)) -> dict[str, Sequence[str]]:
+def term_lists(books: Books, filter_type: Sequence[str] = ("all",)) -> dict[str, Terms]:
     """The terms of the named lists, or of ``all`` four."""
     names = [filter_type] if isinstance(filter_type, str) else filter_type
-    return {name: books.terms(name) for name in (review.DIMENSIONS if "all" in names else names)}
+    return {name: books.search_terms(name) for name in (review.DIMENSIONS if "all" in names else names)}
 
 
 def _searched_table(books: Books, scan: str, wanted: review.ReviewFilter) -> tuple[DataFrame, str]:
@@ -99,16 +101,15 @@ def build_review_batch(
     rows, order = _searched_table(books, scan, wanted)
     staged = read_batch(books) if write_mode == "append" else None
     matches = review.review_batch(rows, order, wanted, books.read(CATEGORIES, optional=True), staged)
-    marked = materialize(matches if staged is None else _following(matches, staged))
-    batch = marked.drop(*review.HITS)
+    counts = {"rows_selected": "count(*)"} | {f"{hit}s": f"count_if({hit})" for hit in review.HITS}
     with Outputs(books) as out:
+        out.measure(rows, rows_scanned="count(*)")
+        batch = out.keep(matches if staged is None else _following(matches, staged), **counts).drop(*review.HITS)
         if not dry_run and staged is None:
             out.write(BATCH, _as_file(batch, order), "csv")
         elif not dry_run:
             earlier_runs = len(books.stored(BATCH).current())
             out.patch(BATCH, _as_file(batch, order, earlier_runs + 1), "csv")
-        out.measure(rows, rows_scanned="count(*)")
-        out.measure(marked, rows_selected="count(*)", **{f"{hit}s": f"count_if({hit})" for hit in review.HITS})
     return out.result(batch, rows_written=0 if dry_run else out.figures["rows_selected"])
 
 
@@ -127,17 +128,17 @@ def copy_requested_rows(books: Books, *, ids: Sequence[str] = (), household_id:
     ids: the transaction ids; by default those in the table id_requests
     household_id: whose transactions the given ids are
     """
-    ledger = books.ledger(["txn_id"])
+    ledger = books.indexed_ledger()
     requested = materialize(review.requested_ids(_requests(books, ids, household_id)))
     if requested.isEmpty():
         raise EmptySelectionError("no transaction id is requested")
-    answers = materialize(review.rows_for_ids(ledger, requested))
+    counts = {"requested": "count(*)", "copied": "count_if(found)", "missing": "count_if(not found)"}
     with Outputs(books) as out:
+        answers = out.keep(review.rows_for_ids(ledger, requested), **counts)
         found = answers.where("found").drop("found", "requested_id")
         missing = answers.where("not found").select(HOUSEHOLD, "pos", "requested_id")
         out.write(BATCH, _as_file(found, "row_no"), "csv")
         out.write("missing_ids.csv", missing.orderBy(HOUSEHOLD, "pos"), "csv")
-        out.measure(answers, requested="count(*)", copied="count_if(found)", missing="count_if(not found)")
     return out.result(answers)
 
 
@@ -147,13 +148,29 @@ def search_ledger(books: Books, *, patterns: Sequence[str] = (), case_sensitive:
     patterns: what to look for; by default the lines of the term list "patterns", where # starts no comment
     case_sensitive: case matters
     """
-    patterns = patterns or books.terms("patterns", comments=False)
-    matches = materialize(review.search_cells(books.ledger(), patterns, case_sensitive=case_sensitive))
+    wanted = patterns or books.search_terms("patterns", comments=False)
+    found = review.search_cells(books.ledger(), wanted, case_sensitive=case_sensitive)
     with Outputs(books) as out:
+        matches = out.keep(found, matches="count(*)")
         listing = matches.orderBy(HOUSEHOLD, "row_no").withColumnRenamed("matched_patterns", "Matched Patterns")
         out.write("pattern_matches.csv", with_headers(listing, (HOUSEHOLD, "row_no", "Matched Patterns")), "csv")
-        out.measure(matches, matches="count(*)")
-    return out.result(matches, patterns=len(patterns))
+    return out.result(matches, patterns=count_terms(wanted))
+
+
+def recognise_merchants(books: Books) -> JobResult:
+    """Look for every household's merchant names in every statement text, and propose one for the rows that have none.
+
+    The proposals are written as an edit file. Rows whose own merchant is not among the names found are listed apart.
+    """
+    ledger = books.ledger(["txn_id", "merchant", "raw_name"])
+    with Outputs(books) as out:
+        names = out.keep(recognition.merchant_names(ledger), names="count(*)")
+        rows = out.keep(recognition.recognise(ledger, names), **counts_by("verdict", recognition.VERDICTS))
+        fills = identified(rows.where("verdict = 'fill'")).orderBy(HOUSEHOLD, "row_no")
+        proposals = fills.select(HOUSEHOLD, TXN_KEY, "proposed_merchant")
+        out.write("merchants/edits.csv", proposals.toDF(HOUSEHOLD, HEADERS["txn_id"], HEADERS["merchant"]), "csv")
+        out.write("merchants/differing.csv", rows.where("verdict = 'differs'").orderBy(HOUSEHOLD, "row_no"), "csv")
+    return out.result(rows)
 
 
 def propose_merchant_terms(books: Books, *, term_count: int = 20) -> JobResult:

@@ -11,20 +11,20 @@ from tallyhouse.functions.text import trimmed
 from tallyhouse.functions.user_columns import USER_COLUMNS, user_cell
 from tallyhouse.jobs.loading import require_households
 from tallyhouse.jobs.outputs import JobResult, Outputs
-from tallyhouse.operators import audits, cleaning, merges, reconciliation
+from tallyhouse.operators import audits, cleaning, merges, periods, reconciliation
 from tallyhouse.operators.dimensions import attach_group
-from tallyhouse.operators.keyed import look_up
+from tallyhouse.operators.keyed import look_up, without_index
 from tallyhouse.operators.ordered import append_numbered, with_position
 from tallyhouse.runtime.scratch import materialize
-from tallyhouse.schema import CELLS, CORE_CELLS, HOUSEHOLD, OPTIONAL_COLUMNS
+from tallyhouse.schema import CELLS, CORE_CELLS, HOUSEHOLD, NOTE, OPTIONAL_COLUMNS
 from tallyhouse.sources import files, uploads
-from tallyhouse.sources.books import CATEGORIES, EDITS, LEDGER, PAGES, SUPERSEDED, UPLOADS, Books
+from tallyhouse.sources.books import CATEGORIES, LEDGER, PAGES, SUPERSEDED, UPLOADS, Books
 from tallyhouse.sources.formats import is_by_layout, read_ledger_export, with_headers
 from tallyhouse.sources.pages import parse_pages
-from tallyhouse.sources.stored import NOTE
 from tallyhouse.sources.uploads import FILE_COLUMNS
 
 TYPED_LEDGER = "typed_ledger"
+LEDGER_YEARS = "typed_ledger_years"
 ROW_QUARANTINE = "quarantine/ledger_rows"
 FILE_QUARANTINE = "quarantine/ledger_files"
 
@@ -35,14 +35,11 @@ SOURCE_RECORD = f"{NOTE}source"
 def import_ledger_files(books: Books) -> JobResult:
     """Read uploaded ledger files of any encoding and layout into one table, setting incomplete files aside."""
     opened = uploads.open_ledger_files(books.read(UPLOADS))
+    rejected = opened.where("missing_required <> ''").select(*FILE_COLUMNS, "missing_required")
     with Outputs(books) as out:
-        out.write("imported_ledger_rows", uploads.ledger_records(opened))
-        out.write(FILE_QUARANTINE, opened.where("missing_required <> ''").select(*FILE_COLUMNS, "missing_required"))
-    records = books.stored("imported_ledger_rows").read()
-    with out:
-        out.measure(records, records="count(*)")
-        out.measure(books.stored(FILE_QUARANTINE).read(), rejected_files="count(*)")
-    return out.result(records)
+        out.write("imported_ledger_rows", uploads.ledger_records(opened), records="count(*)")
+        out.write(FILE_QUARANTINE, rejected, rejected_files="count(*)")
+    return out.result(books.stored("imported_ledger_rows").read())
 
 
 def store_reloaded_ledger(out: Outputs, paths: Sequence[str] = (), household_id: int | None = None) -> None:
@@ -124,30 +121,46 @@ def clean_ledger(books: Books) -> JobResult:
     ledger, categories = books.ledger(CORE_CELLS), books.read(CATEGORIES, optional=True)
     typed = cleaning.clean_ledger(attach_group(ledger, categories)).where("invalid_fields = ''").drop("invalid_fields")
     with Outputs(books, label=uuid4().hex) as out:
-        out.write(TYPED_LEDGER, typed, partition_by=["txn_year"])
-        out.write(ROW_QUARANTINE, cleaning.invalid_rows(ledger))
-    rows = cleaned_rows(books)
-    with out:
-        out.measure(rows, typed="count_if(invalid_fields = '')", quarantined="count_if(invalid_fields <> '')")
-    return out.result(rows)
+        out.write(ROW_QUARANTINE, cleaning.invalid_rows(ledger), quarantined="count(*)")
+        years = books.spark.read.parquet(books.stored(LEDGER_YEARS).replace(periods.household_years(ledger), out.label))
+        out.write(TYPED_LEDGER, periods.with_years_back(typed, years), "parquet", periods.PARTITIONS, typed="count(*)")
+    return out.result(cleaned_rows(books))
 
 
-def cleaned_rows(books: Books) -> DataFrame:
+def cleaned_ledger(books: Books) -> periods.CleanedLedger:
     """The ledger as :func:`clean_ledger` last stored it, with the quarantined rows typed as far as they can be.
 
-    A filter on ``txn_year`` reads only that year's files and the quarantine. Both tables come from one run, so a run
-    that wrote only one of them neither loses nor doubles a row.
+    All its tables come from one run, so a run that wrote only some of them neither loses nor doubles a row.
     """
-    quarantine = books.stored(ROW_QUARANTINE)
+    quarantine, years = books.stored(ROW_QUARANTINE), books.stored(LEDGER_YEARS)
     for typed in reversed(books.stored(TYPED_LEDGER).since(0)):
-        if typed.label and (rejected := quarantine.find(typed.label)):
+        if typed.label and (rejected := quarantine.find(typed.label)) and (counted := years.find(typed.label)):
             grouped = attach_group(quarantine.load(rejected), books.read(CATEGORIES, optional=True))
             salvaged = cleaning.clean_ledger(grouped)
-            accepted = books.spark.read.schema(salvaged.drop("invalid_fields").schema).parquet(typed.folder)
-            return accepted.withColumn("invalid_fields", F.lit("")).unionByName(salvaged)
+            layout = f"{salvaged.drop('invalid_fields').schema.toNullable().toDDL()}, years_back int"
+            accepted = books.spark.read.schema(layout).parquet(typed.folder)
+            return periods.CleanedLedger(accepted, salvaged, years.load(counted))
     raise SetupError("the ledger has not been cleaned yet")
 
 
+def cleaned_rows(books: Books) -> DataFrame:
+    """All rows of :func:`cleaned_ledger`. A filter on ``txn_year`` reads only that year's files and the quarantine."""
+    return cleaned_ledger(books).rows().drop("as_written")
+
+
+def index_ledger(books: Books, *, buckets: int = 1024) -> JobResult:
+    """Store the ledger bucketed and sorted by transaction, so that jobs that go by id need not shuffle it.
+
+    Jobs that replace the ledger keep this layout; a stream replaces it by its own.
+
+    buckets: how many files the ledger is split into, each of which one task reads; 0 gives up the layout
+    """
+    if buckets < 0:
+        raise SetupError("the number of buckets cannot be negative")
+    folder = books.stored(LEDGER).reindex(books.ledger(["txn_id"]), buckets)
+    return JobResult(books.ledger(), {"buckets": buckets}, {LEDGER: folder})
+
+
 def export_ledger_csv(books: Books) -> JobResult:
     """Export the ledger as CSV for editing by hand, with each user column under its own header.
 
@@ -164,24 +177,21 @@ def export_ledger_csv(books: Books) -> JobResult:
 
 def compact_ledger(books: Books) -> JobResult:
     """Keep only the last row of each transaction in the stored ledger, and move the others to a side table."""
-    ledger = books.ledger(["txn_id"])
-    repeated = materialize(merges.repeated_transactions(ledger))
-    marked = merges.mark_copies(ledger, repeated)
+    out, ledger = Outputs(books), books.indexed_ledger()
+    counts = {"superseded": "coalesce(sum(copies - 1), 0)", "conflicting": "count_if(conflicting)"}
+    marked = merges.mark_copies(ledger, out.keep(merges.repeated_transactions(ledger), **counts))
     kept = marked.where("row_no = kept_row_no").drop("kept_row_no")
     # The side table comes first, so that a stop in between cannot lose a row.
-    with Outputs(books) as out:
+    with out:
         out.patch(SUPERSEDED, marked.where("row_no <> kept_row_no"))
-        out.measure(repeated, superseded="coalesce(sum(copies - 1), 0)", conflicting="count_if(conflicting)")
     with out:
         out.write(LEDGER, kept.drop("copies", "conflicting"))
-    return out.result(kept)
+    return out.result(without_index(kept))
 
 
 def build_history(books: Books) -> JobResult:
     """Write the versions that each transaction went through, as all pulls saw them."""
+    history = audits.version_history(parse_pages(books.read(PAGES)))
     with Outputs(books) as out:
-        out.write("transaction_history", audits.version_history(parse_pages(books.read(PAGES))))
-    history = books.stored("transaction_history").read()
-    with out:
-        out.measure(history, versions="count(*)", transactions=F.count_if(F.isnull("valid_to")))
-    return out.result(history)
+        out.write("transaction_history", history, versions="count(*)", transactions="count_if(valid_to is null)")
+    return out.result(books.stored("transaction_history").read())

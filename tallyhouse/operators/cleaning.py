@@ -9,7 +9,7 @@ from tallyhouse.errors import MissingColumnsError
 from tallyhouse.functions.cells import is_invalid, is_true, names_where, typed_cell
 from tallyhouse.functions.literals import null, quoted
 from tallyhouse.functions.numbers import or_zero
-from tallyhouse.functions.text import WHITE_SPACE, cleaned, first_spellings, is_filled, label, tag_list
+from tallyhouse.functions.text import WHITE_SPACE, cleaned, empty_as_null, first_spellings, is_filled, label, tag_list
 from tallyhouse.functions.user_columns import (
     USER_COLUMNS,
     USER_COLUMNS_TYPE,
@@ -91,6 +91,11 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return generated if generated.columns == extended.columns else generated.select(*map(quoted, extended.columns))
 
 
+def as_typed(rows: DataFrame, cell: str) -> Column:
+    """A cell with its proper type, which in a cleaned ledger it has already."""
+    return typed_cell(cell) if (cell, "string") in rows.dtypes else F.col(cell)
+
+
 def with_types(rows: DataFrame, cells: Sequence[str] = CELLS) -> DataFrame:
     """Replace text cells by typed ones. Blank and invalid values become null."""
     return rows.withColumns({cell: typed_cell(cell) for cell in cells})
@@ -98,13 +103,13 @@ def with_types(rows: DataFrame, cells: Sequence[str] = CELLS) -> DataFrame:
 
 def with_valid(rows: DataFrame, *cells: str) -> DataFrame:
     """Type the given cells and keep the rows in which all of them are valid."""
-    parsed = evaluate_once(rows, **{cell: typed_cell(cell) for cell in cells})
+    parsed = evaluate_once(rows, **{cell: as_typed(rows, cell) for cell in cells})
     return parsed.where(" and ".join(f"{cell} is not null" for cell in cells))
 
 
 def with_amount_or_zero(rows: DataFrame) -> DataFrame:
     """Type the amount, for reports in which a row with an unusable amount still counts as a row."""
-    return rows.withColumn("amount", or_zero(typed_cell("amount")))
+    return rows.withColumn("amount", or_zero(as_typed(rows, "amount")))
 
 
 def with_labels(rows: DataFrame, cells: Sequence[str] = ("account", "merchant", "category")) -> DataFrame:
@@ -114,7 +119,7 @@ def with_labels(rows: DataFrame, cells: Sequence[str] = ("account", "merchant",
 
 def visible(rows: DataFrame) -> DataFrame:
     """Drop the rows that are flagged hidden. An unreadable flag hides nothing."""
-    return rows.where(~is_true("hidden"))
+    return rows.where(~as_typed(rows, "hidden").eqNullSafe(True))
 
 
 def unreviewed(rows: DataFrame) -> DataFrame:
@@ -147,15 +152,28 @@ def invalid_rows(ledger: DataFrame, cells: Sequence[str] = PARSED_CELLS) -> Data
 
 
 def clean_ledger(ledger: DataFrame) -> DataFrame:
-    """Type and tidy every cell. ``invalid_fields`` names the cells that were filled in but unreadable."""
+    """Type and tidy every cell. ``invalid_fields`` names the cells that were filled in but unreadable.
+
+    Reports list some cells as they were written. Where tidying changes one of those, ``as_written`` keeps its text.
+    """
+    tidy = {"txn_id": cleaned("txn_id"), "tags": F.array_join(tag_list("tags"), ","), "notes": cleaned("notes")}
+    untidy = [F.nullif(F.col(cell), empty_as_null(text)).alias(cell) for cell, text in tidy.items()]
     parsed = evaluate_once(ledger, **{f"_{cell}": typed_cell(cell) for cell in PARSED_CELLS})
     tidied = parsed.withColumns(
         {
-            "tags": F.array_join(tag_list("tags"), ","),
+            **tidy,
+            "as_written": F.struct(*untidy),
             "txn_year": F.year("_txn_date"),
             "invalid_fields": names_where({cell: F.isnull(f"_{cell}") & is_filled(cell) for cell in PARSED_CELLS}),
-            **{cell: cleaned(cell) for cell in ("txn_id", "raw_name", "notes")},
+            "raw_name": cleaned("raw_name"),
             **{cell: F.col(f"_{cell}") for cell in PARSED_CELLS},
         }
     )
     return with_labels(tidied).drop(*[f"_{cell}" for cell in PARSED_CELLS])
+
+
+def as_written(cleaned_rows: DataFrame) -> DataFrame:
+    """Rows of :func:`clean_ledger` with the cells that reports list unchanged as they were written."""
+    cells = cleaned_rows.schema["as_written"].dataType.names
+    restored = {cell: F.coalesce(f"as_written.{cell}", empty_as_null(cell)) for cell in cells}
+    return cleaned_rows.withColumns(restored).drop("as_written")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import is_false, is_invalid, names_where, parse_flag, typed_cell
 from tallyhouse.functions.literals import constant
-from tallyhouse.functions.text import cleaned, empty_as_null, tag_list
+from tallyhouse.functions.text import cleaned, empty_as_null, is_filled, tag_list
 from tallyhouse.operators.cleaning import evaluate_once
 from tallyhouse.operators.dimensions import known_names
 from tallyhouse.operators.keyed import identified, last_per_key, look_up, with_txn_key
@@ -40,6 +40,11 @@ def carries(cell: str) -> Column:
     return F.expr(f"array_contains(present, '{cell}') <=> true")
 
 
+def sets(cell: str) -> Column:
+    """Whether sending an edit would set or clear ``cell``. Never null."""
+    return carries(cell) & is_filled(cell) if cell in NOT_CLEARABLE else carries(cell)
+
+
 def newer_edits(edits: DataFrame) -> DataFrame:
     """The edits that did not come from an older-style file, in which an empty cell would not mean "clear this"."""
     return edits.where(f"{OLDER_STYLE} is not true") if OLDER_STYLE in edits.columns else edits

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.literals import quoted
 from tallyhouse.functions.text import cleaned
 from tallyhouse.runtime.scratch import materialize
-from tallyhouse.runtime.sizing import MAX_GROUP_ROWS, is_broadcast, is_scan, is_small, limit
-from tallyhouse.schema import TXN_KEY
+from tallyhouse.runtime.sizing import MAX_GROUP_ROWS, is_broadcast, is_scan, is_small, limit, share
+from tallyhouse.schema import TRANSACTION, TXN_KEY
+
+KEY_PART = "key_part"
 
 # Trimming decodes the whole text. Nearly every id begins and ends in visible ASCII, and can skip that.
 _PLAIN_ENDS = "txn_id between '!' and '~' and substr(binary(txn_id), -1) between X'21' and X'7E'"
@@ -18,11 +20,48 @@ _PLAIN_ENDS = "txn_id between '!' and '~' and substr(binary(txn_id), -1) between
 _SALTED_KEYS = 10_000
 
 
+def is_indexed(rows: DataFrame) -> bool:
+    """Whether ledger rows still have the columns by which an indexed ledger is stored; see :func:`with_index`."""
+    return {TXN_KEY, KEY_PART} <= set(rows.columns)
+
+
 def with_txn_key(rows: DataFrame) -> DataFrame:
-    """Add the trimmed transaction id, which is null where the id is blank."""
+    """Add the trimmed transaction id, which is null where the id is blank. Indexed rows have it already."""
+    if is_indexed(rows):
+        return rows
     return rows.withColumn(TXN_KEY, F.coalesce(F.expr(f"if({_PLAIN_ENDS}, txn_id, null)"), cleaned("txn_id")))
 
 
+def without_txn_key(rows: DataFrame) -> DataFrame:
+    """Undo :func:`with_txn_key`."""
+    return rows if is_indexed(rows) else rows.drop(TXN_KEY)
+
+
+def _crowded_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys with more rows than one task should take, and into how many ``_parts`` to split each."""
+    parts = F.ceil(F.count("*") / limit(rows, MAX_GROUP_ROWS)).alias("_parts")
+    crowded = rows.dropna(subset=keys).groupBy(*keys).agg(parts).where("_parts > 1")
+    return F.broadcast(materialize(crowded.orderBy(F.desc("_parts")).limit(_SALTED_KEYS)))
+
+
+def with_index(ledger: DataFrame) -> DataFrame:
+    """Add the trimmed id and a ``key_part``, which with the household spread any ledger evenly over buckets.
+
+    The part is 0, except that the rows of a crowded id are dealt over parts from 1 up, and those without id below 0.
+    """
+    if is_indexed(ledger):
+        return ledger
+    keyed, draw = with_txn_key(share(ledger)), F.xxhash64("row_no")
+    part = F.when(F.isnull(TXN_KEY), -1 - F.pmod(draw, F.lit(2**31))).otherwise(1 + F.pmod(draw, F.col("_parts")))
+    marked = keyed.join(_crowded_keys(keyed, list(TRANSACTION)), list(TRANSACTION), "left")
+    return marked.select(*map(quoted, keyed.columns), F.coalesce(part, F.lit(0)).alias(KEY_PART))
+
+
+def without_index(rows: DataFrame) -> DataFrame:
+    """Undo :func:`with_index`."""
+    return rows.drop(TXN_KEY, KEY_PART) if is_indexed(rows) else rows
+
+
 def identified(rows: DataFrame) -> DataFrame:
     """The rows that have a transaction id, with the trimmed id added."""
     return with_txn_key(rows).where(F.isnotnull(TXN_KEY))
@@ -50,9 +89,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
 
     Keys are counted because adaptive execution goes by compressed bytes, and overlooks a crowd of alike rows.
     """
-    parts = F.ceil(F.count("*") / limit(rows, MAX_GROUP_ROWS)).alias("_parts")
-    crowded = rows.dropna(subset=keys).groupBy(*keys).agg(parts).where("_parts > 1")
-    crowded = F.broadcast(materialize(crowded.orderBy(F.desc("_parts")).limit(_SALTED_KEYS)))
+    crowded = _crowded_keys(rows, keys)
     draw = F.xxhash64(*[quoted(name) for name, data_type in rows.dtypes if "<" not in data_type])
     # Rows with a null key match nothing, so they may go to any task.
     is_keyless = F.array_contains(F.array(*map(F.isnull, keys)), True)
@@ -62,18 +99,26 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
     return dealt.drop("_parts").join(copied.drop("_parts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _indexed_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Bring ``table`` to the buckets in which indexed rows lie, with a copy for each part of a crowded id."""
+    parts = materialize(rows.where(f"{KEY_PART} > 0").select(*keys, KEY_PART).distinct())
+    copied = table.withColumn(KEY_PART, F.lit(0).cast("bigint")).unionByName(table.join(parts, keys))
+    return rows.join(copied, [*keys, KEY_PART], how)
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be very frequent, to a ``table`` with few rows per key.
 
     If ``rows`` is large, the table is written out first, so that Spark knows its true size, unless it is plainly
-    small. A small one is broadcast and ``rows`` is never shuffled. For a large one, crowded keys are salted.
+    small. A small one is broadcast and ``rows`` is never shuffled. For a large one, crowded keys are salted, unless
+    ``rows`` is an indexed ledger, which is not shuffled then either.
     """
     join = DataFrame.join
     if not is_small(rows) and not (is_small(table) and is_broadcast(table)):
         if not is_scan(table):
             table = materialize(table.select(*keys) if how in ("left_semi", "left_anti") else table)
         if not is_broadcast(table):
-            join = _salted_join
+            join = _indexed_join if is_indexed(rows) and tuple(keys) == TRANSACTION else _salted_join
     joined = join(rows, table, list(keys), how)
     in_order = rows.columns + [name for name in joined.columns if name not in rows.columns]
     return joined if joined.columns == in_order else joined.select(*map(quoted, in_order))

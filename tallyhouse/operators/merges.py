@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.cells import is_false, is_true
 from tallyhouse.functions.literals import quoted
 from tallyhouse.operators.edits import carries
-from tallyhouse.operators.keyed import first_per_key, identified, last_per_key, look_up, with_txn_key
+from tallyhouse.operators.keyed import (
+    KEY_PART,
+    first_per_key,
+    identified,
+    is_indexed,
+    last_per_key,
+    look_up,
+    with_txn_key,
+    without_txn_key,
+)
 from tallyhouse.operators.ordered import append_numbered
 from tallyhouse.runtime.sizing import share
 from tallyhouse.schema import CELLS, DETAIL_CELLS, EDITABLE_CELLS, HOUSEHOLD, TRANSACTION, TXN_KEY
@@ -29,7 +38,7 @@ def latest_pulled(parsed: DataFrame) -> DataFrame:
 def upsert_changes(ledger: DataFrame, incoming: DataFrame) -> DataFrame:
     """The whole ledger rows that ``incoming`` transactions produce, with the ``action`` taken.
 
-    A transaction takes over the last ledger row with its id, keeping that row's number and extra columns
+    A transaction takes over the last ledger row with its id, keeping that row's number and user columns
     (``updated``), or has no row number yet (``appended``). If the ledger records the arrival of its rows, a
     result that arrived before the one it holds changes nothing.
     """
@@ -38,7 +47,7 @@ def upsert_changes(ledger: DataFrame, incoming: DataFrame) -> DataFrame:
     held = identified(ledger).drop(*CELLS)
     if tracked:
         held = held.withColumn("_held", F.struct(*ARRIVAL)).drop(*ARRIVAL)
-    touched = look_up(held, incoming.select(*TRANSACTION), TRANSACTION, "left_semi")
+    touched = look_up(held, incoming.select(*TRANSACTION), TRANSACTION, "left_semi").drop(KEY_PART)
     changes = incoming.join(last_per_key(touched, TRANSACTION, "row_no"), list(TRANSACTION), "left")
     if tracked:
         changes = changes.where(F.isnull("_held") | (F.col("_held") <= F.struct(*ARRIVAL))).drop("_held")
@@ -85,7 +94,7 @@ def edited_cell(cell: str) -> Column:
 def patch_rows(rows: DataFrame, winners: DataFrame, how: str = "left") -> DataFrame:
     """Apply each transaction's winning edit to all of its rows, and add the ``edit_no`` applied. No row is added."""
     patched = {cell: edited_cell(cell) for cell in EDITABLE_CELLS} | {"edit_no": F.expr("edit.edit_no")}
-    return with_edit(rows, winners, how).withColumns(patched).drop("edit", TXN_KEY)
+    return without_txn_key(with_edit(rows, winners, how).withColumns(patched).drop("edit"))
 
 
 def patch_filled_cells(rows: DataFrame, edits: DataFrame) -> DataFrame:
@@ -136,9 +145,11 @@ def repeated_transactions(ledger: DataFrame) -> DataFrame:
 
     Ids are counted on their own first, so that only the cells of the few repeated ones are shuffled.
     """
-    keyed = identified(ledger)
-    repeated = keyed.groupBy(*TRANSACTION).count().where("count > 1")
-    cells = F.struct(*DETAIL_CELLS)
+    keyed, cells = identified(ledger), F.struct(*DETAIL_CELLS)
+    # An indexed ledger is counted where it lies. Only the ids that are spread over parts come up more than once.
+    parts, is_spread = ([KEY_PART], f"{KEY_PART} > 0") if is_indexed(ledger) else ([], "false")
+    counted = keyed.groupBy(*TRANSACTION, *parts).count()
+    repeated = counted.where(f"count > 1 or {is_spread}").select(*TRANSACTION).distinct()
     return (
         look_up(keyed, repeated, TRANSACTION, "left_semi")
         .groupBy(*TRANSACTION)
@@ -152,6 +163,6 @@ def repeated_transactions(ledger: DataFrame) -> DataFrame:
 
 def mark_copies(ledger: DataFrame, repeated: DataFrame) -> DataFrame:
     """Add ``copies``, ``conflicting`` and ``kept_row_no``, the row that supersedes this one or the row itself."""
-    marked = look_up(with_txn_key(ledger), repeated, TRANSACTION).drop(TXN_KEY)
+    marked = without_txn_key(look_up(with_txn_key(ledger), repeated, TRANSACTION))
     completed = marked.fillna({"copies": 1, "conflicting": False})
     return completed.withColumn("kept_row_no", F.coalesce("kept_row_no", "row_no"))

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import differs
-from tallyhouse.functions.text import empty_as_null, is_filled, label
+from tallyhouse.functions.text import empty_as_null, label
 from tallyhouse.operators.cleaning import with_types
-from tallyhouse.operators.edits import NOT_CLEARABLE, carries
+from tallyhouse.operators.edits import sets
 from tallyhouse.operators.keyed import identified, last_per_key, look_up, with_txn_key
 from tallyhouse.runtime.sizing import share
 from tallyhouse.schema import EDITABLE_CELLS, HOUSEHOLD, TRANSACTION, TXN_KEY
@@ -38,8 +38,7 @@ def _judged_cell(cell: str) -> Column:
         .otherwise("conflict")
     )
     values = [empty_as_null(text).alias(name) for name, text in texts.items()]
-    is_set = carries(cell) & is_filled(cell) if cell in NOT_CLEARABLE else carries(cell)
-    return F.when(is_set, F.struct(F.lit(cell).alias("field"), *values, verdict.alias("verdict")))
+    return F.when(sets(cell), F.struct(F.lit(cell).alias("field"), *values, verdict.alias("verdict")))
 
 
 def rebase(pending: DataFrame, ledger: DataFrame, pulled: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from tallyhouse.sources.terms import TermLine
 class RecurringSpend:
     """The stages are built on demand. ``keep`` is applied to those that several others read.
 
-    Only a listing of transactions needs their ids, tags and notes, so those are kept only ``with_cells``.
+    Only a listing of transactions needs their ids, tags and notes, so those are kept only ``with_cells``. With
+    ``known_anchors``, the ledger need only hold the rows of the lookback periods.
     """
 
     ledger: DataFrame
@@ -25,11 +26,12 @@ class RecurringSpend:
     options: RecurringOptions = RecurringOptions()
     keep: Callable[[DataFrame], DataFrame] = share
     with_cells: bool = False
+    known_anchors: DataFrame | None = None
 
     @cached_property
     def anchors(self) -> DataFrame:
         """Each household's row count and the date that stands in for today."""
-        return share(selection.household_anchors(self.ledger))
+        return share(selection.household_anchors(self.ledger) if self.known_anchors is None else self.known_anchors)
 
     @cached_property
     def selected(self) -> DataFrame:

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import SetupError
-from tallyhouse.functions.cells import parse_date
 from tallyhouse.functions.numbers import cents, money_sum
-from tallyhouse.operators.cleaning import explode_tags, with_amount_or_zero, with_labels, with_valid
+from tallyhouse.operators.cleaning import as_typed, explode_tags, with_amount_or_zero, with_labels, with_valid
 from tallyhouse.operators.keyed import look_up
 from tallyhouse.operators.ordered import with_position, with_positions
 from tallyhouse.operators.reports.sheets import ACTIVITY, sum_sheets, with_activity
@@ -26,7 +25,7 @@ def date_windows(
         raise SetupError("the lookback must be at least one year")
     if start_date and end_date and start_date > end_date:
         raise SetupError(f"the start {start_date} lies after the end {end_date}")
-    end = F.lit(end_date) if end_date else F.max(parse_date("txn_date"))
+    end = F.lit(end_date) if end_date else F.max(as_typed(ledger, "txn_date"))
     ends = ledger.groupBy(HOUSEHOLD).agg(end.alias("end_date"))
     start = F.lit(start_date) if start_date else F.expr(f"make_date(year(end_date) - {lookback_years - 1}, 1, 1)")
     return ends.withColumn("start_date", start)

@@ -2,20 +2,23 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import EmptySelectionError, SetupError
 from tallyhouse.functions.literals import quoted
-from tallyhouse.functions.matching import matches_any, term_key, terms_within
+from tallyhouse.functions.matching import matches_any, terms_within
 from tallyhouse.functions.text import cleaned, match_key
 from tallyhouse.functions.user_columns import USER_COLUMNS, has_user_columns, optional_cell
 from tallyhouse.operators.cleaning import evaluate_once
 from tallyhouse.operators.dimensions import attach_group
-from tallyhouse.operators.keyed import first_per_key, identified, last_per_key, look_up
+from tallyhouse.operators.keyed import KEY_PART, first_per_key, identified, last_per_key, look_up
 from tallyhouse.operators.ordered import with_group_totals, with_position
+from tallyhouse.operators.term_join import with_found_terms
 from tallyhouse.schema import CELLS, HOUSEHOLD, TRANSACTION, TXN_KEY
+from tallyhouse.sources.terms import Terms, count_terms
 
 # The term lists and what each is matched against.
 DIMENSIONS = {"merchants": "merchant", "accounts": "account", "categories": "category", "groups": "group"}
@@ -39,7 +42,7 @@ _MANY_PATTERNS = 150
 class ReviewFilter:
     """Literal terms by list name. A row matches if any list has a term in, or with ``exact`` equal to, its value."""
 
-    terms: Mapping[str, Sequence[str]]
+    terms: Mapping[str, Terms]
     exact: bool = False
     case_sensitive: bool = False
 
@@ -47,10 +50,10 @@ class ReviewFilter:
         if unknown := sorted(set(self.terms) - set(DIMENSIONS)):
             raise SetupError(f"unknown filter types {unknown}; choose from {list(DIMENSIONS)}")
 
-    @property
-    def dimensions(self) -> dict[str, Sequence[str]]:
+    @cached_property
+    def dimensions(self) -> dict[str, Terms]:
         """The terms of each dimension that has any."""
-        return {DIMENSIONS[name]: terms for name, terms in self.terms.items() if any(map(term_key, terms))}
+        return {DIMENSIONS[name]: terms for name, terms in self.terms.items() if count_terms(terms)}
 
     @property
     def sort_keys(self) -> Sequence[str]:
@@ -58,6 +61,15 @@ class ReviewFilter:
         return _SORT_KEYS[next(iter(self.terms)) if len(self.terms) == 1 else "merchants"]
 
 
+def _with_joined_hit(rows: DataFrame, dimension: str, terms: DataFrame, wanted: ReviewFilter) -> DataFrame:
+    """Add the dimension's ``*_hit`` for a table of terms. It is null where none matches."""
+    hit, value = f"{dimension}_hit", match_key(dimension, wanted.case_sensitive)
+    keys = terms.select(match_key("term", wanted.case_sensitive).alias("term")).distinct()
+    if wanted.exact:
+        return look_up(rows.withColumn("term", value), keys.withColumn(hit, F.lit(True)), ["term"]).drop("term")
+    return with_found_terms(rows, value, keys, **{hit: F.count("*")})
+
+
 def first_matches(rows: DataFrame, order: str, wanted: ReviewFilter, categories: DataFrame) -> DataFrame:
     """Each transaction's first matching row, with a ``*_hit`` flag per dimension. Rows without id never match.
 
@@ -66,10 +78,13 @@ def first_matches(rows: DataFrame, order: str, wanted: ReviewFilter, categories:
     if "group" in wanted.dimensions:
         looked_up = attach_group(rows.withColumn("group", optional_cell(rows, "group_name")), categories, default=None)
         rows = looked_up.withColumns({"group": F.coalesce("group", "group_name"), "group_name": F.col("group")})
-    hits = dict.fromkeys(HITS, F.lit(False)) | {
-        f"{dimension}_hit": matches_any(dimension, terms, exact=wanted.exact, case_sensitive=wanted.case_sensitive)
-        for dimension, terms in wanted.dimensions.items()
-    }
+    hits = dict.fromkeys(HITS, F.lit(False))
+    for dimension, terms in wanted.dimensions.items():
+        hit = f"{dimension}_hit"
+        if isinstance(terms, DataFrame):
+            rows, hits[hit] = _with_joined_hit(rows, dimension, terms, wanted), F.isnotnull(hit)
+        else:
+            hits[hit] = matches_any(dimension, terms, exact=wanted.exact, case_sensitive=wanted.case_sensitive)
     return first_per_key(identified(evaluate_once(rows, **hits).where(" or ".join(HITS))), TRANSACTION, order)
 
 
@@ -112,22 +127,32 @@ def requested_ids(requests: DataFrame) -> DataFrame:
 
 def rows_for_ids(ledger: DataFrame, requested: DataFrame) -> DataFrame:
     """Each requested id with the last ledger row that has it. ``found`` is false where there is none."""
-    wanted_rows = look_up(identified(ledger), requested.select(*TRANSACTION), TRANSACTION, "left_semi")
+    wanted_rows = look_up(identified(ledger), requested.select(*TRANSACTION), TRANSACTION, "left_semi").drop(KEY_PART)
     joined = requested.join(last_per_key(wanted_rows, TRANSACTION, "row_no"), list(TRANSACTION), "left")
     return joined.withColumnRenamed(TXN_KEY, "requested_id").withColumn("found", F.isnotnull("row_no"))
 
 
+def _with_patterns_found(rows: DataFrame, line: Column, patterns: Terms, case_sensitive: bool) -> DataFrame:
+    """Add ``_found``: the patterns in each row's line, as listed and in order. Rows without any may be left out."""
+    if isinstance(patterns, DataFrame):
+        keyed = patterns.withColumns({"listed": F.col("term"), "term": match_key("term", case_sensitive)})
+        in_order = F.sort_array(F.collect_list(F.struct("line_no", "listed")))["listed"]
+        return with_found_terms(rows, line, keyed, _found=in_order)
+    searchable = evaluate_once(rows, _line=line)
+    if len(patterns) > _MANY_PATTERNS:
+        searchable = searchable.where(matches_any("_line", patterns, case_sensitive=case_sensitive))
+    found = terms_within("_line", patterns, case_sensitive=case_sensitive)
+    return evaluate_once(searchable, _found=found).drop("_line")
+
+
 def search_cells(
-    rows: DataFrame, patterns: Sequence[str], *, case_sensitive: bool = False, columns: Sequence[str] = CELLS
+    rows: DataFrame, patterns: Terms, *, case_sensitive: bool = False, columns: Sequence[str] = CELLS
 ) -> DataFrame:
-    """The rows whose cells, read as one line, contain a literal pattern. ``matched_patterns`` says which."""
-    if not any(map(term_key, patterns)):
+    """The rows whose cells and user columns, as one line, contain literal patterns: their ``matched_patterns``."""
+    if not count_terms(patterns):
         raise EmptySelectionError("no search pattern is given")
     own = [F.transform(USER_COLUMNS, lambda column: cleaned(column.value))] if has_user_columns(rows) else []
     line = F.concat_ws(_SEPARATOR, *[cleaned(quoted(name)) for name in columns], *own)
-    searchable = evaluate_once(rows, _line=line if case_sensitive else F.lower(line))
-    if len(patterns) > _MANY_PATTERNS:
-        searchable = searchable.where(matches_any("_line", patterns, case_sensitive=case_sensitive))
-    found = evaluate_once(searchable, _found=terms_within("_line", patterns, case_sensitive=case_sensitive))
+    found = _with_patterns_found(rows, line if case_sensitive else F.lower(line), patterns, case_sensitive)
     matched = found.where("size(_found) > 0").withColumn("matched_patterns", F.array_join("_found", _SEPARATOR))
-    return matched.drop("_line", "_found")
+    return matched.drop("_found")

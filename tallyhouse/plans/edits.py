@@ -50,6 +50,11 @@ def rebase_pending_edits(spark: SparkSession, source: Source) -> DataFrame:
     return edits.rebase_edits(Books(spark, source)).rows
 
 
+def undo_last_batch(spark: SparkSession, source: Source) -> DataFrame:
+    """Each cell that a household's latest delivered batch set, with its old value and whether that can be restored."""
+    return edits.undo_last_batch(Books(spark, source)).rows
+
+
 def reconcile_review_queue(spark: SparkSession, source: Source) -> DataFrame:
     """The review queue after the valid, delivered edits."""
     return edits.reconcile_queue(Books(spark, source)).rows.select("origin", "source_no", HOUSEHOLD, *CELLS)

@@ -3,11 +3,13 @@
 from tallyhouse.plans.common_sql import (
     CELLS,
     EDITABLE,
+    PARSERS,
     TABLES_SQL,
     cells,
     clean,
     flag,
     interpreted,
+    invalid,
     last_of_each,
     meaning,
     patched_cells,
@@ -207,3 +209,39 @@ pulled AS {last_of_each("results", "page_id", "result_no")}
 SELECT *, bool_or(verdict = 'conflict') OVER (PARTITION BY edit_no) AS held
 FROM ({" UNION ALL ".join(map(_three_way, EDITABLE))})
 """
+
+
+def _by_field(values: dict[str, str]) -> str:
+    return "CASE field " + " ".join(f"WHEN '{cell}' THEN {value}" for cell, value in values.items()) + " END"
+
+
+_SETS_NOTHING = "(field IN ('hidden', 'notes', 'needs_review') AND {} IS NULL)"
+_UNUSABLE_OLD_VALUES = {cell: invalid(cell, "old_value") for cell in PARSERS} | {
+    "category": f"{clean('old_value')} NOT IN (SELECT name FROM known_categories)",
+    "tags": f"NOT list_has_all((SELECT list(name) FROM known_tags), {tag_list('old_value')})",
+}
+_SAME_MEANINGS = {
+    cell: f"{meaning(cell, 'old_value')} IS NOT DISTINCT FROM {meaning(cell, 'new_value')}" for cell in EDITABLE
+}
+
+UNDO_LAST_BATCH_SQL = f"""{TABLES_SQL},
+counting AS (SELECT *, max(batch_id) OVER (PARTITION BY household_id) AS latest FROM valid_edits WHERE delivered),
+writes AS (
+    SELECT household_id, id, field, batch_id, edit_no, batch_id = latest AS is_latest,
+           {_by_field({cell: cell for cell in EDITABLE})} AS written
+    FROM (SELECT *, unnest({EDITABLE}) AS field FROM counting)
+    WHERE list_contains(present, field) AND NOT {_SETS_NOTHING.format(clean("written"))}
+    QUALIFY row_number() OVER (
+        PARTITION BY household_id, id, field, is_latest ORDER BY batch_id DESC, edit_no DESC) = 1),
+changes AS (
+    SELECT household_id, id AS txn_id, field, n.batch_id, n.edit_no, nullif(n.written, '') AS new_value,
+           nullif(if(o.edit_no IS NULL, {_by_field({cell: f"c.{cell}" for cell in EDITABLE})}, o.written), '')
+               AS old_value,
+           if(o.edit_no IS NOT NULL, 'edit', if(c.row_no IS NOT NULL, 'ledger', 'none')) AS old_source
+    FROM (FROM writes WHERE is_latest) n LEFT JOIN (FROM writes WHERE NOT is_latest) o USING (household_id, id, field)
+    LEFT JOIN current_rows c USING (household_id, id))
+SELECT *, CASE WHEN old_source = 'none' THEN 'unknown' WHEN {_by_field(_SAME_MEANINGS)} THEN 'unchanged'
+               WHEN {_by_field(_UNUSABLE_OLD_VALUES)} OR {_SETS_NOTHING.format(clean("old_value"))} THEN 'stuck'
+               ELSE 'undo' END AS verdict
+FROM changes
+"""

@@ -46,3 +46,17 @@ FROM rules LEFT JOIN ends USING (household_id, old_name)
 JOIN (SELECT household_id, {clean("merchant")} AS old_name, count(*) AS ledger_count FROM ledger_rows GROUP BY ALL)
 USING (household_id, old_name)
 """
+
+RECOGNISE_MERCHANTS_SQL = f"""
+WITH spellings AS (SELECT {clean("merchant")} AS spelling, count(*) AS uses FROM ledger_rows GROUP BY ALL),
+names AS (
+    SELECT lower(spelling) AS name, first(spelling ORDER BY uses DESC, spelling) AS usual
+    FROM spellings WHERE length(name) >= 3 GROUP BY name)
+SELECT row_no, household_id, count(name) AS match_count, first(name ORDER BY length(name) DESC, name) AS best_name,
+       first(usual ORDER BY length(name) DESC, name) AS proposed_merchant,
+       CASE WHEN match_count = 0 THEN 'unmatched' WHEN own IS NULL THEN 'fill'
+            WHEN bool_or(name = own) THEN 'agrees' ELSE 'differs' END AS verdict
+FROM (SELECT *, lower({clean("merchant")}) AS own, lower(raw_name) AS statement
+      FROM ledger_rows WHERE {clean("raw_name")} IS NOT NULL)
+LEFT JOIN names ON contains(statement, name) GROUP BY row_no, household_id, own
+"""

@@ -109,6 +109,11 @@ def recurring_spend_by_category(spark: SparkSession, source: Source) -> DataFram
     return candidates.select(*BY_CATEGORY.series_key, "group_name", *_RANKING)
 
 
+def realised_savings(spark: SparkSession, source: Source) -> DataFrame:
+    """The recurring charges that rank now or ranked a year ago, with what was really saved on each since."""
+    return reports.realised_savings_report(Books(spark, source), options=BY_GROUP).rows
+
+
 def recurring_action_plan(spark: SparkSession, source: Source) -> DataFrame:
     """What kind of opportunity each ranked charge is, and what to do about it."""
     plan = views.action_plan(_analysis(spark, source).candidates)

@@ -1,6 +1,6 @@
 """The results of :mod:`tallyhouse.plans.recurring` in DuckDB's SQL."""
 
-from tallyhouse.plans.common_sql import TABLES_SQL, label, squeeze
+from tallyhouse.plans.common_sql import TABLES_SQL, amount, day, label, squeeze
 
 
 def _rounded(value: str, places: int) -> str:
@@ -297,3 +297,25 @@ SELECT {_SERIES}, (last_date + step * turn)::DATE AS due_date, cadence, typical_
        sum(typical_amount) OVER (PARTITION BY household_id ORDER BY due_date) AS needed_by_then
 FROM turns WHERE due_date > anchor_date AND due_date <= anchor_date + INTERVAL 12 MONTH
 """
+
+REALISED_SAVINGS_SQL = f"""
+WITH reviews AS (
+    SELECT household_id, (max({day("txn_date")}) - INTERVAL 12 MONTH)::DATE AS review_date
+    FROM ledger_rows WHERE {amount("amount")} <> 0 GROUP BY household_id),
+earlier_rows AS (
+    SELECT l.* FROM ledger_rows l JOIN reviews USING (household_id) WHERE {day("txn_date")} <= review_date),
+earlier AS (
+    WITH ledger_rows AS (FROM earlier_rows)
+    SELECT {_SERIES}, pos AS pos_then, status AS status_then, estimated_annual AS annual_then
+    FROM ({RECURRING_SPEND_REPORT_SQL})),
+present AS (SELECT {_SERIES}, pos AS pos_now FROM ({RECURRING_SPEND_REPORT_SQL})),
+since AS (
+    SELECT {_SERIES}, sum(flow) AS spent FROM ({RECURRING_EXPENSE_ROWS_SQL}) JOIN reviews USING (household_id)
+    WHERE txn_date > review_date GROUP BY ALL)
+SELECT {_SERIES}, review_date, pos_then, status_then, annual_then, pos_now, coalesce(spent, 0) AS spent_since,
+       round(annual_then - spent_since, 2) AS saved,
+       CASE WHEN pos_then IS NULL THEN 'new' WHEN spent_since = 0 THEN 'stopped' WHEN saved > 0 THEN 'lower'
+            WHEN saved < 0 THEN 'higher' ELSE 'same' END AS outcome
+FROM (FROM earlier FULL JOIN present USING ({_SERIES}))
+LEFT JOIN since USING ({_SERIES}) JOIN reviews USING (household_id)
+"""

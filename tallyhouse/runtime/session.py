@@ -9,6 +9,8 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join need not sort the buckets of an indexed ledger again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # The JVM never compiles longer methods, so wide parsing steps run faster in pieces than fused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",

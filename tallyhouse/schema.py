@@ -11,6 +11,9 @@ HOUSEHOLD = "household_id"
 TXN_KEY = "txn_key"
 TRANSACTION = (HOUSEHOLD, TXN_KEY)
 
+# A column whose name begins like this is a writer's note on one stored version, and no part of the table.
+NOTE = "tallyhouse_"
+
 # The cells in file order, with their CSV headers.
 HEADERS = {
     "txn_id": "Transaction ID",

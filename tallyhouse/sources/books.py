@@ -12,12 +12,12 @@ from tallyhouse.functions.literals import null
 from tallyhouse.operators.cleaning import bind_columns, conform, require_columns, stream_memory
 from tallyhouse.runtime import filesystem
 from tallyhouse.runtime.scratch import new_folder
-from tallyhouse.runtime.sizing import spread
+from tallyhouse.runtime.sizing import MAX_INLINE_ROWS, limit, spread
 from tallyhouse.schema import CELLS, EDITABLE_CELLS, HOUSEHOLD, MONEY
 from tallyhouse.sources.files import read_export
 from tallyhouse.sources.formats import is_by_layout
 from tallyhouse.sources.stored import Buckets, StoredTable, without_notes
-from tallyhouse.sources.terms import TermLine, load_term_lists, without_comments
+from tallyhouse.sources.terms import MAX_TERM_LINES, TermLine, Terms, load_term_lists, term_table, without_comments
 
 LEDGER = "ledger_rows"
 QUEUE = "review_queue"
@@ -179,6 +179,11 @@ class Books:
         """The ledger with all eleven cells. It is an error if one of the ``required`` cells has no column."""
         return self._conformed(LEDGER, required, optional, before)
 
+    def indexed_ledger(self, *, optional: bool = False, before: str | None = None) -> DataFrame:
+        """The ledger for a job that goes by transaction id. If it is stored indexed, it keeps its index columns."""
+        rows = self.stored(LEDGER).read_indexed(before) if self._home else None
+        return self.ledger(["txn_id"], optional=optional, before=before) if rows is None else rows
+
     def queue(self, required: Sequence[str] = (), *, optional: bool = False, before: str | None = None) -> DataFrame:
         """The review queue, like :meth:`ledger`. A row without number only marks an emptied queue and is left out."""
         return self._conformed(QUEUE, required, optional, before).where("queue_no is not null")
@@ -191,12 +196,27 @@ class Books:
         return rows.withColumns(absent) if absent else rows
 
     @cached_property
-    def _term_lists(self) -> dict[str, list[TermLine]]:
-        return load_term_lists(self.read(TERMS, optional=True))
+    def _short_term_lists(self) -> dict[str, list[TermLine]] | None:
+        lines = self.read(TERMS, optional=True)
+        return load_term_lists(lines, limit(lines, MAX_INLINE_ROWS))
+
+    def _listed(self, list_name: str) -> DataFrame:
+        return self.read(TERMS, optional=True).where(F.col("list_name") == list_name)
+
+    def search_terms(self, list_name: str, *, comments: bool = True) -> Terms:
+        """The terms of a list of any length: as :meth:`terms` gives them if the list is short, and else as a table."""
+        if self._short_term_lists is None:
+            lines = self._listed(list_name)
+            if lines.count() > limit(lines, MAX_INLINE_ROWS):
+                return term_table(lines, comments=comments)
+        return self.terms(list_name, comments=comments)
 
     def term_lines(self, list_name: str, *, comments: bool = True) -> list[TermLine]:
         """The lines of a term list. Unless ``comments`` is off, lines that start with ``#`` are skipped."""
-        lines = self._term_lists.get(list_name, [])
+        lists = self._short_term_lists or load_term_lists(self._listed(list_name), MAX_TERM_LINES)
+        if lists is None:
+            raise SetupError(f"the term list {list_name} has more than {MAX_TERM_LINES} lines")
+        lines = lists.get(list_name, [])
         return without_comments(lines) if comments else lines
 
     def terms(self, list_name: str, *, comments: bool = True) -> list[str]:

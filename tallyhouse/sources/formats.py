@@ -1,6 +1,6 @@
 """File formats, with the options under which no cell changes on the way out or back in."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,11 +50,15 @@ ACCOUNT_HEADERS = {
     "holdings_count": "Holdings Count",
 }
 
+SUCCESS_MARK = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+# A step that is applied to rows just before they are written, and so sees each of them exactly once.
+Watcher = Callable[[DataFrame], DataFrame]
+
 # About as many as a spreadsheet can open.
 _RECORDS_PER_FILE = 1_000_000
 
 _LAYOUT = "layout"
-_MARK = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _WRITE_OPTIONS = {
     "csv": {
         "header": "true",
@@ -70,8 +74,13 @@ _WRITE_OPTIONS = {
 _CSV_READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "enforceSchema": "false"}
 
 
+def unwatched(rows: DataFrame) -> DataFrame:
+    """The watcher that does nothing."""
+    return rows
+
+
 def _save(rows: DataFrame, folder: str, file_format: str, partition_by: Sequence[str] = (), **options: object) -> None:
-    writer = rows.write.format(file_format).options(**_WRITE_OPTIONS.get(file_format, {})).option(_MARK, True)
+    writer = rows.write.format(file_format).options(**_WRITE_OPTIONS.get(file_format, {})).option(SUCCESS_MARK, True)
     (writer.partitionBy(*partition_by) if partition_by else writer).save(folder, **options)
 
 
@@ -100,7 +109,8 @@ def _write_by_layout(rows: DataFrame, folder: str, user_widths: Sequence[int]) -
         headers = records.select(*file, "header", F.lit(-1)).distinct()
         dealt = records.select(*file, "cells", "line_no").union(headers).repartition(*file)
         cells = [f"cells[{place}] as c{place}" for place in range(len(names) + user_width)]
-        options = {"mode": "append", "header": False, "maxRecordsPerFile": 0, _MARK: user_width == user_widths[-1]}
+        is_last = user_width == user_widths[-1]
+        options = {"mode": "append", "header": False, "maxRecordsPerFile": 0, SUCCESS_MARK: is_last}
         _save(dealt.sortWithinPartitions(*file, "line_no").selectExpr(*file, *cells), folder, "csv", file, **options)
 
 
@@ -109,7 +119,9 @@ def is_by_layout(spark: SparkSession, folder: str) -> bool:
     return any(name.startswith(f"{_LAYOUT}=") for name in list_names(spark, folder))
 
 
-def write_files(rows: DataFrame, folder: str, file_format: str, partition_by: Sequence[str] = ()) -> None:
+def write_files(
+    rows: DataFrame, folder: str, file_format: str, partition_by: Sequence[str] = (), watch: Watcher = unwatched
+) -> None:
     """Write to a folder that must not exist yet, and mark it with ``_SUCCESS`` once it is complete.
 
     In CSV, user columns stand under their own headers again, and other nested values are written as JSON text.
@@ -120,9 +132,9 @@ def write_files(rows: DataFrame, folder: str, file_format: str, partition_by: Se
         if has_user_columns(rows):
             user_widths = rows.agg(F.collect_set(F.size(user_columns(rows)))).first()[0]
             if any(user_widths):
-                return _write_by_layout(rows, folder, user_widths)
+                return _write_by_layout(watch(rows), folder, user_widths)
             rows = rows.drop(USER_COLUMNS)
-    return _save(rows, folder, file_format, partition_by)
+    return _save(watch(rows), folder, file_format, partition_by)
 
 
 def read_csv(

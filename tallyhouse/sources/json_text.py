@@ -5,8 +5,7 @@ asked for text. So a text is first put in an envelope that shows whether it was
 quotes.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.literals import ColumnOrName, as_column
 from tallyhouse.operators.cleaning import evaluate_once
-from tallyhouse.runtime.scratch import materialize
 
 # Standard JSON only. Text that does not parse, or does not fit the schema, fills the field "damage".
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
@@ -68,31 +66,61 @@ def unmarked(part: ColumnOrName) -> Column:
     return F.regexp_replace(text, f'"n([^"]*+)"|(")s({_STRING_REST})', "$1$2$3")
 
 
+def _naming(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _node(path: Column, part: Column) -> Column:
+    return F.struct(path.alias("path"), part.alias("part"))
+
+
+def _has_children(node: Column) -> Column:
+    return (F.substring(node.part, 1, 1).isin("{", "[") & (F.octet_length(node.part) > 2)).eqNullSafe(True)
+
+
+def _children(node: Column) -> Column:
+    """The elements of an array, or the members of an object. Sorting brings the repeats of a key together."""
+
+    def child(step: Column, part: Column) -> Column:
+        return _node(F.concat(node.path, F.lit("/"), step), part)
+
+    def member(entry: Column) -> Column:
+        key = F.replace(F.substr(entry.key, F.lit(2)), F.lit("~"), F.lit("~0"))
+        return child(F.replace(key, F.lit("/"), F.lit("~1")), entry.value)
+
+    def placed(entry: Column, place: Column) -> Column:
+        return F.struct(entry.key.alias("key"), place.alias("place"), entry.value.alias("value"))
+
+    def last_of_each_key(entries: Column) -> Column:
+        return F.filter(entries, lambda entry, place: ~entry.key.eqNullSafe(F.get(entries, place + 1).key))
+
+    by_key = F.sort_array(F.transform(F.map_entries(F.from_json(node.part, "map<string,string>")), placed))
+    elements = F.transform(F.from_json(node.part, "array<string>"), lambda part, at: child(at.cast("string"), part))
+    return F.when(node.part.startswith("{"), F.transform(_naming(by_key, last_of_each_key), member)).otherwise(elements)
+
+
 def leaves(rows: DataFrame, keys: Sequence[str], part: ColumnOrName) -> DataFrame:
     """One row for each scalar, empty object and empty array in a part of a :func:`marked` text, at any depth.
 
-    ``path`` is the leaf's JSON Pointer. Of a key that an object repeats, the last counts.
+    ``path`` is the leaf's JSON Pointer. Of a key that an object repeats, the last counts. Each value is walked level by
+    level within its row, so depth costs neither a shuffle nor a table, and one deep value holds up no other.
     """
-    members = """transform(
-        filter(map_entries(object),
-               (entry, place) -> array_position(reverse(map_keys(object)), entry.key) = size(object) - place),
-        entry -> struct(replace(replace(substr(entry.key, 2), '~', '~0'), '/', '~1') as step, entry.value as part))"""
-    elements = "transform(array, (element, place) -> struct(string(place) as step, element as part))"
-    has_children = F.expr("left(part, 1) in ('{', '[') and length(part) > 2").eqNullSafe(True)
-
-    levels = [materialize(rows.select(*keys, F.lit("").alias("path"), as_column(part).alias("part")))]
-    while not (parents := levels[-1].where(has_children)).isEmpty():
-        opened = evaluate_once(
-            parents,
-            object=F.expr("from_json(if(left(part, 1) = '{', part, null), 'map<string,string>')"),
-            array=F.expr("from_json(if(left(part, 1) = '[', part, null), 'array<string>')"),
-        )
-        children = opened.selectExpr(*keys, "path", f"inline(coalesce({members}, {elements}))")
-        levels.append(materialize(children.selectExpr(*keys, "path || '/' || step as path", "part")))
 
+    def sorted_out(nodes: Column, *done: Column) -> Column:
+        found = F.concat(*done, F.filter(nodes, lambda node: ~_has_children(node)))
+        return F.struct(found.alias("done"), F.filter(nodes, _has_children).alias("open"))
+
+    def descend(walk: Column, _: Column) -> Column:
+        deeper = _naming(F.flatten(F.transform(walk.open, _children)), lambda nodes: sorted_out(nodes, walk.done))
+        return F.when(F.size(walk.open) > 0, deeper).otherwise(walk)
+
+    # No value has more levels than opening brackets.
+    levels = F.array_repeat(F.lit(True), F.coalesce(F.regexp_count(part, F.lit(r"[{\[]")), F.lit(0)))
+    walked = F.aggregate(levels, sorted_out(F.array(_node(F.lit(""), as_column(part)))), descend).done
     json_type = """case left(part, 1) when 's' then 'string' when 'n' then 'number' when '{' then 'object'
                    when '[' then 'array' else if(part is null, 'null', 'boolean') end as json_type"""
-    return reduce(DataFrame.union, levels).where(~has_children).selectExpr(
+    return rows.select(*keys, F.inline(walked)).selectExpr(
         *keys,
         "path",
         json_type,

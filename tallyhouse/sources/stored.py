@@ -15,16 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import SetupError
-from tallyhouse.operators.keyed import look_up, overlay
+from tallyhouse.operators.keyed import KEY_PART, look_up, overlay, with_index, without_index
 from tallyhouse.runtime import filesystem
-from tallyhouse.schema import HOUSEHOLD
-from tallyhouse.sources.formats import read_csv, write_files
-
-# A column whose name begins like this is a writer's note on one version, and no part of the table.
-NOTE = "tallyhouse_"
+from tallyhouse.schema import HOUSEHOLD, NOTE, TRANSACTION
+from tallyhouse.sources.formats import Watcher, read_csv, unwatched, write_files
+from tallyhouse.sources.indexed import read_indexed, write_indexed
 
 _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
-_VERSION = re.compile(rf"v(\d+)-(full|folded|patch)(?:-({_LABEL.pattern}))?")
+_VERSION = re.compile(rf"v(\d+)-(full|folded|patch)(\d*)(?:-({_LABEL.pattern}))?")
 
 
 class Version(NamedTuple):
@@ -34,13 +32,18 @@ class Version(NamedTuple):
     kind: str
     label: str | None
     folder: str
+    index_buckets: int
 
 
 class Buckets(NamedTuple):
-    """A split of the households into ``count`` buckets, and those that are ``wanted`` now; by default all."""
+    """A split of the households into ``count`` buckets, and those that are ``wanted`` now; by default all.
+
+    A bucket is sorted by household. So if ``households`` are named too, the scan skips all other row groups.
+    """
 
     count: int
     wanted: Collection[int] | None = None
+    households: Collection[int] = ()
 
     @property
     def column(self) -> str:
@@ -78,7 +81,9 @@ class StoredTable:
 
     def _attempts(self) -> list[Version]:
         names = filter(None, map(_VERSION.fullmatch, filesystem.list_names(self.spark, self.folder)))
-        return sorted(Version(int(name[1]), name[2], name[3], f"{self.folder}/{name[0]}") for name in names)
+        return sorted(
+            Version(int(name[1]), name[2], name[4], f"{self.folder}/{name[0]}", int(name[3] or 0)) for name in names
+        )
 
     def _is_complete(self, version: Version) -> bool:
         return filesystem.exists(self.spark, f"{version.folder}/_SUCCESS")
@@ -111,25 +116,44 @@ class StoredTable:
             return rows.sortWithinPartitions(*order), []
         return rows.orderBy(*order), [self.buckets.column]
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None, partition_by: Sequence[str] = ()) -> str:
+    def _write(
+        self,
+        rows: DataFrame,
+        kind: str,
+        label: str | None,
+        partition_by: Sequence[str] = (),
+        watch: Watcher = unwatched,
+        index_buckets: int = 0,
+    ) -> str:
         if label and not _LABEL.fullmatch(label):
             raise SetupError(f"the name {label!r} may hold only letters, digits, dots, hyphens and underscores")
         if label and (done := self.find(label)):
             return done.folder
         number = max((attempt.number for attempt in self._attempts()), default=0) + 1
-        folder = f"{self.folder}/v{number:06d}-{kind}" + (f"-{label}" if label else "")
+        folder = f"{self.folder}/v{number:06d}-{kind}{index_buckets or ''}" + (f"-{label}" if label else "")
+        if index_buckets:
+            write_indexed(rows, folder, index_buckets, watch)
+            return folder
+        rows = without_index(rows)
         if self.buckets and HOUSEHOLD in rows.columns:
             rows, partition_by = self._by_bucket(rows, kind)
-        write_files(rows, folder, self.file_format, partition_by)
+        write_files(rows, folder, self.file_format, partition_by, watch)
         return folder
 
-    def replace(self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()) -> str:
-        """Make ``rows`` the whole table, and return the folder that holds them."""
-        return self._write(rows, "full", label, partition_by)
+    def replace(
+        self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = (), watch: Watcher = unwatched
+    ) -> str:
+        """Make ``rows`` the whole table, and return the folder that holds them. An indexed table stays indexed."""
+        versions = self.current() if self.keys and not self.buckets else []
+        return self._write(rows, "full", label, partition_by, watch, versions[0].index_buckets if versions else 0)
 
-    def patch(self, rows: DataFrame, label: str | None = None) -> str:
+    def reindex(self, rows: DataFrame, index_buckets: int) -> str:
+        """Make the ledger ``rows`` the whole table, in so many buckets by transaction; with 0, in none."""
+        return self._write(rows, "full", None, index_buckets=index_buckets)
+
+    def patch(self, rows: DataFrame, label: str | None = None, watch: Watcher = unwatched) -> str:
         """Change or add only ``rows``, and return the folder that holds them."""
-        return self._write(rows, "patch", label)
+        return self._write(rows, "patch", label, watch=watch)
 
     def fold(self) -> None:
         """Merge all patches into one, so that reading stays cheap. The full version under them is not rewritten."""
@@ -144,7 +168,9 @@ class StoredTable:
         rows = self.spark.read.format(self.file_format).option("mergeSchema", len(folders) > 1).load(folders)
         if self.buckets and self.buckets.wanted is not None and self.buckets.column in rows.columns:
             bucket = F.col(self.buckets.column)
-            return rows.where(bucket.isNull() | bucket.isin(list(self.buckets.wanted)))
+            rows = rows.where(bucket.isNull() | bucket.isin(list(self.buckets.wanted)))
+            if self.buckets.households:
+                return rows.where(f"{HOUSEHOLD} in ({', '.join(f'{each}L' for each in self.buckets.households)})")
         return rows
 
     def _newest_per_key(self, patches: DataFrame) -> DataFrame:
@@ -167,6 +193,16 @@ class StoredTable:
         versions = self.current(before)
         return self._combine(None if versions and versions[0].kind == "full" else initial, versions)
 
+    def read_indexed(self, before: str | None = None) -> DataFrame | None:
+        """The rows of an indexed table, bucket by bucket and with their index columns; None for any other table."""
+        versions = self.current(before)
+        if not versions or not (buckets := versions[0].index_buckets):
+            return None
+        rows = without_notes(read_indexed(self.spark, versions[0].folder, buckets))
+        if (changed := self._combine(None, versions[1:])) is None:
+            return rows
+        return overlay(rows, with_index(changed).repartition(buckets, *TRANSACTION, KEY_PART), self.keys)
+
 
 def without_notes(rows: DataFrame) -> DataFrame:
     """The rows of a version with the table's own columns only."""

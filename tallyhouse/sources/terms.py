@@ -1,14 +1,18 @@
-"""Search terms. They are hand-written job options, so they are compiled into the plan rather than joined."""
+"""Search terms. A short list is compiled into the plan, and a long one stays a table that is joined."""
 
 from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.errors import SetupError
-from tallyhouse.functions.text import WHITE_SPACE
+from tallyhouse.functions.text import WHITE_SPACE, cleaned
 
+# Terms in order, or a table of ``line_no`` and ``term``.
+Terms = Sequence[str] | DataFrame
+
+# The most lines of a list that has to be compiled into the plan, because of wildcards or for a stream.
 MAX_TERM_LINES = 100_000
 
 
@@ -19,11 +23,22 @@ class TermLine(NamedTuple):
     text: str
 
 
-def load_term_lists(term_lines: DataFrame) -> dict[str, list[TermLine]]:
-    """The non-blank lines of every list, in order. A table too long to be hand-written is refused, never cut."""
-    rows = term_lines.select("line_no", "list_name", "line_text").take(MAX_TERM_LINES + 1)
-    if len(rows) > MAX_TERM_LINES:
-        raise SetupError(f"the term lists have more than {MAX_TERM_LINES} lines")
+def term_table(term_lines: DataFrame, *, comments: bool = True) -> DataFrame:
+    """The ``line_no`` and the trimmed ``term`` of each non-blank line, skipping ``comments`` unless that is off."""
+    terms = term_lines.select("line_no", cleaned("line_text").alias("term")).dropna(subset="term")
+    return terms.where(~F.col("term").startswith("#")) if comments else terms
+
+
+def count_terms(terms: Terms) -> int:
+    """How many terms there are, repeats included."""
+    return terms.count() if isinstance(terms, DataFrame) else len(numbered(terms))
+
+
+def load_term_lists(term_lines: DataFrame, max_lines: int) -> dict[str, list[TermLine]] | None:
+    """The non-blank lines of every list, in order; None if the table has more than ``max_lines``."""
+    rows = term_lines.select("line_no", "list_name", "line_text").take(max_lines + 1)
+    if len(rows) > max_lines:
+        return None
     lists = defaultdict(list)
     for line_no, list_name, line_text in sorted(rows, key=lambda row: row.line_no):
         if text := (line_text or "").strip(WHITE_SPACE):

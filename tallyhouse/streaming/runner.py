@@ -18,6 +18,7 @@ from tallyhouse.sources.stored import Buckets
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = Lock()
+_MAX_NAMED_HOUSEHOLDS = 20_000
 
 
 @dataclass(frozen=True)
@@ -86,6 +87,15 @@ def highest_number(out: Outputs, table: str) -> DataFrame:
     return mark.read()
 
 
+def _touched(batch: DataFrame, buckets: Buckets) -> Buckets:
+    """The buckets that a batch needs, and its households unless they are too many to name in a plan."""
+    found = batch.select(HOUSEHOLD, buckets.of_row()).distinct().take(_MAX_NAMED_HOUSEHOLDS + 1)
+    households = [household for household, _ in found]
+    if len(found) > _MAX_NAMED_HOUSEHOLDS or None in households:
+        return Buckets(buckets.count, batch.agg(F.collect_set(buckets.of_row())).first()[0])
+    return Buckets(buckets.count, {bucket for _, bucket in found}, households)
+
+
 def start_batches(
     books: Books,
     name: str,
@@ -113,8 +123,7 @@ def start_batches(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(books.spark):
             rows = materialize(batch, books.spark)
-            touched = Buckets(buckets.count, rows.agg(F.collect_set(buckets.of_row())).first()[0])
-            with Outputs(books.by_bucket(touched), f"{name}-{batch_id}") as out:
+            with Outputs(books.by_bucket(_touched(rows, buckets)), f"{name}-{batch_id}") as out:
                 handle(out, rows)
             for table in out.written:
                 stored = books.by_bucket(buckets).stored(table, keys=(keys or {}).get(table, ()))

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from tallyhouse import Books, build_session
 from tests.odd_tables import write_odd_tables
-from tests.support import AS_IF_LARGE, INTERPRETED, settings, write_tables
+from tests.support import AS_IF_LARGE, INTERPRETED, WriteLog, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -69,3 +69,9 @@ def either_size(request: pytest.FixtureRequest) -> None:
     """Run a test once on each side of the size checks."""
     if request.param == "large":
         request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture
+def scans(monkeypatch: pytest.MonkeyPatch) -> WriteLog:
+    """What the tables that jobs write had to read, once the log is started."""
+    return WriteLog(monkeypatch)

@@ -12,7 +12,8 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -80,6 +81,27 @@ def scanned_rows(rows: DataFrame) -> list[int]:
     return counts
 
 
+class WriteLog:
+    """For all ``writes`` from :meth:`start` on: the final plan, and the rows that each of its file scans read."""
+
+    def __init__(self, monkeypatch: pytest.MonkeyPatch):
+        self._monkeypatch, self.writes = monkeypatch, []
+
+    def start(self) -> None:
+        """Run the rows of every write from now on once more, to look at how they came about."""
+
+        def logged(write):
+            def run(writer, *arguments, **options):
+                rows = scanned_rows(writer._df)
+                self.writes.append((final_plan(writer._df), rows))
+                write(writer, *arguments, **options)
+
+            return run
+
+        for method in ("save", "parquet", "saveAsTable"):
+            self._monkeypatch.setattr(DataFrameWriter, method, logged(getattr(DataFrameWriter, method)))
+
+
 def upload(content: str | bytes | None, kind: str = "ledger", name: str = "file.csv", **columns: Any) -> dict[str, Any]:
     """An uploaded file."""
     encoded = content.encode() if isinstance(content, str) else content

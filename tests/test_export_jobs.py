@@ -18,6 +18,7 @@ from tallyhouse.sources.files import read_name_id_map
 from tallyhouse.sources.formats import read_ledger_export
 from tests.support import (
     categories,
+    final_plan,
     page,
     read_csv,
     read_json,
@@ -115,6 +116,16 @@ def test_a_backup_loses_no_field_and_no_digit(spark, tmp_path):
     ]
 
 
+def test_a_deep_or_wide_result_is_walked_within_its_row(make_books):
+    deep, wide = '{"k": [' * 150 + "1" + "]}" * 150, ", ".join(f'"k{key % 5000}": {key}' for key in range(10_000))
+    books = make_books(export_pages=[page(f'{{"allTransactions": {{"results": [{deep}, {{{wide}}}]}}}}', "full")])
+    job = exports.back_up_transactions(books)
+    expected = {"/k/0" * 150: 1} | {f"/k{key}": key + 5000 for key in range(5000)}
+    assert values(job.rows, "path", "number_value") == sorted(expected.items())
+    assert all(job.written["backup/all_transactions.json"] in file for file in job.rows.inputFiles())
+    assert "Exchange" not in final_plan(job.rows)
+
+
 def test_a_backup_reads_back_as_python_reads_the_pages(spark, sample_dir):
     kinds = {str: "string", float: "number", bool: "boolean", type(None): "null", dict: "object", list: "array"}
 

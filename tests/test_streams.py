@@ -19,6 +19,7 @@ from tests.support import (
     page,
     result,
     scanned_rows,
+    settings,
     terms,
     txn,
     under,
@@ -186,6 +187,17 @@ def test_a_batch_reads_only_the_bucket_of_its_household(make_books, monkeypatch,
     assert books.ledger().select("row_no").distinct().count() == 2000 + 2 * (table == PAGES)
 
 
+def test_a_batch_that_touches_every_bucket_reads_only_the_row_groups_of_its_households(spark, make_books, scans):
+    books = make_books(ledger_rows=[txn(f"t{row % 100}", household_id=row // 100) for row in range(40_000)])
+    feed = Feed(books, pulls.start_refresh, options=StreamOptions(buckets=2))
+    with settings(spark, {"parquet.block.row.count.limit": 100}):
+        feed.land(PAGES, page([result("t0")], page_id=0)).run()
+    scans.start()
+    feed.land(PAGES, *(page([result("t0", amount=-2)], household_id=each) for each in range(0, 400, 20))).run()
+    assert max(max(rows, default=0) for _, rows in scans.writes) == 20 * 100
+    assert values(books.ledger().where("amount = '-2'"), "row_no") == list(range(1, 40_000, 2_000))
+
+
 def test_each_delivery_is_settled_once_and_only_open_events_are_kept(make_books):
     books = make_books()
     feed = Feed(books, delivery.start_delivery_matching)

@@ -3,8 +3,6 @@
 import csv
 from pathlib import Path
 
-import pytest
-
 from tallyhouse import Books
 from tallyhouse.jobs import edits, exports, review, upkeep
 from tallyhouse.jobs.loading import load_files
