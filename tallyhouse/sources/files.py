@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import MissingColumnsError, SetupError
 from tallyhouse.functions.literals import constant
 from tallyhouse.functions.text import cleaned, match_key
+from tallyhouse.functions.user_columns import USER_COLUMNS
 from tallyhouse.operators.cleaning import evaluate_once
 from tallyhouse.operators.keyed import look_up
 from tallyhouse.operators.ordered import with_position
@@ -112,15 +113,16 @@ def ledger_rows(files: LooseFiles) -> DataFrame:
 def read_export(spark: SparkSession, location: str, leading: Sequence[str]) -> DataFrame:
     """Read exported rows back as text: the ``leading`` columns, the cells, and each file's own user columns.
 
-    A leading column or a cell that any of the files lacks is left out. Empty cells are null.
+    A leading column or a cell that any of the files lacks is left out. An empty cell is null unless it is quoted.
     """
     split, records = LooseFiles(spark, [location]).split()
     first_places = {name: F.nullif(F.array_position("header", name), F.lit(0)).cast("int") for name in leading}
     opened = uploads.open_ledger_files(split.withColumn("file_kind", F.lit("ledger")))
     opened = materialize(_with_places(opened, first_places))
-    lacking = opened.agg(*[F.bool_or(F.isnull(f"places.{name}")).alias(name) for name in (*leading, *CELLS)]).first()
-    absent = [name for name, is_lacking in lacking.asDict().items() if is_lacking]
-    return uploads.all_ledger_records(opened, records).drop(*FILE_ORDER, "missing_required", *absent)
+    gaps = [F.bool_or(F.isnull(f"places.{name}")).alias(name) for name in (*leading, *CELLS)]
+    lacking = opened.agg(*gaps, F.bool_and(F.size("extra_places") == 0).alias(USER_COLUMNS)).first().asDict()
+    rows = uploads.all_ledger_records(opened, records, keep_empty=True)
+    return rows.select(*[name for name in lacking if not lacking[name]])
 
 
 def _with_submission(edits: DataFrame, files: LooseFiles) -> DataFrame:

@@ -81,6 +81,10 @@ def csv_records(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def _fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+
+
 def csv_cells(record: Column) -> Column:
     """The unquoted cells of one CSV record. A record without quotes is simply split."""
 
@@ -88,8 +92,7 @@ def csv_cells(record: Column) -> Column:
         inside = F.replace(F.regexp_extract(field, "^" + _QUOTED, 1), F.lit('""'), F.lit('"'))
         return F.concat(inside, F.regexp_replace(field, "^" + _QUOTED, ""))
 
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(F.contains(record, F.lit('"')), F.transform(fields, unquote)).otherwise(F.split(record, ","))
+    return F.when(record.contains('"'), F.transform(_fields(record), unquote)).otherwise(F.split(record, ","))
 
 
 def _split_csv(files: DataFrame, text: ColumnOrName) -> DataFrame:
@@ -149,21 +152,27 @@ def _explode_records(files: DataFrame, records: str) -> DataFrame:
 
 
 def _split_records(files: DataFrame, records: DataFrame | None) -> DataFrame:
-    """The cells of each ``record`` beside the columns of its file."""
+    """The cells of each ``record`` beside its ``record_text`` and the columns of its file."""
     rows = _explode_records(files, "records") if records is None else look_up(records, files, ["file_id"], "inner")
-    return evaluate_once(rows, record=csv_cells(F.col("record")))
+    return evaluate_once(rows.withColumn("record_text", F.col("record")), record=csv_cells(F.col("record")))
 
 
-def all_ledger_records(opened: DataFrame, records: DataFrame | None = None) -> DataFrame:
+def all_ledger_records(opened: DataFrame, records: DataFrame | None = None, *, keep_empty: bool = False) -> DataFrame:
     """The records of all files as text, with a column for each of the ``places``, and the others as user columns.
 
-    In a file without an id column, a record goes by its place from 0.
+    In a file without an id column, a record goes by its place from 0. With ``keep_empty``, a quoted empty cell stays
+    empty text instead of being null.
     """
 
     def entry(place: Column) -> Column:
         return user_column(place, F.element_at("header", place), empty_as_null(F.try_element_at("record", place)))
 
-    cells = {column: _bound_cell(column) for column in opened.schema["places"].dataType.names}
+    def cell(column: str) -> Column:
+        is_quoted = F.try_element_at(_fields(F.col("record_text")), f"places.{column}") == '""'
+        empty = F.when(F.col("record_text").contains('""') & is_quoted, "")
+        return F.coalesce(_bound_cell(column), empty) if keep_empty else _bound_cell(column)
+
+    cells = {column: cell(column) for column in opened.schema["places"].dataType.names}
     cells["txn_id"] = F.when(F.isnull("places.txn_id"), F.expr("string(record_no - 1)")).otherwise(cells["txn_id"])
     cells[USER_COLUMNS] = F.transform("extra_places", entry)
     rows = _split_records(opened, records).withColumns(cells)
