@@ -10,6 +10,7 @@ A sentence's p is measured from that of a sentence without any telling word, so
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import binary_buffers, expand, offsets_of, run_starts, scramble, struct_lists
+from tallyhouse.llm.arrays import binary_buffers, offsets_of, run_starts, scramble, struct_lists
 from tallyhouse.llm.documents import keyed_texts
 from tallyhouse.llm.optimizer import Adam
 from tallyhouse.llm.storage import working_space
@@ -29,8 +30,8 @@ from tallyhouse.runtime.scratch import materialize
 _SENTENCE_ENDS = bytes(chr(byte) in ".!?\n" for byte in range(256))
 _SCORES = "score double, predicted int, offending array<struct<start: long, end: long, score: double>>"
 
-# Text without punctuation is cut after so many words, lest many faint weights add up to one toxic sentence.
-_LONGEST_SENTENCE = 80
+# A sentence's strength is this norm over its distinct words, so that faint ones add little however long it is.
+POOLING = 4
 
 # A word's first so many bytes stand for its stem, which lets unseen inflections share what others were taught.
 _STEM_BYTES = (4, 5, 6, 7)
@@ -45,8 +46,7 @@ class Training:
     """How a model is fitted.
 
     max_documents, max_bytes: bounds on the pseudo-random sample of labelled documents, which is fitted in one process
-    max_features: the size of the model; it takes the words and stems that lean most towards toxic documents
-    sparsity: the L1 penalty, which keeps a rare word from being blamed for a wrong label
+    sparsity: the L1 penalty, which chooses the features and keeps a rare word from being blamed for a wrong label
     dropout: the share of sentences hidden in the first steps, lest one insult explain away all its neighbours
     """
 
@@ -92,20 +92,43 @@ class _Sentences:
         words = split_words(texts, LETTERS_AND_DIGITS, lower=True)
         marks = np.flatnonzero(np.frombuffer(words.source.translate(_SENTENCE_ENDS), bool))
         offsets = np.append(0, np.searchsorted(words.source_starts, marks))
-        sentences, parts = expand(-(-np.diff(offsets) // _LONGEST_SENTENCE))
-        return cls(words, np.append(offsets[sentences] + parts * _LONGEST_SENTENCE, len(words)))
+        return cls(words, offsets[run_starts(offsets)])
 
     @property
     def owners(self) -> np.ndarray:
         return self.words.owners[self.offsets[:-1]]
 
-    def occurrences(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each occurrence of a feature whose hash is ``known``: its sentence, and its place among the known."""
+    def evidence(self, known: np.ndarray) -> tuple[np.ndarray, "Evidence"]:
+        """The sentences that hold a feature whose hash is ``known``, and where in them each such feature is."""
         features = _features(self.words)
         places = pc.index_in(features.ravel(), pa.array(known)).fill_null(-1).to_numpy().reshape(features.shape)
-        found = np.flatnonzero((places >= 0).any(axis=1)[self.words.codes])
-        places = places[self.words.codes[found]]
-        return np.searchsorted(self.offsets, found[np.nonzero(places >= 0)[0]], side="right") - 1, places[places >= 0]
+        is_telling = (places >= 0).any(axis=1)
+        found, places = np.flatnonzero(is_telling[self.words.codes]), places[is_telling]
+        numbers = np.searchsorted(self.offsets, found, side="right") - 1
+        pairs = np.sort(numbers << 32 | (np.cumsum(is_telling) - 1)[self.words.codes[found]])
+        numbers, spellings = np.divmod(pairs[run_starts(pairs)], 2**32)
+        marked, sentences = numbers[run_starts(numbers)], np.cumsum(run_starts(numbers)) - 1
+        return marked, Evidence(places, spellings, sentences, self.owners[marked])
+
+
+class Evidence(NamedTuple):
+    """The words with a known feature in some texts.
+
+    features: a row for each distinct such word, with its features' places among the known ones, or -1
+    spellings, sentences: for each sentence's distinct words, their row there and the sentence among those with any
+    owners: the text of each of those sentences
+    """
+
+    features: np.ndarray
+    spellings: np.ndarray
+    sentences: np.ndarray
+    owners: np.ndarray
+
+    def pool(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The strength of each word, and that of each sentence."""
+        strengths = np.append(weights, 0)[self.features].sum(axis=1)
+        pooled = np.bincount(self.sentences, (strengths**POOLING)[self.spellings], len(self.owners)) ** (1 / POOLING)
+        return strengths[self.spellings], pooled
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -117,7 +140,7 @@ def _hazard(logits: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, logits)
 
 
-def _leaning_features(texts: pa.Array, is_toxic: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+def _leaning_features(texts: pa.Array, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of the features that lean clearly towards toxic documents, and by how many standard errors."""
 
     def sightings(chosen: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -141,37 +164,47 @@ def _leaning_features(texts: pa.Array, is_toxic: np.ndarray, limit: int) -> tupl
 
     share = (toxic.nbytes + 1) / (toxic.nbytes + harmless.nbytes + 2)
     leaning = (in_toxic - share * in_any) / np.sqrt(in_any * share * (1 - share) + 1)
-    best = np.argsort(-leaning, kind="stable")[:limit]
-    best = np.sort(best[leaning[best] > 1.5])
-    return hashes.to_numpy()[best], leaning[best]
+    return hashes.to_numpy()[leaning > 1.5], leaning[leaning > 1.5]
+
+
+def gather_evidence(texts: pa.Array, known: np.ndarray) -> Evidence:
+    """The evidence in many texts, found chunk by chunk."""
+    nothing = np.empty(0, np.int64)
+    parts, words, sentences = [(nothing.reshape(0, len(_STEM_BYTES) + 1), nothing, nothing, nothing)], 0, 0
+    for chunk in chunks(texts):
+        _, found = _Sentences.of(texts[chunk]).evidence(known)
+        parts.append((found.features, found.spellings + words, found.sentences + sentences, found.owners + chunk.start))
+        words, sentences = words + len(found.features), sentences + len(found.owners)
+    return Evidence(*map(np.concatenate, zip(*parts)))
+
+
+def loss_gradient(parameters: np.ndarray, evidence: Evidence, is_toxic: np.ndarray, shown: np.ndarray) -> np.ndarray:
+    """The slope of the negative log-likelihood in the weights, the bias and the leak, given the sentences ``shown``."""
+    (features, spellings, sentences, owners), (bias, leak) = evidence, parameters[-2:]
+    strengths, pooled = evidence.pool(parameters[:-2])
+    logits = bias + pooled * shown
+    hazards = _hazard(leak) + np.bincount(owners, _hazard(logits) - _hazard(bias), len(is_toxic))
+    by_hazard = np.where(is_toxic, -1 / np.expm1(hazards.clip(1e-9, 50)), 1)
+    by_logit = by_hazard[owners] * _sigmoid(logits)
+
+    by_strength = (by_logit * shown)[sentences] * (strengths / pooled.clip(min=1e-12)[sentences]) ** (POOLING - 1)
+    by_word = np.repeat(np.bincount(spellings, by_strength, len(features)), features.shape[1])
+    by_weight = np.bincount(features.ravel() + 1, by_word, len(parameters) - 1)[1:]
+    by_bias = by_logit.sum() - by_hazard[owners].sum() * _sigmoid(bias)
+    return np.append(by_weight, [by_bias, by_hazard.sum() * _sigmoid(leak)])
 
 
 def fit_noisy_or(texts: pa.Array, is_toxic: np.ndarray, training: Training = Training()) -> ToxicityModel:
     """Fit the sentence model to the labels of some texts by projected gradient descent; weights are never negative."""
-    known, leaning = _leaning_features(texts, is_toxic, training.max_features)
-    parts, seen = [(np.empty(0, np.int64),) * 3], 0
-    for chunk in chunks(texts):
-        sentences = _Sentences.of(texts[chunk])
-        numbers, features = sentences.occurrences(known)
-        marked, numbers = np.unique(numbers, return_inverse=True)
-        parts.append((numbers + seen, features, sentences.owners[marked] + chunk.start))
-        seen += len(marked)
-    numbers, features, owners = map(np.concatenate, zip(*parts))
-
-    parameters = np.append(leaning.clip(max=-_PRIOR_ODDS[0]), _PRIOR_ODDS)
+    known, leaning = _leaning_features(texts, is_toxic)
+    evidence, parameters = gather_evidence(texts, known), np.append(leaning.clip(max=-_PRIOR_ODDS[0]), _PRIOR_ODDS)
     weights, optimizer, random = parameters[:-2], Adam(parameters), np.random.default_rng(0)
     for step in range(training.steps):
-        bias, leak = parameters[-2:]
         remaining = 1 - step / training.steps
-        shown = (random.random(len(owners)) >= training.dropout * remaining)[numbers]
-        logits = bias + np.bincount(numbers, weights[features] * shown, len(owners))
-        hazards = _hazard(leak) + np.bincount(owners, _hazard(logits) - _hazard(bias), len(texts))
-        by_hazard = np.where(is_toxic, -1 / np.expm1(hazards.clip(1e-9, 50)), 1)
-        by_logit = by_hazard[owners] * _sigmoid(logits)
-        by_weight = np.bincount(features, by_logit[numbers] * shown, len(known)) + training.sparsity
-        by_bias = by_logit.sum() - by_hazard[owners].sum() * _sigmoid(bias)
-        by_odds = [by_bias, by_hazard.sum() * _sigmoid(leak)] + _PRIOR_PRECISION * (parameters[-2:] - _PRIOR_ODDS)
-        optimizer.step(np.append(by_weight, by_odds), training.rate * remaining)
+        shown = random.random(len(evidence.owners)) >= training.dropout * remaining
+        prior = _PRIOR_PRECISION * (parameters[-2:] - _PRIOR_ODDS)
+        penalties = np.append(np.full(len(known), training.sparsity), prior)
+        optimizer.step(loss_gradient(parameters, evidence, is_toxic, shown) + penalties, training.rate * remaining)
         weights.clip(min=0, out=weights)
     return ToxicityModel(known[weights > 0], weights[weights > 0], *parameters[-2:])
 
@@ -202,8 +235,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training
 def _score(texts: pa.Array, model: ToxicityModel, threshold: float) -> Columns:
     sentences = _Sentences.of(texts)
     words, owners = sentences.words, sentences.owners
-    numbers, features = sentences.occurrences(model.features)
-    logits = model.bias + np.bincount(numbers, model.weights[features], len(owners))
+    marked, evidence = sentences.evidence(model.features)
+    logits = model.bias + np.bincount(marked, evidence.pool(model.weights)[1], len(owners))
     hazards = _hazard(logits) - _hazard(model.bias)
     scores = -np.expm1(-_hazard(model.leak) - np.bincount(owners, hazards, len(texts)))
 
@@ -226,8 +259,8 @@ def _score(texts: pa.Array, model: ToxicityModel, threshold: float) -> Columns:
 def with_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """Add ``score`` from 0 to 1, ``predicted`` (1 from ``threshold`` on) and the ``offending`` sentences.
 
-    Sentences end at a full stop, a question or exclamation mark or a line feed. Those that reach the threshold are
-    listed with their range in code points, and so is the worst of a document that only reaches it as a whole. A null
-    or empty text has no sentences and scores the leak.
+    Sentences of any length end at a full stop, a question or exclamation mark or a line feed. Those that reach the
+    threshold are listed with their range in code points, and so is the worst of a document that only reaches it as a
+    whole. A null or empty text has no sentences and scores the leak.
     """
     return docs.withColumns(per_text(docs, partial(_score, model=model, threshold=threshold), _SCORES))

@@ -1,11 +1,25 @@
 """Toxicity: accuracy on held-out documents, and finding the sentences to blame. The insults are made-up words."""
 
+import math
 import random
+import re
+from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 import pytest
-
-from tallyhouse.llm.toxicity import Training, train_toxicity_model, with_toxicity
-from tests.llm.corpus import CLASHING, assert_passes_through, documents, odd_rows, prose, rows_of
+from xxhash import xxh3_64_intdigest
+
+from tallyhouse.llm.arrays import scramble
+from tallyhouse.llm.toxicity import (
+    ToxicityModel,
+    Training,
+    gather_evidence,
+    loss_gradient,
+    train_toxicity_model,
+    with_toxicity,
+)
+from tests.llm.corpus import CLASHING, assert_passes_through, documents, lower, odd_rows, prose, rows_of
 
 INSULTS = ["blorf", "Snargle", "grümp", "zibbet"]
 
@@ -62,3 +76,45 @@ def test_without_labels_everything_scores_low(spark):
     model = train_toxicity_model(documents(spark, []), labels(spark, []))
     assert rows_of(with_toxicity(documents(spark, [(1, "blorf. " * 20)]), model), "predicted") == [(0,)]
     assert with_toxicity(documents(spark, []), model).collect() == []
+
+
+def features_of(word):
+    stems = [int.from_bytes(word[:size]) for size in (4, 5, 6, 7) if len(word) >= size]
+    return [xxh3_64_intdigest(word + b" "), *scramble(np.array(stems, np.uint64)).tolist()]
+
+
+def plain_noisy_or(text, model):
+    weights, harmless = dict(zip(model.features.tolist(), model.weights)), 1 / (1 + math.exp(model.leak))
+    for sentence in re.split(r"[.!?\n]", lower(text)):
+        words = set(re.findall(rb"[0-9a-z\x80-\xff]+", sentence.encode()))
+        strength = sum(sum(weights.get(feature, 0) for feature in features_of(word)) ** 4 for word in words) ** 0.25
+        harmless *= (1 + math.exp(model.bias)) / (1 + math.exp(model.bias + strength))
+    return 1 - harmless
+
+
+@pytest.fixture
+def random_model():
+    words = [*map(lower, INSULTS), "snarl", *(f"w{number}" for number in range(20))]
+    features = np.unique(np.array([each for word in words for each in features_of(word.encode())], np.uint64))
+    return ToxicityModel(features, np.random.default_rng(0).uniform(0.1, 1.5, len(features)), bias=-4.0, leak=-3.0)
+
+
+def test_scores_are_the_noisy_or_of_whole_sentences_of_any_length(spark, random_model):
+    rows = [*(row[:2] for row in labelled(40)), (50, f"blorf {prose(1, 500, 300)} snargles"), (51, None)]
+    scores = dict(with_toxicity(documents(spark, rows), random_model).select("doc_id", "score").collect())
+    assert scores == pytest.approx({doc_id: plain_noisy_or(text, random_model) for doc_id, text in rows})
+
+
+def test_the_gradient_is_that_of_the_plain_likelihood(random_model):
+    _, texts, insults = zip(*labelled(8))
+    parameters = np.append(random_model.weights, [random_model.bias, random_model.leak])
+
+    def loss(at):
+        model = replace(random_model, weights=at[:-2], bias=at[-2], leak=at[-1])
+        chances = [plain_noisy_or(text, model) for text in texts]
+        return -sum(math.log(chance if insult else 1 - chance) for chance, insult in zip(chances, insults))
+
+    evidence = gather_evidence(pa.array(texts), random_model.features)
+    gradient = loss_gradient(parameters, evidence, np.array(insults, bool), np.ones(len(evidence.owners)))
+    slopes = [(loss(parameters + step) - loss(parameters - step)) / 2e-5 for step in 1e-5 * np.eye(len(parameters))]
+    assert gradient == pytest.approx(slopes, abs=1e-6)
