@@ -61,6 +61,8 @@ _TEMPLATES = {
         "{SECRET}{=| = }<{CODE}>",
         '{SECRET}{=| = }"<{CODE}>"',
         "{Secret}{:|| is} <{code}>",
+        "{secret}{=| = |: }<{quad}-{quad}-{quad}>",
+        "{secret}{=| = |: }<{word}#-{word}#-{quad}-{quad}>",
         "<AKIA{XXXXXXXXXXXXXXXX|XXX#XXXXX#XXXX#X}>",
     ),
     None: (
@@ -81,6 +83,11 @@ _TEMPLATES = {
         "{cue}. {Name} {word}",
         "{word} at {word}{| #| ##:##}",
         "@{word}",
+        "{word} at {word} at {word}",
+        "{word}. {X|Is|Was|On|At} {word}. {X|Is|Was|On|At} {word}",
+        "{X X X|X X X X X X X X}",
+        "{Name}, {Name}, {Name}, {Name}{|, Name, Name, Name, Name, Name}",
+        "{Name}. {Name}. {Name}{|. Name. Name. Name. Name}",
     ),
 }
 
@@ -138,10 +145,14 @@ class _Writer:
         return "".join(parts)
 
     def filler(self) -> str:
-        """A few ordinary words, each followed by a space."""
+        """A few ordinary words. Now and then they are all decorated alike, as in menus, headings and advertisements."""
         links = [word for words in LINKS.values() for word in words]
-        forms = ["{word}"] * 12 + ["{word}{,|.|!|*}", "{word}. {Name}", "{WORD}", "{WORD}{!!|,}", *links]
-        return "".join(f"{self.fill(self.random.choice(forms))} " for _ in range(self.random.randint(0, 4)))
+        forms, ending = ["{word}"] * 12 + ["{word}{,|.|!|*}", "{word}. {Name}", "{WORD}", "{WORD}{!!|,}", *links], " "
+        if self.random.random() < 0.25:
+            mark = self.random.choice(string.punctuation)
+            forms = self.random.choice([forms, forms, ["{WORD}{|||,|.}"], ["{Name}", "{word}", "{#|##|####}"]])
+            ending = self.random.choice([f" {mark} ", " | ", f"{mark * self.random.randint(1, 3)} "])
+        return "".join(self.fill(self.random.choice(forms)) + ending for _ in range(self.random.randint(0, 4)))
 
     def example(self) -> Example:
         """Up to three entities or look-alikes among ordinary words."""

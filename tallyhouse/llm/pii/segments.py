@@ -1,4 +1,4 @@
-"""Tokens, the segments of them that might be personal data, and the features of those segments."""
+"""Tokens, their segments of bounded length, and the features of those segments."""
 
 import string
 from dataclasses import dataclass
@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyhouse.llm.arrays import binary_array, covered, expand, offsets_of, scramble
+from tallyhouse.llm.arrays import binary_array, combine, expand, offsets_of, scramble
 from tallyhouse.llm.pii.patterns import LUHN_DOUBLED
 from tallyhouse.llm.words import LETTERS_AND_DIGITS, concatenate
 
@@ -60,18 +60,21 @@ _CASES = 4
 _MARKS = "\n" + string.punctuation
 _FIRST_FORM = _CASES * len(_ROLES)
 _LINE_FEED = _FIRST_FORM + len(_FORMS)
-_KINDS = np.arange(_LINE_FEED + len(_MARKS))
-_IS_TRIGGER = (
-    (_KINDS >= _CASES) & (_KINDS < _CASES * (len(CUES) + 1))
-    | (_KINDS >= _FIRST_FORM) & (_KINDS < _LINE_FEED)
-    | (_KINDS == _LINE_FEED + _MARKS.index("@"))
-)
 _LISTED = {word: _CASES * role for role, words in enumerate(_ROLES) for word in words} | {
     mark: _LINE_FEED + number for number, mark in enumerate(_MARKS)
 }
 _BYTE_CLASSES = bytes(1 if LETTERS_AND_DIGITS[byte] else 2 if chr(byte) in _MARKS else 0 for byte in range(256))
 
-FEATURES = 2**15
+# The templates in order: two of inner tokens, those of a segment's start, those of its end, those of the whole span.
+_FIRST_OPENING, _FIRST_CLOSING, _FIRST_WHOLE, _TEMPLATES = 2, 6 + CONTEXT, 10 + CONTEXT, 16 + CONTEXT
+_SLOT_BITS = 13
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+FEATURES = _TEMPLATES << _SLOT_BITS
+_FEATURE_HASHES = scramble(np.arange(FEATURES)).astype(np.int32)
+
+# For each template of the whole span, all the features that it can give.
+WHOLE_SPAN_FEATURES = np.arange(FEATURES).reshape(_TEMPLATES, -1)[_FIRST_WHOLE:]
 
 
 def _kinds(tokens: pa.Array) -> np.ndarray:
@@ -88,19 +91,23 @@ def _kinds(tokens: pa.Array) -> np.ndarray:
 
 
 def _feature(template: int, *values: np.ndarray) -> np.ndarray:
-    """Hash the small values that a feature template takes into the model's table of weights."""
-    packed = template
-    for value in values:
+    """Hash the values that a feature template takes into its own part of the model's table of weights."""
+    packed = values[0]
+    for value in values[1:]:
         packed = packed * 1024 + value
-    return (scramble(packed) % np.uint64(FEATURES)).astype(np.int64)
+    slots = packed.astype(np.uint64)
+    slots *= _MULTIPLIER
+    slots >>= np.uint64(64 - _SLOT_BITS)
+    return slots.astype(np.int32) + (template << _SLOT_BITS)
+
+
+def _features(first_template: int, templates: list[tuple[np.ndarray, ...]]) -> np.ndarray:
+    return np.stack([_feature(number, *values) for number, values in enumerate(templates, first_template)])
 
 
 @dataclass(frozen=True)
 class Tokens:
-    """Runs of letters and digits, and single punctuation marks and line feeds, as ranges of the bytes in ``source``.
-
-    Only tokens near a *trigger* (a digit, an at sign or a cue) are kept, as no candidate reaches any others.
-    """
+    """Runs of letters and digits, and single punctuation marks and line feeds, as ranges of bytes in ``source``."""
 
     source: bytes
     source_offsets: np.ndarray
@@ -113,17 +120,14 @@ class Tokens:
         """Split some texts; a line feed follows each."""
         source, source_offsets = concatenate(texts)
         classes = np.frombuffer(source.translate(_BYTE_CLASSES), np.uint8)
-        is_boundary = (np.diff(classes, prepend=np.uint8(0)) != 0) | (classes == 2)
-        boundaries = np.append(np.flatnonzero(is_boundary), len(source))
-        filled = np.flatnonzero(classes[boundaries[:-1]])
-        starts, ends = boundaries[filled], boundaries[filled + 1]
+        is_boundary = np.append((np.diff(classes, prepend=np.uint8(0)) != 0) | (classes == 2), True)
+        starts = np.flatnonzero(is_boundary[:-1] & (classes > 0)).astype(np.int32)
+        ends = np.flatnonzero(is_boundary[1:] & (classes > 0)).astype(np.int32) + 1
 
         unspaced = np.frombuffer(source, np.uint8)[classes > 0]
         encoded = binary_array(unspaced, offsets_of(ends - starts)).dictionary_encode()
-        kinds = _kinds(encoded.dictionary.view(pa.large_string()))[encoded.indices.to_numpy()]
-        triggers, reach = np.flatnonzero(_IS_TRIGGER[kinds]), MAX_TOKENS + CONTEXT + 2
-        near = covered((triggers - reach).clip(min=0), (triggers + reach).clip(max=len(kinds)), len(kinds))
-        return cls(source, source_offsets, starts[near], ends[near], kinds[near])
+        kinds = _kinds(encoded.dictionary.view(pa.large_string())).astype(np.int32)[encoded.indices.to_numpy()]
+        return cls(source, source_offsets, starts, ends, kinds)
 
     def __len__(self) -> int:
         return len(self.kinds)
@@ -131,44 +135,65 @@ class Tokens:
     @cached_property
     def _looks(self) -> np.ndarray:
         """Each token's kind together with whether it touches the one before, then line feeds to pad both ends."""
-        touches = self.starts == np.append(-1, np.where(self.kinds == _LINE_FEED, -1, self.ends))[:-1]
-        return np.append(2 * self.kinds + (touches & (self.kinds != _LINE_FEED)), [2 * _LINE_FEED] * CONTEXT)
-
-    def candidates(self) -> tuple[np.ndarray, np.ndarray]:
-        """The first token and the end of every segment within a line that holds a trigger or closely follows one."""
-        places = np.arange(len(self))
-        triggers = np.append(np.flatnonzero(_IS_TRIGGER[self.kinds]), len(self))
-        line_ends = np.append(np.flatnonzero(self.kinds == _LINE_FEED), len(self))
-        shortest = np.maximum(triggers[np.searchsorted(triggers, places - CONTEXT)], places) + 1
-        longest = np.minimum(line_ends[np.searchsorted(line_ends, places)], places + MAX_TOKENS)
-        firsts, extra = expand((longest - shortest + 1).clip(min=0))
-        return firsts, shortest[firsts] + extra
+        in_line = self.kinds != _LINE_FEED
+        touches = np.append(False, (self.starts[1:] == self.ends[:-1]) & in_line[1:] & in_line[:-1])
+        return np.pad(2 * self.kinds + touches, (0, CONTEXT), constant_values=2 * _LINE_FEED)
+
+    @cached_property
+    def _line_ends(self) -> np.ndarray:
+        return np.flatnonzero(self.kinds == _LINE_FEED)
+
+    def candidates(self, places: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The first token and the end of every bounded segment within a line, or of those that start at ``places``."""
+        places = np.arange(len(self)) if places is None else places
+        rest_of_line = self._line_ends[np.searchsorted(self._line_ends, places)] - places
+        owners, extra = expand(np.minimum(rest_of_line, MAX_TOKENS))
+        return places[owners], places[owners] + extra + 1
 
     @cached_property
     def inner_features(self) -> np.ndarray:
         """Two rows of features that a token adds to any segment that it continues: itself, and with the one before."""
-        looks, before = self._looks[: len(self)], self._looks[np.arange(len(self)) - 1]
-        return np.stack([_feature(1, looks), _feature(2, before // 2, looks)])
+        looks, before = self._looks[: len(self)], np.roll(self._looks, 1)[: len(self)]
+        return _features(0, [(looks,), (before // 2, looks)])
 
     @cached_property
     def _digits(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The digits before each token's start and end, and running Luhn sums for either parity of the last digit."""
         values = np.frombuffer(self.source, np.uint8) - np.uint8(ord("0"))
-        places = np.flatnonzero(values < 10)
-        parities = np.arange(len(places)) % 2
-        plain, doubled = values[places], np.take(LUHN_DOUBLED, values[places])
-        sums = [offsets_of(np.where(parities == last, plain, doubled)) for last in (0, 1)]
-        return np.searchsorted(places, self.starts), np.searchsorted(places, self.ends), np.stack(sums)
+        plain = values[values < 10]
+        is_odd, doubled = np.arange(len(plain)) % 2 == 1, np.array(LUHN_DOUBLED, np.uint8)[plain]
+        sums = [(offsets_of(np.where(is_odd == last, plain, doubled)) % 10).astype(np.int8) for last in (0, 1)]
+        before = np.cumsum(np.append(False, values < 10), dtype=np.int32)
+        return before[self.starts], before[self.ends], np.stack(sums)
 
     @cached_property
     def _outlines(self) -> np.ndarray:
         """Running sums of the hashes of neighbouring kinds; a difference of two identifies a segment's whole shape."""
-        return offsets_of(scramble(self.inner_features[1]).view(np.int64))
+        return np.cumsum(_FEATURE_HASHES[self.inner_features[1]], dtype=np.int32)
+
+    def surroundings(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One of some tokens for each way in which they and their neighbours look, and each token's among those."""
+        around = combine(self._looks[places + shift].astype(np.uint64) for shift in range(-CONTEXT, 3))
+        distinct = pa.array(around).dictionary_encode()
+        examples, alike = np.empty(len(distinct.dictionary), np.int64), distinct.indices.to_numpy().astype(np.int64)
+        examples[alike] = places
+        return examples, alike
+
+    def opening_features(self, firsts: np.ndarray) -> np.ndarray:
+        """Rows of features that a segment has by where it starts."""
+        first, *before = (self._looks[firsts - distance] for distance in range(CONTEXT + 1))
+        pairs = [(before[0], first), (before[1] // 2, before[0] // 2)]
+        return _features(_FIRST_OPENING, [(0 * first,), (first,), *pairs, *((looks // 2,) for looks in before)])
+
+    def closing_features(self, ends: np.ndarray) -> np.ndarray:
+        """Rows of features that a segment has by where it ends."""
+        last_kind, after, next_after = self.kinds[ends - 1], self._looks[ends], self._looks[ends + 1]
+        return _features(_FIRST_CLOSING, [(last_kind,), (after,), (last_kind, after), (after, next_after)])
 
     def segment_features(self, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Rows of features of each segment: its edges, its surroundings, and properties of the span as a whole."""
-        looks, lasts = self._looks, ends - 1
-        first_kind, last_kind, size = looks[firsts] // 2, looks[lasts] // 2, ends - firsts
+        lasts = ends - 1
+        first_kind, last_kind, size = self.kinds[firsts], self.kinds[lasts], ends - firsts
         digits_before, digits_through, luhn_sums = self._digits
         low, high = digits_before[firsts], digits_through[lasts]
         parity, digits = (high - 1) % 2, (high - low).clip(max=35)
@@ -176,20 +201,12 @@ class Tokens:
         checks_out = (luhn_sums[parity, high] - luhn_sums[parity, low]) % 10 == 0
         length = np.log2(self.ends[lasts] - self.starts[firsts]) * 3
         templates = [
-            (0 * size,),
-            (looks[firsts],),
-            (last_kind,),
-            (looks[ends],),
-            (last_kind, looks[ends]),
-            (looks[ends], looks[ends + 1]),
-            (looks[firsts - 1], looks[firsts]),
-            (looks[firsts - 2] // 2, looks[firsts - 1] // 2),
-            *((looks[firsts - distance] // 2,) for distance in range(1, CONTEXT + 1)),
             (size,),
             (digits,),
             (length.astype(np.int64),),
             (is_card_sized * (1 + checks_out),),
             (first_kind, last_kind),
-            (first_kind, self._outlines[ends] - self._outlines[firsts + 1]),
+            (first_kind, self._outlines[lasts] - self._outlines[firsts]),
         ]
-        return np.stack([_feature(number, *values) for number, values in enumerate(templates, start=3)])
+        whole = _features(_FIRST_WHOLE, templates)
+        return np.concatenate([self.opening_features(firsts), self.closing_features(ends), whole])

@@ -8,20 +8,26 @@ zero. Dynamic programming over segments chooses all boundaries and kinds togethe
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 
+from tallyhouse.llm.arrays import covered, offsets_of
 from tallyhouse.llm.optimizer import Adam
 from tallyhouse.llm.pii.patterns import KINDS, Span
-from tallyhouse.llm.pii.segments import FEATURES, MAX_TOKENS, Tokens
+from tallyhouse.llm.pii.segments import FEATURES, MAX_TOKENS, WHOLE_SPAN_FEATURES, Tokens
 from tallyhouse.llm.words import code_points_before
 
 Example = tuple[str, Sequence[Span]]
 Entity = tuple[int, int, int]
 
-_SEGMENTS_AT_ONCE = 2**15
+_TOKENS_AT_ONCE = 2**13
+
+# In training, a segment that touches no entity gets this head start, so it learns to lose by a wide margin
+# (Gimpel and Smith, 2010). Ordinary text then raises no alarm, and is ruled out early.
+_MARGIN = 7.0
 
 
 @dataclass(frozen=True)
@@ -42,18 +48,48 @@ class SemiCRF:
         inner = running.take(ends - 1 - low, 0) - running.take(firsts - low, 0)
         return inner + sum(self.weights.take(row, 0) for row in features)
 
-    def _contenders(self, tokens: Tokens) -> Iterator[tuple[int, int, int, float]]:
+    @cached_property
+    def _most_help(self) -> np.ndarray:
+        """What the most favourable neighbours add to an entity of each kind."""
+        return self.transitions.max(axis=0).clip(min=0) + self.transitions.max(axis=1).clip(min=0)
+
+    @cached_property
+    def _headroom(self) -> np.ndarray:
+        """The most that its neighbours and the features of its whole span add, with room for rounding."""
+        return self._most_help + self.weights[WHOLE_SPAN_FEATURES].max(axis=1).sum(axis=0) + 0.1
+
+    def _promising(self, tokens: Tokens, low: int) -> tuple[np.ndarray, np.ndarray]:
+        """The segments that start in one block of tokens, less those that the weights themselves rule out.
+
+        But for the features of the whole span, a score is a term of the start plus a term of the end. So a bound for
+        all segments that start at a token takes only a sliding maximum.
+        """
+        places, alike = tokens.surroundings(np.arange(low, min(low + _TOKENS_AT_ONCE + MAX_TOKENS, len(tokens))))
+        parts = tokens.inner_features[:, places], tokens.opening_features(places), tokens.closing_features(places + 1)
+        inner, opening, closing = (self.weights[rows].sum(axis=0).T.copy() for rows in parts)
+        running = np.cumsum(inner.astype(np.float64).take(alike, 1), axis=1).astype(np.float32)
+        by_start = (opening + self._headroom[:, None]).take(alike, 1) - running
+        by_end = closing.take(alike, 1) + running
+
+        best_end = np.pad(by_end, ((0, 0), (0, 2 * MAX_TOKENS)), constant_values=-np.inf)
+        for reach in (1 << doubling for doubling in range((MAX_TOKENS - 1).bit_length())):
+            best_end = np.maximum(best_end[:, :-reach], best_end[:, reach:])
+        bounds = (by_start + best_end[:, : len(alike)]).max(axis=0)
+        firsts, ends = tokens.candidates(low + np.flatnonzero(bounds[:_TOKENS_AT_ONCE] > 0))
+        is_promising = (by_start.take(firsts - low, 1) + by_end.take(ends - 1 - low, 1)).max(axis=0) > 0
+        return firsts[is_promising], ends[is_promising]
+
+    def contenders(self, tokens: Tokens) -> Iterator[tuple[int, int, int, float]]:
         """The entities that could be in the best labelling, with their scores, by first token.
 
         Leaving any other outside would raise the score, even between the most favourable neighbours.
         """
-        most_help = self.transitions.max(axis=0).clip(min=0) + self.transitions.max(axis=1).clip(min=0)
-        all_firsts, all_ends = tokens.candidates()
-        for start in range(0, len(all_firsts), _SEGMENTS_AT_ONCE):
-            firsts, ends = (places[start : start + _SEGMENTS_AT_ONCE] for places in (all_firsts, all_ends))
-            scores = self.score(tokens, firsts, ends, tokens.segment_features(firsts, ends))
-            rows, kinds = np.nonzero(scores + most_help > 0)
-            yield from zip(*(column.tolist() for column in (firsts[rows], ends[rows], kinds, scores[rows, kinds])))
+        for low in range(0, len(tokens), _TOKENS_AT_ONCE):
+            firsts, ends = self._promising(tokens, low)
+            if len(firsts):
+                scores = self.score(tokens, firsts, ends, tokens.segment_features(firsts, ends))
+                rows, kinds = np.nonzero(scores + self._most_help > 0)
+                yield from zip(*(column.tolist() for column in (firsts[rows], ends[rows], kinds, scores[rows, kinds])))
 
     def decode(self, tokens: Tokens) -> list[Entity]:
         """The first token, end and kind of each entity in the best labelling, by the Viterbi algorithm.
@@ -66,7 +102,7 @@ class SemiCRF:
         def best(*paths: tuple) -> tuple:
             return max(paths, key=lambda path: path[0])
 
-        for first, end, kind, score in self._contenders(tokens):
+        for first, end, kind, score in self.contenders(tokens):
             for passed in [place for place in ending if place < first]:
                 settled = best(settled, *ending.pop(passed).values())
             adjacent = [(total + transitions[last][kind], chain) for last, (total, chain) in ending[first].items()]
@@ -140,11 +176,15 @@ class _Batch:
             for owner, kind, start, end in labelled
             if (owner, start, end) in rows
         )
+        chosen = [row for row, _ in self.entities]
+        labelled_before = offsets_of(covered(self.firsts[chosen], self.ends[chosen], len(self.tokens)))
+        self.is_harmless = labelled_before[self.firsts] == labelled_before[self.ends]
 
     def gradient(self, model: SemiCRF) -> np.ndarray:
         """The gradient of the negative log-likelihood: expected feature counts less those of the labels."""
+        scores = model.score(self.tokens, self.firsts, self.ends, self.features)
         potentials = np.zeros(self.shape)
-        potentials[self.cells] = np.exp(model.score(self.tokens, self.firsts, self.ends, self.features).clip(-60, 60))
+        potentials[self.cells] = np.exp((scores + _MARGIN * self.is_harmless[:, None]).clip(-60, 60))
         marginals, moves = expectations(potentials, model.transitions)
         surplus = marginals[self.cells]
         for row, kind in self.entities:
@@ -165,7 +205,10 @@ class _Batch:
 
 
 def fit_semi_crf(examples: Sequence[Example], epochs: int = 3, batch_size: int = 50, rate: float = 0.15) -> SemiCRF:
-    """Maximise the likelihood of the labelled spans of short texts. Spans that are no candidate are skipped."""
+    """Maximise the likelihood of the labelled spans of short texts.
+
+    A span is skipped if it cannot be an entity: if it cuts a token, crosses a line, or has over ``MAX_TOKENS``.
+    """
     # Slightly negative weights make "no entity" the likeliest labelling of anything that training never shows.
     model = SemiCRF(np.full((FEATURES + len(KINDS), len(KINDS)), -0.3, np.float32))
     optimizer = Adam(model.weights)
