@@ -90,7 +90,7 @@ class FMIndex:
         return self.transform.smaller[symbols] + self.transform.rank(symbols, intervals)
 
     def matching_statistics(
-        self, stream: np.ndarray, ends: np.ndarray, limit: int, min_count: int = 1
+        self, stream: np.ndarray, ends: np.ndarray, limit: int | np.ndarray, min_count: int = 1
     ) -> tuple[np.ndarray, np.ndarray]:
         """The longest match that stops at each of the ``ends``, followed back for up to ``limit`` symbols.
 
@@ -99,10 +99,12 @@ class FMIndex:
         """
         lengths, rows = np.zeros((2, len(ends)), np.int64)
         queries, intervals = np.arange(len(ends)), np.repeat([[0], [self._size]], len(ends), axis=1)
-        for length in range(1, limit + 1):
+        limits = np.broadcast_to(limit, len(ends))
+        for length in range(1, limits.max(initial=0) + 1):
             places = ends[queries] - length
             intervals = self.extend_left(stream[places], intervals)
-            matched = np.flatnonzero((intervals[1] - intervals[0] >= min_count) & (places >= 0))
+            is_allowed = (places >= 0) & (limits[queries] >= length)
+            matched = np.flatnonzero((intervals[1] - intervals[0] >= min_count) & is_allowed)
             queries, intervals = queries[matched], intervals.take(matched, 1)
             lengths[queries], rows[queries] = length, intervals[0]
         return lengths, rows

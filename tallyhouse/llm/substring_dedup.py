@@ -4,12 +4,13 @@ Streaming every document through every shard would take quadratic time, so shard
 
 1. A window's *anchor* is the smallest hash among its phrases, so equal windows have equal anchors. Consecutive
    windows with one anchor form a *passage*. A passage whose anchor occurs nowhere else repeats nothing.
-2. The other passages go to the shard of their anchor. Verbatim copies travel as one, with their earliest place, and
-   the passages of a crowded anchor are dealt out window by window.
-3. Each shard indexes its passages and streams them through the index. Where the matching statistics reach the
-   window's length, the text is a repeat everywhere but at its earliest place.
+2. The other passages go to the shard of their anchor. Verbatim copies travel as one row, with their number and their
+   earliest place, and the passages of a crowded anchor are dealt out window by window.
+3. Each shard indexes its passages and streams them through the index: once for the earliest place, and once for all
+   later copies. It reports the intervals in which the matching statistics reach the window's length with an earlier
+   occurrence. Those intervals go back to the documents, and nothing else is removed.
 
-Hashes only decide where text meets. Equality is decided on the words, so the result is exact.
+Short hashes only decide where text meets. Equality is decided on the words, and passages are named by 128 bits.
 """
 
 from functools import partial
@@ -19,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from tallyhouse.errors import SetupError
 from tallyhouse.llm.arrays import (
@@ -36,9 +38,12 @@ from tallyhouse.llm.fm_index import FMIndex
 from tallyhouse.llm.storage import distill
 from tallyhouse.llm.tasks import Columns, map_chunks, map_shards, per_text, shard_count
 from tallyhouse.llm.words import Words, split_words
+from tallyhouse.operators.keyed import look_up
 from tallyhouse.runtime.scratch import materialize
 
 _RUN = f"doc {KEY_TYPE}, start int, windows int"
+_PASSAGE = f"text string, name binary, doc {KEY_TYPE}, start int"
+_REPORT = f"name binary, doc {KEY_TYPE}, origin int, start int, windows int"
 _RESULT = "text string, n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
 
 
@@ -83,69 +88,116 @@ def _unnest(runs: pa.ListArray, words: Words) -> tuple[np.ndarray, np.ndarray, n
 def _cut_passages(chunk: pa.RecordBatch, window: int) -> Columns:
     words = split_words(chunk["text"])
     owners, starts, ends = _unnest(chunk["suspects"], words)
+    texts = words.phrases(starts, ends + window - 1)
     return {
         "anchor": chunk["suspects"].flatten().field("anchor"),
-        "text": words.phrases(starts, ends + window - 1),
+        "text": texts,
+        "name": list(map(xxh3_128_digest, texts)),
         "doc": chunk["doc"].take(owners),
         "start": starts - words.offsets[owners],
     }
 
 
-def _earliest(passages: DataFrame, *keys: str) -> DataFrame:
-    return passages.groupBy(*keys).agg(F.min(F.struct("doc", "start")).alias("place")).select(*keys, "place.*")
+def _combined(passages: DataFrame, *keys: str) -> DataFrame:
+    """One row for all ``copies`` of a text, with the earliest place."""
+    copies = F.sum("copies") if "copies" in passages.columns else F.count("*")
+    combined = passages.groupBy(*keys).agg(copies.alias("copies"), F.min(F.struct("doc", "start")).alias("place"))
+    return combined.select(*keys, "copies", "place.*")
 
 
-def _route(passages: DataFrame, window: int, max_crowd: int, shard_bytes: int) -> DataFrame:
-    """Give distinct passages a ``shard``, so that equal windows meet and no shard is much larger than another."""
+def _cut_windows(chunk: pa.RecordBatch, window: int) -> Columns:
+    """Each window of some passages as a passage of its own, which knows the ``whole`` and its ``shift`` there."""
+    words = split_words(chunk["text"])
+    owners, starts = words.windows(window)
+    texts, shifts = words.phrases(starts, starts + window), starts - words.offsets[owners]
+    return {
+        "text": texts,
+        "name": list(map(xxh3_128_digest, texts)),
+        "doc": chunk["doc"].take(owners),
+        "start": chunk["start"].to_numpy()[owners] + shifts,
+        "copies": chunk["copies"].take(owners),
+        "whole": _names(chunk["text"]).take(owners),
+        "shift": shifts,
+    }
+
+
+def _names(texts: pa.Array) -> pa.Array:
+    return pa.array(map(xxh3_128_digest, texts.cast(pa.binary()).to_pylist()), pa.binary(), size=len(texts))
+
+
+def _route(distinct: DataFrame, window: int, max_crowd: int, shard_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Give passages a ``shard``, so that equal windows meet and no shard is much larger than another.
+
+    The second table lists the windows into which the passages of crowded anchors were cut for that.
+    """
     is_crowded = F.col("passages") > max_crowd
     sizes = F.count("*").alias("passages"), F.sum(F.octet_length("text")).alias("bytes")
-    anchors = materialize(passages.groupBy("anchor").agg(*sizes))
-    crowded = materialize(anchors.where(is_crowded).select("anchor", is_crowded.alias("is_crowded")))
+    anchors = materialize(distinct.groupBy("anchor").agg(*sizes))
+    crowded = materialize(anchors.where(is_crowded).select("anchor"))
     total_bytes = anchors.agg(F.sum(F.col("bytes") * F.when(is_crowded, window).otherwise(1))).first()[0] or 0
 
-    marked = passages.join(crowded, "anchor", "left")
-    marked = marked.withColumn("words", F.when(F.col("is_crowded"), F.split("text", " ")))
-    firsts = F.sequence(F.lit(1), F.array_size("words") - window + 1)
-    windows = F.transform(firsts, lambda first: F.array_join(F.slice("words", first, window), " "))
-    parts = F.posexplode(F.coalesce(windows, F.array("text"))).alias("shift", "text")
-    dealt = marked.select("anchor", "is_crowded", "doc", "start", parts)
+    def sharded(passages: DataFrame, address: str) -> DataFrame:
+        shard = F.pmod(F.xxhash64(address), F.lit(shard_count(distinct, total_bytes, shard_bytes)))
+        return passages.select("text", shard.alias("shard"), "copies", "doc", "start")
 
-    address = F.when(F.col("is_crowded"), F.xxhash64("text")).otherwise(F.xxhash64("anchor"))
-    shard = F.pmod(address, F.lit(shard_count(passages, total_bytes, shard_bytes)))
-    return _earliest(dealt.withColumns({"shard": shard, "start": F.col("start") + F.col("shift")}), "text", "shard")
+    to_cut, whole = (look_up(distinct, crowded, ["anchor"], how) for how in ("left_semi", "left_anti"))
+    schema = f"{_PASSAGE}, copies long, whole binary, shift int"
+    windows = materialize(map_chunks(to_cut, partial(_cut_windows, window=window), schema))
+    return sharded(whole, "anchor").union(_combined(sharded(windows, "text"), "text", "shard")), windows
 
 
 def _search_shard(shard: pa.Table, window: int) -> Columns:
-    """The runs of windows in a shard's passages that repeat nothing earlier."""
+    """Runs of repeated ``windows`` from a ``start`` within a passage that is first found at ``doc`` and ``origin``.
+
+    A report without a ``name`` is meant for that place, and one with the passage's name for all its later copies.
+    """
     places = shard.select(["doc", "start"]).flatten()
     ids = places["doc.doc_id"]
     keys = places["start"], places["doc.text_hash"], ids.fill_null(0), pc.is_valid(ids)
-    shard = shard.take(np.lexsort([key.to_numpy() for key in keys]))
+    shard = shard.take(np.lexsort([key.to_numpy() for key in keys])).combine_chunks().to_batches()[0]
 
-    words = split_words(shard["text"].combine_chunks())
+    words, origins = split_words(shard["text"]), shard["start"].to_numpy()
     # Symbol 1 stands between passages, so that no match runs from one into the next.
     text = np.insert(words.codes + 2, words.offsets[1:], 1)
-    owners, starts = words.windows(window)
-    lengths, rows = FMIndex(text).matching_statistics(text, starts + owners + window, window, min_count=2)
-
-    is_original = lengths < window
-    matches = np.flatnonzero(~is_original)
-    is_original[matches[np.unique(rows[matches], return_index=True)[1]]] = True
-
-    owners, starts = owners[is_original], starts[is_original]
-    heads = np.flatnonzero(run_starts(starts + owners - np.arange(len(starts))))
+    index, (owners, starts) = FMIndex(text), words.windows(window)
+
+    # The index holds each passage's earliest place, so there a window must be found twice, and not for the first time.
+    lengths, rows = index.matching_statistics(text, starts + owners + window, window, min_count=2)
+    matches = np.flatnonzero(lengths >= window)
+    repeats = np.delete(matches, np.unique(rows[matches], return_index=True)[1])
+    heads = np.flatnonzero(run_starts(starts[repeats] + owners[repeats] - np.arange(len(repeats))))
+    firsts, sizes = owners[repeats[heads]], np.diff(heads, append=len(repeats))
+
+    # It does not hold the copies, so for them any match counts, and one search serves all of a passage's windows.
+    copied = np.flatnonzero(shard["copies"].to_numpy() > 1)
+    matched, _ = index.matching_statistics(text, words.offsets[copied + 1] + copied, words.counts[copied])
+    copied, matched = copied[matched >= window], matched[matched >= window]
     return {
-        "doc": shard["doc"].take(owners[heads]),
-        "start": shard["start"].to_numpy()[owners[heads]] + starts[heads] - words.offsets[owners[heads]],
-        "windows": np.diff(heads, append=len(starts)),
+        "name": pa.concat_arrays([pa.nulls(len(firsts), pa.binary()), _names(shard["text"].take(copied))]),
+        "doc": shard["doc"].take(np.append(firsts, copied)),
+        "origin": origins[np.append(firsts, copied)],
+        "start": np.append(starts[repeats[heads]] - words.offsets[firsts], words.counts[copied] - matched),
+        "windows": np.append(sizes, matched - window + 1),
     }
 
 
-def _remove(texts: pa.Array, suspects: pa.ListArray, originals: pa.ListArray, window: int) -> Columns:
+def _deliver(reports: DataFrame, places: DataFrame, windows: DataFrame) -> DataFrame:
+    """For each document, the list of the ``repeats`` that the shards reported at its ``places``."""
+    at_earliest = reports.where("name is null").selectExpr("doc", "origin + start as start", "windows")
+    in_copies = reports.dropna(subset="name").withColumnsRenamed({"doc": "first_doc", "start": "offset"})
+    as_wholes = look_up(windows.select("name", "whole", "shift"), in_copies, ["name"], "inner")
+    as_wholes = as_wholes.drop("name").withColumnRenamed("whole", "name")
+    by_name = in_copies.withColumn("shift", F.lit(0)).unionByName(as_wholes)
+    copies = look_up(places.withColumn("draw", F.xxhash64("doc")), by_name, ["name"], "inner")
+    later = copies.where("doc <> first_doc or start + shift <> origin")
+    runs = at_earliest.union(later.selectExpr("doc", "start + shift + offset", "windows"))
+    return runs.groupBy("doc").agg(F.collect_list(F.struct("start", "windows")).alias("repeats"))
+
+
+def _remove(texts: pa.Array, runs: pa.ListArray, window: int) -> Columns:
     words = split_words(texts)
-    is_suspect, is_original = (covered(*_unnest(runs, words)[1:], len(words)) for runs in (suspects, originals))
-    repeats = np.flatnonzero(is_suspect & ~is_original)
-    is_removed = covered(repeats, repeats + window, len(words))
+    _, firsts, run_ends = _unnest(runs, words)
+    is_removed = covered(firsts, run_ends + window - 1, len(words))
 
     removed = np.flatnonzero(is_removed)
     heads = np.flatnonzero(run_starts(removed + words.owners[removed] - np.arange(len(removed))))
@@ -181,14 +233,11 @@ def drop_repeated_passages(
 
     def steps() -> DataFrame:
         suspects = distill(spark, lambda: _suspect_runs(texts, window))
-        cut = partial(_cut_passages, window=window)
-        passages = map_chunks(texts.join(suspects, "doc"), cut, f"anchor long, text string, doc {KEY_TYPE}, start int")
-        routed = _route(materialize(_earliest(passages, "anchor", "text")), window, max_crowd, shard_bytes)
-        runs = map_shards(routed, partial(_search_shard, window=window), _RUN)
-        listed = F.collect_list(F.struct("start", "windows")).alias("originals")
-        originals = materialize(runs.groupBy("doc").agg(listed))
-        unanchored = F.transform("suspects", lambda run: run.dropFields("anchor"))
-        return suspects.withColumn("suspects", unanchored).join(originals, "doc", "left")
+        cut = map_chunks(texts.join(suspects, "doc"), partial(_cut_passages, window=window), f"anchor long, {_PASSAGE}")
+        passages = materialize(cut)
+        routed, windows = _route(materialize(_combined(passages, "anchor", "text")), window, max_crowd, shard_bytes)
+        reports = materialize(map_shards(routed, partial(_search_shard, window=window), _REPORT))
+        return _deliver(reports, passages.select("name", "doc", "start"), windows)
 
     rows = attach(docs, distill(spark, steps))
-    return restore(rows, **per_text(rows, partial(_remove, window=window), _RESULT, "suspects", "originals"))
+    return restore(rows, **per_text(rows, partial(_remove, window=window), _RESULT, "repeats"))

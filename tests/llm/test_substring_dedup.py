@@ -1,7 +1,12 @@
 """Substring de-duplication, against remembering every window."""
 
+from unittest.mock import patch
+
+import numpy as np
 import pytest
 
+from tallyhouse.llm import substring_dedup
+from tallyhouse.llm.fm_index import FMIndex
 from tallyhouse.llm.substring_dedup import drop_repeated_passages
 from tests.llm.corpus import assert_passes_through, documents, in_order, odd_rows, prose, rows_of, words_of
 
@@ -50,3 +55,16 @@ def test_what_stays_keeps_its_spacing_and_spans_are_reported(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert drop_repeated_passages(documents(spark, [])).collect() == []
+
+
+def test_a_search_that_finds_nothing_removes_nothing(spark, monkeypatch):
+    def blind_search(shard, window):
+        def find_nothing(index, stream, ends, *_, **__):
+            return np.zeros((2, len(ends)), np.int64)
+
+        with patch.object(FMIndex, "matching_statistics", find_nothing):
+            return substring_dedup._search_shard(shard, window)
+
+    monkeypatch.setattr(substring_dedup, "_search_shard", blind_search)
+    docs = documents(spark, [(number, f"{prose(number, number)} {prose(0, 90)}") for number in range(9)])
+    assert rows_of(drop_repeated_passages(docs, max_crowd=2), "n_removed") == [(0,)] * 9
