@@ -17,6 +17,7 @@ from tallyhouse.llm.archives.records import format_index_line, format_record
 from tallyhouse.llm.storage import create_file, qualify, working_space
 from tallyhouse.llm.tasks import Columns, chunks, map_partitions
 from tallyhouse.operators.cleaning import require_columns
+from tallyhouse.operators.keyed import look_up
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.sources.formats import write_files
 
@@ -94,7 +95,7 @@ def write_packages(
     with working_space(spark):
         eligible = rows.where(F.octet_length("payload") >= min_revisit_bytes)
         groups = eligible.groupBy("digest").agg(F.max("page_id").alias("original_id"), F.count("*").alias("copies"))
-        marked = rows.join(materialize(groups.where("copies > 1").drop("copies")), "digest", "left")
+        marked = look_up(rows, materialize(groups.where("copies > 1").drop("copies")), ["digest"])
         marked = marked.withColumn("is_revisit", F.expr("original_id is not null and not page_id <=> original_id"))
         write_files(map_partitions(marked, write, _PACKAGES), f"{folder}/{PACKAGE_LIST}", "parquet")
     return spark.read.schema(_PACKAGES).parquet(f"{folder}/{PACKAGE_LIST}")

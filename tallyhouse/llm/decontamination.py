@@ -5,6 +5,7 @@ Each window of a benchmark item is a set of shingles with their positions. A str
 the corpus. Length and position then rule out most candidates, and the others are verified word by word.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -14,17 +15,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import SetupError
-from tallyhouse.llm.arrays import expand, offsets_of, sliding_hashes, struct_lists
-from tallyhouse.llm.documents import attach, keyed_texts, restore
+from tallyhouse.llm.arrays import expand, offsets_of, sliding_hashes
+from tallyhouse.llm.documents import KEY_TYPE, attach, keyed_texts, restore
 from tallyhouse.llm.storage import distill
-from tallyhouse.llm.tasks import Columns, map_chunks, per_text
+from tallyhouse.llm.tasks import Columns, chunks, map_chunks, map_partitions
 from tallyhouse.llm.words import LETTERS_AND_DIGITS, Words, split_words
 from tallyhouse.operators.cleaning import require_columns
+from tallyhouse.operators.keyed import look_up
 from tallyhouse.runtime.scratch import materialize
 
 _MAX_SIEVE_SLOTS = 2**21
 _SIEVE_SHIFTS = (40, 46, 52, 58)
-_PROBES = "n_words long, probes array<struct<shingle: long, position: long, context_start: long, context: string>>"
+_PROBES = f"doc {KEY_TYPE}, n_words long, shingle long, position long, context_start long, context string"
+_PROBE_FIELDS = ("shingle", "position", "context_start", "context")
+_PROBES_AT_ONCE = 2**14
 
 
 @dataclass(frozen=True)
@@ -67,7 +71,7 @@ class _Sieve:
         return cls(slots, widths)
 
     def sift(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The first word and the hash of each shingle that may be wanted, in the order of the text."""
+        """The first word and the hash of each shingle that may be wanted."""
         hashes, found = words.hashes(), [np.empty((2, 0), np.int64)]
         for width in self.widths:
             shingles = sliding_hashes(hashes, width).view(np.int64)
@@ -76,8 +80,7 @@ class _Sieve:
             starts = starts[words.owners[starts] == words.owners[starts + width - 1]]
             found.append(np.stack([starts, shingles[starts]]))
         starts, shingles = np.concatenate(found, axis=1)
-        in_order = np.argsort(starts)
-        return starts[in_order], shingles[in_order]
+        return starts, shingles
 
 
 def _words(texts: pa.Array) -> Words:
@@ -123,21 +126,32 @@ def _prefixes(texts: DataFrame, windows: DataFrame, rules: ContaminationRules) -
     return ordered.select("window", "size", "width", "needed", F.inline(prefix)).where(F.isnotnull("frequency"))
 
 
-def _probe(texts: pa.Array, sieve: _Sieve, window: int) -> Columns:
-    """Each place where a prefix shingle may stand, with all the words that a window through it could cover."""
-    words = _words(texts)
-    places, shingles = sieve.sift(words)
-    owners = words.owners[places]
-    firsts = words.offsets[owners]
-    starts, ends = np.maximum(places - window + 1, firsts), np.minimum(places + window, words.offsets[owners + 1])
-    probes = {"shingle": shingles, "position": places - firsts, "context_start": starts - firsts}
-    context = pa.array(words.phrases(starts, ends), pa.string())
-    return {"n_words": words.counts, "probes": struct_lists(owners, len(texts), **probes, context=context)}
+def _probe(batches: Iterator[pa.RecordBatch], sieve: _Sieve, window: int) -> Iterator[Columns]:
+    """A row for each text, and one for each place where a prefix shingle may stand.
+
+    That one has the ``shingle``, and all the words that a window through it could cover.
+    """
+    for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
+        words = _words(chunk["text"])
+        yield {"doc": chunk["doc"], "n_words": words.counts, **dict.fromkeys(_PROBE_FIELDS, pa.nulls(len(chunk)))}
+        all_places, shingles = sieve.sift(words)
+        for part in (slice(first, first + _PROBES_AT_ONCE) for first in range(0, len(shingles), _PROBES_AT_ONCE)):
+            places = all_places[part]
+            owners = words.owners[places]
+            firsts, lasts = words.offsets[owners], words.offsets[owners + 1]
+            starts, ends = np.maximum(places - window + 1, firsts), np.minimum(places + window, lasts)
+            probes = zip(_PROBE_FIELDS, (shingles[part], places - firsts, starts - firsts, words.phrases(starts, ends)))
+            yield {"doc": chunk["doc"].take(owners), "n_words": words.counts[owners], **dict(probes)}
+
+
+def _look_up_by(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """An inner join in which the rows of a crowded key are dealt out by their document too."""
+    return look_up(rows.withColumn("draw", F.xxhash64("doc")), table, [key], "inner")
 
 
 def _verified(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Every occurrence of a window: ``doc``, ``window``, and its ``start`` and ``end`` in words."""
-    candidates = probes.join(prefixes, "shingle").withColumn("start", F.col("position") - F.col("offset"))
+    candidates = _look_up_by(probes, prefixes, "shingle").withColumn("start", F.col("position") - F.col("offset"))
     fitting = candidates.where("size <= n_words and start between 0 and n_words - size")
     aligned = fitting.withColumns(
         {
@@ -165,14 +179,15 @@ def _findings(docs: DataFrame, benchmark: DataFrame, rules: ContaminationRules)
     windows = materialize(map_chunks(items, partial(_cut_windows, rules=rules), schema))
     prefixes = materialize(_prefixes(texts, windows, rules))
 
-    probe = per_text(texts, partial(_probe, sieve=_Sieve.of(prefixes), window=rules.window), _PROBES)
-    probed = materialize(texts.withColumns(probe).drop("text"))
-    hits = materialize(_verified(probed.select("doc", "n_words", F.inline("probes")), prefixes))
+    probe = partial(_probe, sieve=_Sieve.of(prefixes), window=rules.window)
+    probed = materialize(map_partitions(texts, probe, _PROBES))
+    hits = materialize(_verified(probed.where("shingle is not null"), prefixes))
 
     spans = hits.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    sources = hits.select("doc", "window").distinct().join(windows.select("window", "item_id"), "window")
+    sources = _look_up_by(hits.select("doc", "window").distinct(), windows.select("window", "item_id"), "window")
     item_ids = sources.groupBy("doc").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    rows = probed.drop("probes").join(materialize(spans.join(item_ids, "doc")), "doc", "left")
+    rows = probed.where("shingle is null").drop(*_PROBE_FIELDS)
+    rows = rows.join(materialize(spans.join(item_ids, "doc")), "doc", "left")
     rows = rows.withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "item_ids")})
     rows = rows.withColumn("n_hit", _words_covered(F.col("spans")))
     is_much = 100 * F.col("n_hit") >= rules.contaminated_percent * F.col("n_words")

@@ -6,7 +6,7 @@ Distinct fingerprints are joined on each such choice of blocks, and the Hamming
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import combinations, repeat
+from itertools import chain, combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ from tallyhouse.llm.words import split_words
 from tallyhouse.runtime.scratch import materialize
 
 _SEED = 42
+_SHINGLES_AT_ONCE = 2**16
 _ALL_BITS = -1
 _LANE_MASK = np.uint64(2**32 + 1)
 
@@ -32,8 +33,10 @@ _LANE_MASK = np.uint64(2**32 + 1)
 def _fingerprint(texts: pa.Array, shingle_words: int) -> Columns:
     words = split_words(texts, lower=True)
     owners, starts = words.windows(shingle_words, keep_short=True)
-    shingles = words.phrases(starts, np.minimum(starts + shingle_words, words.offsets[owners + 1]))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), np.uint64, len(shingles))
+    ends = np.minimum(starts + shingle_words, words.offsets[owners + 1])
+    parts = (slice(first, first + _SHINGLES_AT_ONCE) for first in range(0, len(starts), _SHINGLES_AT_ONCE))
+    shingles = chain.from_iterable(words.phrases(starts[part], ends[part]) for part in parts)
+    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), np.uint64, len(starts))
 
     counts = np.bincount(owners, minlength=len(texts))
     filled = np.flatnonzero(counts)

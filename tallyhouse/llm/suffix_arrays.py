@@ -4,45 +4,54 @@ import numpy as np
 
 from tallyhouse.llm.arrays import run_starts
 
+_COMPARED_AT_ONCE = 2**18
+
 
 class SuffixArray:
     """The suffixes of a sequence of integers in sorted ``order``. A suffix sorts before its extensions."""
 
     def __init__(self, symbols: np.ndarray):
         size = len(symbols)
-        self.order = np.argsort(symbols)
-        # Level k ranks the suffixes by their first 2 ** k symbols. The empty suffix has rank 0.
-        self._levels: list[np.ndarray] = []
+        self._symbols, self.order = symbols, np.argsort(symbols)
 
-        ranks = np.zeros(size + 1, np.int32)
-        rows, keys = np.arange(size), symbols[self.order]
+        # The suffixes are ranked by their first ``depth`` symbols. The empty suffix has rank 0.
+        ranks, depth = np.zeros(size + 1, np.int32), 1
+        rows, keys = np.arange(size, dtype=np.int32), symbols[self.order]
         while len(rows):
             is_head = run_starts(keys)
-            ranks = ranks.copy()
             ranks[self.order[rows]] = np.maximum.accumulate(rows * is_head) + 1
-            sorted_depth = 1 << len(self._levels)
-            self._levels.append(ranks)
-
             rows = rows[~(is_head & np.append(is_head[1:], True))]
-            tied = self.order[rows]
-            keys = ranks[tied].astype(np.int64) << 32 | ranks[np.minimum(tied + sorted_depth, size)]
+            tied = self.order[rows].astype(np.int32)
+            keys = ranks[tied].astype(np.int64) << 32
+            keys |= ranks[np.minimum(tied, size - depth) + depth]
             by_key = np.argsort(keys)
-            self.order[rows], keys = tied[by_key], keys[by_key]
+            self.order[rows], keys, depth = tied[by_key], keys[by_key], min(2 * depth, size)
 
-    def common_prefixes(self) -> np.ndarray:
-        """The length of the prefix that each suffix in order shares with the next one."""
-        left, right = self.order[:-1], self.order[1:]
-        lengths = np.zeros(len(left), np.int64)
-        pairs, reaching = np.arange(len(left)), []
-        for ranks in self._levels:
-            pairs = pairs[ranks[left[pairs]] == ranks[right[pairs]]]
-            reaching.append(pairs)
-        for level in reversed(range(len(reaching))):
-            ranks, pairs = self._levels[level], reaching[level]
-            agree = ranks[left[pairs] + lengths[pairs]] == ranks[right[pairs] + lengths[pairs]]
-            lengths[pairs[agree]] += 1 << level
+    def _compare(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """How far some pairs of different suffixes agree, looking twice as far ahead each time while memory allows."""
+        size, lengths = len(self._symbols), np.zeros(len(left), np.int64)
+        pairs, width = np.arange(len(left)), 1
+        while len(pairs):
+            ours, theirs = ((starts[pairs] + lengths[pairs])[:, None] + np.arange(width) for starts in (left, right))
+            agree = self._symbols.take(ours, mode="clip") == self._symbols.take(theirs, mode="clip")
+            reach = np.logical_and.accumulate(agree & (ours < size) & (theirs < size), axis=1).sum(axis=1)
+            lengths[pairs] += reach
+            pairs = pairs[reach == width]
+            width = max(min(2 * width, _COMPARED_AT_ONCE // max(len(pairs), 1)), 1)
         return lengths
 
+    def common_prefixes(self) -> np.ndarray:
+        """The length of the prefix that each suffix in order shares with the next one, in linear space.
+
+        Where two neighbours follow the same symbol, their shared prefix ends where that of the longer suffixes does.
+        Only the other pairs are compared, for n log n symbols at most (Kärkkäinen, Manzini and Puglisi, 2009).
+        """
+        left, right, preceding = self.order[:-1], self.order[1:], self._symbols[self.order - 1]
+        compared = np.flatnonzero((preceding[:-1] != preceding[1:]) | (left == 0) | (right == 0))
+        ends = np.zeros(len(self.order), np.int64)
+        ends[right[compared]] = right[compared] + self._compare(left[compared], right[compared])
+        return np.maximum.accumulate(ends, out=ends)[right] - right
+
     def maximal_repeats(self) -> tuple[np.ndarray, np.ndarray]:
         """The start and length of every occurrence of a repeat that lies inside no longer repeat.
 

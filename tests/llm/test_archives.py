@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import json
+import random
 import zipfile
 from pathlib import Path
 
@@ -17,6 +18,7 @@ from tallyhouse.llm.archives.writer import UNKNOWN_TIME, write_packages
 from tallyhouse.llm.archives.zip_directory import ArchiveError, list_members, read_lines
 from tallyhouse.llm.storage import open_file
 from tests.llm.corpus import in_order, prose, rows_of
+from tests.support import AS_IF_LARGE, settings
 
 LOOKS_LIKE_A_RECORD = "é\r\n\r\nWARC/1.1\r\nContent-Length: 9\r\n\r\nPK\x05\x06"
 PAGES = [
@@ -116,3 +118,16 @@ def test_damage_is_detected(tmp_path):
     for damaged in (record.replace(b"\npayload", b"\nPayload"), record[:-9], record[3:]):
         with pytest.raises(ArchiveError):
             parse_record(damaged)
+
+
+def test_revisits_are_those_of_a_dictionary_and_a_crowded_payload_is_spread_over_packages(spark, tmp_path):
+    dice, largest = random.Random(0), {}
+    rows = [(page_id, "urn:a", dice.choice(["error", "é" * dice.randrange(60)])) for page_id in range(-200, 200)]
+    for page_id, _, html in rows:
+        largest[html if len(html.encode()) >= 4 else page_id] = page_id
+    originals = [(page_id, largest.get(html, page_id)) for page_id, _, html in rows]
+    expected = [(own, "response", None) if own == first else (own, "revisit", first) for own, first in originals]
+    with settings(spark, AS_IF_LARGE | {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 8}):
+        packages = write_packages(pages(spark, rows).coalesce(2), str(tmp_path), min_revisit_bytes=4)
+    assert max(rows_of(packages, "records")) < (140,)
+    assert rows_of(read_records(read_index(packages)), "page_id", "record_type", "refers_to") == in_order(expected)

@@ -6,6 +6,7 @@ import pytest
 
 from tallyhouse.llm.decontamination import ContaminationRules, drop_contaminated, find_contamination
 from tests.llm.corpus import assert_passes_through, documents, in_order, lower, odd_rows, prose, rows_of
+from tests.support import AS_IF_LARGE, settings
 
 ITEM = prose(1, 20)
 ITEMS = [
@@ -80,3 +81,17 @@ def test_only_contaminated_rows_are_dropped(spark):
 def test_an_empty_benchmark_hits_nothing(spark):
     found = find_contamination(documents(spark, [(1, ITEM)]), benchmark(spark, []))
     assert rows_of(found, "n_words", "spans", "item_ids", "n_hit", "contaminated") == [(20, [], [], 0, False)]
+
+
+def test_no_documents_give_no_rows(spark):
+    assert find_contamination(documents(spark, []), benchmark(spark, ITEMS)).collect() == []
+
+
+def test_a_shingle_that_a_third_of_the_documents_hold_is_salted(spark, scans):
+    rows = [(number, prose(number + 10, 20) if number % 3 else ITEM) for number in range(150)]
+    with settings(spark, AS_IF_LARGE | {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        scans.start()
+        found = find_contamination(documents(spark, rows), benchmark(spark, ITEMS))
+    assert rows_of(found, "doc_id", "n_hit") == in_order((number, 20 * (text == ITEM)) for number, text in rows)
+    for key in ("shingle", "window"):
+        assert any(re.search(rf"hashpartitioning\({key}#\w+, _salt", plan) for plan, _ in scans.writes)

@@ -1,10 +1,14 @@
 """Quality rules, against counting windows."""
 
 from collections import Counter
+from itertools import pairwise
+from os.path import commonprefix
 
+import numpy as np
 import pytest
 
 from tallyhouse.llm.quality import drop_low_quality, with_quality
+from tallyhouse.llm.suffix_arrays import SuffixArray
 from tests.llm.corpus import CLASHING, assert_passes_through, documents, in_order, odd_rows, prose, rows_of, words_of
 
 
@@ -55,3 +59,15 @@ def test_each_limit_decides_at_its_boundary(spark, borderline):
 def test_filtering_leaves_the_columns_alone(spark, borderline):
     docs = documents(spark, [*borderline, (1, borderline[1][1]), (6, None)], [*CLASHING, "kept"])
     assert rows_of(drop_low_quality(docs), "doc_id", "kept") == [(1, "kept"), (1, "kept"), (2, "kept"), (4, "kept")]
+
+
+def test_no_documents_give_no_rows(spark):
+    assert with_quality(documents(spark, [])).collect() == []
+
+
+def test_common_prefixes_are_those_of_the_sorted_suffixes():
+    dice = np.random.default_rng(0)
+    for size in range(200):
+        symbols = np.tile(dice.integers(1 + size % 3, size=size % 40), 1 + size % 4)
+        suffixes = sorted(symbols[start:].tolist() for start in range(len(symbols)))
+        assert SuffixArray(symbols).common_prefixes().tolist() == [len(commonprefix(two)) for two in pairwise(suffixes)]

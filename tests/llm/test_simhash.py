@@ -65,3 +65,7 @@ def test_exactly_one_row_of_each_group_stays(spark):
 def test_a_bucket_must_hold_what_cannot_be_split(spark):
     with pytest.raises(SetupError):
         near_duplicate_groups(documents(spark, []), max_distance=3, max_bucket=7)
+
+
+def test_no_documents_give_no_groups(spark):
+    assert near_duplicate_groups(documents(spark, [])).collect() == []
