@@ -25,7 +25,11 @@ from tallyhouse.llm.token_cache import (
 
 _TO_LATIN_1 = {spelling: byte for byte, spelling in enumerate(BYTE_SPELLINGS.tolist())}
 _PIECE_SPACE = "▁"
-_PLAIN_WORD = " [A-Za-zÀ-ÖØ-öø-ÿ]+"
+_PLAIN_WORD = " ?[A-Za-zÀ-ÖØ-öø-ÿ]+"
+
+# The protocol buffer for normalizer_spec.add_dummy_prefix = false, which overrides a model that it is appended to.
+# The leading space is added here instead: once for a text, and not before each of the words that it is cut into.
+_NO_LEADING_SPACE = b"\x1a\x02\x18\x00"
 
 # The first bytes in UTF-8 of all white space and of the sign that pieces have for it.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -37,7 +41,7 @@ class TokenizerPair:
 
     path_a: a byte-level BPE of the ``tokenizers`` library, which is given a space and the text
     path_b: a SentencePiece model, which puts a space before the text itself
-    by_word: a promise that neither looks from a word into the space or the mark after it, and that A takes each run of
+    by_word: a promise that neither looks past the end of a word or across a line feed, and that A takes each run of
         letters by itself. Each distinct word is then encoded once, which is much faster and gives the same ids.
     """
 
@@ -87,14 +91,19 @@ class Vocabulary:
 
 
 def _word_cuts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Where texts start, where a space follows what is surely no white space, and where a mark closes a word."""
-    is_cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[1:] == ord(" ")) + 1
-    before = spaces - 1
-    is_cut[before[IS_CLOSING_MARK[data[before]] & IS_LETTER[data[before - 1]]]] = True
+    """Where texts start, where white space follows what is surely none, and around marks and line feeds at letters."""
+    is_cut, padded = np.zeros(len(data) + 1, bool), np.append(data, np.uint8(0))
+    gaps = np.flatnonzero((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) + 1
+    before = gaps - 1
+    marks = before[IS_CLOSING_MARK[data[before]]]
+    # In UTF-8, the characters from À to ÿ begin with C3. All but × and ÷ are letters.
+    is_accented = (data[marks - 2] == 0xC3) & (data[marks - 1] & 0x1F != 0x17)
+    is_cut[marks[IS_LETTER[data[marks - 1]] | is_accented]] = True
     for _ in range(3):
         before -= data[before] >> 6 == 0b10
-    is_cut[spaces[~_MAY_START_SPACE[data[before]]]] = is_cut[starts] = True
+    gaps = gaps[~_MAY_START_SPACE[data[before]]]
+    line_starts = gaps[data[gaps] == ord("\n")] + 1
+    is_cut[gaps] = is_cut[starts] = is_cut[line_starts[IS_LETTER[padded[line_starts]]]] = True
     return np.flatnonzero(is_cut)
 
 
@@ -108,10 +117,7 @@ class PairEncoder:
             raise SetupError(f"{pair.path_a} is no byte-level tokenizer that takes a text as it is")
         self._byte_level.encode_special_tokens = True
         with open_file(pair.path_b) as file:
-            self._pieces = SentencePieceProcessor(model_proto=file.read())
-        # SentencePiece puts a space before any text but an empty one, so it cannot be asked for a lone space or mark.
-        lone = [" ", *map(chr, np.flatnonzero(IS_CLOSING_MARK))]
-        self._lone = {text: [self._pieces.piece_to_id(text.replace(" ", _PIECE_SPACE))] for text in lone}
+            self._pieces = SentencePieceProcessor(model_proto=file.read() + _NO_LEADING_SPACE)
         entries = map(self._byte_level.id_to_token, range(self._byte_level.get_vocab_size()))
         self.a = Vocabulary([entry.translate(_TO_LATIN_1).encode("latin-1", "replace") for entry in entries])
         self.b = Vocabulary(list(map(self._piece_bytes, range(self._pieces.get_piece_size()))))
@@ -126,9 +132,7 @@ class PairEncoder:
     def _encode_both(self, texts: pa.LargeBinaryArray) -> pa.LargeListArray:
         """For each text the ids of A, followed by those of B counted on from the end of A's vocabulary."""
         a = self._words.encode(texts) if self._by_word else encode_each(self._byte_level, texts)
-        strings = texts.view(pa.large_string()).to_pylist()
-        by_b = self._pieces.encode([text[1:] for text in strings], num_threads=1)
-        b = pa.array(map(self._lone.get, strings, by_b), ID_LISTS, size=len(strings))
+        b = pa.array(self._pieces.encode(texts.view(pa.large_string()).to_pylist(), num_threads=1), ID_LISTS)
         offsets_a, offsets_b = a.offsets.to_numpy(), b.offsets.to_numpy()
         places = np.repeat(offsets_a[1:], np.diff(offsets_b))
         both = np.insert(a.values.to_numpy(), places, b.values.to_numpy() + len(self.a))

@@ -21,7 +21,7 @@ from tallyhouse.llm.alignment.tokens import PairEncoder, Tokens
 from tallyhouse.llm.queries import token_alignments, tokenizer_pair, word_tokenization
 from tests.llm.corpus import documents, in_order, odd_rows, rows_of
 
-PARTS = [*"ab  é語\U0001f600\n\n\t\r'.1\xa0 　\x85\x1c\x00", "'s", " the", "tion", "<|endoftext|>", "</s>"]
+PARTS = [*"ab  é×,語\U0001f600\n\n\t\r'.1\xa0 　\x85\x1c\x00", "'s", " the", "tion", "<|endoftext|>", "</s>"]
 
 
 def hostile_texts(count):
