@@ -16,12 +16,12 @@ class BitVector:
         self.size = len(bits)
         padded = np.append(bits, np.zeros(64 - len(bits) % 64, bool))
         self._words = np.packbits(padded, bitorder="little").view("<u8")
-        self._ones_before = offsets_of(np.bitwise_count(self._words)).astype(np.min_scalar_type(-len(padded)))
+        self._ones_before = offsets_of(np.bitwise_count(self._words)).astype(np.min_scalar_type(-4 * len(padded)))
 
     def rank(self, places: np.ndarray) -> np.ndarray:
         """The number of ones before each place."""
         words = places >> 6
-        return self._ones_before[words] + np.bitwise_count(self._words[words] & _LOW_BITS[places & 63])
+        return self._ones_before.take(words) + np.bitwise_count(self._words.take(words) & _LOW_BITS.take(places & 63))
 
 
 class WaveletTree:
@@ -34,9 +34,9 @@ class WaveletTree:
     def __init__(self, sequence: np.ndarray):
         self.smaller = offsets_of(np.bincount(sequence))
         alphabet = len(self.smaller) - 1
-        self._starts = np.zeros(alphabet, np.int64)
+        starts, self._depths = np.zeros(alphabet, np.int64), np.zeros(alphabet, np.uint8)
         # The children of node n are in slots 2n and 2n + 1. No node is named 0, so slot 0 holds the root.
-        self._children = np.full(2 * max(alphabet, 1), _LEAF, np.int32)
+        self._children = np.full(2 * max(alphabet, 1), _LEAF)
 
         low, high, slots = np.array([0]), np.array([alphabet]), np.array([0])
         levels, used = [np.empty(0, bool)], 0
@@ -47,30 +47,35 @@ class WaveletTree:
 
             nodes = np.searchsorted(self.smaller, self.smaller[low] + sizes // 2).clip(low + 1, high - 1)
             self._children[slots] = nodes
-            self._starts[nodes] = used + offsets_of(sizes)[:-1]
+            starts[nodes] = used + offsets_of(sizes)[:-1]
             goes_right = sequence >= np.repeat(nodes, sizes)
             levels.append(goes_right)
             used += len(sequence)
 
             sequence = sequence[np.argsort(goes_right, kind="stable")]
             low, high, slots = np.append(low, nodes), np.append(nodes, high), np.append(2 * nodes, 2 * nodes + 1)
+            self._depths[low] = len(levels) - 1
         self.bits = BitVector(np.concatenate(levels))
-        self._ones_before = self.bits.rank(self._starts)
+
+        # By slot: what turns the ones or zeros before a bit of a node into a place in the child's bits, or in a leaf.
+        ones = self.bits.rank(starts)
+        self._shifts = starts[self._children[: 2 * alphabet]] - np.stack([starts - ones, ones], axis=1).ravel()
 
     def rank(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """How often each symbol occurs before the places in its column of ``places``."""
-        ranks = places.copy()
-        queries = np.arange(len(symbols) if self._children[0] != _LEAF else 0)
-        nodes = np.full(len(queries), self._children[0])
-        while len(queries):
-            ones = self.bits.rank(self._starts[nodes] + places) - self._ones_before[nodes]
-            goes_right = symbols >= nodes
-            places = np.where(goes_right, ones, places - ones)
-            nodes = self._children[2 * nodes + goes_right]
-            if not nodes.all():
-                done, going = np.flatnonzero(nodes == _LEAF), np.flatnonzero(nodes)
-                ranks[:, queries[done]] = places[:, done]
-                queries, symbols, nodes, places = queries[going], symbols[going], nodes[going], places.take(going, 1)
+        # In the order of their depth, the queries that are still on their way down are always the last ones.
+        depths = self._depths.take(symbols)
+        order = np.argsort(depths, kind="stable")
+        symbols, places, nodes = symbols.take(order), places.take(order, 1), np.full(len(order), self._children[0])
+        for done in np.cumsum(np.bincount(depths))[:-1].tolist():
+            goes_right, going = symbols[done:] >= nodes[done:], places[:, done:]
+            slots, ones = 2 * nodes[done:] + goes_right, self.bits.rank(going)
+            going -= 2 * ones
+            going *= ~goes_right
+            going += ones + self._shifts.take(slots)
+            nodes[done:] = self._children.take(slots)
+        ranks = np.empty_like(places)
+        ranks[:, order] = places
         return ranks
 
 

@@ -108,8 +108,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to repeats of 20 words or more, and the digest of the remaining words."""
     kept = drop_repeated_passages(_documents(spark, folder), window=20)
-    words = F.array_remove(F.split(F.regexp_replace("text", r"[\x09-\x0D]", " "), " "), "")
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.concat_ws(" ", words), 256).alias("kept_sha256"))
+    words = F.trim(F.regexp_replace(F.regexp_replace("text", r"[\x09-\x0D]", " "), "  +", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -162,6 +162,11 @@ def _search_shard(shard: pa.Table, window: int) -> Columns:
     index, (owners, starts) = FMIndex(text), words.windows(window)
 
     # The index holds each passage's earliest place, so there a window must be found twice, and not for the first time.
+    # All windows of a passage share the words where its first and last overlap. If those are unique, none is searched.
+    numbers = np.arange(len(origins))
+    shared = np.maximum(2 * window - words.counts, 0)
+    found, _ = index.matching_statistics(text, words.offsets[:-1] + numbers + window, shared, min_count=2)
+    owners, starts = np.stack([owners, starts]).compress((found == shared)[owners], axis=1)
     lengths, rows = index.matching_statistics(text, starts + owners + window, window, min_count=2)
     matches = np.flatnonzero(lengths >= window)
     repeats = np.delete(matches, np.unique(rows[matches], return_index=True)[1])
