@@ -138,7 +138,7 @@ def _sieve(batches: Iterator[pa.RecordBatch], hot_words: int, min_count: int) ->
 
 
 def _without_rare_ends(windows: DataFrame, tasks: int, hot_words: int, min_count: int) -> DataFrame:
-    """Bring windows that begin alike together, and sieve them. Codes up to ``hot_words`` could each fill a task.
+    """Gather windows that begin alike, and sieve them. Codes up to ``hot_words`` could each fill half a task.
 
     Windows meet by their shortest beginning with a word that is not hot, so no group outgrows a task, and only
     beginnings with such a word are judged. Windows of hot words alone are spread by their text and pass unchanged.
@@ -177,15 +177,16 @@ def count_phrases(docs: DataFrame, rules: PhraseRules = PhraseRules()) -> DataFr
     A null text has no words, and a null ``lang`` is "und". Every row counts, whatever its id and even if it repeats
     another. Other columns are ignored, and a table without words gives no rows.
     """
-    spark, texts, is_hot = docs.sparkSession, _texts(docs), F.col("count") > rules.words_per_task
+    spark, texts = docs.sparkSession, _texts(docs)
 
     def steps() -> DataFrame:
         sightings = map_chunks(texts.drop("lot"), _count_words, "lang string, word string, count long", _CHUNK_BYTES)
         words = distill(spark, lambda: sightings.groupBy("lang", "word").agg(F.sum("count").alias("count")))
         frequent = words.where(F.col("count") >= rules.min_count)
         vocabulary = materialize(with_position(frequent, [], [F.desc("count"), "lang", "word"], "code"))
-        occurrences, hot_words = vocabulary.agg(F.sum("count"), F.count_if(is_hot)).first()
-        tasks = shard_count(texts, occurrences or 0, rules.words_per_task)
+        occurrences = vocabulary.agg(F.sum("count")).first()[0] or 0
+        tasks = shard_count(texts, occurrences, rules.words_per_task)
+        hot_words = vocabulary.where(F.col("count") > occurrences / tasks / 2).count()
 
         code_words = partial(_code_words, vocabulary=store_table(vocabulary, _entries, width=2))
         coded = map_chunks(texts, code_words, "lot long, codes array<int>", _CHUNK_BYTES)
