@@ -115,14 +115,14 @@ def load_files(
     return out.result(books.read(table))
 
 
-def load_ledger_file(books: Books, *, path: str, household_id: int | None = None) -> JobResult:
+def load_ledger_file(books: Books, *, path: str, household_id: int | None = None, numbered: bool = False) -> JobResult:
     """Load one ledger CSV file of any size, in the order of its records, in place of the rows of its households.
 
-    Every block of the file is read by a task of its own, and no record is sorted to be stored. The result is the
-    file's part of the stored ledger, with each ``record_no`` and its ``pos`` within its household.
+    Many tasks read the file side by side. The result is its part of the stored ledger, with each ``record_no``.
 
     path: the file
     household_id: whose file it is; by default the number that names its folder, or its Household column
+    numbered: also give the result each record's pos within its household, which takes a sort
     """
     found = files.LooseFiles(books.spark, [path], household_id)
     if (count := found.listing.count()) != 1:
@@ -136,7 +136,8 @@ def load_ledger_file(books: Books, *, path: str, household_id: int | None = None
         out.write(tables.LEDGER, rows)
         out.measure(records, records="count(*)", households=F.count_distinct(HOUSEHOLD))
     stored = books.spark.read.parquet(out.written[tables.LEDGER]).withColumnRenamed(_RECORD, "record_no")
-    return out.result(with_position(stored.where("record_no is not null"), [HOUSEHOLD], ["record_no"]))
+    stored = stored.where("record_no is not null")
+    return out.result(with_position(stored, [HOUSEHOLD], ["record_no"]) if numbered else stored)
 
 
 def _not_replaced(existing: DataFrame, records: DataFrame, found: DataFrame) -> DataFrame:

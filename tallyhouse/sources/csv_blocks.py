@@ -19,7 +19,10 @@ _ENDS_IN_QUOTES = rf'^(?:(?:{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+{_INSIDE_QUOTES}\z
 
 # Column names end in one of these, for the case that a line or block is entered outside or inside quotes.
 _CASES = {"outside": False, "inside": True}
-_BLOCK = ["uri", "block"]
+
+# A block is at most so many lines of one of the scan's splits. Every window over a block holds all of it in memory.
+BLOCK_LINES = 4096
+_BLOCK = ["uri", "split", "block"]
 
 
 def _uri() -> Column:
@@ -49,20 +52,28 @@ def _encodings(scan: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def _lines(scan: DataFrame, encodings: DataFrame, in_block: WindowSpec) -> DataFrame:
+def _with_lost_starts(lines: DataFrame, encodings: DataFrame) -> DataFrame:
+    """Put back the byte-order marks of the few files in which they are text, as the rest is no UTF-8."""
+    marked = encodings.select("uri", "lost_at_start").dropna()
+    if marked.isEmpty():
+        return lines
+    lines = materialize(lines)
+    firsts = lines.where("split = 0").groupBy("uri").agg(F.min("slot").alias("slot")).join(marked, "uri")
+    return lines.join(firsts, ["uri", "slot"], "left").withColumn("text", F.concat_ws("", "lost_at_start", "text"))
+
+
+def _lines(scan: DataFrame, encodings: DataFrame) -> DataFrame:
     """Each line with its line break, and in either case whether it ``leaves`` a quoted cell open."""
     text = F.explode(F.split(F.concat(_latin(), F.lit("\n")), r"(?<=\r)(?!\n)")).alias("text")
-    lines = scan.select(_uri(), F.col("_metadata.file_block_start").alias("block"), text)
-    starts = encodings.dropna().selectExpr("uri", "0L as block", "lost_at_start")
-    lines = lines.withColumn("slot", F.monotonically_increasing_id()).join(materialize(starts), _BLOCK, "left")
-    restored = F.concat_ws("", F.when(F.row_number().over(in_block) == 1, F.col("lost_at_start")), "text")
+    lines = scan.select(_uri(), F.col("_metadata.file_block_start").alias("split"), text)
+    lines = _with_lost_starts(lines.withColumn("slot", F.monotonically_increasing_id()), encodings)
 
     has_quote, ends_open = F.col("text").contains('"'), F.lit(_ENDS_IN_QUOTES)
     leaves = {
         "leaves_outside": has_quote & F.rlike("text", ends_open),
         "leaves_inside": ~has_quote | F.rlike(F.concat(F.lit('"'), "text"), ends_open),
     }
-    return lines.select(*_BLOCK, "slot", restored.alias("text")).withColumns(leaves)
+    return lines.selectExpr("uri", "split", f"slot div {BLOCK_LINES} as block", "slot", "text").withColumns(leaves)
 
 
 def _chain(parts: DataFrame, in_order: WindowSpec) -> DataFrame:
@@ -80,8 +91,9 @@ def _chain(parts: DataFrame, in_order: WindowSpec) -> DataFrame:
     return parts.withColumns(ends).withColumns(begins).drop("swapped", "settled", "leaves_outside", "leaves_inside")
 
 
-def _numbered_in_blocks(lines: DataFrame, in_block: WindowSpec) -> DataFrame:
+def _numbered_in_blocks(lines: DataFrame) -> DataFrame:
     """Add, for either case, how many ``records`` have begun in the line's block. An empty line begins none."""
+    in_block = Window.partitionBy(*_BLOCK).orderBy("slot")
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_empty = F.col("text").isin("\n", "\r\n", "\r")
     counts = {f"records_{case}": F.count_if(~(F.col(f"begins_{case}") | is_empty)).over(so_far) for case in _CASES}
@@ -98,7 +110,7 @@ def _settle_blocks(lines: DataFrame) -> DataFrame:
         *[F.max_by(f"ends_{case}", "slot").alias(f"leaves_{case}") for case in _CASES],
         *[F.max(f"records_{case}").alias(f"records_{case}") for case in _CASES],
     )
-    in_file = Window.partitionBy("uri").orderBy("block")
+    in_file = Window.partitionBy("uri").orderBy("split", "block")
     before = (F.sum(_actual("records")).over(in_file) - _actual("records")).alias("records_before")
     chained = _chain(blocks, in_file).withColumnRenamed("begins_outside", "entered_inside")
     return chained.select(*_BLOCK, "entered_inside", before)
@@ -110,14 +122,14 @@ def split_files(scan: DataFrame, files: DataFrame) -> DataFrame:
     ``scan`` reads the files as text that is cut at line feeds, and ``files`` lists their ``uri``, ``length`` and
     ``file_id``. The records are those that decoding and splitting each whole file gives. No row holds more than one.
     """
-    encodings, in_block = materialize(_encodings(scan, files)), Window.partitionBy(*_BLOCK).orderBy("slot")
-    lines = materialize(_numbered_in_blocks(_lines(scan, encodings, in_block), in_block))
+    encodings = materialize(_encodings(scan, files))
+    lines = materialize(_numbered_in_blocks(_lines(scan, encodings)))
     placed = lines.join(materialize(_settle_blocks(lines).join(encodings, "uri")), _BLOCK)
     placed = placed.withColumn("record_no", F.col("records_before") + _actual("records") - 1)
     record, is_part = ["file_id", "record_no", "encoding"], _actual("begins") | _actual("ends")
 
     joined = placed.where(is_part).groupBy(*record, "added_at_end").agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("block", "slot", "text")))["text"], "").alias("text"),
+        F.array_join(F.sort_array(F.collect_list(F.struct("split", "slot", "text")))["text"], "").alias("text"),
         F.bool_and(_actual("ends")).alias("is_unclosed"),
     )
     closed = F.rtrim("text", F.lit("\r\n"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import MissingColumnsError, SetupError
 from tallyhouse.jobs.loading import load_files, load_ledger_file
-from tallyhouse.sources import uploads
+from tallyhouse.sources import csv_blocks, uploads
 from tallyhouse.sources.books import EDITS, LEDGER
 from tallyhouse.sources.files import LooseFiles
 from tests.support import saved, settings, txn, values
@@ -20,7 +20,8 @@ def in_blocks_of(size):
     return {"spark.sql.files.maxPartitionBytes": size, "spark.sql.files.maxPartitionNum": 16}
 
 
-def test_records_are_those_of_reading_each_file_whole_wherever_the_blocks_end(spark, tmp_path):
+def test_records_are_those_of_reading_each_file_whole_wherever_the_blocks_end(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_blocks, "BLOCK_LINES", 3)
     dice = random.Random(0)
     for number in range(150):
         text = "".join(dice.choices(["a", "é", "€", " ", "\\", ",", ",", '"', '"', '""', "\n", "\r\n", "\r"], k=90))
