@@ -50,7 +50,7 @@ def test_a_file_of_many_households_keeps_its_order_and_its_last_cell_decides_the
     books = make_books(ledger_rows=[txn("replaced"), txn("kept", household_id=7)])
 
     with settings(spark, in_blocks_of(500)):
-        job = load_ledger_file(books, path=str(tmp_path / "all.csv"))
+        job = load_ledger_file(books, path=str(tmp_path / "all.csv"), numbered=True)
     assert job.figures == {"records": 302, "households": 3}
     assert values(job.rows, "record_no", "pos", "household_id", "amount", "category", "notes", "user_columns") == [
         (number + 1, number // 3 + 1, number % 3, "NA", "\\", note or None, []) for number, note in enumerate(notes)
