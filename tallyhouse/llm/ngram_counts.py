@@ -2,11 +2,14 @@
 
 Smoothing asks how many *different* words precede and follow each shorter n-gram. If no longer n-gram were repeated,
 both would equal its plain count. So every order is counted on its own, from the highest down, and passes on only
-corrections for its repeated n-grams, which are few. Each order takes one shuffle and no join. The lowest does not even
-read the text, as the vocabulary holds its plain counts.
+corrections for its repeated n-grams, which are few. No order needs a join. The lowest does not even read the text, as
+the vocabulary holds its plain counts.
 
 Counts are summed within each chunk of text and then dealt out by the hash of the whole n-gram, so no frequent word or
 phrase can crowd a shard. They travel as compressed blocks, which are a fraction of the size of Spark rows.
+
+A block for every pair of chunk and shard would be quadratic in the corpus. So nothing is cut into more than about
+``FAN_OUT`` blocks at once: relays gather the blocks of a wide range of hashes, sum them, and cut them finer.
 """
 
 from collections.abc import Callable, Iterator
@@ -33,6 +36,7 @@ BEGIN, END, UNKNOWN = 0, 1, 2
 COUNT, FOLLOWERS, FOLLOWER_KINDS = 0, 1, slice(2, 5)
 
 CHUNK_BYTES = 3 * 2**20
+FAN_OUT = 256
 
 _SIGNS = np.array([[-1], [-1], [-1], [1], [1]])
 _BLOCKS = "shard int, block binary"
@@ -104,6 +108,11 @@ def _pack(records: np.ndarray, sorted_keys: np.ndarray, shards: int) -> Columns:
     return {"shard": list(ranges), "block": [_compress(records[:, part], compressor) for part in ranges.values()]}
 
 
+def _first_ranges(shards: int) -> int:
+    """Into how many ranges of hashes counts are cut where they arise."""
+    return min(shards, FAN_OUT)
+
+
 def _unpack(blocks: pa.ChunkedArray) -> Iterator[np.ndarray]:
     decompressor = zstandard.ZstdDecompressor()
     for block in (scalar.as_py() for scalar in blocks.drop_null()):
@@ -130,6 +139,34 @@ def _with_tally(corrections: Columns, counts: np.ndarray) -> Columns:
     return {name: [*values, None] for name, values in corrections.items()} | {"tally": [*blanks, tally]}
 
 
+def _relay(group: pa.Table, order: int, ranges: int) -> Columns:
+    """Sum the blocks of one lane of a range, and cut them by narrower ranges. Order zero stands for hashes of words."""
+    blocks, packed = list(_unpack(group["block"])), {"shard": [], "block": []}
+    # Counts and corrections differ in their number of fields.
+    for fields in sorted(set(map(len, blocks))):
+        names, values = np.split(np.hstack([each for each in blocks if len(each) == fields]), [max(order, 1)])
+        keys = ngram_keys(names) if order else names[0].astype(np.uint64)
+        places, sums = _sum_by_key(keys, values)
+        records = np.vstack([names.take(places, axis=1), sums.astype(np.uint64)])
+        for name, column in _pack(records, keys[places], ranges).items():
+            packed[name] += column
+    return packed | {"lane": [group["lane"][0].as_py()] * len(packed["shard"])}
+
+
+def _deliver(blocks: DataFrame, shards: int, order: int) -> DataFrame:
+    """Relay blocks that were cut by :func:`_first_ranges` until each holds the keys of one shard.
+
+    A range has a lane for each shard in it, so a relay takes about as much as a shard does. A partition keeps to one
+    lane, so a repeated task sends every relay the same counts, in whatever order it meets its texts.
+    """
+    blocks, ranges = blocks.withColumn("lane", F.spark_partition_id()), _first_ranges(shards)
+    while ranges < shards:
+        dealt = blocks.withColumn("lane", F.col("lane") % -(-shards // ranges))
+        ranges = min(ranges * FAN_OUT, shards)
+        blocks = map_shards(dealt, partial(_relay, order=order, ranges=ranges), f"{_BLOCKS}, lane int", "lane")
+    return blocks.drop("lane")
+
+
 def _reduce(blocks: DataFrame, table: HashTable, store: Callable[..., Columns]) -> tuple[DataFrame, Tally]:
     """Have every shard of the table stored from its blocks, if it has any. Gives the corrections and the tally."""
     every_shard = blocks.sparkSession.range(table.shards).selectExpr("int(id)", "binary(null)")
@@ -159,8 +196,8 @@ def _store_words(shard: pa.Table, table: HashTable) -> Columns:
 def count_vocabulary(texts: DataFrame, shards: int, folder: str) -> tuple[HashTable, Tally]:
     """A table with the count and a distinct positive number of every word, and the tally of the counts."""
     table = HashTable(f"{folder}/words", shards, width=2)
-    blocks = map_chunks(texts, partial(_count_words, shards=shards), _BLOCKS, CHUNK_BYTES)
-    return table, _reduce(blocks, table, _store_words)[1]
+    blocks = map_chunks(texts, partial(_count_words, shards=_first_ranges(shards)), _BLOCKS, CHUNK_BYTES)
+    return table, _reduce(_deliver(blocks, shards, order=0), table, _store_words)[1]
 
 
 def _count_ngrams(chunk: pa.RecordBatch, vocabulary: HashTable, order: int, shards: int) -> Columns:
@@ -171,7 +208,9 @@ def _count_ngrams(chunk: pa.RecordBatch, vocabulary: HashTable, order: int, shar
     return _pack(np.vstack([ngrams.take(places, axis=1), counts]), keys[places], shards)
 
 
-def _list_unigrams(batches: Iterator[pa.RecordBatch], vocabulary: HashTable, documents: int) -> Iterator[Columns]:
+def _list_unigrams(
+    batches: Iterator[pa.RecordBatch], vocabulary: HashTable, documents: int, shards: int
+) -> Iterator[Columns]:
     """The words of some shards of the vocabulary as unigrams. The first shard adds every document's two marks."""
     for shard in (number for batch in batches for number in batch["id"].to_pylist()):
         counts, numbers = vocabulary.read_shard(shard)
@@ -180,7 +219,7 @@ def _list_unigrams(batches: Iterator[pa.RecordBatch], vocabulary: HashTable, doc
             records = np.hstack([records, [[BEGIN, END], [documents, documents]]])
         keys = ngram_keys(records[:1])
         order = np.argsort(keys)
-        yield _pack(records[:, order], keys[order], vocabulary.shards)
+        yield _pack(records[:, order], keys[order], shards)
 
 
 def _corrections(ngrams: np.ndarray, plain: np.ndarray, adjusted: np.ndarray, shards: int) -> Columns:
@@ -195,7 +234,7 @@ def _corrections(ngrams: np.ndarray, plain: np.ndarray, adjusted: np.ndarray, sh
     return _pack(np.vstack([shorter.take(places, axis=1), changes]), keys[places], shards)
 
 
-def _store_ngrams(shard: pa.Table, table: HashTable, order: int) -> Columns:
+def _store_ngrams(shard: pa.Table, table: HashTable, order: int, ranges: int) -> Columns:
     blocks = list(_unpack(shard["block"]))
     counted = np.hstack([np.empty((order + 1, 0), np.uint32), *(each for each in blocks if len(each) == order + 1)])
     blocks = [records for records in blocks if len(records) > order + 1]
@@ -213,7 +252,7 @@ def _store_ngrams(shard: pa.Table, table: HashTable, order: int) -> Columns:
 
     adjusted, repeated, corrections = values[COUNT], np.flatnonzero((plain > 1) & is_predicted), _NO_BLOCKS
     if order > 1 and len(repeated):
-        corrections = _corrections(ngrams[:, repeated], plain[repeated], adjusted[repeated], table.shards)
+        corrections = _corrections(ngrams[:, repeated], plain[repeated], adjusted[repeated], ranges)
     return _with_tally(corrections, adjusted)
 
 
@@ -224,16 +263,16 @@ def count_ngrams(
 
     ``documents`` is the number of the texts, and ``vocabulary`` must have been counted from them.
     """
-    tables, corrections, shards = [], None, vocabulary.shards
+    tables, corrections, shards, ranges = [], None, vocabulary.shards, _first_ranges(vocabulary.shards)
     for order in range(max_order, 0, -1):
         table = HashTable(f"{folder}/order-{order}", shards, width=1 if order == max_order else len(_SIGNS))
         if order > 1:
-            count = partial(_count_ngrams, vocabulary=vocabulary, order=order, shards=shards)
+            count = partial(_count_ngrams, vocabulary=vocabulary, order=order, shards=ranges)
             blocks = map_chunks(texts, count, _BLOCKS, CHUNK_BYTES)
         else:
-            unigrams = partial(_list_unigrams, vocabulary=vocabulary, documents=documents)
+            unigrams = partial(_list_unigrams, vocabulary=vocabulary, documents=documents, shards=ranges)
             blocks = map_partitions(texts.sparkSession.range(shards), unigrams, _BLOCKS)
-        blocks = blocks if order == max_order else blocks.union(corrections)
-        corrections, tally = _reduce(blocks, table, partial(_store_ngrams, order=order))
+        blocks = _deliver(blocks if order == max_order else blocks.union(corrections), shards, order)
+        corrections, tally = _reduce(blocks, table, partial(_store_ngrams, order=order, ranges=ranges))
         tables.append((table, tally))
     return tables[::-1]

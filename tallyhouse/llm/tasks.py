@@ -90,14 +90,14 @@ def map_chunks(
     return map_partitions(rows, apply, schema)
 
 
-def map_shards(rows: DataFrame, function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
-    """All the rows that ``function`` makes of the rows of each ``shard``. The caller bounds a shard's size."""
+def map_shards(rows: DataFrame, function: Callable[[pa.Table], Columns], schema: str, *parts: str) -> DataFrame:
+    """All the rows that ``function`` makes of each ``shard``, or of its ``parts``. The caller bounds their size."""
     arrow_schema = _prepare(rows, schema)
 
     def apply(shard: pa.Table) -> pa.Table:
         return pa.table(function(shard), schema=arrow_schema)
 
-    return rows.groupBy("shard").applyInArrow(apply, schema)
+    return rows.groupBy("shard", *parts).applyInArrow(apply, schema)
 
 
 def shard_count(rows: DataFrame, total_bytes: int, shard_bytes: int) -> int:

@@ -5,9 +5,11 @@ import random
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyhouse.llm import ngram_counts
 from tallyhouse.llm.kneser_ney import (
     LanguageModel,
     estimate_discounts,
@@ -90,6 +92,37 @@ def test_scores_are_those_of_the_definition(spark, order):
     assert_passes_through(scored)
 
 
+def test_counts_that_pass_two_relays_give_the_scores_of_the_definition(spark, monkeypatch):
+    monkeypatch.setattr(ngram_counts, "FAN_OUT", 3)
+    rows = [*enumerate(sentences(300, seed=1)), *((1000 + copy, "w1 w1 w1 w1") for copy in range(150)), (2000, None)]
+    model = train_language_model(documents(spark, rows).repartition(5), shard_bytes=1_000)
+    assert model.vocabulary.shards > 3 * 3
+
+    textbook = Textbook([text for _, text in rows], 3)
+    found = dict(rows_of(with_perplexity(documents(spark, rows), model), "doc_id", "score"))
+    assert found == pytest.approx({doc_id: textbook.scores(text)[-1] for doc_id, text in rows}, rel=1e-9)
+
+
+def test_a_shuffle_takes_about_as_many_bytes_for_an_ngram_with_any_number_of_shards():
+    dice = np.random.default_rng(1)
+
+    def blocks_of_a_chunk(shards):
+        ngrams = dice.zipf(1.1, (3, 400_000)) % 1_000_000
+        keys, places, counts = np.unique(ngram_counts.ngram_keys(ngrams), return_index=True, return_counts=True)
+        records = np.vstack([ngrams[:, places], counts])
+        return pa.table(ngram_counts._pack(records, keys, ngram_counts._first_ranges(shards)))
+
+    def bytes_per_ngram(packed):
+        ngrams = sum(records.shape[1] for records in ngram_counts._unpack(packed["block"]))
+        return sum(map(len, packed["block"].to_pylist())) / ngrams
+
+    direct, chunks = blocks_of_a_chunk(80), [blocks_of_a_chunk(5_000) for _ in range(20)]
+    lane = pa.concat_tables(chunk.slice(0, 1) for chunk in chunks).append_column("lane", [[0] * len(chunks)])
+    relayed = pa.table(ngram_counts._relay(lane, order=3, ranges=5_000))
+    assert len(blocks_of_a_chunk(1_000_000)) == len(chunks[0]) == ngram_counts.FAN_OUT and len(relayed) == 20
+    assert max(bytes_per_ngram(chunks[0]), bytes_per_ngram(relayed)) < 1.25 * bytes_per_ngram(direct)
+
+
 def test_the_model_is_a_distribution_that_beats_unigrams_on_held_out_text(spark, tmp_path):
     texts = list(sentences(400, seed=1))
     train_language_model(documents(spark, enumerate(texts)), folder=str(tmp_path))
