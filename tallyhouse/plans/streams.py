@@ -1,5 +1,7 @@
 """What each stream has published once whole tables have been replayed through it, with restarts in between."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def refresh_unreviewed_stream(spark: SparkSession, source: Source) -> DataFrame:
     """The stored ledger after the unreviewed pages were streamed into it. Added rows show no row number."""
     books = Books(spark, source)
     last_original = books.ledger(optional=True).agg(F.max("row_no")).scalar()
-    replay(books, pulls.start_refresh, _PAGES_IN_ORDER)
+    replay(books, partial(pulls.start_refresh, keyed_state=True), _PAGES_IN_ORDER)
     row_no = F.when(F.col("row_no") <= last_original, F.col("row_no")).alias("row_no")
     return with_types(books.ledger().select(HOUSEHOLD, row_no, "page_id", *CELLS))
 

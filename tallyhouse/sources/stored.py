@@ -158,7 +158,7 @@ class StoredTable:
     def fold(self) -> None:
         """Merge all patches into one, so that reading stays cheap. The full version under them is not rewritten."""
         changes = [version for version in self.current() if version.kind != "full"]
-        self._write(self._combine(None, changes), "folded", None)
+        self._write(self.combine(None, changes), "folded", None)
 
     def load(self, *versions: Version) -> DataFrame:
         """The rows that some versions hold, with their notes."""
@@ -179,7 +179,8 @@ class StoredTable:
         newest = numbered.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
         return look_up(numbered, newest, newest.columns, "left_semi").drop("_version")
 
-    def _combine(self, table: DataFrame | None, versions: Sequence[Version]) -> DataFrame | None:
+    def combine(self, table: DataFrame | None, versions: Sequence[Version]) -> DataFrame | None:
+        """Lay some versions over each other, and over ``table`` if there is one."""
         layers = [self.load(version) for version in versions if version.kind != "patch"]
         if patches := [version for version in versions if version.kind == "patch"]:
             rows = self.load(*patches)
@@ -191,7 +192,7 @@ class StoredTable:
     def read(self, initial: DataFrame | None = None, before: str | None = None) -> DataFrame | None:
         """The table's rows, or None if it has no version. ``initial`` stands in for a full one until that is stored."""
         versions = self.current(before)
-        return self._combine(None if versions and versions[0].kind == "full" else initial, versions)
+        return self.combine(None if versions and versions[0].kind == "full" else initial, versions)
 
     def read_indexed(self, before: str | None = None) -> DataFrame | None:
         """The rows of an indexed table, bucket by bucket and with their index columns; None for any other table."""
@@ -199,7 +200,7 @@ class StoredTable:
         if not versions or not (buckets := versions[0].index_buckets):
             return None
         rows = without_notes(read_indexed(self.spark, versions[0].folder, buckets))
-        if (changed := self._combine(None, versions[1:])) is None:
+        if (changed := self.combine(None, versions[1:])) is None:
             return rows
         return overlay(rows, with_index(changed).repartition(buckets, *TRANSACTION, KEY_PART), self.keys)
 

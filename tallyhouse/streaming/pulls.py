@@ -1,9 +1,12 @@
 """Streams over the pages that the finance service returns."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.errors import SetupError
 from tallyhouse.functions.cells import is_true
 from tallyhouse.functions.matching import matches_any, terms_within
 from tallyhouse.functions.numbers import money_sum
@@ -22,7 +25,8 @@ from tallyhouse.schema import CELLS, DETAIL_CELLS, HOUSEHOLD, TRANSACTION
 from tallyhouse.sources import pages
 from tallyhouse.sources.books import CATEGORIES, LEDGER, PAGES, QUEUE, Books
 from tallyhouse.sources.pages import ARRIVAL
-from tallyhouse.streaming.runner import StreamOptions, highest_number, read_landed, start, start_batches
+from tallyhouse.streaming import ledger_state
+from tallyhouse.streaming.runner import StreamOptions, has_run, highest_number, read_landed, start, start_batches
 
 EXPORT = "streamed_export"
 QUEUE_RUNS = "queue_runs"
@@ -81,26 +85,45 @@ def _renew_queues(out: Outputs, parsed: DataFrame) -> None:
     out.patch(QUEUE_RUNS, runs.drop("continued"))
 
 
-def refresh_batch(out: Outputs, parsed: DataFrame) -> None:
-    """Upsert one batch of parsed pages. Only the changed ledger rows and the pulled queues are written."""
+def refresh_batch(out: Outputs, parsed: DataFrame, held: DataFrame | None = None) -> None:
+    """Upsert one batch of parsed pages. Only the changed ledger rows and the pulled queues are written.
+
+    The ledger is not read if the rows that it ``held`` for the batch's transactions are given.
+    """
     out.patch(PAGE_QUARANTINE, pages.unreadable_pages(parsed))
     _renew_queues(out, parsed)
-    ledger = _with_arrival(out.books.ledger(["txn_id"], optional=True, before=out.label))
+    ledger = _with_arrival(out.books.ledger(["txn_id"], optional=True, before=out.label) if held is None else held)
     changes = materialize(merges.upsert_changes(ledger, merges.latest_pulled(parsed)))
     out.patch(LEDGER, merges.number_appended(highest_number(out, LEDGER), changes).drop("action"))
     counts = [F.expr(f"count_if(action = '{action}') as {action}") for action in ("updated", "appended")]
     out.patch(REFRESH_COUNTS, changes.agg(F.lit(out.label).alias("batch"), *counts))
 
 
-def start_refresh(books: Books, *, landing: str, options: StreamOptions = StreamOptions()) -> StreamingQuery:
+def _refresh_from_state(out: Outputs, batch: DataFrame) -> None:
+    # A batch may bring nothing but news for the state.
+    if not (parsed := ledger_state.without_answers(batch)).isEmpty():
+        refresh_batch(out, parsed, ledger_state.answered_ledger(out, batch))
+
+
+def start_refresh(
+    books: Books, *, landing: str, keyed_state: bool = False, options: StreamOptions = StreamOptions()
+) -> StreamingQuery:
     """Keep the stored ledger and queue current from unreviewed pages, and record each batch's counts.
 
     Ledger rows remember the page they came from, so the last result in arrival order wins in whichever batch it comes.
 
     landing: the folder whose subfolder export_pages receives the pages
+    keyed_state: keep every transaction in the state store, so that wide batches scan no ledger; fixed at first start
     """
     parsed = pages.parse_pages(read_landed(books, landing, PAGES, options), pages.UNREVIEWED)
-    return start_batches(books, "refresh", parsed, refresh_batch, options, changes=(LEDGER, QUEUE))
+    begin = partial(start_batches, books, "refresh", options=options, changes=(LEDGER, QUEUE))
+    if has_run(books, "refresh") and keyed_state != bool(books.stored(ledger_state.LEDGER_KEYS).current()):
+        raise SetupError(f"the refresh stream in {books.home} was first started with keyed_state={not keyed_state}")
+    if not keyed_state:
+        return begin(parsed, refresh_batch)
+    answered = ledger_state.with_answers(books, parsed, identified(pages.pulled_rows(parsed)))
+    feed_state = partial(ledger_state.feed_state, books)
+    return begin(answered, _refresh_from_state, output_mode="update", between_batches=feed_state)
 
 
 def _newer_entries(incoming: DataFrame, counted: DataFrame | None) -> DataFrame:

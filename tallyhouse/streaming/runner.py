@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.jobs.outputs import Outputs, log
 from tallyhouse.operators.cleaning import conform, stream_memory
+from tallyhouse.runtime.filesystem import list_names
 from tallyhouse.runtime.scratch import materialize, scratch_scope
 from tallyhouse.schema import HOUSEHOLD
 from tallyhouse.sources.books import SCHEMAS, Books, order_column
@@ -47,10 +48,19 @@ def read_landed(books: Books, landing: str, table: str, options: StreamOptions)
     return reader.parquet(f"{landing}/{table}")
 
 
+def _checkpoint(books: Books, name: str) -> str:
+    return f"{books.home}/checkpoints/{name}"
+
+
+def has_run(books: Books, name: str) -> bool:
+    """Whether a stream has begun a batch in these books, after which its sources cannot change."""
+    return bool(list_names(books.spark, f"{_checkpoint(books, name)}/offsets"))
+
+
 def start(books: Books, name: str, writer: DataStreamWriter, options: StreamOptions) -> StreamingQuery:
     """Start a stream whose checkpoint lies beside the tables it writes."""
     paced = writer.trigger(processingTime=options.every) if options.every else writer.trigger(availableNow=True)
-    paced = paced.option("checkpointLocation", f"{books.home}/checkpoints/{name}")
+    paced = paced.option("checkpointLocation", _checkpoint(books, name))
     if not options.state_partitions:
         return paced.start()
     # A query copies the session's settings as it starts, so the change does not outlast this call.
@@ -106,6 +116,7 @@ def start_batches(
     changes: Sequence[str] = (),
     keys: Mapping[str, Sequence[str]] | None = None,
     output_mode: str = "append",
+    between_batches: Callable[[], None] = lambda: None,
 ) -> StreamingQuery:
     """Call ``handle`` with each batch, and with outputs that are labelled by the batch's number.
 
@@ -114,11 +125,13 @@ def start_batches(
     the keys of those outputs whose patches replace rows instead of adding them.
 
     The books of those outputs read only the buckets of the batch's households. ``changes`` names the ledger or the
-    queue if the stream changes them, as they are then stored by bucket first.
+    queue if the stream changes them, as they are then stored by bucket first. ``between_batches`` is called before the
+    first batch and after each.
     """
     buckets = Buckets(options.buckets)
     for table in changes:
         _store_by_bucket(books, table, buckets)
+    between_batches()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(books.spark):
@@ -129,6 +142,7 @@ def start_batches(
                 stored = books.by_bucket(buckets).stored(table, keys=(keys or {}).get(table, ()))
                 if sum(version.kind == "patch" for version in stored.current()) > options.max_patches:
                     stored.fold()
+            between_batches()
             log.info("%s: %s", out.label, out.figures)
 
     return start(books, name, stream.writeStream.outputMode(output_mode).foreachBatch(on_batch), options)

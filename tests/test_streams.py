@@ -6,7 +6,9 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from tallyhouse.errors import SetupError
 from tallyhouse.jobs.review import search_ledger
 from tallyhouse.sources.books import ACKS, EDITS, LEDGER, PAGES
 from tallyhouse.streaming import delivery, edits, pulls, series
@@ -73,9 +75,10 @@ def test_the_export_neither_loses_nor_repeats(make_books):
     ]
 
 
-def test_a_late_page_does_not_undo_a_newer_one(make_books):
+@pytest.mark.parametrize("keyed_state", [False, True], ids=["scanned", "keyed"])
+def test_a_late_page_does_not_undo_a_newer_one(make_books, keyed_state):
     books = make_books(ledger_rows=[txn("a", receipt="r-1"), txn("kept")])
-    feed = Feed(books, pulls.start_refresh)
+    feed = Feed(books, pulls.start_refresh, keyed_state=keyed_state)
     feed.land(PAGES, page([result("a", amount=-9), result("new", amount=-9)], page_id=9)).run()
     feed.crash_and_resume(pulls.REFRESH_COUNTS)
     feed.land(
@@ -198,6 +201,48 @@ def test_a_batch_that_touches_every_bucket_reads_only_the_row_groups_of_its_hous
     assert values(books.ledger().where("amount = '-2'"), "row_no") == list(range(1, 40_000, 2_000))
 
 
+def test_keyed_state_spares_a_batch_of_all_households_the_ledger(make_books, scans):
+    books = make_books(ledger_rows=[txn(f"t{row % 100}", household_id=row // 100) for row in range(5_000)])
+    options = StreamOptions(state_partitions=2, buckets=2)
+    feed = Feed(books, pulls.start_refresh, keyed_state=True, options=options)
+    feed.land(PAGES, page([result("t1")], page_id=0)).run()
+    scans.start()
+    feed.land(PAGES, *(page([result("t0", amount=-2)], household_id=each) for each in range(50))).run()
+    # The largest table that is read is the batch: its pages, their answers, and the state's progress.
+    assert max(max(rows, default=0) for _, rows in scans.writes) <= 2 * 50 + 1
+    assert values(books.ledger().where("amount = '-2'"), "row_no") == list(range(1, 5_000, 100))
+    with pytest.raises(SetupError, match="keyed_state=True"):
+        Feed(books, pulls.start_refresh, options=options).run()
+
+
+def test_keyed_state_follows_folds_and_what_other_jobs_do_to_the_ledger(make_books):
+    books = make_books(ledger_rows=[txn("a", receipt="first"), txn(" a", receipt="last"), txn("gone"), txn(None)])
+    options = StreamOptions(state_partitions=2, buckets=2, max_patches=0)
+    feed, stored = Feed(books, pulls.start_refresh, keyed_state=True, options=options), books.stored(LEDGER)
+
+    def pull(page_id, *ids):
+        feed.land(PAGES, page([result(txn_id, amount=-page_id) for txn_id in ids], page_id=page_id)).run()
+        return values(books.ledger().where("page_id is not null"), "row_no", "txn_id", "amount", under("receipt"))
+
+    assert pull(2, "a", "new") == [(2, "a", "-2", "last"), (5, "new", "-2", None)]
+    noted = "transform(user_columns, own -> struct(own.column_no, own.header, 'noted' as value))"
+    stored.patch(books.ledger().where("row_no = 2").withColumn("user_columns", F.expr(noted)))
+    feed.land(PAGES, page([result("new", amount=-1)], page_id=1))
+    assert pull(3, "a") == [(2, "a", "-3", "noted"), (5, "new", "-2", None)]
+    stored.replace(books.ledger().where("row_no not in (2, 3)"))
+    assert pull(4, "a", "gone") == [(1, "a", "-4", "first"), (5, "new", "-2", None), (6, "gone", "-4", None)]
+
+
+def test_keyed_state_is_passed_over_until_it_has_learned_a_rewritten_ledger(make_books):
+    books = make_books(ledger_rows=[txn("a"), txn("a"), txn("kept")])
+    feed = Feed(books, pulls.start_refresh, keyed_state=True)
+    feed.land(PAGES, page([result("a", amount=-1)], page_id=1)).run()
+    Path(books.stored(LEDGER).current()[-1].folder, "_SUCCESS").unlink()
+    books.stored(LEDGER).replace(books.ledger().where("row_no <> 2"))
+    feed.crash_and_resume()
+    assert values(books.ledger(), "row_no", "amount") == [(1, "-1"), (3, "-10.00")]
+
+
 def test_each_delivery_is_settled_once_and_only_open_events_are_kept(make_books):
     books = make_books()
     feed = Feed(books, delivery.start_delivery_matching)
