@@ -5,6 +5,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Lock
 from uuid import uuid4
 
 import pyarrow as pa
@@ -18,6 +19,28 @@ from tallyhouse.runtime.scratch import new_folder, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session with open working spaces: how many there are, and the setting that the first one found.
+_open_spaces: dict[SparkSession, tuple[int, str]] = {}
+_OPENING = Lock()
+
+
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Keep the session's cleanup switched on until the last of the blocks that overlap in time has ended."""
+    with _OPENING:
+        users, before = _open_spaces.get(spark) or (0, spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        _open_spaces[spark] = users + 1, before
+    try:
+        yield
+    finally:
+        with _OPENING:
+            users, before = _open_spaces.pop(spark)
+            if users > 1:
+                _open_spaces[spark] = users - 1, before
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, before)
+
 
 @contextmanager
 def working_space(spark: SparkSession) -> Iterator[None]:
@@ -25,13 +48,8 @@ def working_space(spark: SparkSession) -> Iterator[None]:
 
     Spark would otherwise keep every shuffle until the next garbage collection, and disk use would add up over steps.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        with scratch_scope(spark):
-            yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    with _shuffle_cleanup(spark), scratch_scope(spark):
+        yield
 
 
 def distill(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:

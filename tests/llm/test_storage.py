@@ -1,6 +1,7 @@
 """Files that tasks write themselves: where they go, and that an attempt which was cut off does no harm."""
 
 import os
+from contextvars import Context
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from tallyhouse.llm.archives.reader import find_packages, read_index, read_recor
 from tallyhouse.llm.archives.writer import PACKAGE_LIST, write_packages
 from tallyhouse.llm.archives.zip_directory import ArchiveError
 from tallyhouse.llm.kneser_ney import train_language_model, with_perplexity
-from tallyhouse.llm.storage import publish_file, qualify
+from tallyhouse.llm.storage import publish_file, qualify, working_space
 from tests.llm.corpus import documents, in_order, prose, rows_of
 
 ROWS = [(doc_id, prose(doc_id, 80, vocabulary=20)) for doc_id in range(30)]
@@ -90,3 +91,14 @@ def test_repeated_attempts_count_no_ngram_twice(spark, monkeypatch):
     undisturbed = scores()
     lose_first_attempts(monkeypatch)
     assert scores() == undisturbed
+
+
+def test_overlapping_working_spaces_restore_the_setting_when_the_last_one_ends(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    spaces, seen = [(Context(), working_space(spark)) for _ in range(2)], []
+    for thread, space in spaces:
+        thread.run(space.__enter__)
+    for thread, space in spaces:
+        thread.run(space.__exit__, None, None, None)
+        seen.append(spark.conf.get(setting))
+    assert seen == ["true", "false"]
