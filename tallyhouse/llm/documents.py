@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import require_columns
+from tallyhouse.operators.keyed import look_up
 
 KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 
@@ -29,6 +30,11 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*_key_and_text(docs))
 
 
+def join_shared(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Join rows with a ``doc`` to a table with one row per ``key``. A key that many documents share is salted."""
+    return look_up(rows.withColumn("draw", F.xxhash64("doc")), table, [key], "inner").drop("draw")
+
+
 def attach(docs: DataFrame, facts: DataFrame, how: str = "left", *, once: bool = False) -> DataFrame:
     """Join facts by ``doc`` to rows of ``doc``, ``text`` and ``row``, which holds the original columns.
 

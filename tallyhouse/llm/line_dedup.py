@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.documents import attach, keyed_texts, restore
+from tallyhouse.llm.documents import attach, join_shared, keyed_texts, restore
 from tallyhouse.llm.storage import distill
 from tallyhouse.llm.words import WHITE_SPACE, lower_ascii
 from tallyhouse.runtime.scratch import materialize
@@ -19,7 +19,7 @@ def _positions_to_drop(docs: DataFrame, min_length: int, min_documents: int) ->
     counted = holders.groupBy("hash").agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
     common = materialize(counted.where(F.col("documents") >= min_documents).select("hash", "keeper"))
 
-    surplus = hashed.join(common, "hash").where(~F.col("doc.doc_id").eqNullSafe(F.col("keeper")))
+    surplus = join_shared(hashed, common, "hash").where(~F.col("doc.doc_id").eqNullSafe(F.col("keeper")))
     return surplus.groupBy("doc").agg(F.collect_set("position").alias("dropped"))
 
 

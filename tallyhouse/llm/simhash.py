@@ -18,7 +18,7 @@ from tallyhouse.errors import SetupError
 from tallyhouse.functions.literals import constant
 from tallyhouse.llm.arrays import offsets_of
 from tallyhouse.llm.components import UnionFind, connected_components
-from tallyhouse.llm.documents import attach, keyed_texts, restore
+from tallyhouse.llm.documents import attach, join_shared, keyed_texts, restore
 from tallyhouse.llm.storage import distill
 from tallyhouse.llm.tasks import Columns, map_partitions, per_text
 from tallyhouse.llm.words import split_words
@@ -123,7 +123,8 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int, max_bucket: i
         rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
         rooted = materialize(rooted)
         leaders = materialize(rooted.groupBy("root").agg(first.alias("leader")))
-        return rows.join(materialize(rooted.join(leaders, "root").select("fingerprint", "leader")), "fingerprint")
+        led = materialize(join_shared(rooted, leaders, "root").select("fingerprint", "leader"))
+        return join_shared(rows, led, "fingerprint")
 
     return distill(docs.sparkSession, steps)
 

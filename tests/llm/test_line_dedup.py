@@ -1,9 +1,11 @@
 """Line de-duplication, against counting in a dictionary."""
 
+import re
 from collections import defaultdict
 
 from tallyhouse.llm.line_dedup import drop_common_lines
 from tests.llm.corpus import CLASHING, assert_passes_through, documents, in_order, lower, odd_rows, prose, rows_of
+from tests.support import AS_IF_LARGE, settings
 
 
 def by_dictionary(rows):
@@ -37,3 +39,12 @@ def test_lines_go_as_a_dictionary_says(spark):
     kept = drop_common_lines(documents(spark, rows, [*CLASHING, "N_Lines"]))
     assert rows_of(kept, "doc_id", "text", "n_lines", "n_dropped") == expected
     assert_passes_through(kept)
+
+
+def test_a_line_that_a_third_of_the_documents_hold_is_salted(spark, scans):
+    rows = [(number, prose(number if number % 3 else 0, 12)) for number in range(150)]
+    with settings(spark, AS_IF_LARGE | {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        scans.start()
+        kept = drop_common_lines(documents(spark, rows))
+    assert rows_of(kept, "doc_id", "text", "n_lines", "n_dropped") == in_order(by_dictionary(rows))
+    assert any(re.search(r"hashpartitioning\(hash#\w+, _salt", plan) for plan, _ in scans.writes)

@@ -1,6 +1,7 @@
 """SimHash groups, against comparing all pairs."""
 
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -10,6 +11,7 @@ from tallyhouse import SetupError
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.simhash import drop_near_duplicates, near_duplicate_groups, pigeonhole_masks
 from tests.llm.corpus import assert_passes_through, documents, in_order, lower, odd_rows, prose, rows_of, words_of
+from tests.support import AS_IF_LARGE, settings
 
 
 def fingerprint(text):
@@ -69,3 +71,13 @@ def test_a_bucket_must_hold_what_cannot_be_split(spark):
 
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_a_fingerprint_that_a_third_of_the_documents_have_is_salted(spark, scans):
+    rows = [(number, prose(number if number % 3 else 0, 30)) for number in range(150)]
+    with settings(spark, AS_IF_LARGE | {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        scans.start()
+        groups = near_duplicate_groups(documents(spark, rows))
+    assert dict(rows_of(groups, "doc_id", "component_id")) == {n: n if n % 3 else 0 for n in range(150)}
+    for key in ("root", "fingerprint"):
+        assert any(re.search(rf"hashpartitioning\({key}#\w+, _salt", plan) for plan, _ in scans.writes)
