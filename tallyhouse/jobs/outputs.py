@@ -12,7 +12,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.reports.sheets import Sheets, sort_sheets, split_sheets
 from tallyhouse.runtime.scratch import materialize
+from tallyhouse.runtime.sizing import task_count
 from tallyhouse.sources.books import Books
 from tallyhouse.sources.formats import Watcher, unwatched
 
@@ -57,10 +59,13 @@ class Outputs:
     def __enter__(self) -> Self:
         self._pool = ThreadPoolExecutor(_CONCURRENT_ACTIONS)
         self._pending: list[tuple[dict[str, Any], Future]] = []
+        self._cached: list[DataFrame] = []
         return self
 
     def __exit__(self, error_type: type | None, *_: object) -> None:
         self._pool.shutdown(cancel_futures=error_type is not None)
+        for rows in self._cached:
+            rows.unpersist()
         if error_type is None:
             for target, future in self._pending:
                 target.update(future.result())
@@ -120,6 +125,17 @@ class Outputs:
         for sheet, rows in sheets.items():
             self.write(f"{report}/{sheet}", rows, "csv")
 
+    def write_sheets(self, report: str, stored: DataFrame, sheets: Sheets, *, fold_keys: bool = True) -> None:
+        """Sort a materialized long report once, and write each of its sheets from its stretch of the sorted rows.
+
+        Those are cached, as a written table would not be read back in order. They keep their lineage, so Spark
+        computes again what a lost executor held.
+        """
+        ordered = sort_sheets(stored, task_count(stored), fold_keys=fold_keys).persist()
+        self._cached.append(ordered)
+        ordered.count()
+        self.write_report(report, **split_sheets(ordered, sheets))
+
     def measure(self, rows: DataFrame, /, **aggregates: Column | str) -> None:
         """Report aggregates, given as columns or SQL, that no write can take along. It costs a job of its own."""
         figures = rows.agg(*_named(aggregates))

@@ -20,7 +20,7 @@ from tallyhouse.operators.recurring.analysis import RecurringSpend
 from tallyhouse.operators.recurring.options import RecurringOptions
 from tallyhouse.operators.recurring.selection import SCREENING_VERDICTS, screen_records
 from tallyhouse.operators.reports import backlog, business, tags, totals, wide, yearly
-from tallyhouse.operators.reports.sheets import LEDGER_SHEETS, TAG_SHEETS, split_sheets
+from tallyhouse.operators.reports.sheets import LEDGER_SHEETS, TAG_SHEETS
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.runtime.sizing import materialize_split, share
 from tallyhouse.schema import HOUSEHOLD, MONEY_SUM
@@ -67,16 +67,17 @@ def yearly_pivot_report(
     exclude_categories: leave out categories that contain one of these terms
     """
     ledger, categories = books.ledger(_REPORTED_CELLS), books.read(CATEGORIES, optional=True)
-    years = list(years) or yearly.years_present(ledger, categories, exclude_groups, exclude_categories)
     with Outputs(books) as out:
         amounts = out.keep(
-            yearly.yearly_amounts(ledger, categories, years, exclude_groups, exclude_categories),
+            yearly.yearly_amounts(ledger, categories, exclude_groups, exclude_categories),
             rows_read="coalesce(sum(rows), 0)",
             rows_excluded="coalesce(sum(if(excluded, dated_rows, 0)), 0)",
             rows_included="coalesce(sum(if(not excluded, dated_rows, 0)), 0)",
+            years=yearly.years_present(),
         )
-        report = materialize_split(yearly.yearly_pivots(amounts, years), "sheet")
-        out.write_report("yearly_pivots", **split_sheets(report, LEDGER_SHEETS | TAG_SHEETS))
+        years = list(years or map(int, out.figures["years"].split()))
+        report = materialize(yearly.yearly_pivots(amounts, years))
+        out.write_sheets("yearly_pivots", report, LEDGER_SHEETS | TAG_SHEETS)
     return out.result(report, years=years)
 
 
@@ -104,8 +105,8 @@ def business_report(
     with Outputs(books) as out:
         rows = out.keep(select_rows(ledger, categories, groups, fiscal_year), transactions="count(*)")
         out.write_report(folder, transactions=_in_order(business.business_detail(rows)))
-        report = materialize_split(business.business_summary(rows, ledger, groups), "sheet")
-        out.write_report(folder, **split_sheets(report, LEDGER_SHEETS | TAG_SHEETS))
+        report = materialize(business.business_summary(rows, ledger, groups))
+        out.write_sheets(folder, report, LEDGER_SHEETS | TAG_SHEETS)
     return out.result(report, groups=groups)
 
 
@@ -146,9 +147,9 @@ def tag_activity_report(
         pivot = tags.tag_year_pivot(tagged, years)
         out.write_report("tag_activity", summary=_in_order(summary), year_pivot=_in_order(pivot))
         out.write_report("tag_activity", **tags.sorted_details(tagged))
-        breakdowns = materialize_split(tags.tag_breakdowns(tagged), "sheet")
-        for sheet, rows in split_sheets(breakdowns, tags.BREAKDOWN_SHEETS, fold_keys=False).items():
-            out.write(f"tag_activity/by_{sheet}", rows, "csv")
+        breakdowns = materialize(tags.tag_breakdowns(tagged).withColumn("sheet", F.expr("'by_' || sheet")))
+        sheets = {f"by_{sheet}": keys for sheet, keys in tags.BREAKDOWN_SHEETS.items()}
+        out.write_sheets("tag_activity", breakdowns, sheets, fold_keys=False)
     return out.result(summary)
 
 
@@ -159,8 +160,8 @@ def backlog_report(books: Books) -> JobResult:
         rows = out.keep(backlog.backlog_rows(queue, books.read(ACCOUNTS, optional=True)), rows_read="count(*)")
         detail = backlog.with_household_total(backlog.backlog_detail(rows))
         out.write_report("backlog", transactions=_in_order(detail))
-        report = materialize_split(backlog.backlog_summary(rows), "sheet")
-        out.write_report("backlog", **split_sheets(report, backlog.BACKLOG_SHEETS))
+        report = materialize(backlog.backlog_summary(rows))
+        out.write_sheets("backlog", report, backlog.BACKLOG_SHEETS)
         matrices = materialize_split(backlog.count_matrices(queue), "matrix")
         for matrix in backlog.MATRICES:
             cells = matrices.where(F.col("matrix") == matrix).drop("matrix")

@@ -83,13 +83,19 @@ def sum_ledger_sheets(finest: DataFrame, measures: Sequence[str]) -> DataFrame:
     return sum_sheets(finest, LEDGER_SHEETS, measures).unionByName(by_tag)
 
 
-def split_sheets(report: DataFrame, sheets: Sheets, *, fold_keys: bool = True) -> dict[str, DataFrame]:
-    """Each sheet of a long report as its own table with named keys, by household and ``pos`` or keys, totals last."""
+def sort_sheets(report: DataFrame, tasks: int, *, fold_keys: bool = True) -> DataFrame:
+    """A long report in the order of its sheets, and each of them by household and ``pos`` or keys, totals last."""
+    keys = [name for name in report.columns if name.startswith("key")]
+    by_keys = ["is_total", *(map(F.lower, keys) if fold_keys else ()), *keys]
+    order = ["sheet", HOUSEHOLD, *(["pos"] if "pos" in report.columns else by_keys)]
+    return report.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+
+
+def split_sheets(report: DataFrame, sheets: Sheets) -> dict[str, DataFrame]:
+    """Each sheet of a long report as its own table with named keys, in the order that the report has."""
     measures = [name for name in report.columns if name not in (HOUSEHOLD, "sheet") and not name.startswith("key")]
     tables = {}
     for sheet, keys in sheets.items():
         named = [f"key{place} as {key}" for place, key in enumerate(keys, 1)]
-        by_keys = ["is_total", *(map(F.lower, keys) if fold_keys else ()), *keys]
-        table = report.where(f"sheet = '{sheet}'").selectExpr(HOUSEHOLD, *named, *measures)
-        tables[sheet] = table.orderBy(HOUSEHOLD, *(["pos"] if "pos" in measures else by_keys))
+        tables[sheet] = report.where(f"sheet = '{sheet}'").selectExpr(HOUSEHOLD, *named, *measures)
     return tables

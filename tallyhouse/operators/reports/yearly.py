@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import parse_date
@@ -14,43 +14,26 @@ from tallyhouse.operators.reports.sheets import FINEST_GRAIN, sum_ledger_sheets
 from tallyhouse.schema import MONEY_SUM
 
 
-def _with_exclusion(
-    sums: DataFrame, categories: DataFrame, exclude_groups: Sequence[str], exclude_categories: Sequence[str]
-) -> DataFrame:
-    excluded = matches_any("group_name", exclude_groups) | matches_any("category", exclude_categories)
-    return attach_group(sums, categories).withColumn("excluded", excluded)
-
-
-def years_present(
-    ledger: DataFrame, categories: DataFrame, exclude_groups: Sequence[str] = (), exclude_categories: Sequence[str] = ()
-) -> list[int]:
-    """The years with a row that is not excluded, newest first. A year has four digits, which bounds the list."""
-    years = ledger.select("category", F.year(parse_date("txn_date")).alias("txn_year")).distinct()
-    included = _with_exclusion(years, categories, exclude_groups, exclude_categories).where("not excluded")
-    return sorted(included.agg(F.collect_set("txn_year")).first()[0], reverse=True)
-
-
-def _year_columns(years: Sequence[int]) -> dict[str, int]:
-    return {f"y{year}": year for year in map(int, years)}
-
-
 def yearly_amounts(
-    ledger: DataFrame,
-    categories: DataFrame,
-    years: Sequence[int],
-    exclude_groups: Sequence[str] = (),
-    exclude_categories: Sequence[str] = (),
+    ledger: DataFrame, categories: DataFrame, exclude_groups: Sequence[str] = (), exclude_categories: Sequence[str] = ()
 ) -> DataFrame:
-    """The ledger summed by all report dimensions with a column per year: small enough to keep, and all a pivot needs.
+    """The ledger summed by year and all report dimensions: small enough to keep, and all that a pivot needs.
 
     Sums whose group or category contains an exclusion term are ``excluded``.
     """
-    columns = _year_columns(years)
-    amounts = [money_sum("amount", F.col("txn_year") == year).alias(name) for name, year in columns.items()]
     rows = evaluate_once(with_amount_or_zero(ledger), txn_year=F.year(parse_date("txn_date")))
     counts = F.count("*").alias("rows"), F.count("txn_year").alias("dated_rows")
-    sums = rows.groupBy(*FINEST_GRAIN).agg(*counts, *amounts)
-    return with_labels(_with_exclusion(sums, categories, exclude_groups, exclude_categories))
+    sums = rows.groupBy(*FINEST_GRAIN, "txn_year").agg(*counts, money_sum("amount").alias("amount"))
+    excluded = matches_any("group_name", exclude_groups) | matches_any("category", exclude_categories)
+    return with_labels(attach_group(sums, categories).withColumn("excluded", excluded))
+
+
+def years_present() -> Column:
+    """An aggregate of the amounts: the years that are not excluded, newest first, as text with spaces between them.
+
+    A year has four digits, which bounds the list.
+    """
+    return F.expr("array_join(sort_array(collect_set(if(not excluded, txn_year, null)), false)::array<string>, ' ')")
 
 
 def yearly_pivots(amounts: DataFrame, years: Sequence[int]) -> DataFrame:
@@ -58,6 +41,7 @@ def yearly_pivots(amounts: DataFrame, years: Sequence[int]) -> DataFrame:
 
     ``years`` picks columns, not rows: a key that is active only in other years still appears, with zeros.
     """
-    columns = list(_year_columns(years))
-    pivots = sum_ledger_sheets(amounts.where("dated_rows > 0 and not excluded"), columns or ["rows"]).drop("rows")
+    columns = {f"y{year}": F.when(F.col("txn_year") == year, F.col("amount")) for year in map(int, years)}
+    included = amounts.where("dated_rows > 0 and not excluded").withColumns(columns)
+    pivots = sum_ledger_sheets(included, list(columns) or ["rows"]).drop("rows")
     return pivots.withColumn("total", F.expr(f"cast({' + '.join(columns) or 0} as {MONEY_SUM})"))

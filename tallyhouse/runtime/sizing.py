@@ -18,6 +18,7 @@ MAX_INLINE_ROWS = "spark.tallyhouse.maxInlineRows"
 DEFAULT_LIMITS = {SMALL_INPUT_BYTES: 8 * 2**20, MAX_GROUP_ROWS: 250_000, MAX_INLINE_ROWS: 1_000}
 
 _BYTES_WORTH_A_TASK = 192 * 2**10
+_MOST_BYTES_PER_TASK = 32 * 2**20
 _MAX_FOOTERS = 64
 _MAX_KNOWN_INPUTS = 10_000
 
@@ -91,6 +92,13 @@ def spread(table: DataFrame, unique_column: str) -> DataFrame:
     return table.repartition(tasks, unique_column)
 
 
+def task_count(table: DataFrame) -> int:
+    """Over how many tasks to deal a stored table: as many as keep the cores busy, or as many more as its size needs."""
+    size = input_bytes(table)
+    busy = min(table.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    return max(busy, size // _MOST_BYTES_PER_TASK + 1)
+
+
 def materialize_split(rows: DataFrame, column: str) -> DataFrame:
     """Materialize rows that will be read once per value of ``column``. Large ones get a folder for each value."""
     return materialize(rows, partition_by=() if is_small(rows) else [column])

@@ -9,6 +9,7 @@ from tallyhouse import Books, EmptySelectionError, MissingColumnsError, SetupErr
 from tallyhouse.jobs import reports, upkeep
 from tallyhouse.operators.reports.business import typed_business_rows
 from tallyhouse.plans import recurring_sql, reports_sql
+from tallyhouse.runtime import sizing
 from tallyhouse.sources.books import CATEGORIES, LEDGER
 from tests.support import categories, read_csv, run_sql, scanned_rows, txn, values, write_table
 
@@ -59,6 +60,21 @@ def test_yearly_pivots_default_to_the_years_present(books):
     ]
 
 
+def test_yearly_pivots_scan_the_ledger_once_and_share_one_sort(spark, books, scans, monkeypatch):
+    monkeypatch.setattr(sizing, "_BYTES_WORTH_A_TASK", 1)
+    scans.start()
+    job = reports.yearly_pivot_report(books)
+    assert sum("txn_date" in plan for plan, _ in scans.writes) == 1
+    sheets = [plan.partition("InMemoryTableScan")[0] for plan, _ in scans.writes if "InMemoryTableScan" in plan]
+    assert len(sheets) == 11 and not any("Sort" in plan or "Exchange" in plan for plan in sheets)
+    for name in job.written:
+        rows = read_csv(job.written[name])
+        keys = list(rows[0])[1 : list(rows[0]).index("is_total")]
+        order = [(row["is_total"], *(row[key].lower() for key in keys)) for row in rows]
+        assert len(order) > 1 and order == sorted(order)
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 def test_a_year_list_picks_columns_not_rows(books):
     job = reports.yearly_pivot_report(books, years=[2025, 2026])
     assert job.rows.columns[-3:] == ["y2025", "y2026", "total"]
