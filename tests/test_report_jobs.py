@@ -75,6 +75,11 @@ def test_yearly_pivots_scan_the_ledger_once_and_share_one_sort(spark, books, sca
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
+def test_a_ledger_without_rows_gives_sheets_without_rows(make_books):
+    job = reports.yearly_pivot_report(make_books())
+    assert job.figures["years"] == [] and [read_csv(folder) for folder in job.written.values()] == [[]] * 11
+
+
 def test_a_year_list_picks_columns_not_rows(books):
     job = reports.yearly_pivot_report(books, years=[2025, 2026])
     assert job.rows.columns[-3:] == ["y2025", "y2026", "total"]

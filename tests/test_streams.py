@@ -243,6 +243,12 @@ def test_keyed_state_is_passed_over_until_it_has_learned_a_rewritten_ledger(make
     assert values(books.ledger(), "row_no", "amount") == [(1, "-1"), (3, "-10.00")]
 
 
+def test_keyed_state_starts_from_a_ledger_without_rows(make_books):
+    books = make_books()
+    Feed(books, pulls.start_refresh, keyed_state=True).land(PAGES, page([result("a")]), page("timed out")).run()
+    assert values(books.ledger(), "row_no", "txn_id") == [(1, "a")]
+
+
 def test_each_delivery_is_settled_once_and_only_open_events_are_kept(make_books):
     books = make_books()
     feed = Feed(books, delivery.start_delivery_matching)
