@@ -88,6 +88,16 @@ def first_matches(rows: DataFrame, order: str, wanted: ReviewFilter, categories:
     return first_per_key(identified(evaluate_once(rows, **hits).where(" or ".join(HITS))), TRANSACTION, order)
 
 
+def with_first_term(rows: DataFrame, cell: str, terms: Terms) -> DataFrame:
+    """The rows whose ``cell`` contains any of the terms, ignoring case, with the first such ``term`` as listed."""
+    if isinstance(terms, DataFrame):
+        keyed = terms.withColumns({"listed": F.col("term"), "term": match_key("term")})
+        found = with_found_terms(rows, match_key(cell), keyed, _first=F.min(F.struct("line_no", "listed"))["listed"])
+        return found.dropna(subset="_first").withColumnRenamed("_first", "term")
+    matching = evaluate_once(rows.where(matches_any(cell, terms)), _key=match_key(cell))
+    return matching.withColumn("term", F.get(terms_within("_key", terms), 0)).drop("_key")
+
+
 def review_batch(
     rows: DataFrame, order: str, wanted: ReviewFilter, categories: DataFrame, staged: DataFrame | None = None
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from tallyhouse.functions.text import WHITE_SPACE, cleaned
 # Terms in order, or a table of ``line_no`` and ``term``.
 Terms = Sequence[str] | DataFrame
 
-# The most lines of a list that has to be compiled into the plan, because of wildcards or for a stream.
+# The most lines of a list that has to be compiled into the plan, because of wildcards.
 MAX_TERM_LINES = 100_000
 
 

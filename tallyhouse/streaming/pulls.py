@@ -8,23 +8,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.errors import SetupError
 from tallyhouse.functions.cells import is_true
-from tallyhouse.functions.matching import matches_any, terms_within
 from tallyhouse.functions.numbers import money_sum
-from tallyhouse.functions.text import match_key
 from tallyhouse.jobs.exports import PAGE_QUARANTINE
 from tallyhouse.jobs.outputs import Outputs
 from tallyhouse.operators import merges
-from tallyhouse.operators.cleaning import evaluate_once, unreviewed, with_types
+from tallyhouse.operators.cleaning import unreviewed, with_types
 from tallyhouse.operators.dimensions import attach_group
 from tallyhouse.operators.keyed import first_per_key, identified, last_per_key, look_up
 from tallyhouse.operators.ordered import append_numbered
 from tallyhouse.operators.reports.totals import GROUP_YEAR
+from tallyhouse.operators.review import with_first_term
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.runtime.sizing import share
 from tallyhouse.schema import CELLS, DETAIL_CELLS, HOUSEHOLD, TRANSACTION
 from tallyhouse.sources import pages
 from tallyhouse.sources.books import CATEGORIES, LEDGER, PAGES, QUEUE, Books
 from tallyhouse.sources.pages import ARRIVAL
+from tallyhouse.sources.terms import Terms
 from tallyhouse.streaming import ledger_state
 from tallyhouse.streaming.runner import StreamOptions, has_run, highest_number, read_landed, start, start_batches
 
@@ -174,9 +174,10 @@ def read_group_net(books: Books) -> DataFrame:
     return books.stored(GROUP_TOTALS, keys=GROUP_YEAR).read().where("txn_count > 0")
 
 
-def staging_batch(out: Outputs, matches: DataFrame) -> None:
+def staging_batch(out: Outputs, sightings: DataFrame, terms: Terms) -> None:
     """Append the first sighting of each matching transaction that no earlier batch has staged."""
-    first = first_per_key(matches, TRANSACTION, *ARRIVAL)
+    matches = with_first_term(sightings, "merchant", terms).select(*TRANSACTION, *ARRIVAL, "term", *DETAIL_CELLS)
+    first = first_per_key(with_types(matches, DETAIL_CELLS), TRANSACTION, *ARRIVAL)
     if (staged := out.books.stored(STAGED).read(before=out.label)) is not None:
         first = look_up(first, staged, TRANSACTION, "left_anti")
     out.patch(STAGED, first)
@@ -185,14 +186,13 @@ def staging_batch(out: Outputs, matches: DataFrame) -> None:
 def start_staging(books: Books, *, landing: str, options: StreamOptions = StreamOptions()) -> StreamingQuery:
     """Stage each newly pulled unreviewed transaction that matches a merchant term, once, with its first such term.
 
+    The list of terms may have any length. It counts as it is when the stream starts.
+
     landing: the folder whose subfolder export_pages receives the pages
     """
-    terms = books.terms("merchants")
     rows = unreviewed(identified(pages.pulled_rows(pages.parse_pages(read_landed(books, landing, PAGES, options)))))
-    matching = evaluate_once(rows.where(matches_any("merchant", terms)), _merchant=match_key("merchant"))
-    term = F.get(terms_within("_merchant", terms), 0).alias("term")
-    matches = with_types(matching.select(*TRANSACTION, *ARRIVAL, term, *DETAIL_CELLS), DETAIL_CELLS)
-    return start_batches(books, "staging", matches, staging_batch, options)
+    stage = partial(staging_batch, terms=books.search_terms("merchants"))
+    return start_batches(books, "staging", rows.select(*TRANSACTION, *ARRIVAL, *DETAIL_CELLS), stage, options)
 
 
 def read_staged(books: Books) -> DataFrame:

@@ -131,8 +131,10 @@ def test_a_correction_withdraws_the_earlier_version(make_books):
     assert values(pulls.read_group_net(books), *columns) == [(2026, "Food", 1, -10), (2026, "Unmapped", 1, -3)]
 
 
-def test_a_transaction_is_staged_once(make_books):
-    books = make_books(term_lines=terms(merchants=["nothing", " HOP ", "shop"]))
+@pytest.mark.parametrize("other_terms", [0, 120_000])
+def test_a_transaction_is_staged_once(make_books, other_terms):
+    others = [f"shop {number}" for number in range(other_terms)]
+    books = make_books(term_lines=terms(merchants=["nothing", *others, " HOP ", "shop"]))
     feed = Feed(books, pulls.start_staging)
     feed.land(
         PAGES, page([result("a", amount=-1), result("a", amount=-2), result("b", needsReview=False)], page_id=1)
