@@ -127,11 +127,16 @@ def tag_activity_report(
     """
     if from_cleaned:
         cleaned = cleaned_ledger(books)
-        dates = cleaned.last_dates().withColumnRenamed("last_date", "txn_date")
+        dates = cleaned.last_dates().withColumnsRenamed({"last_date": "txn_date", "rows_read": "rows"})
     else:
-        dates = books.ledger(["txn_id", "txn_date", "amount", "tags"])
+        ledger = books.ledger(["txn_id", "txn_date", "amount", "tags"])
+        dates = tags.period_rows(ledger, start_date, end_date)
+    out = Outputs(books)
+    dates = out.keep(dates, rows_read="coalesce(sum(rows), 0)")
     windows = materialize(tags.date_windows(dates, lookback_years, start_date, end_date))
-    ledger = as_written(cleaned.rows(windows)) if from_cleaned else dates
+    if from_cleaned:
+        ledger = as_written(cleaned.rows(windows))
+        dates = tags.period_rows(ledger, start_date, end_date)
     years = lookback_years
     if start_date:
         latest = windows.agg(F.max("end_date")).first()[0] or start_date
@@ -139,9 +144,8 @@ def tag_activity_report(
             raise SetupError(f"the start {start_date} lies after the end {latest}")
         years = latest.year - start_date.year + 1
     tagged = materialize(tags.tagged_rows(ledger, windows))
-    with Outputs(books) as out:
-        out.measure(dates, rows_read="coalesce(sum(rows_read), 0)" if from_cleaned else "count(*)")
-        out.measure(tags.in_window(ledger, windows), rows_in_window="count(*)")
+    with out:
+        out.measure(tags.in_window(dates, windows), rows_in_window="coalesce(sum(rows), 0)")
         out.measure(tagged, rows_tagged="count(distinct row_no)", distinct_tags="count(distinct tag)")
         summary = share(tags.tag_summary(tagged))
         pivot = tags.tag_year_pivot(tagged, years)
@@ -204,13 +208,13 @@ def screen_files(
     missing = names_where({cell: F.isnull(f"places.{cell}") for cell in _REPORTED_CELLS})
     opened = uploads.open_ledger_files(books.read(UPLOADS)).withColumn("missing_required", missing)
     records = materialize(uploads.all_ledger_records(opened).drop(USER_COLUMNS))
-    screened = materialize(screen_records(records, books.read(CATEGORIES, optional=True), lines, options))
-    analyzed = with_position(screened.where("verdict = 'analyzed'"), [], FILE_ORDER, "row_no")
+    verdicts = screen_records(records, books.read(CATEGORIES, optional=True), lines, options)
     with Outputs(books) as out:
+        screened = out.keep(verdicts, **counts_by("verdict", SCREENING_VERDICTS))
+        analyzed = with_position(screened.where("verdict = 'analyzed'"), [], FILE_ORDER, "row_no")
         incomplete = opened.select("file_id", HOUSEHOLD, "missing_required").where("missing_required <> ''")
         out.write("screened_files/incomplete", incomplete)
         out.write("screened_files/analyzed", analyzed.select("row_no", HOUSEHOLD, "cells.*", *FILE_ORDER))
-        out.measure(screened, **{verdict: f"count_if(verdict = '{verdict}')" for verdict in SCREENING_VERDICTS})
     return out.result(screened.drop("cells"))
 
 

@@ -10,7 +10,7 @@ from tallyhouse.errors import SetupError
 from tallyhouse.functions.text import trimmed
 from tallyhouse.functions.user_columns import USER_COLUMNS, user_cell
 from tallyhouse.jobs.loading import require_households
-from tallyhouse.jobs.outputs import JobResult, Outputs
+from tallyhouse.jobs.outputs import JobResult, Outputs, counts_by
 from tallyhouse.operators import audits, cleaning, merges, periods, reconciliation
 from tallyhouse.operators.dimensions import attach_group
 from tallyhouse.operators.keyed import look_up, without_index
@@ -96,8 +96,7 @@ def restore_lost_ids(books: Books) -> JobResult:
     findings = materialize(reconciliation.lost_ids(ledger, merges.latest_pulled(parse_pages(books.read(PAGES)))))
     with Outputs(books) as out:
         out.write(LEDGER, reconciliation.with_restored_ids(ledger, findings))
-        out.write("lost_ids", findings)
-        out.measure(findings, **{status: f"count_if(status = '{status}')" for status in reconciliation.ID_STATUSES})
+        out.write("lost_ids", findings, **counts_by("status", reconciliation.ID_STATUSES))
     return out.result(findings)
 
 

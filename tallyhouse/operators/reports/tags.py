@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import SetupError
 from tallyhouse.functions.numbers import cents, money_sum
-from tallyhouse.operators.cleaning import as_typed, explode_tags, with_amount_or_zero, with_labels, with_valid
+from tallyhouse.operators.cleaning import (
+    as_typed,
+    evaluate_once,
+    explode_tags,
+    with_amount_or_zero,
+    with_labels,
+    with_valid,
+)
 from tallyhouse.operators.keyed import look_up
 from tallyhouse.operators.ordered import with_position, with_positions
 from tallyhouse.operators.reports.sheets import ACTIVITY, sum_sheets, with_activity
@@ -17,6 +24,18 @@ BREAKDOWN_SHEETS = {"year": ("tag", "txn_year"), "merchant": ("tag", "merchant")
 DETAIL_COLUMNS = "row_no tag txn_id txn_date account merchant raw_name amount category notes".split()
 
 
+def period_rows(ledger: DataFrame, start_date: date | None = None, end_date: date | None = None) -> DataFrame:
+    """Each household's ``rows`` by year, with their latest ``txn_date``. Years are cut at the dates that are given.
+
+    Each part lies wholly inside or outside any report period, so this stands in for the ledger where periods are set
+    and their rows counted.
+    """
+    dated = evaluate_once(ledger.select(HOUSEHOLD, "txn_date"), day=as_typed(ledger, "txn_date"))
+    part = F.year("day"), F.col("day") >= F.lit(start_date), F.col("day") <= F.lit(end_date)
+    parts = dated.groupBy(HOUSEHOLD, *part).agg(F.max("day").alias("txn_date"), F.count("*").alias("rows"))
+    return parts.select(HOUSEHOLD, "txn_date", "rows")
+
+
 def date_windows(
     ledger: DataFrame, lookback_years: int = 3, start_date: date | None = None, end_date: date | None = None
 ) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from tallyhouse import Books, EmptySelectionError, MissingColumnsError, SetupError
 from tallyhouse.jobs import reports, upkeep
+from tallyhouse.operators.reports import tags
 from tallyhouse.operators.reports.business import typed_business_rows
 from tallyhouse.plans import recurring_sql, reports_sql
 from tallyhouse.runtime import sizing
@@ -220,3 +221,14 @@ def test_one_households_grids_get_named_columns(make_books):
         {"Name": "Checking", "Total": "1", "a.b": "0", "total (2)": "1"},
         {"Name": "", "Total": "2", "a.b": "1", "total (2)": "1"},
     ]
+
+
+@pytest.mark.parametrize("start", [None, date(2024, 3, 15)])
+@pytest.mark.parametrize("end", [None, date(2025, 8, 9)])
+def test_counts_by_part_of_a_year_give_the_periods_and_row_counts_of_the_whole_ledger(spark, sample_dir, start, end):
+    ledger = Books(spark, sample_dir).ledger()
+    parts = tags.period_rows(ledger, start, end)
+    windows = tags.date_windows(parts, 2, start, end)
+    assert sorted(windows.collect()) == sorted(tags.date_windows(ledger, 2, start, end).collect())
+    counted = tags.in_window(parts, windows).groupBy("household_id").sum("rows")
+    assert dict(counted.collect()) == dict(tags.in_window(ledger, windows).groupBy("household_id").count().collect())
