@@ -63,6 +63,44 @@ def combine(hashes: Iterable[np.ndarray]) -> np.ndarray:
     return scramble(combined)
 
 
+def hash_columns(rows: np.ndarray) -> np.ndarray:
+    """One hash for each column of whole numbers: its scrambled dot product with odd pseudo-random weights."""
+    sums = np.zeros(rows.shape[1], np.uint64)
+    for row, weight in zip(rows, scramble(np.arange(len(rows))) | np.uint64(1)):
+        sums += np.multiply(row, weight, dtype=np.uint64, casting="unsafe")
+    return scramble(sums)
+
+
+def sort_with_places(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whole numbers, none negative, in ascending order, and the place that each came from. Ties keep their order.
+
+    Sorting is several times faster than ``argsort``, so each place rides in the low bits of its number. Where that
+    displaces bits that matter, which is rare for hashes, a second sort puts the order right.
+    """
+    place_bits = len(values).bit_length()
+    shift, mask = min(place_bits, 64 - int(values.max(initial=0)).bit_length()), np.uint64(2**place_bits - 1)
+    packed = np.left_shift(values, shift, dtype=np.uint64, casting="unsafe")
+    packed &= ~mask
+    packed |= np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    packed &= mask
+    places = packed.view(np.int64)
+    ordered = values.take(places)
+    if shift < place_bits and (ordered[1:] < ordered[:-1]).any():
+        places = places.take(np.argsort(ordered, kind="stable"))
+        ordered = values.take(places)
+    return ordered, places
+
+
+def encode_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values in ascending order, the first place of each, and every value's number among them."""
+    ordered, places = sort_with_places(values)
+    is_head, codes = run_starts(ordered), np.empty_like(places)
+    codes[places] = np.cumsum(is_head) - 1
+    heads = np.flatnonzero(is_head)
+    return ordered.take(heads), places.take(heads), codes
+
+
 def sliding_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """The hash of each run of ``width`` consecutive hashes, by the place where the run starts."""
     runs = max(len(hashes) - width + 1, 0)

@@ -1,18 +1,22 @@
 """Read-only tables from 64-bit hashes to rows of counts, stored as sorted arrays that workers map into memory.
 
-A table is cut into shards by ranges of the hash. Each shard is one file: a header, the sorted keys, the distinct
-rows of values, and for each key the number of its row in as few bytes as will do.
+A table is cut into shards by ranges of the hash. Each shard is one file: a header, the sorted keys, a directory
+that tells where each narrow range of keys starts, the distinct rows of values, and for each key the number of its row
+in as few bytes as will do.
 """
 
 from dataclasses import dataclass
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 
-from tallyhouse.llm.arrays import combine, run_starts, scramble
+from tallyhouse.llm.arrays import encode_distinct, hash_columns, offsets_of, run_starts
 from tallyhouse.llm.storage import map_file, publish_file
 
-_HEADER_BYTES = 40
+_HEADER_BYTES = 64
+
+_KEYS_PER_RANGE = 8
 
 # Linux lets a process keep about 65,000 mappings.
 _MAPPED_SHARDS = 30_000
@@ -29,14 +33,51 @@ def _narrowest(numbers: np.ndarray) -> np.ndarray:
     return numbers.astype(np.min_scalar_type(numbers.max(initial=0)).newbyteorder("<"))
 
 
+class _Shard(NamedTuple):
+    """A mapped file. A range of the directory spans ``range_bits`` of the hash, and ``steps`` halvings search it."""
+
+    keys: np.ndarray
+    directory: np.ndarray
+    values: np.ndarray
+    codes: np.ndarray
+    range_bits: int
+    steps: int
+
+    def find(self, asked: np.ndarray) -> np.ndarray:
+        """The only place where each key can be. A search of the whole shard would miss the cache at most steps."""
+        ranges = np.minimum((asked - self.keys[0]) >> self.range_bits, len(self.directory) - 1)
+        places = self.directory.take(ranges.view(np.int64)).astype(np.int64)
+        for step in reversed(range(self.steps)):
+            places += (self.keys.take(places + (2**step - 1), mode="clip") < asked) * 2**step
+        return np.minimum(places, len(self.keys) - 1)
+
+    def look_up(self, asked: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.zeros((len(self.values), len(asked)), np.uint8)
+        places = self.find(asked)
+        return self.values.take(self.codes.take(places), 1) * (self.keys.take(places) == asked)
+
+
+def _directory(sorted_keys: np.ndarray) -> tuple[np.ndarray, int, int]:
+    """The ``directory``, ``range_bits`` and ``steps`` of a :class:`_Shard`."""
+    distances = sorted_keys - sorted_keys[:1]
+    spacing = int(distances.max(initial=0)) // max(len(distances), 1)
+    range_bits = min((spacing * _KEYS_PER_RANGE).bit_length(), 63)
+    sizes = np.bincount((distances >> range_bits).view(np.int64))
+    # An even number of entries keeps the arrays behind the directory aligned.
+    starts = offsets_of(sizes)[: len(sizes) + len(sizes) % 2]
+    return starts.astype("<u4"), range_bits, int(sizes.max(initial=1) - 1).bit_length()
+
+
 @lru_cache(maxsize=_MAPPED_SHARDS)
-def _map_shard(location: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    content = map_file(location)
-    size, width, distinct, value_bytes, code_bytes = np.frombuffer(content, "<i8", 5).tolist()
-    keys = np.frombuffer(content, "<u8", size, _HEADER_BYTES)
-    values = np.frombuffer(content, f"<u{value_bytes}", width * distinct, _HEADER_BYTES + keys.nbytes)
-    codes = np.frombuffer(content, f"<u{code_bytes}", size, _HEADER_BYTES + keys.nbytes + values.nbytes)
-    return keys, values.reshape(width, distinct), codes
+def _map_shard(location: str) -> _Shard:
+    content, parts = map_file(location), []
+    size, ranges, width, distinct, value_bytes, code_bytes, *search = np.frombuffer(content, "<i8", 8).tolist()
+    for count, item_bytes in (size, 8), (ranges, 4), (width * distinct, value_bytes), (size, code_bytes):
+        start = _HEADER_BYTES + sum(part.nbytes for part in parts)
+        parts.append(np.frombuffer(content, f"<u{item_bytes}", count, start))
+    keys, directory, values, codes = parts
+    return _Shard(keys, directory, values.reshape(width, distinct), codes, *search)
 
 
 @dataclass(frozen=True)
@@ -52,24 +93,26 @@ class HashTable:
 
     def write_shard(self, shard: int, sorted_keys: np.ndarray, values: np.ndarray) -> None:
         """Store a shard's distinct keys with their columns of ``values``, none of which is negative."""
-        _, examples, codes = np.unique(combine(map(scramble, values)), return_index=True, return_inverse=True)
+        _, examples, codes = encode_distinct(hash_columns(values) if self.width > 1 else values[0])
         values, codes = _narrowest(values[:, examples]), _narrowest(codes)
-        header = np.array([len(sorted_keys), *values.shape, values.itemsize, codes.itemsize], "<i8")
-        parts = (header, sorted_keys.astype("<u8"), values, codes)
+        directory, *search = _directory(sorted_keys)
+        header = [len(sorted_keys), len(directory), *values.shape, values.itemsize, codes.itemsize, *search]
+        parts = (np.array(header, "<i8"), sorted_keys.astype("<u8", copy=False), directory, values, codes)
         publish_file(self._location(shard), (part.tobytes() for part in parts))
 
     def read_shard(self, shard: int) -> np.ndarray:
         """A column of values for each key of a shard."""
-        _, values, codes = _map_shard(self._location(shard))
-        return values[:, codes].astype(np.int64)
+        stored = _map_shard(self._location(shard))
+        return stored.values[:, stored.codes].astype(np.int64)
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
         """A column of values for each key; zeros if it is absent."""
-        distinct, inverse = np.unique(keys, return_inverse=True)
-        values = np.zeros((self.width, len(distinct)), np.int64)
-        for shard, asked in shard_ranges(distinct, self.shards):
-            stored_keys, stored_values, codes = _map_shard(self._location(shard))
-            if len(stored_keys):
-                nearest = np.searchsorted(stored_keys, distinct[asked]).clip(max=len(stored_keys) - 1)
-                values[:, asked] = stored_values.take(codes[nearest], 1) * (stored_keys[nearest] == distinct[asked])
-        return values.take(inverse, axis=1)
+        values, columns = self.look_up_distinct(keys)
+        return values.take(columns, axis=1).astype(np.int64)
+
+    def look_up_distinct(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A column of narrow unsigned values for each distinct key, and the number of every key's column."""
+        distinct, _, columns = encode_distinct(keys)
+        ranges = shard_ranges(distinct, self.shards)
+        found = [_map_shard(self._location(shard)).look_up(distinct[asked]) for shard, asked in ranges]
+        return np.hstack([np.empty((self.width, 0), np.uint8), *found]), columns

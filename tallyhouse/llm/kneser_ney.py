@@ -111,14 +111,16 @@ def token_probabilities(model: LanguageModel, tokens: Tokens) -> np.ndarray:
     probabilities = np.full(len(tokens.ids), 1 / model.outcomes)
     total, ones, twos, *larger = model.tallies[0]
     # What a table would hold for the n-gram of no words.
-    shorter = np.array([0, total, ones, twos, sum(larger)])[:, None]
+    values, columns = np.array([0, total, ones, twos, sum(larger)])[:, None], np.array([0])
     for order, (table, tally) in enumerate(zip(model.tables, model.tallies), start=1):
-        discounts = estimate_discounts(tally[1:5])
-        followers = np.roll(shorter[FOLLOWERS], 1)
-        freed = np.roll(sum(discount * kinds for discount, kinds in zip(discounts, shorter[FOLLOWER_KINDS])), 1)
-        shorter = table.look_up(ngram_keys(tokens.ngrams(order)))
-        discounted = shorter[COUNT] - np.array([0, *discounts])[shorter[COUNT].clip(max=3)]
-        np.divide(discounted + freed * probabilities, followers, out=probabilities, where=followers > 0)
+        # A token's context is the shorter n-gram that ends just before it. An unseen one leaves all to lower orders.
+        discounts, contexts, is_seen = estimate_discounts(tally[1:5]), np.roll(columns, 1), values[FOLLOWERS] > 0
+        shares = is_seen / values[FOLLOWERS].clip(min=1)
+        freed = sum(discount * kinds for discount, kinds in zip(discounts, values[FOLLOWER_KINDS]))
+        probabilities *= np.where(is_seen, freed * shares, 1).take(contexts)
+        values, columns = table.look_up_distinct(ngram_keys(tokens.ngrams(order)))
+        discounted = values[COUNT] - np.take([0, *discounts], values[COUNT].astype(np.int64), mode="clip")
+        probabilities += discounted.take(columns) * shares.take(contexts)
     return probabilities
 
 

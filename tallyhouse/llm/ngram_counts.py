@@ -20,13 +20,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import combine, expand, offsets_of, run_starts, scramble
+from tallyhouse.llm.arrays import expand, hash_columns, offsets_of, run_starts, sort_with_places
 from tallyhouse.llm.hash_tables import HashTable, shard_ranges
 from tallyhouse.llm.tasks import Columns, map_chunks, map_partitions, map_shards
-from tallyhouse.llm.words import split_words
+from tallyhouse.llm.words import hash_words
 from tallyhouse.runtime.scratch import materialize
 
 BEGIN, END, UNKNOWN = 0, 1, 2
@@ -67,24 +68,26 @@ class Tokens:
 
     def ngrams(self, order: int) -> np.ndarray:
         """One column for each place, with the ids of the n-gram that ends there."""
-        return np.stack([np.roll(self.ids, shift) for shift in reversed(range(order))])
+        return sliding_window_view(np.pad(self.ids, (order - 1, 0), constant_values=END), len(self.ids))
 
 
 def tokenize(texts: pa.Array, vocabulary: HashTable, begin_marks: int) -> Tokens:
     """Replace words, with A to Z in lower case, by their numbers in the vocabulary."""
-    words = split_words(texts, lower=True)
-    word_counts, numbers = vocabulary.look_up(words.vocabulary_hashes())
-    offsets = offsets_of(words.counts + begin_marks + 1)
-    slots = np.arange(len(words)) + words.owners * (begin_marks + 1) + begin_marks
+    hashes, word_offsets = hash_words(texts, lower=True)
+    word_counts, numbers = vocabulary.look_up(hashes)
+    offsets = offsets_of(np.diff(word_offsets) + begin_marks + 1)
+    is_word = np.ones(offsets[-1], bool)
+    # A text's begin marks follow the end mark of the text before, which for the first is the very last token.
+    is_word[offsets[:-1, None] + np.arange(-1, begin_marks)] = False
     ids, counts = np.full(offsets[-1], BEGIN), np.zeros(offsets[-1], np.int64)
-    ids[slots], counts[slots] = (UNKNOWN + numbers)[words.codes], word_counts[words.codes]
+    ids[is_word], counts[is_word] = UNKNOWN + numbers, word_counts
     ids[offsets[1:] - 1] = END
     return Tokens(ids, counts, offsets)
 
 
 def ngram_keys(ngrams: np.ndarray) -> np.ndarray:
     """The hash of each column of ids."""
-    return combine(map(scramble, ngrams))
+    return hash_columns(ngrams)
 
 
 def _compress(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
@@ -92,13 +95,13 @@ def _compress(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> byte
 
     Records are sorted by their first field, of which only the steps are kept.
     """
-    records = records.take(np.argsort(records[0]), axis=1).astype("<u8")
+    records = records.take(sort_with_places(records[0])[1], axis=1).astype("<u8")
     records[0, 1:] = np.diff(records[0])
     sizes = [(largest.bit_length() + 7) // 8 for largest in records.max(axis=1, initial=1).tolist()]
     stream, pieces = compressor.compressobj(), [bytes([len(sizes), *sizes])]
     for field, size in zip(records.view(np.uint8), sizes):
         for byte in range(size):
-            pieces += [stream.compress(field[byte::8].tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+            pieces += [stream.compress(field[byte::8].copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*pieces, stream.flush()])
 
 
@@ -127,9 +130,16 @@ def _unpack(blocks: pa.ChunkedArray) -> Iterator[np.ndarray]:
 
 def _sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One place of each distinct key, in the order of the keys, and the sums of their values."""
-    order = np.argsort(keys)
-    heads = np.flatnonzero(run_starts(keys[order]))
-    return order[heads], np.add.reduceat(values.take(order, axis=-1), heads, axis=-1, dtype=np.int64)
+    ordered, order = sort_with_places(keys)
+    heads = np.flatnonzero(run_starts(ordered))
+    return order.take(heads), np.add.reduceat(values.take(order, axis=-1), heads, axis=-1, dtype=np.int64)
+
+
+def _count_by_key(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, one place of each, and how often each occurs."""
+    ordered, order = sort_with_places(keys)
+    heads = np.flatnonzero(run_starts(ordered))
+    return ordered.take(heads), order.take(heads), np.diff(heads, append=len(keys))
 
 
 def _with_tally(corrections: Columns, counts: np.ndarray) -> Columns:
@@ -177,10 +187,8 @@ def _reduce(blocks: DataFrame, table: HashTable, store: Callable[..., Columns])
 
 
 def _count_words(chunk: pa.RecordBatch, shards: int) -> Columns:
-    words = split_words(chunk["text"], lower=True)
-    hashes = words.vocabulary_hashes()
-    order = np.argsort(hashes)
-    return _pack(np.stack([hashes[order], np.bincount(words.codes).astype(np.uint64)[order]]), hashes[order], shards)
+    hashes, _, counts = _count_by_key(hash_words(chunk["text"], lower=True)[0])
+    return _pack(np.stack([hashes, counts.view(np.uint64)]), hashes, shards)
 
 
 def _store_words(shard: pa.Table, table: HashTable) -> Columns:
@@ -202,10 +210,10 @@ def count_vocabulary(texts: DataFrame, shards: int, folder: str) -> tuple[HashTa
 
 def _count_ngrams(chunk: pa.RecordBatch, vocabulary: HashTable, order: int, shards: int) -> Columns:
     ngrams = tokenize(chunk["text"], vocabulary, order).ngrams(order)
-    ngrams = ngrams.compress((ngrams[:-1] != END).all(axis=0), axis=1)
-    keys = ngram_keys(ngrams)
-    places, counts = _sum_by_key(keys, np.ones(len(keys), np.int8))
-    return _pack(np.vstack([ngrams.take(places, axis=1), counts]), keys[places], shards)
+    within_texts = np.flatnonzero((ngrams[:-1] != END).all(axis=0))
+    keys, places, counts = _count_by_key(ngram_keys(ngrams).take(within_texts))
+    places = within_texts.take(places)
+    return _pack(np.stack([*(ids.take(places) for ids in ngrams), counts]), keys, shards)
 
 
 def _list_unigrams(
@@ -246,8 +254,11 @@ def _store_ngrams(shard: pa.Table, table: HashTable, order: int, ranges: int) ->
     values = np.zeros((table.width, len(keys)), np.int64)
     values[COUNT] = plain * is_predicted
     values[FOLLOWERS : FOLLOWERS + 2] = plain * (ngrams[-1] != END)
-    for records in blocks:
-        values[:, np.searchsorted(keys, ngram_keys(records[:order]))] += records[order:].astype(np.int64) * _SIGNS
+    if blocks:
+        corrected, changes = np.split(np.hstack(blocks), [order])
+        corrected = ngram_keys(corrected)
+        places, changes = _sum_by_key(corrected, changes)
+        values[:, np.searchsorted(keys, corrected[places])] += changes * _SIGNS
     table.write_shard(shard["shard"][0].as_py(), keys, values)
 
     adjusted, repeated, corrections = values[COUNT], np.flatnonzero((plain > 1) & is_predicted), _NO_BLOCKS

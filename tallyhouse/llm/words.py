@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tallyhouse.llm.arrays import binary_array, binary_buffers, expand, offsets_of
+from tallyhouse.llm.arrays import binary_array, binary_buffers, expand, offsets_of, scramble
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -19,6 +19,12 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 NOT_SPACE = bytes(chr(byte) not in WHITE_SPACE for byte in range(256))
 LETTERS_AND_DIGITS = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 
+# For each number of bytes from none to eight, the mask that keeps so many of a little-endian number.
+_FIRST_BYTES = np.array([256**size - 1 for size in range(9)], np.uint64)
+
+# Words of up to so many bytes are hashed all at once, eight bytes a step; longer ones one by one.
+_SHORT_WORD = 32
+
 
 def lower_ascii(text: Column) -> Column:
     """The text with A to Z in lower case, and every other letter as it is."""
@@ -107,6 +113,31 @@ class Words:
         return [spaced[low:high] for low, high in zip(lows.tolist(), highs.tolist())]
 
 
+def _hash_spans(source: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    eights = np.ndarray(len(source), "<u8", source + bytes(8), strides=1)
+    hashes = scramble(np.arange(_SHORT_WORD + 1)).take(sizes, mode="clip")
+    going = slice(None)
+    for done in range(0, _SHORT_WORD, 8):
+        piece = eights[starts[going] + done] & _FIRST_BYTES.take(sizes[going] - done, mode="clip")
+        hashes[going] = scramble(hashes[going] ^ piece)
+        going = np.flatnonzero(sizes > done + 8)
+    for word, start, size in zip(going.tolist(), starts[going].tolist(), sizes[going].tolist()):
+        hashes[word] = xxh3_64_intdigest(source[start : start + size])
+    return hashes
+
+
+def hash_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word between white space, and the offsets of the texts among them.
+
+    This is much faster than :func:`split_words` where the words' text is not needed. The two give different hashes.
+    """
+    source, source_offsets = concatenate(texts)
+    edges = np.flatnonzero(np.diff(np.frombuffer(source.translate(NOT_SPACE), bool), prepend=False))
+    starts = edges[0::2].copy()
+    hashes = _hash_spans(source.lower() if lower else source, starts, edges[1::2] - starts)
+    return hashes, np.searchsorted(starts, source_offsets)
+
+
 def split_words(texts: pa.Array, alphabet: bytes = NOT_SPACE, lower: bool = False) -> Words:
     """Find the longest runs of the alphabet's bytes. ``lower`` changes A to Z only."""
     source, source_offsets = concatenate(texts)

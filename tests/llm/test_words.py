@@ -8,16 +8,18 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyhouse.llm.arrays import encode_distinct, hash_columns, sort_with_places
 from tallyhouse.llm.components import UnionFind
 from tallyhouse.llm.fm_index import FMIndex, WaveletTree
 from tallyhouse.llm.hash_tables import HashTable, shard_ranges
 from tallyhouse.llm.suffix_arrays import SuffixArray
 from tallyhouse.llm.tasks import chunks
-from tallyhouse.llm.words import LETTERS_AND_DIGITS, split_words
+from tallyhouse.llm.words import LETTERS_AND_DIGITS, hash_words, split_words
 from tests.llm.corpus import lower, words_of
 
 repeatably = settings(deadline=None, derandomize=True, database=None, max_examples=60)
 symbols = st.lists(st.integers(0, 3), max_size=40)
+bunched = st.builds(int.__add__, st.sampled_from([0, 2**40, 2**63, 2**64 - 100]), st.integers(0, 99))
 
 
 def listed(words):
@@ -96,3 +98,40 @@ def test_a_hash_table_finds_just_its_keys(tmp_path):
     asked = np.array([keys[999], 0, keys[3], 2**64 - 1, keys[3]], np.uint64)
     found = table.look_up(asked)
     assert found.T.tolist() == [[999, 2**40], [0, 0], [3, 2**40], [0, 0], [3, 2**40]]
+
+
+@repeatably
+@given(st.lists(bunched, max_size=60), st.lists(bunched, max_size=20), st.integers(1, 3))
+def test_a_hash_table_finds_keys_that_are_not_evenly_spread(tmp_path_factory, stored, others, shards):
+    keys, asked = np.unique(np.array(stored, np.uint64)), stored + others
+    table, parts = HashTable(str(tmp_path_factory.mktemp("table")), shards, 1), dict(shard_ranges(keys, shards))
+    for shard in range(shards):
+        part = parts.get(shard, slice(0))
+        table.write_shard(shard, keys[part], np.arange(1, len(keys) + 1)[None, part])
+    numbers = {key: number for number, key in enumerate(keys.tolist(), start=1)}
+    assert table.look_up(np.array(asked, np.uint64))[0].tolist() == [numbers.get(key, 0) for key in asked]
+
+
+@repeatably
+@given(st.one_of(symbols, st.lists(bunched, max_size=60)))
+def test_sorting_with_places_is_a_stable_sort(numbers):
+    values = np.array(numbers, np.uint64)
+    assert list(zip(*sort_with_places(values))) == sorted((number, place) for place, number in enumerate(numbers))
+    for ours, plain in zip(encode_distinct(values), np.unique(values, return_index=True, return_inverse=True)):
+        assert ours.tolist() == plain.tolist()
+
+
+def test_columns_of_small_numbers_have_different_hashes():
+    columns = np.indices((100, 100, 100)).reshape(3, -1)
+    assert len(encode_distinct(hash_columns(columns))[0]) == 100**3
+    assert (hash_columns(columns.astype(np.uint32)) == hash_columns(columns)).all()
+
+
+def test_words_of_any_length_share_a_hash_exactly_if_they_are_equal():
+    words = [f"{'a' * before}{odd}{'a' * after}" for before in range(36) for odd in "\0aAbé" for after in (0, 1, 9)]
+    texts = [" ".join(words), None, "", " \n", "\t".join(reversed(words))]
+    hashes, offsets = hash_words(pa.array(texts), lower=True)
+    plain = [words_of(lower(text or "")) for text in texts]
+    assert np.diff(offsets).tolist() == list(map(len, plain))
+    flat = [word for text in plain for word in text]
+    assert len(set(flat)) == len(set(hashes.tolist())) == len(set(zip(flat, hashes.tolist())))
