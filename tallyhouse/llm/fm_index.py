@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tallyhouse.llm.arrays import offsets_of
+from tallyhouse.llm.arrays import encode_distinct, offsets_of
 from tallyhouse.llm.suffix_arrays import SuffixArray
 
 _LOW_BITS = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
@@ -48,11 +48,11 @@ class WaveletTree:
             nodes = np.searchsorted(self.smaller, self.smaller[low] + sizes // 2).clip(low + 1, high - 1)
             self._children[slots] = nodes
             starts[nodes] = used + offsets_of(sizes)[:-1]
-            goes_right = sequence >= np.repeat(nodes, sizes)
+            goes_right = sequence >= np.repeat(nodes.astype(sequence.dtype), sizes)
             levels.append(goes_right)
             used += len(sequence)
 
-            sequence = sequence[np.argsort(goes_right, kind="stable")]
+            sequence = np.append(sequence.compress(~goes_right), sequence.compress(goes_right))
             low, high, slots = np.append(low, nodes), np.append(nodes, high), np.append(2 * nodes, 2 * nodes + 1)
             self._depths[low] = len(levels) - 1
         self.bits = BitVector(np.concatenate(levels))
@@ -100,14 +100,17 @@ class FMIndex:
         """The longest match that stops at each of the ``ends``, followed back for up to ``limit`` symbols.
 
         A match is a stretch of the stream that the text holds at least ``min_count`` times. Returns its length, and
-        the first row of its interval, which two matches of one length share exactly if they are equal.
+        the first row of its interval, which two matches of one length share exactly if they are equal. Searches that
+        have reached one interval and read the same symbol next take that step together.
         """
         lengths, rows = np.zeros((2, len(ends)), np.int64)
         queries, intervals = np.arange(len(ends)), np.repeat([[0], [self._size]], len(ends), axis=1)
         limits = np.broadcast_to(limit, len(ends))
         for length in range(1, limits.max(initial=0) + 1):
             places = ends[queries] - length
-            intervals = self.extend_left(stream[places], intervals)
+            symbols = stream[places]
+            _, leaders, steps = encode_distinct(intervals[0] * len(self.transform.smaller) + symbols)
+            intervals = self.extend_left(symbols[leaders], intervals.take(leaders, 1)).take(steps, 1)
             is_allowed = (places >= 0) & (limits[queries] >= length)
             matched = np.flatnonzero((intervals[1] - intervals[0] >= min_count) & is_allowed)
             queries, intervals = queries[matched], intervals.take(matched, 1)

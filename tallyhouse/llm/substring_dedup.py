@@ -26,6 +26,7 @@ from tallyhouse.errors import SetupError
 from tallyhouse.llm.arrays import (
     binary_array,
     covered,
+    encode_distinct,
     expand,
     group_sums,
     offsets_of,
@@ -37,45 +38,59 @@ from tallyhouse.llm.documents import KEY_TYPE, attach, keyed_texts, restore
 from tallyhouse.llm.fm_index import FMIndex
 from tallyhouse.llm.storage import distill
 from tallyhouse.llm.tasks import Columns, map_chunks, map_shards, per_text, shard_count
-from tallyhouse.llm.words import Words, split_words
+from tallyhouse.llm.words import Words, hash_words, split_words
 from tallyhouse.operators.keyed import look_up
 from tallyhouse.runtime.scratch import materialize
 
+_LOWER_HALF = np.uint64(2**32 - 1)
+
 _RUN = f"doc {KEY_TYPE}, start int, windows int"
 _PASSAGE = f"text string, name binary, doc {KEY_TYPE}, start int"
 _REPORT = f"name binary, doc {KEY_TYPE}, origin int, start int, windows int"
 _RESULT = "text string, n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
 
 
+def _smallest_places(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For each run of ``width`` hashes, the place of the first one with the smallest upper half."""
+    ranked, reach = hashes & ~_LOWER_HALF | np.arange(len(hashes), dtype=np.uint64), 1
+    while step := min(reach, width - reach):
+        ranked, reach = np.minimum(ranked[:-step], ranked[step:]), reach + step
+    return (ranked & _LOWER_HALF).view(np.int64)
+
+
 def _anchor_runs(chunk: pa.RecordBatch, window: int) -> Columns:
-    """The passages of some texts, as runs of windows that share one occurrence of an anchor."""
-    words = split_words(chunk["text"])
-    owners, starts = words.windows(window)
-    phrase = max(2 * window // 5, 1)
-    hashes = sliding_hashes(words.hashes(), phrase)
+    """The passages of some texts, as runs of windows that share one occurrence of an anchor.
 
-    size = max(len(words) - window + 1, 0)
-    smallest, shifts = hashes[:size].copy(), np.zeros(size, np.int32)
-    for shift in range(1, window - phrase + 1):
-        rivals = hashes[shift : shift + size]
-        np.maximum(shifts, (rivals < smallest) * np.int32(shift), out=shifts)
-        np.minimum(smallest, rivals, out=smallest)
+    ``recurs`` marks the anchors that occur twice within these texts already.
+    """
+    hashes, offsets = hash_words(chunk["text"])
+    owners, starts = expand(np.maximum(np.diff(offsets) - window + 1, 0))
+    phrase = max(2 * window // 5, 1)
+    phrases = sliding_hashes(hashes, phrase)
+    places = _smallest_places(phrases, window - phrase + 1)[offsets[owners] + starts]
 
-    heads = np.flatnonzero(run_starts(starts + shifts[starts]))
+    heads = np.flatnonzero(run_starts(places))
+    anchors = phrases[places[heads]]
+    *_, codes = encode_distinct(anchors)
     return {
         "doc": chunk["doc"].take(owners[heads]),
-        "start": starts[heads] - words.offsets[owners[heads]],
+        "start": starts[heads],
         "windows": np.diff(heads, append=len(starts)),
-        "anchor": smallest[starts[heads]].view(np.int64),
+        "anchor": anchors.view(np.int64),
+        "recurs": np.bincount(codes)[codes] > 1,
     }
 
 
 def _suspect_runs(texts: DataFrame, window: int) -> DataFrame:
-    """For each document, the list of its passages whose anchor occurs more than once in the corpus."""
-    runs = materialize(map_chunks(texts, partial(_anchor_runs, window=window), f"{_RUN}, anchor long"))
+    """For each document, the list of its passages whose anchor occurs more than once in the corpus.
+
+    An anchor that recurs within a chunk needs no join, so even the commonest brings it at most one row for each chunk.
+    """
+    runs = materialize(map_chunks(texts, partial(_anchor_runs, window=window), f"{_RUN}, anchor long, recurs boolean"))
     repeated = materialize(runs.groupBy("anchor").count().where(F.col("count") > 1).select("anchor"))
     suspects = F.collect_set(F.struct("start", "windows", "anchor")).alias("suspects")
-    return runs.join(repeated, "anchor", "left_semi").groupBy("doc").agg(suspects)
+    found_elsewhere = runs.where("not recurs").join(repeated, "anchor", "left_semi")
+    return runs.where("recurs").unionByName(found_elsewhere).groupBy("doc").agg(suspects)
 
 
 def _unnest(runs: pa.ListArray, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -211,11 +226,14 @@ def _remove(texts: pa.Array, runs: pa.ListArray, window: int) -> Columns:
 
     text_ends = words.source_offsets[1:] - 1
     next_words = np.append(words.source_starts, len(words.source))[ends]
-    stays = ~covered(words.source_starts[starts], np.minimum(next_words, text_ends[owners]), len(words.source))
-    stays[text_ends] = False
+    cuts, cut_ends = words.source_starts[starts], np.minimum(next_words, text_ends[owners])
+    # The cuts and the line feeds between texts never overlap, so bytes stay and go in turns between their bounds.
+    bounds = np.sort(np.concatenate([cuts, cut_ends, text_ends, text_ends + 1]))
+    stays = np.repeat(np.arange(len(bounds)) % 2 == 0, np.diff(bounds, prepend=0))
+    lost = group_sums(cut_ends - cuts, np.searchsorted(owners, np.arange(len(texts) + 1))) + 1
     first_words = words.offsets[owners]
     return {
-        "text": binary_array(np.frombuffer(words.source, np.uint8)[stays], offsets_of(stays)[words.source_offsets]),
+        "text": binary_array(np.frombuffer(words.source, np.uint8)[stays], words.source_offsets - offsets_of(lost)),
         "n_words": words.counts,
         "n_removed": group_sums(is_removed, words.offsets),
         "removed_spans": struct_lists(owners, len(texts), start=starts - first_words, end=ends - first_words),

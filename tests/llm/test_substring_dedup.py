@@ -3,6 +3,7 @@
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import substring_dedup
@@ -68,3 +69,11 @@ def test_a_search_that_finds_nothing_removes_nothing(spark, monkeypatch):
     monkeypatch.setattr(substring_dedup, "_search_shard", blind_search)
     docs = documents(spark, [(number, f"{prose(number, number)} {prose(0, 90)}") for number in range(9)])
     assert rows_of(drop_repeated_passages(docs, max_crowd=2), "n_removed") == [(0,)] * 9
+
+
+def test_a_passage_in_a_third_of_the_documents_stays_out_of_the_join_on_anchors():
+    texts = [prose(0 if number % 3 == 0 else number, 60) for number in range(90)]
+    runs = substring_dedup._anchor_runs(pa.record_batch({"doc": range(90), "text": texts}), window=20)
+    joined = runs["anchor"][~runs["recurs"]]
+    assert runs["recurs"][runs["doc"].to_numpy() % 3 == 0].all()
+    assert 0 < len(joined) == len(set(joined))
