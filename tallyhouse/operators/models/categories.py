@@ -14,6 +14,7 @@ from tallyhouse.functions.text import cleaned, label, letter_runs
 from tallyhouse.operators.dimensions import known_names
 from tallyhouse.operators.keyed import look_up
 from tallyhouse.operators.ordered import top_per_group
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.runtime.sizing import share
 
 UNCATEGORIZED = "Uncategorized"
@@ -32,6 +33,10 @@ _TRAITS = {
 _WORD_WEIGHT = 1.5
 _VOTE_UNIT = 1_000_000
 
+# About how many of the model's votes are sent to every task, and how many sums of votes one task holds.
+_BROADCAST_VOTES = 500_000
+_SUMS_PER_TASK = 1_000_000
+
 
 def with_usable_category(ledger: DataFrame, categories: DataFrame) -> DataFrame:
     """Add ``filed_as``: the row's category if it is a known one that says something, else null."""
@@ -86,21 +91,39 @@ def train(training: DataFrame) -> DataFrame:
     return traits.selectExpr("trait", f"{votes} as votes")
 
 
+def _summed_votes(profiles: DataFrame, model: DataFrame) -> DataFrame:
+    """The ``vote`` that each ``_profile`` gives each ``category``.
+
+    Broad traits, like an amount range or a bank's stock word, belong to most profiles and vote for most categories.
+    Their votes are fetched only after a profile's traits have come together in one task, and so are never shuffled.
+    """
+    most_votes = model.agg(F.max(F.size("votes"))).first()[0] or 1
+    broadest = model.orderBy(F.size("votes").desc(), "trait").limit(_BROADCAST_VOTES // most_votes).select("trait")
+    broad = materialize(model.join(F.broadcast(broadest), "trait", "left_semi"))
+    broad = F.broadcast(broad.withColumnRenamed("votes", "_broad_votes"))
+    traits = share(profiles.select("_profile", _traits()).drop("weight"))
+    narrow = look_up(traits.join(broad, "trait", "left_anti"), model, ["trait"], "inner")
+    tasks = max(profiles.sparkSession.sparkContext.defaultParallelism, profiles.count() * most_votes // _SUMS_PER_TASK)
+    return (
+        narrow.unionByName(traits.join(broad, "trait", "left_semi"), allowMissingColumns=True)
+        .repartition(tasks, "_profile")
+        .join(broad, "trait", "left")
+        .select("_profile", F.inline(F.coalesce("votes", "_broad_votes")))
+        .groupBy("_profile", "category")
+        .agg(F.sum("vote").alias("vote"))
+    )
+
+
 def suggest(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Add a ``suggested_category`` and its ``score``, which nears 1 with much and unanimous evidence."""
     profiled = share(_with_profile(rows))
-    evidence = look_up(profiled.select(*_PROFILE).distinct().select(*_PROFILE, _traits()), model, ["trait"], "inner")
-    verdicts = (
-        evidence.select(*_PROFILE, F.inline("votes"))
-        .groupBy(*_PROFILE, "category")
-        .agg(F.sum("vote").alias("vote"))
-        .groupBy(*_PROFILE)
-        .agg(
-            F.expr("min_by(category, struct(-vote, category)) as suggested_category"),
-            F.expr(f"max(vote) / (sum(vote) + {_VOTE_UNIT}) as score"),
-        )
+    distinct = profiled.select(*_PROFILE).distinct()
+    profiles = materialize(distinct.withColumn("_profile", F.monotonically_increasing_id()))
+    verdicts = _summed_votes(profiles, share(model)).groupBy("_profile").agg(
+        F.expr("min_by(category, struct(-vote, category)) as suggested_category"),
+        F.expr(f"max(vote) / (sum(vote) + {_VOTE_UNIT}) as score"),
     )
-    return look_up(profiled, verdicts, _PROFILE).drop(*_PROFILE)
+    return look_up(profiled, profiles.join(verdicts, "_profile").drop("_profile"), _PROFILE).drop(*_PROFILE)
 
 
 def with_baseline(rows: DataFrame, training: DataFrame) -> DataFrame:
