@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import is_false, is_invalid, names_where, parse_flag, typed_cell
-from tallyhouse.functions.literals import constant
+from tallyhouse.functions.literals import constant, quoted
 from tallyhouse.functions.text import cleaned, empty_as_null, is_filled, tag_list
 from tallyhouse.operators.cleaning import evaluate_once
 from tallyhouse.operators.dimensions import known_names
@@ -126,17 +126,28 @@ def change_plan(validated: DataFrame) -> DataFrame:
     )
 
 
+def _with_delivered(edits: DataFrame, acks: DataFrame) -> DataFrame:
+    """The accepted numbers are packed into words of 64 bits, so that even millions can be sent to the edits' tasks."""
+    word, bit = F.expr("shiftright(bigint(edit_no), 6)"), F.expr("shiftleft(1L, int(bigint(edit_no) & 63))")
+    accepted = acks.where("ok").groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_accepted"))
+    marked = look_up(edits.withColumn("_word", word), accepted, ["_word"])
+    is_set = F.coalesce(F.col("_accepted").bitwiseAND(bit) != 0, F.lit(False))
+    return marked.withColumn("delivered", is_set).drop("_word", "_accepted")
+
+
 def with_delivery(edits: DataFrame, acks: DataFrame) -> DataFrame:
-    """Add how many distinct answers each edit got (``attempts``), and whether one accepted it (``delivered``)."""
-    answers = acks.groupBy("edit_no").agg(
-        F.count_distinct("ack_id").alias("attempts"), F.bool_or("ok").alias("delivered")
-    )
-    return edits.join(answers, "edit_no", "left").fillna({"attempts": 0, "delivered": False})
+    """Add how many distinct answers each edit got (``attempts``), and whether one accepted it (``delivered``).
+
+    Only ``attempts`` takes a shuffle of the edits. Spark leaves it out for the rows and readers that do not need it.
+    """
+    answers = acks.groupBy("edit_no").agg(F.count_distinct("ack_id").alias("attempts"))
+    joined = _with_delivered(edits, acks).join(answers, "edit_no", "left").fillna({"attempts": 0})
+    return joined.select(*[quoted(name) for name in joined.columns if name != "delivered"], "delivered")
 
 
 def delivered_edits(edits: DataFrame, acks: DataFrame) -> DataFrame:
     """The edits that the service accepted at least once."""
-    return edits.join(acks.where("ok").select("edit_no").distinct(), "edit_no", "left_semi")
+    return _with_delivered(edits, acks).where("delivered").drop("delivered")
 
 
 def winning_edits(edits: DataFrame) -> DataFrame:

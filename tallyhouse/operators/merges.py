@@ -83,7 +83,7 @@ def replace_households(table: DataFrame, order: str, fresh: DataFrame, household
 def with_edit(rows: DataFrame, winners: DataFrame, how: str = "left") -> DataFrame:
     """Add each row's winning edit as the struct ``edit``."""
     packed = winners.select(*TRANSACTION, F.struct("edit_no", "present", *EDITABLE_CELLS).alias("edit"))
-    return look_up(with_txn_key(rows), packed, TRANSACTION, how)
+    return look_up(with_txn_key(rows), packed, TRANSACTION, how, sparse=True)
 
 
 def edited_cell(cell: str) -> Column:
@@ -122,7 +122,8 @@ def reconcile_queue(queue: DataFrame, ledger: DataFrame, winners: DataFrame) ->
     survivors = prune_queue(patch_rows(queue, winners)).withColumnRenamed("queue_no", "source_no")
     # An edit that reopens a transaction keeps all its queued rows, so only ids that were never queued come back.
     reopening = winners.where(carries("needs_review") & is_true("needs_review"))
-    missing = look_up(reopening, identified(queue).select(*TRANSACTION).distinct(), TRANSACTION, "left_anti")
+    queued = look_up(identified(queue).select(*TRANSACTION), reopening, TRANSACTION, "left_semi", sparse=True)
+    missing = look_up(reopening, queued.distinct(), TRANSACTION, "left_anti")
     copies = with_txn_key(patch_rows(ledger, missing, "inner"))
     returning = first_per_key(copies, TRANSACTION, "row_no").withColumnRenamed("row_no", "source_no")
     returning = returning.select(*[quoted(name) for name in survivors.columns if name in returning.columns])

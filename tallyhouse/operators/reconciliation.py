@@ -23,7 +23,7 @@ def last_rows_of(ledger: DataFrame, transactions: DataFrame, *cells: str) -> Dat
     """The number and the given cells of the last ledger row of each of some transactions."""
     rows = identified(ledger).select(*TRANSACTION, "row_no", *cells)
     wanted = transactions.select(*TRANSACTION).distinct()
-    return last_per_key(look_up(rows, wanted, TRANSACTION, "left_semi"), TRANSACTION, "row_no")
+    return last_per_key(look_up(rows, wanted, TRANSACTION, "left_semi", sparse=True), TRANSACTION, "row_no")
 
 
 def _judged_cell(cell: str) -> Column:

@@ -3,10 +3,13 @@
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from tallyhouse.jobs.edit_rounds import run_edit_round
+from tallyhouse.operators.edits import delivered_edits, with_delivery
+from tallyhouse.operators.keyed import look_up
 from tallyhouse.operators.models.categories import suggest, train
 from tallyhouse.runtime import sizing
 from tallyhouse.runtime.scratch import materialize
-from tests.support import settings, values
+from tests.support import ack, categories, edit, settings, txn, values
 
 BROADCAST_BYTES = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -53,3 +56,43 @@ def test_votes_are_not_shuffled_for_every_row_and_category(spark, shuffles):
     suggested = materialize(suggest(rows, materialize(train(rows))))
     assert values(suggested, "suggested_category = filed_as") == [True] * 200
     assert max(shuffles) <= 200 * 10
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_sparse_lookup_equals_a_join_and_leaves_unmatched_rows_in_place(spark, shuffles, how):
+    rows = spark.range(2000).selectExpr("case when id < 60 then 0 when id % 3 > 0 then id end as key", "id")
+    table = spark.range(50).selectExpr("nullif(id % 40, 7) as key", "id as value")
+    with settings(spark, {sizing.MAX_GROUP_ROWS: 20}):
+        joined = materialize(look_up(rows, table, ["key"], how, sparse=True))
+    assert values(joined, *joined.columns) == values(rows.join(table, "key", how), *joined.columns)
+    assert max(shuffles) < 200
+
+
+def test_a_sparse_lookup_matches_keys_of_different_types(spark, shuffles):
+    table = spark.range(20).selectExpr("int(id) as id")
+    assert values(look_up(spark.range(90), table, ["id"], "left_semi", sparse=True), "id") == list(range(20))
+
+
+def test_delivery_is_told_for_edit_numbers_of_any_size(spark, either_size):
+    numbers = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 127, 2**40, 2**63 - 1]
+    submitted = spark.createDataFrame([(number,) for number in numbers], "edit_no bigint")
+    answers = [(place, number, [True, False, None][place % 3]) for place, number in enumerate(numbers[:-1])]
+    acks = spark.createDataFrame(answers * 2, "ack_id bigint, edit_no bigint, ok boolean")
+    expected = [(number, 1, bool(ok)) for _, number, ok in answers] + [(numbers[-1], 0, False)]
+    assert values(with_delivery(submitted, acks), "edit_no", "attempts", "delivered") == expected
+    assert values(delivered_edits(submitted, acks), "edit_no") == numbers[:-1:3]
+
+
+@pytest.fixture
+def tables():
+    """A ledger and a queue of a thousand rows each, one of which has a delivered edit."""
+    rows = [txn(f"t{number}", needs_review="True") for number in range(1000)]
+    change = edit("t7", merchant="Cafe", needs_review="False")
+    lookups = {"delivery_acks": [ack(1)], "category_records": categories(Food=["Groceries"])}
+    return {"ledger_rows": rows, "review_queue": rows, "edit_rows": [change], **lookups}
+
+
+def test_an_edit_round_shuffles_only_the_edited_rows(make_books, tables, shuffles):
+    states = materialize(run_edit_round(make_books(**tables), take_uploads=False).rows)
+    assert values(states, "txn_id", "state", "stored_merchant") == [("t7", "delivered", "Cafe")]
+    assert max(shuffles) < 100
