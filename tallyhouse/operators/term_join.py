@@ -1,6 +1,6 @@
 """Finding which of very many literal terms occur in very many texts, by a join instead of a loop over the terms.
 
-A text that contains a term contains each of its q-grams, the runs of q characters. So every term is filed under just
+A text that contains a term contains each of its q-grams, the runs of q bytes. So every term is filed under just
 one of them, the one that the fewest other terms share. Texts meet only the terms that are filed under one of their own
 q-grams, and those candidates are verified. Longer terms use a larger q, so that few terms are filed under the same one.
 """
@@ -17,27 +17,32 @@ from tallyhouse.runtime.scratch import materialize
 _WIDTHS = (24, 12, 6, 3, 2, 1)
 
 
-def _grams(text: str, width: Column) -> Column:
-    """A row for each distinct q-gram of a text. Looking ahead finds them in one pass, however long the text is."""
-    return F.explode(F.array_distinct(F.regexp_extract_all(text, F.format_string("(?s)(?=(.{%d}))", width), 1)))
+def _with_grams(rows: DataFrame, text: str, width: Column) -> DataFrame:
+    """A row for the hash, ``_gram``, of each distinct q-gram of a text. Bytes are cut out without walking the text."""
+    encoded = rows.where(F.octet_length(text) >= width).withColumn("_bytes", F.col(text).cast("binary"))
+    starts = F.sequence(F.lit(1), F.length("_bytes") - width + 1)
+    hashes = F.transform(starts, lambda start: F.xxhash64(F.substring("_bytes", start, width)))
+    return encoded.withColumn("_gram", F.explode(F.array_distinct(hashes))).drop("_bytes")
 
 
 def file_terms(terms: DataFrame) -> DataFrame:
     """Add to each row with a non-empty ``term`` its q as ``_width``, and the hash of its rarest q-gram as ``_gram``."""
-    width = F.coalesce(*[F.when(F.length("term") >= each, each) for each in _WIDTHS])
+    width = F.coalesce(*[F.when(F.octet_length("term") >= each, each) for each in _WIDTHS])
     distinct = terms.where("term <> ''").select("term").distinct().withColumn("_width", width)
-    grams = distinct.withColumn("_gram", _grams("term", F.col("_width"))).withColumn("_gram", F.xxhash64("_gram"))
+    grams = _with_grams(distinct, "term", F.col("_width"))
     shared = look_up(grams, grams.groupBy("_gram").agg(F.count("*").alias("_terms")), ["_gram"], "inner")
     rarest = shared.groupBy("term", "_width").agg(F.min(F.struct("_terms", "_gram"))["_gram"].alias("_gram"))
     return look_up(terms, rarest, ["term"], "inner")
 
 
 def candidates(texts: DataFrame, filed: DataFrame) -> DataFrame:
-    """The filed terms that each ``_text`` meets, once each, beside its ``_text_no``. No text crosses this join."""
+    """The filed terms that each ``_text`` meets, once each, beside its ``_text_no``.
+
+    No text crosses this join, and hardly any q-gram under which no term is filed.
+    """
     widths = filed.agg(F.collect_set("_width")).first()[0] or _WIDTHS[:1]
-    grams = [texts.select("_text_no", _grams("_text", F.lit(width)).alias("_gram")) for width in widths]
-    hashed = reduce(DataFrame.union, grams).withColumn("_gram", F.xxhash64("_gram"))
-    return look_up(hashed, filed, ["_gram"], "inner").drop("_gram", "_width")
+    grams = [_with_grams(texts, "_text", F.lit(width)).select("_text_no", "_gram") for width in widths]
+    return look_up(reduce(DataFrame.union, grams), filed, ["_gram"], "inner", sparse=True).drop("_gram", "_width")
 
 
 def with_found_terms(rows: DataFrame, text: Column, terms: DataFrame, **aggregates: Column) -> DataFrame:

@@ -7,6 +7,7 @@ from tallyhouse.jobs.edit_rounds import run_edit_round
 from tallyhouse.operators.edits import delivered_edits, with_delivery
 from tallyhouse.operators.keyed import look_up
 from tallyhouse.operators.models.categories import suggest, train
+from tallyhouse.operators.term_join import candidates, file_terms
 from tallyhouse.runtime import sizing
 from tallyhouse.runtime.scratch import materialize
 from tests.support import ack, categories, edit, settings, txn, values
@@ -96,3 +97,11 @@ def test_an_edit_round_shuffles_only_the_edited_rows(make_books, tables, shuffle
     states = materialize(run_edit_round(make_books(**tables), take_uploads=False).rows)
     assert values(states, "txn_id", "state", "stored_merchant") == [("t7", "delivered", "Cafe")]
     assert max(shuffles) < 100
+
+
+def test_pieces_of_text_under_which_no_term_is_filed_are_not_shuffled(spark, shuffles):
+    listed = spark.range(5).selectExpr("format_string('café no %04d', id) as term")
+    texts = spark.range(500).selectExpr("id as _text_no", "format_string('pos debit café no %04d x', id) as _text")
+    met = materialize(candidates(texts, materialize(file_terms(listed))))
+    assert values(met, "_text_no", "term") == [(number, f"café no {number:04d}") for number in range(5)]
+    assert max(shuffles) < 500
