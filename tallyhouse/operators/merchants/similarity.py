@@ -4,19 +4,22 @@ This is an exact similarity join with an extended prefix filter (Wang, Li and Fe
 filtering?", 2012) and a positional filter (Xiao et al., "Efficient similarity joins for near duplicate
 detection", 2008). With a name's trigrams sorted rarest first, two similar names must share *two* trigrams near
 the front. Names therefore meet only under pairs of their rarest trigrams, never under common ones like "the".
+A pair is judged in the task where it meets, first by a bitmap filter (Sandes, Teodoro and Melo, 2020) and then
+exactly, so only the similar pairs are ever shuffled.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import SetupError
 from tallyhouse.functions.text import trigrams
 from tallyhouse.operators.cleaning import evaluate_once, with_named_merchant
-from tallyhouse.operators.keyed import look_up
-from tallyhouse.operators.ordered import with_group_totals
+from tallyhouse.operators.ordered import route, with_group_totals
 from tallyhouse.runtime.scratch import materialize
+from tallyhouse.runtime.sizing import share, tasks_for_rows
 from tallyhouse.schema import HOUSEHOLD
 
 # Beyond this many trigrams, a name would have too many pairs. It is rare enough to meet under single trigrams.
@@ -25,23 +28,27 @@ _LONGEST_PAIRED = 64
 _NAMES_PER_TASK = 250
 
 
-def _at_least(part: str, whole: str, share: Fraction) -> str:
-    """SQL that compares a ratio with ``share`` in whole numbers, and so exactly."""
-    return f"{part} * {share.denominator}L >= {whole} * {share.numerator}L"
+def _at_least(part: str, whole: str, ratio: Fraction) -> str:
+    """SQL that compares a part's share with ``ratio`` in whole numbers, and so exactly."""
+    return f"{part} * {ratio.denominator}L >= {whole} * {ratio.numerator}L"
 
 
-def _ranked_trigrams(ledger: DataFrame) -> DataFrame:
-    """Each distinct name with its row count and its trigrams, those rarest in the household first."""
-    names = with_named_merchant(ledger, fold=True).groupBy(HOUSEHOLD, "merchant").agg(F.count("*").alias("rows"))
-    grams = names.where("length(merchant) >= 3").withColumn("gram", F.explode(trigrams("merchant")))
-    counted = with_group_totals(grams, [HOUSEHOLD, "gram"], uses=F.count("*"))
+def _with_totals_in_place(rows: DataFrame, by: list[str], **aggregates: Column) -> DataFrame:
+    return rows.withColumns({name: total.over(Window.partitionBy(*by)) for name, total in aggregates.items()})
+
+
+def _ranked_trigrams(names: DataFrame, with_totals: Callable[..., DataFrame]) -> DataFrame:
+    """Add each name's trigrams, those rarest in the household first."""
+    grams = names.withColumn("gram", F.explode(trigrams("merchant")))
+    counted = with_totals(grams, [HOUSEHOLD, "gram"], uses=F.count("*"))
     return counted.groupBy(*names.columns).agg(F.expr("sort_array(collect_list(struct(uses, gram))).gram as grams"))
 
 
 def _signatures(names: DataFrame, threshold: Fraction) -> DataFrame:
     """The keys under which a name looks for partners. Any two names that are similar enough share one.
 
-    ``room`` is the most that the name can share with another if the key holds their first common trigrams.
+    ``room`` is the most that the name can share with another if the key holds their first common trigrams. ``bitmap``
+    has a bit for each trigram, so two names differ in at least as many trigrams as their bitmaps do in bits.
     """
     overlap = f"int((size * {threshold.numerator}L + {threshold.denominator - 1}) div {threshold.denominator})"
     with_later = "transform(slice(front, i + 2, size), (b, j) -> struct(xxhash64(a, b), size - i - j))"
@@ -49,14 +56,35 @@ def _signatures(names: DataFrame, threshold: Fraction) -> DataFrame:
     singles = "transform(slice(front, 1, size - overlap + 1), (a, i) -> struct(xxhash64(a), size - i))"
     needs_singles = f"overlap = 1 or {_at_least('size', str(_LONGEST_PAIRED), threshold)}"
     signatures = f"concat(if(size <= {_LONGEST_PAIRED}, {pairs}, array()), if({needs_singles}, {singles}, array()))"
+    bitmap = "aggregate(grams, 0L, (bits, gram) -> bits | shiftleft(1L, hash(gram) & 63))"
     return (
         names.withColumn("size", F.size("grams"))
         .withColumn("overlap", F.expr(overlap))
         .withColumn("front", F.expr("slice(grams, 1, size - overlap + 2)"))
-        .selectExpr(HOUSEHOLD, f"inline({signatures}) as (signature, room)", "size", "merchant")
+        .withColumn("bitmap", F.expr(bitmap))
+        .selectExpr(HOUSEHOLD, f"inline({signatures}) as (signature, room)", "size", "merchant", "rows", "bitmap")
     )
 
 
+def _signed_names(ledger: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each distinct name with its row count, under all keys that another name may have too.
+
+    A household whose trigrams fit one task is sent there as names, and its trigrams and keys are counted in place.
+    """
+    names = with_named_merchant(ledger, fold=True).groupBy(HOUSEHOLD, "merchant").agg(F.count("*").alias("rows"))
+    names, size = share(names.where("length(merchant) >= 3")), "sum(length(merchant))"
+
+    def ordinary(part: DataFrame) -> DataFrame:
+        ranked = _ranked_trigrams(part.repartition(tasks_for_rows(names, size), HOUSEHOLD), _with_totals_in_place)
+        counted = _with_totals_in_place(_signatures(ranked, threshold), [HOUSEHOLD, "signature"], names=F.count("*"))
+        return counted.where("names > 1").drop("names")
+
+    def crowded(part: DataFrame) -> DataFrame:
+        return _signatures(_ranked_trigrams(part, with_group_totals), threshold)
+
+    return route(names, [HOUSEHOLD], ordinary, crowded, size)
+
+
 def meetings(signed: DataFrame, seeking: str) -> DataFrame:
     """Join the names for which ``seeking`` holds with all names under the same key.
 
@@ -66,24 +94,24 @@ def meetings(signed: DataFrame, seeking: str) -> DataFrame:
     shared = with_group_totals(signed, key, names=F.count("*")).where("names > 1")
     shared = materialize(shared.withColumn("parts", F.ceil(F.col("names") / _NAMES_PER_TASK)))
     part = F.pmod(F.xxhash64("merchant"), F.col("parts")).alias("part")
-    seekers = shared.where(seeking).select(*key, part, "room", "size", "merchant")
-    others = shared.selectExpr(
-        *key, "explode(sequence(0, parts - 1)) as part", "room as other_room", "size as other_size", "merchant as other"
-    )
+    details = [name for name in signed.columns if name not in key]
+    seekers = shared.where(seeking).select(*key, part, *details)
+    renamed = [f"{name} as other_{name}" for name in details]
+    others = shared.selectExpr(*key, "explode(sequence(0, parts - 1)) as part", *renamed)
     # A crowd takes few bytes but much work, so Spark must neither broadcast it nor merge its partitions by size.
     tasks = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return seekers.repartition(tasks, *key, "part").join(others.hint("merge"), [*key, "part"])
 
 
-def _candidate_pairs(names: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that share a key and have room enough after it. The shorter name of a pair needs fewer keys."""
+def _candidate_pairs(signed: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each pair under every key that it shares with room enough after it. The shorter name needs fewer keys."""
     of_both_sizes = threshold / (1 + threshold)
+    most_shared = "((size + other_size - bit_count(bitmap ^ other_bitmap)) div 2)"
     return (
-        meetings(_signatures(names, threshold), _at_least("room", "2 * size", of_both_sizes))
-        .where("size < other_size or (size = other_size and merchant < other)")
+        meetings(signed, _at_least("room", "2 * size", of_both_sizes))
+        .where("size < other_size or (size = other_size and merchant < other_merchant)")
         .where(_at_least("least(room, other_room)", "(size + other_size)", of_both_sizes))
-        .selectExpr(HOUSEHOLD, "least(merchant, other) as name_a", "greatest(merchant, other) as name_b")
-        .distinct()
+        .where(_at_least(most_shared, "(size + other_size)", of_both_sizes))
     )
 
 
@@ -92,14 +120,14 @@ def similar_names(ledger: DataFrame, min_similarity: float = 0.7) -> DataFrame:
     if not 0 < min_similarity <= 1:
         raise SetupError("the similarity must be above 0 and at most 1")
     threshold = Fraction(min_similarity).limit_denominator(1_000_000)
-    names = materialize(_ranked_trigrams(ledger))
-    pairs = _candidate_pairs(names, threshold)
-    for side in "ab":
-        details = names.toDF(HOUSEHOLD, f"name_{side}", f"rows_{side}", f"grams_{side}")
-        pairs = look_up(pairs, details, [HOUSEHOLD, f"name_{side}"], "inner")
+    pairs = _candidate_pairs(_signed_names(ledger, threshold), threshold)
+    sides = "struct(merchant as name, rows), struct(other_merchant as name, other_rows as rows)"
     return (
-        evaluate_once(pairs, shared=F.size(F.array_intersect("grams_a", "grams_b")))
-        .withColumn("either", F.expr("size(grams_a) + size(grams_b) - shared"))
+        evaluate_once(pairs, shared=F.size(F.array_intersect(trigrams("merchant"), trigrams("other_merchant"))))
+        .withColumn("either", F.expr("size + other_size - shared"))
         .where(_at_least("shared", "either", threshold))
-        .selectExpr(HOUSEHOLD, "name_a", "name_b", "shared / either as similarity", "rows_a", "rows_b")
+        .selectExpr(HOUSEHOLD, f"least({sides}) as a", f"greatest({sides}) as b", "shared / either as similarity")
+        .select(HOUSEHOLD, "a.name", "b.name", "similarity", "a.rows", "b.rows")
+        .toDF(HOUSEHOLD, "name_a", "name_b", "similarity", "rows_a", "rows_b")
+        .distinct()
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from tallyhouse.jobs.edit_rounds import run_edit_round
 from tallyhouse.operators.edits import delivered_edits, with_delivery
 from tallyhouse.operators.keyed import look_up
+from tallyhouse.operators.merchants.similarity import similar_names
 from tallyhouse.operators.models.categories import suggest, train
 from tallyhouse.operators.term_join import candidates, file_terms
 from tallyhouse.runtime import sizing
@@ -105,3 +106,11 @@ def test_pieces_of_text_under_which_no_term_is_filed_are_not_shuffled(spark, shu
     met = materialize(candidates(texts, materialize(file_terms(listed))))
     assert values(met, "_text_no", "term") == [(number, f"café no {number:04d}") for number in range(5)]
     assert max(shuffles) < 500
+
+
+def test_the_trigrams_of_ordinary_households_are_not_shuffled(spark, shuffles):
+    name = "concat(md5(string(id % 199)), if(id = 199, 'x', '')) as merchant"
+    ledger = materialize(spark.range(200).selectExpr("id % 199 % 4 as household_id", name))
+    pairs = materialize(similar_names(ledger))
+    assert values(pairs, "household_id", "name_b = concat(name_a, 'x')", "rows_a", "rows_b") == [(0, True, 1, 1)]
+    assert max(shuffles) <= 200 * 2
