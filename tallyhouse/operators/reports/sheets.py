@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import money_sum
 from tallyhouse.operators.cleaning import explode_tags
+from tallyhouse.runtime.sizing import is_small, tasks_for_rows
 from tallyhouse.schema import HOUSEHOLD
 
 Sheets = Mapping[str, Sequence[str]]
@@ -77,8 +78,11 @@ def sum_sheets(rows: DataFrame, sheets: Sheets, measures: Sequence[str]) -> Data
 def sum_ledger_sheets(finest: DataFrame, measures: Sequence[str]) -> DataFrame:
     """The nine ledger sheets and the two tag sheets. Each entry of a row's tag list gets the row's full amount.
 
-    The input is read twice and fanned out to every sheet, so it should already be summed at the finest grain.
+    The input is read twice and fanned out to every sheet, so it should already be summed at the finest grain. A task
+    holds several sums for each of its rows, so a large input is cut into ranges by its rows and not by its bytes.
     """
+    if not is_small(finest):
+        finest = finest.repartitionByRange(tasks_for_rows(finest), HOUSEHOLD, "merchant")
     by_tag = sum_sheets(explode_tags(finest), TAG_SHEETS, measures)
     return sum_sheets(finest, LEDGER_SHEETS, measures).unionByName(by_tag)
 

@@ -8,10 +8,11 @@ from tallyhouse.operators.edits import delivered_edits, with_delivery
 from tallyhouse.operators.keyed import look_up
 from tallyhouse.operators.merchants.similarity import similar_names
 from tallyhouse.operators.models.categories import suggest, train
+from tallyhouse.operators.reports.sheets import sum_ledger_sheets
 from tallyhouse.operators.term_join import candidates, file_terms
 from tallyhouse.runtime import sizing
 from tallyhouse.runtime.scratch import materialize
-from tests.support import ack, categories, edit, settings, txn, values
+from tests.support import ack, categories, edit, final_plan, settings, txn, values
 
 BROADCAST_BYTES = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -114,3 +115,14 @@ def test_the_trigrams_of_ordinary_households_are_not_shuffled(spark, shuffles):
     pairs = materialize(similar_names(ledger))
     assert values(pairs, "household_id", "name_b = concat(name_a, 'x')", "rows_a", "rows_b") == [(0, True, 1, 1)]
     assert max(shuffles) <= 200 * 2
+
+
+def test_more_rows_are_fanned_out_to_the_sheets_in_more_tasks(spark, as_if_large):
+    tasks = spark.sparkContext.defaultParallelism + 20
+    labels = [f"'x' as {name}" for name in ("category", "account", "tags", "group_name")]
+    numbers = spark.range(100 * tasks - 1, numPartitions=1)
+    finest = numbers.selectExpr("1L as household_id", "md5(string(id)) as merchant", *labels, "1 as rows")
+    with settings(spark, {sizing.MAX_GROUP_ROWS: 100}):
+        sheets = sum_ledger_sheets(materialize(finest), ["rows"])
+        assert f"NULLS FIRST, {tasks}), REPARTITION_BY_NUM" in final_plan(sheets)
+    assert values(sheets.where("is_total"), "rows") == [100 * tasks - 1] * 11
