@@ -7,13 +7,13 @@ like a sheet printed over several pages.
 
 from collections import Counter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import SetupError
 from tallyhouse.operators.keyed import look_up
-from tallyhouse.operators.ordered import with_position
-from tallyhouse.runtime.sizing import share
+from tallyhouse.operators.ordered import route, with_position
+from tallyhouse.runtime.sizing import share, tasks_for_rows
 from tallyhouse.schema import HOUSEHOLD
 
 MAX_TABLE_COLUMNS = 2_000
@@ -45,13 +45,29 @@ def trend_cells(trend: DataFrame) -> DataFrame:
     )
 
 
-def to_grids(cells: DataFrame, width: int = 40) -> DataFrame:
-    """Lay cells out in zero-filled panels of up to ``width`` columns ``c1``, ``c2``, ...
+def _lines_in_place(cells: DataFrame, width: int) -> DataFrame:
+    """The ``texts`` of every line, for grids that each lie in one task. A column's first cell also heads it."""
+    grid = Window.partitionBy(*_GRID)
+    by_column = grid.orderBy("col_key")
+    is_first = F.rank().over(by_column) == F.row_number().over(by_column)
+    numbers = {"place": F.dense_rank().over(by_column) - 1, "heads": is_first}
+    placed = cells.withColumns(numbers).withColumn("last_place", F.max("place").over(grid))
+    line = ["row_pos", "row_key", "total", "zero"]
+    own = f"struct({', '.join(line)}, value)"
+    heading = "struct(0L as row_pos, string(null) as row_key, 'Total' as total, '' as zero, col_key as value)"
+    entries = f"inline(if(heads, array({own}, {heading}), array({own})))"
+    places = f"sequence((panel - 1) * {width}, least(panel * {width} - 1, last_place))"
+    texts = f"transform({places}, place -> coalesce(try_element_at(by_place, int(place)), zero))"
+    return (
+        placed.selectExpr(*_GRID, f"place div {width} + 1 as panel", "place", "last_place", entries)
+        .groupBy(*_PANEL, *line, "last_place")
+        .agg(F.map_from_entries(F.collect_list(F.struct("place", "value"))).alias("by_place"))
+        .selectExpr(*_PANEL, "row_pos", "row_key", "total", f"{texts} as texts")
+    )
 
-    Row 0 of each panel names its columns. A row is left out of a panel in which it has only zeros, so the output
-    grows with the number of cells and not with rows times columns. ``total`` always covers the whole row.
-    """
-    cells = share(cells)
+
+def _lines_by_joins(cells: DataFrame, width: int) -> DataFrame:
+    """The ``texts`` of every line, for grids of any size."""
     names = with_position(cells.select(*_GRID, "col_key").distinct(), _GRID, ["col_key"])
     columns = share(names.selectExpr(*_GRID, "col_key", f"(pos - 1) div {width} + 1 as panel"))
     headings = columns.groupBy(*_PANEL).agg(F.sort_array(F.collect_list("col_key")).alias("names"))
@@ -62,8 +78,24 @@ def to_grids(cells: DataFrame, width: int = 40) -> DataFrame:
     )
     texts = "transform(names, name -> coalesce(try_element_at(by_name, name), zero))"
     filled = look_up(lines, headings, _PANEL).selectExpr(*_PANEL, "row_pos", "row_key", "total", f"{texts} as texts")
-    grid = filled.union(headings.selectExpr(*_PANEL, "0", "null", "'Total'", "names"))
-    return grid.selectExpr(*filled.columns[:-1], *[f"get(texts, {place}) as c{place + 1}" for place in range(width)])
+    return filled.union(headings.selectExpr(*_PANEL, "0", "null", "'Total'", "names"))
+
+
+def to_grids(cells: DataFrame, width: int = 40) -> DataFrame:
+    """Lay cells out in zero-filled panels of up to ``width`` columns ``c1``, ``c2``, ...
+
+    Row 0 of each panel names its columns. A row is left out of a panel in which it has only zeros, so the output
+    grows with the number of cells and not with rows times columns. ``total`` always covers the whole row.
+    The cells of a grid that fits one task are shuffled only once.
+    """
+    cells = share(cells)
+    lines = route(
+        cells,
+        _GRID,
+        lambda part: _lines_in_place(part.repartition(tasks_for_rows(cells), *_GRID), width),
+        lambda part: _lines_by_joins(part, width),
+    )
+    return lines.selectExpr(*lines.columns[:-1], *[f"get(texts, {place}) as c{place + 1}" for place in range(width)])
 
 
 def to_table(cells: DataFrame) -> DataFrame:

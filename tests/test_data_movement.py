@@ -9,6 +9,7 @@ from tallyhouse.operators.keyed import look_up
 from tallyhouse.operators.merchants.similarity import similar_names
 from tallyhouse.operators.models.categories import suggest, train
 from tallyhouse.operators.reports.sheets import sum_ledger_sheets
+from tallyhouse.operators.reports.wide import to_grids
 from tallyhouse.operators.term_join import candidates, file_terms
 from tallyhouse.runtime import sizing
 from tallyhouse.runtime.scratch import materialize
@@ -126,3 +127,15 @@ def test_more_rows_are_fanned_out_to_the_sheets_in_more_tasks(spark, as_if_large
         sheets = sum_ledger_sheets(materialize(finest), ["rows"])
         assert f"NULLS FIRST, {tasks}), REPARTITION_BY_NUM" in final_plan(sheets)
     assert values(sheets.where("is_total"), "rows") == [100 * tasks - 1] * 11
+
+
+def test_the_cells_of_a_grid_are_shuffled_once_and_crowded_grids_come_out_alike(spark, shuffles):
+    line = "id % 2 as household_id", "'g' as grid", "id % 5 + 1 as row_pos", "string(id % 5) as row_key", "'9' as total"
+    cell = "string(id % 7) as col_key", "string(id) as value", "'0' as zero"
+    cells = materialize(spark.range(1, 41).selectExpr(*line, *cell))
+    grids = materialize(to_grids(cells, 3))
+    assert sum(shuffles) < 2 * 40
+    headings = grids.where("household_id = 1 and row_pos = 0")
+    assert values(headings, "c1", "c2", "c3") == [("0", "1", "2"), ("3", "4", "5"), ("6", None, None)]
+    with settings(spark, {sizing.MAX_GROUP_ROWS: 5}):
+        assert values(to_grids(cells, 3), *grids.columns) == values(grids, *grids.columns)
