@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from tallyhouse.jobs import edits
 from tallyhouse.jobs.edit_rounds import run_edit_round
 from tallyhouse.operators.edits import delivered_edits, with_delivery
 from tallyhouse.operators.keyed import look_up
@@ -139,3 +140,10 @@ def test_the_cells_of_a_grid_are_shuffled_once_and_crowded_grids_come_out_alike(
     assert values(headings, "c1", "c2", "c3") == [("0", "1", "2"), ("3", "4", "5"), ("6", None, None)]
     with settings(spark, {sizing.MAX_GROUP_ROWS: 5}):
         assert values(to_grids(cells, 3), *grids.columns) == values(grids, *grids.columns)
+
+
+def test_applying_edits_shuffles_only_the_edited_rows(make_books, tables, shuffles):
+    job = edits.apply_edits(make_books(**tables), dry_run=False, update_local=True)
+    assert values(job.rows, "merchant", "edit_no") == [("Cafe", 1)] + [("Shop", None)] * 999
+    assert job.figures["remaining"] == 999
+    assert max(shuffles) < 100
