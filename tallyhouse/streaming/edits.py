@@ -52,7 +52,7 @@ def _edited_rows(ledger: DataFrame, edits: DataFrame) -> DataFrame:
         "unedited": f"struct({_per_cell('if(edited_by.{cell} is null, {cell}, unedited.{cell}) as {cell}')})",
         "edits_applied": "_new.edits",
     }
-    touched = look_up(identified(ledger), combined, TRANSACTION, "inner")
+    touched = look_up(identified(ledger), combined, TRANSACTION, "inner", sparse=True)
     return touched.withColumns({name: F.expr(sql) for name, sql in changes.items()}).drop(TXN_KEY, "_new")
 
 
@@ -68,7 +68,7 @@ def editing_batch(out: Outputs, edits: DataFrame) -> None:
     history = valid_edits(validated.select(*_REMEMBERED))
     if seen is not None:
         touched = history.select(*TRANSACTION).distinct()
-        history = history.unionByName(look_up(valid_edits(seen), touched, TRANSACTION, "left_semi"))
+        history = history.unionByName(look_up(valid_edits(seen), touched, TRANSACTION, "left_semi", sparse=True))
     out.patch(LEDGER, _edited_rows(books.ledger(["txn_id"], before=out.label), history))
 
 
