@@ -156,7 +156,10 @@ def replay_edits(books: Books, *, update_id: str | None = None, ledger_only: boo
     """
     winners = share(edits.winning_edits(edits.newer_edits(books.edits())))
     with Outputs(books, update_id) as out:
-        store_patched_ledger(out, books.indexed_ledger(), winners)
+        if update_id and (stored := books.stored(LEDGER).find(update_id)):
+            out.written[LEDGER] = stored.folder
+        else:
+            store_patched_ledger(out, books.indexed_ledger(), winners)
     ledger = books.ledger()
     rows = ledger.withColumnRenamed("row_no", "source_no").withColumn("target", F.lit("ledger"))
     if not ledger_only:

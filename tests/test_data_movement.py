@@ -147,3 +147,13 @@ def test_applying_edits_shuffles_only_the_edited_rows(make_books, tables, shuffl
     assert values(job.rows, "merchant", "edit_no") == [("Cafe", 1)] + [("Shop", None)] * 999
     assert job.figures["remaining"] == 999
     assert max(shuffles) < 100
+
+
+def test_recovering_an_update_shuffles_only_the_edited_rows(make_books, tables, shuffles):
+    books = make_books(**tables)
+    edits.replay_edits(books, update_id="stopped", ledger_only=True)
+    job = edits.replay_edits(books, update_id="stopped")
+    counts = job.rows.groupBy("target", "merchant").count()
+    assert values(counts, *counts.columns) == [("ledger", "Cafe", 1), ("ledger", "Shop", 999), ("queue", "Shop", 999)]
+    assert job.figures["complete"]
+    assert max(shuffles) < 100
