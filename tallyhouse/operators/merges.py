@@ -105,7 +105,8 @@ def patch_filled_cells(rows: DataFrame, edits: DataFrame) -> DataFrame:
         for cell in RAW_ID_CELLS
     ]
     combined = edits.groupBy(*keys).agg(F.count("*").alias("edit_count"), *last_values)
-    patched = look_up(rows, combined, keys).withColumns({cell: F.coalesce(f"_{cell}", cell) for cell in RAW_ID_CELLS})
+    filled = {cell: F.coalesce(f"_{cell}", cell) for cell in RAW_ID_CELLS}
+    patched = look_up(rows, combined, keys, sparse=True).withColumns(filled)
     return patched.fillna({"edit_count": 0}).drop(*[f"_{cell}" for cell in RAW_ID_CELLS])
 
 

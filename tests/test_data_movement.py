@@ -157,3 +157,10 @@ def test_recovering_an_update_shuffles_only_the_edited_rows(make_books, tables,
     assert values(counts, *counts.columns) == [("ledger", "Cafe", 1), ("ledger", "Shop", 999), ("queue", "Shop", 999)]
     assert job.figures["complete"]
     assert max(shuffles) < 100
+
+
+def test_older_style_edits_shuffle_only_the_edited_queue_rows(make_books, tables, shuffles):
+    books = make_books(**tables | {"ledger_rows": []})
+    edits.apply_raw_id_edits(books, dry_run=False, update_local=True)
+    assert values(books.queue(), "queue_no") == [number for number in range(1, 1001) if number != 8]
+    assert max(shuffles) < 100
