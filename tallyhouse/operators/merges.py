@@ -47,7 +47,7 @@ def upsert_changes(ledger: DataFrame, incoming: DataFrame) -> DataFrame:
     held = identified(ledger).drop(*CELLS)
     if tracked:
         held = held.withColumn("_held", F.struct(*ARRIVAL)).drop(*ARRIVAL)
-    touched = look_up(held, incoming.select(*TRANSACTION), TRANSACTION, "left_semi").drop(KEY_PART)
+    touched = look_up(held, incoming.select(*TRANSACTION), TRANSACTION, "left_semi", sparse=True).drop(KEY_PART)
     changes = incoming.join(last_per_key(touched, TRANSACTION, "row_no"), list(TRANSACTION), "left")
     if tracked:
         changes = changes.where(F.isnull("_held") | (F.col("_held") <= F.struct(*ARRIVAL))).drop("_held")

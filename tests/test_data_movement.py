@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tallyhouse.jobs import edits
+from tallyhouse.jobs.cycle import edit_stage, refresh_stage
 from tallyhouse.jobs.edit_rounds import run_edit_round
+from tallyhouse.jobs.outputs import Outputs
 from tallyhouse.operators.edits import delivered_edits, with_delivery
 from tallyhouse.operators.keyed import look_up
 from tallyhouse.operators.merchants.similarity import similar_names
@@ -14,7 +16,7 @@ from tallyhouse.operators.reports.wide import to_grids
 from tallyhouse.operators.term_join import candidates, file_terms
 from tallyhouse.runtime import sizing
 from tallyhouse.runtime.scratch import materialize
-from tests.support import ack, categories, edit, final_plan, settings, txn, values
+from tests.support import ack, categories, edit, final_plan, page, result, settings, txn, values
 
 BROADCAST_BYTES = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -164,3 +166,13 @@ def test_older_style_edits_shuffle_only_the_edited_queue_rows(make_books, tables
     edits.apply_raw_id_edits(books, dry_run=False, update_local=True)
     assert values(books.queue(), "queue_no") == [number for number in range(1, 1001) if number != 8]
     assert max(shuffles) < 100
+
+
+def test_a_review_cycle_shuffles_only_the_pulled_and_edited_rows(make_books, tables, shuffles):
+    books = make_books(**tables, export_pages=[page([result("t3", amount=-20), result("new")])])
+    for stage in (refresh_stage, edit_stage):
+        with Outputs(books) as out:
+            stage(out)
+    totals = "count(*)", "sum(double(amount))", "count_if(merchant = 'Cafe')"
+    assert values(books.ledger(), *totals) == [(1001, -10020, 1)]
+    assert max(shuffles) < 100
