@@ -176,3 +176,9 @@ def test_a_review_cycle_shuffles_only_the_pulled_and_edited_rows(make_books, tab
     totals = "count(*)", "sum(double(amount))", "count_if(merchant = 'Cafe')"
     assert values(books.ledger(), *totals) == [(1001, -10020, 1)]
     assert max(shuffles) < 100
+
+
+def test_older_style_edits_shuffle_only_the_edited_ledger_rows(make_books, tables, shuffles):
+    job = edits.apply_raw_id_edits(make_books(**tables | {"review_queue": []}), dry_run=False, update_local=True)
+    assert values(job.rows, "merchant", "edit_count") == [("Cafe", 1)] + [("Shop", 0)] * 999
+    assert max(shuffles) < 100
