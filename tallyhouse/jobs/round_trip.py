@@ -11,6 +11,7 @@ from tallyhouse.jobs.edits import APPLIED_EDIT
 from tallyhouse.jobs.exports import ACTION
 from tallyhouse.jobs.outputs import JobResult, Outputs
 from tallyhouse.jobs.upkeep import SOURCE_RECORD, export_ledger_csv, store_reloaded_ledger
+from tallyhouse.operators.keyed import look_up
 from tallyhouse.schema import CELLS, HOUSEHOLD
 from tallyhouse.sources.books import LEDGER, Books
 
@@ -42,7 +43,8 @@ def run_file_cycle(books: Books, *, paths: Sequence[str] = (), household_id: int
     out.written.update(export.written)
 
     exported = export.rows
-    records = loaded.join(exported, "row_no").join(refreshed, "row_no", "left").join(edited, "row_no", "left")
+    traced = loaded.join(refreshed, "row_no", "left").join(edited, "row_no", "left")
+    records = look_up(exported, traced, ["row_no"], "inner", sparse=True)
     own = F.zip_with(user_columns(exported), "places", lambda column, place: column.withField("column_no", place))
     story = ["file_id", "record_no", HOUSEHOLD, F.isnotnull("refreshed").alias("refreshed"), "edit_no"]
     return out.result(records.select(*story, *CELLS, own.alias(USER_COLUMNS)))

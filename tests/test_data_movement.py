@@ -7,6 +7,7 @@ from tallyhouse.jobs import edits
 from tallyhouse.jobs.cycle import edit_stage, refresh_stage
 from tallyhouse.jobs.edit_rounds import run_edit_round
 from tallyhouse.jobs.outputs import Outputs
+from tallyhouse.jobs.round_trip import run_file_cycle
 from tallyhouse.operators.edits import delivered_edits, with_delivery
 from tallyhouse.operators.keyed import look_up
 from tallyhouse.operators.merchants.similarity import similar_names
@@ -16,7 +17,7 @@ from tallyhouse.operators.reports.wide import to_grids
 from tallyhouse.operators.term_join import candidates, file_terms
 from tallyhouse.runtime import sizing
 from tallyhouse.runtime.scratch import materialize
-from tests.support import ack, categories, edit, final_plan, page, result, settings, txn, values
+from tests.support import ack, categories, edit, final_plan, page, result, settings, txn, upload, values
 
 BROADCAST_BYTES = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -182,3 +183,10 @@ def test_older_style_edits_shuffle_only_the_edited_ledger_rows(make_books, table
     job = edits.apply_raw_id_edits(make_books(**tables | {"review_queue": []}), dry_run=False, update_local=True)
     assert values(job.rows, "merchant", "edit_count") == [("Cafe", 1)] + [("Shop", 0)] * 999
     assert max(shuffles) < 100
+
+
+def test_only_the_loaded_records_are_shuffled_out_of_an_export(make_books, tables, shuffles):
+    file = upload("Transaction ID,Date,Amount,Category,Mine\nu,2026-01-02,-1,Groceries,kept\n", household_id=2)
+    records = run_file_cycle(make_books(**tables, uploaded_files=[file])).rows
+    assert max(shuffled_rows(records)) < 100
+    assert values(records, "txn_id", "user_columns[0].value") == [("u", "kept")]
