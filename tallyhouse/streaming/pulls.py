@@ -123,7 +123,7 @@ def start_refresh(
         return begin(parsed, refresh_batch)
     answered = ledger_state.with_answers(books, parsed, identified(pages.pulled_rows(parsed)))
     feed_state = partial(ledger_state.feed_state, books)
-    return begin(answered, _refresh_from_state, output_mode="update", between_batches=feed_state)
+    return begin(answered, _refresh_from_state, output_mode="update", between_batches=feed_state, large_state=True)
 
 
 def _newer_entries(incoming: DataFrame, counted: DataFrame | None) -> DataFrame:

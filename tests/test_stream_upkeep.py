@@ -1,11 +1,15 @@
 """What a stream keeps between its batches."""
 
+from functools import partial
+from pathlib import Path
+
 from pyspark.sql import DataFrameReader
 
-from tallyhouse.sources.books import EDITS, LEDGER
+from tallyhouse.sources.books import EDITS, LEDGER, PAGES
 from tallyhouse.streaming.edits import start_editing
+from tallyhouse.streaming.pulls import start_refresh
 from tallyhouse.streaming.replay import replay
-from tests.support import edit, txn, values
+from tests.support import edit, page, result, settings, txn, values
 
 
 def test_the_buckets_of_the_ledger_are_listed_once_for_all_batches(make_books, monkeypatch):
@@ -22,3 +26,14 @@ def test_the_buckets_of_the_ledger_are_listed_once_for_all_batches(make_books, m
     assert sum(f"/{LEDGER}/v000001-full" in path for path in opened) == 1
     books.stored(LEDGER).replace(books.ledger().replace("Cafe", "Bar"))
     assert values(books.ledger(), "merchant") == ["Bar"]
+
+
+def test_keyed_state_stays_off_the_heap_in_a_session_that_names_no_store(spark, make_books):
+    books = make_books(ledger_rows=[txn("a", merchant="Old")], export_pages=[page([result("a")])])
+    store = "spark.sql.streaming.stateStore.providerClass"
+    with settings(spark, {store: ""}):
+        spark.conf.unset(store)
+        replay(books, partial(start_refresh, keyed_state=True), {PAGES: "page_id"}, batches=1)
+        assert spark.conf.get(store, None) is None
+    assert values(books.ledger(), "row_no", "merchant") == [(1, "Shop")]
+    assert "RocksDBStateStoreProvider" in Path(books.home, "checkpoints/refresh/offsets/0").read_text()
