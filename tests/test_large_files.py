@@ -6,10 +6,13 @@ import io
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse import MissingColumnsError, SetupError
 from tallyhouse.jobs.loading import load_files, load_ledger_file
+from tallyhouse.runtime import sizing
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.sources import csv_blocks, uploads
 from tallyhouse.sources.books import EDITS, LEDGER
 from tallyhouse.sources.files import LooseFiles
@@ -78,3 +81,42 @@ def test_split_edit_files_and_whole_ones_are_numbered_together(spark, make_books
         load_files(books, table=EDITS, paths=[tmp_path / "5"])
     found = [row[1:] for row in values(books.edits(), "edit_no", "txn_id", "present", "tags")]
     assert found == [("first", ["notes"], None), *((f"t{number}", ["tags"], "x\ny") for number in range(40))]
+
+
+def shuffle_partition_bytes(rows):
+    """Run a query, and give the size of every partition of its shuffles."""
+    rows.collect()
+    sizes, nodes = [], [rows._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleQueryStageExec" and node.mapStats().isDefined():
+            sizes += node.mapStats().get().bytesByPartitionId()
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        inputs = node.children()
+        nodes += [inputs.apply(place) for place in range(inputs.size())]
+    return sizes
+
+
+@pytest.mark.parametrize("households", [1, 200])
+def test_no_task_gets_a_fixed_share_of_a_large_file(spark, make_books, tmp_path, monkeypatch, households):
+    dice, sizes, write = random.Random(2), [], DataFrameWriter.parquet
+    ids = [dice.randbytes(100).hex() for _ in range(2000)]
+    records = "".join(f"{number % households},{txn_id},,1,x\n" for number, txn_id in enumerate(ids))
+    path = saved(tmp_path / "loose" / "all.csv", "Household,id,Date,Amount,Category\n" + records)
+
+    def logged(writer, *arguments, **options):
+        sizes.extend(shuffle_partition_bytes(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", logged)
+    monkeypatch.setattr(csv_blocks, "BLOCK_LINES", 10)
+    monkeypatch.setattr(sizing, "_MOST_BYTES_PER_TASK", len(records) // 16)
+    with settings(spark, {"spark.sql.shuffle.partitions": 2, sizing.MAX_GROUP_ROWS: 100}):
+        loaded = materialize(load_ledger_file(make_books(), path=path, numbered=True).rows)
+    expected = [(number + 1, number // households + 1, txn_id) for number, txn_id in enumerate(ids)]
+    assert values(loaded, "record_no", "pos", "txn_id") == expected
+    assert max(sizes) < len(records) / 5
