@@ -6,8 +6,10 @@ from tallyhouse.jobs.edits import EDIT_QUARANTINE, accepted_edits, store_patched
 from tallyhouse.jobs.exports import PAGE_QUARANTINE, store_refreshed_ledger
 from tallyhouse.jobs.outputs import JobResult, Outputs, log
 from tallyhouse.operators.edits import rejected_edits
+from tallyhouse.operators.keyed import materialize_grouped
 from tallyhouse.operators.reports.totals import GROUP_YEAR, review_status_by_group
 from tallyhouse.runtime.scratch import materialize
+from tallyhouse.schema import TRANSACTION
 from tallyhouse.sources.books import CATEGORIES, LEDGER, PAGES, Books
 from tallyhouse.sources.pages import UNREVIEWED, parse_pages
 
@@ -24,7 +26,8 @@ def edit_stage(out: Outputs) -> None:
     """Patch the ledger with the accepted edits."""
     validated = materialize(validated_edits(out.books))
     out.write(EDIT_QUARANTINE, rejected_edits(validated))
-    store_patched_ledger(out, out.books.indexed_ledger(), accepted_edits(out.books, validated))
+    winners = materialize_grouped(accepted_edits(out.books, validated), TRANSACTION)
+    store_patched_ledger(out, out.books.indexed_ledger(), winners)
 
 
 def report_stage(out: Outputs) -> None:

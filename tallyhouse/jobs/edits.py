@@ -10,10 +10,9 @@ from tallyhouse.functions.cells import is_false
 from tallyhouse.functions.literals import quoted
 from tallyhouse.jobs.outputs import JobResult, Outputs, counts_by
 from tallyhouse.operators import edits, merges, reconciliation, undo
-from tallyhouse.operators.keyed import overlay, without_index
+from tallyhouse.operators.keyed import materialize_grouped, overlay, without_index
 from tallyhouse.runtime.scratch import materialize
-from tallyhouse.runtime.sizing import share
-from tallyhouse.schema import HOUSEHOLD, NOTE, TXN_KEY
+from tallyhouse.schema import HOUSEHOLD, NOTE, TRANSACTION, TXN_KEY
 from tallyhouse.sources.books import ACKS, CATEGORIES, LEDGER, PAGES, QUEUE, TAGS, Books
 from tallyhouse.sources.pages import parse_pages
 from tallyhouse.sources.stored import without_notes
@@ -122,7 +121,7 @@ def apply_edits(
             failed="count_if(reject_field is null and not delivered)",
         )
         out.write(EDIT_QUARANTINE, edits.rejected_edits(validated).drop("delivered"))
-        winners = materialize(edits.winning_edits(edits.valid_edits(validated).where("delivered")))
+        winners = materialize_grouped(edits.winning_edits(edits.valid_edits(validated).where("delivered")), TRANSACTION)
         if update_local:
             store_patched_ledger(out, ledger, winners, as_patch=as_patch)
     if not update_local:
@@ -138,7 +137,7 @@ def apply_edits(
 
 def reconcile_queue(books: Books) -> JobResult:
     """Bring the review queue in step with the accepted edits: patch it, drop reviewed rows, add reopened ones."""
-    winners = materialize(accepted_edits(books, validated_edits(books)))
+    winners = materialize_grouped(accepted_edits(books, validated_edits(books)), TRANSACTION)
     with Outputs(books) as out:
         queue = books.queue(["txn_id"], optional=True)
         reconciled = store_reconciled_queue(out, queue, books.ledger(["txn_id"]), winners)
@@ -154,7 +153,7 @@ def replay_edits(books: Books, *, update_id: str | None = None, ledger_only: boo
     update_id: a name for this update; a table that was already stored under it is not written again
     ledger_only: stop after the ledger, and leave the queue to a later run
     """
-    winners = share(edits.winning_edits(edits.newer_edits(books.edits())))
+    winners = materialize_grouped(edits.winning_edits(edits.newer_edits(books.edits())), TRANSACTION)
     with Outputs(books, update_id) as out:
         if update_id and (stored := books.stored(LEDGER).find(update_id)):
             out.written[LEDGER] = stored.folder

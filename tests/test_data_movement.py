@@ -1,5 +1,7 @@
 """How many rows the jobs shuffle once their lookup tables are too large to broadcast."""
 
+from hashlib import md5
+
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
@@ -9,7 +11,7 @@ from tallyhouse.jobs.edit_rounds import run_edit_round
 from tallyhouse.jobs.outputs import Outputs
 from tallyhouse.jobs.round_trip import run_file_cycle
 from tallyhouse.operators.edits import delivered_edits, with_delivery
-from tallyhouse.operators.keyed import look_up
+from tallyhouse.operators.keyed import look_up, materialize_grouped
 from tallyhouse.operators.merchants.similarity import similar_names
 from tallyhouse.operators.models.categories import suggest, train
 from tallyhouse.operators.reports.sheets import sum_ledger_sheets
@@ -52,7 +54,7 @@ def shuffles(spark, monkeypatch):
 
         return run
 
-    for method in ("save", "parquet"):
+    for method in ("save", "parquet", "saveAsTable"):
         monkeypatch.setattr(DataFrameWriter, method, logged(getattr(DataFrameWriter, method)))
     with settings(spark, {sizing.SMALL_INPUT_BYTES: 0, BROADCAST_BYTES: -1}):
         yield counts
@@ -190,3 +192,33 @@ def test_only_the_loaded_records_are_shuffled_out_of_an_export(make_books, table
     records = run_file_cycle(make_books(**tables, uploaded_files=[file])).rows
     assert max(shuffled_rows(records)) < 100
     assert values(records, "txn_id", "user_columns[0].value") == [("u", "kept")]
+
+
+@pytest.mark.parametrize("crowd", [1, 60])
+def test_a_lookup_in_a_grouped_table_equals_a_join_and_leaves_no_catalog_entry(spark, shuffles, crowd):
+    rows = spark.range(2000).selectExpr(f"case when id < {crowd} then 0 when id % 3 > 0 then id end as key", "id")
+    table = spark.range(90).selectExpr("nullif(id % 80, 7) as key").groupBy("key").count()
+    listed = spark.catalog.listTables()
+    with settings(spark, {sizing.MAX_GROUP_ROWS: 20}):
+        stored = materialize_grouped(table, ["key"])
+        for how in ("left", "inner", "left_semi", "left_anti"):
+            joined = materialize(look_up(rows, stored, ["key"], how, sparse=True))
+            assert values(joined, *joined.columns) == values(rows.join(table, "key", how), *joined.columns)
+    assert max(shuffles) < 200
+    assert spark.catalog.listTables() == listed
+
+
+@pytest.fixture
+def many_edits(spark, tables, shuffles):
+    """The same tables with 500 delivered edits, of which twenty find a row. Only the lookups can be broadcast."""
+    ids = [f"t{number}" if number < 20 else md5(b"%d" % number).hexdigest() for number in range(500)]
+    changes = [edit(txn_id, merchant="Cafe", notes=txn_id, needs_review="False") for txn_id in ids]
+    with settings(spark, {BROADCAST_BYTES: 8000}):
+        yield tables | {"edit_rows": changes, "delivery_acks": [ack(number) for number in range(1, 501)]}
+
+
+def test_edits_are_shuffled_once_for_both_ledger_and_queue(make_books, many_edits, shuffles):
+    job = edits.apply_edits(make_books(**many_edits), dry_run=False, update_local=True)
+    assert values(job.rows, "merchant") == ["Cafe"] * 20 + ["Shop"] * 980
+    assert job.figures == {"pushed": 500, "skipped": 0, "failed": 0, "added_back": 0, "removed": 20, "remaining": 980}
+    assert [count for count in shuffles if count >= 500] == [500]
