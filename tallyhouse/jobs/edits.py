@@ -6,7 +6,6 @@ Nothing here talks to the service. A sender works through the outbox and records
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.cells import is_false
 from tallyhouse.functions.literals import quoted
 from tallyhouse.jobs.outputs import JobResult, Outputs, counts_by
 from tallyhouse.operators import edits, merges, reconciliation, undo
@@ -184,17 +183,20 @@ def apply_raw_id_edits(books: Books, *, dry_run: bool = True, update_local: bool
             out.write("raw_id_plan", plan, planned="count(*)")
         return out.result(plan)
     accepted = out.keep(edits.delivered_edits(edits.reviewed_edits(submitted), books.read(ACKS)), pushed="count(*)")
-    patched = merges.patch_filled_cells(books.ledger(["txn_id"]), accepted)
+    combined = merges.combine_filled_cells(accepted)
+    patched = merges.patch_filled_cells(books.ledger(["txn_id"]), combined)
     with out:
         if update_local:
             out.write(LEDGER, patched.withColumnRenamed("edit_count", _MATCHED), matched=f"count_if({_MATCHED} > 0)")
         else:
             out.measure(patched, matched="count_if(edit_count > 0)")
+    if not update_local:
+        return out.result(patched)
+
+    queue = books.queue(["txn_id"], optional=True)
     with out:
-        if update_local:
-            patched = books.spark.read.parquet(out.written[LEDGER]).withColumnRenamed(_MATCHED, "edit_count")
-            queue = merges.patch_filled_cells(books.queue(["txn_id"], optional=True), accepted).drop("edit_count")
-            out.write(QUEUE, merges.prune_queue(queue))
-            reviewed = is_false("needs_review")
-            out.measure(queue, removed=F.count_if(reviewed), remaining=F.count_if(~reviewed))
-    return out.result(patched)
+        unreviewed = merges.prune_queue(merges.patch_filled_cells(queue, combined).drop("edit_count"))
+        out.write(QUEUE, unreviewed, remaining="count(*)")
+    with out:
+        out.measure(queue, removed=F.count("*") - out.figures["remaining"])
+    return out.result(books.spark.read.parquet(out.written[LEDGER]).withColumnRenamed(_MATCHED, "edit_count"))

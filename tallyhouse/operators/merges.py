@@ -17,6 +17,7 @@ from tallyhouse.operators.keyed import (
     is_indexed,
     last_per_key,
     look_up,
+    materialize_grouped,
     with_txn_key,
     without_txn_key,
 )
@@ -28,6 +29,8 @@ from tallyhouse.sources.pages import ARRIVAL, pulled_rows, readable_pages
 # The cells that an older-style edit can change locally.
 RAW_ID_CELLS = ("merchant", "notes", "hidden", "needs_review")
 
+_RAW_ID = (HOUSEHOLD, "txn_id")
+
 
 def latest_pulled(parsed: DataFrame) -> DataFrame:
     """Each transaction as it arrived last, whatever its date."""
@@ -97,16 +100,19 @@ def patch_rows(rows: DataFrame, winners: DataFrame, how: str = "left") -> DataFr
     return without_txn_key(with_edit(rows, winners, how).withColumns(patched).drop("edit"))
 
 
-def patch_filled_cells(rows: DataFrame, edits: DataFrame) -> DataFrame:
-    """Apply older-style edits: cell by cell the last non-empty value wins, and ids must match untrimmed."""
-    keys = [HOUSEHOLD, "txn_id"]
+def combine_filled_cells(edits: DataFrame) -> DataFrame:
+    """Store older-style edits as one row for each untrimmed id. Cell by cell, the last non-empty value wins."""
     last_values = [
         F.max_by(cell, F.when(carries(cell) & (F.col(cell) != ""), F.col("edit_no"))).alias(f"_{cell}")
         for cell in RAW_ID_CELLS
     ]
-    combined = edits.groupBy(*keys).agg(F.count("*").alias("edit_count"), *last_values)
+    return materialize_grouped(edits.groupBy(*_RAW_ID).agg(F.count("*").alias("edit_count"), *last_values), _RAW_ID)
+
+
+def patch_filled_cells(rows: DataFrame, combined: DataFrame) -> DataFrame:
+    """Apply what :func:`combine_filled_cells` made of older-style edits, and add each row's ``edit_count``."""
     filled = {cell: F.coalesce(f"_{cell}", cell) for cell in RAW_ID_CELLS}
-    patched = look_up(rows, combined, keys, sparse=True).withColumns(filled)
+    patched = look_up(rows, combined, _RAW_ID, sparse=True).withColumns(filled)
     return patched.fillna({"edit_count": 0}).drop(*[f"_{cell}" for cell in RAW_ID_CELLS])
 
 

@@ -222,3 +222,10 @@ def test_edits_are_shuffled_once_for_both_ledger_and_queue(make_books, many_edit
     assert values(job.rows, "merchant") == ["Cafe"] * 20 + ["Shop"] * 980
     assert job.figures == {"pushed": 500, "skipped": 0, "failed": 0, "added_back": 0, "removed": 20, "remaining": 980}
     assert [count for count in shuffles if count >= 500] == [500]
+
+
+def test_older_style_edits_are_shuffled_once_for_both_ledger_and_queue(make_books, many_edits, shuffles):
+    job = edits.apply_raw_id_edits(make_books(**many_edits), dry_run=False, update_local=True)
+    assert values(job.rows, "merchant", "edit_count") == [("Cafe", 1)] * 20 + [("Shop", 0)] * 980
+    assert job.figures == {"pushed": 500, "matched": 20, "removed": 20, "remaining": 980}
+    assert [count for count in shuffles if count >= 500] == [500]
